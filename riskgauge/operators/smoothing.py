@@ -1,0 +1,58 @@
+"""Exponentially weighted means from Spark's own window functions."""
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from riskgauge.functions.scalars import number
+from riskgauge.functions.series import PER_SYMBOL, Series
+from riskgauge.operators.rows import derive
+
+# Within a block, weights may grow by at most the first factor and must grow by at least the second.
+_LOG_MAX_GROWTH = math.log(1e150)
+_LOG_MIN_GROWTH = math.log(1e30)
+
+
+def exponential_means(
+    rows: DataFrame, value: str, spans: Mapping[str, float], series: Series = PER_SYMBOL
+) -> DataFrame:
+    """Add one exponential mean of the non-null column ``value`` per name and span in ``spans``.
+
+    The value k rows back weighs r^k, with r = (span - 1) / (span + 1), and the weighted sum is
+    divided by the sum of the weights used, so the mean is defined from the first row.
+
+    Summation by parts gives the mean on row n as the value itself minus its decayed past steps::
+
+        x[n] - sum over k <= n of (x[k] - x[k-1]) * (1 - r^(k-1)) * r^(n-k+1) / (1 - r^n)
+
+    which keeps a constant series exact and is a running sum once r^-k is moved inside. That factor
+    would overflow, so it restarts in blocks of rows and each block takes over the total of the one
+    before. Still older blocks weigh less than 1e-30. The work is constant per row, with no shuffle
+    beyond the one that forms the series.
+    """
+    if min(spans.values()) <= 1:
+        raise ValueError("a span must be greater than 1")
+    rates = {name: math.log((span + 1) / (span - 1)) for name, span in spans.items()}
+    block_rows = int(_LOG_MAX_GROWTH / max(rates.values()))
+    slower = {name: spans[name] for name in rates if rates[name] * block_rows < _LOG_MIN_GROWTH}
+    rate = {name: number(rates[name]) for name in rates if name not in slower}
+
+    stepped = derive(
+        rows,
+        _before=f"{series.position()} - 1",
+        _step=f"coalesce({value} - {series.previous(value)}, 0D)",
+    )
+    blocked = derive(stepped, _block=f"_before DIV {block_rows}", _place=f"_before % {block_rows}")
+    block = Series((*series.keys, "_block"), series.order)
+    sums = {
+        name: block.running(f"sum(_step * -expm1(-{g} * _before) * exp({g} * _place))")
+        for name, g in rate.items()
+    }
+    means = {}
+    for name, g in rate.items():
+        earlier_block = series.last_before(f"if(_place = {block_rows - 1}, {name}, NULL)")
+        total = f"({name} + coalesce({earlier_block}, 0D) * exp(-{g} * {block_rows}))"
+        means[name] = f"{value} + {total} * exp(-{g} * (_place + 1)) / expm1(-{g} * (_before + 1))"
+    result = derive(derive(blocked, **sums), **means).drop("_before", "_step", "_block", "_place")
+    return exponential_means(result, value, slower, series) if slower else result
