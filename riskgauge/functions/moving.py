@@ -1,0 +1,94 @@
+"""Moving statistics that take more than one pass of window functions.
+
+Each is returned as a list of steps for :func:`riskgauge.operators.rows.derive_in_steps`.
+"""
+
+import math
+from collections.abc import Mapping
+from itertools import combinations
+
+from riskgauge.functions.scalars import number
+from riskgauge.functions.series import PER_SYMBOL, Series
+
+Steps = list[dict[str, str]]
+
+# Over a block, weights may grow by at most the first factor and must grow by at least the second.
+_LOG_MAX_GROWTH = math.log(1e150)
+_LOG_MIN_GROWTH = math.log(1e30)
+
+
+def rolling_zscore(name: str, value: str, rows: int, series: Series = PER_SYMBOL) -> Steps:
+    """``value`` in sample deviations from its mean over the last ``rows`` rows; null if constant.
+
+    Spark's work grows with the length of a sliding frame, so a few short frames are merged instead:
+    the squares within them plus those between them.
+    """
+    parts = max(n for n in range(1, math.isqrt(rows) + 1) if rows % n == 0)
+    size = rows // parts
+    sums, variance = [f"_{name}_sum{k}" for k in range(parts)], f"_{name}_variance"
+    earlier = range(1, parts)
+    between = (f"({a} - {b}) * ({a} - {b}) / {rows}" for a, b in combinations(sums, 2))
+    squares = " + ".join([f"{variance} * {size}", *between])
+    mean, deviation = f"({' + '.join(sums)}) / {rows}", f"sqrt(({squares}) / {rows - 1})"
+    return [
+        {
+            sums[0]: series.rolling("sum", value, size),
+            variance: series.rolling("var_pop", value, size),
+        },
+        {
+            **{sums[k]: series.previous(sums[0], k * size) for k in earlier},
+            variance: " + ".join([variance, *(series.previous(variance, k * size) for k in earlier)]),
+        },
+        {name: f"try_divide({value} - {mean}, {deviation})"},
+    ]
+
+
+def exponential_means(
+    value: str,
+    spans: Mapping[str, float],
+    series: Series = PER_SYMBOL,
+    position: str | None = None,
+    known: Mapping[str, str] | None = None,
+) -> Steps:
+    """One exponential mean of the non-null column ``value`` per name and span in ``spans``.
+
+    The value k rows back weighs r^k, with r = (span - 1) / (span + 1), and the weighted sum is
+    divided by the sum of the weights used, so the mean is defined from the first row.
+
+    Summation by parts gives the mean on row n as the value itself minus its decayed past changes::
+
+        x[n] - sum over k <= n of (x[k] - x[k-1]) * (1 - r^(k-1)) * r^(n-k+1) / (1 - r^n)
+
+    which keeps a constant series exact and is a running sum once r^-k is moved inside. That factor
+    would overflow, so it restarts in blocks of rows and each block takes over the total of the one
+    before. Still older blocks weigh less than 1e-30. The work is constant per row, with no shuffle
+    beyond the one that forms the series.
+
+    To carry on from the middle of a series, give each row's ``position`` in the whole series, from
+    1, and in ``known`` the column that holds each mean on the first of the rows at hand.
+    """
+    if min(spans.values()) <= 1:
+        raise ValueError("a span must be greater than 1")
+    rates = {name: math.log((span + 1) / (span - 1)) for name, span in spans.items()}
+    block_rows = int(_LOG_MAX_GROWTH / max(rates.values()))
+    slower = {name: spans[name] for name in rates if rates[name] * block_rows < _LOG_MIN_GROWTH}
+
+    before, change = "_rows_before", f"_{value}_change"
+    block = Series((*series.keys, f"{before} DIV {block_rows}"), series.order)
+    place = f"({before} % {block_rows})"
+    changes = {
+        before: f"{position or series.position()} - 1",
+        change: f"{value} - {series.previous(value)}",
+    }
+    sums, means = {}, {}
+    for name in (name for name in spans if name not in slower):
+        g = number(rates[name])
+        weight_before, weight_through = f"-expm1(-{g} * {before})", f"-expm1(-{g} * ({before} + 1))"
+        opening = f"({value} - {known[name]}) * {weight_through} * exp({g})" if known else "0D"
+        term = f"coalesce({change} * {weight_before}, {opening}, 0D)"
+        sums[name] = block.running(f"sum({term} * exp({g} * {place}))")
+        earlier_block = series.last_before(f"if({place} = {block_rows - 1}, {name}, NULL)")
+        total = f"({name} + coalesce({earlier_block}, 0D) * exp(-{g} * {block_rows}))"
+        means[name] = f"{value} - {total} * exp(-{g} * ({place} + 1)) / {weight_through}"
+    later = exponential_means(value, slower, series, position, known) if slower else []
+    return [changes, sums, means, *later]

@@ -48,9 +48,14 @@ class Series:
         return f"last({value}, true) {self.over(frame)}"
 
     def rolling(self, function: str, value: str, rows: int) -> str:
-        """``function`` over the ``rows`` rows that end here; null unless all of them have a value."""
-        window = self.over(f"ROWS {rows - 1} PRECEDING")
-        return f"if(count({value}) {window} = {rows}, {function}({value}) {window}, NULL)"
+        """A sum or moment over the ``rows`` rows that end here; null unless all have a value.
+
+        Spark aggregates a sliding frame afresh for each row, so no rounding error carries over. A
+        gap is passed through as NaN, which is cheaper than counting the frame's values as well.
+        """
+        frame = self.over(f"ROWS {rows - 1} PRECEDING")
+        result = f"nanvl({function}(coalesce({value}, double('NaN'))) {frame}, NULL)"
+        return f"if({self.position()} >= {rows}, {result}, NULL)"
 
     @property
     def _partition(self) -> str:

@@ -12,30 +12,35 @@ from riskgauge.sources import files
 from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.tables import SCHEMAS
 
+# The daily run's own verdicts have no entry_id, and outrank whatever an imported log says.
+_PRECEDENCE = ("entry_id IS NULL", *ENTRY_ORDER)
+
 
 class RiskHistory:
     """The tables ``risk_history`` and ``failed_entries`` in a results folder."""
 
     def __init__(self, spark: SparkSession, results_dir: str):
         entry = SCHEMAS["risk_log"]
-        self.records = KeyedTable(spark, files.child(results_dir, "risk_history"), entry, DAY_KEY)
+        self.records = KeyedTable(
+            spark, files.child(results_dir, "risk_history"), entry, DAY_KEY, _PRECEDENCE
+        )
         self.failed = KeyedTable(
             spark, files.child(results_dir, "failed_entries"), f"{entry}, reason string", ["entry_id"]
         )
 
     def apply_log(self, log: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Take in logged predictions, setting failed ones aside; return the records that changed.
+        """Take in logged predictions, setting failed ones aside; return the entries stored.
 
         An entry replaces only a record of an earlier run, so entries may come in any order or twice.
         """
-        _, changed = side_by_side(
+        _, stored = side_by_side(
             self.records.spark,
             lambda: self.failed.upsert(failed_entries(log), batch_id),
-            lambda: self.records.upsert_newer(valid_entries(log), ENTRY_ORDER, batch_id),
+            lambda: self.records.upsert(valid_entries(log), batch_id),
         )
-        return changed
+        return stored
 
     def record(self, verdicts: DataFrame, run_at: datetime) -> None:
-        """Store a run's verdicts in place of any record of their days. They have no ``entry_id``."""
+        """Store a run's verdicts in place of any record of their days."""
         stamp = f"TIMESTAMP_NTZ '{run_at:%Y-%m-%d %H:%M:%S.%f}'"
-        self.records.upsert(derive(verdicts, entry_id="NULL", run_at=stamp))
+        self.records.upsert(derive(verdicts, entry_id="bigint(NULL)", run_at=stamp))

@@ -5,15 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, MARKET_FEATURES, doubles
+from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import bar_csv, indicators
-from riskgauge.operators.bars import (
-    clean_bars,
-    clean_bars_between,
-    complete_bars,
-    current_bars,
-    trailing_years,
-)
-from riskgauge.operators.rows import column_profile, derive, greatest_per_key, summarize
+from riskgauge.operators.bars import clean_bars_between, complete_bars, current_bars, trailing_years
+from riskgauge.operators.rows import column_profile, derive, greatest_per_key
 from riskgauge.runtime import materialize, side_by_side
 from riskgauge.sources import files
 from riskgauge.sources.bar_files import read_bar_files
@@ -66,7 +61,10 @@ def build_market_features(
 def read_features(
     spark: SparkSession, features_path: str, needed: tuple[str, ...] = MARKET_FEATURES
 ) -> DataFrame:
-    """A saved feature table, which must have the ``needed`` columns and may bring its own labels."""
+    """A saved or refreshed feature table; it must have the ``needed`` columns and may have labels."""
+    refreshed = FeatureStore(spark, features_path).table
+    if refreshed.exists():
+        return refreshed.read().drop("bar_no")
     schema = f"{indicators.FEATURE_SCHEMA}, risk_label int"
     return read_saved_table(spark, features_path, schema, required=DAY_KEY + needed)
 
@@ -85,34 +83,5 @@ def explore_market_signals(landed: DataFrame, start: date, end: date, output_dir
     return saved
 
 
-def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """A feature table that can be refreshed in place."""
-    return KeyedTable(spark, folder, indicators.FEATURE_SCHEMA, DAY_KEY)
-
-
-def refresh_starts(new_bars: DataFrame) -> DataFrame:
-    """Per symbol, ``refresh_from``: the first date whose features the new bars can change."""
-    dated = new_bars.where("trade_date IS NOT NULL")
-    return summarize(dated, ["symbol"], refresh_from="min(trade_date)")
-
-
-def from_refresh_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows dated on or after their symbol's ``refresh_from``, with that column."""
-    return rows.join(starts, "symbol").where("trade_date >= refresh_from")
-
-
-def refresh_features(
-    table: KeyedTable, landed: DataFrame, starts: DataFrame, batch_id: int | None = None
-) -> None:
-    """Recompute the symbols in ``starts`` from all their ``landed`` bars and merge what changed.
-
-    Rows that no longer qualify are removed. Other symbols and earlier dates are not touched.
-    """
-    affected = landed.join(starts, "symbol", "left_semi")
-    fresh = from_refresh_start(indicators.market_features(clean_bars(affected)), starts)
-    stale = table.read(lambda stored: from_refresh_start(stored, starts))
-    table.replace(stale, fresh, batch_id)
-
-
 def _save_rejects(lines: DataFrame, output_dir: str) -> None:
     overwrite_table(bar_csv.rejects_of(lines), files.child(output_dir, "rejected_lines"), "csv")

@@ -89,7 +89,7 @@ def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
 
 def train_tone_classifier(feed: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Learn and save a tone model from the labels before ``cutoff``; score the headlines after."""
-    kept = dedup_headlines(feed).select("headline", "headline_id", "news_date", "tone_label")
+    kept = dedup_headlines(feed, ["headline_id", "tone_label"])
     earlier = f"news_date < {day(cutoff)}"
     tone.save_tone_model(tone.learn_tone_model(kept.where(earlier)), model_dir)
     model = tone.load_tone_model(feed.sparkSession, model_dir)

@@ -25,17 +25,15 @@ from riskgauge.sources import files
 from riskgauge.sources.saved import overwrite_table, overwrite_tables
 
 
-def cross_validate(
+def predict_out_of_fold(
     frame: DataFrame,
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
-    """Accuracy and log loss on each walk-forward fold, of a model fitted on the dates before it."""
-    frame = materialize(frame, "frame")
+) -> tuple[DataFrame, list[Fold]]:
+    """The validated days of a stored frame, each scored by its fold's own fit; and the folds."""
     folds = collect_folds(frame)
     models = fit_models(frame, [fold.training for fold in folds], features, settings)
-    validated = frame.where(f"NOT {folds[0].training}")
-    return evaluation.validation_summary(_out_of_fold(validated, folds, models), folds)
+    return _out_of_fold(frame.where(f"NOT {folds[0].training}"), folds, models), folds
 
 
 def train_and_evaluate(

@@ -132,7 +132,8 @@ def _split_leaves(
     def leaf(side: np.ndarray) -> Node:
         gradient, hessian, rows = side.tolist()
         step = -settings.learning_rate * gradient / max(hessian, _MIN_LEAF_HESSIAN)
-        return Node(leaf_value=step, train_rows=round(rows))
+        # Without rounding, the noise of summation would decide between classes that are tied.
+        return Node(leaf_value=round(step, 12), train_rows=round(rows))
 
     left = sums.cumsum(axis=-1)
     whole = left[..., -1:]

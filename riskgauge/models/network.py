@@ -41,14 +41,14 @@ class NetworkModel:
     def with_logits(self, headlines: DataFrame) -> DataFrame:
         """Add ``token_count`` and the three logits. Each Python worker loads the network once."""
         infer = predict_batch_udf(
-            partial(_load_network, self.uri, self.max_tokens, self.batch_size),
+            partial(load_network, self.uri, self.max_tokens, self.batch_size),
             return_type=StructType.fromDDL(f"token_count int, {doubles(LOGITS)}"),
             batch_size=_TEXTS_PER_CALL,
         )
         return headlines.withColumn("output", infer("headline")).select(*headlines.columns, "output.*")
 
 
-def _load_network(uri: str, max_tokens: int, batch_size: int) -> Callable[[np.ndarray], dict]:
+def load_network(uri: str, max_tokens: int, batch_size: int) -> Callable[[np.ndarray], dict]:
     import onnxruntime
     from tokenizers import Tokenizer
 

@@ -22,6 +22,7 @@ from riskgauge.models.trees import Node, RiskModel, columns_of
 from riskgauge.operators.rows import derive, spread, summarize
 
 SAMPLE_ROWS = 40_000
+BAND_WIDTH = 0.02
 
 _quadrature = cache(np.polynomial.legendre.leggauss)
 
@@ -108,6 +109,26 @@ def feature_importance(explained: DataFrame, features: Sequence[str]) -> DataFra
     )
 
 
+def attribution_summary(
+    explained: DataFrame, features: Sequence[str], band_width: float = BAND_WIDTH
+) -> DataFrame:
+    """Per feature and band of attributions: the days in it and the feature's mean value on them.
+
+    This is a summary plot's content at a size that can be drawn: where each feature's attributions
+    lie, and whether its high or its low values cause them. Band k is centred on k * ``band_width``.
+    """
+    banded = derive(
+        attribution_rows(explained, features), band=f"int(rint(shapley_value / {number(band_width)}))"
+    )
+    return summarize(
+        banded,
+        ["feature", "band"],
+        day_count="count(*)",
+        mean_shapley="avg(shapley_value)",
+        mean_feature_value="avg(feature_value)",
+    )
+
+
 def estimate_importance(
     frame: DataFrame, model: RiskModel, features: Sequence[str], sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:

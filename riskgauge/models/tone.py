@@ -57,10 +57,12 @@ class VocabularyModel:
         enough for Spark to broadcast, rows that were just deduplicated by text are not shuffled.
         """
         tokens = _tokens(headlines.distinct(), self.max_tokens)
+        joined = tokens.join(self.vocab.selectExpr("term", *LOGITS), "term", "left")
+        # Unknown tokens add nothing, so only a text's last one goes on, to stand for the text.
         return summarize(
-            tokens.join(self.vocab.select("term", *LOGITS), "term", "left"),
+            joined.where(f"{LOGITS[0]} IS NOT NULL OR coalesce(place + 1, 0) = token_count"),
             headlines.columns,
-            token_count="int(count(term))",
+            token_count="max(token_count)",
             **{logit: f"coalesce(sum({logit}), 0D)" for logit in LOGITS},
         )
 
@@ -122,10 +124,12 @@ def load_tone_model(spark: SparkSession, model_dir: str) -> VocabularyModel:
 
 
 def _tokens(headlines: DataFrame, limit: int | None) -> DataFrame:
-    """A row per token in ``term``; a text without tokens keeps one row with a null."""
+    """A row per token, with its ``term`` and ``place``; a text without tokens keeps one row."""
     # Unicode lower-casing would turn a few other characters into ASCII letters.
-    text = f"translate(headline, '{ascii_uppercase}', '{ascii_lowercase}')"
+    text = f"translate(coalesce(headline, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
     tokens = f"regexp_extract_all({text}, '[a-z0-9]+', 0)"
     if limit is not None:
         tokens = f"slice({tokens}, 1, {limit})"
-    return derive(headlines, term=f"explode_outer({tokens})")
+    return derive(headlines, tokens=tokens).selectExpr(
+        *headlines.columns, "size(tokens) AS token_count", "posexplode_outer(tokens) AS (place, term)"
+    )

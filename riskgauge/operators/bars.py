@@ -11,7 +11,6 @@ from riskgauge.functions.scalars import day, finite
 from riskgauge.operators.rows import (
     derive,
     drop_incomplete,
-    finite_values,
     forward_fill,
     greatest_per_key,
     summarize,
@@ -53,8 +52,9 @@ def current_bars(
     dated = between_dates(landed.where("trade_date IS NOT NULL"), start, end)
     if symbols is not None:
         dated = dated.where(F.col("symbol").isin(list(symbols)))
-    latest = greatest_per_key(dated, DAY_KEY, VERSION_ORDER)
-    return finite_values(latest.select(*DAY_KEY, *BAR_VALUES), BAR_VALUES)
+    versions = dated.selectExpr(*DAY_KEY, *VERSION_ORDER, *BAR_VALUES)
+    latest = greatest_per_key(versions, DAY_KEY, VERSION_ORDER)
+    return latest.selectExpr(*DAY_KEY, *(f"{finite(name)} AS {name}" for name in BAR_VALUES))
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaning, ordering and sizing of the collected headline feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,17 @@ def usable_headlines(rows: DataFrame) -> DataFrame:
     return rows.where(USABLE)
 
 
-def dedup_headlines(feed: DataFrame) -> DataFrame:
-    """One usable row per exact text, with the number of distinct ``copies`` of it.
+def dedup_headlines(feed: DataFrame, columns: Sequence[str] = (), **figures: str) -> DataFrame:
+    """One usable row per exact ``headline``, with its ``news_date`` and its other ``columns``.
 
-    The earliest query keeps the text, then the latest publication, then the lowest id.
+    The earliest query keeps the text, then the latest publication, then the lowest id. ``figures``
+    are aggregates over all copies of the text.
     """
+    wanted = ["headline", "news_date", *columns]
+    ranked = dict.fromkeys([*wanted, "query_rank", "published_at", "headline_id"])
     order = ["query_rank", *LATEST_PUBLISHED, "headline_id"]
-    copies = "count(DISTINCT headline_id)"
-    return least_per_key(usable_headlines(feed), ["headline"], order, copies=copies)
+    kept = least_per_key(usable_headlines(feed).selectExpr(*ranked), ["headline"], order, **figures)
+    return kept.selectExpr(*wanted, *figures)
 
 
 def number_newest_first(headlines: DataFrame) -> DataFrame:

@@ -1,64 +1,56 @@
 """Technical indicators over clean bars.
 
 Windows count rows, end at the current row and give null until they are full. All of them share one
-partitioning by symbol, so any combination costs a single shuffle and runs without Python.
+partitioning by symbol, so any combination costs a single shuffle and runs without Python. To add
+some of them, pass their recipes to ``derive_in_steps(bars, RETURNS, VOLUME_ZSCORE)``.
 """
 
 from pyspark.sql import DataFrame
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, doubles
+from riskgauge.functions.moving import Steps, exponential_means, rolling_zscore
 from riskgauge.functions.scalars import number
 from riskgauge.functions.series import PER_SYMBOL
-from riskgauge.operators.rows import derive, drop_incomplete, forward_fill
-from riskgauge.operators.smoothing import exponential_means
+from riskgauge.operators.bars import complete_bars
+from riskgauge.operators.rows import derive, derive_in_steps, drop_incomplete
 
 FEATURE_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES + INDICATORS)}"
 CHARTED = ("close_price", "rv_21", "ema_signal", "volume_z", "atr_norm")
 
-# Window lengths, in rows.
-VOLATILITY_ROWS = 21
-VOLUME_ROWS = 20
-RANGE_ROWS = 14
-TREND_SPANS = {"ema12": 12, "ema26": 26}
-
 SHOCK_DEVIATIONS = 2.0
 FLAT_TREND = 1e-9
 
+_rolling = PER_SYMBOL.rolling
+_PREVIOUS_CLOSE = PER_SYMBOL.previous("close_price")
 
-def with_returns(bars: DataFrame) -> DataFrame:
-    """Add ``returns``, the relative change of the close; null after a zero close."""
-    return derive(bars, returns=_change_over(1))
-
-
-def with_realized_volatility(bars: DataFrame) -> DataFrame:
-    """Add ``rv_21``, the root of the sum of 21 squared ``returns``; not demeaned or annualised."""
-    squares = PER_SYMBOL.rolling("sum", "returns * returns", VOLATILITY_ROWS)
-    return derive(bars, rv_21=f"sqrt({squares})")
-
-
-def with_ema_signal(bars: DataFrame) -> DataFrame:
-    """Add ``ema12``, ``ema26`` and their difference ``ema_signal``, in price units."""
-    return derive(exponential_means(bars, "close_price", TREND_SPANS), ema_signal="ema12 - ema26")
+# The relative change of the close; null after a zero close.
+RETURNS = [{"returns": f"try_divide(close_price, {_PREVIOUS_CLOSE}) - 1"}]
 
+# The root of the sum of 21 squared returns, which is not demeaned, averaged or annualised.
+REALIZED_VOLATILITY = [*RETURNS, {"rv_21": f"sqrt({_rolling('sum', 'returns * returns', 21)})"}]
 
-def with_volume_zscore(bars: DataFrame) -> DataFrame:
-    """Add ``volume_z``, the volume in sample deviations from its 20-row mean."""
-    mean = PER_SYMBOL.rolling("avg", "volume", VOLUME_ROWS)
-    deviation = PER_SYMBOL.rolling("stddev_samp", "volume", VOLUME_ROWS)
-    return derive(bars, volume_z=f"try_divide(volume - {mean}, {deviation})")
+# A fast minus a slow exponential mean of the close, in price units.
+_EMA_SPANS = {"ema12": 12, "ema26": 26}
+_EMA_GAP = {"ema_signal": "ema12 - ema26"}
+EMA_SIGNAL = [*exponential_means("close_price", _EMA_SPANS), _EMA_GAP]
 
+VOLUME_ZSCORE = rolling_zscore("volume_z", "volume", 20)
 
-def with_true_range(bars: DataFrame) -> DataFrame:
-    """Add ``true_range``, the day's range stretched to reach the previous close."""
-    close = PER_SYMBOL.previous("close_price")
-    spans = f"high_price - low_price, abs(high_price - {close}), abs(low_price - {close})"
-    return derive(bars, true_range=f"greatest({spans})")
+# The day's range stretched to reach the previous close, its plain mean, and that over the close.
+AVERAGE_TRUE_RANGE = [
+    {
+        "true_range": f"greatest(high_price - low_price, abs(high_price - {_PREVIOUS_CLOSE}),"
+        f" abs(low_price - {_PREVIOUS_CLOSE}))"
+    },
+    {"atr": f"{_rolling('sum', 'true_range', 14)} / 14"},
+    {"atr_norm": "try_divide(atr, close_price)"},
+]
 
-
-def with_average_true_range(bars: DataFrame) -> DataFrame:
-    """Add ``atr``, the plain 14-row mean of ``true_range``, and ``atr_norm``, that over the close."""
-    averaged = derive(bars, atr=PER_SYMBOL.rolling("avg", "true_range", RANGE_ROWS))
-    return derive(averaged, atr_norm="try_divide(atr, close_price)")
+# The longest window reaches this many rows back.
+WARM_UP_ROWS = 21
+# Only these can be missing after the warm-up. Leaving the exponential means out of the fill lets
+# Spark skip them altogether for a reader that does not use them.
+_GAPPY = ("returns", "rv_21", "volume_z", "atr_norm")
 
 
 def market_features(bars: DataFrame) -> DataFrame:
@@ -67,31 +59,54 @@ def market_features(bars: DataFrame) -> DataFrame:
     An indicator that is undefined on a day repeats its last value, and the warm-up rows are
     dropped: a clean series loses its first 21.
     """
-    daily = with_true_range(with_returns(bars))
-    rolled = with_average_true_range(with_volume_zscore(with_realized_volatility(daily)))
-    # The exponential means are never missing. Leaving them out of the fill lets Spark skip them
-    # altogether for a reader that does not use them.
-    gappy = ("returns", "rv_21", "volume_z", "atr", "atr_norm")
-    filled = forward_fill(with_ema_signal(rolled), gappy)
-    return drop_incomplete(filled, gappy).select(*bars.columns, *INDICATORS)
+    features = _filled_indicators(bars, {name: name for name in _GAPPY}, EMA_SIGNAL)
+    return features.selectExpr(*bars.columns, *INDICATORS)
+
+
+def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
+    """Extend feature rows with later bars, giving what :func:`market_features` gives for them all.
+
+    For each symbol, ``earlier`` holds either nothing, and then ``bars`` is the whole series, or the
+    last ``WARM_UP_ROWS`` or more rows that this function gave for the days before ``bars``. Their
+    ``bar_no`` counts the series' clean bars. The bars need not be filled.
+    """
+    known = {name: f"known_{name}" for name in (*_EMA_SPANS, *_GAPPY)}
+    lead_in = earlier.selectExpr(
+        *DAY_KEY, *BAR_VALUES, "bar_no", *(f"{name} AS {alias}" for name, alias in known.items())
+    )
+    bar_no = f"{PER_SYMBOL.position()} + coalesce({PER_SYMBOL.running('first(bar_no)')} - 1, 0)"
+    means = exponential_means("close_price", _EMA_SPANS, position=bar_no, known=known)
+    features = _filled_indicators(
+        complete_bars(bars.unionByName(lead_in, allowMissingColumns=True)),
+        {name: f"coalesce({known[name]}, {name})" for name in _GAPPY},
+        [*means, _EMA_GAP],
+        [{"bar_no": bar_no}],
+    )
+    return features.selectExpr(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
+
+
+def _filled_indicators(bars: DataFrame, fills: dict[str, str], *others: Steps) -> DataFrame:
+    rolled = (REALIZED_VOLATILITY, VOLUME_ZSCORE, AVERAGE_TRUE_RANGE)
+    fill = {name: PER_SYMBOL.last_known(value) for name, value in fills.items()}
+    fill_afterwards = [{}] * max(map(len, rolled)) + [fill]
+    return drop_incomplete(derive_in_steps(bars, *rolled, *others, fill_afterwards), _GAPPY)
 
 
 def exploratory_signals(bars: DataFrame) -> DataFrame:
     """Five signals for studying a date range; warm-up rows stay, with nulls."""
-
-    def last_20(function: str, value: str) -> str:
-        return PER_SYMBOL.rolling(function, value, 20)
-
-    bands = f"4 * {last_20('stddev_samp', 'close_price')}"
-    return exponential_means(with_returns(bars), "close_price", {"ema50": 50}).selectExpr(
-        *DAY_KEY,
-        "close_price",
-        "returns",
-        f"{last_20('stddev_samp', 'returns')} AS volatility_20d",
-        f"{_change_over(10)} AS momentum_10d",
-        f"try_divide(volume, {last_20('avg', 'volume')}) AS volume_anomaly",
-        f"try_divide({bands}, {last_20('avg', 'close_price')}) AS bb_width",
-        "try_divide(close_price, ema50) - 1 AS trend_ema_50",
+    bands = f"4 * {_rolling('stddev_samp', 'close_price', 20)}"
+    signals = {
+        "volatility_20d": _rolling("stddev_samp", "returns", 20),
+        "momentum_10d": f"try_divide(close_price, {PER_SYMBOL.previous('close_price', 10)}) - 1",
+        "volume_anomaly": f"try_divide(volume, {_rolling('sum', 'volume', 20)} / 20)",
+        "bb_width": f"try_divide({bands}, {_rolling('sum', 'close_price', 20)} / 20)",
+    }
+    trend = [
+        *exponential_means("close_price", {"_ema50": 50}),
+        {"trend_ema_50": "try_divide(close_price, _ema50) - 1"},
+    ]
+    return derive_in_steps(bars, [*RETURNS, signals], trend).selectExpr(
+        *DAY_KEY, "close_price", "returns", *signals, "trend_ema_50"
     )
 
 
@@ -113,7 +128,3 @@ def volume_shocks(features: DataFrame, deviations: float = SHOCK_DEVIATIONS) ->
 def indicator_series(features: DataFrame) -> DataFrame:
     """Price and indicators as one ``reading`` per symbol, day and ``indicator``, ready to chart."""
     return features.unpivot(list(DAY_KEY), list(CHARTED), "indicator", "reading")
-
-
-def _change_over(rows: int) -> str:
-    return f"try_divide(close_price, {PER_SYMBOL.previous('close_price', rows)}) - 1"

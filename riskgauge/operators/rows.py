@@ -1,6 +1,7 @@
 """General row operations: formulas, one row per key, filling, profiling and numbering."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,24 @@ from riskgauge.functions.scalars import finite
 from riskgauge.functions.series import PER_SYMBOL, Series
 
 
-def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
-    """Add or replace columns, each given as a SQL expression over the existing ones."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+def derive(rows: DataFrame, /, **formulas: str | None) -> DataFrame:
+    """Add or replace columns, each a SQL expression over the existing ones; None drops a column."""
+    columns = {**{name: f"`{name}`" for name in rows.columns}, **formulas}
+    return rows.selectExpr(
+        *(f"{sql} AS {name}" if name in formulas else sql for name, sql in columns.items() if sql)
+    )
+
+
+def derive_in_steps(rows: DataFrame, *recipes: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Add columns from recipes, whose steps are formulas over the results of earlier steps.
+
+    Recipes advance together, so the window functions of their n-th steps share one pass over the
+    rows. New columns whose names start with an underscore are intermediate and are dropped.
+    """
+    given = rows.columns
+    for steps in zip_longest(*recipes, fillvalue={}):
+        rows = derive(rows, **{name: sql for step in steps for name, sql in step.items()})
+    return rows.drop(*(n for n in rows.columns if n.startswith("_") and n not in given))
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -34,16 +50,16 @@ def greatest_per_key(
     """Per key, the whole row that is greatest by ``order``, plus ``aggregates`` over all its rows.
 
     This is an aggregate and not a window, so copies collapse before the shuffle and a key with any
-    number of them sends one row from each input partition.
+    number of them sends one row from each input partition. The other columns break ties.
     """
-    return _pick_per_key("max_by", rows, keys, order, aggregates)
+    return _pick_per_key("max", rows, keys, order, aggregates)
 
 
 def least_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
     """Like :func:`greatest_per_key`, for the row that comes first by ``order``."""
-    return _pick_per_key("min_by", rows, keys, order, aggregates)
+    return _pick_per_key("min", rows, keys, order, aggregates)
 
 
 def _pick_per_key(
@@ -54,18 +70,13 @@ def _pick_per_key(
     aggregates: Mapping[str, str],
 ) -> DataFrame:
     carried = [name for name in rows.columns if name not in keys and name not in aggregates]
-    picked = f"{function}(struct({', '.join(carried)}), struct({', '.join(order)}))"
+    picked = f"{function}(struct({', '.join(dict.fromkeys([*order, *carried]))}))"
     names = dict.fromkeys([*rows.columns, *aggregates])
     return summarize(rows, keys, picked=picked, **aggregates).selectExpr(
         *(f"picked.{name}" if name in carried else name for name in names)
     )
 
 
-def finite_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn NaN and infinite values of the named columns into nulls."""
-    return derive(rows, **{name: finite(name) for name in names})
-
-
 def forward_fill(rows: DataFrame, names: Sequence[str], series: Series = PER_SYMBOL) -> DataFrame:
     """Give each null in the named columns the series' last known value, however far back."""
     return derive(rows, **{name: series.last_known(name) for name in names})

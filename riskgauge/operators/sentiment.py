@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskgauge.columns import NEWS_SIGNALS
+from riskgauge.functions.moving import exponential_means
 from riskgauge.functions.scalars import number
 from riskgauge.functions.series import NEWS_DAYS, PER_SYMBOL
 from riskgauge.operators.frames import SMALLEST_DEVIATION, join_news_days
-from riskgauge.operators.rows import column_profile, derive, spread, summarize
-from riskgauge.operators.smoothing import exponential_means
+from riskgauge.operators.rows import column_profile, derive, derive_in_steps, spread, summarize
 
 DAILY_SCHEMA = "news_date date, sent_mean double, sent_volatility double, headline_count bigint"
 
@@ -54,15 +54,14 @@ def with_signals(daily: DataFrame) -> DataFrame:
     because the table has a row per day however many headlines there were.
     """
     baseline = f"OVER (ORDER BY news_date RANGE {BASELINE_DAYS - 1} PRECEDING)"
-    signals = derive(
-        daily,
-        news_impact="sent_mean * log1p(headline_count)",
-        news_uncertainty="sent_volatility * sqrt(headline_count)",
-        negative_shock="if(sent_mean < 0, -sent_mean, 0D) * log1p(headline_count)",
-        headline_intensity=f"headline_count / avg(headline_count) {baseline}",
-    )
-    smoothed = exponential_means(signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, NEWS_DAYS)
-    return smoothed.select(*daily.columns, *NEWS_SIGNALS)
+    signals = {
+        "news_impact": "sent_mean * log1p(headline_count)",
+        "news_uncertainty": "sent_volatility * sqrt(headline_count)",
+        "negative_shock": "if(sent_mean < 0, -sent_mean, 0D) * log1p(headline_count)",
+        "headline_intensity": f"headline_count / avg(headline_count) {baseline}",
+    }
+    momentum = exponential_means("sent_mean", {"sent_momentum": MOMENTUM_SPAN}, NEWS_DAYS)
+    return derive_in_steps(daily, [signals], momentum).selectExpr(*daily.columns, *NEWS_SIGNALS)
 
 
 def sentiment_signals(scored: DataFrame) -> DataFrame:

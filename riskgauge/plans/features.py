@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import DAY_KEY, INDICATORS
 from riskgauge.jobs import market
+from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import indicators
-from riskgauge.operators.bars import clean_bars
-from riskgauge.operators.rows import first_rows
+from riskgauge.operators.rows import derive_in_steps, first_rows
 from riskgauge.plans.bars import AS_OF, bars_clean, restore_raw_folder
 from riskgauge.runtime import scratch_folder
 from riskgauge.sources.saved import overwrite_table
@@ -18,27 +18,26 @@ from riskgauge.streaming.bars import FeatureStream
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns and 21-day realised volatility."""
-    returns = indicators.with_returns(bars_clean(spark, data_dir))
-    return indicators.with_realized_volatility(returns).select(*DAY_KEY, "returns", "rv_21")
+    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.REALIZED_VOLATILITY)
+    return bars.select(*DAY_KEY, "returns", "rv_21")
 
 
 def ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close's exponential means over spans 12 and 26, and their difference."""
-    smoothed = indicators.with_ema_signal(bars_clean(spark, data_dir))
-    return smoothed.select(*DAY_KEY, "ema12", "ema26", "ema_signal")
+    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.EMA_SIGNAL)
+    return bars.select(*DAY_KEY, "ema12", "ema26", "ema_signal")
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's volume is against the last 20 days."""
-    scored = indicators.with_volume_zscore(bars_clean(spark, data_dir))
-    return scored.select(*DAY_KEY, "volume", "volume_z")
+    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.VOLUME_ZSCORE)
+    return bars.select(*DAY_KEY, "volume", "volume_z")
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true range, its 14-day mean, and that mean relative to the price."""
-    ranges = indicators.with_true_range(bars_clean(spark, data_dir))
-    averaged = indicators.with_average_true_range(ranges)
-    return averaged.select(*DAY_KEY, "true_range", "atr", "atr_norm")
+    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.AVERAGE_TRUE_RANGE)
+    return bars.select(*DAY_KEY, "true_range", "atr", "atr_norm")
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +92,9 @@ def features_weekly_refresh(
 ) -> DataFrame:
     """The feature rows that the downloads from ``since`` on can change, after merging them in."""
     landed = read_table(spark, data_dir, "daily_bars")
-    is_new = f"fetched_at >= TIMESTAMP_NTZ '{since}'"
-    table = market.feature_table(spark, scratch_folder(spark, "features"))
-    table.upsert(indicators.market_features(clean_bars(landed.where(f"NOT {is_new}"))))
-    starts = market.refresh_starts(landed.where(is_new))
-    market.refresh_features(table, landed, starts)
-    refreshed = table.read(lambda stored: market.from_refresh_start(stored, starts))
-    return refreshed.select(*DAY_KEY, "refresh_from", *INDICATORS)
+    store = FeatureStore(spark, scratch_folder(spark, "features"))
+    store.fill(landed.where(f"fetched_at < TIMESTAMP_NTZ '{since}'"))
+    return store.refresh(landed, since).select(*DAY_KEY, "refresh_from", *INDICATORS)
 
 
 def stream_market_features(spark: SparkSession, data_dir: str) -> DataFrame:

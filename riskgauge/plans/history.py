@@ -7,7 +7,7 @@ from riskgauge.jobs.history import RiskHistory
 from riskgauge.operators import backtest, evaluation, history
 from riskgauge.operators.folds import collect_folds
 from riskgauge.plans.features import market_features
-from riskgauge.plans.news import dedup_headlines
+from riskgauge.plans.news import kept_headlines
 from riskgauge.plans.regimes import labelled_features
 from riskgauge.runtime import materialize, scratch_folder
 from riskgauge.sources.landing import deliveries
@@ -81,7 +81,7 @@ def crisis_peak_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved summary per instrument: data span, cut points, news coverage and verdict."""
-    features, news = market_features(spark, data_dir), dedup_headlines(spark, data_dir)
+    features, news = market_features(spark, data_dir), kept_headlines(spark, data_dir)
     report = history.run_report(features, news, latest_verdict(spark, data_dir))
     return overwrite_table(report, scratch_folder(spark, "report"))
 

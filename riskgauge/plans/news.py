@@ -42,18 +42,29 @@ def latest_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("sector_tag", "recency_rank", "article_id", "published_at", "headline")
 
 
+def valid_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered headline that has a date and a text, copies of a text included."""
+    usable = headlines.usable_headlines(read_table(spark, data_dir, "headlines"))
+    return usable.select("headline_id", "news_date", "headline", "source_name", "sector_tag").distinct()
+
+
+def kept_headlines(spark: SparkSession, data_dir: str, *columns: str, **figures: str) -> DataFrame:
+    """The feed's distinct texts with their dates and the chosen columns and figures."""
+    return headlines.dedup_headlines(read_table(spark, data_dir, "headlines"), columns, **figures)
+
+
 def dedup_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable text of the feed; the earliest query keeps the tag."""
-    return headlines.dedup_headlines(read_table(spark, data_dir, "headlines")).select(
-        "headline_id", "news_date", "headline", "source_name", "sector_tag", "query_rank", "copies"
-    )
+    origin = ("source_name", "sector_tag", "query_rank")
+    kept = kept_headlines(spark, data_dir, "headline_id", *origin, copies="count(DISTINCT headline_id)")
+    return kept.select("headline_id", "news_date", "headline", *origin, "copies")
 
 
 def headlines_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole deduplicated feed, numbered from the newest day back."""
-    shown = ("news_date", "headline", "sector_tag")
-    kept = dedup_headlines(spark, data_dir).select("headline_id", *shown)
-    return headlines.number_newest_first(kept).select("headline_id", "feed_position", *shown)
+    kept = kept_headlines(spark, data_dir, "headline_id", "sector_tag")
+    numbered = headlines.number_newest_first(kept)
+    return numbered.select("headline_id", "feed_position", "news_date", "headline", "sector_tag")
 
 
 def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskgauge.columns import DAY_KEY, MARKET_FEATURES
+from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES
 from riskgauge.functions.scalars import risk_name
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators import folds, frames, labels
@@ -62,6 +62,12 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.training_frame(market_features(spark, data_dir))
 
 
+def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market day with its own market features and news signals, which feed the next day."""
+    features, signals = market_features(spark, data_dir), sentiment_signals(spark, data_dir)
+    return frames.with_news_signals(features, signals).select(*DAY_KEY, *ALL_FEATURES)
+
+
 def sentiment_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's label with the previous day's market features and news signals."""
     features, signals = market_features(spark, data_dir), sentiment_signals(spark, data_dir)

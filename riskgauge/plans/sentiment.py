@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.jobs import news
+from riskgauge.models.network import NetworkModel
 from riskgauge.models.tone import ToneModel, VocabularyModel, score_headlines
 from riskgauge.operators import sentiment
+from riskgauge.operators.rows import derive
 from riskgauge.plans.features import market_features
-from riskgauge.plans.news import dedup_headlines
+from riskgauge.plans.news import kept_headlines
 from riskgauge.runtime import scratch_folder
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.tables import read_table
@@ -23,15 +25,27 @@ def supplied_tone_model(spark: SparkSession, data_dir: str) -> VocabularyModel:
 
 def headline_scores(spark: SparkSession, data_dir: str, model: ToneModel | None = None) -> DataFrame:
     """Positive minus negative probability of every distinct headline, by any three-class model."""
-    texts = dedup_headlines(spark, data_dir).select("headline", "headline_id", "news_date")
+    texts = kept_headlines(spark, data_dir, "headline_id")
     return score_headlines(texts, model or supplied_tone_model(spark, data_dir)).select(
         "headline_id", "news_date", "token_count", "p_positive", "p_negative", "sentiment_score"
     )
 
 
+def pretrained_headline_scores(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """:func:`headline_scores` by the pretrained language network in ``model_dir``."""
+    return headline_scores(spark, data_dir, NetworkModel.from_folder(spark, model_dir))
+
+
+def geopolitical_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct headline's score before and after weighting, to trace a signal to its news."""
+    scored = _scores_with_category(spark, data_dir, "headline_id")
+    weighted = sentiment.weight_geopolitical(derive(scored, raw_score="sentiment_score"))
+    return weighted.select("headline_id", "news_date", "category", "raw_score", "sentiment_score")
+
+
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and count of the feed's headline sentiment per day."""
-    texts = dedup_headlines(spark, data_dir).select("headline", "news_date")
+    texts = kept_headlines(spark, data_dir)
     return sentiment.daily_sentiment(score_headlines(texts, supplied_tone_model(spark, data_dir)))
 
 
@@ -114,7 +128,7 @@ def headline_tone_classifier(
     return scored.select("headline_id", "tone_label", "predicted_tone", *tones, "sentiment_score")
 
 
-def _scores_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = dedup_headlines(spark, data_dir).select("headline", "news_date", "sector_tag")
+def _scores_with_category(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    texts = kept_headlines(spark, data_dir, "sector_tag", *columns)
     scored = score_headlines(texts, supplied_tone_model(spark, data_dir))
     return sentiment.with_category(scored, read_table(spark, data_dir, "news_queries"))

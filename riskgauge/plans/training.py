@@ -16,7 +16,8 @@ from riskgauge.models import store
 from riskgauge.models.scoring import loss_curve, predict
 from riskgauge.models.training import fit_model
 from riskgauge.models.trees import BoostingSettings
-from riskgauge.operators.evaluation import ACCURACY
+from riskgauge.operators.backtest import window_lead_times
+from riskgauge.operators.evaluation import ACCURACY, validation_summary
 from riskgauge.operators.folds import collect_folds
 from riskgauge.plans.features import save_market_features
 from riskgauge.plans.regimes import sentiment_training_frame, training_frame
@@ -44,7 +45,17 @@ def walk_forward_cv(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
     """Accuracy and log loss on unseen later dates, from a fresh fit for each of five folds."""
-    return studies.cross_validate(training_frame(spark, data_dir), MARKET_FEATURES, settings)
+    frame = materialize(training_frame(spark, data_dir), "frame")
+    return validation_summary(*studies.predict_out_of_fold(frame, MARKET_FEATURES, settings))
+
+
+def walk_forward_lead_time(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+) -> DataFrame:
+    """Lead times in every crisis period, from predictions by models that had not seen their days."""
+    frame = materialize(training_frame(spark, data_dir), "frame")
+    unseen, _ = studies.predict_out_of_fold(frame, MARKET_FEATURES, settings)
+    return window_lead_times(unseen, read_table(spark, data_dir, "crisis_windows"), symbols=frame)
 
 
 def boosting_loss_curve(

@@ -42,6 +42,11 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.feature_importance(_explained_frame(spark, data_dir), ALL_FEATURES)
 
 
+def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature's attributions are distributed, and which of its values cause them."""
+    return shapley.attribution_summary(_explained_frame(spark, data_dir), ALL_FEATURES)
+
+
 def approx_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features' importance estimated from a repeatable sample of days."""
     frame = materialize(sentiment_training_frame(spark, data_dir), "frame")

@@ -1,96 +1,124 @@
 """Upserts on plain Parquet.
 
-An upsert appends only the rows that change, so its cost follows the batch and not the table, and
-a stop while writing cannot touch earlier records. Reading keeps each key's latest write. Now and
-then the changes are folded into a snapshot, from which later reads start.
+An upsert appends its batch and reads nothing, so its cost follows the batch and not the table, and
+a stop while writing cannot touch earlier records. Reading picks each key's winning row. Now and then
+the batches are folded into a snapshot, from which later reads start.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskgauge.functions.scalars import day
 from riskgauge.operators.rows import derive, greatest_per_key
 from riskgauge.sources.versions import Version, is_complete, started_versions, write_version
 
 Scope = Callable[[DataFrame], DataFrame]
 
+LAST_WRITE = ("written_in", "NOT removed")
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per ``key``, whose columns are never null."""
+    """A stored table with one row per ``key``, whose columns are never null.
+
+    Of the rows written for a key, the greatest by ``precedence`` counts. That is the last write by
+    default; an order over the rows' own columns makes the order of the writes irrelevant.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    precedence: Sequence[str] = LAST_WRITE
     writes_per_snapshot: int = 32
 
+    def exists(self) -> bool:
+        """Whether anything has been upserted into this folder."""
+        return bool(self._live_versions())
+
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows.
 
         ``scope`` narrows the stored rows before anything is shuffled. It must decide by key columns
-        alone, because it also sees rows that later writes have replaced.
+        alone, because it also sees rows that have been replaced.
         """
         versions = self._live_versions()
         if scope is not None:
-            return self._latest(versions, scope)
-        if len(versions) < 2:
-            return self._latest(versions)
+            return self._winners(versions, scope)
+        if len(versions) < 2 or self.precedence != LAST_WRITE:
+            return self._winners(versions)
+        # The oldest write holds most rows, and need not be shuffled while the changes are small.
         *changes, base = versions
-        changed_keys = self._scan(changes).select(*self.key)
-        untouched = self._latest([base]).join(changed_keys, list(self.key), "left_anti")
-        return self._latest(changes).unionByName(untouched)
+        changed_keys = self._scan(changes).selectExpr(*self.key)
+        untouched = self._winners([base]).join(changed_keys, list(self.key), "left_anti")
+        return self._winners(changes).unionByName(untouched)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which holds some or all of the key's columns."""
-        return self.read(lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi"))
+        """The current rows that match ``keys``, which holds some or all of the key's columns.
+
+        The distinct values of a date column, which the calendar bounds, become a filter of the scan,
+        so a batch about recent days neither reads nor shuffles the old ones.
+        """
+        if not self.exists():
+            return self.empty()
+        dates = [name for name, kind in keys.dtypes if kind == "date"]
+        others = [name for name in keys.columns if name not in dates]
+        wanted = keys.selectExpr(*(f"collect_set({name})" for name in dates)).first() if dates else []
+
+        def matching(rows: DataFrame) -> DataFrame:
+            for name, days in zip(dates, wanted):
+                rows = rows.where(f"{name} IN ({', '.join(map(day, days)) or 'NULL'})")
+            if others or len(dates) > 1:
+                rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            return rows
+
+        return self.read(matching)
+
+    def written(self) -> DataFrame:
+        """The current rows among some that they replaced; unlike :meth:`read`, this is a bare scan."""
+        versions = self._live_versions()
+        return self._visible(self._scan(versions)) if versions else self.empty()
+
+    def empty(self) -> DataFrame:
+        """A table with these columns and no rows."""
+        nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Insert or replace ``rows``, one per key, and return them as stored.
+        """Insert or replace ``rows`` and return them as stored.
 
-        Rows with a true ``removed`` column delete their key instead. A ``batch_id`` is written at
-        most once: repeating it returns the rows stored the first time, so a job that stopped
-        between two tables can finish the second from what it put into the first.
+        Where the last write wins, ``rows`` may have each key only once, and a row with a true
+        ``removed`` column deletes its key. A ``batch_id`` is written at most once: repeating it
+        returns the rows stored the first time, so a job that stopped between two tables can finish
+        the second from what it put into the first.
         """
-        label = _CHANGES if batch_id is None else f"batch{batch_id}"
+        label = _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}"
         version = None if batch_id is None else self._find(label)
         if version is None:
             if len(self._live_versions()) >= self.writes_per_snapshot:
                 self._write(self.read(), _SNAPSHOT)
+            if self.precedence != LAST_WRITE:
+                rows = greatest_per_key(rows, self.key, self.precedence)
             version = self._write(rows, label)
         return self._scan([version]).drop("written_in")
 
-    def upsert_newer(
-        self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None
-    ) -> DataFrame:
-        """Upsert each key's greatest row by ``order``, unless the stored one is at least as great."""
-        rank = f"struct({', '.join(order)})"
-        offered = greatest_per_key(rows, self.key, order)
-        held = self.lookup(rows.select(*self.key)).selectExpr(*self.key, f"{rank} AS held")
-        newer = offered.join(held, list(self.key), "left").where(f"held IS NULL OR {rank} > held")
-        return self.upsert(newer, batch_id)
-
-    def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Turn ``old``, a part of this table, into ``new``, writing only what differs."""
-        values = [name for name in self._empty().columns if name not in self.key]
-        packed = f"struct({', '.join(values)})"
-        changes = (
-            new.selectExpr(*self.key, f"{packed} AS fresh")
-            .join(old.selectExpr(*self.key, f"{packed} AS held"), list(self.key), "full")
-            .where("fresh IS DISTINCT FROM held")
-            .selectExpr(*self.key, "fresh.*", "fresh IS NULL AS removed")
-        )
-        return self.upsert(changes, batch_id)
+    def replace(self, scope: Scope, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """In one write, upsert ``rows`` and remove the other keys that lie within ``scope``."""
+        removals = scope(self.written()).selectExpr(*self.key, "true AS removed")
+        kept = derive(rows, removed="false")
+        return self.upsert(kept.unionByName(removals, allowMissingColumns=True), batch_id)
 
     def _write(self, rows: DataFrame, label: str) -> Version:
-        if "removed" not in rows.columns:
-            rows = derive(rows, removed="false")
-        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._empty().dtypes]
-        writer = rows.selectExpr(*typed, "removed").write.format("parquet")
+        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._types.items()]
+        flag = "removed" if "removed" in rows.columns else "false AS removed"
+        writer = rows.selectExpr(*typed, flag).write.format("parquet")
         return write_version(self.spark, writer, self.folder, label)
 
     def _find(self, label: str) -> Version | None:
@@ -101,26 +129,29 @@ class KeyedTable:
         """The complete writes from the newest back to the last snapshot."""
         live = []
         for version in started_versions(self.spark, self.folder):
-            if is_complete(self.spark, version):
+            if version.label.startswith((_CHANGES, _SNAPSHOT)) and is_complete(self.spark, version):
                 live.append(version)
                 if version.label == _SNAPSHOT:
                     break
         return live
 
-    def _latest(self, versions: Sequence[Version], scope: Scope = lambda rows: rows) -> DataFrame:
+    def _winners(self, versions: Sequence[Version], scope: Scope = lambda rows: rows) -> DataFrame:
         if not versions:
-            return scope(self._empty())
+            return scope(self.empty())
         rows = scope(self._scan(versions))
         if len(versions) > 1:
-            rows = greatest_per_key(rows, self.key, ["written_in"])
-        return rows.where("NOT removed").drop("removed", "written_in")
+            rows = greatest_per_key(rows, self.key, self.precedence)
+        return self._visible(rows)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, removed boolean")
-        first, *others = (derive(reader.parquet(v.path), written_in=str(v.number)) for v in versions)
-        for other in others:
-            first = first.union(other)
-        return first
+        writes = (reader.parquet(v.path).selectExpr("*", f"{v.number} AS written_in") for v in versions)
+        return reduce(DataFrame.union, writes)
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where("NOT removed").drop("removed", "written_in")
 
-    def _empty(self) -> DataFrame:
-        return self.spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{self.schema}>>'))")
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}

@@ -73,7 +73,8 @@ def _find_table(spark: SparkSession, path: str) -> tuple[str, str] | None:
     """Location and format of the table's current files."""
     versions = started_versions(spark, path)
     if versions:
-        return next(((v.path, v.label) for v in versions if is_complete(spark, v)), None)
+        whole = (v for v in versions if v.label in _READ_OPTIONS and is_complete(spark, v))
+        return next(((v.path, v.label) for v in whole), None)
     suffix = str(path).rstrip("/").rpartition(".")[2]
     if suffix in _READ_OPTIONS and files.exists(spark, path):
         return str(path), suffix

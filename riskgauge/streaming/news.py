@@ -108,7 +108,7 @@ class SentimentHistory(_ResponseStream):
         figures = self.runs.read().selectExpr("run_id", "fetched_at", "inline(days)")
         order = ["fetched_at", "run_id"]
         newest = greatest_per_key(figures, ["news_date"], order, run_count="count(*)")
-        self.days.replace(self.days.read(), newest, batch_id)
+        self.days.replace(lambda every_day: every_day, newest, batch_id)
 
     def _figures(self, responses: DataFrame) -> DataFrame:
         """One row per run, computed from all of its responses."""
