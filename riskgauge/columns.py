@@ -23,6 +23,7 @@ ALL_FEATURES = MARKET_FEATURES + NEWS_SIGNALS
 RISK_CLASSES = LOW, MEDIUM, HIGH = (0, 1, 2)
 RISK_NAMES = ("Low Risk", "Medium Risk", "High Risk")
 PROBABILITIES = ("p_low", "p_medium", "p_high")
+MARGINS = ("margin_low", "margin_medium", "margin_high")
 CLASS_COUNTS = ("low_count", "medium_count", "high_count")
 
 

@@ -27,9 +27,8 @@ def finite(value: str) -> str:
 
 
 def parse_number(text: str) -> str:
-    """The finite decimal number that a text spells, else null. A bare cast would accept '7d'."""
-    value = finite(f"try_cast({text} AS double)")
-    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {value}, NULL)"
+    """The decimal number that a text spells, else null. A bare cast would accept '7d' and 'NaN'."""
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
 
 
 def parse_leading_date(text: str) -> str:

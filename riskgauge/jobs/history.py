@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import DAY_KEY
-from riskgauge.operators.history import ENTRY_ORDER, failed_entries, valid_entries
+from riskgauge.operators.history import ENTRY_ORDER, current_history, failed_entries
 from riskgauge.operators.rows import derive
 from riskgauge.runtime import side_by_side
 from riskgauge.sources import files
@@ -36,7 +36,7 @@ class RiskHistory:
         _, stored = side_by_side(
             self.records.spark,
             lambda: self.failed.upsert(failed_entries(log), batch_id),
-            lambda: self.records.upsert(valid_entries(log), batch_id),
+            lambda: self.records.upsert(current_history(log), batch_id),
         )
         return stored
 

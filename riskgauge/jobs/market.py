@@ -9,9 +9,9 @@ from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import bar_csv, indicators
 from riskgauge.operators.bars import clean_bars_between, complete_bars, current_bars, trailing_years
 from riskgauge.operators.rows import column_profile, derive, greatest_per_key
-from riskgauge.runtime import materialize, side_by_side
+from riskgauge.runtime import materialize
 from riskgauge.sources import files
-from riskgauge.sources.bar_files import read_bar_files
+from riskgauge.sources.bar_files import listed_symbols, read_bar_files
 from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 
@@ -20,8 +20,10 @@ RAW_BAR_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES)}"
 
 def scan_bar_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """The bars in a raw folder. Files and lines that give none are saved as ``rejected_lines``."""
-    lines = bar_csv.parse_lines(read_bar_files(spark, raw_dir))
-    _save_rejects(lines, output_dir)
+    lines = materialize(bar_csv.parse_lines(read_bar_files(spark, raw_dir)), "bar-lines")
+    empty = listed_symbols(spark, raw_dir).join(lines.where("line_no = 1"), "symbol", "left_anti")
+    rejects = bar_csv.rejects_of(lines).union(bar_csv.rejects_of_empty(empty))
+    overwrite_table(rejects, files.child(output_dir, "rejected_lines"), "csv")
     return bar_csv.bars_of(lines)
 
 
@@ -34,13 +36,11 @@ def stored_or_loaded_bars(
     changed. ``origin`` says which of the two a symbol's bars came from.
     """
     spark = landed.sparkSession
-    lines = materialize(bar_csv.parse_lines(read_bar_files(spark, raw_dir)), "bar-lines")
-    filed = bar_csv.bars_of(lines)
+    filed = scan_bar_files(spark, raw_dir, output_dir)
     filed_symbols = filed.select("symbol").distinct()
     loaded = KeyedTable(spark, files.child(raw_dir, "_loaded"), RAW_BAR_SCHEMA, DAY_KEY)
     known = filed_symbols.union(loaded.read().select("symbol").distinct())
-    missing = current_bars(landed.join(known, "symbol", "left_anti"), *trailing_years(as_of))
-    side_by_side(spark, lambda: loaded.upsert(missing), lambda: _save_rejects(lines, output_dir))
+    loaded.upsert(current_bars(landed.join(known, "symbol", "left_anti"), *trailing_years(as_of)))
 
     from_files = greatest_per_key(filed, DAY_KEY, ["line_no"]).drop("line_no")
     from_history = loaded.read().join(filed_symbols, "symbol", "left_anti")
@@ -81,7 +81,3 @@ def explore_market_signals(landed: DataFrame, start: date, end: date, output_dir
     profile = column_profile(saved, [name for name in saved.columns if name not in DAY_KEY])
     overwrite_table(profile, files.child(output_dir, "signal_profile"), "csv")
     return saved
-
-
-def _save_rejects(lines: DataFrame, output_dir: str) -> None:
-    overwrite_table(bar_csv.rejects_of(lines), files.child(output_dir, "rejected_lines"), "csv")

@@ -6,8 +6,9 @@ splits needs only sums over cells. :mod:`riskgauge.models.training` has Spark co
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -28,7 +29,7 @@ class Histograms(Protocol):
     """Training data that can be summed by leaf, wherever it is held."""
 
     def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums indexed by tree, kind of sum, node, feature and bin."""
+        """Sums indexed by kind of sum, tree, node, feature and bin."""
 
     def add(self, trees: Sequence[Tree]) -> None:
         """Add finished trees to the margins."""
@@ -57,7 +58,7 @@ class Cells:
         self._derivatives = None
 
     def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums indexed by tree, kind of sum, node, feature and bin."""
+        """Sums indexed by kind of sum, tree, node, feature and bin."""
         self._derivatives = self._derivatives or self._differentiate()
         gradient, hessian = self._derivatives
         sums = np.empty(histogram_shape(trees, len(self.bins), self.max_bins))
@@ -69,7 +70,7 @@ class Cells:
                 slots = first_slot + bins
                 for kind, values in zip(SUMS, addends):
                     totals = np.bincount(slots, values, nodes * self.max_bins)
-                    sums[t, kind, :, f] = totals.reshape(nodes, self.max_bins)
+                    sums[kind, t, :, f] = totals.reshape(nodes, self.max_bins)
         return sums
 
     def _differentiate(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ class Cells:
 
 def histogram_shape(trees: Sequence[Tree], features: int, max_bins: int) -> tuple[int, ...]:
     """The shape of the sums that the next level of ``trees`` needs."""
-    return len(trees), len(SUMS), max(len(tree.nodes) for tree in trees), features, max_bins
+    return len(SUMS), len(trees), max(len(tree.nodes) for tree in trees), features, max_bins
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:
@@ -107,13 +108,13 @@ def boost(
     """
     features = tuple(edges)
     preference = np.random.default_rng(settings.seed).permutation(len(features))
+    names = [features[f] for f in preference]
     fitted = []
     for boost_round in range(1, settings.rounds + 1):
         trees = [Tree(boost_round, risk_class, (Node(),)) for risk_class in RISK_CLASSES]
         for _ in range(settings.max_depth):
-            sums = data.histograms(trees)[:, :, :, preference]
-            names = [features[f] for f in preference]
-            trees = [_split_leaves(tree, s, names, settings) for tree, s in zip(trees, sums)]
+            splits = _best_splits(data.histograms(trees), preference, settings)
+            trees = [_grow(tree, splits[t], names, settings) for t, tree in enumerate(trees)]
         if boost_round == 1:
             trees = [tree if class_weights[tree.risk_class] else _rule_out(tree) for tree in trees]
         data.add(trees)
@@ -121,36 +122,62 @@ def boost(
     return RiskModel(features, tuple(fitted), settings)
 
 
-def _split_leaves(
-    tree: Tree, sums: np.ndarray, features: Sequence[str], settings: BoostingSettings
-) -> Tree:
-    """Split every leaf that gains from it, the best first, while the tree has room for leaves."""
+class _Split(NamedTuple):
+    """The best way to divide the leaf at ``position``, and the sums on its two sides."""
+
+    gain: float
+    position: int
+    feature: int
+    last_left_bin: int
+    left: Sequence[float]
+    right: Sequence[float]
+
+
+def _best_splits(
+    sums: np.ndarray, preference: np.ndarray, settings: BoostingSettings
+) -> dict[int, list[_Split]]:
+    """By tree, each leaf's best split. Features are tried, and numbered, in order of preference."""
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side[GRADIENT] ** 2 / np.maximum(side[HESSIAN], _NEGLIGIBLE)
 
-    def leaf(side: np.ndarray) -> Node:
-        gradient, hessian, rows = side.tolist()
-        step = -settings.learning_rate * gradient / max(hessian, _MIN_LEAF_HESSIAN)
-        # Without rounding, the noise of summation would decide between classes that are tied.
-        return Node(leaf_value=round(step, 12), train_rows=round(rows))
-
-    left = sums.cumsum(axis=-1)
+    trees, positions = np.nonzero(sums[ROWS, :, :, 0].any(axis=-1))
+    left = sums[:, trees[:, None], positions[:, None], preference].cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
     smaller = np.minimum(left, right)
     allowed = (smaller[ROWS] >= settings.min_leaf_rows) & (smaller[HESSIAN] >= _MIN_LEAF_HESSIAN)
-    gains = worth(left) + worth(right) - worth(whole) * (1 + _NEGLIGIBLE) - _NEGLIGIBLE
+    gains = worth(left) + worth(right) - (worth(whole) * (1 + _NEGLIGIBLE) + _NEGLIGIBLE)
     # Single precision hides the order of summation, so ties fall the same way on any partitioning.
-    gains = np.where(allowed, gains, 0).astype(np.float32).reshape(len(gains), -1)
-    best_gain, best_split = gains.max(axis=1), gains.argmax(axis=1)
+    gains = (gains * allowed).astype(np.float32).reshape(len(trees), -1)
+
+    features, bins = np.divmod(gains.argmax(axis=1), sums.shape[-1])
+    sides = (side[:, np.arange(len(trees)), features, bins].T for side in (left, right))
+    fields = (trees, gains.max(axis=1), positions, features, bins, *sides)
+    splits = defaultdict(list)
+    for tree, *split in zip(*(field.tolist() for field in fields)):
+        splits[tree].append(_Split(*split))
+    return splits
+
+
+def _grow(
+    tree: Tree, splits: list[_Split], features: Sequence[str], settings: BoostingSettings
+) -> Tree:
+    """Split every leaf that gains from it, the best first, while the tree has room for leaves."""
+
+    def leaf(gradient: float, hessian: float, rows: float) -> Node:
+        step = -settings.learning_rate * gradient / max(hessian, _MIN_LEAF_HESSIAN)
+        # Without rounding, the noise of summation would decide between classes that are tied.
+        return Node(leaf_value=round(step, 12), train_rows=round(rows))
 
-    nodes = list(tree.nodes) if len(tree.nodes) > 1 else [leaf(whole[:, 0, 0, 0])]
+    nodes = list(tree.nodes)
+    if len(nodes) == 1:
+        nodes[0] = leaf(*map(sum, zip(splits[0].left, splits[0].right)))
     room = settings.max_leaves - (len(nodes) + 1) // 2
-    for at in np.argsort(-best_gain, kind="stable")[: min(room, (best_gain > 0).sum())].tolist():
-        f, last_bin = divmod(int(best_split[at]), sums.shape[-1])
-        nodes[at] = Node(features[f], last_bin, len(nodes), len(nodes) + 1, None, nodes[at].train_rows)
-        nodes += [leaf(left[:, at, f, last_bin]), leaf(right[:, at, f, last_bin])]
+    for split in sorted((s for s in splits if s.gain > 0), key=lambda s: -s.gain)[:room]:
+        test, children = (features[split.feature], split.last_left_bin), (len(nodes), len(nodes) + 1)
+        nodes[split.position] = Node(*test, *children, None, nodes[split.position].train_rows)
+        nodes += [leaf(*split.left), leaf(*split.right)]
     return tree._replace(nodes=tuple(nodes))
 
 

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskgauge.columns import PROBABILITIES, RISK_CLASSES, doubles, require_columns
+from riskgauge.columns import MARGINS, PROBABILITIES, RISK_CLASSES, doubles, require_columns
 from riskgauge.functions.scalars import SMALLEST_PROBABILITY, arg_max, softmax
 from riskgauge.models.boosting import probabilities
 from riskgauge.models.trees import RiskModel, columns_of
 from riskgauge.operators.rows import derive, summarize
 
-MARGINS = tuple(f"margin_{k}" for k in RISK_CLASSES)
-
 
 def predict(frame: DataFrame, model: RiskModel, prefix: str = "") -> DataFrame:
     """Add ``prediction`` and the three class probabilities, their names led by ``prefix``."""

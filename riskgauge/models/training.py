@@ -1,36 +1,29 @@
 """Fitting the risk classifier as a sequence of Spark aggregations.
 
 One aggregation finds the bin edges and a second counts every training row into its cell. Boosting
-then reads cells, not rows. Three features have at most 32^3 cells at any data size, and such a table
-is boosted in one task. A larger one stays distributed and is summed once per tree level.
+then reads cells, not rows. Three features have at most 32^3 cells at any data size, and so small a
+summary is boosted in one task. A larger one stays distributed and is summed once per tree level.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, closing
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from riskgauge.columns import MARKET_FEATURES, RISK_CLASSES, require_columns
-from riskgauge.functions.scalars import number
+from riskgauge.columns import MARGINS, MARKET_FEATURES, RISK_CLASSES, doubles, require_columns
+from riskgauge.models import binning
 from riskgauge.models.boosting import Cells, balanced_weights, boost, histogram_shape
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, Tree, columns_of
-from riskgauge.operators.rows import derive, summarize
-from riskgauge.runtime import concurrently, materialize
+from riskgauge.runtime import concurrently, temporary_table
 
-MAX_CELLS_IN_ONE_TASK = 2**16
+MAX_CELLS_IN_ONE_TASK = 2**15
 ROUNDS_PER_CHECKPOINT = 10
 
-# Bin edges lie on a logarithmic grid with steps of 0.4% that turns linear near zero. Counts per
-# grid point are exact and few, so the edges do not depend on sampling or on the partitioning.
-_GRID_STEPS = 256
-_GRID_UNIT = 1e-6
+Batches = Iterator[pa.RecordBatch]
 
-_COUNTS = tuple(f"count_{k}" for k in RISK_CLASSES)
-_MARGINS = tuple(f"margin_{k}" for k in RISK_CLASSES)
 _SUMS = ("gradient", "hessian", "row_count")
 
 
@@ -45,20 +38,23 @@ def fit_model(
     The frame is read twice, so pass a stored one.
     """
     require_columns(frame, [*features, "risk_label"], "the training frame")
-    edges, class_rows = _edges_and_class_rows(frame, features, settings.max_bins)
+    edges, class_rows = binning.edges_and_class_rows(frame, features, settings.max_bins)
     weights = balanced_weights(class_rows)
-    cells = _count_cells(frame, edges)
-    unpack = partial(_unpack_cells, features=features, weights=weights, max_bins=settings.max_bins)
+    cells = binning.count_cells(frame, edges).selectExpr("*", *(f"0D AS {m}" for m in MARGINS))
 
-    most_cells = min(class_rows.sum(), math.prod(len(ends) + 1 for ends in edges.values()))
-    if most_cells > max_cells_in_one_task:
-        with _DistributedCells(cells, unpack, len(features), settings.max_bins) as data:
-            return boost(data, edges, weights, settings)
+    def unpack(batch: pa.Table | pa.RecordBatch) -> Cells:
+        counts, margins = ([*columns_of(batch, n).values()] for n in (binning.COUNTS, MARGINS))
+        bins = columns_of(batch, features)
+        return Cells(bins, np.stack(counts), np.stack(margins), weights, settings.max_bins)
 
     def fit(table: pa.Table) -> pa.Table:
-        return boost(unpack(table), edges, weights, settings).to_arrow("pooled")
+        return boost(unpack(table), edges, weights, settings).to_arrow("")
 
-    return RiskModel.from_arrow(cells.groupBy().applyInArrow(fit, MODEL_SCHEMA).toArrow())
+    most_cells = min(class_rows.sum(), math.prod(len(ends) + 1 for ends in edges.values()))
+    if most_cells <= max_cells_in_one_task:
+        return RiskModel.from_arrow(cells.groupBy().applyInArrow(fit, MODEL_SCHEMA).toArrow())
+    with closing(_DistributedCells(cells, unpack, len(features), settings.max_bins)) as data:
+        return boost(data, edges, weights, settings)
 
 
 def fit_models(
@@ -85,11 +81,8 @@ def fit_symbol_models(
 
     def fit(rows: pa.Table) -> pa.Table:
         columns = columns_of(rows, features)
-        edges = {
-            name: _bin_edges(*np.unique(_grid_points(values), return_counts=True), settings.max_bins)
-            for name, values in columns.items()
-        }
-        bins = {name: np.searchsorted(edges[name], values) for name, values in columns.items()}
+        edges = {n: binning.edges_of_values(columns[n], settings.max_bins) for n in features}
+        bins = {name: np.searchsorted(edges[name], columns[name]) for name in features}
         counts = np.equal.outer(RISK_CLASSES, rows["risk_label"].to_numpy())
         weights = balanced_weights(counts.sum(axis=1))
         cells = Cells(bins, counts, np.zeros(counts.shape), weights, settings.max_bins)
@@ -99,82 +92,28 @@ def fit_symbol_models(
     return series.applyInArrow(fit, MODEL_SCHEMA)
 
 
-def _grid_point(value: str) -> str:
-    return f"rint(signum({value}) * log1p(abs({value}) / {number(_GRID_UNIT)}) * {_GRID_STEPS})"
-
-
-def _grid_points(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.sign(values) * np.log1p(np.abs(values) / _GRID_UNIT) * _GRID_STEPS)
-
-
-def _bin_edges(points: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
-    """Edges of bins with similar row counts, from the row counts at ascending grid points."""
-    through = counts.cumsum()
-    bin_before, bin_after = (rows * max_bins // through[-1] for rows in (through - counts, through))
-    ends = points[(bin_after > bin_before) & (through < through[-1]) & np.isfinite(points)] + 0.5
-    return np.sign(ends) * np.expm1(np.abs(ends) / _GRID_STEPS) * _GRID_UNIT
-
-
-def _edges_and_class_rows(
-    frame: DataFrame, features: Sequence[str], max_bins: int
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    values = ", ".join(["double(risk_label)", *map(_grid_point, features)])
-    stacked = frame.selectExpr(f"posexplode(array({values})) AS (column, point)")
-    tally = stacked.groupBy("column", "point").count().toArrow().sort_by("point")
-    column, point, count = columns_of(tally, tally.column_names).values()
-    labels = point[column == 0]
-    if not len(labels):
-        raise ValueError("there are no training rows")
-    if not np.isin(labels, RISK_CLASSES).all():
-        raise ValueError(f"risk_label must be one of {RISK_CLASSES}")
-    class_rows = np.bincount(labels.astype(int), count[column == 0], len(RISK_CLASSES))
-    edges = {
-        name: _bin_edges(point[column == place], count[column == place], max_bins)
-        for place, name in enumerate(features, 1)
-    }
-    return edges, class_rows
-
-
-def _count_cells(frame: DataFrame, edges: Mapping[str, np.ndarray]) -> DataFrame:
-    # Bucketizer's bins include their lower end, whereas a value on an edge belongs below it. It also
-    # wants two bins at least, so a constant feature gets an edge whose result is then discarded.
-    inner = [np.nextafter(ends, np.inf).tolist() or [0.0] for ends in edges.values()]
-    binned = Bucketizer(
-        splitsArray=[[-math.inf, *splits, math.inf] for splits in inner],
-        inputCols=list(edges),
-        outputCols=[f"{name}_bin" for name in edges],
-    ).transform(frame.select(*edges, "risk_label"))
-    bins = {name: f"smallint(least({name}_bin, {len(ends)}))" for name, ends in edges.items()}
-    counts = {name: f"count_if(risk_label = {k})" for k, name in enumerate(_COUNTS)}
-    cells = summarize(derive(binned, **bins), list(edges), **counts)
-    return derive(cells, **dict.fromkeys(_MARGINS, "0D"))
-
-
-def _unpack_cells(
-    batch: pa.Table | pa.RecordBatch, features: Sequence[str], weights: np.ndarray, max_bins: int
-) -> Cells:
-    counts, margins = (np.stack([*columns_of(batch, n).values()]) for n in (_COUNTS, _MARGINS))
-    return Cells(columns_of(batch, features), counts, margins, weights, max_bins)
-
-
 class _DistributedCells:
-    """Cells in a cached DataFrame.
+    """Cells in a cached DataFrame, as ready Arrow blocks so that no pass converts rows again.
 
-    Recent trees are applied on the fly. At intervals they are folded into the margins and the table
-    is written to shared storage, which bounds both the work per pass and the cost of a lost executor.
+    Recent trees are applied on the fly. At intervals they are folded into the margins and the cells
+    are written to shared storage, which bounds the work per pass and the cost of a lost executor.
     """
 
-    def __init__(self, cells: DataFrame, unpack: partial, features: int, max_bins: int):
-        self._cells, self._unpack = cells, unpack
-        self._shape = partial(histogram_shape, features=features, max_bins=max_bins)
+    def __init__(
+        self,
+        cells: DataFrame,
+        unpack: Callable[[pa.RecordBatch], Cells],
+        features: int,
+        max_bins: int,
+    ):
+        self._blocks = cells.mapInArrow(_to_blocks, "block binary").persist()
+        self._unpack, self._features, self._max_bins = unpack, features, max_bins
         self._recent: list[Tree] = []
+        self._stored = ExitStack()
 
-    def __enter__(self) -> "_DistributedCells":
-        self._cells.persist()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._cells.unpersist()
+    def close(self) -> None:
+        self._blocks.unpersist()
+        self._stored.close()
 
     def add(self, trees: Sequence[Tree]) -> None:
         self._recent += trees
@@ -182,35 +121,52 @@ class _DistributedCells:
     def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
         if len(self._recent) >= ROUNDS_PER_CHECKPOINT * len(trees):
             self._checkpoint()
-        unpack, recent, shape = self._unpack, self._recent, self._shape(trees)
+        unpack, recent = self._unpack, self._recent
+        shape = histogram_shape(trees, self._features, self._max_bins)
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_partition(blocks: Batches) -> Batches:
             sums = np.zeros(shape)
-            for batch in batches:
-                cells = unpack(batch)
+            for cells in map(unpack, _from_blocks(blocks)):
                 cells.add(recent)
                 sums += cells.histograms(trees)
-            by_kind = sums.swapaxes(0, 1).reshape(len(_SUMS), -1)
-            used = np.flatnonzero(by_kind[-1])
-            yield pa.record_batch([used, *by_kind[:, used]], ["slot", *_SUMS])
+            sums = sums.reshape(len(_SUMS), -1)
+            used = np.flatnonzero(sums[-1])
+            yield pa.record_batch([used, *sums[:, used]], ["slot", *_SUMS])
 
-        schema = f"slot bigint, {', '.join(f'{name} double' for name in _SUMS)}"
-        totals = self._cells.mapInArrow(sum_partition, schema).groupBy("slot").sum(*_SUMS).toArrow()
+        partial_sums = self._blocks.mapInArrow(sum_partition, f"slot bigint, {doubles(_SUMS)}")
+        totals = partial_sums.groupBy("slot").sum(*_SUMS).toArrow()
         slots, *values = columns_of(totals, totals.column_names).values()
-        by_kind = np.zeros((len(_SUMS), math.prod(shape) // len(_SUMS)))
-        by_kind[:, slots] = values
-        return by_kind.reshape(shape[1], shape[0], *shape[2:]).swapaxes(0, 1)
+        histograms = np.zeros(shape)
+        histograms.reshape(len(_SUMS), -1)[:, slots] = values
+        return histograms
 
     def _checkpoint(self) -> None:
         unpack, recent = self._unpack, self._recent
 
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = unpack(batch)
-                cells.add(recent)
-                kept = batch.drop_columns(list(_MARGINS)).columns
-                yield pa.record_batch([*kept, *cells.margins], batch.column_names)
-
-        advanced = materialize(self._cells.mapInArrow(advance, self._cells.schema), "boosting")
-        self._cells.unpersist()
-        self._cells, self._recent = advanced.persist(), []
+        def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
+            cells = unpack(batch)
+            cells.add(recent)
+            unchanged = batch.drop_columns(list(MARGINS)).columns
+            return pa.record_batch([*unchanged, *cells.margins], batch.column_names)
+
+        advanced = self._blocks.mapInArrow(
+            lambda blocks: _to_blocks(map(advance, _from_blocks(blocks))), "block binary"
+        )
+        stored = ExitStack()
+        blocks = stored.enter_context(temporary_table(advanced, "boosting"))
+        self.close()
+        self._blocks, self._stored, self._recent = blocks.persist(), stored, []
+
+
+def _to_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def _from_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())

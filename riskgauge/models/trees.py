@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -104,16 +104,19 @@ class RiskModel:
     @classmethod
     def from_arrow(cls, table: pa.Table) -> "RiskModel":
         """Read one model's rows. If they list no features, it has those that its splits use."""
-        order = [("boost_round", "ascending"), ("risk_class", "ascending"), ("tree_id", "ascending")]
-        rows = table.sort_by(order).to_pylist()
+        table = table.sort_by([("boost_round", "ascending"), ("risk_class", "ascending")])
+        lists = table["nodes"].combine_chunks()
+        nodes = map(Node, *(lists.flatten().field(name).to_pylist() for name in Node._fields))
+        heads = (table["boost_round"], table["risk_class"], lists.value_lengths())
         trees = tuple(
-            Tree(row["boost_round"], row["risk_class"], tuple(Node(**n) for n in row["nodes"]))
-            for row in rows
+            Tree(boost_round, risk_class, tuple(islice(nodes, size)))
+            for boost_round, risk_class, size in zip(*(column.to_pylist() for column in heads))
         )
         used = {node.feature for tree in trees for node in tree.nodes} - {None}
-        settings = rows[0].get("settings")
+        (about,) = table.drop_columns("nodes").slice(0, 1).to_pylist()
+        settings = about.get("settings")
         return cls(
-            features=tuple(rows[0].get("features") or sorted(used)),
+            features=tuple(about.get("features") or sorted(used)),
             trees=trees,
             settings=BoostingSettings(**json.loads(settings)) if settings else None,
         )

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from riskgauge.columns import BAR_VALUES
-from riskgauge.functions.scalars import parse_leading_date, parse_number
+from riskgauge.functions.scalars import finite, parse_leading_date, parse_number
 from riskgauge.operators.rows import derive, spread, summarize
 
 # The header names of a raw file, in the order of BAR_VALUES.
 HEADER_NAMES = ("Open", "High", "Low", "Close", "Volume")
 
+_NO_HEADER = "file has no header"
+
 
 def parse_lines(bar_files: DataFrame) -> DataFrame:
     """Every line of every file, the header included, with what could be read from it.
@@ -31,11 +33,13 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
     )
     readable = "lines_before > 0 AND missing_columns = ''"
     dated = derive(lines, trade_date=f"if({readable}, {parse_leading_date('line')}, NULL)")
-    return derive(dated, fields="if(trade_date IS NULL, NULL, split(line, ','))").selectExpr(
+    split = derive(dated, fields="if(trade_date IS NULL, NULL, split(line, ','))")
+    texts = derive(split, **{column: f"get(fields, {column})" for column in BAR_VALUES})
+    return derive(texts, **{column: parse_number(column) for column in BAR_VALUES}).selectExpr(
         "symbol",
         "lines_before + 1 AS line_no",
         "trade_date",
-        *(f"{parse_number(f'get(fields, {column})')} AS {column}" for column in BAR_VALUES),
+        *(f"{finite(column)} AS {column}" for column in BAR_VALUES),
         "missing_columns",
         "if(trade_date IS NULL, line, NULL) AS unread_text",
     )
@@ -48,8 +52,8 @@ def bars_of(lines: DataFrame) -> DataFrame:
 
 def rejects_of(lines: DataFrame) -> DataFrame:
     """Why text gave no bar: line 1 of each rejected file and every other non-empty bad line."""
-    reason = """CASE
-        WHEN line_no = 1 AND unread_text = '' THEN 'file has no header'
+    reason = f"""CASE
+        WHEN line_no = 1 AND unread_text = '' THEN '{_NO_HEADER}'
         WHEN line_no = 1 AND missing_columns != '' THEN 'file lacks ' || missing_columns
         WHEN line_no > 1 AND missing_columns = '' AND unread_text != '' THEN 'line has no date'
     END"""
@@ -57,11 +61,17 @@ def rejects_of(lines: DataFrame) -> DataFrame:
     return rejects.where("reason IS NOT NULL")
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
+def rejects_of_empty(symbols: DataFrame) -> DataFrame:
+    """What :func:`rejects_of` would say about the symbols' files if they are known to be empty."""
+    return symbols.selectExpr("symbol", "1 AS line_no", f"'{_NO_HEADER}' AS reason", "'' AS text")
+
+
+def audit_files(bar_files: DataFrame) -> DataFrame:
     """Per file: what its header lacks, how many lines gave bars, and what is wrong with them."""
     nulls = " + ".join(f"int({name} IS NULL)" for name in BAR_VALUES)
+    # Shuffling the compact texts once serves both aggregations of their lines.
     days = summarize(
-        lines,
+        parse_lines(bar_files.repartition("symbol")),
         ["symbol", "missing_columns", "trade_date"],
         bars="count(trade_date)",
         skipped="count_if(line_no > 1 AND unread_text != '')",

@@ -31,7 +31,7 @@ def bars_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each stored bar file."""
-    return bar_csv.audit_files(bar_csv.parse_lines(read_table(spark, data_dir, "bar_files")))
+    return bar_csv.audit_files(read_table(spark, data_dir, "bar_files"))
 
 
 def bars_history(

@@ -1,15 +1,15 @@
 """Session-level helpers: shared scratch space, bounded collects and concurrent actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from riskgauge.sources import files
+from riskgauge.sources import files, formats
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    return files.make_temporary_folder(spark, files.child(shared_folder(spark), name))
+    return files.TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,10 +43,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the written table survives the loss of executors and lets readers prune it.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed again when the block ends."""
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with files.TemporaryFolder(spark, shared_folder(spark), purpose) as folder:
+        yield _write_and_read(rows, folder)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -70,3 +74,9 @@ def concurrently(
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order."""
     return concurrently(spark, lambda action: action(), actions)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, "rows")
+    formats.writer(rows, "parquet").save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -39,26 +39,29 @@ def write_bar_files(texts: DataFrame, raw_dir: str) -> int:
 
 
 def read_bar_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One row per raw file: its ``symbol`` and its ``csv_text``.
+    """The ``symbol`` and ``csv_text`` of each raw file that has any bytes.
 
-    Files are read whole, because each has a header of its own and its lines are numbered. Spark's
-    scan passes over files of zero bytes, so these are added from the folder's listing.
+    Files are read whole, because each has a header of its own and its lines are numbered.
     """
-    scan = spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
-    texts = scan.selectExpr("_metadata.file_name AS name", "value AS csv_text")
-    listed = pa.array([path.rpartition("/")[2] for path in scan.inputFiles()], pa.string())
-    empty = (
-        spark.createDataFrame(pa.table({"name": listed}))
-        .join(texts.select("name"), "name", "left_anti")
-        .selectExpr("name", "'' AS csv_text")
-    )
+    scan = _scan(spark, raw_dir)
+    return scan.selectExpr(f"{_symbol('_metadata.file_name')} AS symbol", "value AS csv_text")
+
+
+def listed_symbols(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ``symbol`` of every raw file, including the empty ones that a scan passes over."""
+    names = [path.rpartition("/")[2] for path in _scan(spark, raw_dir).inputFiles()]
+    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    return listing.selectExpr(f"{_symbol('name')} AS symbol")
+
+
+def _scan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
+
+
+def _symbol(name: str) -> str:
     # Spark reports names as parts of a URI, which adds a second layer of percent-encoding.
-    stem = f"regexp_replace({_percent_decode('name')}, r'^{_VISIBLE_PREFIX}(?=[._])|\\.csv$', '')"
-    return (
-        texts.unionByName(empty)
-        .selectExpr(f"{stem} AS stem", "csv_text")
-        .selectExpr(f"coalesce({_percent_decode('stem')}, stem) AS symbol", "csv_text")
-    )
+    stem = f"regexp_replace({_percent_decode(name)}, r'^{_VISIBLE_PREFIX}(?=[._])|[.]csv$', '')"
+    return f"coalesce({_percent_decode(stem)}, {stem})"
 
 
 def _percent_decode(text: str) -> str:

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
 import re
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -32,14 +33,23 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return full_uri(spark, path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A newly made folder with a random name.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._location, True)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskgauge.functions.scalars import day
 from riskgauge.operators.rows import derive, greatest_per_key
+from riskgauge.sources import formats
 from riskgauge.sources.versions import Version, is_complete, started_versions, write_version
 
 Scope = Callable[[DataFrame], DataFrame]
@@ -104,8 +105,6 @@ class KeyedTable:
         if version is None:
             if len(self._live_versions()) >= self.writes_per_snapshot:
                 self._write(self.read(), _SNAPSHOT)
-            if self.precedence != LAST_WRITE:
-                rows = greatest_per_key(rows, self.key, self.precedence)
             version = self._write(rows, label)
         return self._scan([version]).drop("written_in")
 
@@ -118,7 +117,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, label: str) -> Version:
         typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._types.items()]
         flag = "removed" if "removed" in rows.columns else "false AS removed"
-        writer = rows.selectExpr(*typed, flag).write.format("parquet")
+        writer = formats.writer(rows.selectExpr(*typed, flag), "parquet")
         return write_version(self.spark, writer, self.folder, label)
 
     def _find(self, label: str) -> Version | None:
@@ -139,7 +138,7 @@ class KeyedTable:
         if not versions:
             return scope(self.empty())
         rows = scope(self._scan(versions))
-        if len(versions) > 1:
+        if len(versions) > 1 or self.precedence != LAST_WRITE:
             rows = greatest_per_key(rows, self.key, self.precedence)
         return self._visible(rows)
 

@@ -2,24 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskgauge.columns import require_columns
 from riskgauge.runtime import concurrently
-from riskgauge.sources import files
+from riskgauge.sources import files, formats
 from riskgauge.sources.versions import is_complete, started_versions, write_version
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
-# With a null marker that no text holds, a bare empty field reads as null and "" as empty text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}
-
 
 def overwrite_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table saved in ``folder`` and return the new one as read back.
@@ -27,9 +17,9 @@ def overwrite_table(rows: DataFrame, folder: str, file_format: str = "parquet")
     Readers see the earlier table until the new one is complete.
     """
     spark = rows.sparkSession
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer = formats.writer(rows, file_format)
     version = write_version(spark, writer, folder, label=file_format)
-    return _reader(spark, file_format).schema(rows.schema).load(version.path)
+    return formats.reader(spark, file_format).schema(rows.schema).load(version.path)
 
 
 def overwrite_tables(
@@ -62,10 +52,10 @@ def read_saved_table(
         raise FileNotFoundError(f"no complete table is saved at {path}")
     location, file_format = found
     declared = {field.name: field for field in StructType.fromDDL(schema)}
-    stored = _reader(spark, file_format).load(location)
+    stored = formats.reader(spark, file_format).load(location)
     require_columns(stored, declared if required is None else required, f"the table at {path}")
     fields = [declared.get(name, StructField(name, StringType())) for name in stored.columns]
-    typed = _reader(spark, file_format).schema(StructType(fields)).load(location)
+    typed = formats.reader(spark, file_format).schema(StructType(fields)).load(location)
     return typed.select(*(name for name in declared if name in stored.columns))
 
 
@@ -73,13 +63,9 @@ def _find_table(spark: SparkSession, path: str) -> tuple[str, str] | None:
     """Location and format of the table's current files."""
     versions = started_versions(spark, path)
     if versions:
-        whole = (v for v in versions if v.label in _READ_OPTIONS and is_complete(spark, v))
+        whole = (v for v in versions if v.label in formats.FORMATS and is_complete(spark, v))
         return next(((v.path, v.label) for v in whole), None)
     suffix = str(path).rstrip("/").rpartition(".")[2]
-    if suffix in _READ_OPTIONS and files.exists(spark, path):
+    if suffix in formats.FORMATS and files.exists(spark, path):
         return str(path), suffix
     return None
-
-
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    return spark.read.format(file_format).options(**_READ_OPTIONS[file_format])

@@ -13,6 +13,7 @@ from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES, PROBABILITIES
 from riskgauge.models import shapley, store, training
 from riskgauge.models.scoring import loss_curve, predict, predict_per_symbol
 from riskgauge.models.trees import BoostingSettings, Node, RiskModel, Tree
+from riskgauge.operators.rows import derive
 from riskgauge.plans import verdicts
 from riskgauge.plans.regimes import sentiment_training_frame
 from riskgauge.runtime import materialize
@@ -131,6 +132,8 @@ def test_bad_training_frames_are_refused(frame):
         training.fit_model(frame.where("false"))
     with pytest.raises(ValueError, match="risk_label must be"):
         training.fit_model(frame.withColumn("risk_label", frame.risk_label + 1))
+    with pytest.raises(ValueError, match="lack values of: volume_z"):
+        training.fit_model(derive(frame, volume_z="if(n = 9, NULL, volume_z)"))
     with pytest.raises(ValueError, match="news_impact"):
         training.fit_model(frame, ALL_FEATURES)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
-from riskgauge.sources.bar_files import read_bar_files
+from riskgauge.sources.bar_files import listed_symbols, read_bar_files
 from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
@@ -118,12 +118,9 @@ def test_raw_files_may_be_named_plainly_or_be_empty(spark, tmp_path):
     for name in ("^IDX.csv", "M&M.X.csv", "a+b 5%.csv", "notes.txt"):
         (tmp_path / name).write_text("text")
     (tmp_path / "no bytes.csv").touch()
-    assert tuples(read_bar_files(spark, str(tmp_path))) == [
-        ("M&M.X", "text"),
-        ("^IDX", "text"),
-        ("a+b 5%", "text"),
-        ("no bytes", ""),
-    ]
+    symbols = ["M&M.X", "^IDX", "a+b 5%"]
+    assert tuples(read_bar_files(spark, str(tmp_path))) == [(symbol, "text") for symbol in symbols]
+    assert [s for (s,) in tuples(listed_symbols(spark, str(tmp_path)))] == [*symbols, "no bytes"]
 
 
 def test_deliveries_land_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):
