@@ -1 +1 @@
-"""Builders of Spark SQL expressions. Each returns SQL text, so formulas compose as written."""
+"""Column expressions that the operators share. All of them run in the JVM."""

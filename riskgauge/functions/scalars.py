@@ -1,7 +1,13 @@
 """Row-level expressions: strict parsing, text checks and class probabilities."""
 
-from collections.abc import Sequence
+import math
+import operator
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from riskgauge.columns import PROBABILITIES, RISK_NAMES
 
@@ -11,61 +17,71 @@ _DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _LEADING_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def day(value: date) -> str:
-    """A date literal."""
-    return f"DATE '{value.isoformat()}'"
+def clock_time(moment: date | str) -> Column:
+    """A timestamp literal without a zone, whatever the session's is; a date means its midnight."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def number(value: float) -> str:
-    """A double literal; without the suffix Spark would read a decimal."""
-    return f"{float(value)!r}D"
+def total(values: Iterable[Column]) -> Column:
+    """The sum of several columns within a row; null if any of them is."""
+    return reduce(operator.add, values)
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """The decimal number that a text spells, else null. A bare cast would accept '7d' and 'NaN'."""
-    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def parse_leading_date(text: str) -> str:
+def parse_leading_date(text: Column) -> Column:
     """The real yyyy-MM-dd date that a text starts with, else null. No time zone is applied."""
-    return f"if({text} RLIKE r'{_LEADING_DATE}', try_cast(left({text}, 10) AS date), NULL)"
+    return F.when(text.rlike(_LEADING_DATE), text.substr(1, 10).try_cast("date"))
 
 
-def has_text(text: str) -> str:
+def has_text(text: Column) -> Column:
     """Whether a text holds anything but Unicode white space; null for a null text."""
-    return rf"{text} RLIKE r'\P{{IsWhite_Space}}'"
+    return text.rlike(r"\P{IsWhite_Space}")
 
 
-def choose(index: str, options: Sequence[str]) -> str:
-    """The option at a 0-based index, or null outside their range."""
-    cases = " ".join(f"WHEN {position} THEN {option}" for position, option in enumerate(options))
-    return f"CASE {index} {cases} END"
+def choose(index: Column | str, options: Sequence[Column | str]) -> Column:
+    """The column at a 0-based index of ``options``, or null outside their range."""
+    return F.get(F.array(*options), index)
 
 
-def risk_name(risk_class: str) -> str:
+def risk_name(risk_class: Column | str) -> Column:
     """The display name of a risk class."""
-    return choose(risk_class, [f"'{name}'" for name in RISK_NAMES])
+    return F.get(F.lit(list(RISK_NAMES)), risk_class)
 
 
-def softmax(logits: Sequence[str]) -> list[str]:
+def softmax(logits: Sequence[str]) -> list[Column]:
     """One probability per logit. The greatest logit is subtracted first, so nothing overflows."""
-    top = f"greatest({', '.join(logits)})"
-    weights = [f"if({logit} = {top}, 1D, exp({logit} - {top}))" for logit in logits]
-    return [f"{weight} / ({' + '.join(weights)})" for weight in weights]
+    greatest = F.greatest(*logits)
+    weights = [F.exp(F.col(logit) - greatest) for logit in logits]
+    whole = total(weights)
+    return [weight / whole for weight in weights]
 
 
-def arg_max(values: Sequence[str]) -> str:
+def arg_max(values: Sequence[Column | str]) -> Column:
     """The 0-based position of the greatest value, the first on a tie."""
-    cases = " ".join(f"WHEN {value} THEN {position}" for position, value in enumerate(values))
-    return f"CASE array_max(array({', '.join(values)})) {cases} END"
+    listed = F.array(*values)
+    return (F.array_position(listed, F.array_max(listed)) - 1).cast("int")
+
+
+def log_loss() -> Column:
+    """-ln of the probability given to ``risk_label``; null if that is not a probability."""
+    given = choose("risk_label", PROBABILITIES)
+    return F.when(given.between(0, 1), -F.ln(F.greatest(given, F.lit(SMALLEST_PROBABILITY))))
+
+
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def log_loss(label: str = "risk_label") -> str:
-    """-ln of the true class's probability; null if that is missing or not a probability."""
-    p = choose(label, PROBABILITIES)
-    return f"if({p} BETWEEN 0 AND 1, -ln(greatest({p}, {number(SMALLEST_PROBABILITY)})), NULL)"
+def one_row_each(records: Iterable[Column]) -> Column:
+    """A generator that turns a row into one row per struct, with the fields as columns."""
+    return F.inline(F.array(*records))

@@ -1,6 +1,11 @@
 """Window expressions over daily series."""
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -9,58 +14,74 @@ class Series:
 
     A daily series has at most one row per date, so the calendar bounds a window partition however
     large the table is. Deduplicate to one row per key and date before using these expressions.
+    They all have the same partitioning and order, which lets Spark evaluate them in shared passes.
     """
 
     keys: tuple[str, ...]
     order: str
 
-    def over(self, frame: str = "") -> str:
-        """The OVER clause of the ordered series, with an optional frame."""
-        return f"OVER ({self._partition} ORDER BY {self.order} {frame})"
-
-    def whole(self, aggregate: str) -> str:
-        """An aggregate over all rows of the series, repeated on each of them."""
-        return f"{aggregate} OVER ({self._partition})"
+    @cached_property
+    def window(self) -> WindowSpec:
+        """The ordered series, without a frame."""
+        return Window.partitionBy(*self.keys).orderBy(self.order)
 
-    def position(self) -> str:
+    def position(self) -> Column:
         """The row's number within its series, from 1."""
-        return f"row_number() {self.over()}"
+        return F.row_number().over(self.window)
 
-    def previous(self, value: str, rows: int = 1) -> str:
+    def previous(self, value: Column | str, rows: int = 1) -> Column:
         """The value ``rows`` rows earlier."""
-        return f"lag({value}, {rows}) {self.over()}"
+        return F.lag(value, rows).over(self.window)
 
-    def following(self, value: str) -> str:
+    def following(self, value: Column | str) -> Column:
         """The value on the next row."""
-        return f"lead({value}) {self.over()}"
+        return F.lead(value).over(self.window)
+
+    def whole(self, aggregate: Column) -> Column:
+        """An aggregate over all rows of the series, repeated on each of them."""
+        return self.running(aggregate, through=Window.unboundedFollowing)
 
-    def running(self, aggregate: str) -> str:
-        """An aggregate over this and all earlier rows."""
-        return f"{aggregate} {self.over('ROWS UNBOUNDED PRECEDING')}"
+    def running(self, aggregate: Column, through: int = Window.currentRow) -> Column:
+        """An aggregate from the first row up to the one at the offset ``through`` from this one."""
+        return aggregate.over(self.window.rowsBetween(Window.unboundedPreceding, through))
 
-    def last_known(self, value: str) -> str:
+    def last_known(self, value: Column | str) -> Column:
         """The latest non-null value on this or an earlier row."""
-        return self.running(f"last({value}, true)")
+        return self.running(F.last(value, ignorenulls=True))
 
-    def last_before(self, value: str) -> str:
+    def last_before(self, value: Column | str) -> Column:
         """The latest non-null value on a strictly earlier row."""
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"last({value}, true) {self.over(frame)}"
+        return self.running(F.last(value, ignorenulls=True), through=-1)
+
+    def rolling_sum(self, value: Column | str, rows: int) -> Column:
+        """The sum over the ``rows`` rows that end here; null unless all of them have a value."""
+        return self._rolling(F.sum(_gaps_as_nan(value)), rows)
+
+    def rolling_mean(self, value: Column | str, rows: int) -> Column:
+        """The mean over the same rows as :meth:`rolling_sum`."""
+        return self.rolling_sum(value, rows) / rows
+
+    def rolling_variance(self, value: Column | str, rows: int) -> Column:
+        """The sample variance over the same rows; exactly 0 if their values are equal."""
+        return self._rolling(F.var_samp(_gaps_as_nan(value)), rows)
+
+    def rolling_zscore(self, name: str, rows: int) -> Column:
+        """A column's distance from its rolling mean, in sample deviations; null if constant."""
+        distance = F.col(name) - self.rolling_mean(name, rows)
+        return F.try_divide(distance, F.sqrt(self.rolling_variance(name, rows)))
 
-    def rolling(self, function: str, value: str, rows: int) -> str:
-        """A sum or moment over the ``rows`` rows that end here; null unless all have a value.
+    def _rolling(self, aggregate: Column, rows: int) -> Column:
+        # Spark aggregates a sliding frame afresh for each row, so no rounding error carries over.
+        result = aggregate.over(self.window.rowsBetween(1 - rows, Window.currentRow))
+        return F.when(self.position() >= rows, F.nanvl(result, F.lit(None)))
 
-        Spark aggregates a sliding frame afresh for each row, so no rounding error carries over. A
-        gap is passed through as NaN, which is cheaper than counting the frame's values as well.
-        """
-        frame = self.over(f"ROWS {rows - 1} PRECEDING")
-        result = f"nanvl({function}(coalesce({value}, double('NaN'))) {frame}, NULL)"
-        return f"if({self.position()} >= {rows}, {result}, NULL)"
 
-    @property
-    def _partition(self) -> str:
-        return f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+def _gaps_as_nan(value: Column | str) -> Column:
+    """Aggregates skip nulls but pass NaN on, which is cheaper than counting a frame's values."""
+    return F.coalesce(value, F.lit(math.nan))
 
 
 PER_SYMBOL = Series(keys=("symbol",), order="trade_date")
+# Market-wide tables with one row per date, which are a single series.
+TRADING_DAYS = Series(keys=(), order="trade_date")
 NEWS_DAYS = Series(keys=(), order="news_date")

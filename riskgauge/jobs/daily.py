@@ -1,10 +1,10 @@
 """The daily run: a verdict for every instrument, explained and recorded."""
 
 import logging
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILITIES
 from riskgauge.functions.scalars import risk_name
@@ -15,10 +15,9 @@ from riskgauge.models import shapley
 from riskgauge.models.scoring import predict
 from riskgauge.models.store import fit_or_load
 from riskgauge.models.trees import BoostingSettings, RiskModel
-from riskgauge.operators import frames
+from riskgauge.operators import evaluation, frames, reports
 from riskgauge.operators.backtest import CRASH_2020, Period, period_lead_times
-from riskgauge.operators.evaluation import ACCURACY
-from riskgauge.operators.history import latest_verdicts, run_report
+from riskgauge.operators.history import latest_verdicts
 from riskgauge.runtime import materialize, side_by_side
 from riskgauge.sources import files
 from riskgauge.sources.saved import has_saved_table, overwrite_table, overwrite_tables
@@ -27,10 +26,9 @@ log = logging.getLogger(__name__)
 
 
 class DailyRun(NamedTuple):
-    """A run's saved verdicts, the history after it, and the accuracy of a model that it manages."""
+    """A run's saved verdicts, and the in-sample accuracy of a model that the run manages."""
 
     verdicts: DataFrame
-    history: DataFrame
     train_accuracy: float | None
 
 
@@ -49,45 +47,58 @@ def run_daily_risk(
     """Give each instrument a verdict for its latest day, from the saved feature and signal tables.
 
     ``model`` is a ready model, or a folder whose model is reused or refitted as needed. Market
-    features alone are used with ``no_sentiment`` or while no signals are saved. The run overwrites
-    ``verdicts``, ``attributions`` and ``run_report`` in ``results_dir``, upserts ``risk_history``,
-    and backtests the period ``crisis`` if one is given. Repeating it adds nothing.
+    features alone are used with ``no_sentiment`` or while no signals are saved. The run saves what
+    :func:`record_verdicts` saves, and backtests the period ``crisis`` if one is given.
     """
-    features = read_features(spark, features_path)
+    features = read_features(spark, features_path, needed=("rv_21", *MARKET_FEATURES))
     if no_sentiment or signals_path is None or not has_saved_table(spark, signals_path):
-        signals, names, frame = None, MARKET_FEATURES, frames.training_frame(features)
+        signals, frame = None, frames.training_frame(features)
     else:
-        signals, names = read_signals(spark, signals_path), ALL_FEATURES
+        signals = read_signals(spark, signals_path)
         frame = frames.sentiment_training_frame(features, signals)
 
     accuracy = None
     if not isinstance(model, RiskModel):
         frame = materialize(frame, "frame")
-        model, reason = fit_or_load(frame, names, model, settings, retrain)
-        accuracy = predict(frame, model).selectExpr(ACCURACY).first()[0]
-        log.info("model with %d features (%s), accuracy %s", len(names), reason, accuracy)
+        model, reason = fit_or_load(frame, _feature_names(signals), model, settings, retrain)
+        accuracy = predict(frame, model).agg(evaluation.accuracy()).first()[0]
+        log.info("model with %d features (%s), accuracy %s", len(model.features), reason, accuracy)
 
-    history = RiskHistory(spark, results_dir)
-    latest = shapley.explain(predict(frames.latest_rows(frame), model), model, names)
-    explained = materialize(latest, "verdicts")
+    verdicts = record_verdicts(features, signals, model, results_dir)
+    if crisis is not None:
+        backtest_model(frame, model, results_dir, crisis)
+    return DailyRun(verdicts, accuracy)
+
+
+def record_verdicts(
+    features: DataFrame, signals: DataFrame | None, model: RiskModel, results_dir: str
+) -> DataFrame:
+    """Score and explain each instrument's latest day, and return the verdicts as saved.
+
+    This overwrites ``verdicts``, ``attributions`` and ``run_report`` in ``results_dir`` and upserts
+    ``risk_history``, so repeating it adds nothing. The feature table is read once.
+    """
+    names = _feature_names(signals)
+    model.require_features(names)
+    summaries = materialize(reports.instrument_summaries(features, signals), "instruments")
+    scored = predict(reports.latest_frame_rows(summaries, signals), model)
+    explained = materialize(shapley.explain(scored, model, names), "verdicts")
+
+    history = RiskHistory(features.sparkSession, results_dir)
     results = {
         "verdicts": _verdicts(shapley.with_top_feature(explained, names), history),
         "attributions": shapley.attribution_rows(explained, names),
     }
 
-    def record_and_report() -> DataFrame:
-        history.record(explained, datetime.now(UTC))
-        records = history.records.read()
-        report = run_report(features, signals, latest_verdicts(records))
+    def record_and_report() -> None:
+        history.record(explained)
+        report = reports.run_report(summaries, latest_verdicts(history.records.written()))
         overwrite_table(report, files.child(results_dir, "run_report"), "csv")
-        return records
 
-    saved, records = side_by_side(
-        spark, lambda: overwrite_tables(results, results_dir), record_and_report
+    saved, _ = side_by_side(
+        features.sparkSession, lambda: overwrite_tables(results, results_dir), record_and_report
     )
-    if crisis is not None:
-        backtest_model(frame, model, results_dir, crisis)
-    return DailyRun(saved["verdicts"], records, accuracy)
+    return saved["verdicts"]
 
 
 def backtest_model(
@@ -100,16 +111,20 @@ def backtest_model(
     return overwrite_table(period_lead_times(scored, period), folder, "csv")
 
 
+def _feature_names(signals: DataFrame | None) -> tuple[str, ...]:
+    return MARKET_FEATURES if signals is None else ALL_FEATURES
+
+
 def _verdicts(explained: DataFrame, history: RiskHistory) -> DataFrame:
     """The verdicts, each marked if it replaces a record of the history as that is now."""
-    held = history.records.lookup(explained.select(*DAY_KEY)).selectExpr(*DAY_KEY, "true AS held")
-    return explained.join(held, list(DAY_KEY), "left").selectExpr(
+    held = history.records.lookup(explained.select(*DAY_KEY)).select(*DAY_KEY, "run_at")
+    return explained.join(held, list(DAY_KEY), "left").select(
         *DAY_KEY,
         "risk_label",
         "prediction",
-        f"{risk_name('prediction')} AS verdict",
+        risk_name("prediction").alias("verdict"),
         *PROBABILITIES,
         "top_feature",
         "top_shapley",
-        "held IS NOT NULL AS replaced",
+        F.isnotnull("run_at").alias("replaced"),
     )

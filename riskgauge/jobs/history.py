@@ -1,46 +1,50 @@
 """The stored risk history: one record per instrument and day."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY
-from riskgauge.operators.history import ENTRY_ORDER, current_history, failed_entries
-from riskgauge.operators.rows import derive
+from riskgauge.functions.scalars import clock_time
+from riskgauge.operators.history import entry_order, failed_entries, valid_entries
 from riskgauge.runtime import side_by_side
 from riskgauge.sources import files
-from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.tables import SCHEMAS
-
-# The daily run's own verdicts have no entry_id, and outrank whatever an imported log says.
-_PRECEDENCE = ("entry_id IS NULL", *ENTRY_ORDER)
+from riskgauge.sources.upserts import KeyedTable
 
 
 class RiskHistory:
     """The tables ``risk_history`` and ``failed_entries`` in a results folder."""
 
     def __init__(self, spark: SparkSession, results_dir: str):
-        entry = SCHEMAS["risk_log"]
         self.records = KeyedTable(
-            spark, files.child(results_dir, "risk_history"), entry, DAY_KEY, _PRECEDENCE
+            spark,
+            files.child(results_dir, "risk_history"),
+            SCHEMAS["risk_log"],
+            key=DAY_KEY,
+            precedence=entry_order(),
         )
         self.failed = KeyedTable(
-            spark, files.child(results_dir, "failed_entries"), f"{entry}, reason string", ["entry_id"]
+            spark,
+            files.child(results_dir, "failed_entries"),
+            f"{SCHEMAS['risk_log']}, reason string",
+            key=["entry_id"],
         )
 
     def apply_log(self, log: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Take in logged predictions, setting failed ones aside; return the entries stored.
 
-        An entry replaces only a record of an earlier run, so entries may come in any order or twice.
+        An entry replaces only an earlier run's record, so entries may come in any order or twice.
         """
         _, stored = side_by_side(
             self.records.spark,
             lambda: self.failed.upsert(failed_entries(log), batch_id),
-            lambda: self.records.upsert(current_history(log), batch_id),
+            lambda: self.records.upsert(valid_entries(log), batch_id),
         )
         return stored
 
-    def record(self, verdicts: DataFrame, run_at: datetime) -> None:
-        """Store a run's verdicts in place of any record of their days."""
-        stamp = f"TIMESTAMP_NTZ '{run_at:%Y-%m-%d %H:%M:%S.%f}'"
-        self.records.upsert(derive(verdicts, entry_id="bigint(NULL)", run_at=stamp))
+    def record(self, verdicts: DataFrame) -> None:
+        """Store the present run's verdicts in place of any record of their days."""
+        now = clock_time(datetime.now(UTC).replace(tzinfo=None))
+        self.records.upsert(verdicts.withColumns({"entry_id": F.lit(None), "run_at": now}))

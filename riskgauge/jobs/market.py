@@ -3,17 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, MARKET_FEATURES, doubles
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import bar_csv, indicators
 from riskgauge.operators.bars import clean_bars_between, complete_bars, current_bars, trailing_years
-from riskgauge.operators.rows import column_profile, derive, greatest_per_key
+from riskgauge.operators.rows import column_profile, greatest_per_key
 from riskgauge.runtime import materialize
 from riskgauge.sources import files
 from riskgauge.sources.bar_files import listed_symbols, read_bar_files
-from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.saved import overwrite_table, read_saved_table
+from riskgauge.sources.upserts import SeriesTable
 
 RAW_BAR_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES)}"
 
@@ -37,15 +38,18 @@ def stored_or_loaded_bars(
     """
     spark = landed.sparkSession
     filed = scan_bar_files(spark, raw_dir, output_dir)
-    filed_symbols = filed.select("symbol").distinct()
-    loaded = KeyedTable(spark, files.child(raw_dir, "_loaded"), RAW_BAR_SCHEMA, DAY_KEY)
-    known = filed_symbols.union(loaded.read().select("symbol").distinct())
-    loaded.upsert(current_bars(landed.join(known, "symbol", "left_anti"), *trailing_years(as_of)))
+    # Once this is written Spark knows its size, and broadcasts it below if it is small.
+    filed_symbols = materialize(filed.select("symbol").distinct(), "symbols")
+    loaded = SeriesTable(spark, files.child(raw_dir, "_loaded"), RAW_BAR_SCHEMA)
+    known = filed_symbols.union(loaded.written().select("symbol").distinct())
+    loaded.append(current_bars(landed.join(known, "symbol", "left_anti"), *trailing_years(as_of)))
 
     from_files = greatest_per_key(filed, DAY_KEY, ["line_no"]).drop("line_no")
-    from_history = loaded.read().join(filed_symbols, "symbol", "left_anti")
+    from_history = loaded.written().join(filed_symbols, "symbol", "left_anti")
     return complete_bars(
-        derive(from_files, origin="'stored'").unionByName(derive(from_history, origin="'loaded'"))
+        from_files.withColumn("origin", F.lit("stored")).unionByName(
+            from_history.withColumn("origin", F.lit("loaded"))
+        )
     )
 
 
@@ -61,7 +65,7 @@ def build_market_features(
 def read_features(
     spark: SparkSession, features_path: str, needed: tuple[str, ...] = MARKET_FEATURES
 ) -> DataFrame:
-    """A saved or refreshed feature table; it must have the ``needed`` columns and may have labels."""
+    """A saved or refreshed feature table with the ``needed`` columns; it may have labels."""
     refreshed = FeatureStore(spark, features_path).table
     if refreshed.exists():
         return refreshed.read().drop("bar_no")

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import NEWS_SIGNALS, doubles
-from riskgauge.functions.scalars import day
 from riskgauge.models import tone
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.operators import responses, search, sentiment
 from riskgauge.operators.headlines import dedup_headlines, usable_headlines
-from riskgauge.operators.rows import summarize
 from riskgauge.runtime import materialize
 from riskgauge.sources import files
 from riskgauge.sources.landing import read_landing
@@ -31,8 +30,8 @@ def build_daily_sentiment(
 ) -> DataFrame:
     """Overwrite ``daily_sentiment`` from all JSON responses in a landing folder, as one fetch.
 
-    ``failed_responses`` and ``article_counts`` are saved beside it. A fetch without usable headlines
-    leaves the saved sentiment as it was and returns no rows.
+    ``failed_responses`` and ``article_counts`` are saved beside it. A fetch without usable
+    headlines leaves the saved sentiment as it was and returns no rows.
     """
     landed = read_landing(spark, landing_dir, "news_responses", "json")
     articles = responses.flatten_articles(ingest_responses(landed, output_dir))
@@ -40,8 +39,8 @@ def build_daily_sentiment(
     daily = sentiment.daily_sentiment(score_headlines(texts, model))
     if not usable_headlines(articles).isEmpty():
         daily = overwrite_table(daily, files.child(output_dir, "daily_sentiment"), "csv")
-    before = articles.selectExpr("'fetched' AS stage", "count(*) AS articles")
-    after = daily.selectExpr("'deduplicated'", "coalesce(sum(headline_count), 0)")
+    before = articles.agg(F.lit("fetched").alias("stage"), F.count("*").alias("articles"))
+    after = daily.agg(F.lit("deduplicated"), F.zeroifnull(F.sum("headline_count")))
     overwrite_table(before.union(after), files.child(output_dir, "article_counts"), "csv")
     return daily
 
@@ -62,7 +61,7 @@ def update_sentiment_signals(
     history = SentimentHistory(queries.sparkSession, history_dir, model, queries)
     history.catch_up(landing_dir, file_format, files_per_batch)
     signals = save_signals(sentiment.with_signals(history.result().drop("run_count")), history_dir)
-    weighted = summarize(history.runs.read(), [], weighted_count="coalesce(sum(weighted_count), 0)")
+    weighted = history.runs.read().agg(F.zeroifnull(F.sum("weighted")).alias("weighted_count"))
     reports = {"signal_ranges": sentiment.signal_ranges(signals), "weighted_headlines": weighted}
     overwrite_tables(reports, history_dir)
     return signals
@@ -90,7 +89,7 @@ def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
 def train_tone_classifier(feed: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Learn and save a tone model from the labels before ``cutoff``; score the headlines after."""
     kept = dedup_headlines(feed, ["headline_id", "tone_label"])
-    earlier = f"news_date < {day(cutoff)}"
+    earlier = kept.news_date < cutoff
     tone.save_tone_model(tone.learn_tone_model(kept.where(earlier)), model_dir)
     model = tone.load_tone_model(feed.sparkSession, model_dir)
-    return tone.with_predicted_tone(score_headlines(kept.where(f"NOT {earlier}"), model))
+    return tone.with_predicted_tone(score_headlines(kept.where(~earlier), model))

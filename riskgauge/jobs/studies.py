@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILITIES
-from riskgauge.functions.scalars import day
+from riskgauge.functions.scalars import one_row_each, record
 from riskgauge.jobs.daily import backtest_model
 from riskgauge.jobs.market import read_features
 from riskgauge.models import shapley
@@ -19,7 +20,6 @@ from riskgauge.operators.backtest import CRASH_2020, CRASH_2020_EXTENDED, Period
 from riskgauge.operators.bars import clean_bars_between
 from riskgauge.operators.folds import Fold, collect_folds, with_fold
 from riskgauge.operators.indicators import market_features
-from riskgauge.operators.rows import spread, summarize
 from riskgauge.runtime import concurrently, materialize, side_by_side
 from riskgauge.sources import files
 from riskgauge.sources.saved import overwrite_table, overwrite_tables
@@ -33,7 +33,7 @@ def predict_out_of_fold(
     """The validated days of a stored frame, each scored by its fold's own fit; and the folds."""
     folds = collect_folds(frame)
     models = fit_models(frame, [fold.training for fold in folds], features, settings)
-    return _out_of_fold(frame.where(f"NOT {folds[0].training}"), folds, models), folds
+    return _out_of_fold(frame.where(~folds[0].training), folds, models), folds
 
 
 def train_and_evaluate(
@@ -72,13 +72,14 @@ def study_crisis(
     crisis: Period = CRASH_2020_EXTENDED,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Label, scale, fit, evaluate, explain and backtest on the bars from ``start`` to before ``end``.
+    """Label, scale, fit, evaluate, explain and backtest on bars from ``start`` to before ``end``.
 
     The period has no news, so sentiment is a constant feature. Returns the saved ``regime_series``
     of closes and in-sample predictions; the reports are saved beside it.
     """
     names = (*MARKET_FEATURES, frames.NEUTRAL_SENTIMENT)
-    features = frames.with_neutral_sentiment(market_features(clean_bars_between(landed, start, end)))
+    bars = clean_bars_between(landed, start, end)
+    features = frames.with_neutral_sentiment(market_features(bars))
     lagged = frames.training_frame(features, names, keep=["close_price", "rv_21"])
     frame = materialize(frames.standardize(lagged, names).fillna(0.0, list(names)), "frame")
     model, folds, scored = _validate_and_fit(frame, names, settings)
@@ -102,7 +103,7 @@ def backtest_unseen_crisis(
 ) -> DataFrame:
     """Lead times in a crisis period, from a model fitted only on the days before it."""
     frame = materialize(frame, "frame")
-    model = fit_model(frame.where(f"trade_date < {day(period.start)}"), MARKET_FEATURES, settings)
+    model = fit_model(frame.where(frame.trade_date < period.start), MARKET_FEATURES, settings)
     return backtest_model(frame, model, results_dir, period)
 
 
@@ -122,12 +123,11 @@ def compare_with_and_without_news(
     )
     for name, model in zip(feature_sets, models):
         scored = predict(scored, model, prefix=f"{name}_")
-    records = [{"model_name": f"'{name}'", **_unprefixed(f"{name}_")} for name in feature_sets]
-    report = summarize(
-        spread(scored, ["risk_label"], records),
-        ["model_name"],
-        accuracy=evaluation.ACCURACY,
-        logloss=evaluation.LOG_LOSS,
+    each_model = (record(model_name=F.lit(name), **_outputs(f"{name}_")) for name in feature_sets)
+    report = (
+        scored.select("risk_label", one_row_each(each_model))
+        .groupBy("model_name")
+        .agg(evaluation.accuracy(), evaluation.mean_log_loss())
     )
     overwrite_table(report, files.child(results_dir, "ablation"), "csv")
     return scored
@@ -140,7 +140,7 @@ def fit_and_explain(
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Fit and save a model; save its ``attributions`` for every row and its ``feature_importance``."""
+    """Fit and save a model, its ``attributions`` for every row and its ``feature_importance``."""
     spark = frame.sparkSession
     frame = materialize(frame, "frame")
     model = fit_model(frame, features, settings)
@@ -168,7 +168,7 @@ def _out_of_fold(
     frame: DataFrame, folds: Sequence[Fold], models: Sequence[RiskModel], prefix: str = ""
 ) -> DataFrame:
     by_fold = {fold.fold: model for fold, model in zip(folds, models)}
-    return predict_by(with_fold(frame, folds), "fold", by_fold, prefix)
+    return predict_by(with_fold(frame, folds), F.col("fold"), by_fold, prefix)
 
 
 def _validate_and_fit(
@@ -182,13 +182,15 @@ def _validate_and_fit(
 
 
 def _quality_reports(predictions: DataFrame, folds: Sequence[Fold]) -> dict[str, DataFrame]:
-    out_of_fold = spread(predictions, ["fold", "risk_label"], [_unprefixed("cv_")])
+    out_of_fold = predictions.withColumns(_outputs("cv_"))
+    matrix = evaluation.confusion_matrix(predictions)
     return {
         "fold_accuracy": evaluation.validation_summary(out_of_fold, folds),
-        "classification_report": evaluation.classification_report(predictions),
-        "confusion_matrix": evaluation.confusion_matrix(predictions),
+        "classification_report": evaluation.classification_report(matrix),
+        "confusion_matrix": matrix,
     }
 
 
-def _unprefixed(prefix: str) -> dict[str, str]:
-    return {name: prefix + name for name in ("prediction", *PROBABILITIES)}
+def _outputs(prefix: str) -> dict[str, Column]:
+    """The columns that a model added under ``prefix``, by their plain names."""
+    return {name: F.col(prefix + name) for name in ("prediction", *PROBABILITIES)}

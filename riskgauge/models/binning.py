@@ -10,16 +10,14 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskgauge.columns import RISK_CLASSES
-from riskgauge.functions.scalars import number
 from riskgauge.models.trees import columns_of
-from riskgauge.operators.rows import derive, summarize
+from riskgauge.operators.labels import class_counts
 
 Edges = Mapping[str, np.ndarray]
 
-COUNTS = tuple(f"count_{k}" for k in RISK_CLASSES)
-
 _GRID_STEPS = 256
 _GRID_UNIT = 1e-6
 
@@ -29,11 +27,12 @@ def edges_and_class_rows(
 ) -> tuple[Edges, np.ndarray]:
     """The upper edges of each feature's bins but the last, and the rows per class, in one pass."""
     points = (
-        f"rint(signum({name}) * log1p(abs({name}) / {number(_GRID_UNIT)}) * {_GRID_STEPS})"
+        F.rint(F.signum(name) * F.log1p(F.abs(name) / _GRID_UNIT) * _GRID_STEPS)
         for name in features
     )
-    values = f"array(double(risk_label), {', '.join(points)})"
-    stacked = frame.selectExpr(f"posexplode({values}) AS (column, point)")
+    values = F.array(frame.risk_label.cast("double"), *points)
+    stacked = frame.select(F.posexplode(values).alias("column", "point"))
+    # The whole range of doubles has under 400,000 grid points, and a feature uses a few thousand.
     tally = stacked.groupBy("column", "point").count().toArrow().sort_by("point")
     column, point, count = columns_of(tally, tally.column_names).values()
 
@@ -67,10 +66,12 @@ def count_cells(frame: DataFrame, edges: Edges) -> DataFrame:
         splitsArray=[[-math.inf, *splits, math.inf] for splits in inner],
         inputCols=list(edges),
         outputCols=[f"{name}_bin" for name in edges],
-    ).transform(frame.selectExpr(*edges, "risk_label"))
-    bins = {name: f"smallint(least({name}_bin, {len(ends)}))" for name, ends in edges.items()}
-    counts = {name: f"count_if(risk_label = {k})" for k, name in enumerate(COUNTS)}
-    return summarize(derive(binned, **bins), list(edges), **counts)
+    ).transform(frame.select(*edges, "risk_label"))
+    bins = (
+        F.least(f"{name}_bin", F.lit(len(ends))).cast("smallint").alias(name)
+        for name, ends in edges.items()
+    )
+    return binned.groupBy(*bins).agg(*class_counts(binned.risk_label))
 
 
 def _edges(points: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 
 from riskgauge.columns import RISK_CLASSES
 from riskgauge.functions.scalars import SMALLEST_PROBABILITY
-from riskgauge.models.trees import BoostingSettings, Columns, Node, RiskModel, Tree
+from riskgauge.models.trees import BoostingSettings, Columns, Node, RiskModel, Tree, probabilities
 
 # What a histogram sums: the first and second derivative of the loss, and the number of rows.
 SUMS = GRADIENT, HESSIAN, ROWS = (0, 1, 2)
@@ -84,12 +84,6 @@ def histogram_shape(trees: Sequence[Tree], features: int, max_bins: int) -> tupl
     return len(SUMS), len(trees), max(len(tree.nodes) for tree in trees), features, max_bins
 
 
-def probabilities(margins: np.ndarray) -> np.ndarray:
-    """Class probabilities from margins indexed by class and row."""
-    weights = np.exp(margins - margins.max(axis=0))
-    return weights / weights.sum(axis=0)
-
-
 def balanced_weights(class_rows: np.ndarray) -> np.ndarray:
     """A row weight per class that gives all present classes the same total; 0 for absent ones."""
     present = class_rows > 0
@@ -175,8 +169,13 @@ def _grow(
         nodes[0] = leaf(*map(sum, zip(splits[0].left, splits[0].right)))
     room = settings.max_leaves - (len(nodes) + 1) // 2
     for split in sorted((s for s in splits if s.gain > 0), key=lambda s: -s.gain)[:room]:
-        test, children = (features[split.feature], split.last_left_bin), (len(nodes), len(nodes) + 1)
-        nodes[split.position] = Node(*test, *children, None, nodes[split.position].train_rows)
+        nodes[split.position] = Node(
+            feature=features[split.feature],
+            threshold=split.last_left_bin,
+            left_node=len(nodes),
+            right_node=len(nodes) + 1,
+            train_rows=nodes[split.position].train_rows,
+        )
         nodes += [leaf(*split.left), leaf(*split.right)]
     return tree._replace(nodes=tuple(nodes))
 
@@ -188,8 +187,9 @@ def _rule_out(tree: Tree) -> Tree:
 
 
 def _with_real_thresholds(tree: Tree, edges: Mapping[str, np.ndarray]) -> Tree:
-    nodes = (
-        node._replace(threshold=float(edges[node.feature][node.threshold])) if node.feature else node
-        for node in tree.nodes
-    )
+    """A tree that splits on bin numbers, as one that splits on feature values."""
+    nodes = list(tree.nodes)
+    for position, node in enumerate(nodes):
+        if node.feature is not None:
+            nodes[position] = node._replace(threshold=float(edges[node.feature][node.threshold]))
     return tree._replace(nodes=tuple(nodes))

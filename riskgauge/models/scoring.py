@@ -4,28 +4,27 @@ A production model has 1,500 trees, far more than generated JVM code can hold, s
 by NumPy over Arrow batches. Only feature columns cross into Python and nothing is shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskgauge.columns import MARGINS, PROBABILITIES, RISK_CLASSES, doubles, require_columns
+from riskgauge.columns import MARGINS, PROBABILITIES, RISK_CLASSES, doubles
 from riskgauge.functions.scalars import SMALLEST_PROBABILITY, arg_max, softmax
-from riskgauge.models.boosting import probabilities
-from riskgauge.models.trees import RiskModel, columns_of
-from riskgauge.operators.rows import derive, summarize
+from riskgauge.models.trees import RiskModel, columns_of, probabilities
 
 
 def predict(frame: DataFrame, model: RiskModel, prefix: str = "") -> DataFrame:
     """Add ``prediction`` and the three class probabilities, their names led by ``prefix``."""
-    return predict_by(frame, "0", {0: model}, prefix)
+    return predict_by(frame, F.lit(0), {0: model}, prefix)
 
 
 def predict_by(
-    frame: DataFrame, choice: str, models: Mapping[int, RiskModel], prefix: str = ""
+    frame: DataFrame, choice: Column, models: Mapping[int, RiskModel], prefix: str = ""
 ) -> DataFrame:
     """Like :func:`predict`, with the model that ``choice`` names for each row; nulls if none."""
     features = _features_of(frame, models.values())
@@ -41,9 +40,8 @@ def predict_by(
         unscored = pa.array(~np.isin(columns["choice"], list(models)))
         return pa.StructArray.from_arrays(list(result), MARGINS, mask=unscored)
 
-    inputs = F.expr(f"struct({', '.join([f'{choice} AS choice', *features])})")
-    scored = frame.withColumn("margins", margins(inputs)).selectExpr(*frame.columns, "margins.*")
-    return _from_margins(scored, prefix)
+    scored = frame.withColumn("margins", margins(F.struct(choice.alias("choice"), *features)))
+    return _from_margins(scored.select(*frame.columns, "margins.*"), prefix)
 
 
 def predict_per_symbol(frame: DataFrame, trees: DataFrame) -> DataFrame:
@@ -64,13 +62,48 @@ def predict_per_symbol(frame: DataFrame, trees: DataFrame) -> DataFrame:
     return _from_margins(pairs.applyInArrow(score, schema))
 
 
-def staged_losses(
-    frame: DataFrame, models: Mapping[str, RiskModel], part: str = "0", parts: int = 1
+def staged_quality(frame: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
+    """Log loss and accuracy of each model after each of its boosting rounds; null without rows."""
+    return _staged_losses(frame, models, F.lit(0), parts=1).select(
+        "model_name",
+        "boost_round",
+        "row_count",
+        F.try_divide("loss", "row_count").alias("logloss"),
+        F.try_divide("hits", "row_count").alias("accuracy"),
+    )
+
+
+def loss_curve(frame: DataFrame, model: RiskModel, training: Column) -> DataFrame:
+    """Loss after each boosting round, from round 0, where all classes are equally likely.
+
+    The rows that meet ``training`` give the class-weighted loss that fitting lowers, which is the
+    plain mean of their classes' mean losses. The other rows give a plain validation loss.
+    """
+    classes = len(RISK_CLASSES)
+    part = F.when(training, F.col("risk_label")).otherwise(classes)
+    stage, rows, trained = F.col("boost_round"), F.col("row_count"), F.col("part") < classes
+    from_round_zero = F.when(stage == 1, F.lit([0, 1])).otherwise(F.array(stage))
+    loss = F.when(stage == 0, rows * math.log(classes)).otherwise(F.col("loss"))
+    return (
+        _staged_losses(frame, {"": model}, part, parts=classes + 1)
+        .withColumn("boost_round", F.explode(from_round_zero))
+        .groupBy("boost_round")
+        .agg(
+            F.sum(F.when(trained, rows)).alias("train_rows"),
+            F.sum(F.when(~trained, rows)).alias("valid_rows"),
+            F.avg(F.when(trained, F.try_divide(loss, rows))).alias("train_logloss"),
+            F.avg(F.when(~trained, F.try_divide(loss, rows))).alias("valid_logloss"),
+        )
+    )
+
+
+def _staged_losses(
+    frame: DataFrame, models: Mapping[str, RiskModel], part: Column, parts: int
 ) -> DataFrame:
     """Rows, right predictions and summed log loss per model, boosting round and ``part``.
 
-    ``part`` is an expression from 0 to ``parts`` - 1. Every stage is scored in the same pass, and a
-    task emits only its sums.
+    ``part`` runs from 0 to ``parts`` - 1. Every stage is scored in the same pass, and a task emits
+    only its sums.
     """
     features = _features_of(frame, models.values())
     stages = sorted({(name, tree.boost_round) for name, m in models.items() for tree in m.trees})
@@ -91,50 +124,29 @@ def staged_losses(
         names = ["model_name", "boost_round", "part", "rows", "hits", "loss"]
         yield pa.record_batch([list(column) for column in zip(*rows)], names)
 
-    inputs = frame.selectExpr(*features, "risk_label", f"{part} AS part")
+    # The sums of no rows at all keep every stage in the result, even for an empty frame.
     zeros = frame.sparkSession.createDataFrame(pa.Table.from_batches(sum_partition(iter(()))))
-    partial_sums = inputs.mapInArrow(sum_partition, zeros.schema).union(zeros)
-    return summarize(
-        derive(partial_sums, boost_round="int(boost_round)"),
-        ["model_name", "boost_round", "part"],
-        row_count="bigint(sum(rows))",
-        hits="bigint(sum(hits))",
-        loss="sum(loss)",
-    )
-
-
-def loss_curve(frame: DataFrame, model: RiskModel, training: str) -> DataFrame:
-    """Loss after each boosting round, from round 0, where all classes are equally likely.
-
-    The rows that meet ``training`` give the class-weighted loss that fitting lowers; the other rows
-    give a plain validation loss.
-    """
-    classes = len(RISK_CLASSES)
-    part = f"if({training}, risk_label, {classes})"
-    losses = staged_losses(frame, {"": model}, part, classes + 1)
-    stages = losses.selectExpr(
-        "part",
-        "row_count",
-        "loss",
-        "explode(if(boost_round = 1, array(0, 1), array(boost_round))) AS boost_round",
-    )
-    mean = f"try_divide(if(boost_round = 0, row_count * ln({classes}), loss), row_count)"
-    return summarize(
-        derive(stages, mean_loss=mean, trained=f"part < {classes}"),
-        ["boost_round"],
-        train_rows="sum(row_count) FILTER (WHERE trained)",
-        valid_rows="sum(row_count) FILTER (WHERE NOT trained)",
-        train_logloss="avg(mean_loss) FILTER (WHERE trained)",
-        valid_logloss="avg(mean_loss) FILTER (WHERE NOT trained)",
+    return (
+        frame.select(*features, "risk_label", part.alias("part"))
+        .mapInArrow(sum_partition, zeros.schema)
+        .union(zeros)
+        .groupBy("model_name", F.col("boost_round").cast("int").alias("boost_round"), "part")
+        .agg(
+            F.sum("rows").cast("bigint").alias("row_count"),
+            F.sum("hits").alias("hits"),
+            F.sum("loss").alias("loss"),
+        )
     )
 
 
-def _features_of(frame: DataFrame, models: Sequence[RiskModel]) -> list[str]:
-    features = list(dict.fromkeys(name for model in models for name in model.features))
-    require_columns(frame, features, "the frame to score")
-    return features
+def _features_of(frame: DataFrame, models: Collection[RiskModel]) -> list[str]:
+    """The frame's columns that any of the models reads; all they need must be there."""
+    for model in models:
+        model.require_features(frame.columns)
+    return list(dict.fromkeys(name for model in models for name in model.features))
 
 
 def _from_margins(scored: DataFrame, prefix: str = "") -> DataFrame:
     added = {"prediction": arg_max(MARGINS), **dict(zip(PROBABILITIES, softmax(MARGINS)))}
-    return derive(scored, **{prefix + name: sql for name, sql in added.items()}).drop(*MARGINS)
+    prefixed = {prefix + name: column for name, column in added.items()}
+    return scored.withColumns(prefixed).drop(*MARGINS)

@@ -1,7 +1,7 @@
 """Exact Shapley attributions of a class's margin.
 
-This is the path-dependent definition of Lundberg, Erion and Lee (2018): a split on a feature that is
-left out averages its children by their training rows. A leaf then matters to a row only through
+This is the path-dependent definition of Lundberg, Erion and Lee (2018): a split on a feature that
+is left out averages its children by their training rows. A leaf then matters to a row only through
 which of its few conditions the row meets, so its attributions are tabulated once for all such
 patterns, and explaining a batch takes comparisons and table lookups.
 """
@@ -13,13 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgauge.columns import DAY_KEY, HIGH, doubles, require_columns
-from riskgauge.functions.scalars import arg_max, choose, number
+from riskgauge.columns import DAY_KEY, HIGH, doubles
+from riskgauge.functions.scalars import arg_max, choose, one_row_each, record
 from riskgauge.models.trees import Node, RiskModel, columns_of
-from riskgauge.operators.rows import derive, spread, summarize
 
 SAMPLE_ROWS = 40_000
 BAND_WIDTH = 0.02
@@ -38,11 +37,13 @@ class _Condition(NamedTuple):
 def explain(
     frame: DataFrame, model: RiskModel, features: Sequence[str], risk_class: int = HIGH
 ) -> DataFrame:
-    """Add ``shapley_<feature>`` for each feature, and the ``base_value`` and ``margin`` they link."""
-    require_columns(frame.select(*features), model.features, "the frame to explain")
+    """Add ``shapley_<feature>`` per feature; with ``base_value`` they add up to ``margin``."""
+    model.require_features(features)
     trees = [tree for tree in model.trees if tree.risk_class == risk_class]
     leaves = [leaf for tree in trees for leaf in _leaves(tree.nodes)]
-    base_value = sum(value * math.prod(c.share for c in path.values()) for value, path in leaves)
+    base_value = math.fsum(
+        value * math.prod(condition.share for condition in path.values()) for value, path in leaves
+    )
     tables = [(path, value * _pattern_table(path)) for value, path in leaves if path]
     outputs = [*map(_attribution, features), "margin"]
 
@@ -60,52 +61,43 @@ def explain(
         margin = sum((tree.output(columns) for tree in trees), np.zeros(len(rows)))
         return pa.StructArray.from_arrays([*totals.values(), margin], outputs)
 
-    explained = frame.withColumn("explained", attributions(F.expr(f"struct({', '.join(features)})")))
-    return explained.selectExpr(*frame.columns, "explained.*", f"{number(base_value)} AS base_value")
+    explained = frame.withColumn("explained", attributions(F.struct(*features)))
+    return explained.select(*frame.columns, "explained.*", F.lit(base_value).alias("base_value"))
 
 
 def attribution_rows(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """An explained frame with one row per symbol, day and feature."""
-    records = [
-        {
-            "feature": f"'{name}'",
-            "feature_value": name,
-            "shapley_value": _attribution(name),
-            "base_value": "base_value",
-        }
+    shares = (
+        record(
+            feature=F.lit(name), feature_value=F.col(name), shapley_value=F.col(_attribution(name))
+        )
         for name in features
-    ]
-    return spread(explained, DAY_KEY, records)
+    )
+    return explained.select(*DAY_KEY, one_row_each(shares), "base_value")
 
 
 def with_top_feature(explained: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature with the largest absolute attribution, first by name on a tie, and its value."""
+    """Add the feature with the largest absolute attribution, by name on a tie, and that value."""
     names = sorted(features)
-    ranked = derive(explained, _top=arg_max([f"abs({_attribution(name)})" for name in names]))
-    return derive(
-        ranked,
-        top_feature=choose("_top", [f"'{name}'" for name in names]),
-        top_shapley=choose("_top", [_attribution(name) for name in names]),
-    ).drop("_top")
+    shares = [_attribution(name) for name in names]
+    top = arg_max([F.abs(share) for share in shares])
+    return explained.withColumns(
+        {"top_feature": F.get(F.lit(names), top), "top_shapley": choose(top, shares)}
+    )
 
 
 def feature_importance(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features ranked by their mean absolute attribution; no rows for an empty frame."""
-    means = {
-        name: f"array(avg(abs({_attribution(name)})), avg({_attribution(name)}))"
-        for name in features
-    }
-    wide = summarize(explained, [], row_count="count(*)", **means).where("row_count > 0")
-    entries = ", ".join(
-        f"struct(-{name}[0] AS rank_by, '{name}' AS feature, {name} AS means)" for name in features
-    )
-    ranked = wide.selectExpr("row_count", f"posexplode(sort_array(array({entries}))) AS (place, e)")
-    return ranked.selectExpr(
-        "e.feature",
-        "row_count",
-        "e.means[0] AS mean_abs_shapley",
-        "e.means[1] AS mean_shapley",
-        "place + 1 AS importance_rank",
+    by_importance = Window.orderBy(F.desc("mean_abs_shapley"), "feature")
+    return (
+        attribution_rows(explained, features)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(F.abs("shapley_value")).alias("mean_abs_shapley"),
+            F.avg("shapley_value").alias("mean_shapley"),
+        )
+        .withColumn("importance_rank", F.row_number().over(by_importance))
     )
 
 
@@ -117,15 +109,15 @@ def attribution_summary(
     This is a summary plot's content at a size that can be drawn: where each feature's attributions
     lie, and whether its high or its low values cause them. Band k is centred on k * ``band_width``.
     """
-    banded = derive(
-        attribution_rows(explained, features), band=f"int(rint(shapley_value / {number(band_width)}))"
-    )
-    return summarize(
-        banded,
-        ["feature", "band"],
-        day_count="count(*)",
-        mean_shapley="avg(shapley_value)",
-        mean_feature_value="avg(feature_value)",
+    band = F.rint(F.col("shapley_value") / band_width).cast("int").alias("band")
+    return (
+        attribution_rows(explained, features)
+        .groupBy("feature", band)
+        .agg(
+            F.count("*").alias("day_count"),
+            F.avg("shapley_value").alias("mean_shapley"),
+            F.avg("feature_value").alias("mean_feature_value"),
+        )
     )
 
 
@@ -138,9 +130,10 @@ def estimate_importance(
     depends on its own size and not on the frame's.
     """
     rows = frame.count()
-    drawn = f"abs(double(xxhash64({', '.join(DAY_KEY)}))) * {rows} <= {number(2**63 * sample_rows)}"
-    importance = feature_importance(explain(frame.where(drawn), model, features), features)
-    return derive(importance, row_count=f"{rows}L").drop("mean_shapley")
+    lot = F.abs(F.xxhash64(*DAY_KEY) / 2.0**63)
+    explained = explain(frame.where(lot * rows <= sample_rows), model, features)
+    importance = feature_importance(explained, features).drop("mean_shapley")
+    return importance.withColumn("row_count", F.lit(rows).cast("bigint"))
 
 
 def _attribution(feature: str) -> str:

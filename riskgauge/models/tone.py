@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import require_columns
-from riskgauge.functions.scalars import arg_max, choose, number, softmax
-from riskgauge.operators.rows import derive, summarize
+from riskgauge.functions.scalars import arg_max, softmax
 from riskgauge.runtime import collect_bounded
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 from riskgauge.sources.tables import SCHEMAS
 
 LOGITS = ("logit_0", "logit_1", "logit_2")
 TONES = ("negative", "neutral", "positive")
+TONE_PROBABILITIES = tuple(f"p_{tone}" for tone in TONES)
 # The input length of the supplied text models, in tokens.
 MAX_TOKENS = 128
 # What is added to every count of a term in a class, so that no class is ever impossible.
@@ -57,13 +56,13 @@ class VocabularyModel:
         enough for Spark to broadcast, rows that were just deduplicated by text are not shuffled.
         """
         tokens = _tokens(headlines.distinct(), self.max_tokens)
-        joined = tokens.join(self.vocab.selectExpr("term", *LOGITS), "term", "left")
-        # Unknown tokens add nothing, so only a text's last one goes on, to stand for the text.
-        return summarize(
-            joined.where(f"{LOGITS[0]} IS NOT NULL OR coalesce(place + 1, 0) = token_count"),
-            headlines.columns,
-            token_count="max(token_count)",
-            **{logit: f"coalesce(sum({logit}), 0D)" for logit in LOGITS},
+        sums = (F.coalesce(F.sum(logit), F.lit(0.0)).alias(logit) for logit in LOGITS)
+        return (
+            tokens.join(self.vocab.select("term", *LOGITS), "term", "left")
+            # Unknown tokens add nothing, so only a text's first one goes on, to stand for the text.
+            .where(F.isnotnull(LOGITS[0]) | (F.coalesce("place", F.lit(0)) == 0))
+            .groupBy(*headlines.columns)
+            .agg(F.max("token_count").alias("token_count"), *sums)
         )
 
 
@@ -79,14 +78,14 @@ def score_headlines(headlines: DataFrame, model: ToneModel) -> DataFrame:
     for usual_index, tone in enumerate(TONES):
         named = (index for index, label in enumerate(model.labels) if tone in label.lower())
         tones[f"p_{tone}"] = by_index[next(named, usual_index)]
-    scored = derive(model.with_logits(headlines), **tones).drop(*LOGITS)
-    return derive(scored, sentiment_score="p_positive - p_negative")
+    scored = model.with_logits(headlines).withColumns(tones).drop(*LOGITS)
+    return scored.withColumn("sentiment_score", scored.p_positive - scored.p_negative)
 
 
 def with_predicted_tone(scored: DataFrame) -> DataFrame:
     """Add ``predicted_tone``, the likeliest tone of a scored headline."""
-    likeliest = arg_max([f"p_{tone}" for tone in TONES])
-    return derive(scored, predicted_tone=choose(likeliest, [f"'{tone}'" for tone in TONES]))
+    likeliest = F.get(F.lit(list(TONES)), arg_max(TONE_PROBABILITIES))
+    return scored.withColumn("predicted_tone", likeliest)
 
 
 def learn_tone_model(headlines: DataFrame) -> VocabularyModel:
@@ -95,15 +94,19 @@ def learn_tone_model(headlines: DataFrame) -> VocabularyModel:
     This is multinomial naive Bayes with equal priors: one aggregation over the tokens, whose result
     is a vocabulary that can replace the supplied one anywhere.
     """
-    tokens = _tokens(headlines.where(f"tone_label IN {TONES}"), None).where("term IS NOT NULL")
-    counts = summarize(
-        tokens,
-        ["term"],
-        **{tone: f"count_if(tone_label = '{tone}') + {number(SMOOTHING)}" for tone in TONES},
+    labelled = headlines.where(headlines.tone_label.isin(*TONES))
+    counts = (
+        _tokens(labelled, limit=None)
+        .where(F.isnotnull("term"))
+        .groupBy("term")
+        .agg(*((F.count_if(F.col("tone_label") == tone) + SMOOTHING).alias(tone) for tone in TONES))
     )
     totals = counts.agg(F.struct(*(F.sum(tone).alias(tone) for tone in TONES))).scalar()
-    logits = (f"ln({tone} / totals.{tone}) AS {logit}" for tone, logit in zip(TONES, LOGITS))
-    vocab = counts.withColumn("totals", totals).selectExpr("term", *logits)
+    logits = (
+        F.ln(F.col(tone) / F.col(f"totals.{tone}")).alias(logit)
+        for tone, logit in zip(TONES, LOGITS)
+    )
+    vocab = counts.withColumn("totals", totals).select("term", *logits)
     return VocabularyModel(vocab, TONES, max_tokens=None)
 
 
@@ -125,11 +128,16 @@ def load_tone_model(spark: SparkSession, model_dir: str) -> VocabularyModel:
 
 def _tokens(headlines: DataFrame, limit: int | None) -> DataFrame:
     """A row per token, with its ``term`` and ``place``; a text without tokens keeps one row."""
-    # Unicode lower-casing would turn a few other characters into ASCII letters.
-    text = f"translate(coalesce(headline, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
-    tokens = f"regexp_extract_all({text}, '[a-z0-9]+', 0)"
+    # Java's Alnum is ASCII only. Lower-casing comes second, as it turns some other letters ASCII.
+    tokens = F.regexp_extract_all(F.coalesce("headline", F.lit("")), F.lit(r"\p{Alnum}+"), 0)
     if limit is not None:
-        tokens = f"slice({tokens}, 1, {limit})"
-    return derive(headlines, tokens=tokens).selectExpr(
-        *headlines.columns, "size(tokens) AS token_count", "posexplode_outer(tokens) AS (place, term)"
+        tokens = F.slice(tokens, 1, limit)
+    return (
+        headlines.withColumn("tokens", tokens)
+        .select(
+            *headlines.columns,
+            F.size("tokens").alias("token_count"),
+            F.posexplode_outer("tokens").alias("place", "term"),
+        )
+        .withColumn("term", F.lower("term"))
     )

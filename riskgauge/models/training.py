@@ -11,9 +11,17 @@ from contextlib import ExitStack, closing
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from riskgauge.columns import MARGINS, MARKET_FEATURES, RISK_CLASSES, doubles, require_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskgauge.columns import (
+    CLASS_COUNTS,
+    MARGINS,
+    MARKET_FEATURES,
+    RISK_CLASSES,
+    doubles,
+    require_columns,
+)
 from riskgauge.models import binning
 from riskgauge.models.boosting import Cells, balanced_weights, boost, histogram_shape
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, Tree, columns_of
@@ -40,12 +48,12 @@ def fit_model(
     require_columns(frame, [*features, "risk_label"], "the training frame")
     edges, class_rows = binning.edges_and_class_rows(frame, features, settings.max_bins)
     weights = balanced_weights(class_rows)
-    cells = binning.count_cells(frame, edges).selectExpr("*", *(f"0D AS {m}" for m in MARGINS))
+    cells = binning.count_cells(frame, edges).withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
 
     def unpack(batch: pa.Table | pa.RecordBatch) -> Cells:
-        counts, margins = ([*columns_of(batch, n).values()] for n in (binning.COUNTS, MARGINS))
-        bins = columns_of(batch, features)
-        return Cells(bins, np.stack(counts), np.stack(margins), weights, settings.max_bins)
+        counts = np.stack(list(columns_of(batch, CLASS_COUNTS).values()))
+        margins = np.stack(list(columns_of(batch, MARGINS).values()))
+        return Cells(columns_of(batch, features), counts, margins, weights, settings.max_bins)
 
     def fit(table: pa.Table) -> pa.Table:
         return boost(unpack(table), edges, weights, settings).to_arrow("")
@@ -59,7 +67,7 @@ def fit_model(
 
 def fit_models(
     frame: DataFrame,
-    conditions: Sequence[str],
+    conditions: Sequence[Column],
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
 ) -> list[RiskModel]:

@@ -50,13 +50,19 @@ class Tree(NamedTuple):
     risk_class: int
     nodes: Sequence[Node]
 
-    def leaves(self, columns: Columns, position: int = 0) -> np.ndarray:
+    def leaves(self, columns: Columns) -> np.ndarray:
         """For each row of a batch, the position of the leaf that it reaches."""
-        node = self.nodes[position]
-        if node.feature is None:
-            return np.int16(position)
-        left, right = self.leaves(columns, node.left_node), self.leaves(columns, node.right_node)
-        return left + (right - left) * (columns[node.feature] > node.threshold)
+        # Arithmetic on the narrowest integers is several times faster than selecting by a mask.
+        as_position = np.min_scalar_type(-len(self.nodes)).type
+
+        def reached_from(position: int) -> np.ndarray:
+            feature, threshold, left_node, right_node, _, _ = self.nodes[position]
+            if feature is None:
+                return as_position(position)
+            left, right = reached_from(left_node), reached_from(right_node)
+            return left + (right - left) * (columns[feature] > threshold).view(np.int8)
+
+        return reached_from(0)
 
     def output(self, columns: Columns) -> np.ndarray:
         """For each row of a batch, the value of the leaf that it reaches."""
@@ -71,6 +77,12 @@ class RiskModel:
     trees: tuple[Tree, ...]
     settings: BoostingSettings | None = None
 
+    def require_features(self, available: Sequence[str]) -> None:
+        """Raise a ValueError that names the model's features which are not ``available``."""
+        missing = [name for name in self.features if name not in available]
+        if missing:
+            raise ValueError(f"the model needs features that the frame lacks: {', '.join(missing)}")
+
     def staged_margins(self, columns: Columns, rows: int) -> Iterator[tuple[int, np.ndarray]]:
         """After each boosting round, its number and the margins so far by class and row."""
         margins = np.zeros((len(RISK_CLASSES), rows))
@@ -122,6 +134,12 @@ class RiskModel:
         )
 
 
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    """Class probabilities from margins indexed by class and row."""
+    weights = np.exp(margins - margins.max(axis=0))
+    return weights / weights.sum(axis=0)
+
+
 def columns_of(batch: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Columns:
     """The named columns of an Arrow batch as NumPy arrays."""
     return {name: batch[name].to_numpy(zero_copy_only=False) for name in names}

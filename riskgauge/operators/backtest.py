@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgauge.columns import HIGH
-from riskgauge.functions.scalars import day, number
-from riskgauge.operators.rows import derive, summarize
 
 OUTCOMES = ("no_data", "no_signal", "no_regime", "measured")
 PEAK_TOLERANCE = 1e-12
@@ -24,9 +22,9 @@ class Period(NamedTuple):
     end: date
 
     @property
-    def condition(self) -> str:
+    def condition(self) -> Column:
         """The condition that the period's rows meet."""
-        return f"trade_date BETWEEN {day(self.start)} AND {day(self.end)}"
+        return F.col("trade_date").between(self.start, self.end)
 
 
 CRASH_2020 = Period(date(2020, 2, 1), date(2020, 3, 23))
@@ -38,10 +36,13 @@ def within_windows(days: DataFrame, windows: DataFrame) -> DataFrame:
 
     Windows are listed under the years they touch, which turns the range test into an equality join.
     """
-    years = derive(windows, year="explode(sequence(year(start_date), year(end_date)))")
-    joined = derive(days, year="year(trade_date)").join(years, "year")
-    inside = joined.where("trade_date BETWEEN start_date AND end_date")
-    return inside.select("window_name", *days.columns)
+    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
+    return (
+        days.withColumn("year", F.year("trade_date"))
+        .join(windows.withColumn("year", years), "year")
+        .where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
+        .select("window_name", *days.columns)
+    )
 
 
 def period_lead_times(scored: DataFrame, period: Period = CRASH_2020) -> DataFrame:
@@ -58,52 +59,55 @@ def window_lead_times(scored: DataFrame, windows: DataFrame, symbols: DataFrame)
     names = windows.agg(F.collect_list("window_name")).scalar()
     every_window = symbols.select("symbol").distinct().withColumn("window_name", F.explode(names))
     days = within_windows(scored, windows).unionByName(every_window, allowMissingColumns=True)
-    return _lead_times(days, _PER_WINDOW, "trade_date IS NOT NULL")
+    return _lead_times(days, _PER_WINDOW, F.isnotnull("trade_date"))
 
 
 def lead_summary(lead_times: DataFrame, windows: DataFrame) -> DataFrame:
     """Per crisis window, how often each outcome occurred and how early the warnings were."""
-    every_window = windows.select("window_name")
-    return summarize(
-        lead_times.unionByName(every_window, allowMissingColumns=True),
-        ["window_name"],
-        **{f"{outcome}_count": f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-        early_count="count_if(lead_days > 0)",
-        mean_lead_days="avg(lead_days)",
-        # Spark keeps a count per distinct value, and a window's length bounds the distinct leads.
-        median_lead_days="median(lead_days)",
+    return (
+        lead_times.unionByName(windows.select("window_name"), allowMissingColumns=True)
+        .groupBy("window_name")
+        .agg(
+            *(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in OUTCOMES),
+            F.count_if(F.col("lead_days") > 0).alias("early_count"),
+            F.avg("lead_days").alias("mean_lead_days"),
+            # Spark keeps a count per distinct value, and a window's length bounds those.
+            F.median("lead_days").alias("median_lead_days"),
+        )
     )
 
 
 def peak_lead_times(scored: DataFrame, windows: DataFrame) -> DataFrame:
     """Per symbol and crisis window, the days from the first warning to the peak of volatility."""
-    peak = f"max(rv_21) OVER (PARTITION BY {', '.join(_PER_WINDOW)})"
-    peaks = summarize(
-        derive(within_windows(scored, windows), peak=peak),
-        _PER_WINDOW,
-        peak_date=_first_day(f"peak - rv_21 <= {number(PEAK_TOLERANCE)}"),
-        peak_rv_21="max(peak)",
-        first_signal=_first_day(f"prediction = {HIGH}"),
+    at_peak = F.col("peak") - F.col("rv_21") <= PEAK_TOLERANCE
+    return (
+        within_windows(scored, windows)
+        .withColumn("peak", F.max("rv_21").over(Window.partitionBy(*_PER_WINDOW)))
+        .groupBy(*_PER_WINDOW)
+        .agg(
+            _first_day(at_peak).alias("peak_date"),
+            F.max("peak").alias("peak_rv_21"),
+            _first_day(F.col("prediction") == HIGH).alias("first_signal"),
+        )
+        .withColumn("lead_days", F.datediff("peak_date", "first_signal"))
     )
-    return derive(peaks, lead_days="datediff(peak_date, first_signal)")
 
 
-def _lead_times(scored: DataFrame, keys: Sequence[str], inside: str) -> DataFrame:
-    firsts = summarize(
-        scored,
-        keys,
-        scored_days=f"count_if({inside})",
-        first_signal=_first_day(f"{inside} AND prediction = {HIGH}"),
-        actual_start=_first_day(f"{inside} AND risk_label = {HIGH}"),
+def _lead_times(scored: DataFrame, keys: Sequence[str], inside: Column) -> DataFrame:
+    firsts = scored.groupBy(*keys).agg(
+        F.count_if(inside).alias("scored_days"),
+        _first_day(inside & (F.col("prediction") == HIGH)).alias("first_signal"),
+        _first_day(inside & (F.col("risk_label") == HIGH)).alias("actual_start"),
+    )
+    outcome = (
+        F.when(firsts.scored_days == 0, "no_data")
+        .when(firsts.first_signal.isNull(), "no_signal")
+        .when(firsts.actual_start.isNull(), "no_regime")
+        .otherwise("measured")
     )
-    outcome = """CASE
-        WHEN scored_days = 0 THEN 'no_data'
-        WHEN first_signal IS NULL THEN 'no_signal'
-        WHEN actual_start IS NULL THEN 'no_regime'
-        ELSE 'measured'
-    END"""
-    return derive(firsts, outcome=outcome, lead_days="datediff(actual_start, first_signal)")
+    lead_days = F.datediff("actual_start", "first_signal")
+    return firsts.withColumns({"outcome": outcome, "lead_days": lead_days})
 
 
-def _first_day(condition: str) -> str:
-    return f"min(if({condition}, trade_date, NULL))"
+def _first_day(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("trade_date")))

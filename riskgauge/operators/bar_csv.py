@@ -1,13 +1,20 @@
 """Typed bars from the text of raw CSV files, each with a header of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES
-from riskgauge.functions.scalars import finite, parse_leading_date, parse_number
-from riskgauge.operators.rows import derive, spread, summarize
+from riskgauge.functions.scalars import (
+    finite,
+    one_row_each,
+    parse_leading_date,
+    parse_number,
+    record,
+    total,
+)
 
-# The header names of a raw file, in the order of BAR_VALUES.
-HEADER_NAMES = ("Open", "High", "Low", "Close", "Volume")
+# What a raw file's header calls each bar value.
+HEADER_NAMES = dict(zip(BAR_VALUES, ("Open", "High", "Low", "Close", "Volume")))
 
 _NO_HEADER = "file has no header"
 
@@ -19,71 +26,83 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
     ``unread_text``. ``missing_columns`` names what the file's header lacks. The first column is the
     date whatever its name, and junk in a number becomes null, so no content can stop the job.
     """
-    header = r"split(regexp_extract(csv_text, r'^([^\n]*?)(?:\r?\n|\z)'), ',')"
-    names = bar_files.selectExpr("symbol", "csv_text", f"{header} AS names")
-    places = {
-        column: f"int(array_position(slice(names, 2, size(names)), '{name}'))"
-        for column, name in zip(BAR_VALUES, HEADER_NAMES)
-    }
-    lacking = (f"if({at} = 0, '{name}', NULL)" for at, name in zip(places.values(), HEADER_NAMES))
-    layout = {**places, "missing_columns": f"concat_ws(',', {', '.join(lacking)})"}
     # A generator evaluates the layout once per file; a projection would be repeated on each line.
-    lines = spread(names, ["symbol", "csv_text"], [layout]).selectExpr(
-        "symbol", *layout, r"posexplode(split(csv_text, r'\r?\n')) AS (lines_before, line)"
-    )
-    readable = "lines_before > 0 AND missing_columns = ''"
-    dated = derive(lines, trade_date=f"if({readable}, {parse_leading_date('line')}, NULL)")
-    split = derive(dated, fields="if(trade_date IS NULL, NULL, split(line, ','))")
-    texts = derive(split, **{column: f"get(fields, {column})" for column in BAR_VALUES})
-    return derive(texts, **{column: parse_number(column) for column in BAR_VALUES}).selectExpr(
+    laid_out = bar_files.select("symbol", "csv_text", one_row_each([_layout()]))
+    lines = laid_out.select(
         "symbol",
-        "lines_before + 1 AS line_no",
-        "trade_date",
-        *(f"{finite(column)} AS {column}" for column in BAR_VALUES),
+        "places",
         "missing_columns",
-        "if(trade_date IS NULL, line, NULL) AS unread_text",
+        F.posexplode(F.split("csv_text", r"\r?\n")).alias("lines_before", "line"),
     )
+    line, has_bar = F.col("line"), F.isnotnull("trade_date")
+    readable = (F.col("lines_before") > 0) & (F.col("missing_columns") == "")
+    return (
+        lines.withColumn("trade_date", F.when(readable, parse_leading_date(line)))
+        .withColumn("fields", F.when(has_bar, F.split(line, ",")))
+        .withColumns({name: F.get("fields", f"places.{name}") for name in BAR_VALUES})
+        .withColumns({name: parse_number(F.col(name)) for name in BAR_VALUES})
+        .select(
+            "symbol",
+            (F.col("lines_before") + 1).alias("line_no"),
+            "trade_date",
+            *(finite(F.col(name)).alias(name) for name in BAR_VALUES),
+            "missing_columns",
+            F.when(~has_bar, line).alias("unread_text"),
+        )
+    )
+
+
+def _layout() -> Column:
+    """From a file's header: the field number of each bar value, or 0, and the names it lacks."""
+    header = F.split(F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1), ",")
+    after_date = F.slice(header, 2, F.size(header))
+    places = {
+        column: F.array_position(after_date, name).cast("int")
+        for column, name in HEADER_NAMES.items()
+    }
+    lacking = (F.when(places[column] == 0, name) for column, name in HEADER_NAMES.items())
+    return record(places=record(**places), missing_columns=F.concat_ws(",", *lacking))
 
 
 def bars_of(lines: DataFrame) -> DataFrame:
     """The bars among parsed lines. Repeated dates all stay and nothing is filled."""
-    return lines.where("trade_date IS NOT NULL").drop("missing_columns", "unread_text")
+    return lines.where(F.isnotnull("trade_date")).drop("missing_columns", "unread_text")
 
 
 def rejects_of(lines: DataFrame) -> DataFrame:
     """Why text gave no bar: line 1 of each rejected file and every other non-empty bad line."""
-    reason = f"""CASE
-        WHEN line_no = 1 AND unread_text = '' THEN '{_NO_HEADER}'
-        WHEN line_no = 1 AND missing_columns != '' THEN 'file lacks ' || missing_columns
-        WHEN line_no > 1 AND missing_columns = '' AND unread_text != '' THEN 'line has no date'
-    END"""
-    rejects = lines.selectExpr("symbol", "line_no", f"{reason} AS reason", "unread_text AS text")
-    return rejects.where("reason IS NOT NULL")
+    is_header, missing, text = lines.line_no == 1, lines.missing_columns, lines.unread_text
+    reason = (
+        F.when(is_header & (text == ""), _NO_HEADER)
+        .when(is_header & (missing != ""), F.concat(F.lit("file lacks "), missing))
+        .when(~is_header & (missing == "") & (text != ""), "line has no date")
+    )
+    rejects = lines.select("symbol", "line_no", reason.alias("reason"), text.alias("text"))
+    return rejects.where(F.isnotnull("reason"))
 
 
 def rejects_of_empty(symbols: DataFrame) -> DataFrame:
     """What :func:`rejects_of` would say about the symbols' files if they are known to be empty."""
-    return symbols.selectExpr("symbol", "1 AS line_no", f"'{_NO_HEADER}' AS reason", "'' AS text")
+    return symbols.select("symbol").withColumns(
+        {"line_no": F.lit(1), "reason": F.lit(_NO_HEADER), "text": F.lit("")}
+    )
 
 
 def audit_files(bar_files: DataFrame) -> DataFrame:
     """Per file: what its header lacks, how many lines gave bars, and what is wrong with them."""
-    nulls = " + ".join(f"int({name} IS NULL)" for name in BAR_VALUES)
+    nulls = total(F.isnull(name).cast("int") for name in BAR_VALUES)
     # Shuffling the compact texts once serves both aggregations of their lines.
-    days = summarize(
-        parse_lines(bar_files.repartition("symbol")),
-        ["symbol", "missing_columns", "trade_date"],
-        bars="count(trade_date)",
-        skipped="count_if(line_no > 1 AND unread_text != '')",
-        gaps=f"sum(if(trade_date IS NULL, 0, {nulls}))",
+    lines = parse_lines(bar_files.repartition("symbol"))
+    days = lines.groupBy("symbol", "missing_columns", "trade_date").agg(
+        F.count("trade_date").alias("bars"),
+        F.count_if((lines.line_no > 1) & (lines.unread_text != "")).alias("skipped"),
+        F.sum(F.when(F.isnotnull("trade_date"), nulls).otherwise(0)).alias("gaps"),
     )
-    return summarize(
-        days,
-        ["symbol", "missing_columns"],
-        bar_lines="sum(bars)",
-        skipped_lines="sum(skipped)",
-        null_values="sum(gaps)",
-        repeated_dates="sum(bars) - count(trade_date)",
-        first_date="min(trade_date)",
-        last_date="max(trade_date)",
+    return days.groupBy("symbol", "missing_columns").agg(
+        F.sum("bars").alias("bar_lines"),
+        F.sum("skipped").alias("skipped_lines"),
+        F.sum("gaps").alias("null_values"),
+        (F.sum("bars") - F.count("trade_date")).alias("repeated_dates"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
     )

@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY
-from riskgauge.functions.scalars import day, finite
-from riskgauge.operators.rows import (
-    derive,
-    drop_incomplete,
-    forward_fill,
-    greatest_per_key,
-    summarize,
-)
+from riskgauge.functions.scalars import finite, total
+from riskgauge.operators.rows import forward_fill, greatest_per_key, is_complete
 
 # Of a day's versions, the greatest in this order counts.
 VERSION_ORDER = ("fetched_at", "bar_id")
@@ -31,9 +25,9 @@ def trailing_years(as_of: date, years: int = HISTORY_YEARS) -> tuple[date, date]
 def between_dates(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """Rows from ``start`` up to but not including ``end``; either bound may be left open."""
     if start is not None:
-        rows = rows.where(f"trade_date >= {day(start)}")
+        rows = rows.where(F.col("trade_date") >= start)
     if end is not None:
-        rows = rows.where(f"trade_date < {day(end)}")
+        rows = rows.where(F.col("trade_date") < end)
     return rows
 
 
@@ -49,17 +43,17 @@ def current_bars(
     trailing period. Versions are reduced per symbol and date, so an instrument that was downloaded
     over and over is spread across the cluster and leaves here with one row per day like any other.
     """
-    dated = between_dates(landed.where("trade_date IS NOT NULL"), start, end)
+    dated = between_dates(landed.where(F.isnotnull("trade_date")), start, end)
     if symbols is not None:
         dated = dated.where(F.col("symbol").isin(list(symbols)))
-    versions = dated.selectExpr(*DAY_KEY, *VERSION_ORDER, *BAR_VALUES)
+    versions = dated.select(*DAY_KEY, *VERSION_ORDER, *BAR_VALUES)
     latest = greatest_per_key(versions, DAY_KEY, VERSION_ORDER)
-    return latest.selectExpr(*DAY_KEY, *(f"{finite(name)} AS {name}" for name in BAR_VALUES))
+    return latest.select(*DAY_KEY, *(finite(F.col(name)).alias(name) for name in BAR_VALUES))
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Fill missing values forward and drop the bars that stay incomplete."""
-    return drop_incomplete(forward_fill(bars, BAR_VALUES), BAR_VALUES)
+    return forward_fill(bars, BAR_VALUES).where(is_complete(BAR_VALUES))
 
 
 def clean_bars(landed: DataFrame) -> DataFrame:
@@ -78,20 +72,21 @@ def clean_bars_between(landed: DataFrame, start: date, end: date) -> DataFrame:
 def audit_landed_bars(landed: DataFrame) -> DataFrame:
     """Per symbol, how many landed rows were repeated, undated, superseded, dropped or kept."""
     days = greatest_per_key(
-        landed, DAY_KEY, VERSION_ORDER, landed="count(*)", versions="count(DISTINCT bar_id)"
+        landed, DAY_KEY, VERSION_ORDER, landed=F.count("*"), versions=F.count_distinct("bar_id")
     )
-    known = {name: f"if(trade_date IS NULL, NULL, {finite(name)})" for name in BAR_VALUES}
-    missing = " + ".join(f"int({name} IS NULL)" for name in BAR_VALUES)
-    unfilled = derive(derive(days, **known), gaps=missing, dated="trade_date IS NOT NULL")
-    filled = derive(forward_fill(unfilled, BAR_VALUES), complete=f"{missing} = 0")
-    return summarize(
-        filled,
-        ["symbol"],
-        landed_rows="sum(landed)",
-        repeated_rows="sum(landed - versions)",
-        undated_rows="sum(if(dated, 0, versions))",
-        superseded_rows="sum(if(dated, versions - 1, 0))",
-        dropped_rows="count_if(dated AND NOT complete)",
-        clean_rows="count_if(complete)",
-        filled_values="sum(if(complete, gaps, 0))",
+    dated, complete, versions = F.isnotnull("trade_date"), is_complete(BAR_VALUES), days.versions
+    unfilled = days.withColumns({name: F.when(dated, finite(F.col(name))) for name in BAR_VALUES})
+    gaps = total(F.isnull(name).cast("int") for name in BAR_VALUES)
+    return (
+        forward_fill(unfilled.withColumn("gaps", gaps), BAR_VALUES)
+        .groupBy("symbol")
+        .agg(
+            F.sum("landed").alias("landed_rows"),
+            F.sum(F.col("landed") - versions).alias("repeated_rows"),
+            F.sum(F.when(dated, 0).otherwise(versions)).alias("undated_rows"),
+            F.sum(F.when(dated, versions - 1).otherwise(0)).alias("superseded_rows"),
+            F.count_if(dated & ~complete).alias("dropped_rows"),
+            F.count_if(complete).alias("clean_rows"),
+            F.sum(F.when(complete, F.col("gaps")).otherwise(0)).alias("filled_values"),
+        )
     )

@@ -3,66 +3,84 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from riskgauge.columns import RISK_CLASSES, RISK_NAMES
-from riskgauge.functions.scalars import log_loss
+from riskgauge.columns import RISK_CLASSES
+from riskgauge.functions.scalars import log_loss, one_row_each, record, risk_name
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.folds import Fold, with_fold
 from riskgauge.operators.history import align_predictions
-from riskgauge.operators.rows import derive, spread, summarize
+from riskgauge.runtime import small_table
 
-ACCURACY = "avg(double(prediction = risk_label))"
-LOG_LOSS = f"avg({log_loss()})"
+SCORES = ("precision_score", "recall_score", "f1_score")
 
-_CELLS = {pair: "cell_{}_{}".format(*pair) for pair in product(RISK_CLASSES, repeat=2)}
-_SCORES = ("precision_score", "recall_score", "f1_score")
 
+def accuracy() -> Column:
+    """The aggregate share of rows whose ``prediction`` is their ``risk_label``."""
+    return F.avg((F.col("prediction") == F.col("risk_label")).cast("double")).alias("accuracy")
 
-def confusion_matrix(scored: DataFrame, weight: str = "1") -> DataFrame:
-    """The number of days for each of the nine pairs of true and predicted class."""
-    records = [
-        {"risk_label": str(label), "prediction": str(predicted), "day_count": cell}
-        for (label, predicted), cell in _CELLS.items()
-    ]
-    return spread(_count_cells(scored, weight), [], records)
 
+def mean_log_loss() -> Column:
+    """The aggregate log loss of the class probabilities."""
+    return F.avg(log_loss()).alias("logloss")
 
-def classification_report(scored: DataFrame, weight: str = "1") -> DataFrame:
-    """Precision, recall, F1 and support per class, then accuracy and both averages; 0/0 gives 0."""
 
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
+def confusion_matrix(scored: DataFrame) -> DataFrame:
+    """The number of days for each of the nine pairs of true and predicted class."""
+    pair = ("risk_label", "prediction")
+    days = scored.select(*pair, F.lit(1).alias("day_count")).dropna()
+    every_cell = small_table(
+        scored.sparkSession,
+        product(RISK_CLASSES, RISK_CLASSES, [0]),
+        "risk_label int, prediction int, day_count int",
+    )
+    return days.union(every_cell).groupBy(*pair).agg(F.sum("day_count").alias("day_count"))
 
-    counts = {"total": " + ".join(_CELLS.values())}
-    scores = {}
-    for k in RISK_CLASSES:
-        counts[f"support_{k}"] = " + ".join(_CELLS[k, other] for other in RISK_CLASSES)
-        counts[f"called_{k}"] = " + ".join(_CELLS[other, k] for other in RISK_CLASSES)
-        scores[f"precision_score_{k}"] = ratio(_CELLS[k, k], f"called_{k}")
-        scores[f"recall_score_{k}"] = ratio(_CELLS[k, k], f"support_{k}")
-        scores[f"f1_score_{k}"] = ratio(f"2 * {_CELLS[k, k]}", f"called_{k} + support_{k}")
 
-    def line(name: str, formula: str, support: str = "total") -> dict[str, str]:
-        figures = {score: formula.format(score=score) for score in _SCORES}
-        return {"report_line": f"'{name}'", **figures, "support": support}
+def classification_report(matrix: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support per class of a :func:`confusion_matrix`; 0/0 gives 0.
 
-    def over_classes(term: str) -> str:
-        return " + ".join(term.replace("{k}", str(k)) for k in RISK_CLASSES)
+    Three more lines give the accuracy and each score's plain and support-weighted average.
+    """
+    days, no_days = matrix.day_count, F.lit(0)
+    right_days = F.when(matrix.risk_label == matrix.prediction, days).otherwise(0)
+    roles = [
+        record(risk_class=matrix.risk_label, support=days, called=no_days, hits=right_days),
+        record(risk_class=matrix.prediction, support=no_days, called=days, hits=no_days),
+    ]
+    support, called, hits = F.sum("support"), F.sum("called"), F.sum("hits")
+    scores = F.array(_ratio(hits, called), _ratio(hits, support), _ratio(2 * hits, called + support))
+    classes = (
+        matrix.coalesce(1)
+        .select(one_row_each(roles))
+        .groupBy("risk_class")
+        .agg(support.alias("support"), scores.alias("scores"))
+    )
 
+    # Every line is a weighted mean over classes. Accuracy is the support-weighted mean recall.
+    once, recalls = F.lit(1), F.array_repeat(classes.scores[1], len(SCORES))
     lines = [
-        *(line(name, f"{{score}}_{k}", f"support_{k}") for k, name in enumerate(RISK_NAMES)),
-        line("accuracy", ratio(over_classes("cell_{k}_{k}"), "total")),
-        line("macro avg", ratio(over_classes("{score}_{k}"), str(len(RISK_CLASSES)))),
-        line("weighted avg", ratio(over_classes("{score}_{k} * support_{k}"), "total")),
+        record(report_line=risk_name("risk_class"), weight=once, scores=classes.scores),
+        record(report_line=F.lit("accuracy"), weight=classes.support, scores=recalls),
+        record(report_line=F.lit("macro avg"), weight=once, scores=classes.scores),
+        record(report_line=F.lit("weighted avg"), weight=classes.support, scores=classes.scores),
     ]
-    return spread(derive(derive(_count_cells(scored, weight), **counts), **scores), [], lines)
+    means = (
+        _ratio(F.sum(F.col("scores")[place] * F.col("weight")), F.sum("weight")).alias(name)
+        for place, name in enumerate(SCORES)
+    )
+    return (
+        classes.select("support", one_row_each(lines))
+        .groupBy("report_line")
+        .agg(*means, support.alias("support"))
+    )
 
 
 def validation_summary(validated: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Per fold, its sizes and the accuracy and log loss of its out-of-fold predictions."""
-    scores = summarize(validated, ["fold"], accuracy=ACCURACY, logloss=LOG_LOSS)
-    return _with_mean_accuracy(_fold_sizes(validated, folds).join(scores, "fold", "left"))
+    scores = validated.groupBy("fold").agg(accuracy(), mean_log_loss())
+    return _for_every_fold(scores, folds)
 
 
 def daily_tallies(labelled: DataFrame, history: DataFrame) -> DataFrame:
@@ -71,48 +89,50 @@ def daily_tallies(labelled: DataFrame, history: DataFrame) -> DataFrame:
     ``frame_rows`` counts the day's rows in the training frame, so the folds can be cut from this
     table as well and the market data is read only once.
     """
-    days = derive(labelled, previous_label=PER_SYMBOL.previous("risk_label"))
-    return summarize(
-        derive(align_predictions(days, history, "left"), loss=log_loss()),
-        ["trade_date"],
-        frame_rows="count(previous_label)",
-        scored="count(prediction)",
-        hits="count_if(prediction = risk_label)",
-        unchanged="count_if(prediction IS NOT NULL AND previous_label = risk_label)",
-        losses="count(loss)",
-        loss="sum(loss)",
+    days = labelled.withColumn("previous_label", PER_SYMBOL.previous("risk_label"))
+    label, prediction = F.col("risk_label"), F.col("prediction")
+    return (
+        align_predictions(days, history, "left")
+        .withColumn("loss", log_loss())
+        .groupBy("trade_date")
+        .agg(
+            F.count("previous_label").alias("frame_rows"),
+            F.count(prediction).alias("scored"),
+            F.count_if(prediction == label).alias("hits"),
+            F.count_if(prediction.isNotNull() & (days.previous_label == label)).alias("unchanged"),
+            F.count("loss").alias("losses"),
+            F.sum("loss").alias("loss"),
+        )
     )
 
 
 def period_metrics(tallies: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Recorded predictions in each validation period, next to repeating yesterday's regime."""
-    scores = summarize(
-        with_fold(tallies, folds),
-        ["fold"],
-        scored_rows="sum(scored)",
-        accuracy="try_divide(sum(hits), sum(scored))",
-        persistence_accuracy="try_divide(sum(unchanged), sum(scored))",
-        logloss="try_divide(sum(loss), sum(losses))",
+    scored = F.sum("scored")
+    scores = (
+        with_fold(tallies, folds)
+        .groupBy("fold")
+        .agg(
+            scored.alias("scored_rows"),
+            F.try_divide(F.sum("hits"), scored).alias("accuracy"),
+            F.try_divide(F.sum("unchanged"), scored).alias("persistence_accuracy"),
+            F.try_divide(F.sum("loss"), F.sum("losses")).alias("logloss"),
+        )
     )
-    periods = _fold_sizes(tallies, folds).select("fold").join(scores, "fold", "left")
-    return _with_mean_accuracy(periods.fillna({"scored_rows": 0}))
-
+    periods = _for_every_fold(scores, folds).drop("train_rows", "valid_rows")
+    return periods.fillna({"scored_rows": 0})
 
-def _count_cells(scored: DataFrame, weight: str) -> DataFrame:
-    cells = {
-        cell: f"coalesce(sum(if(risk_label = {label} AND prediction = {predicted}, {weight}, 0)), 0)"
-        for (label, predicted), cell in _CELLS.items()
-    }
-    return summarize(scored, [], **cells)
 
-
-def _fold_sizes(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    sizes = [
-        {"fold": str(f.fold), "train_rows": f"{f.train_rows}L", "valid_rows": f"{f.valid_rows}L"}
-        for f in folds
-    ]
-    return spread(rows.sparkSession.range(1, numPartitions=1), [], sizes)
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _with_mean_accuracy(per_fold: DataFrame) -> DataFrame:
-    return derive(per_fold, mean_accuracy="avg(accuracy) OVER ()")
+def _for_every_fold(scores: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """One row per fold with its sizes, its scores if it has any, and the folds' mean accuracy."""
+    sizes = small_table(
+        scores.sparkSession,
+        [(fold.fold, fold.train_rows, fold.valid_rows) for fold in folds],
+        "fold int, train_rows bigint, valid_rows bigint",
+    )
+    mean_accuracy = F.avg("accuracy").over(Window.partitionBy())
+    return sizes.join(scores, "fold", "left").withColumn("mean_accuracy", mean_accuracy)

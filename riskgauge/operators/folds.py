@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY
-from riskgauge.functions.scalars import choose, day
-from riskgauge.functions.series import PER_SYMBOL
-from riskgauge.operators.labels import cut_points, regime
-from riskgauge.operators.rows import derive, spread, summarize
+from riskgauge.functions.scalars import one_row_each, record
+from riskgauge.functions.series import PER_SYMBOL, TRADING_DAYS
+from riskgauge.operators.labels import cut_points, named_cuts, regime
 
 FOLD_COUNT = 5
 
@@ -26,69 +26,78 @@ class Fold(NamedTuple):
     valid_rows: int
 
     @property
-    def training(self) -> str:
+    def training(self) -> Column:
         """The condition that this fold's training rows meet."""
-        return f"trade_date < {day(self.valid_start)}"
+        return F.col("trade_date") < self.valid_start
 
     @property
-    def validation(self) -> str:
+    def validation(self) -> Column:
         """The condition that this fold's validation rows meet."""
-        return f"trade_date BETWEEN {day(self.valid_start)} AND {day(self.valid_end)}"
+        return F.col("trade_date").between(self.valid_start, self.valid_end)
 
 
-def walk_forward_folds(frame: DataFrame, count: int = FOLD_COUNT, weight: str = "1") -> DataFrame:
+def walk_forward_folds(
+    frame: DataFrame, count: int = FOLD_COUNT, weight: str | None = None
+) -> DataFrame:
     """One row per fold, with the fields of :class:`Fold`.
 
     The frame's distinct dates end in ``count`` equal blocks, and each fold validates on one block
-    and trains on all dates before it. Every symbol shares the cuts. They are found on the calendar,
-    one entry per date, so the frame itself is never sorted. A frame that is already aggregated
-    gives the rows that each of its rows stands for as ``weight``.
+    and trains on all dates before it. Every symbol shares the cuts. They are found on a table with
+    one row per date, so the frame itself is never sorted. For a frame that is already aggregated,
+    the column ``weight`` says how many rows each of its rows stands for.
     """
-    days = summarize(frame, ["trade_date"], n=f"sum({weight})")
-    calendar = summarize(days, [], days="sort_array(collect_list(struct(trade_date, n)))")
-    too_few = f"raise_error('{count} folds need at least {count + 1} dates, found ' || size(days))"
-    blocks = calendar.selectExpr(
-        "days",
-        f"int(size(days) DIV {count + 1}) AS block",
-        f"explode(if(size(days) > {count}, sequence(1, {count}), {too_few})) AS fold",
+    days = frame.groupBy("trade_date").agg(F.sum(weight or F.lit(1)).alias("rows"))
+    # With this dateless row, even an empty frame reaches the check for too few dates.
+    dateless = frame.sparkSession.range(1, numPartitions=1).toDF("rows")
+    calendar = days.unionByName(dateless, allowMissingColumns=True).withColumns(
+        {
+            "dates": TRADING_DAYS.whole(F.count("trade_date")),
+            "dates_so_far": TRADING_DAYS.running(F.count("trade_date")),
+            "previous_date": TRADING_DAYS.previous("trade_date"),
+            "earlier_rows": TRADING_DAYS.running(F.sum("rows"), through=-1),
+        }
     )
-
-    def rows_of(first: str, length: str) -> str:
-        return f"aggregate(slice(days, {first} + 1, {length}), 0L, (total, d) -> total + d.n)"
-
-    return derive(blocks, start=f"size(days) - ({count + 1} - fold) * block").selectExpr(
-        "fold",
-        "days[start - 1].trade_date AS train_end",
-        "days[start].trade_date AS valid_start",
-        "days[start + block - 1].trade_date AS valid_end",
-        f"{rows_of('0', 'start')} AS train_rows",
-        f"{rows_of('start', 'block')} AS valid_rows",
+    dates = calendar.dates
+    blocks_after = F.floor((dates - calendar.dates_so_far) / F.floor(dates / (count + 1)))
+    too_few = F.format_string(f"{count} folds need at least {count + 1} dates, found %d", dates)
+    fold = F.when(dates > count, count - blocks_after).otherwise(F.raise_error(too_few))
+    return (
+        calendar.withColumn("fold", fold.cast("int"))
+        .where(F.col("fold") >= 1)
+        .groupBy("fold")
+        .agg(
+            F.min("previous_date").alias("train_end"),
+            F.min("trade_date").alias("valid_start"),
+            F.max("trade_date").alias("valid_end"),
+            F.min("earlier_rows").alias("train_rows"),
+            F.sum("rows").alias("valid_rows"),
+        )
     )
 
 
-def collect_folds(frame: DataFrame, count: int = FOLD_COUNT, weight: str = "1") -> list[Fold]:
+def collect_folds(
+    frame: DataFrame, count: int = FOLD_COUNT, weight: str | None = None
+) -> list[Fold]:
     """The ``count`` rows of :func:`walk_forward_folds`, in order."""
     return sorted(Fold(*row) for row in walk_forward_folds(frame, count, weight).collect())
 
 
 def with_fold(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Add the ``fold`` that validates each row's date; null if none does."""
-    cases = " ".join(f"WHEN {fold.validation} THEN {fold.fold}" for fold in folds)
-    return derive(rows, fold=f"CASE {cases} END")
+    return rows.withColumn("fold", F.coalesce(*(F.when(f.validation, f.fold) for f in folds)))
 
 
-def class_weights(frame: DataFrame, folds: Sequence[Fold], weight: str = "1") -> DataFrame:
+def class_weights(frame: DataFrame, folds: Sequence[Fold], weight: str | None = None) -> DataFrame:
     """Weights that give each class the same total, for each fold's fit and then the final one."""
-    conditions = [*(fold.training for fold in folds), "true"]
-    counts = {f"fit_{k}": f"sum(if({rows}, {weight}, 0))" for k, rows in enumerate(conditions, 1)}
-    records = [{"fit_no": str(k), "class_rows": name} for k, name in enumerate(counts, 1)]
-    classes = spread(summarize(frame, ["risk_label"], **counts), ["risk_label"], records)
-    return classes.where("class_rows > 0").selectExpr(
-        "fit_no",
-        "risk_label",
-        "class_rows",
-        "avg(class_rows) OVER (PARTITION BY fit_no) / class_rows AS class_weight",
+    rows = F.col(weight) if weight else F.lit(1)
+    conditions = [*(fold.training for fold in folds), F.lit(True)]
+    fits = (
+        record(fit_no=F.lit(fit_no), class_rows=F.sum(F.when(training, rows)))
+        for fit_no, training in enumerate(conditions, 1)
     )
+    classes = frame.groupBy("risk_label").agg(one_row_each(fits)).where(F.col("class_rows") > 0)
+    balance = F.avg("class_rows").over(Window.partitionBy("fit_no")) / classes.class_rows
+    return classes.select("fit_no", "risk_label", "class_rows", balance.alias("class_weight"))
 
 
 def past_only_labels(labelled: DataFrame, folds: Sequence[Fold]) -> DataFrame:
@@ -96,15 +105,14 @@ def past_only_labels(labelled: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
     Where ``past_label`` differs from ``risk_label``, the whole-history label looked ahead.
     """
-    past_cuts = [PER_SYMBOL.whole(cut_points(f"if({f.training}, rv_21, NULL)")) for f in folds]
-    cut = derive(
-        with_fold(labelled, folds), cuts=choose("fold - 1", past_cuts), row_no=PER_SYMBOL.position()
+    past_cuts = (
+        F.when(fold.validation, PER_SYMBOL.whole(cut_points(F.when(fold.training, labelled.rv_21))))
+        for fold in folds
+    )
+    days = with_fold(labelled, folds).withColumns(
+        {"cuts": F.coalesce(*past_cuts), "row_no": PER_SYMBOL.position()}
     )
-    return cut.where("fold IS NOT NULL AND row_no > 1").selectExpr(
-        *DAY_KEY,
-        "fold",
-        "cuts[0] AS q33",
-        "cuts[1] AS q66",
-        f"{regime('cuts[0]', 'cuts[1]')} AS past_label",
-        "risk_label",
+    past_label = regime(days.cuts).alias("past_label")
+    return days.where(days.fold.isNotNull() & (days.row_no > 1)).select(
+        *DAY_KEY, "fold", *named_cuts(days.cuts), past_label, "risk_label"
     )

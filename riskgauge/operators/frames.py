@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, NEWS_SIGNALS, require_columns
-from riskgauge.functions.scalars import number
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.labels import with_risk_label
-from riskgauge.operators.rows import derive, drop_incomplete
+from riskgauge.operators.rows import is_complete
 
 NEUTRAL_SENTIMENT = "sentiment_neg_prob"
 SMALLEST_DEVIATION = 1e-8
@@ -22,8 +21,7 @@ def lag_features(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     dropped. Columns in ``keep`` stay the day's own.
     """
     require_columns(rows, [*DAY_KEY, *names, *keep], "the feature table")
-    previous = (f"{PER_SYMBOL.previous(name)} AS {name}" for name in names)
-    return drop_incomplete(rows.selectExpr(*DAY_KEY, *previous, *keep), names)
+    return _shift(rows, names).select(*DAY_KEY, *names, *keep).where(is_complete(names))
 
 
 def training_frame(
@@ -32,55 +30,67 @@ def training_frame(
     """Each day's ``risk_label`` with lagged features. Labels are set before any row is dropped."""
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
     require_columns(features, [*DAY_KEY, *names, label_source], "the feature table")
-    frame = lag_features(with_risk_label(features), names, ["risk_label", *keep])
-    return frame.where("risk_label IS NOT NULL")
+    frame = with_risk_label(_shift(features, names)).select(*DAY_KEY, *names, "risk_label", *keep)
+    return frame.where(is_complete([*names, "risk_label"]))
 
 
-def join_news_days(market_days: DataFrame, news_days: DataFrame) -> DataFrame:
-    """Left-join a table with one row per ``news_date`` to the market days of exactly that date.
+def _shift(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: PER_SYMBOL.previous(name) for name in names})
+
+
+def join_news_days(days: DataFrame, news_days: DataFrame, on: str = "trade_date") -> DataFrame:
+    """Left-join a table with one row per ``news_date`` to the rows whose ``on`` is that date.
 
     The calendar bounds such a table, at 365 narrow rows a year, so it is broadcast and the market
     side keeps its partitioning.
     """
-    dated = news_days.withColumnRenamed("news_date", "trade_date")
-    return market_days.join(F.broadcast(dated), "trade_date", "left")
+    return days.join(F.broadcast(news_days.withColumnRenamed("news_date", on)), on, "left")
 
 
-def with_news_signals(features: DataFrame, signals: DataFrame) -> DataFrame:
-    """Give every market day that date's five news signals, or zeros if it had no news."""
-    joined = join_news_days(features, signals.select("news_date", *NEWS_SIGNALS))
-    return joined.selectExpr(
-        *features.columns, *(f"coalesce({name}, 0D) AS {name}" for name in NEWS_SIGNALS)
-    )
+def with_news_signals(days: DataFrame, signals: DataFrame, on: str = "trade_date") -> DataFrame:
+    """Give every row the five news signals of its date ``on``, or zeros if that had no news."""
+    joined = join_news_days(days, signals.select("news_date", *NEWS_SIGNALS), on)
+    return joined.fillna(0.0, list(NEWS_SIGNALS))
 
 
 def sentiment_training_frame(features: DataFrame, signals: DataFrame) -> DataFrame:
-    """The training frame with all eight features; news changes none of its rows or labels."""
-    return training_frame(with_news_signals(with_risk_label(features), signals), ALL_FEATURES)
+    """The training frame with all eight features; news changes none of its rows or labels.
+
+    The signals are joined after the lag, by the previous row's date, so no window carries them.
+    """
+    dated = features.withColumn("feature_date", F.col("trade_date"))
+    frame = training_frame(dated, [*MARKET_FEATURES, "feature_date"])
+    return with_news_signals(frame, signals, on="feature_date").select(
+        *DAY_KEY, *ALL_FEATURES, "risk_label"
+    )
 
 
 def with_neutral_sentiment(features: DataFrame) -> DataFrame:
     """Add a constant sentiment feature, for studying a period that has no news."""
-    return derive(features, **{NEUTRAL_SENTIMENT: "0D"})
+    return features.withColumn(NEUTRAL_SENTIMENT, F.lit(0.0))
 
 
-def latest_rows(frame: DataFrame, also: str = "false") -> DataFrame:
+def latest_rows(frame: DataFrame, also: Column | None = None) -> DataFrame:
     """Each symbol's most recent row, together with the rows that meet the condition ``also``."""
-    marked = derive(frame, _next_date=PER_SYMBOL.following("trade_date"))
-    return marked.where(f"_next_date IS NULL OR ({also})").drop("_next_date")
+    marked = frame.withColumn("_is_latest", PER_SYMBOL.following("trade_date").isNull())
+    wanted = F.col("_is_latest") if also is None else F.col("_is_latest") | also
+    return marked.where(wanted).drop("_is_latest")
 
 
 def standardize(
-    frame: DataFrame, names: Sequence[str], fitted_on: str = "true", suffix: str = ""
+    frame: DataFrame, names: Sequence[str], fitted_on: Column | None = None, suffix: str = ""
 ) -> DataFrame:
-    """Z-scores per symbol, with the mean and population deviation of the rows ``fitted_on``.
+    """Z-scores per symbol, by the mean and population deviation of the rows ``fitted_on``, or all.
 
     A score is null where the symbol has no such rows or the feature does not vary over them.
     """
-    scores = {}
+    symbol = Window.partitionBy("symbol")
+    statistics, scores = {}, {}
     for name in names:
-        fitted = f"if({fitted_on}, {name}, NULL)"
-        mean, deviation = (PER_SYMBOL.whole(f"{f}({fitted})") for f in ("avg", "stddev_pop"))
-        varies = f"{deviation} >= {number(SMALLEST_DEVIATION)}"
-        scores[name + suffix] = f"if({varies}, ({name} - {mean}) / {deviation}, NULL)"
-    return derive(frame, **scores)
+        value = F.col(name)
+        fitted = value if fitted_on is None else F.when(fitted_on, value)
+        statistics[f"_{name}_mean"] = F.avg(fitted).over(symbol)
+        statistics[f"_{name}_deviation"] = F.stddev_pop(fitted).over(symbol)
+        mean, deviation = F.col(f"_{name}_mean"), F.col(f"_{name}_deviation")
+        scores[name + suffix] = F.when(deviation >= SMALLEST_DEVIATION, (value - mean) / deviation)
+    return frame.withColumns(statistics).withColumns(scores).drop(*statistics)

@@ -2,41 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgauge.columns import require_columns
-from riskgauge.functions.scalars import has_text
-from riskgauge.operators.rows import derive, least_per_key, summarize
+from riskgauge.functions.scalars import clock_time, has_text
+from riskgauge.operators.rows import least_per_key
 from riskgauge.runtime import materialize
 
-USABLE = f"news_date IS NOT NULL AND {has_text('headline')}"
-# An ascending order that puts the latest publication first and unknown times last.
-LATEST_PUBLISHED = (
-    "published_at IS NULL",
-    "timestampdiff(MICROSECOND, published_at, TIMESTAMP_NTZ '1970-01-01')",
-)
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
+def is_usable() -> Column:
+    """Whether a row has a ``news_date`` and a ``headline`` with more than white space."""
+    return F.isnotnull("news_date") & has_text(F.col("headline"))
+
+
+def latest_published() -> list[Column]:
+    """An ascending order that puts the latest publication first and unknown times last."""
+    return [F.isnull("published_at"), clock_time("1970-01-01") - F.col("published_at")]
+
+
 def usable_headlines(rows: DataFrame) -> DataFrame:
-    """The rows that have a date and a headline with more than white space. Nothing is trimmed."""
+    """The rows that have a date and a text. Nothing is trimmed."""
     require_columns(rows, ["headline", "news_date"], "the news table")
-    return rows.where(USABLE)
+    return rows.where(is_usable())
 
 
-def dedup_headlines(feed: DataFrame, columns: Sequence[str] = (), **figures: str) -> DataFrame:
+def dedup_headlines(feed: DataFrame, columns: Sequence[str] = (), **figures: Column) -> DataFrame:
     """One usable row per exact ``headline``, with its ``news_date`` and its other ``columns``.
 
     The earliest query keeps the text, then the latest publication, then the lowest id. ``figures``
     are aggregates over all copies of the text.
     """
     wanted = ["headline", "news_date", *columns]
-    ranked = dict.fromkeys([*wanted, "query_rank", "published_at", "headline_id"])
-    order = ["query_rank", *LATEST_PUBLISHED, "headline_id"]
-    kept = least_per_key(usable_headlines(feed).selectExpr(*ranked), ["headline"], order, **figures)
-    return kept.selectExpr(*wanted, *figures)
+    needed = dict.fromkeys([*wanted, "query_rank", "published_at", "headline_id"])
+    order = ["query_rank", *latest_published(), "headline_id"]
+    kept = least_per_key(usable_headlines(feed).select(*needed), ["headline"], order, **figures)
+    return kept.select(*wanted, *figures)
 
 
 def number_newest_first(headlines: DataFrame) -> DataFrame:
@@ -47,15 +51,20 @@ def number_newest_first(headlines: DataFrame) -> DataFrame:
     ranges are written down first because Spark would sample other bounds when recomputing them.
     """
     order = (F.desc("news_date"), F.asc("headline_id"))
-    ranges = headlines.repartitionByRange(*order).sortWithinPartitions(*order)
-    serials = derive(ranges, part="spark_partition_id()", serial="monotonically_increasing_id()")
-    numbered = materialize(serials, "feed-order")
-    parts = summarize(numbered, ["part"], size="count(*)", last_serial="max(serial)")
-    shifts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - last_serial AS shift")
+    ranges = (
+        headlines.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    numbered = materialize(ranges, "feed-order")
     # One row per Spark partition, whatever the size of the feed.
-    return numbered.join(F.broadcast(shifts), "part").selectExpr(
-        *headlines.columns, "serial + shift AS feed_position"
+    parts = numbered.groupBy("part").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
+    last_position = F.sum("size").over(Window.orderBy("part"))
+    shifts = parts.select("part", (last_position - parts.last_serial).alias("shift"))
+    position = (F.col("serial") + F.col("shift")).alias("feed_position")
+    return numbered.join(F.broadcast(shifts), "part").select(*headlines.columns, position)
 
 
 def query_overlap(feed: DataFrame) -> DataFrame:
@@ -64,15 +73,26 @@ def query_overlap(feed: DataFrame) -> DataFrame:
     Texts are first counted by the set of queries that found them, so pairs are formed once per
     distinct set of queries and never per text or per copy.
     """
-    texts = summarize(
-        usable_headlines(feed), ["headline"], tags="sort_array(collect_set(sector_tag))"
+    query_sets = (
+        usable_headlines(feed)
+        .groupBy("headline")
+        .agg(F.sort_array(F.collect_set("sector_tag")).alias("tags"))
+        .groupBy("tags")
+        .agg(F.count("*").alias("texts"))
+    )
+    shared = (
+        query_sets.withColumn("sector_tag", F.explode("tags"))
+        .withColumn("other_tag", F.explode("tags"))
+        .groupBy("sector_tag", "other_tag")
+        .agg(F.sum("texts").alias("shared_count"))
     )
-    sets = summarize(texts, ["tags"], texts="count(*)")
-    pairs = sets.selectExpr("texts", "explode(tags) AS sector_tag", "explode(tags) AS other_tag")
-    shared = summarize(pairs, ["sector_tag", "other_tag"], shared_count="sum(texts)")
     # A query shares all its texts with itself, so its greatest count is the size of its set.
-    sized = derive(shared, own_count="max(shared_count) OVER (PARTITION BY sector_tag)")
-    return derive(sized.where("sector_tag != other_tag"), shared_share="shared_count / own_count")
+    own_count = F.max("shared_count").over(Window.partitionBy("sector_tag"))
+    return (
+        shared.withColumn("own_count", own_count)
+        .where(shared.sector_tag != shared.other_tag)
+        .withColumn("shared_share", F.col("shared_count") / F.col("own_count"))
+    )
 
 
 def estimate_distinct_headlines(feed: DataFrame) -> DataFrame:
@@ -80,15 +100,20 @@ def estimate_distinct_headlines(feed: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the overall figure merges the monthly ones.
     """
-    months = summarize(
-        derive(usable_headlines(feed), month="trunc(news_date, 'month')"),
-        ["sector_tag", "month"],
-        rows="count(*)",
-        sketch=f"hll_sketch_agg(xxhash64(headline), {SKETCH_BITS})",
+    months = (
+        usable_headlines(feed)
+        .groupBy("sector_tag", F.trunc("news_date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg(F.xxhash64("headline"), SKETCH_BITS).alias("sketch"),
+        )
     )
-    return summarize(
-        derive(months, period="explode(array('all', left(string(month), 7)))"),
-        ["sector_tag", "period"],
-        row_count="sum(rows)",
-        distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+    periods = F.array(F.lit("all"), months.month.cast("string").substr(1, len("yyyy-MM")))
+    return (
+        months.withColumn("period", F.explode(periods))
+        .groupBy("sector_tag", "period")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )

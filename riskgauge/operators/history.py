@@ -1,86 +1,60 @@
 """Recorded predictions: the history that a log amounts to, and views of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY, PROBABILITIES, RISK_CLASSES
 from riskgauge.functions.scalars import risk_name
-from riskgauge.operators.frames import join_news_days
-from riskgauge.operators.labels import class_counts, risk_thresholds
-from riskgauge.operators.rows import derive, greatest_per_key, summarize
+from riskgauge.operators.labels import class_counts
+from riskgauge.operators.rows import greatest_per_key
 
-# Of the entries for a symbol and day, the greatest in this order counts.
-ENTRY_ORDER = ("run_at", "entry_id")
-# News starts to help the model after about this many days of it.
-ENOUGH_NEWS_DAYS = 100
 
-_VALID = f"(prediction IN {RISK_CLASSES}) IS TRUE"
+def entry_order() -> list[Column | str]:
+    """Of the entries for a symbol and day, the greatest in this order counts.
+
+    The daily run's own verdicts have no ``entry_id``, and outrank whatever an imported log says.
+    """
+    return [F.isnull("entry_id"), "run_at", "entry_id"]
 
 
 def valid_entries(log: DataFrame) -> DataFrame:
     """The log entries that name a risk class."""
-    return log.where(_VALID)
+    return log.where(_names_a_class())
 
 
 def failed_entries(log: DataFrame) -> DataFrame:
-    """The distinct entries of failed runs, with the reason."""
-    failed = log.where(f"NOT {_VALID}").dropDuplicates(["entry_id"])
-    return derive(failed, reason="coalesce('unknown class ' || prediction, 'no prediction')")
+    """The entries of failed runs, with the reason."""
+    unknown = F.concat(F.lit("unknown class "), log.prediction.cast("string"))
+    reason = F.coalesce(unknown, F.lit("no prediction"))
+    return log.where(log.prediction.isNull() | ~_names_a_class()).withColumn("reason", reason)
+
+
+def _names_a_class() -> Column:
+    return F.col("prediction").isin(*RISK_CLASSES)
 
 
 def current_history(log: DataFrame) -> DataFrame:
     """One record per symbol and day: the latest valid entry, whole."""
-    return greatest_per_key(valid_entries(log), DAY_KEY, ENTRY_ORDER)
+    return greatest_per_key(valid_entries(log), DAY_KEY, entry_order())
 
 
 def as_verdicts(predictions: DataFrame) -> DataFrame:
     """Predictions with the name of their class as ``verdict``."""
-    verdict = f"{risk_name('prediction')} AS verdict"
-    return predictions.selectExpr(*DAY_KEY, "prediction", verdict, *PROBABILITIES)
+    verdict = risk_name("prediction").alias("verdict")
+    return predictions.select(*DAY_KEY, "prediction", verdict, *PROBABILITIES)
 
 
 def latest_verdicts(log: DataFrame) -> DataFrame:
     """Each symbol's verdict for its most recent day, from a log or a history."""
-    order = ["trade_date", *ENTRY_ORDER]
+    order = ["trade_date", *entry_order()]
     return as_verdicts(greatest_per_key(valid_entries(log), ["symbol"], order))
 
 
 def verdict_counts(history: DataFrame) -> DataFrame:
     """Per day, the number of instruments predicted to be in each class."""
-    return summarize(history, ["trade_date"], **class_counts("prediction"))
+    return history.groupBy("trade_date").agg(*class_counts(F.col("prediction")))
 
 
 def align_predictions(days: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
     """Attach recorded predictions to market days by symbol and date, never by position."""
     return days.join(history.select(*DAY_KEY, "prediction", *PROBABILITIES), list(DAY_KEY), how)
-
-
-def run_report(features: DataFrame, news: DataFrame | None, verdicts: DataFrame) -> DataFrame:
-    """Per symbol: the span of its data, its cut points, its news coverage and its verdict.
-
-    ``news`` is any table whose ``news_date`` values are the days that had news.
-    """
-    if news is None:
-        days = derive(features, had_news="false")
-    else:
-        days = join_news_days(features, news.selectExpr("news_date", "true AS had_news").distinct())
-    summary = risk_thresholds(
-        days,
-        feature_rows="count(*)",
-        first_date="min(trade_date)",
-        last_date="max(trade_date)",
-        news_days="count_if(had_news)",
-    )
-    current = verdicts.selectExpr("symbol", "verdict", "trade_date AS verdict_date")
-    return summary.join(current, "symbol", "left").selectExpr(
-        "symbol",
-        "feature_rows",
-        "first_date",
-        "last_date",
-        "q33",
-        "q66",
-        "news_days",
-        "news_days / feature_rows AS news_share",
-        f"news_days >= {ENOUGH_NEWS_DAYS} AS enough_news",
-        "verdict",
-        "verdict_date",
-    )

@@ -1,56 +1,84 @@
 """Technical indicators over clean bars.
 
 Windows count rows, end at the current row and give null until they are full. All of them share one
-partitioning by symbol, so any combination costs a single shuffle and runs without Python. To add
-some of them, pass their recipes to ``derive_in_steps(bars, RETURNS, VOLUME_ZSCORE)``.
+partitioning by symbol, so any combination costs a single shuffle and runs without Python. Spark
+leaves out the indicators that a reader does not select.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, doubles
-from riskgauge.functions.moving import Steps, exponential_means, rolling_zscore
-from riskgauge.functions.scalars import number
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.bars import complete_bars
-from riskgauge.operators.rows import derive, derive_in_steps, drop_incomplete
+from riskgauge.operators.rows import forward_fill, is_complete
+from riskgauge.operators.smoothing import with_exponential_means
 
 FEATURE_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES + INDICATORS)}"
 CHARTED = ("close_price", "rv_21", "ema_signal", "volume_z", "atr_norm")
 
+# The lengths of the indicators' windows, in rows, and the spans of the exponential means.
+VOLATILITY_ROWS = 21
+VOLUME_ROWS = 20
+RANGE_ROWS = 14
+EMA_SPANS = {"ema12": 12, "ema26": 26}
+# No window reaches further back than this: the oldest return needs the close before it.
+WARM_UP_ROWS = VOLATILITY_ROWS
+
 SHOCK_DEVIATIONS = 2.0
 FLAT_TREND = 1e-9
 
-_rolling = PER_SYMBOL.rolling
-_PREVIOUS_CLOSE = PER_SYMBOL.previous("close_price")
+# Only these can be missing after the warm-up. Leaving the exponential means out of the fill lets
+# Spark skip them altogether for a reader that does not use them.
+_MAY_BE_MISSING = ("returns", "rv_21", "volume_z", "atr_norm")
 
-# The relative change of the close; null after a zero close.
-RETURNS = [{"returns": f"try_divide(close_price, {_PREVIOUS_CLOSE}) - 1"}]
 
-# The root of the sum of 21 squared returns, which is not demeaned, averaged or annualised.
-REALIZED_VOLATILITY = [*RETURNS, {"rv_21": f"sqrt({_rolling('sum', 'returns * returns', 21)})"}]
+def price_change(rows: int = 1) -> Column:
+    """The relative change of the close over ``rows`` rows; null if it started from zero."""
+    return F.try_divide("close_price", PER_SYMBOL.previous("close_price", rows)) - 1
 
-# A fast minus a slow exponential mean of the close, in price units.
-_EMA_SPANS = {"ema12": 12, "ema26": 26}
-_EMA_GAP = {"ema_signal": "ema12 - ema26"}
-EMA_SIGNAL = [*exponential_means("close_price", _EMA_SPANS), _EMA_GAP]
 
-VOLUME_ZSCORE = rolling_zscore("volume_z", "volume", 20)
+def with_rolling_indicators(bars: DataFrame) -> DataFrame:
+    """Add the indicators that look at a fixed number of rows. Nulls stay unfilled.
 
-# The day's range stretched to reach the previous close, its plain mean, and that over the close.
-AVERAGE_TRUE_RANGE = [
-    {
-        "true_range": f"greatest(high_price - low_price, abs(high_price - {_PREVIOUS_CLOSE}),"
-        f" abs(low_price - {_PREVIOUS_CLOSE}))"
-    },
-    {"atr": f"{_rolling('sum', 'true_range', 14)} / 14"},
-    {"atr_norm": "try_divide(atr, close_price)"},
-]
+    * ``rv_21`` is the root of the sum of squared ``returns``: not demeaned, averaged or annualised.
+    * ``volume_z`` is the volume's distance from its mean in sample deviations; null if constant.
+    * ``true_range`` is the day's range, stretched to reach the previous close. ``atr`` is its plain
+      mean and ``atr_norm`` that mean relative to the close.
+    """
+    high, low, returns = F.col("high_price"), F.col("low_price"), F.col("returns")
+    previous_close = F.col("_previous_close")
+    daily = {
+        "returns": F.try_divide("close_price", previous_close) - 1,
+        "true_range": F.greatest(
+            high - low, F.abs(high - previous_close), F.abs(low - previous_close)
+        ),
+    }
+    rolling = {
+        "rv_21": F.sqrt(PER_SYMBOL.rolling_sum(returns * returns, VOLATILITY_ROWS)),
+        "volume_z": PER_SYMBOL.rolling_zscore("volume", VOLUME_ROWS),
+        "atr": PER_SYMBOL.rolling_mean("true_range", RANGE_ROWS),
+    }
+    return (
+        bars.withColumn("_previous_close", PER_SYMBOL.previous("close_price"))
+        .withColumns(daily)
+        .withColumns(rolling)
+        .withColumn("atr_norm", F.try_divide("atr", "close_price"))
+        .drop("_previous_close")
+    )
 
-# The longest window reaches this many rows back.
-WARM_UP_ROWS = 21
-# Only these can be missing after the warm-up. Leaving the exponential means out of the fill lets
-# Spark skip them altogether for a reader that does not use them.
-_GAPPY = ("returns", "rv_21", "volume_z", "atr_norm")
+
+def with_trend_indicators(
+    bars: DataFrame, position: Column | None = None, known: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add a fast and a slow exponential mean of the close, and their difference ``ema_signal``.
+
+    ``position`` and ``known`` continue a series, as in :func:`with_exponential_means`.
+    """
+    means = with_exponential_means(bars, "close_price", EMA_SPANS, PER_SYMBOL, position, known)
+    return means.withColumn("ema_signal", F.col("ema12") - F.col("ema26"))
 
 
 def market_features(bars: DataFrame) -> DataFrame:
@@ -59,8 +87,8 @@ def market_features(bars: DataFrame) -> DataFrame:
     An indicator that is undefined on a day repeats its last value, and the warm-up rows are
     dropped: a clean series loses its first 21.
     """
-    features = _filled_indicators(bars, {name: name for name in _GAPPY}, EMA_SIGNAL)
-    return features.selectExpr(*bars.columns, *INDICATORS)
+    unfilled = with_trend_indicators(with_rolling_indicators(bars))
+    return _fill_and_drop(unfilled).select(*bars.columns, *INDICATORS)
 
 
 def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
@@ -70,58 +98,58 @@ def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
     last ``WARM_UP_ROWS`` or more rows that this function gave for the days before ``bars``. Their
     ``bar_no`` counts the series' clean bars. The bars need not be filled.
     """
-    known = {name: f"known_{name}" for name in (*_EMA_SPANS, *_GAPPY)}
-    lead_in = earlier.selectExpr(
-        *DAY_KEY, *BAR_VALUES, "bar_no", *(f"{name} AS {alias}" for name, alias in known.items())
+    known = {name: f"known_{name}" for name in (*EMA_SPANS, *_MAY_BE_MISSING)}
+    lead_in = earlier.select(*DAY_KEY, *BAR_VALUES, "bar_no", *known).withColumnsRenamed(known)
+    series = complete_bars(bars.unionByName(lead_in, allowMissingColumns=True))
+    bars_before = F.coalesce(PER_SYMBOL.running(F.first("bar_no")) - 1, F.lit(0))
+    numbered = series.withColumn("bar_no", PER_SYMBOL.position() + bars_before)
+    rolled = with_rolling_indicators(numbered).withColumns(
+        {name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING}
     )
-    bar_no = f"{PER_SYMBOL.position()} + coalesce({PER_SYMBOL.running('first(bar_no)')} - 1, 0)"
-    means = exponential_means("close_price", _EMA_SPANS, position=bar_no, known=known)
-    features = _filled_indicators(
-        complete_bars(bars.unionByName(lead_in, allowMissingColumns=True)),
-        {name: f"coalesce({known[name]}, {name})" for name in _GAPPY},
-        [*means, _EMA_GAP],
-        [{"bar_no": bar_no}],
-    )
-    return features.selectExpr(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
+    unfilled = with_trend_indicators(rolled, F.col("bar_no"), known)
+    return _fill_and_drop(unfilled).select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
 
 
-def _filled_indicators(bars: DataFrame, fills: dict[str, str], *others: Steps) -> DataFrame:
-    rolled = (REALIZED_VOLATILITY, VOLUME_ZSCORE, AVERAGE_TRUE_RANGE)
-    fill = {name: PER_SYMBOL.last_known(value) for name, value in fills.items()}
-    fill_afterwards = [{}] * max(map(len, rolled)) + [fill]
-    return drop_incomplete(derive_in_steps(bars, *rolled, *others, fill_afterwards), _GAPPY)
+def _fill_and_drop(unfilled: DataFrame) -> DataFrame:
+    return forward_fill(unfilled, _MAY_BE_MISSING).where(is_complete(_MAY_BE_MISSING))
 
 
 def exploratory_signals(bars: DataFrame) -> DataFrame:
-    """Five signals for studying a date range; warm-up rows stay, with nulls."""
-    bands = f"4 * {_rolling('stddev_samp', 'close_price', 20)}"
+    """Five signals for studying a date range; warm-up rows stay, with nulls.
+
+    They are the deviation of 20 returns, the 10-row change of the close, the volume over its 20-row
+    mean, the relative width of two-sigma Bollinger bands, and the distance from a slow mean.
+    """
+    band_width = 4 * F.sqrt(PER_SYMBOL.rolling_variance("close_price", 20))
     signals = {
-        "volatility_20d": _rolling("stddev_samp", "returns", 20),
-        "momentum_10d": f"try_divide(close_price, {PER_SYMBOL.previous('close_price', 10)}) - 1",
-        "volume_anomaly": f"try_divide(volume, {_rolling('sum', 'volume', 20)} / 20)",
-        "bb_width": f"try_divide({bands}, {_rolling('sum', 'close_price', 20)} / 20)",
+        "volatility_20d": F.sqrt(PER_SYMBOL.rolling_variance("returns", 20)),
+        "momentum_10d": price_change(10),
+        "volume_anomaly": F.try_divide("volume", PER_SYMBOL.rolling_mean("volume", 20)),
+        "bb_width": F.try_divide(band_width, PER_SYMBOL.rolling_mean("close_price", 20)),
     }
-    trend = [
-        *exponential_means("close_price", {"_ema50": 50}),
-        {"trend_ema_50": "try_divide(close_price, _ema50) - 1"},
-    ]
-    return derive_in_steps(bars, [*RETURNS, signals], trend).selectExpr(
-        *DAY_KEY, "close_price", "returns", *signals, "trend_ema_50"
+    rolled = bars.withColumn("returns", price_change()).withColumns(signals)
+    trend = (F.try_divide("close_price", "ema50") - 1).alias("trend_ema_50")
+    return with_exponential_means(rolled, "close_price", {"ema50": 50}).select(
+        *DAY_KEY, "close_price", "returns", *signals, trend
     )
 
 
 def trend_flags(features: DataFrame) -> DataFrame:
     """Each day's ``trend`` (1, -1, or 0 within rounding) and whether it ``crossed`` over."""
-    flat = f"abs(ema_signal) <= {number(FLAT_TREND)} * abs(ema26)"
-    trends = features.selectExpr(*DAY_KEY, f"if({flat}, 0, int(signum(ema_signal))) AS trend")
-    earlier = PER_SYMBOL.last_before("nullif(trend, 0)")
-    return derive(trends, crossed=f"trend * {earlier} <=> -1")
+    flat = F.abs("ema_signal") <= FLAT_TREND * F.abs("ema26")
+    direction = F.when(flat, 0).otherwise(F.signum("ema_signal").cast("int"))
+    trend = F.col("trend")
+    earlier_trend = PER_SYMBOL.last_before(F.when(trend != 0, trend))
+    return features.select(*DAY_KEY, direction.alias("trend")).withColumn(
+        "crossed", (trend * earlier_trend).eqNullSafe(-1)
+    )
 
 
 def volume_shocks(features: DataFrame, deviations: float = SHOCK_DEVIATIONS) -> DataFrame:
     """The days whose volume lay more than ``deviations`` from normal, as surges and slumps."""
-    return features.where(f"abs(volume_z) > {number(deviations)}").selectExpr(
-        *DAY_KEY, "volume", "volume_z", "if(volume_z > 0, 'surge', 'slump') AS direction"
+    direction = F.when(F.col("volume_z") > 0, "surge").otherwise("slump")
+    return features.where(F.abs("volume_z") > deviations).select(
+        *DAY_KEY, "volume", "volume_z", direction.alias("direction")
     )
 
 

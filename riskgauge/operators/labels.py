@@ -1,36 +1,42 @@
 """Risk regimes: each day is Low, Medium or High by its instrument's own volatility history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from riskgauge.columns import CLASS_COUNTS, HIGH, LOW, MEDIUM
-from riskgauge.functions.scalars import number
 from riskgauge.functions.series import PER_SYMBOL, Series
-from riskgauge.operators.rows import derive, summarize
 
 # The quantile levels between Low and Medium, and between Medium and High. They are not thirds.
 CUT_LEVELS = (0.33, 0.66)
 SKETCH_ACCURACY = 10_000
 
-_LEVELS = f"array({', '.join(map(number, CUT_LEVELS))})"
 
-
-def cut_points(value: str = "rv_21") -> str:
+def cut_points(value: Column | str = "rv_21") -> Column:
     """The aggregate that gives both cut points: exact, linearly interpolated quantiles."""
-    return f"percentile({value}, {_LEVELS})"
+    return F.percentile(value, CUT_LEVELS)
+
 
+def named_cuts(cuts: Column) -> tuple[Column, Column]:
+    """A pair of cut points as the columns ``q33`` and ``q66``."""
+    return cuts[0].alias("q33"), cuts[1].alias("q66")
 
-def regime(lower_cut: str, upper_cut: str) -> str:
+
+def regime(cuts: Column) -> Column:
     """The class of ``rv_21``; a value on a cut point takes the higher one, and nulls give null."""
+    volatility = F.col("rv_21")
     return (
-        f"CASE WHEN rv_21 < {lower_cut} THEN {LOW} WHEN rv_21 < {upper_cut} THEN {MEDIUM}"
-        f" WHEN rv_21 >= {upper_cut} THEN {HIGH} END"
+        F.when(volatility < cuts[0], LOW)
+        .when(volatility < cuts[1], MEDIUM)
+        .when(volatility >= cuts[1], HIGH)
     )
 
 
-def risk_thresholds(features: DataFrame, **figures: str) -> DataFrame:
-    """Each symbol's cut points ``q33`` and ``q66``, with any further aggregates of its rows."""
-    cuts = summarize(features, ["symbol"], value_count="count(rv_21)", cuts=cut_points(), **figures)
-    return cuts.selectExpr("symbol", "value_count", "cuts[0] AS q33", "cuts[1] AS q66", *figures)
+def risk_thresholds(features: DataFrame) -> DataFrame:
+    """Each symbol's cut points ``q33`` and ``q66``, and the number of values behind them."""
+    symbols = features.groupBy("symbol").agg(
+        F.count("rv_21").alias("value_count"), cut_points().alias("cuts")
+    )
+    return symbols.select("symbol", "value_count", *named_cuts(symbols.cuts))
 
 
 def with_risk_label(features: DataFrame) -> DataFrame:
@@ -41,8 +47,8 @@ def with_risk_label(features: DataFrame) -> DataFrame:
     """
     if "risk_label" in features.columns:
         return features
-    cut = derive(features, _cuts=PER_SYMBOL.whole(cut_points()))
-    return derive(cut, risk_label=regime("_cuts[0]", "_cuts[1]")).drop("_cuts")
+    cut = features.withColumn("_cuts", PER_SYMBOL.whole(cut_points()))
+    return cut.withColumn("risk_label", regime(F.col("_cuts"))).drop("_cuts")
 
 
 def pooled_thresholds(features: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -50,50 +56,58 @@ def pooled_thresholds(features: DataFrame, accuracy: int = SKETCH_ACCURACY) -> D
 
     A pool has no size bound, so these come from mergeable sketches with rank error 1/``accuracy``.
     """
-    periods = features.selectExpr(
-        "rv_21", "explode(array('all', lpad(year(trade_date), 4, '0'))) AS period"
-    )
-    estimates = f"percentile_approx(rv_21, {_LEVELS}, {accuracy})"
-    return summarize(periods, ["period"], value_count="count(rv_21)", cuts=estimates).selectExpr(
-        "period", "value_count", "cuts[0] AS q33", "cuts[1] AS q66"
+    year = F.lpad(F.year("trade_date").cast("string"), 4, "0")
+    periods = (
+        features.withColumn("period", F.explode(F.array(F.lit("all"), year)))
+        .groupBy("period")
+        .agg(
+            F.count("rv_21").alias("value_count"),
+            F.percentile_approx("rv_21", CUT_LEVELS, accuracy).alias("cuts"),
+        )
     )
+    return periods.select("period", "value_count", *named_cuts(periods.cuts))
 
 
 def label_distribution(labelled: DataFrame) -> DataFrame:
     """Per symbol and regime: its days, their share of the symbol's days, and their volatility."""
-    counts = summarize(
-        labelled, ["symbol", "risk_label"], day_count="count(*)", mean_rv_21="avg(rv_21)"
+    regimes = labelled.groupBy("symbol", "risk_label").agg(
+        F.count("*").alias("day_count"), F.avg("rv_21").alias("mean_rv_21")
     )
-    share = f"day_count / {PER_SYMBOL.whole('sum(day_count)')} AS share"
-    return counts.selectExpr("symbol", "risk_label", "day_count", share, "mean_rv_21")
+    share = regimes.day_count / F.sum("day_count").over(Window.partitionBy("symbol"))
+    return regimes.select("symbol", "risk_label", "day_count", share.alias("share"), "mean_rv_21")
 
 
 def regime_episodes(labelled: DataFrame) -> DataFrame:
     """Each unbroken run of one regime in a symbol's rows, and the regime that followed it."""
-    marked = derive(labelled, begins=f"NOT risk_label <=> {PER_SYMBOL.previous('risk_label')}")
-    episodes = summarize(
-        derive(marked, start_date=PER_SYMBOL.last_known("if(begins, trade_date, NULL)")),
-        ["symbol", "start_date"],
-        end_date="max(trade_date)",
-        risk_label="max(risk_label)",
-        day_count="count(*)",
-        peak_rv_21="max(rv_21)",
+    changes = ~PER_SYMBOL.previous("risk_label").eqNullSafe(labelled.risk_label)
+    return (
+        labelled.withColumn("change_date", F.when(changes, labelled.trade_date))
+        .withColumn("start_date", PER_SYMBOL.last_known("change_date"))
+        .groupBy("symbol", "start_date")
+        .agg(
+            F.max("trade_date").alias("end_date"),
+            F.max("risk_label").alias("risk_label"),
+            F.count("*").alias("day_count"),
+            F.max("rv_21").alias("peak_rv_21"),
+        )
+        .withColumn("next_label", Series(("symbol",), "start_date").following("risk_label"))
     )
-    return derive(episodes, next_label=Series(("symbol",), "start_date").following("risk_label"))
 
 
-def class_counts(risk_class: str) -> dict[str, str]:
-    """Aggregates that count the rows of each class in the column ``risk_class``."""
-    return {name: f"count_if({risk_class} = {k})" for k, name in enumerate(CLASS_COUNTS)}
+def class_counts(risk_class: Column) -> list[Column]:
+    """Aggregates that count the rows of each class."""
+    return [F.count_if(risk_class == k).alias(name) for k, name in enumerate(CLASS_COUNTS)]
 
 
 def regime_breadth(labelled: DataFrame) -> DataFrame:
     """Per day, how many instruments are in each regime and how many have just turned High."""
-    entering = f"risk_label = {HIGH} AND {PER_SYMBOL.previous('risk_label')} < {HIGH}"
-    return summarize(
-        derive(labelled, entering=entering),
-        ["trade_date"],
-        **class_counts("risk_label"),
-        high_share=f"count_if(risk_label = {HIGH}) / count(*)",
-        entered_high="count_if(entering)",
+    is_high = labelled.risk_label == HIGH
+    return (
+        labelled.withColumn("entering", is_high & (PER_SYMBOL.previous("risk_label") < HIGH))
+        .groupBy("trade_date")
+        .agg(
+            *class_counts(labelled.risk_label),
+            (F.count_if(is_high) / F.count("*")).alias("high_share"),
+            F.count_if("entering").alias("entered_high"),
+        )
     )

@@ -1,20 +1,22 @@
 """Articles and outcomes from the raw JSON answers of a news search service."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.functions.scalars import parse_leading_date
-from riskgauge.operators.headlines import USABLE, usable_headlines
-from riskgauge.operators.rows import derive, least_per_key, summarize
+from riskgauge.functions.scalars import one_row_each, parse_leading_date, record
+from riskgauge.operators.headlines import is_usable, usable_headlines
+from riskgauge.operators.rows import least_per_key
 
-ARTICLE = "struct<news_date: date, headline: string, source_name: string>"
 PARSED_SCHEMA = (
     "response_id bigint, run_id bigint, sector_tag string, query_rank int,"
-    f" fetched_at timestamp_ntz, outcome string, message string, articles array<{ARTICLE}>"
+    " fetched_at timestamp_ntz, outcome string, message string,"
+    " articles array<struct<news_date: date, headline: string, source_name: string>>"
+)
+FAILED_SCHEMA = (
+    "response_id bigint, run_id bigint, sector_tag string, outcome string, reason string"
 )
-FAILED_SCHEMA = "response_id bigint, run_id bigint, sector_tag string, outcome string, reason string"
 # Of the articles with one headline, the first in this order is kept.
 COPY_ORDER = ("query_rank", "response_id", "article_no")
 
@@ -38,61 +40,80 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     # Spark stops reading at the end of the first JSON value. With the body inside a list that goes
     # on after it, trailing text is noticed as well.
-    enclosed = F.expr("""'{"bodies": [' || body || ', null]}'""")
+    enclosed = F.concat(F.lit('{"bodies": ['), "body", F.lit(", null]}"))
     parsed = F.from_json(enclosed, f"bodies array<{_BODY_SCHEMA}>, unreadable string", _STRICT_JSON)
-    # Coming from a generator, the result is not parsed again for each filter that uses it.
-    read = responses.dropDuplicates(["response_id"]).select(*_ENVELOPE, F.inline(F.array(parsed)))
-    article = f"struct({parse_leading_date('a.publishedAt')}, a.title, a.source.name)"
-    articles = f"transform(answer.articles, a -> cast({article} AS {ARTICLE}))"
-    answer = "if(unreadable IS NULL AND size(bodies) = 2, bodies[0], NULL)"
-    return derive(read, answer=answer).selectExpr(
+    is_one_value = F.isnull("unreadable") & (F.size("bodies") == 2)
+    answers = (
+        responses.dropDuplicates(["response_id"])
+        # Coming from a generator, the result is not parsed again for each filter that uses it.
+        .select(*_ENVELOPE, one_row_each([parsed]))
+        .withColumn("answer", F.when(is_one_value, F.col("bodies")[0]))
+    )
+    is_ok = F.col("answer.status").eqNullSafe("ok")
+    outcome = F.when(is_ok, "ok").when(F.isnull("answer"), "failed").otherwise("error")
+    articles = F.when(is_ok, F.transform("answer.articles", _article))
+    return answers.select(
         *_ENVELOPE,
-        "if(answer IS NULL, 'failed', if(answer.status = 'ok', 'ok', 'error')) AS outcome",
-        "if(answer.status = 'ok', NULL, answer.message) AS message",
-        f"coalesce(if(answer.status = 'ok', {articles}, NULL), array()) AS articles",
+        outcome.alias("outcome"),
+        F.when(~is_ok, F.col("answer.message")).alias("message"),
+        F.coalesce(articles, F.array()).alias("articles"),
+    )
+
+
+def _article(given: Column) -> Column:
+    return record(
+        news_date=parse_leading_date(given["publishedAt"]),
+        headline=given["title"],
+        source_name=given["source"]["name"],
     )
 
 
 def flatten_articles(parsed: DataFrame) -> DataFrame:
     """One row per article of the parsed responses, numbered within its response."""
-    return _article_rows(parsed, "posexplode")
+    return _article_rows(parsed, F.posexplode)
 
 
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """The responses that brought no articles because something went wrong, with the reason."""
-    reason = "if(outcome = 'failed', 'body is not a JSON object', coalesce(message, 'no ok status'))"
-    return parsed.where("outcome != 'ok'").selectExpr(
-        "response_id", "run_id", "sector_tag", "outcome", f"{reason} AS reason"
+    unreadable = F.when(parsed.outcome == "failed", "body is not a JSON object")
+    reason = F.coalesce(unreadable, "message", F.lit("no ok status"))
+    return parsed.where(parsed.outcome != "ok").select(
+        "response_id", "run_id", "sector_tag", "outcome", reason.alias("reason")
     )
 
 
-def first_copies(articles: DataFrame, within: Sequence[str] = (), **figures: str) -> DataFrame:
+def first_copies(articles: DataFrame, within: Sequence[str] = (), **figures: Column) -> DataFrame:
     """One usable article per exact headline and ``within`` group; the earliest query keeps it."""
     return least_per_key(usable_headlines(articles), ["headline", *within], COPY_ORDER, **figures)
 
 
 def audit_responses(parsed: DataFrame) -> DataFrame:
     """Per response, how many articles it brought or why it brought none."""
-    return parsed.selectExpr(
-        "response_id", "run_id", "sector_tag", "outcome", "size(articles) AS article_count", "message"
-    )
+    article_count = F.size("articles").alias("article_count")
+    return parsed.select("response_id", "run_id", "sector_tag", "outcome", article_count, "message")
 
 
 def audit_runs(parsed: DataFrame) -> DataFrame:
     """Per run, its articles before and after dropping the unusable and the repeated ones."""
-    rows = derive(_article_rows(parsed, "posexplode_outer"), text=f"if({USABLE}, headline, NULL)")
-    return summarize(
-        rows,
-        ["run_id"],
-        response_count="count_if(coalesce(article_no, 1) = 1)",
-        article_count="count(article_no)",
-        unusable_count="count(article_no) - count(text)",
-        duplicate_count="count(text) - count(DISTINCT text)",
-        kept_count="count(DISTINCT text)",
+    opens_response = F.coalesce("article_no", F.lit(1)) == 1
+    articles, usable, kept = F.count("article_no"), F.count("text"), F.count_distinct("text")
+    return (
+        _article_rows(parsed, F.posexplode_outer)
+        .withColumn("text", F.when(is_usable(), F.col("headline")))
+        .groupBy("run_id")
+        .agg(
+            F.count_if(opens_response).alias("response_count"),
+            articles.alias("article_count"),
+            (articles - usable).alias("unusable_count"),
+            (usable - kept).alias("duplicate_count"),
+            kept.alias("kept_count"),
+        )
     )
 
 
-def _article_rows(parsed: DataFrame, generator: str) -> DataFrame:
-    return parsed.selectExpr(*_ENVELOPE, f"{generator}(articles) AS (place, article)").selectExpr(
-        "response_id", "place + 1 AS article_no", "run_id", "sector_tag", "query_rank", "article.*"
+def _article_rows(parsed: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
+    articles = parsed.select(*_ENVELOPE, explode("articles").alias("place", "article"))
+    article_no = (articles.place + 1).alias("article_no")
+    return articles.select(
+        "response_id", article_no, "run_id", "sector_tag", "query_rank", "article.*"
     )

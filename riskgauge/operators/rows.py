@@ -1,95 +1,65 @@
-"""General row operations: formulas, one row per key, filling, profiling and numbering."""
+"""General row operations: one row per key, filling, previewing and profiling."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import zip_longest
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.functions.scalars import finite
+from riskgauge.functions.scalars import finite, record
 from riskgauge.functions.series import PER_SYMBOL, Series
 
-
-def derive(rows: DataFrame, /, **formulas: str | None) -> DataFrame:
-    """Add or replace columns, each a SQL expression over the existing ones; None drops a column."""
-    columns = {**{name: f"`{name}`" for name in rows.columns}, **formulas}
-    return rows.selectExpr(
-        *(f"{sql} AS {name}" if name in formulas else sql for name, sql in columns.items() if sql)
-    )
-
-
-def derive_in_steps(rows: DataFrame, *recipes: Sequence[Mapping[str, str]]) -> DataFrame:
-    """Add columns from recipes, whose steps are formulas over the results of earlier steps.
-
-    Recipes advance together, so the window functions of their n-th steps share one pass over the
-    rows. New columns whose names start with an underscore are intermediate and are dropped.
-    """
-    given = rows.columns
-    for steps in zip_longest(*recipes, fillvalue={}):
-        rows = derive(rows, **{name: sql for step in steps for name, sql in step.items()})
-    return rows.drop(*(n for n in rows.columns if n.startswith("_") and n not in given))
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by ``keys`` and compute named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-
-
-def spread(rows: DataFrame, keep: Sequence[str], records: Iterable[Mapping[str, str]]) -> DataFrame:
-    """Turn each row into one row per record, whose fields are SQL expressions over that row."""
-    structs = (
-        f"struct({', '.join(f'{sql} AS {name}' for name, sql in record.items())})"
-        for record in records
-    )
-    return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+Order = Sequence[Column | str]
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Order, **figures: Column
 ) -> DataFrame:
-    """Per key, the whole row that is greatest by ``order``, plus ``aggregates`` over all its rows.
+    """Per key, the whole row that is greatest by ``order``, with aggregate ``figures`` of all rows.
 
     This is an aggregate and not a window, so copies collapse before the shuffle and a key with any
     number of them sends one row from each input partition. The other columns break ties.
     """
-    return _pick_per_key("max", rows, keys, order, aggregates)
+    return _pick_per_key(F.max, rows, keys, order, figures)
 
 
 def least_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Order, **figures: Column
 ) -> DataFrame:
     """Like :func:`greatest_per_key`, for the row that comes first by ``order``."""
-    return _pick_per_key("min", rows, keys, order, aggregates)
+    return _pick_per_key(F.min, rows, keys, order, figures)
 
 
 def _pick_per_key(
-    function: str,
+    pick: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    aggregates: Mapping[str, str],
+    order: Order,
+    figures: dict[str, Column],
 ) -> DataFrame:
-    carried = [name for name in rows.columns if name not in keys and name not in aggregates]
-    picked = f"{function}(struct({', '.join(dict.fromkeys([*order, *carried]))}))"
-    names = dict.fromkeys([*rows.columns, *aggregates])
-    return summarize(rows, keys, picked=picked, **aggregates).selectExpr(
-        *(f"picked.{name}" if name in carried else name for name in names)
+    carried = [name for name in rows.columns if name not in keys and name not in figures]
+    ordering_names = [name for name in order if isinstance(name, str)]
+    ranked = F.struct(*order, *(name for name in carried if name not in ordering_names))
+    grouped = rows.groupBy(*keys).agg(
+        pick(ranked).alias("picked"), *(figure.alias(name) for name, figure in figures.items())
     )
+    names = dict.fromkeys([*rows.columns, *figures])
+    return grouped.select(*(f"picked.{name}" if name in carried else name for name in names))
 
 
 def forward_fill(rows: DataFrame, names: Sequence[str], series: Series = PER_SYMBOL) -> DataFrame:
     """Give each null in the named columns the series' last known value, however far back."""
-    return derive(rows, **{name: series.last_known(name) for name in names})
+    return rows.withColumns({name: series.last_known(name) for name in names})
 
 
-def drop_incomplete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the rows that have a value in every named column."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names) or "true")
+def is_complete(names: Sequence[str]) -> Column:
+    """Whether a row has a value in every named column."""
+    return reduce(lambda both, name: both & F.isnotnull(name), names, F.lit(True))
 
 
 def first_rows(rows: DataFrame, count: int, series: Series = PER_SYMBOL) -> DataFrame:
     """The first ``count`` rows of each series, numbered from 1 in ``row_no``."""
-    return derive(rows, row_no=series.position()).where(f"row_no <= {count}")
+    return rows.withColumn("row_no", series.position()).where(F.col("row_no") <= count)
 
 
 def column_profile(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -97,14 +67,19 @@ def column_profile(rows: DataFrame, names: Sequence[str], keys: Sequence[str] =
 
     All columns are aggregated side by side in one pass; only the result is turned into rows.
     """
-    figures = {
-        name: (
-            f"struct(count({finite(name)}) AS present_count, min({finite(name)}) AS min_value,"
-            f" max({finite(name)}) AS max_value, avg({finite(name)}) AS mean_value)"
-        )
+    figures = [
+        record(
+            present_count=F.count(name),
+            min_value=F.min(name),
+            max_value=F.max(name),
+            mean_value=F.avg(name),
+        ).alias(name)
         for name in names
-    }
-    wide = summarize(rows, keys, row_count="count(*)", **figures)
-    records = [{"column_name": f"'{name}'", "figures": name} for name in names]
-    long = spread(wide, [*keys, "row_count"], records)
-    return long.selectExpr(*keys, "column_name", "row_count", "figures.*")
+    ]
+    return (
+        rows.withColumns({name: finite(F.col(name).cast("double")) for name in names})
+        .groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), *figures)
+        .unpivot([*keys, "row_count"], list(names), "column_name", "figures")
+        .select(*keys, "column_name", "row_count", "figures.*")
+    )

@@ -3,11 +3,12 @@
 import json
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskgauge.operators.headlines import LATEST_PUBLISHED, usable_headlines
-from riskgauge.operators.rows import derive, least_per_key
+from riskgauge.functions.scalars import clock_time
+from riskgauge.operators.headlines import latest_published, usable_headlines
+from riskgauge.operators.rows import least_per_key
 
 LANGUAGE = "en"
 DAYS_BACK = 7
@@ -16,14 +17,22 @@ PAGE_SIZE = 50
 MAX_INLINE_QUERIES = 500
 _ANCHOR_LENGTH = 4
 _QUERY_FIELDS = "sector_tag: string, query_rank: int, category: string, phrase: string"
+_MATCH_COLUMNS = (
+    "sector_tag",
+    "article_id",
+    "query_rank",
+    "category",
+    "published_at",
+    "headline",
+    "source_name",
+)
 
 
 def recent_articles(articles: DataFrame, as_of: date, days_back: int = DAYS_BACK) -> DataFrame:
     """The articles published from ``days_back`` days before ``as_of`` to the end of that day."""
     start, end = as_of - timedelta(days=days_back), as_of + timedelta(days=1)
-    return articles.where(
-        f"published_at >= TIMESTAMP_NTZ '{start}' AND published_at < TIMESTAMP_NTZ '{end}'"
-    )
+    published = articles.published_at
+    return articles.where((published >= clock_time(start)) & (published < clock_time(end)))
 
 
 def search_articles(
@@ -34,54 +43,49 @@ def search_articles(
     The match is a literal substring of the whole text, ignoring case. A short list of queries is
     tested inside the scan, with no join or shuffle; a longer one goes through an equality join.
     """
-    texts = articles.where(f"lang = '{LANGUAGE}' AND published_at IS NOT NULL").selectExpr(
+    texts = articles.where((articles.lang == LANGUAGE) & F.isnotnull("published_at")).select(
         "article_id",
         "published_at",
-        "title AS headline",
-        "publisher.display_name AS source_name",
-        "lower(title) AS title_text",
-        "lower(description) AS description_text",
+        F.col("title").alias("headline"),
+        F.col("publisher.display_name").alias("source_name"),
+        F.lower("title").alias("title_text"),
+        F.lower("description").alias("description_text"),
     )
-    phrases = derive(queries, phrase="lower(sector_tag)")
+    phrases = queries.withColumn("phrase", F.lower("sector_tag"))
     listed = phrases.take(max_inline_queries + 1)
     if len(listed) <= max_inline_queries:
-        matches = _match_inline(texts, listed)
-    else:
-        matches = _match_by_anchor(texts, phrases)
-    return matches.select(
-        "sector_tag", "article_id", "query_rank", "category", "published_at", "headline", "source_name"
-    )
+        return _match_inline(texts, listed).select(*_MATCH_COLUMNS)
+    return _match_by_anchor(texts, phrases).select(*_MATCH_COLUMNS)
 
 
 def latest_per_query(matches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each query's newest matches, ranked from 1. Spark applies the limit before the shuffle."""
-    rank = "row_number() OVER (PARTITION BY sector_tag ORDER BY published_at DESC, article_id)"
-    return derive(matches, recency_rank=rank).where(f"recency_rank <= {page_size}")
+    newest_first = Window.partitionBy("sector_tag").orderBy(F.desc("published_at"), "article_id")
+    ranked = matches.withColumn("recency_rank", F.row_number().over(newest_first))
+    return ranked.where(ranked.recency_rank <= page_size)
 
 
 def distinct_titles(matches: DataFrame) -> DataFrame:
     """One usable match per exact title, dated by its publication; the earliest query keeps it."""
-    usable = usable_headlines(derive(matches, news_date="date(published_at)"))
-    return least_per_key(usable, ["headline"], ["query_rank", *LATEST_PUBLISHED, "article_id"])
+    usable = usable_headlines(matches.withColumn("news_date", matches.published_at.cast("date")))
+    return least_per_key(usable, ["headline"], ["query_rank", *latest_published(), "article_id"])
 
 
-def _mentions(phrase: str) -> str:
-    return f"contains(title_text, {phrase}) OR contains(description_text, {phrase})"
+def _mentions(phrase: Column) -> Column:
+    return F.contains("title_text", phrase) | F.contains("description_text", phrase)
 
 
 def _match_inline(texts: DataFrame, queries: list[Row]) -> DataFrame:
     listing = json.dumps([query.asDict() for query in queries])
     known = F.from_json(F.lit(listing), f"array<struct<{_QUERY_FIELDS}>>")
-    return texts.withColumn("queries", known).selectExpr(
-        *texts.columns, f"inline(filter(queries, query -> {_mentions('query.phrase')}))"
-    )
+    return texts.select("*", F.inline(F.filter(known, lambda query: _mentions(query["phrase"]))))
 
 
 def _match_by_anchor(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Join each phrase's opening characters to every place in a text, then test the whole phrase."""
-    anchored = derive(phrases, anchor=f"left(phrase, {_ANCHOR_LENGTH})")
-    lengths = anchored.agg(F.expr("collect_set(length(anchor))")).first()[0]
-    both = "concat_ws(' ', title_text, description_text)"
-    pieces = ", ".join(f"regexp_extract_all({both}, '(?s)(?=(.{{{n}}}))')" for n in lengths)
-    places = derive(texts, anchor=f"explode(array_distinct(concat({pieces})))")
-    return places.join(anchored, "anchor").where(_mentions("phrase"))
+    """Join each phrase's first characters to every place in a text, then test the whole phrase."""
+    anchored = phrases.withColumn("anchor", phrases.phrase.substr(1, _ANCHOR_LENGTH))
+    lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
+    both = F.concat_ws(" ", "title_text", "description_text")
+    pieces = (F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
+    places = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
+    return places.join(anchored, "anchor").where(_mentions(F.col("phrase")))

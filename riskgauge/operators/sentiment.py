@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from riskgauge.columns import NEWS_SIGNALS
-from riskgauge.functions.moving import exponential_means
-from riskgauge.functions.scalars import number
+from riskgauge.columns import DAY_KEY, NEWS_SIGNALS
 from riskgauge.functions.series import NEWS_DAYS, PER_SYMBOL
 from riskgauge.operators.frames import SMALLEST_DEVIATION, join_news_days
-from riskgauge.operators.rows import column_profile, derive, derive_in_steps, spread, summarize
+from riskgauge.operators.rows import column_profile
+from riskgauge.operators.smoothing import with_exponential_means
 
 DAILY_SCHEMA = "news_date date, sent_mean double, sent_volatility double, headline_count bigint"
 
@@ -21,29 +21,33 @@ MOMENTUM_SPAN = 3
 BASELINE_DAYS = 30
 MIN_OUTCOME_PAIRS = 30
 
-_WEIGHT = f"if(category = '{GEOPOLITICAL}', {number(GEOPOLITICAL_WEIGHT)}, 1D)"
-
 
 def with_category(rows: DataFrame, queries: DataFrame) -> DataFrame:
     """Add the ``category`` of each row's query; ``unlisted`` if it is no longer configured."""
     joined = rows.join(queries.select("sector_tag", "category"), "sector_tag", "left")
-    return derive(joined, category="coalesce(category, 'unlisted')")
+    return joined.fillna({"category": "unlisted"})
+
+
+def category_weight() -> Column:
+    """The factor by which a row's ``category`` scales its score."""
+    return F.when(F.col("category") == GEOPOLITICAL, GEOPOLITICAL_WEIGHT).otherwise(1.0)
 
 
 def weight_geopolitical(scored: DataFrame) -> DataFrame:
     """Scale the ``sentiment_score`` of geopolitical rows, without clipping it."""
-    return derive(scored, sentiment_score=f"sentiment_score * {_WEIGHT}")
-
-
-def daily_sentiment(scored: DataFrame, within: Sequence[str] = (), **figures: str) -> DataFrame:
-    """Mean, sample deviation (0 for one headline) and count of the scores of each day."""
-    return summarize(
-        scored,
-        ["news_date", *within],
-        sent_mean="avg(sentiment_score)",
-        sent_volatility="coalesce(stddev_samp(sentiment_score), 0D)",
-        headline_count="count(*)",
-        **figures,
+    return scored.withColumn("sentiment_score", scored.sentiment_score * category_weight())
+
+
+def daily_sentiment(scored: DataFrame, within: Sequence[str] = (), **figures: Column) -> DataFrame:
+    """Mean, sample deviation (0 for one headline) and count of the scores of each day.
+
+    ``within`` divides the days further, and ``figures`` are more aggregates to compute for them.
+    """
+    return scored.groupBy("news_date", *within).agg(
+        F.avg("sentiment_score").alias("sent_mean"),
+        F.coalesce(F.stddev_samp("sentiment_score"), F.lit(0.0)).alias("sent_volatility"),
+        F.count("*").alias("headline_count"),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
 
 
@@ -53,15 +57,19 @@ def with_signals(daily: DataFrame) -> DataFrame:
     News is market-wide, so this is a single series. Its windows run in one task, which is safe
     because the table has a row per day however many headlines there were.
     """
-    baseline = f"OVER (ORDER BY news_date RANGE {BASELINE_DAYS - 1} PRECEDING)"
-    signals = {
-        "news_impact": "sent_mean * log1p(headline_count)",
-        "news_uncertainty": "sent_volatility * sqrt(headline_count)",
-        "negative_shock": "if(sent_mean < 0, -sent_mean, 0D) * log1p(headline_count)",
-        "headline_intensity": f"headline_count / avg(headline_count) {baseline}",
-    }
-    momentum = exponential_means("sent_mean", {"sent_momentum": MOMENTUM_SPAN}, NEWS_DAYS)
-    return derive_in_steps(daily, [signals], momentum).selectExpr(*daily.columns, *NEWS_SIGNALS)
+    mean, count = daily.sent_mean, daily.headline_count
+    baseline = Window.orderBy(F.unix_date("news_date")).rangeBetween(1 - BASELINE_DAYS, 0)
+    signals = daily.withColumns(
+        {
+            "news_impact": mean * F.log1p(count),
+            "news_uncertainty": daily.sent_volatility * F.sqrt(count),
+            "negative_shock": F.when(mean < 0, -mean).otherwise(0.0) * F.log1p(count),
+            "headline_intensity": count / F.avg(count).over(baseline),
+        }
+    )
+    return with_exponential_means(
+        signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, NEWS_DAYS
+    ).select(*daily.columns, *NEWS_SIGNALS)
 
 
 def sentiment_signals(scored: DataFrame) -> DataFrame:
@@ -71,41 +79,40 @@ def sentiment_signals(scored: DataFrame) -> DataFrame:
 
 def signal_ranges(signals: DataFrame) -> DataFrame:
     """The number of days and the range and mean of each signal."""
-    return column_profile(signals, NEWS_SIGNALS).selectExpr(
-        "column_name AS signal_name", "row_count AS day_count", "min_value", "max_value", "mean_value"
-    )
+    profile = column_profile(signals, NEWS_SIGNALS).drop("present_count")
+    return profile.withColumnsRenamed({"column_name": "signal_name", "row_count": "day_count"})
 
 
 def category_sentiment(scored: DataFrame) -> DataFrame:
-    """Each category's part in a day's weighted mean sentiment; a day's parts add up to that mean."""
-    parts = summarize(
-        scored, ["news_date", "category"], headline_count="count(*)", raw_mean="avg(sentiment_score)"
+    """Each category's part in a day's weighted mean sentiment; the parts add up to that mean."""
+    parts = scored.groupBy("news_date", "category").agg(
+        F.count("*").alias("headline_count"), F.avg("sentiment_score").alias("raw_mean")
     )
-    share = "headline_count / sum(headline_count) OVER (PARTITION BY news_date)"
-    return derive(parts, contribution=f"raw_mean * {_WEIGHT} * {share}")
+    share = parts.headline_count / F.sum("headline_count").over(Window.partitionBy("news_date"))
+    return parts.withColumn("contribution", parts.raw_mean * category_weight() * share)
 
 
 def signal_outcomes(features: DataFrame, signals: DataFrame) -> DataFrame:
     """Per symbol and signal, its correlation with the volatility of the next trading day."""
-    days = features.selectExpr("symbol", "trade_date", f"{PER_SYMBOL.following('rv_21')} AS next_rv")
+    days = features.select(*DAY_KEY, PER_SYMBOL.following("rv_21").alias("next_rv"))
     joined = join_news_days(days, signals.select("news_date", *NEWS_SIGNALS))
     # A day that is no pair is blanked instead of dropped, so that its symbol keeps its rows.
-    paired = derive(
-        joined,
-        next_rv=f"if({NEWS_SIGNALS[0]} IS NULL, NULL, next_rv)",
-        **{name: f"if(next_rv IS NULL, NULL, {name})" for name in NEWS_SIGNALS},
+    is_pair = F.isnotnull("next_rv") & F.isnotnull(NEWS_SIGNALS[0])
+    pairs = joined.withColumns(
+        {name: F.when(is_pair, F.col(name)) for name in ("next_rv", *NEWS_SIGNALS)}
     )
+    correlations = (_correlation(name, "next_rv").alias(name) for name in NEWS_SIGNALS)
+    return (
+        pairs.groupBy("symbol")
+        .agg(F.count("next_rv").alias("pair_count"), *correlations)
+        .unpivot(["symbol", "pair_count"], list(NEWS_SIGNALS), "signal_name", "correlation")
+        .select("symbol", "signal_name", "pair_count", "correlation")
+    )
+
 
-    def correlation(name: str) -> str:
-        spreads = (f"stddev_samp({name})", "stddev_samp(next_rv)")
-        varies = f"least({', '.join(spreads)}) >= {number(SMALLEST_DEVIATION)}"
-        pearson = f"covar_samp({name}, next_rv) / ({' * '.join(spreads)})"
-        return f"if(count(next_rv) >= {MIN_OUTCOME_PAIRS} AND {varies}, {pearson}, NULL)"
-
-    correlations = {name: correlation(name) for name in NEWS_SIGNALS}
-    wide = summarize(paired, ["symbol"], pairs="count(next_rv)", **correlations)
-    records = [
-        {"signal_name": f"'{name}'", "pair_count": "pairs", "correlation": name}
-        for name in NEWS_SIGNALS
-    ]
-    return spread(wide, ["symbol"], records)
+def _correlation(first: str, second: str) -> Column:
+    """Pearson's correlation; null for too few pairs or a side that does not vary."""
+    deviations = F.stddev_samp(first), F.stddev_samp(second)
+    varies = F.least(*deviations) >= SMALLEST_DEVIATION
+    pearson = F.covar_samp(first, second) / (deviations[0] * deviations[1])
+    return F.when((F.count(second) >= MIN_OUTCOME_PAIRS) & varies, pearson)

@@ -1,0 +1,81 @@
+"""Exponential means from running sums, which Spark evaluates with constant work per row.
+
+The value k rows back weighs r^k, with r = (span - 1) / (span + 1), and the weighted sum is divided
+by the sum of the weights used. With g = 1 / r, the mean on row n is the value itself, less what
+remains of its past changes::
+
+    x[n] - sum over k <= n of (x[k] - x[k-1]) * (g^(k-1) - 1) / (g^n - 1)
+
+That is a running sum, and it keeps a constant series exact. The powers of g would overflow, so they
+start again in blocks of rows, and each block takes over the rescaled sum of the block before it.
+"""
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskgauge.functions.series import PER_SYMBOL, Series
+
+# Over a block, weights may grow by at most the first factor. They must grow by at least the second,
+# so that all blocks but the previous one are negligible.
+_MOST_GROWTH = 1e150
+_LEAST_GROWTH = 1e30
+
+
+def with_exponential_means(
+    rows: DataFrame,
+    value: str,
+    spans: Mapping[str, float],
+    series: Series = PER_SYMBOL,
+    position: Column | None = None,
+    known: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add one exponential mean of the non-null column ``value`` per name and span in ``spans``.
+
+    To carry on from the middle of a series, give each row's ``position`` in the whole series, from
+    1, and in ``known`` the column that holds each mean on the first of the rows at hand.
+    """
+    if min(spans.values()) <= 1:
+        raise ValueError("a span must be greater than 1")
+    growths = {name: (span + 1) / (span - 1) for name, span in spans.items()}
+    block_rows = int(math.log(_MOST_GROWTH, max(growths.values())))
+    slower = {name: spans[name] for name, g in growths.items() if g**block_rows < _LEAST_GROWTH}
+
+    current = F.col(value)
+    numbered = rows.withColumns(
+        {
+            "_index": (series.position() if position is None else position) - 1,
+            "_change": current - series.previous(current),
+        }
+    )
+    index = F.col("_index")
+    placed = numbered.withColumns(
+        {"_block": (index / block_rows).cast("int"), "_place": index % block_rows}
+    )
+
+    block = Series((*series.keys, "_block"), series.order)
+    place = F.col("_place")
+    ends_block = place == block_rows - 1
+    # The formula's 1, which is negligible on the scale of every block but the first.
+    one = (F.col("_block") == 0).cast("double")
+    sums, means = {}, {}
+    for name, growth in growths.items():
+        if name in slower:
+            continue
+        power = F.exp(place * math.log(growth))
+        weight_so_far = power * growth - one
+        term = F.col("_change") * (power - one)
+        first_term = (current - F.col(known[name])) * weight_so_far if known else F.lit(None)
+        sums[name] = block.running(F.sum(F.coalesce(term, first_term, F.lit(0.0))))
+
+        own_sum = F.col(name)
+        carried = F.coalesce(series.last_before(F.when(ends_block, own_sum)), F.lit(0.0))
+        means[name] = current - (own_sum + carried * growth**-block_rows) / weight_so_far
+
+    smoothed = placed.withColumns(sums).withColumns(means)
+    smoothed = smoothed.drop("_index", "_change", "_block", "_place")
+    if slower:
+        return with_exponential_means(smoothed, value, slower, series, position, known)
+    return smoothed

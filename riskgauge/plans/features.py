@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import DAY_KEY, INDICATORS
+from riskgauge.functions.scalars import clock_time
 from riskgauge.jobs import market
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import indicators
-from riskgauge.operators.rows import derive_in_steps, first_rows
+from riskgauge.operators.rows import first_rows
 from riskgauge.plans.bars import AS_OF, bars_clean, restore_raw_folder
 from riskgauge.runtime import scratch_folder
 from riskgauge.sources.saved import overwrite_table
@@ -18,25 +19,25 @@ from riskgauge.streaming.bars import FeatureStream
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns and 21-day realised volatility."""
-    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.REALIZED_VOLATILITY)
+    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "returns", "rv_21")
 
 
 def ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close's exponential means over spans 12 and 26, and their difference."""
-    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.EMA_SIGNAL)
+    bars = indicators.with_trend_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "ema12", "ema26", "ema_signal")
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's volume is against the last 20 days."""
-    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.VOLUME_ZSCORE)
+    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "volume", "volume_z")
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true range, its 14-day mean, and that mean relative to the price."""
-    bars = derive_in_steps(bars_clean(spark, data_dir), indicators.AVERAGE_TRUE_RANGE)
+    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "true_range", "atr", "atr_norm")
 
 
@@ -93,7 +94,7 @@ def features_weekly_refresh(
     """The feature rows that the downloads from ``since`` on can change, after merging them in."""
     landed = read_table(spark, data_dir, "daily_bars")
     store = FeatureStore(spark, scratch_folder(spark, "features"))
-    store.fill(landed.where(f"fetched_at < TIMESTAMP_NTZ '{since}'"))
+    store.fill(landed.where(landed.fetched_at < clock_time(since)))
     return store.refresh(landed, since).select(*DAY_KEY, "refresh_from", *INDICATORS)
 
 

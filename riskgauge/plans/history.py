@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import DAY_KEY, PROBABILITIES
 from riskgauge.jobs.history import RiskHistory
-from riskgauge.operators import backtest, evaluation, history
+from riskgauge.operators import backtest, evaluation, history, reports
 from riskgauge.operators.folds import collect_folds
 from riskgauge.plans.features import market_features
 from riskgauge.plans.news import kept_headlines
@@ -48,7 +48,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the recorded predictions, with accuracy and averages."""
-    return evaluation.classification_report(_judged_days(spark, data_dir))
+    return evaluation.classification_report(confusion_matrix(spark, data_dir))
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def crisis_peak_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved summary per instrument: data span, cut points, news coverage and verdict."""
     features, news = market_features(spark, data_dir), kept_headlines(spark, data_dir)
-    report = history.run_report(features, news, latest_verdict(spark, data_dir))
+    summaries = reports.instrument_summaries(features, news)
+    report = reports.run_report(summaries, latest_verdict(spark, data_dir))
     return overwrite_table(report, scratch_folder(spark, "report"))
 
 

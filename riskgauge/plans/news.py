@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.jobs.news import ingest_responses
 from riskgauge.operators import headlines, responses, search
@@ -45,10 +46,13 @@ def latest_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered headline that has a date and a text, copies of a text included."""
     usable = headlines.usable_headlines(read_table(spark, data_dir, "headlines"))
-    return usable.select("headline_id", "news_date", "headline", "source_name", "sector_tag").distinct()
+    delivered = usable.select("headline_id", "news_date", "headline", "source_name", "sector_tag")
+    return delivered.distinct()
 
 
-def kept_headlines(spark: SparkSession, data_dir: str, *columns: str, **figures: str) -> DataFrame:
+def kept_headlines(
+    spark: SparkSession, data_dir: str, *columns: str, **figures: Column
+) -> DataFrame:
     """The feed's distinct texts with their dates and the chosen columns and figures."""
     return headlines.dedup_headlines(read_table(spark, data_dir, "headlines"), columns, **figures)
 
@@ -56,7 +60,8 @@ def kept_headlines(spark: SparkSession, data_dir: str, *columns: str, **figures:
 def dedup_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable text of the feed; the earliest query keeps the tag."""
     origin = ("source_name", "sector_tag", "query_rank")
-    kept = kept_headlines(spark, data_dir, "headline_id", *origin, copies="count(DISTINCT headline_id)")
+    copies = F.count_distinct("headline_id")
+    kept = kept_headlines(spark, data_dir, "headline_id", *origin, copies=copies)
     return kept.select("headline_id", "news_date", "headline", *origin, "copies")
 
 

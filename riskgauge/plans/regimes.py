@@ -8,7 +8,6 @@ from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators import folds, frames, labels
 from riskgauge.operators.backtest import within_windows
 from riskgauge.operators.indicators import CHARTED
-from riskgauge.operators.rows import derive, summarize
 from riskgauge.plans.features import market_features
 from riskgauge.plans.sentiment import sentiment_signals
 from riskgauge.runtime import materialize
@@ -32,8 +31,8 @@ def approx_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day's risk class by its instrument's own volatility history."""
-    name = f"{risk_name('risk_label')} AS risk_name"
-    return labelled_features(spark, data_dir).selectExpr(*DAY_KEY, "rv_21", "risk_label", name)
+    name = risk_name("risk_label").alias("risk_name")
+    return labelled_features(spark, data_dir).select(*DAY_KEY, "rv_21", "risk_label", name)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,27 +75,31 @@ def sentiment_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and sizes of five expanding folds over the training frame."""
-    days = frames.lag_features(market_features(spark, data_dir), ["rv_21"])
-    return folds.walk_forward_folds(days)
+    return folds.walk_forward_folds(_frame_days(spark, data_dir))
 
 
 def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights for the five validation fits and the final fit."""
-    counts = summarize(training_frame(spark, data_dir), ["trade_date", "risk_label"], n="count(*)")
+    counts = _frame_days(spark, data_dir).groupBy("trade_date", "risk_label").count()
     days = materialize(counts, "label-counts")
-    return folds.class_weights(days, folds.collect_folds(days, weight="n"), weight="n")
+    return folds.class_weights(days, folds.collect_folds(days, weight="count"), weight="count")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features standardised per instrument by the days before the last fold, so they can be pooled."""
+    """Features standardised per instrument by the days before the last fold, for pooling."""
     frame = materialize(training_frame(spark, data_dir), "frame")
-    marked = derive(frame, is_training=folds.collect_folds(frame)[-1].training)
-    scaled = frames.standardize(marked, MARKET_FEATURES, fitted_on="is_training", suffix="_scaled")
+    marked = frame.withColumn("is_training", folds.collect_folds(frame)[-1].training)
+    scaled = frames.standardize(marked, MARKET_FEATURES, marked.is_training, suffix="_scaled")
     return scaled.drop(*MARKET_FEATURES, "risk_label")
 
 
 def past_only_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation day's label by earlier days only, next to its whole-history label."""
     days = risk_labels(spark, data_dir).drop("risk_name")
-    labelled = materialize(derive(days, row_no=PER_SYMBOL.position()), "labels")
-    return folds.past_only_labels(labelled, folds.collect_folds(labelled.where("row_no > 1")))
+    labelled = materialize(days.withColumn("in_frame", PER_SYMBOL.position() > 1), "labels")
+    return folds.past_only_labels(labelled, folds.collect_folds(labelled.where("in_frame")))
+
+
+def _frame_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training frame's days and labels, without the cost of computing its trend feature."""
+    return frames.training_frame(market_features(spark, data_dir), ["atr_norm"])

@@ -1,18 +1,19 @@
 """Queries that score headlines and turn the scores into daily signals."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.jobs import news
 from riskgauge.models.network import NetworkModel
-from riskgauge.models.tone import ToneModel, VocabularyModel, score_headlines
+from riskgauge.models.tone import TONE_PROBABILITIES, ToneModel, VocabularyModel, score_headlines
 from riskgauge.operators import sentiment
-from riskgauge.operators.rows import derive
 from riskgauge.plans.features import market_features
 from riskgauge.plans.news import kept_headlines
 from riskgauge.runtime import scratch_folder
 from riskgauge.sources.landing import deliveries, land, read_landing
+from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.news import DailySentimentStream, SentimentHistory
 
@@ -23,7 +24,9 @@ def supplied_tone_model(spark: SparkSession, data_dir: str) -> VocabularyModel:
     return VocabularyModel.from_tables(vocab, classes)
 
 
-def headline_scores(spark: SparkSession, data_dir: str, model: ToneModel | None = None) -> DataFrame:
+def headline_scores(
+    spark: SparkSession, data_dir: str, model: ToneModel | None = None
+) -> DataFrame:
     """Positive minus negative probability of every distinct headline, by any three-class model."""
     texts = kept_headlines(spark, data_dir, "headline_id")
     return score_headlines(texts, model or supplied_tone_model(spark, data_dir)).select(
@@ -39,7 +42,7 @@ def pretrained_headline_scores(spark: SparkSession, data_dir: str, model_dir: st
 def geopolitical_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct headline's score before and after weighting, to trace a signal to its news."""
     scored = _scores_with_category(spark, data_dir, "headline_id")
-    weighted = sentiment.weight_geopolitical(derive(scored, raw_score="sentiment_score"))
+    weighted = sentiment.weight_geopolitical(scored.withColumn("raw_score", scored.sentiment_score))
     return weighted.select("headline_id", "news_date", "category", "raw_score", "sentiment_score")
 
 
@@ -54,6 +57,13 @@ def sentiment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_signals(_scores_with_category(spark, data_dir))
 
 
+def save_sentiment_signals(spark: SparkSession, data_dir: str) -> str:
+    """Save the news signals in a new folder, for the jobs that start from them; return its path."""
+    folder = scratch_folder(spark, "signals")
+    overwrite_table(sentiment_signals(spark, data_dir), folder)
+    return folder
+
+
 def signal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and mean of each news signal, as a check on a sentiment run."""
     return sentiment.signal_ranges(sentiment_signals(spark, data_dir))
@@ -91,7 +101,8 @@ def sentiment_history_upsert(spark: SparkSession, data_dir: str, batches: int =
 def sentiment_signals_job(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The saved news signals after the daily job has worked off all runs, in several batches."""
     landing_dir, history_dir = scratch_folder(spark, "landing"), scratch_folder(spark, "signals")
-    for delivery in deliveries(read_table(spark, data_dir, "news_responses"), "fetched_at", batches):
+    responses = read_table(spark, data_dir, "news_responses")
+    for delivery in deliveries(responses, "fetched_at", batches):
         land(delivery, landing_dir)
     landed_files = len(read_landing(spark, landing_dir, "news_responses").inputFiles())
     return news.update_sentiment_signals(
@@ -100,7 +111,7 @@ def sentiment_signals_job(spark: SparkSession, data_dir: str, batches: int = 2)
         supplied_tone_model(spark, data_dir),
         read_table(spark, data_dir, "news_queries"),
         file_format="parquet",
-        files_per_batch=max(landed_files // batches, 1),
+        files_per_batch=math.ceil(landed_files / batches),
     )
 
 
@@ -124,8 +135,9 @@ def headline_tone_classifier(
     """Headlines from ``cutoff`` on, scored by a model learned from earlier readers' labels."""
     feed = read_table(spark, data_dir, "headlines")
     scored = news.train_tone_classifier(feed, cutoff, scratch_folder(spark, "tone-model"))
-    tones = ("p_negative", "p_neutral", "p_positive")
-    return scored.select("headline_id", "tone_label", "predicted_tone", *tones, "sentiment_score")
+    return scored.select(
+        "headline_id", "tone_label", "predicted_tone", *TONE_PROBABILITIES, "sentiment_score"
+    )
 
 
 def _scores_with_category(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

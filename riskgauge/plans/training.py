@@ -17,12 +17,13 @@ from riskgauge.models.scoring import loss_curve, predict
 from riskgauge.models.training import fit_model
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.backtest import window_lead_times
-from riskgauge.operators.evaluation import ACCURACY, validation_summary
+from riskgauge.operators.evaluation import accuracy, validation_summary
 from riskgauge.operators.folds import collect_folds
 from riskgauge.plans.features import save_market_features
 from riskgauge.plans.regimes import sentiment_training_frame, training_frame
-from riskgauge.plans.verdicts import prepare_daily_run
-from riskgauge.runtime import materialize, scratch_folder
+from riskgauge.plans.sentiment import save_sentiment_signals
+from riskgauge.plans.verdicts import import_risk_log
+from riskgauge.runtime import materialize, scratch_folder, side_by_side
 from riskgauge.sources.tables import read_table
 
 TRIAL = BoostingSettings(rounds=5)
@@ -38,7 +39,7 @@ def train_risk_classifier(
     model_dir = scratch_folder(spark, "model")
     store.save_model(spark, fit_model(frame, MARKET_FEATURES, settings), model_dir)
     model = store.load_model(spark, model_dir)
-    return predict(frame, model).selectExpr(*_SCORED_DAY, f"{model.settings.rounds} AS rounds")
+    return predict(frame, model).select(*_SCORED_DAY, F.lit(model.settings.rounds).alias("rounds"))
 
 
 def walk_forward_cv(
@@ -52,7 +53,7 @@ def walk_forward_cv(
 def walk_forward_lead_time(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
-    """Lead times in every crisis period, from predictions by models that had not seen their days."""
+    """Lead times in every crisis period, by models that had not seen the days they predict."""
     frame = materialize(training_frame(spark, data_dir), "frame")
     unseen, _ = studies.predict_out_of_fold(frame, MARKET_FEATURES, settings)
     return window_lead_times(unseen, read_table(spark, data_dir, "crisis_windows"), symbols=frame)
@@ -67,22 +68,29 @@ def boosting_loss_curve(
     return loss_curve(frame, fit_model(frame.where(training), MARKET_FEATURES, settings), training)
 
 
-def fit_or_load(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
+def fit_or_load(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+) -> DataFrame:
     """The life of a model folder: a first run, a repeat, a run that adds news, and a forced one."""
     frame = materialize(sentiment_training_frame(spark, data_dir), "frame")
     model_dir = scratch_folder(spark, "model")
-    runs = [(MARKET_FEATURES, False), (MARKET_FEATURES, False), (ALL_FEATURES, False), (ALL_FEATURES, True)]
+    runs = [
+        (MARKET_FEATURES, False),
+        (MARKET_FEATURES, False),
+        (ALL_FEATURES, False),
+        (ALL_FEATURES, True),
+    ]
     reports = []
     for run_no, (features, retrain) in enumerate(runs, 1):
         choice = store.fit_or_load(frame, features, model_dir, settings, retrain)
-        report = predict(frame, choice.model).selectExpr(
-            f"{run_no} AS run_no",
-            f"{len(features)} AS feature_count",
-            f"'{choice.reason}' AS reason",
-            f"{choice.trained} AS trained",
-            "count(*) AS scored_rows",
-            f"{ACCURACY} AS accuracy",
-            "avg(p_high) AS mean_p_high",
+        report = predict(frame, choice.model).agg(
+            F.lit(run_no).alias("run_no"),
+            F.lit(len(features)).alias("feature_count"),
+            F.lit(choice.reason).alias("reason"),
+            F.lit(choice.trained).alias("trained"),
+            F.count("*").alias("scored_rows"),
+            accuracy(),
+            F.avg("p_high").alias("mean_p_high"),
         )
         reports.append(report)
     return reduce(DataFrame.union, reports)
@@ -92,10 +100,10 @@ def sentiment_ablation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
     """The same unseen days predicted with and without news, to show whether news helps."""
-    frame, results_dir = sentiment_training_frame(spark, data_dir), scratch_folder(spark, "ablation")
-    return studies.compare_with_and_without_news(frame, results_dir, settings).select(
-        *DAY_KEY, "risk_label", "market_prediction", "full_prediction", "market_p_high", "full_p_high"
-    )
+    frame = sentiment_training_frame(spark, data_dir)
+    scored = studies.compare_with_and_without_news(frame, scratch_folder(spark, "study"), settings)
+    outputs = ("market_prediction", "full_prediction", "market_p_high", "full_p_high")
+    return scored.select(*DAY_KEY, "risk_label", *outputs)
 
 
 def per_symbol_models(
@@ -111,7 +119,8 @@ def trained_model_attributions(
 ) -> DataFrame:
     """Each feature's share in every day's High-risk score of a freshly fitted model."""
     folders = scratch_folder(spark, "model"), scratch_folder(spark, "results")
-    explained = studies.fit_and_explain(training_frame(spark, data_dir), *folders, settings=settings)
+    frame = training_frame(spark, data_dir)
+    explained = studies.fit_and_explain(frame, *folders, settings=settings)
     shares = (f"shapley_{name}" for name in MARKET_FEATURES)
     return explained.select(*DAY_KEY, "risk_label", "margin", "base_value", *shares)
 
@@ -138,13 +147,18 @@ def daily_risk_job(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
     """Today's explained and recorded verdicts from a first daily run, which fits its model."""
-    features_path, signals_path, results_dir = prepare_daily_run(spark, data_dir)
+    features_path, signals_path, results_dir = side_by_side(
+        spark,
+        lambda: save_market_features(spark, data_dir),
+        lambda: save_sentiment_signals(spark, data_dir),
+        lambda: import_risk_log(spark, data_dir),
+    )
     model_dir = scratch_folder(spark, "model")
     run = run_daily_risk(
         spark, features_path, signals_path, model_dir, results_dir, settings=settings
     )
-    accuracy = F.lit(run.train_accuracy).cast("double")
-    return run.verdicts.drop("top_shapley", "replaced").withColumn("train_accuracy", accuracy)
+    verdicts = run.verdicts.drop("top_shapley", "replaced")
+    return verdicts.withColumn("train_accuracy", F.lit(run.train_accuracy).cast("double"))
 
 
 def crisis_study_job(

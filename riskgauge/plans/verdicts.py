@@ -1,20 +1,20 @@
 """Queries that apply and explain the saved models in ``risk_trees``. Nothing is trained."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, PROBABILITIES
-from riskgauge.jobs.daily import backtest_model, run_daily_risk
+from riskgauge.jobs.daily import backtest_model, record_verdicts
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.models import shapley
-from riskgauge.models.scoring import predict, staged_losses
+from riskgauge.models.scoring import predict, staged_quality
 from riskgauge.models.store import model_from_trees, models_from_trees
 from riskgauge.models.trees import RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
-from riskgauge.plans.features import save_market_features
+from riskgauge.plans.features import market_features
 from riskgauge.plans.regimes import sentiment_training_frame
 from riskgauge.plans.sentiment import sentiment_signals
 from riskgauge.runtime import materialize, scratch_folder, side_by_side
-from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.bars import VerdictStream
 
@@ -56,61 +56,43 @@ def approx_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of every saved model after each of its boosting rounds."""
     models = models_from_trees(read_table(spark, data_dir, "risk_trees"))
-    return staged_losses(sentiment_training_frame(spark, data_dir), models).selectExpr(
-        "model_name",
-        "boost_round",
-        "row_count",
-        "try_divide(loss, row_count) AS logloss",
-        "try_divide(hits, row_count) AS accuracy",
-    )
+    return staged_quality(sentiment_training_frame(spark, data_dir), models)
 
 
-def crisis_backtest_job(spark: SparkSession, data_dir: str, period: Period = CRASH_2020) -> DataFrame:
+def crisis_backtest_job(
+    spark: SparkSession, data_dir: str, period: Period = CRASH_2020
+) -> DataFrame:
     """The saved result of how early the model warned each instrument in a crisis period."""
     frame, model = sentiment_training_frame(spark, data_dir), saved_model(spark, data_dir)
     return backtest_model(frame, model, scratch_folder(spark, "backtest"), period)
 
 
-def prepare_daily_run(spark: SparkSession, data_dir: str, news: bool = True) -> list[str | None]:
-    """Save what a daily run starts from; return the feature, signal and results folders.
-
-    The history in the results folder is that of the table ``risk_log``.
-    """
-
-    def save_signals() -> str:
-        folder = scratch_folder(spark, "signals")
-        overwrite_table(sentiment_signals(spark, data_dir), folder)
-        return folder
-
-    def import_history() -> str:
-        results_dir = scratch_folder(spark, "results")
-        RiskHistory(spark, results_dir).apply_log(read_table(spark, data_dir, "risk_log"))
-        return results_dir
-
-    return side_by_side(
-        spark,
-        lambda: save_market_features(spark, data_dir),
-        lambda: save_signals() if news else None,
-        import_history,
-    )
+def import_risk_log(spark: SparkSession, data_dir: str) -> str:
+    """Make a results folder whose history is that of the table ``risk_log``; return its path."""
+    results_dir = scratch_folder(spark, "results")
+    RiskHistory(spark, results_dir).apply_log(read_table(spark, data_dir, "risk_log"))
+    return results_dir
 
 
 def cached_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's explained and recorded verdict for every instrument, from the saved full model."""
-    features_path, signals_path, results_dir = prepare_daily_run(spark, data_dir)
-    model = saved_model(spark, data_dir)
-    run = run_daily_risk(spark, features_path, signals_path, model, results_dir)
-    return run.verdicts.drop("risk_label")
+    features, signals, model, results_dir = side_by_side(
+        spark,
+        lambda: market_features(spark, data_dir),
+        lambda: materialize(sentiment_signals(spark, data_dir), "signals"),
+        lambda: saved_model(spark, data_dir),
+        lambda: import_risk_log(spark, data_dir),
+    )
+    return record_verdicts(features, signals, model, results_dir).drop("risk_label")
 
 
 def market_only_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole risk history after a run without news has merged today's verdicts into it."""
-    features_path, _, results_dir = prepare_daily_run(spark, data_dir, news=False)
-    model = saved_model(spark, data_dir, MARKET_MODEL)
-    run = run_daily_risk(spark, features_path, None, model, results_dir, no_sentiment=True)
-    return run.history.selectExpr(
-        *DAY_KEY, "prediction", *PROBABILITIES, "entry_id IS NULL AS is_new"
-    )
+    model, results_dir = saved_model(spark, data_dir, MARKET_MODEL), import_risk_log(spark, data_dir)
+    record_verdicts(market_features(spark, data_dir), None, model, results_dir)
+    is_new = F.isnull("entry_id").alias("is_new")
+    history = RiskHistory(spark, results_dir).records.read()
+    return history.select(*DAY_KEY, "prediction", *PROBABILITIES, is_new)
 
 
 def stream_risk_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from riskgauge.sources import files, formats
 
@@ -62,6 +64,13 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    columns = [list(column) for column in zip(*rows)] or [[] for _ in fields]
+    return spark.createDataFrame(pa.table(columns, fields.names), fields)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,9 +4,10 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgauge.runtime import small_table
 from riskgauge.sources import files
 
 # Spark skips files whose names begin with "." or "_", so those names get this prefix.
@@ -43,26 +44,25 @@ def read_bar_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Files are read whole, because each has a header of its own and its lines are numbered.
     """
-    scan = _scan(spark, raw_dir)
-    return scan.selectExpr(f"{_symbol('_metadata.file_name')} AS symbol", "value AS csv_text")
+    symbol = _symbol(F.col("_metadata.file_name"))
+    return _scan(spark, raw_dir).select(symbol, F.col("value").alias("csv_text"))
 
 
 def listed_symbols(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ``symbol`` of every raw file, including the empty ones that a scan passes over."""
-    names = [path.rpartition("/")[2] for path in _scan(spark, raw_dir).inputFiles()]
-    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    return listing.selectExpr(f"{_symbol('name')} AS symbol")
+    names = [(path.rpartition("/")[2],) for path in _scan(spark, raw_dir).inputFiles()]
+    return small_table(spark, names, "name string").select(_symbol(F.col("name")))
 
 
 def _scan(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
 
 
-def _symbol(name: str) -> str:
+def _symbol(name: Column) -> Column:
     # Spark reports names as parts of a URI, which adds a second layer of percent-encoding.
-    stem = f"regexp_replace({_percent_decode(name)}, r'^{_VISIBLE_PREFIX}(?=[._])|[.]csv$', '')"
-    return f"coalesce({_percent_decode(stem)}, {stem})"
+    stem = F.regexp_replace(_percent_decode(name), f"^{_VISIBLE_PREFIX}(?=[._])|[.]csv$", "")
+    return F.coalesce(_percent_decode(stem), stem).alias("symbol")
 
 
-def _percent_decode(text: str) -> str:
-    return f"try_url_decode(replace({text}, '+', '%2B'))"
+def _percent_decode(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riskgauge.columns import require_columns
 from riskgauge.runtime import concurrently
 from riskgauge.sources import files, formats
-from riskgauge.sources.versions import is_complete, started_versions, write_version
+from riskgauge.sources.versions import is_complete, next_version, started_versions, write_version
 
 
 def overwrite_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -17,8 +17,8 @@ def overwrite_table(rows: DataFrame, folder: str, file_format: str = "parquet")
     Readers see the earlier table until the new one is complete.
     """
     spark = rows.sparkSession
-    writer = formats.writer(rows, file_format)
-    version = write_version(spark, writer, folder, label=file_format)
+    version = next_version(spark, folder, label=file_format)
+    write_version(formats.writer(rows, file_format), version)
     return formats.reader(spark, file_format).schema(rows.schema).load(version.path)
 
 

@@ -34,9 +34,12 @@ def is_complete(spark: SparkSession, version: Version) -> bool:
     return files.exists(spark, files.child(version.path, _SUCCESS_MARKER))
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, folder: str, label: str) -> Version:
-    """Run ``writer`` into the next subfolder of a table folder."""
+def next_version(spark: SparkSession, folder: str, label: str) -> Version:
+    """Where the next write into a table folder goes."""
     number = 1 + max((version.number for version in started_versions(spark, folder)), default=0)
-    path = files.child(folder, f"v{number:08d}-{label}")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-    return Version(number, label, path)
+    return Version(number, label, files.child(folder, f"v{number:08d}-{label}"))
+
+
+def write_version(writer: DataFrameWriter, version: Version) -> None:
+    """Run ``writer`` into a version's subfolder, which must not exist yet."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)

@@ -3,26 +3,14 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import DAILY_FIGURES
+from riskgauge.functions.scalars import one_row_each, record
 from riskgauge.models.tone import ToneModel, score_headlines
+from riskgauge.operators import responses, sentiment
 from riskgauge.operators.headlines import usable_headlines
-from riskgauge.operators.responses import (
-    FAILED_SCHEMA,
-    PARSED_SCHEMA,
-    failed_responses,
-    first_copies,
-    flatten_articles,
-    parse_responses,
-)
-from riskgauge.operators.rows import derive, greatest_per_key, least_per_key, spread, summarize
-from riskgauge.operators.sentiment import (
-    DAILY_SCHEMA,
-    GEOPOLITICAL,
-    daily_sentiment,
-    weight_geopolitical,
-    with_category,
-)
+from riskgauge.operators.rows import greatest_per_key, least_per_key
 from riskgauge.runtime import side_by_side
 from riskgauge.streaming.base import IncrementalJob
 
@@ -35,38 +23,35 @@ SCORED_TEXT_SCHEMA = (
     " sentiment_score double"
 )
 RUN_SCHEMA = (
-    "run_id bigint, fetched_at timestamp_ntz, weighted_count bigint,"
-    f" days array<struct<{DAILY_SCHEMA}>>"
+    "run_id bigint, fetched_at timestamp_ntz, weighted bigint,"
+    f" days array<struct<{sentiment.DAILY_SCHEMA}>>"
 )
-HISTORY_SCHEMA = f"{DAILY_SCHEMA}, run_id bigint, run_count bigint"
 
 # Of the copies of a text in the feed, the first in this order decides its day.
 ARRIVAL_ORDER = ("landed_at", "query_rank", "headline_id")
 
 
 class _ResponseStream(IncrementalJob):
-    """Parses and stores each response once, however often it is delivered."""
+    """Parses and stores responses, and sets the failed ones aside."""
 
     source = "news_responses"
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self.responses = self._table("responses", PARSED_SCHEMA, ["response_id", "run_id"])
-        self.failed = self._table("failed_responses", FAILED_SCHEMA, ["response_id"])
+        self.responses = self._table("responses", responses.PARSED_SCHEMA, ["response_id"])
+        self.failed = self._table("failed_responses", responses.FAILED_SCHEMA, ["response_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.responses.lookup(batch.select("response_id")).select("response_id")
-        unseen = batch.join(seen, "response_id", "left_anti")
-        parsed = self.responses.upsert(parse_responses(unseen), batch_id)
+        parsed = self.responses.upsert(responses.parse_responses(batch), batch_id)
         side_by_side(
             self.spark,
-            lambda: self.failed.upsert(failed_responses(parsed), batch_id),
+            lambda: self.failed.upsert(responses.failed_responses(parsed), batch_id),
             lambda: self._absorb(parsed, batch_id),
         )
 
     @abstractmethod
     def _absorb(self, parsed: DataFrame, batch_id: int) -> None:
-        """Update the result with responses that have not been seen before."""
+        """Update the result with a batch of parsed responses."""
 
 
 class HeadlineStream(_ResponseStream):
@@ -74,62 +59,78 @@ class HeadlineStream(_ResponseStream):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self.headlines = self._table("headlines", HEADLINE_SCHEMA, ["headline"])
+        self.headlines = self._table(
+            "headlines",
+            HEADLINE_SCHEMA,
+            ["headline"],
+            # Inverting the bits reverses the order of integers, so the first copy is the greatest.
+            precedence=[F.bitwise_not(name) for name in responses.COPY_ORDER],
+            summed=["sightings"],
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Sightings are added up, so a response that is delivered again must not count again.
+        seen = self.responses.written(batch.select("response_id")).select("response_id")
+        super().apply(batch.join(seen, "response_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.headlines.read().drop("query_rank")
 
     def _absorb(self, parsed: DataFrame, batch_id: int) -> None:
-        sighted = derive(flatten_articles(parsed).drop("run_id"), sightings="1L")
-        copies = sighted.unionByName(self.headlines.lookup(sighted.select("headline")))
-        self.headlines.upsert(first_copies(copies, sightings="sum(sightings)"), batch_id)
+        articles = responses.flatten_articles(parsed).drop("run_id")
+        self.headlines.upsert(responses.first_copies(articles, sightings=F.count("*")), batch_id)
 
 
 class SentimentHistory(_ResponseStream):
     """Accumulates daily sentiment over news runs that overlap; the newest run has a day's figures.
 
-    Every run's own figures are stored, so runs may land in any order and in pieces. Geopolitical
-    headlines are weighted if ``queries`` gives the categories.
+    The history stores every run's own daily figures, so runs may land in any order and in pieces.
+    Geopolitical headlines are weighted if ``queries`` gives the categories.
     """
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, model: ToneModel, queries: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        model: ToneModel,
+        queries: DataFrame | None = None,
     ):
         super().__init__(spark, state_dir)
         self.model, self.queries = model, queries
-        self.runs = self._table("runs", RUN_SCHEMA, ["run_id"])
-        self.days = self._table("sentiment_history", HISTORY_SCHEMA, ["news_date"])
+        self.runs = self._table("sentiment_history", RUN_SCHEMA, ["run_id"])
 
     def result(self) -> DataFrame:
-        return self.days.read().select("news_date", "run_id", *DAILY_FIGURES, "run_count")
+        figures = self.runs.read().select("run_id", "fetched_at", F.inline("days"))
+        newest = greatest_per_key(
+            figures, ["news_date"], ["fetched_at", "run_id"], run_count=F.count("*")
+        )
+        return newest.select("news_date", "run_id", *DAILY_FIGURES, "run_count")
 
     def _absorb(self, parsed: DataFrame, batch_id: int) -> None:
-        self.runs.upsert(self._figures(self.responses.lookup(parsed.select("run_id"))), batch_id)
-        figures = self.runs.read().selectExpr("run_id", "fetched_at", "inline(days)")
-        order = ["fetched_at", "run_id"]
-        newest = greatest_per_key(figures, ["news_date"], order, run_count="count(*)")
-        self.days.replace(lambda every_day: every_day, newest, batch_id)
-
-    def _figures(self, responses: DataFrame) -> DataFrame:
-        """One row per run, computed from all of its responses."""
-        kept = first_copies(flatten_articles(responses), within=["run_id"])
+        whole_runs = self.responses.written(parsed.select("run_id"))
+        ended = whole_runs.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
+        self.runs.upsert(ended.join(self._daily_figures(whole_runs), "run_id", "left"), batch_id)
+
+    def _daily_figures(self, parsed: DataFrame) -> DataFrame:
+        """Per run, its figures with one entry per date, and how many headlines were weighted."""
+        kept = responses.first_copies(responses.flatten_articles(parsed), within=["run_id"])
         texts = kept.select("headline", "run_id", "news_date", "sector_tag")
-        scored, weighted = score_headlines(texts, self.model), "false"
+        scored, is_weighted = score_headlines(texts, self.model), F.lit(False)
         if self.queries is not None:
-            scored = weight_geopolitical(with_category(scored, self.queries))
-            weighted = f"category = '{GEOPOLITICAL}'"
-        days = summarize(
-            daily_sentiment(scored, within=["run_id"], weighted=f"count_if({weighted})"),
-            ["run_id"],
-            weighted_count="sum(weighted)",
-            days=f"collect_list(struct(news_date, {', '.join(DAILY_FIGURES)}))",
+            scored = sentiment.weight_geopolitical(sentiment.with_category(scored, self.queries))
+            is_weighted = scored.category == sentiment.GEOPOLITICAL
+        return (
+            sentiment.daily_sentiment(scored, within=["run_id"], weighted=F.count_if(is_weighted))
+            .groupBy("run_id")
+            .agg(
+                F.sum("weighted").alias("weighted"),
+                F.collect_list(F.struct("news_date", *DAILY_FIGURES)).alias("days"),
+            )
         )
-        fetched = summarize(responses, ["run_id"], fetched_at="max(fetched_at)")
-        return fetched.join(days, "run_id", "left")
 
 
 class DailySentimentStream(IncrementalJob):
-    """Keeps daily sentiment over the headline feed; each text counts once, on its first copy's day."""
+    """Keeps daily sentiment over the headline feed; a text counts once, on its first copy's day."""
 
     source = "headlines"
 
@@ -137,33 +138,36 @@ class DailySentimentStream(IncrementalJob):
         super().__init__(spark, state_dir)
         self.model = model
         self.texts = self._table("scored_texts", SCORED_TEXT_SCHEMA, ["headline", "news_date"])
-        self.days = self._table("daily_sentiment", DAILY_SCHEMA, ["news_date"])
+        self.days = self._table("daily_sentiment", sentiment.DAILY_SCHEMA, ["news_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revised = self.texts.upsert(self._changes(batch), batch_id).select("news_date").distinct()
-        figures = revised.join(daily_sentiment(self.texts.lookup(revised)), "news_date", "left")
-        self.days.upsert(derive(figures, removed="headline_count IS NULL"), batch_id)
+        revised = self.texts.upsert(self._changes(batch), batch_id).select("news_date")
+        figures = sentiment.daily_sentiment(self.texts.lookup(revised))
+        days = revised.distinct().join(figures, "news_date", "left")
+        self.days.upsert(days.withColumn("removed", F.isnull("headline_count")), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's copies that come first, scored, and the removal of those they displace."""
-        arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
-        copies = usable_headlines(batch).select("headline", "news_date", *ARRIVAL_ORDER)
-        held = self.texts.lookup(copies.select("headline")).selectExpr(
-            "headline", "news_date AS held_date", f"{arrival} AS held_arrival"
-        )
+        copy = F.struct(*ARRIVAL_ORDER, "news_date")
+        arrived = usable_headlines(batch).select("headline", copy.alias("new"))
+        # A stored copy is only ever replaced by an earlier one, so the earliest one written counts.
+        held = self.texts.written(arrived.select("headline")).select("headline", copy.alias("held"))
         firsts = (
-            least_per_key(copies, ["headline"], ARRIVAL_ORDER)
-            .join(held, "headline", "left")
-            .where(f"held_arrival IS NULL OR {arrival} < held_arrival")
-            .drop("held_arrival")
+            arrived.unionByName(held, allowMissingColumns=True)
+            .groupBy("headline")
+            .agg(F.min("new").alias("new"), F.min("held").alias("held"))
+            .where(F.isnull("held") | (F.col("new") < F.col("held")))
+            .select("headline", "new.*", F.col("held.news_date").alias("held_date"))
         )
-        records = [
-            {"news_date": "news_date", "removed": "false"},
-            {"news_date": "nullif(held_date, news_date)", "removed": "true"},
+        effects = [
+            record(news_date=F.col("news_date"), removed=F.lit(False)),
+            record(news_date=F.nullif("held_date", "news_date"), removed=F.lit(True)),
         ]
-        keep = ["headline", *ARRIVAL_ORDER, "sentiment_score"]
-        changes = spread(score_headlines(firsts, self.model), keep, records)
-        return changes.where("news_date IS NOT NULL")
+        return (
+            score_headlines(firsts, self.model)
+            .select("headline", *ARRIVAL_ORDER, "sentiment_score", one_row_each(effects))
+            .where(F.isnotnull("news_date"))
+        )

@@ -11,7 +11,7 @@ COUNT_SCHEMA = f"trade_date date, {', '.join(f'{name} bigint' for name in CLASS_
 
 
 class VerdictCountStream(IncrementalJob):
-    """Keeps the number of instruments per day and predicted class; a rerun recounts only its day."""
+    """Keeps the number of instruments per day and predicted class; a rerun recounts its day."""
 
     source = "risk_log"
 

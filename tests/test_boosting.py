@@ -8,12 +8,12 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES, PROBABILITIES
 from riskgauge.models import shapley, store, training
 from riskgauge.models.scoring import loss_curve, predict, predict_per_symbol
 from riskgauge.models.trees import BoostingSettings, Node, RiskModel, Tree
-from riskgauge.operators.rows import derive
 from riskgauge.plans import verdicts
 from riskgauge.plans.regimes import sentiment_training_frame
 from riskgauge.runtime import materialize
@@ -133,7 +133,7 @@ def test_bad_training_frames_are_refused(frame):
     with pytest.raises(ValueError, match="risk_label must be"):
         training.fit_model(frame.withColumn("risk_label", frame.risk_label + 1))
     with pytest.raises(ValueError, match="lack values of: volume_z"):
-        training.fit_model(derive(frame, volume_z="if(n = 9, NULL, volume_z)"))
+        training.fit_model(frame.withColumn("volume_z", F.when(frame.n != 9, frame.volume_z)))
     with pytest.raises(ValueError, match="news_impact"):
         training.fit_model(frame, ALL_FEATURES)
 
@@ -151,7 +151,7 @@ def test_a_value_on_a_threshold_goes_left_and_a_tie_to_the_lower_class(spark):
 
 
 def test_the_loss_curve_ends_at_the_models_own_losses(frame, model):
-    curve = tuples(loss_curve(frame, model, training="n < 2000"))
+    curve = tuples(loss_curve(frame, model, training=frame.n < 2000))
     scored = predict(frame, model).toPandas()
     loss = -np.log(scored.apply(lambda row: row[PROBABILITIES[int(row["risk_label"])]], axis=1))
     trained = scored["n"] < 2000

@@ -8,19 +8,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskgauge.columns import BAR_VALUES, INDICATORS
-from riskgauge.functions.moving import exponential_means, rolling_zscore
 from riskgauge.functions.series import Series
 from riskgauge.jobs.market import RAW_BAR_SCHEMA
 from riskgauge.operators.bars import trailing_years
 from riskgauge.operators.indicators import (
     FEATURE_SCHEMA,
-    VOLUME_ZSCORE,
     WARM_UP_ROWS,
     continue_features,
     market_features,
     trend_flags,
+    with_rolling_indicators,
 )
-from riskgauge.operators.rows import derive_in_steps
+from riskgauge.operators.smoothing import with_exponential_means
 from riskgauge.plans.bars import bars_history
 from tests.awkward_tables import random_walk, weekdays
 from tests.support import assert_same_rows, tuples
@@ -39,9 +38,14 @@ def rising_bars(length: int) -> list[list]:
     return [[DAYS[n], c, 1.02 * c, 0.98 * c, c, 1000.0 + 10 * n] for n, c in enumerate(closes)]
 
 
-def apply_steps(spark, values, steps) -> pd.DataFrame:
+def numbered(spark, values):
     rows = pd.DataFrame({"key": 1, "n": range(len(values)), "x": np.array(values, float)})
-    return derive_in_steps(spark.createDataFrame(rows), steps).orderBy("n").toPandas()
+    return spark.createDataFrame(rows)
+
+
+def smooth(spark, values, **spans) -> pd.DataFrame:
+    smoothed = with_exponential_means(numbered(spark, values), "x", spans, NUMBERED)
+    return smoothed.orderBy("n").toPandas()
 
 
 def test_first_feature_row_has_the_hand_computed_values(spark):
@@ -55,7 +59,7 @@ def test_a_series_within_its_warm_up_has_no_features(spark):
 
 
 def test_exponential_mean_divides_by_the_weights_used(spark):
-    result = apply_steps(spark, [1, 2, 3, 4], exponential_means("x", {"mean": 3}, NUMBERED))
+    result = smooth(spark, [1, 2, 3, 4], mean=3)
     assert list(result["mean"]) == pytest.approx([1, 1.666667, 2.428571, 3.266667], abs=1e-6)
     assert list(result.columns) == ["key", "n", "x", "mean"]
 
@@ -63,13 +67,13 @@ def test_exponential_mean_divides_by_the_weights_used(spark):
 def test_exponential_means_match_pandas_across_many_blocks(spark):
     values = 1e4 * np.exp(np.random.default_rng(1).normal(0, 0.02, 12_000).cumsum())
     spans = {"fast": 2, "medium": 12, "slow": 26, "slowest": 400}
-    result = apply_steps(spark, values, exponential_means("x", spans, NUMBERED))
+    result = smooth(spark, values, **spans)
     for name, span in spans.items():
         np.testing.assert_allclose(result[name], result["x"].ewm(span=span).mean(), rtol=1e-12)
 
 
 def test_exponential_mean_of_a_constant_is_exactly_that_constant(spark):
-    result = apply_steps(spark, [0.1] * 10_000, exponential_means("x", {"mean": 3}, NUMBERED))
+    result = smooth(spark, [0.1] * 10_000, mean=3)
     assert set(result["mean"]) == {0.1}
 
 
@@ -79,7 +83,8 @@ def test_exponential_mean_of_a_constant_is_exactly_that_constant(spark):
     rows=st.sampled_from([2, 7, 20]),
 )
 def test_rolling_zscore_equals_its_definition(spark, values, rows):
-    result = apply_steps(spark, values, rolling_zscore("z", "x", rows, NUMBERED))
+    scores = numbered(spark, values).withColumn("z", NUMBERED.rolling_zscore("x", rows))
+    result = scores.orderBy("n").toPandas()
     expected = [np.nan] * (rows - 1)
     for window in np.lib.stride_tricks.sliding_window_view(values, rows):
         spread = window.std(ddof=1)
@@ -91,7 +96,7 @@ def test_constant_volume_has_no_zscore_and_features_repeat_the_last_one(spark):
     bars = rising_bars(47)
     for bar in bars[22:]:
         bar[5] = 0.3
-    raw = tuples(derive_in_steps(bars_of(spark, bars), VOLUME_ZSCORE), "trade_date", "volume_z")
+    raw = tuples(with_rolling_indicators(bars_of(spark, bars)), "trade_date", "volume_z")
     filled = tuples(market_features(bars_of(spark, bars)), "trade_date", "volume_z")
     assert [z is None for _, z in raw] == [True] * 19 + [False] * 22 + [True] * 6
     assert {z for _, z in filled[-7:]} == {raw[40][1]}

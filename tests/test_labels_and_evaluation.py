@@ -61,8 +61,9 @@ def test_class_weights_balance_the_classes(spark):
 def test_report_and_matrix_of_a_small_case(spark):
     pairs = zip([0, 0, 1, 1, 2, 2], [0, 1, 1, 1, 0, 0])
     scored = spark.createDataFrame(pairs, "risk_label int, prediction int")
-    assert [n for *_, n in tuples(evaluation.confusion_matrix(scored))] == [1, 1, 0, 0, 2, 0, 2, 0, 0]
-    report = {line: rest for line, *rest in tuples(evaluation.classification_report(scored))}
+    matrix = evaluation.confusion_matrix(scored)
+    assert [n for *_, n in tuples(matrix)] == [1, 1, 0, 0, 2, 0, 2, 0, 0]
+    report = {line: rest for line, *rest in tuples(evaluation.classification_report(matrix))}
     assert report["Low Risk"] == pytest.approx([1 / 3, 0.5, 0.4, 2])
     assert report["High Risk"] == [0, 0, 0, 2]
     assert report["accuracy"] == [0.5, 0.5, 0.5, 6]

@@ -6,10 +6,10 @@ from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
 from riskgauge.sources.bar_files import listed_symbols, read_bar_files
-from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
 from riskgauge.sources.tables import read_table
+from riskgauge.sources.upserts import KeyedTable, SeriesTable
 from tests.awkward_tables import ODD_SYMBOLS
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -58,10 +58,28 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(table, rows, faili
     assert tuples(table.read()) == [("A", MONDAY, 2)]
 
 
-def test_replacing_a_scope_removes_what_is_left_of_it(table, rows):
-    table.upsert(rows(("A", MONDAY, 1), ("A", TUESDAY, 2), ("B", MONDAY, 3)))
-    table.replace(lambda stored: stored.where("symbol = 'A'"), rows(("A", TUESDAY, 0)))
-    assert tuples(table.read()) == [("A", TUESDAY, 0), ("B", MONDAY, 3)]
+def test_replacing_the_end_of_a_series_removes_what_is_left_of_it(spark, tmp_path):
+    schema = "symbol string, trade_date date, value int"
+    series = SeriesTable(spark, str(tmp_path), schema, writes_per_snapshot=3)
+
+    def replace(symbol: str, start: date, *rows: tuple) -> list[tuple]:
+        starts = spark.createDataFrame([(symbol, start)], ["symbol", "refresh_from"])
+        series.replace_from(starts, spark.createDataFrame(list(rows), schema))
+        return tuples(series.read())
+
+    a, b = ("A", TUESDAY, 0), ("B", MONDAY, 3)
+    series.overwrite(spark.createDataFrame([("A", MONDAY, 1), ("A", TUESDAY, 2), b], schema))
+    assert replace("A", MONDAY, a) == [a, b]
+    assert replace("B", TUESDAY, ("B", TUESDAY, 4)) == [a, b, ("B", TUESDAY, 4)]
+    assert replace("B", TUESDAY) == [a, b]
+
+
+def test_summed_columns_add_up_across_writes_and_snapshots(spark, tmp_path, rows):
+    merging = {"precedence": ["day"], "summed": ["value"], "writes_per_snapshot": 2}
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], **merging)
+    for batch_id, day in [(0, MONDAY), (1, TUESDAY), (2, MONDAY), (1, TUESDAY), (3, MONDAY)]:
+        table.upsert(rows(("A", day, 10**batch_id)), batch_id)
+    assert tuples(table.read()) == [("A", TUESDAY, 1111)]
 
 
 def test_snapshots_keep_the_rows_and_bound_what_is_read(table, rows):

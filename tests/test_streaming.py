@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from riskgauge.plans import features_sql, history_sql, news_sql, sentiment_sql, verdicts_sql
 from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.plans.verdicts import saved_model
-from riskgauge.sources.keyed import KeyedTable
 from riskgauge.sources.landing import deliveries, land
 from riskgauge.sources.tables import read_table
+from riskgauge.sources.upserts import AppendedTable
 from riskgauge.streaming.bars import VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream, SentimentHistory
 from riskgauge.streaming.predictions import VerdictCountStream
@@ -18,10 +18,10 @@ from tests.support import assert_same_rows, run_sql
 @pytest.fixture
 def mistreat(spark, awkward_dir, tmp_path, monkeypatch):
     """Feed a job its source newest part first, with rows delivered again and repeated crashes."""
-    upsert, crashed = KeyedTable.upsert, set()
+    append, crashed = AppendedTable.append, set()
 
     def crash_once_after_writing(table, rows, batch_id=None):
-        stored = upsert(table, rows, batch_id)
+        stored = append(table, rows, batch_id)
         if batch_id == 1 and table.folder not in crashed:
             crashed.add(table.folder)
             raise RuntimeError("simulated crash")
@@ -42,7 +42,7 @@ def mistreat(spark, awkward_dir, tmp_path, monkeypatch):
         assert len(crashed) > 1
         return job.result()
 
-    monkeypatch.setattr(KeyedTable, "upsert", crash_once_after_writing)
+    monkeypatch.setattr(AppendedTable, "append", crash_once_after_writing)
     return run
 
 
