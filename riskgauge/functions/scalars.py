@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskgauge.columns import PROBABILITIES, RISK_NAMES
+from riskgauge.functions.reuse import reusable
 
 SMALLEST_PROBABILITY = 1e-15
 
@@ -27,9 +28,10 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+@reusable
+def finite(name: str) -> Column:
+    """A column's value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return F.when(F.abs(name) < math.inf, F.col(name))
 
 
 def parse_number(text: Column) -> Column:
@@ -57,7 +59,8 @@ def risk_name(risk_class: Column | str) -> Column:
     return F.get(F.lit(list(RISK_NAMES)), risk_class)
 
 
-def softmax(logits: Sequence[str]) -> list[Column]:
+@reusable
+def softmax(logits: tuple[str, ...]) -> list[Column]:
     """One probability per logit. The greatest logit is subtracted first, so nothing overflows."""
     greatest = F.greatest(*logits)
     weights = [F.exp(F.col(logit) - greatest) for logit in logits]

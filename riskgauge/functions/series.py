@@ -2,11 +2,12 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskgauge.functions.reuse import reusable
+
 
 @dataclass(frozen=True)
 class Series:
@@ -20,22 +21,19 @@ class Series:
     keys: tuple[str, ...]
     order: str
 
-    @cached_property
-    def window(self) -> WindowSpec:
-        """The ordered series, without a frame."""
-        return Window.partitionBy(*self.keys).orderBy(self.order)
-
+    @reusable
     def position(self) -> Column:
         """The row's number within its series, from 1."""
-        return F.row_number().over(self.window)
+        return F.row_number().over(self._window())
 
-    def previous(self, value: Column | str, rows: int = 1) -> Column:
-        """The value ``rows`` rows earlier."""
-        return F.lag(value, rows).over(self.window)
+    @reusable
+    def previous(self, name: str, rows: int = 1) -> Column:
+        """A column's value ``rows`` rows earlier."""
+        return F.lag(name, rows).over(self._window())
 
-    def following(self, value: Column | str) -> Column:
-        """The value on the next row."""
-        return F.lead(value).over(self.window)
+    def following(self, name: str) -> Column:
+        """A column's value on the next row."""
+        return F.lead(name).over(self._window())
 
     def whole(self, aggregate: Column) -> Column:
         """An aggregate over all rows of the series, repeated on each of them."""
@@ -43,13 +41,14 @@ class Series:
 
     def running(self, aggregate: Column, through: int = Window.currentRow) -> Column:
         """An aggregate from the first row up to the one at the offset ``through`` from this one."""
-        return aggregate.over(self.window.rowsBetween(Window.unboundedPreceding, through))
+        return aggregate.over(self._window().rowsBetween(Window.unboundedPreceding, through))
 
-    def last_known(self, value: Column | str) -> Column:
-        """The latest non-null value on this or an earlier row."""
-        return self.running(F.last(value, ignorenulls=True))
+    @reusable
+    def last_known(self, name: str) -> Column:
+        """A column's latest non-null value on this or an earlier row."""
+        return self.running(F.last(name, ignorenulls=True))
 
-    def last_before(self, value: Column | str) -> Column:
+    def last_before(self, value: Column) -> Column:
         """The latest non-null value on a strictly earlier row."""
         return self.running(F.last(value, ignorenulls=True), through=-1)
 
@@ -57,24 +56,28 @@ class Series:
         """The sum over the ``rows`` rows that end here; null unless all of them have a value."""
         return self._rolling(F.sum(_gaps_as_nan(value)), rows)
 
-    def rolling_mean(self, value: Column | str, rows: int) -> Column:
-        """The mean over the same rows as :meth:`rolling_sum`."""
-        return self.rolling_sum(value, rows) / rows
+    def rolling_mean(self, name: str, rows: int) -> Column:
+        """A column's mean over the same rows as :meth:`rolling_sum`."""
+        return self.rolling_sum(name, rows) / rows
 
-    def rolling_variance(self, value: Column | str, rows: int) -> Column:
-        """The sample variance over the same rows; exactly 0 if their values are equal."""
-        return self._rolling(F.var_samp(_gaps_as_nan(value)), rows)
+    def rolling_deviation(self, name: str, rows: int) -> Column:
+        """A column's sample deviation over the same rows; exactly 0 if its values are equal."""
+        return self._rolling(F.stddev_samp(_gaps_as_nan(name)), rows)
 
     def rolling_zscore(self, name: str, rows: int) -> Column:
         """A column's distance from its rolling mean, in sample deviations; null if constant."""
         distance = F.col(name) - self.rolling_mean(name, rows)
-        return F.try_divide(distance, F.sqrt(self.rolling_variance(name, rows)))
+        return F.try_divide(distance, self.rolling_deviation(name, rows))
 
     def _rolling(self, aggregate: Column, rows: int) -> Column:
         # Spark aggregates a sliding frame afresh for each row, so no rounding error carries over.
-        result = aggregate.over(self.window.rowsBetween(1 - rows, Window.currentRow))
+        result = aggregate.over(self._window().rowsBetween(1 - rows, Window.currentRow))
         return F.when(self.position() >= rows, F.nanvl(result, F.lit(None)))
 
+    @reusable
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.order)
+
 
 def _gaps_as_nan(value: Column | str) -> Column:
     """Aggregates skip nulls but pass NaN on, which is cheaper than counting a frame's values."""

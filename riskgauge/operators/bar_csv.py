@@ -45,7 +45,7 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
             "symbol",
             (F.col("lines_before") + 1).alias("line_no"),
             "trade_date",
-            *(finite(F.col(name)).alias(name) for name in BAR_VALUES),
+            *(finite(name).alias(name) for name in BAR_VALUES),
             "missing_columns",
             F.when(~has_bar, line).alias("unread_text"),
         )

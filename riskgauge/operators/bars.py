@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY
 from riskgauge.functions.scalars import finite, total
-from riskgauge.operators.rows import forward_fill, greatest_per_key, is_complete
+from riskgauge.operators.rows import forward_fill, greatest_per_key, only_finite
 
 # Of a day's versions, the greatest in this order counts.
 VERSION_ORDER = ("fetched_at", "bar_id")
@@ -48,12 +48,12 @@ def current_bars(
         dated = dated.where(F.col("symbol").isin(list(symbols)))
     versions = dated.select(*DAY_KEY, *VERSION_ORDER, *BAR_VALUES)
     latest = greatest_per_key(versions, DAY_KEY, VERSION_ORDER)
-    return latest.select(*DAY_KEY, *(finite(F.col(name)).alias(name) for name in BAR_VALUES))
+    return only_finite(latest, BAR_VALUES).drop(*VERSION_ORDER)
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Fill missing values forward and drop the bars that stay incomplete."""
-    return forward_fill(bars, BAR_VALUES).where(is_complete(BAR_VALUES))
+    return forward_fill(bars, BAR_VALUES).dropna(subset=BAR_VALUES)
 
 
 def clean_bars(landed: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def audit_landed_bars(landed: DataFrame) -> DataFrame:
     days = greatest_per_key(
         landed, DAY_KEY, VERSION_ORDER, landed=F.count("*"), versions=F.count_distinct("bar_id")
     )
-    dated, complete, versions = F.isnotnull("trade_date"), is_complete(BAR_VALUES), days.versions
-    unfilled = days.withColumns({name: F.when(dated, finite(F.col(name))) for name in BAR_VALUES})
     gaps = total(F.isnull(name).cast("int") for name in BAR_VALUES)
+    dated, complete, versions = F.isnotnull("trade_date"), gaps == 0, F.col("versions")
+    unfilled = days.withColumns({name: F.when(dated, finite(name)) for name in BAR_VALUES})
     return (
         forward_fill(unfilled.withColumn("gaps", gaps), BAR_VALUES)
         .groupBy("symbol")

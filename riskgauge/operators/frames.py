@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, NEWS_SIGNALS, require_columns
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.labels import with_risk_label
-from riskgauge.operators.rows import is_complete
 
 NEUTRAL_SENTIMENT = "sentiment_neg_prob"
 SMALLEST_DEVIATION = 1e-8
@@ -21,7 +20,7 @@ def lag_features(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     dropped. Columns in ``keep`` stay the day's own.
     """
     require_columns(rows, [*DAY_KEY, *names, *keep], "the feature table")
-    return _shift(rows, names).select(*DAY_KEY, *names, *keep).where(is_complete(names))
+    return _shift(rows, names).select(*DAY_KEY, *names, *keep).dropna(subset=list(names))
 
 
 def training_frame(
@@ -31,7 +30,7 @@ def training_frame(
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
     require_columns(features, [*DAY_KEY, *names, label_source], "the feature table")
     frame = with_risk_label(_shift(features, names)).select(*DAY_KEY, *names, "risk_label", *keep)
-    return frame.where(is_complete([*names, "risk_label"]))
+    return frame.dropna(subset=[*names, "risk_label"])
 
 
 def _shift(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, doubles
+from riskgauge.functions.reuse import reusable
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.bars import complete_bars
-from riskgauge.operators.rows import forward_fill, is_complete
+from riskgauge.operators.rows import forward_fill
 from riskgauge.operators.smoothing import with_exponential_means
 
 FEATURE_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES + INDICATORS)}"
@@ -48,30 +49,36 @@ def with_rolling_indicators(bars: DataFrame) -> DataFrame:
     * ``true_range`` is the day's range, stretched to reach the previous close. ``atr`` is its plain
       mean and ``atr_norm`` that mean relative to the close.
     """
-    high, low, returns = F.col("high_price"), F.col("low_price"), F.col("returns")
-    previous_close = F.col("_previous_close")
-    daily = {
-        "returns": F.try_divide("close_price", previous_close) - 1,
-        "true_range": F.greatest(
-            high - low, F.abs(high - previous_close), F.abs(low - previous_close)
-        ),
-    }
-    rolling = {
-        "rv_21": F.sqrt(PER_SYMBOL.rolling_sum(returns * returns, VOLATILITY_ROWS)),
-        "volume_z": PER_SYMBOL.rolling_zscore("volume", VOLUME_ROWS),
-        "atr": PER_SYMBOL.rolling_mean("true_range", RANGE_ROWS),
-    }
     return (
         bars.withColumn("_previous_close", PER_SYMBOL.previous("close_price"))
-        .withColumns(daily)
-        .withColumns(rolling)
+        .withColumns(_daily_moves())
+        .withColumns(_rolling_statistics())
         .withColumn("atr_norm", F.try_divide("atr", "close_price"))
         .drop("_previous_close")
     )
 
 
+@reusable
+def _daily_moves() -> dict[str, Column]:
+    high, low, previous = F.col("high_price"), F.col("low_price"), F.col("_previous_close")
+    return {
+        "returns": F.try_divide("close_price", previous) - 1,
+        "true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)),
+    }
+
+
+@reusable
+def _rolling_statistics() -> dict[str, Column]:
+    returns = F.col("returns")
+    return {
+        "rv_21": F.sqrt(PER_SYMBOL.rolling_sum(returns * returns, VOLATILITY_ROWS)),
+        "volume_z": PER_SYMBOL.rolling_zscore("volume", VOLUME_ROWS),
+        "atr": PER_SYMBOL.rolling_mean("true_range", RANGE_ROWS),
+    }
+
+
 def with_trend_indicators(
-    bars: DataFrame, position: Column | None = None, known: Mapping[str, str] | None = None
+    bars: DataFrame, position: str | None = None, known: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Add a fast and a slow exponential mean of the close, and their difference ``ema_signal``.
 
@@ -106,12 +113,12 @@ def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
     rolled = with_rolling_indicators(numbered).withColumns(
         {name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING}
     )
-    unfilled = with_trend_indicators(rolled, F.col("bar_no"), known)
+    unfilled = with_trend_indicators(rolled, "bar_no", known)
     return _fill_and_drop(unfilled).select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
 
 
 def _fill_and_drop(unfilled: DataFrame) -> DataFrame:
-    return forward_fill(unfilled, _MAY_BE_MISSING).where(is_complete(_MAY_BE_MISSING))
+    return forward_fill(unfilled, _MAY_BE_MISSING).dropna(subset=_MAY_BE_MISSING)
 
 
 def exploratory_signals(bars: DataFrame) -> DataFrame:
@@ -120,9 +127,9 @@ def exploratory_signals(bars: DataFrame) -> DataFrame:
     They are the deviation of 20 returns, the 10-row change of the close, the volume over its 20-row
     mean, the relative width of two-sigma Bollinger bands, and the distance from a slow mean.
     """
-    band_width = 4 * F.sqrt(PER_SYMBOL.rolling_variance("close_price", 20))
+    band_width = 4 * PER_SYMBOL.rolling_deviation("close_price", 20)
     signals = {
-        "volatility_20d": F.sqrt(PER_SYMBOL.rolling_variance("returns", 20)),
+        "volatility_20d": PER_SYMBOL.rolling_deviation("returns", 20),
         "momentum_10d": price_change(10),
         "volume_anomaly": F.try_divide("volume", PER_SYMBOL.rolling_mean("volume", 20)),
         "bb_width": F.try_divide(band_width, PER_SYMBOL.rolling_mean("close_price", 20)),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY, MARKET_FEATURES
+from riskgauge.functions.scalars import total
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.frames import join_news_days, with_news_signals
 from riskgauge.operators.labels import cut_points, named_cuts, regime
-from riskgauge.operators.rows import is_complete
 
 # News starts to help the model after about this many days of it.
 ENOUGH_NEWS_DAYS = 100
@@ -23,12 +23,14 @@ def instrument_summaries(features: DataFrame, news: DataFrame | None = None) ->
     else:
         news_days = news.select("news_date").distinct().withColumn("had_news", F.lit(True))
         days = join_news_days(features, news_days)
-    inputs = F.struct(F.col("trade_date").alias("feature_date"), *MARKET_FEATURES)
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
-    in_frame = is_complete([label_source, *(f"lagged.{name}" for name in MARKET_FEATURES)])
+    has_inputs = total(map(F.col, MARKET_FEATURES)).isNotNull()
+    inputs = F.struct(F.col("trade_date").alias("feature_date"), *MARKET_FEATURES)
+    in_frame = F.isnotnull("lagged") & F.isnotnull(label_source)
     frame_row = F.when(in_frame, F.struct("trade_date", label_source, "lagged"))
     return (
-        days.withColumn("lagged", PER_SYMBOL.previous(inputs))
+        days.withColumn("inputs", F.when(has_inputs, inputs))
+        .withColumn("lagged", PER_SYMBOL.previous("inputs"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("feature_rows"),

@@ -1,7 +1,6 @@
 """General row operations: one row per key, filling, previewing and profiling."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +51,9 @@ def forward_fill(rows: DataFrame, names: Sequence[str], series: Series = PER_SYM
     return rows.withColumns({name: series.last_known(name) for name in names})
 
 
-def is_complete(names: Sequence[str]) -> Column:
-    """Whether a row has a value in every named column."""
-    return reduce(lambda both, name: both & F.isnotnull(name), names, F.lit(True))
+def only_finite(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn NaN and infinite values of the named columns into nulls."""
+    return rows.withColumns({name: finite(name) for name in names})
 
 
 def first_rows(rows: DataFrame, count: int, series: Series = PER_SYMBOL) -> DataFrame:
@@ -77,7 +76,7 @@ def column_profile(rows: DataFrame, names: Sequence[str], keys: Sequence[str] =
         for name in names
     ]
     return (
-        rows.withColumns({name: finite(F.col(name).cast("double")) for name in names})
+        only_finite(rows, names)
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"), *figures)
         .unpivot([*keys, "row_count"], list(names), "column_name", "figures")

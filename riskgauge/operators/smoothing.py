@@ -7,21 +7,26 @@ remains of its past changes::
     x[n] - sum over k <= n of (x[k] - x[k-1]) * (g^(k-1) - 1) / (g^n - 1)
 
 That is a running sum, and it keeps a constant series exact. The powers of g would overflow, so they
-start again in blocks of rows, and each block takes over the rescaled sum of the block before it.
+start again in blocks of rows, which are long enough that only the previous block still matters.
+Two running sums take turns: while one serves a block, the other is cleared and then collects the
+same terms at the scale of the next block. A series of any length thus needs no sort of its own.
 """
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgauge.functions.reuse import reusable
 from riskgauge.functions.series import PER_SYMBOL, Series
 
-# Over a block, weights may grow by at most the first factor. They must grow by at least the second,
-# so that all blocks but the previous one are negligible.
-_MOST_GROWTH = 1e150
-_LEAST_GROWTH = 1e30
+# Weights grow by this factor over a block, which puts older blocks far below rounding error.
+_BLOCK_GROWTH = 1e30
+# A sum vanishes in the rounding when this is added to it, so taking it away again leaves exactly 0.
+_CLEARING_TERM = 1e300
+_CLEARING_ROWS = 2
 
 
 def with_exponential_means(
@@ -29,53 +34,57 @@ def with_exponential_means(
     value: str,
     spans: Mapping[str, float],
     series: Series = PER_SYMBOL,
-    position: Column | None = None,
+    position: str | None = None,
     known: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add one exponential mean of the non-null column ``value`` per name and span in ``spans``.
 
-    To carry on from the middle of a series, give each row's ``position`` in the whole series, from
-    1, and in ``known`` the column that holds each mean on the first of the rows at hand.
+    To carry on from the middle of a series, name the column with each row's ``position`` in the
+    whole series, from 1, and in ``known`` the one that holds each mean on the first row at hand.
     """
     if min(spans.values()) <= 1:
         raise ValueError("a span must be greater than 1")
-    growths = {name: (span + 1) / (span - 1) for name, span in spans.items()}
-    block_rows = int(math.log(_MOST_GROWTH, max(growths.values())))
-    slower = {name: spans[name] for name, g in growths.items() if g**block_rows < _LEAST_GROWTH}
-
-    current = F.col(value)
-    numbered = rows.withColumns(
-        {
-            "_index": (series.position() if position is None else position) - 1,
-            "_change": current - series.previous(current),
-        }
-    )
-    index = F.col("_index")
-    placed = numbered.withColumns(
-        {"_block": (index / block_rows).cast("int"), "_place": index % block_rows}
-    )
+    changes = {
+        "_index": (series.position() if position is None else F.col(position)) - 1,
+        "_change": F.col(value) - series.previous(value),
+    }
+    terms, means = {}, {}
+    for name, span in spans.items():
+        term = f"_{name}_term"
+        terms[term], means[name] = _formulas(value, span, series, term, known and known[name])
+    return rows.withColumns(changes).withColumns(terms).withColumns(means).drop(*changes, *terms)
+
+
+class _Formulas(NamedTuple):
+    """A row's term of the sum, and the mean in terms of a column that holds those terms."""
+
+    term: Column
+    mean: Column
 
-    block = Series((*series.keys, "_block"), series.order)
-    place = F.col("_place")
-    ends_block = place == block_rows - 1
+
+@reusable
+def _formulas(
+    value: str, span: float, series: Series, term_name: str, known: str | None
+) -> _Formulas:
+    growth = (span + 1) / (span - 1)
+    block_rows = math.ceil(math.log(_BLOCK_GROWTH, growth)) + _CLEARING_ROWS
+    current, index, term = F.col(value), F.col("_index"), F.col(term_name)
+    place, in_even_block = index % block_rows, index % (2 * block_rows) < block_rows
+
+    power = F.exp(place * math.log(growth))
     # The formula's 1, which is negligible on the scale of every block but the first.
-    one = (F.col("_block") == 0).cast("double")
-    sums, means = {}, {}
-    for name, growth in growths.items():
-        if name in slower:
-            continue
-        power = F.exp(place * math.log(growth))
-        weight_so_far = power * growth - one
-        term = F.col("_change") * (power - one)
-        first_term = (current - F.col(known[name])) * weight_so_far if known else F.lit(None)
-        sums[name] = block.running(F.sum(F.coalesce(term, first_term, F.lit(0.0))))
-
-        own_sum = F.col(name)
-        carried = F.coalesce(series.last_before(F.when(ends_block, own_sum)), F.lit(0.0))
-        means[name] = current - (own_sum + carried * growth**-block_rows) / weight_so_far
-
-    smoothed = placed.withColumns(sums).withColumns(means)
-    smoothed = smoothed.drop("_index", "_change", "_block", "_place")
-    if slower:
-        return with_exponential_means(smoothed, value, slower, series, position, known)
-    return smoothed
+    one = (index < block_rows).cast("double")
+    weight_so_far = power * growth - one
+    first_term = (current - F.col(known)) * weight_so_far if known else F.lit(None)
+
+    while_waiting = (
+        F.when(place == 0, _CLEARING_TERM)
+        .when(place == 1, -_CLEARING_TERM)
+        .otherwise(term * growth**-block_rows)
+    )
+    even_sum = series.running(F.sum(F.when(in_even_block, term).otherwise(while_waiting)))
+    odd_sum = series.running(F.sum(F.when(in_even_block, while_waiting).otherwise(term)))
+    return _Formulas(
+        term=F.coalesce(F.col("_change") * (power - one), first_term, F.lit(0.0)),
+        mean=current - F.when(in_even_block, even_sum).otherwise(odd_sum) / weight_so_far,
+    )
