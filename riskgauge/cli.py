@@ -4,11 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.jobs import market, news, studies
-from riskgauge.jobs.daily import run_daily_risk
+from riskgauge.jobs.daily import run_from_saved_tables
+from riskgauge.jobs.history import RiskHistory
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.models.network import NetworkModel
 from riskgauge.models.store import load_model, model_from_trees
@@ -17,6 +19,7 @@ from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
 from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.session import session_builder
+from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.bars import FeatureStream, VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream
@@ -31,6 +34,8 @@ _OPTIONS = {
     "raw": {"help": "folder of raw bar files, each named <symbol>.csv"},
     "landing": {"help": "folder in which new files arrive"},
     "output": {"help": "folder in which the job saves its tables"},
+    "results": {"help": "output folder of the daily runs"},
+    "name": {"metavar": "MODULE.QUERY", "help": "such as regimes.label_distribution"},
     "features": {"help": "saved feature table"},
     "signals": {"help": "saved table of news signals"},
     "model": {"help": "folder of the risk model"},
@@ -74,6 +79,11 @@ def market_signals(spark: SparkSession, args: Args) -> DataFrame:
     return market.explore_market_signals(_bars(spark, args), args.start, args.end, args.output)
 
 
+def chart_series(spark: SparkSession, args: Args) -> DataFrame:
+    """Save the price and indicator series of a feature table as CSV, ready to chart."""
+    return overwrite_table(market.chart_series(spark, args.features), args.output, "csv")
+
+
 def daily_sentiment(spark: SparkSession, args: Args) -> DataFrame:
     """Save the daily sentiment of all landed news responses."""
     return news.build_daily_sentiment(spark, args.landing, args.output, _tone_model(spark, args))
@@ -85,6 +95,17 @@ def sentiment_signals(spark: SparkSession, args: Args) -> DataFrame:
     return news.update_sentiment_signals(args.landing, args.output, model, queries)
 
 
+def backfill_signals(spark: SparkSession, args: Args) -> DataFrame:
+    """Save the five signals for the article archive's whole history."""
+    articles, queries = _table(spark, args, "articles"), _table(spark, args, "news_queries")
+    return news.backfill_signals(articles, queries, _tone_model(spark, args), args.output)
+
+
+def learn_tone(spark: SparkSession, args: Args) -> DataFrame:
+    """Learn and save a text model from readers' labels, and score the later headlines with it."""
+    return news.train_tone_classifier(_table(spark, args, "headlines"), args.end, args.output)
+
+
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Validate, fit, save and evaluate the risk classifier."""
     settings = BoostingSettings(rounds=args.rounds)
@@ -93,7 +114,7 @@ def train(spark: SparkSession, args: Args) -> DataFrame:
 
 def daily_risk(spark: SparkSession, args: Args) -> DataFrame:
     """Give, explain and record every instrument's verdict."""
-    run = run_daily_risk(
+    run = run_from_saved_tables(
         spark,
         args.features,
         args.signals,
@@ -107,6 +128,11 @@ def daily_risk(spark: SparkSession, args: Args) -> DataFrame:
     return run.verdicts
 
 
+def export_history(spark: SparkSession, args: Args) -> DataFrame:
+    """Save the risk history as CSV, with one record per instrument and day."""
+    return overwrite_table(RiskHistory(spark, args.results).records.read(), args.output, "csv")
+
+
 def crisis_study(spark: SparkSession, args: Args) -> DataFrame:
     """Fit, evaluate, explain and backtest over a historical date range."""
     landed, settings = _bars(spark, args), BoostingSettings(rounds=args.rounds)
@@ -120,13 +146,27 @@ def stream(spark: SparkSession, args: Args) -> DataFrame:
         job = VerdictStream(spark, args.output, model)
     elif args.table == "sentiment":
         job = DailySentimentStream(spark, args.output, _tone_model(spark, args))
+    elif args.table == "features":
+        job = FeatureStream(spark, args.output)
+    elif args.table == "headlines":
+        job = HeadlineStream(spark, args.output)
     else:
-        kinds = {"features": FeatureStream, "headlines": HeadlineStream, "counts": VerdictCountStream}
-        job = kinds[args.table](spark, args.output)
+        job = VerdictCountStream(spark, args.output)
     job.start(args.landing, args.format, every=args.every).awaitTermination()
     return job.result()
 
 
+def query(spark: SparkSession, args: Args) -> DataFrame:
+    """Run a ready-made query on the input tables, and save it as Parquet if given a folder."""
+    module, _, name = args.name.rpartition(".")
+    try:
+        run = getattr(import_module(f"{__package__}.plans.{module}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise SystemExit(f"there is no query called {args.name}") from None
+    result = run(spark, args.data)
+    return overwrite_table(result, args.output) if args.output else result
+
+
 _TONE = ("tone-network", "tone-model")
 _DAILY = ("no-sentiment", "retrain", "crisis-backtest", "crisis-period", "rounds")
 # Each command with its required and its optional options.
@@ -134,12 +174,17 @@ _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (market_features, ("data", "raw", "output"), ("as-of",)),
     (refresh_features, ("data", "features"), ("since",)),
     (market_signals, ("data", "start", "end", "output"), ()),
+    (chart_series, ("features", "output"), ()),
     (daily_sentiment, ("landing", "output"), ("data", *_TONE)),
     (sentiment_signals, ("data", "landing", "output"), _TONE),
+    (backfill_signals, ("data", "output"), _TONE),
+    (learn_tone, ("data", "end", "output"), ()),
     (train, ("features", "model", "output"), ("rounds",)),
     (daily_risk, ("features", "output"), ("signals", "model", "trees", "data", *_DAILY)),
+    (export_history, ("results", "output"), ()),
     (crisis_study, ("data", "start", "end", "output"), ("rounds",)),
     (stream, ("table", "landing", "output"), ("format", "every", "data", "model", "trees", *_TONE)),
+    (query, ("name", "data"), ("output",)),
 ]
 
 

@@ -13,14 +13,12 @@ same terms at the scale of the next block. A series of any length thus needs no
 """
 
 import math
-from collections.abc import Mapping
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskgauge.functions.reuse import reusable
-from riskgauge.functions.series import PER_SYMBOL, Series
+from riskgauge.functions.series import Series
 
 # Weights grow by this factor over a block, which puts older blocks far below rounding error.
 _BLOCK_GROWTH = 1e30
@@ -29,46 +27,21 @@ _CLEARING_TERM = 1e300
 _CLEARING_ROWS = 2
 
 
-def with_exponential_means(
-    rows: DataFrame,
-    value: str,
-    spans: Mapping[str, float],
-    series: Series = PER_SYMBOL,
-    position: str | None = None,
-    known: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add one exponential mean of the non-null column ``value`` per name and span in ``spans``.
-
-    To carry on from the middle of a series, name the column with each row's ``position`` in the
-    whole series, from 1, and in ``known`` the one that holds each mean on the first row at hand.
+@reusable
+def exponential_mean(
+    series: Series, span: float, value: str, previous: str, position: str, known: str | None = None
+) -> Column:
+    """The exponential mean of the non-null column ``value``.
+
+    Window functions cannot be nested, so the ``previous`` row's value and the row's ``position`` in
+    its series, from 1, must be columns already. To carry on from the middle of a series, let the
+    column ``known`` hold the mean on the first row at hand.
     """
-    if min(spans.values()) <= 1:
+    if span <= 1:
         raise ValueError("a span must be greater than 1")
-    changes = {
-        "_index": (series.position() if position is None else F.col(position)) - 1,
-        "_change": F.col(value) - series.previous(value),
-    }
-    terms, means = {}, {}
-    for name, span in spans.items():
-        term = f"_{name}_term"
-        terms[term], means[name] = _formulas(value, span, series, term, known and known[name])
-    return rows.withColumns(changes).withColumns(terms).withColumns(means).drop(*changes, *terms)
-
-
-class _Formulas(NamedTuple):
-    """A row's term of the sum, and the mean in terms of a column that holds those terms."""
-
-    term: Column
-    mean: Column
-
-
-@reusable
-def _formulas(
-    value: str, span: float, series: Series, term_name: str, known: str | None
-) -> _Formulas:
     growth = (span + 1) / (span - 1)
     block_rows = math.ceil(math.log(_BLOCK_GROWTH, growth)) + _CLEARING_ROWS
-    current, index, term = F.col(value), F.col("_index"), F.col(term_name)
+    current, index = F.col(value), F.col(position) - 1
     place, in_even_block = index % block_rows, index % (2 * block_rows) < block_rows
 
     power = F.exp(place * math.log(growth))
@@ -76,6 +49,7 @@ def _formulas(
     one = (index < block_rows).cast("double")
     weight_so_far = power * growth - one
     first_term = (current - F.col(known)) * weight_so_far if known else F.lit(None)
+    term = F.coalesce((current - F.col(previous)) * (power - one), first_term, F.lit(0.0))
 
     while_waiting = (
         F.when(place == 0, _CLEARING_TERM)
@@ -84,7 +58,4 @@ def _formulas(
     )
     even_sum = series.running(F.sum(F.when(in_even_block, term).otherwise(while_waiting)))
     odd_sum = series.running(F.sum(F.when(in_even_block, while_waiting).otherwise(term)))
-    return _Formulas(
-        term=F.coalesce(F.col("_change") * (power - one), first_term, F.lit(0.0)),
-        mean=current - F.when(in_even_block, even_sum).otherwise(odd_sum) / weight_so_far,
-    )
+    return current - F.when(in_even_block, even_sum).otherwise(odd_sum) / weight_so_far

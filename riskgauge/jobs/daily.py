@@ -18,7 +18,7 @@ from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators import evaluation, frames, reports
 from riskgauge.operators.backtest import CRASH_2020, Period, period_lead_times
 from riskgauge.operators.history import latest_verdicts
-from riskgauge.runtime import materialize, side_by_side
+from riskgauge.runtime import materialize, side_by_side, temporary_table
 from riskgauge.sources import files
 from riskgauge.sources.saved import has_saved_table, overwrite_table, overwrite_tables
 
@@ -32,36 +32,48 @@ class DailyRun(NamedTuple):
     train_accuracy: float | None
 
 
-def run_daily_risk(
+def run_from_saved_tables(
     spark: SparkSession,
     features_path: str,
     signals_path: str | None,
     model: RiskModel | str,
     results_dir: str,
+    **options,
+) -> DailyRun:
+    """:func:`run_daily_risk` on saved tables; it uses no news while no signals are saved."""
+    features = read_features(spark, features_path, needed=("rv_21", *MARKET_FEATURES))
+    has_signals = signals_path is not None and has_saved_table(spark, signals_path)
+    signals = read_signals(spark, signals_path) if has_signals else None
+    return run_daily_risk(features, signals, model, results_dir, **options)
+
+
+def run_daily_risk(
+    features: DataFrame,
+    signals: DataFrame | None,
+    model: RiskModel | str,
+    results_dir: str,
     *,
     no_sentiment: bool = False,
     retrain: bool = False,
     crisis: Period | None = None,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DailyRun:
-    """Give each instrument a verdict for its latest day, from the saved feature and signal tables.
+    """Give each instrument a verdict for its latest day.
 
     ``model`` is a ready model, or a folder whose model is reused or refitted as needed. Market
-    features alone are used with ``no_sentiment`` or while no signals are saved. The run saves what
+    features alone are used with ``no_sentiment`` or without ``signals``. The run saves what
     :func:`record_verdicts` saves, and backtests the period ``crisis`` if one is given.
     """
-    features = read_features(spark, features_path, needed=("rv_21", *MARKET_FEATURES))
-    if no_sentiment or signals_path is None or not has_saved_table(spark, signals_path):
+    if no_sentiment or signals is None:
         signals, frame = None, frames.training_frame(features)
     else:
-        signals = read_signals(spark, signals_path)
         frame = frames.sentiment_training_frame(features, signals)
 
     accuracy = None
     if not isinstance(model, RiskModel):
-        frame = materialize(frame, "frame")
-        model, reason = fit_or_load(frame, _feature_names(signals), model, settings, retrain)
-        accuracy = predict(frame, model).agg(evaluation.accuracy()).first()[0]
+        with temporary_table(frame, "frame") as stored:
+            model, reason = fit_or_load(stored, _feature_names(signals), model, settings, retrain)
+            accuracy = predict(stored, model).agg(evaluation.accuracy()).first()[0]
         log.info("model with %d features (%s), accuracy %s", len(model.features), reason, accuracy)
 
     verdicts = record_verdicts(features, signals, model, results_dir)

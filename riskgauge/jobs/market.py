@@ -12,7 +12,7 @@ from riskgauge.operators.bars import clean_bars_between, complete_bars, current_
 from riskgauge.operators.rows import column_profile, greatest_per_key
 from riskgauge.runtime import materialize
 from riskgauge.sources import files
-from riskgauge.sources.bar_files import listed_symbols, read_bar_files
+from riskgauge.sources.bar_files import BarFolder
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 from riskgauge.sources.upserts import SeriesTable
 
@@ -21,8 +21,9 @@ RAW_BAR_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES)}"
 
 def scan_bar_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """The bars in a raw folder. Files and lines that give none are saved as ``rejected_lines``."""
-    lines = materialize(bar_csv.parse_lines(read_bar_files(spark, raw_dir)), "bar-lines")
-    empty = listed_symbols(spark, raw_dir).join(lines.where("line_no = 1"), "symbol", "left_anti")
+    folder = BarFolder(spark, raw_dir)
+    lines = materialize(bar_csv.parse_lines(folder.texts()), "bar-lines")
+    empty = folder.symbols().join(lines.where(lines.line_no == 1), "symbol", "left_anti")
     rejects = bar_csv.rejects_of(lines).union(bar_csv.rejects_of_empty(empty))
     overwrite_table(rejects, files.child(output_dir, "rejected_lines"), "csv")
     return bar_csv.bars_of(lines)

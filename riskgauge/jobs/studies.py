@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILIT
 from riskgauge.functions.scalars import one_row_each, record
 from riskgauge.jobs.daily import backtest_model
 from riskgauge.jobs.market import read_features
-from riskgauge.models import shapley
+from riskgauge.models import baselines, shapley
 from riskgauge.models.scoring import predict, predict_by, predict_per_symbol
 from riskgauge.models.store import save_model
 from riskgauge.models.training import fit_model, fit_models, fit_symbol_models
@@ -20,7 +21,7 @@ from riskgauge.operators.backtest import CRASH_2020, CRASH_2020_EXTENDED, Period
 from riskgauge.operators.bars import clean_bars_between
 from riskgauge.operators.folds import Fold, collect_folds, with_fold
 from riskgauge.operators.indicators import market_features
-from riskgauge.runtime import concurrently, materialize, side_by_side
+from riskgauge.runtime import concurrently, materialize, side_by_side, temporary_table
 from riskgauge.sources import files
 from riskgauge.sources.saved import overwrite_table, overwrite_tables
 
@@ -50,13 +51,13 @@ def train_and_evaluate(
     ``confusion_matrix`` are saved beside them.
     """
     features = read_features(spark, features_path)
-    frame = materialize(frames.training_frame(features), "frame")
-    model, folds, scored = _validate_and_fit(frame, MARKET_FEATURES, settings)
-    _, predictions = side_by_side(
-        spark,
-        lambda: save_model(spark, model, model_dir),
-        lambda: overwrite_table(scored, files.child(results_dir, "predictions")),
-    )
+    with temporary_table(frames.training_frame(features), "frame") as frame:
+        model, folds, scored = _validate_and_fit(frame, MARKET_FEATURES, settings)
+        _, predictions = side_by_side(
+            spark,
+            lambda: save_model(spark, model, model_dir),
+            lambda: overwrite_table(scored, files.child(results_dir, "predictions")),
+        )
     reports = _quality_reports(predictions, folds)
     if "risk_label" not in features.columns:
         reports["thresholds"] = labels.risk_thresholds(features)
@@ -74,16 +75,18 @@ def study_crisis(
 ) -> DataFrame:
     """Label, scale, fit, evaluate, explain and backtest on bars from ``start`` to before ``end``.
 
-    The period has no news, so sentiment is a constant feature. Returns the saved ``regime_series``
-    of closes and in-sample predictions; the reports are saved beside it.
+    The period has no news, so sentiment is a constant feature. Returns the ``regime_series`` of
+    closes and in-sample predictions, which is saved with the reports and all ``predictions``.
     """
     names = (*MARKET_FEATURES, frames.NEUTRAL_SENTIMENT)
     bars = clean_bars_between(landed, start, end)
     features = frames.with_neutral_sentiment(market_features(bars))
     lagged = frames.training_frame(features, names, keep=["close_price", "rv_21"])
-    frame = materialize(frames.standardize(lagged, names).fillna(0.0, list(names)), "frame")
-    model, folds, scored = _validate_and_fit(frame, names, settings)
-    study = materialize(shapley.explain(scored, model, names), "study")
+    scaled = frames.standardize(lagged, names).fillna(0.0, list(names))
+    with temporary_table(scaled, "frame") as frame:
+        model, folds, scored = _validate_and_fit(frame, names, settings)
+        explained = shapley.explain(scored, model, names)
+        study = overwrite_table(explained, files.child(results_dir, "predictions"))
     series = ("close_price", "risk_label", frames.NEUTRAL_SENTIMENT, "prediction", "p_high")
     results = {
         "regime_series": study.select(*DAY_KEY, *series),
@@ -92,7 +95,8 @@ def study_crisis(
         "lead_times": period_lead_times(study, crisis),
         **_quality_reports(study, folds),
     }
-    return overwrite_tables(results, results_dir)["regime_series"]
+    overwrite_tables(results, results_dir)
+    return results["regime_series"]
 
 
 def backtest_unseen_crisis(
@@ -102,9 +106,10 @@ def backtest_unseen_crisis(
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Lead times in a crisis period, from a model fitted only on the days before it."""
-    frame = materialize(frame, "frame")
-    model = fit_model(frame.where(frame.trade_date < period.start), MARKET_FEATURES, settings)
-    return backtest_model(frame, model, results_dir, period)
+    with temporary_table(frame, "frame") as stored:
+        earlier = stored.where(stored.trade_date < period.start)
+        model = fit_model(earlier, MARKET_FEATURES, settings)
+        return backtest_model(stored, model, results_dir, period)
 
 
 def compare_with_and_without_news(
@@ -115,24 +120,32 @@ def compare_with_and_without_news(
     The accuracy and log loss of both are saved as ``ablation``.
     """
     feature_sets = {"market": MARKET_FEATURES, "full": ALL_FEATURES}
-    frame = materialize(frame, "frame")
-    last = collect_folds(frame)[-1]
-    earlier, scored = frame.where(last.training), frame.where(last.validation)
+    earlier, scored = _split_at_last_fold(frame)
     models = concurrently(
         frame.sparkSession, lambda names: fit_model(earlier, names, settings), feature_sets.values()
     )
     for name, model in zip(feature_sets, models):
         scored = predict(scored, model, prefix=f"{name}_")
     each_model = (record(model_name=F.lit(name), **_outputs(f"{name}_")) for name in feature_sets)
-    report = (
-        scored.select("risk_label", one_row_each(each_model))
-        .groupBy("model_name")
-        .agg(evaluation.accuracy(), evaluation.mean_log_loss())
-    )
+    report = evaluation.model_comparison(scored.select("risk_label", one_row_each(each_model)))
     overwrite_table(report, files.child(results_dir, "ablation"), "csv")
     return scored
 
 
+def compare_with_baselines(
+    frame: DataFrame,
+    features: Sequence[str] = MARKET_FEATURES,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """The boosted model and MLlib's stock classifiers, judged on the same unseen last fold."""
+    earlier, unseen = _split_at_last_fold(frame)
+    scored = {"boosted_trees": predict(unseen, fit_model(earlier, features, settings))}
+    for name, classifier in baselines.stock_classifiers(settings).items():
+        scored[name] = baselines.fit_and_predict(classifier, earlier, unseen, features)
+    named = (days.withColumn("model_name", F.lit(name)) for name, days in scored.items())
+    return evaluation.model_comparison(reduce(DataFrame.unionByName, named))
+
+
 def fit_and_explain(
     frame: DataFrame,
     model_dir: str,
@@ -142,14 +155,14 @@ def fit_and_explain(
 ) -> DataFrame:
     """Fit and save a model, its ``attributions`` for every row and its ``feature_importance``."""
     spark = frame.sparkSession
-    frame = materialize(frame, "frame")
-    model = fit_model(frame, features, settings)
-    explained = shapley.explain(frame, model, features)
-    _, saved = side_by_side(
-        spark,
-        lambda: save_model(spark, model, model_dir),
-        lambda: overwrite_table(explained, files.child(results_dir, "attributions")),
-    )
+    with temporary_table(frame, "frame") as stored:
+        model = fit_model(stored, features, settings)
+        explained = shapley.explain(stored, model, features)
+        _, saved = side_by_side(
+            spark,
+            lambda: save_model(spark, model, model_dir),
+            lambda: overwrite_table(explained, files.child(results_dir, "attributions")),
+        )
     importance = shapley.feature_importance(saved, features)
     overwrite_table(importance, files.child(results_dir, "feature_importance"), "csv")
     return saved
@@ -164,6 +177,13 @@ def fit_each_symbol(
     return predict_per_symbol(frame, trees)
 
 
+def _split_at_last_fold(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store a frame and give the training and the validation rows of its last fold."""
+    stored = materialize(frame, "frame")
+    last = collect_folds(stored)[-1]
+    return stored.where(last.training), stored.where(last.validation)
+
+
 def _out_of_fold(
     frame: DataFrame, folds: Sequence[Fold], models: Sequence[RiskModel], prefix: str = ""
 ) -> DataFrame:

@@ -24,7 +24,7 @@ _TEXTS_PER_CALL = 2048
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """A model folder in shared storage, with ``model.onnx``, ``tokenizer.json`` and ``config.json``."""
+    """A shared folder with ``model.onnx``, ``tokenizer.json`` and ``config.json``."""
 
     uri: str
     labels: Sequence[str]
@@ -45,10 +45,12 @@ class NetworkModel:
             return_type=StructType.fromDDL(f"token_count int, {doubles(LOGITS)}"),
             batch_size=_TEXTS_PER_CALL,
         )
-        return headlines.withColumn("output", infer("headline")).select(*headlines.columns, "output.*")
+        scored = headlines.withColumn("output", infer("headline"))
+        return scored.select(*headlines.columns, "output.*")
 
 
 def load_network(uri: str, max_tokens: int, batch_size: int) -> Callable[[np.ndarray], dict]:
+    """Load a model folder in a Python worker, as a function from texts to counts and logits."""
     import onnxruntime
     from tokenizers import Tokenizer
 

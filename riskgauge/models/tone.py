@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import require_columns
-from riskgauge.functions.scalars import arg_max, softmax
+from riskgauge.functions.scalars import softmax
 from riskgauge.runtime import collect_bounded
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 from riskgauge.sources.tables import SCHEMAS
@@ -83,11 +83,29 @@ def score_headlines(headlines: DataFrame, model: ToneModel) -> DataFrame:
 
 
 def with_predicted_tone(scored: DataFrame) -> DataFrame:
-    """Add ``predicted_tone``, the likeliest tone of a scored headline."""
-    likeliest = F.get(F.lit(list(TONES)), arg_max(TONE_PROBABILITIES))
+    """Add ``predicted_tone``, the likeliest tone; a text that says nothing known is neutral."""
+    likeliest = (
+        F.when(scored.p_neutral >= F.greatest("p_negative", "p_positive"), "neutral")
+        .when(scored.p_negative >= scored.p_positive, "negative")
+        .otherwise("positive")
+    )
     return scored.withColumn("predicted_tone", likeliest)
 
 
+def tone_agreement(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per reader's ``tone_label``, how often the model agrees with it and what score it gives."""
+    agrees = (F.col("predicted_tone") == F.col("tone_label")).cast("double")
+    return (
+        with_predicted_tone(scored.where(scored.tone_label.isin(*TONES)))
+        .groupBy(*within, "tone_label")
+        .agg(
+            F.count("*").alias("headline_count"),
+            F.avg(agrees).alias("agreement"),
+            F.avg("sentiment_score").alias("mean_score"),
+        )
+    )
+
+
 def learn_tone_model(headlines: DataFrame) -> VocabularyModel:
     """Learn a model from the rows whose ``tone_label`` is one of the three tones.
 

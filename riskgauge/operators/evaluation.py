@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgauge.columns import RISK_CLASSES
+from riskgauge.columns import HIGH, RISK_CLASSES
 from riskgauge.functions.scalars import log_loss, one_row_each, record, risk_name
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.folds import Fold, with_fold
@@ -14,6 +14,7 @@ from riskgauge.operators.history import align_predictions
 from riskgauge.runtime import small_table
 
 SCORES = ("precision_score", "recall_score", "f1_score")
+CALIBRATION_BANDS = 10
 
 
 def accuracy() -> Column:
@@ -50,7 +51,8 @@ def classification_report(matrix: DataFrame) -> DataFrame:
         record(risk_class=matrix.prediction, support=no_days, called=days, hits=no_days),
     ]
     support, called, hits = F.sum("support"), F.sum("called"), F.sum("hits")
-    scores = F.array(_ratio(hits, called), _ratio(hits, support), _ratio(2 * hits, called + support))
+    f1_score = _ratio(2 * hits, called + support)
+    scores = F.array(_ratio(hits, called), _ratio(hits, support), f1_score)
     classes = (
         matrix.coalesce(1)
         .select(one_row_each(roles))
@@ -77,6 +79,30 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per equal band of ``p_high``, from 0: the probability that was given and the share of High.
+
+    The two agree if the probability can be taken at face value. Days without one are left out.
+    """
+    p_high = F.col("p_high")
+    band = F.least(F.floor(p_high * bands), F.lit(bands - 1)).cast("int").alias("band")
+    return (
+        scored.where(p_high.between(0, 1))
+        .groupBy(band)
+        .agg(
+            F.count("*").alias("day_count"),
+            F.avg(p_high).alias("mean_p_high"),
+            F.avg((F.col("risk_label") == HIGH).cast("double")).alias("high_share"),
+        )
+    )
+
+
+def model_comparison(scored: DataFrame) -> DataFrame:
+    """Rows, accuracy and log loss of each ``model_name``."""
+    rows = F.count("*").alias("scored_rows")
+    return scored.groupBy("model_name").agg(rows, accuracy(), mean_log_loss())
+
+
 def validation_summary(validated: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Per fold, its sizes and the accuracy and log loss of its out-of-fold predictions."""
     scores = validated.groupBy("fold").agg(accuracy(), mean_log_loss())

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, doubles
 from riskgauge.functions.reuse import reusable
 from riskgauge.functions.series import PER_SYMBOL
+from riskgauge.functions.smoothing import exponential_mean
 from riskgauge.operators.bars import complete_bars
-from riskgauge.operators.rows import forward_fill
-from riskgauge.operators.smoothing import with_exponential_means
+from riskgauge.operators.rows import forward_fill, with_exponential_means
 
 FEATURE_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES + INDICATORS)}"
 CHARTED = ("close_price", "rv_21", "ema_signal", "volume_z", "atr_norm")
@@ -36,31 +36,64 @@ FLAT_TREND = 1e-9
 _MAY_BE_MISSING = ("returns", "rv_21", "volume_z", "atr_norm")
 
 
-def price_change(rows: int = 1) -> Column:
-    """The relative change of the close over ``rows`` rows; null if it started from zero."""
-    return F.try_divide("close_price", PER_SYMBOL.previous("close_price", rows)) - 1
-
-
-def with_rolling_indicators(bars: DataFrame) -> DataFrame:
-    """Add the indicators that look at a fixed number of rows. Nulls stay unfilled.
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """Add all indicators to clean bars. Nulls stay unfilled.
 
     * ``rv_21`` is the root of the sum of squared ``returns``: not demeaned, averaged or annualised.
+    * ``ema_signal`` is a fast minus a slow exponential mean of the close, in price units.
     * ``volume_z`` is the volume's distance from its mean in sample deviations; null if constant.
     * ``true_range`` is the day's range, stretched to reach the previous close. ``atr`` is its plain
       mean and ``atr_norm`` that mean relative to the close.
     """
+    return _with_indicators(bars, PER_SYMBOL.position(), known={}).drop("bar_no")
+
+
+def market_features(bars: DataFrame) -> DataFrame:
+    """Clean bars with all eight indicators and no nulls.
+
+    An indicator that is undefined on a day repeats its last value, and the warm-up rows are
+    dropped: a clean series loses its first 21.
+    """
+    return _fill_and_drop(with_indicators(bars)).select(*bars.columns, *INDICATORS)
+
+
+def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
+    """Extend feature rows with later bars, giving what :func:`market_features` gives for them all.
+
+    For each symbol, ``earlier`` holds either nothing, and then ``bars`` is the whole series, or the
+    last ``WARM_UP_ROWS`` or more rows that this function gave for the days before ``bars``. Their
+    ``bar_no`` counts the series' clean bars. The bars need not be filled.
+    """
+    known = {name: f"known_{name}" for name in (*EMA_SPANS, *_MAY_BE_MISSING)}
+    lead_in = earlier.select(*DAY_KEY, *BAR_VALUES, "bar_no", *known).withColumnsRenamed(known)
+    series = complete_bars(bars.unionByName(lead_in, allowMissingColumns=True))
+    bars_before = F.zeroifnull(PER_SYMBOL.running(F.first("bar_no")) - 1)
+    computed = _with_indicators(series, PER_SYMBOL.position() + bars_before, known)
+    merged = computed.withColumns({name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING})
+    return _fill_and_drop(merged).select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
+
+
+def _with_indicators(bars: DataFrame, bar_no: Column, known: Mapping[str, str]) -> DataFrame:
+    """Two passes of window functions: one that looks at the previous row, and one for the rest."""
+    means = {
+        name: exponential_mean(
+            PER_SYMBOL, span, "close_price", "previous_close", "bar_no", known.get(name)
+        )
+        for name, span in EMA_SPANS.items()
+    }
     return (
-        bars.withColumn("_previous_close", PER_SYMBOL.previous("close_price"))
+        bars.withColumns({"bar_no": bar_no, "previous_close": PER_SYMBOL.previous("close_price")})
         .withColumns(_daily_moves())
-        .withColumns(_rolling_statistics())
+        .withColumns({**_rolling_statistics(), **means})
+        .withColumn("ema_signal", F.col("ema12") - F.col("ema26"))
         .withColumn("atr_norm", F.try_divide("atr", "close_price"))
-        .drop("_previous_close")
+        .drop("previous_close")
     )
 
 
 @reusable
 def _daily_moves() -> dict[str, Column]:
-    high, low, previous = F.col("high_price"), F.col("low_price"), F.col("_previous_close")
+    high, low, previous = F.col("high_price"), F.col("low_price"), F.col("previous_close")
     return {
         "returns": F.try_divide("close_price", previous) - 1,
         "true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)),
@@ -77,50 +110,15 @@ def _rolling_statistics() -> dict[str, Column]:
     }
 
 
-def with_trend_indicators(
-    bars: DataFrame, position: str | None = None, known: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Add a fast and a slow exponential mean of the close, and their difference ``ema_signal``.
-
-    ``position`` and ``known`` continue a series, as in :func:`with_exponential_means`.
-    """
-    means = with_exponential_means(bars, "close_price", EMA_SPANS, PER_SYMBOL, position, known)
-    return means.withColumn("ema_signal", F.col("ema12") - F.col("ema26"))
-
-
-def market_features(bars: DataFrame) -> DataFrame:
-    """Clean bars with all eight indicators and no nulls.
-
-    An indicator that is undefined on a day repeats its last value, and the warm-up rows are
-    dropped: a clean series loses its first 21.
-    """
-    unfilled = with_trend_indicators(with_rolling_indicators(bars))
-    return _fill_and_drop(unfilled).select(*bars.columns, *INDICATORS)
-
-
-def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
-    """Extend feature rows with later bars, giving what :func:`market_features` gives for them all.
-
-    For each symbol, ``earlier`` holds either nothing, and then ``bars`` is the whole series, or the
-    last ``WARM_UP_ROWS`` or more rows that this function gave for the days before ``bars``. Their
-    ``bar_no`` counts the series' clean bars. The bars need not be filled.
-    """
-    known = {name: f"known_{name}" for name in (*EMA_SPANS, *_MAY_BE_MISSING)}
-    lead_in = earlier.select(*DAY_KEY, *BAR_VALUES, "bar_no", *known).withColumnsRenamed(known)
-    series = complete_bars(bars.unionByName(lead_in, allowMissingColumns=True))
-    bars_before = F.coalesce(PER_SYMBOL.running(F.first("bar_no")) - 1, F.lit(0))
-    numbered = series.withColumn("bar_no", PER_SYMBOL.position() + bars_before)
-    rolled = with_rolling_indicators(numbered).withColumns(
-        {name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING}
-    )
-    unfilled = with_trend_indicators(rolled, "bar_no", known)
-    return _fill_and_drop(unfilled).select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
-
-
 def _fill_and_drop(unfilled: DataFrame) -> DataFrame:
     return forward_fill(unfilled, _MAY_BE_MISSING).dropna(subset=_MAY_BE_MISSING)
 
 
+def price_change(rows: int = 1) -> Column:
+    """The relative change of the close over ``rows`` rows; null if it started from zero."""
+    return F.try_divide("close_price", PER_SYMBOL.previous("close_price", rows)) - 1
+
+
 def exploratory_signals(bars: DataFrame) -> DataFrame:
     """Five signals for studying a date range; warm-up rows stay, with nulls.
 

@@ -94,6 +94,18 @@ def regime_episodes(labelled: DataFrame) -> DataFrame:
     )
 
 
+def regime_transitions(labelled: DataFrame) -> DataFrame:
+    """Per symbol and regime, how often the next trading day was in each regime."""
+    moves = (
+        labelled.withColumn("next_label", PER_SYMBOL.following("risk_label"))
+        .where(F.isnotnull("next_label"))
+        .groupBy("symbol", "risk_label", "next_label")
+        .agg(F.count("*").alias("day_count"))
+    )
+    days_in_regime = F.sum("day_count").over(Window.partitionBy("symbol", "risk_label"))
+    return moves.withColumn("share", moves.day_count / days_in_regime)
+
+
 def class_counts(risk_class: Column) -> list[Column]:
     """Aggregates that count the rows of each class."""
     return [F.count_if(risk_class == k).alias(name) for k, name in enumerate(CLASS_COUNTS)]

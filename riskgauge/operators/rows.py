@@ -1,12 +1,13 @@
-"""General row operations: one row per key, filling, previewing and profiling."""
+"""General row operations: one row per key, filling, smoothing, previewing and profiling."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.functions.scalars import finite, record
 from riskgauge.functions.series import PER_SYMBOL, Series
+from riskgauge.functions.smoothing import exponential_mean
 
 Order = Sequence[Column | str]
 
@@ -56,6 +57,15 @@ def only_finite(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in names})
 
 
+def with_exponential_means(
+    rows: DataFrame, value: str, spans: Mapping[str, float], series: Series = PER_SYMBOL
+) -> DataFrame:
+    """Add one exponential mean of the non-null column ``value`` per name and span in ``spans``."""
+    inputs = {"_previous": series.previous(value), "_position": series.position()}
+    means = {name: exponential_mean(series, span, value, *inputs) for name, span in spans.items()}
+    return rows.withColumns(inputs).withColumns(means).drop(*inputs)
+
+
 def first_rows(rows: DataFrame, count: int, series: Series = PER_SYMBOL) -> DataFrame:
     """The first ``count`` rows of each series, numbered from 1 in ``row_no``."""
     return rows.withColumn("row_no", series.position()).where(F.col("row_no") <= count)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from riskgauge.columns import DAY_KEY, NEWS_SIGNALS
 from riskgauge.functions.series import NEWS_DAYS, PER_SYMBOL
 from riskgauge.operators.frames import SMALLEST_DEVIATION, join_news_days
-from riskgauge.operators.rows import column_profile
-from riskgauge.operators.smoothing import with_exponential_means
+from riskgauge.operators.rows import column_profile, with_exponential_means
 
 DAILY_SCHEMA = "news_date date, sent_mean double, sent_volatility double, headline_count bigint"
 

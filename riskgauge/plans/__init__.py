@@ -2,6 +2,6 @@
 returns a DataFrame.
 
 A query that saves something does so in a fresh scratch folder; call the functions in
-:mod:`riskgauge.jobs` and :mod:`riskgauge.streaming` to keep results. Next to each module, a ``_sql``
-module states the same results in DuckDB SQL, and the tests compare the two.
+:mod:`riskgauge.jobs` and :mod:`riskgauge.streaming` to keep results. Next to each module, a
+``_sql`` module states the same results in DuckDB SQL, and the tests compare the two.
 """

@@ -61,5 +61,5 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presence, range and mean of each numeric column of the bars as they landed, per instrument."""
+    """Presence, range and mean of each numeric column of the landed bars, per instrument."""
     return column_profile(read_table(spark, data_dir, "daily_bars"), BAR_VALUES, ["symbol"])

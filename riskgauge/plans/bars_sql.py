@@ -44,7 +44,7 @@ texts AS (
     FROM lines WHERE line_no > 1),
 numbers AS (
     SELECT symbol, line_no, trade_date,
-           {_each_value("if(regexp_full_match({c}, pattern), try_cast({c} AS DOUBLE), NULL) AS {c}")}
+        {_each_value("if(regexp_full_match({c}, pattern), try_cast({c} AS DOUBLE), NULL) AS {c}")}
     FROM (SELECT *, '{_DECIMAL}' AS pattern FROM texts) WHERE trade_date IS NOT NULL)
 SELECT symbol, line_no, trade_date, {_FINITE} FROM numbers"""
 
@@ -64,7 +64,8 @@ FROM ({_FILES}) LEFT JOIN bars USING (symbol)"""
 CURRENT_BARS = f"""
 SELECT symbol, trade_date, {_FINITE}
 FROM daily_bars WHERE trade_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, bar_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, bar_id DESC) = 1
 """
 
 BARS_HISTORY = f"""
@@ -82,7 +83,8 @@ SELECT *, 'loaded' FROM ({BARS_HISTORY}) WHERE symbol NOT IN (SELECT symbol FROM
 
 BAR_QUALITY_AUDIT = f"""
 WITH landed AS (
-    SELECT symbol, count(*) AS n, count(DISTINCT bar_id) AS ids, count(DISTINCT trade_date) AS dates,
+    SELECT symbol, count(*) AS n, count(DISTINCT bar_id) AS ids,
+           count(DISTINCT trade_date) AS dates,
            count(DISTINCT bar_id) FILTER (trade_date IS NULL) AS undated
     FROM daily_bars GROUP BY symbol),
 clean AS (

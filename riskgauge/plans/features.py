@@ -19,25 +19,25 @@ from riskgauge.streaming.bars import FeatureStream
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns and 21-day realised volatility."""
-    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
+    bars = indicators.with_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "returns", "rv_21")
 
 
 def ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close's exponential means over spans 12 and 26, and their difference."""
-    bars = indicators.with_trend_indicators(bars_clean(spark, data_dir))
+    bars = indicators.with_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "ema12", "ema26", "ema_signal")
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's volume is against the last 20 days."""
-    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
+    bars = indicators.with_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "volume", "volume_z")
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true range, its 14-day mean, and that mean relative to the price."""
-    bars = indicators.with_rolling_indicators(bars_clean(spark, data_dir))
+    bars = indicators.with_indicators(bars_clean(spark, data_dir))
     return bars.select(*DAY_KEY, "true_range", "atr", "atr_norm")
 
 

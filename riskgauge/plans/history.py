@@ -51,6 +51,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(confusion_matrix(spark, data_dir))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a day really was High, for each tenth of the recorded High probability."""
+    return evaluation.calibration(_judged_days(spark, data_dir))
+
+
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded predictions in each walk-forward period, next to repeating yesterday's regime."""
     records = history.current_history(read_table(spark, data_dir, "risk_log"))

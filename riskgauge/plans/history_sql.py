@@ -30,7 +30,8 @@ FROM ({RISK_HISTORY_UPSERT}) QUALIFY trade_date = max(trade_date) OVER (PARTITIO
 
 STREAM_VERDICT_COUNTS = f"""
 SELECT trade_date, count(*) FILTER (prediction = 0) AS low_count,
-       count(*) FILTER (prediction = 1) AS medium_count, count(*) FILTER (prediction = 2) AS high_count
+       count(*) FILTER (prediction = 1) AS medium_count,
+       count(*) FILTER (prediction = 2) AS high_count
 FROM ({RISK_HISTORY_UPSERT}) GROUP BY trade_date"""
 
 JUDGED_DAYS = f"""
@@ -53,7 +54,8 @@ WITH counts AS (
            (sum(day_count) FILTER (risk_label = k))::BIGINT AS support
     FROM ({CONFUSION_MATRIX}), unnest([0, 1, 2]) classes(k) GROUP BY k),
 scores AS (
-    SELECT *, coalesce(hits / nullif(called, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(called, 0), 0) AS p,
+           coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f,
            coalesce(support / nullif(sum(support) OVER (), 0), 0) AS w
     FROM counts)
@@ -62,9 +64,15 @@ SELECT {RISK_NAMES}[k + 1] AS report_line, p AS precision_score, r AS recall_sco
 FROM scores
 UNION ALL SELECT 'accuracy', sum(r * w), sum(r * w), sum(r * w), sum(support)::BIGINT FROM scores
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM scores
-UNION ALL SELECT 'weighted avg', sum(p * w), sum(r * w), sum(f * w), sum(support)::BIGINT FROM scores
+UNION ALL SELECT 'weighted avg', sum(p * w), sum(r * w), sum(f * w), sum(support)::BIGINT
+FROM scores
 """
 
+PREDICTION_CALIBRATION = f"""
+SELECT least(floor(p_high * 10), 9)::INT AS band, count(*) AS day_count, avg(p_high) AS mean_p_high,
+       count(*) FILTER (risk_label = 2) / count(*) AS high_share
+FROM ({JUDGED_DAYS}) WHERE p_high BETWEEN 0 AND 1 GROUP BY band"""
+
 FOLD_METRICS = f"""
 WITH days AS (SELECT *, [p_low, p_medium, p_high][risk_label + 1] AS p FROM ({JUDGED_DAYS})),
 periods AS (

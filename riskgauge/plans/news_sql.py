@@ -36,7 +36,8 @@ STREAM_NEWS_INGEST = f"""
 SELECT headline, response_id, article_no, news_date, source_name, sector_tag,
        count(*) OVER (PARTITION BY headline) AS sightings
 FROM ({NEWS_FLATTEN}) WHERE {USABLE}
-QUALIFY row_number() OVER (PARTITION BY headline ORDER BY query_rank, response_id, article_no) = 1"""
+QUALIFY row_number() OVER (PARTITION BY headline ORDER BY query_rank, response_id, article_no) = 1
+"""
 
 ARTICLE_MATCHES = """
 SELECT sector_tag, article_id, query_rank, category, published_at, title AS headline,

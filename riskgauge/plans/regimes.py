@@ -45,6 +45,11 @@ def regime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.regime_episodes(labelled_features(spark, data_dir))
 
 
+def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each regime of an instrument lasts another day or turns into each other one."""
+    return labels.regime_transitions(labelled_features(spark, data_dir))
+
+
 def regime_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many instruments are in each regime per day, and how many have just turned High."""
     return labels.regime_breadth(labelled_features(spark, data_dir))

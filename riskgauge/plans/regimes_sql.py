@@ -59,6 +59,12 @@ SELECT symbol, min(trade_date) AS start_date, max(trade_date) AS end_date, risk_
        lead(risk_label) OVER (PARTITION BY symbol ORDER BY min(trade_date)) AS next_label
 FROM days GROUP BY symbol, risk_label, spell"""
 
+REGIME_TRANSITIONS = f"""
+SELECT symbol, risk_label, next_label, count(*) AS day_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY symbol, risk_label) AS share
+FROM (SELECT *, lead(risk_label) OVER ({BY_SYMBOL}) AS next_label FROM ({RISK_LABELS}))
+WHERE next_label IS NOT NULL GROUP BY symbol, risk_label, next_label"""
+
 REGIME_BREADTH = f"""
 SELECT trade_date, count(*) FILTER (risk_label = 0) AS low_count,
        count(*) FILTER (risk_label = 1) AS medium_count,
@@ -68,7 +74,8 @@ FROM (SELECT *, lag(risk_label) OVER ({BY_SYMBOL}) AS earlier FROM ({RISK_LABELS
 GROUP BY trade_date"""
 
 CRISIS_WINDOW_FEATURES = f"""
-SELECT window_name, symbol, trade_date, close_price, rv_21, ema_signal, volume_z, atr_norm, risk_label
+SELECT window_name, symbol, trade_date, close_price, rv_21, ema_signal, volume_z, atr_norm,
+       risk_label
 FROM ({LABELLED_FEATURES}) JOIN crisis_windows ON trade_date BETWEEN start_date AND end_date"""
 
 TRAINING_FRAME = _lagged(LABELLED_FEATURES, columns.MARKET_FEATURES)

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.jobs import news
+from riskgauge.models import tone
 from riskgauge.models.network import NetworkModel
-from riskgauge.models.tone import TONE_PROBABILITIES, ToneModel, VocabularyModel, score_headlines
+from riskgauge.models.tone import ToneModel, VocabularyModel, score_headlines
 from riskgauge.operators import sentiment
 from riskgauge.plans.features import market_features
 from riskgauge.plans.news import kept_headlines
@@ -74,6 +75,11 @@ def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.category_sentiment(_scores_with_category(spark, data_dir))
 
 
+def tone_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text model against readers' labels per query category, which shows where it is weak."""
+    return tone.tone_agreement(_scores_with_category(spark, data_dir, "tone_label"), ["category"])
+
+
 def sentiment_outcome_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each news signal correlates with each instrument's volatility on the next day."""
     features, signals = market_features(spark, data_dir), sentiment_signals(spark, data_dir)
@@ -136,7 +142,7 @@ def headline_tone_classifier(
     feed = read_table(spark, data_dir, "headlines")
     scored = news.train_tone_classifier(feed, cutoff, scratch_folder(spark, "tone-model"))
     return scored.select(
-        "headline_id", "tone_label", "predicted_tone", *TONE_PROBABILITIES, "sentiment_score"
+        "headline_id", "tone_label", "predicted_tone", *tone.TONE_PROBABILITIES, "sentiment_score"
     )
 
 

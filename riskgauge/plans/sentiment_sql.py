@@ -21,7 +21,8 @@ def _scored(texts: str) -> str:
         FROM (SELECT DISTINCT headline FROM texts)),
     sums AS (
         SELECT headline, count(*)::INT AS n,
-               [coalesce(sum(logit_0), 0), coalesce(sum(logit_1), 0), coalesce(sum(logit_2), 0)] AS z
+               [coalesce(sum(logit_0), 0), coalesce(sum(logit_1), 0),
+                coalesce(sum(logit_2), 0)] AS z
         FROM tokens LEFT JOIN tone_vocab USING (term) GROUP BY headline),
     odds AS (
         SELECT texts.*, coalesce(n, 0) AS token_count,
@@ -65,7 +66,8 @@ def _newest_runs(score: str) -> str:
     return f"""
     SELECT figures.*, count(*) OVER (PARTITION BY news_date) AS run_count
     FROM ({_daily(_first_articles("run_id, headline"), score, "news_date, run_id")}) figures
-    JOIN (SELECT run_id, max(fetched_at) AS ended FROM news_responses GROUP BY run_id) USING (run_id)
+    JOIN (SELECT run_id, max(fetched_at) AS ended FROM news_responses GROUP BY run_id)
+    USING (run_id)
     QUALIFY row_number() OVER (PARTITION BY news_date ORDER BY ended DESC, run_id DESC) = 1"""
 
 
@@ -76,7 +78,8 @@ SELECT headline_id, news_date, token_count, p_positive, p_negative, sentiment_sc
 FROM ({_scored(DEDUP_HEADLINES)})"""
 
 GEOPOLITICAL_WEIGHT = f"""
-SELECT headline_id, news_date, category, sentiment_score AS raw_score, {_WEIGHTED} AS sentiment_score
+SELECT headline_id, news_date, category, sentiment_score AS raw_score,
+       {_WEIGHTED} AS sentiment_score
 FROM ({_scored(DEDUP_HEADLINES)})"""
 
 DAILY_SENTIMENT = _daily(DEDUP_HEADLINES)
@@ -87,7 +90,8 @@ SENTIMENT_SIGNALS_JOB = _signals(f"SELECT * EXCLUDE (run_count) FROM ({_newest_r
 
 STREAM_DAILY_SENTIMENT = _daily(f"""
 SELECT * FROM headlines WHERE {USABLE}
-QUALIFY row_number() OVER (PARTITION BY headline ORDER BY landed_at, query_rank, headline_id) = 1""")
+QUALIFY row_number() OVER (PARTITION BY headline ORDER BY landed_at, query_rank, headline_id) = 1
+""")
 
 _ARCHIVE_TITLES = f"""
 SELECT headline, sector_tag, published_at::DATE AS news_date FROM ({ARTICLE_MATCHES}) WHERE {USABLE}
@@ -111,6 +115,19 @@ SELECT news_date, category, count(*) AS headline_count, avg(sentiment_score) AS
        sum({_WEIGHTED}) / sum(count(*)) OVER (PARTITION BY news_date) AS contribution
 FROM ({_scored(DEDUP_HEADLINES)}) GROUP BY news_date, category"""
 
+TONE_MODEL_AGREEMENT = f"""
+WITH labelled AS (
+    SELECT *, odds[{_class_index("neutral", 1)} + 1] / list_sum(odds) AS p_neutral
+    FROM ({_scored(DEDUP_HEADLINES)})
+    JOIN (SELECT DISTINCT headline_id, tone_label FROM headlines) USING (headline_id)),
+judged AS (
+    SELECT *, CASE greatest(p_negative, p_neutral, p_positive) WHEN p_neutral THEN 'neutral'
+              WHEN p_negative THEN 'negative' ELSE 'positive' END AS predicted_tone
+    FROM labelled)
+SELECT category, tone_label, count(*) AS headline_count,
+       avg((predicted_tone = tone_label)::INT) AS agreement, avg(sentiment_score) AS mean_score
+FROM judged WHERE tone_label IN ('negative', 'neutral', 'positive') GROUP BY ALL"""
+
 SENTIMENT_OUTCOME_VALIDATION = f"""
 WITH days AS (
     SELECT symbol, trade_date AS news_date, lead(rv_21) OVER ({BY_SYMBOL}) AS next_rv

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILITIES
 from riskgauge.jobs import studies
-from riskgauge.jobs.daily import run_daily_risk
+from riskgauge.jobs.daily import run_from_saved_tables
 from riskgauge.models import store
 from riskgauge.models.scoring import loss_curve, predict
 from riskgauge.models.training import fit_model
@@ -106,6 +106,13 @@ def sentiment_ablation(
     return scored.select(*DAY_KEY, "risk_label", *outputs)
 
 
+def baseline_comparison(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+) -> DataFrame:
+    """Whether the boosted model beats a linear model and a random forest on unseen dates."""
+    return studies.compare_with_baselines(training_frame(spark, data_dir), settings=settings)
+
+
 def per_symbol_models(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
@@ -154,7 +161,7 @@ def daily_risk_job(
         lambda: import_risk_log(spark, data_dir),
     )
     model_dir = scratch_folder(spark, "model")
-    run = run_daily_risk(
+    run = run_from_saved_tables(
         spark, features_path, signals_path, model_dir, results_dir, settings=settings
     )
     verdicts = run.verdicts.drop("top_shapley", "replaced")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, PROBABILITIES
-from riskgauge.jobs.daily import backtest_model, record_verdicts
+from riskgauge.jobs.daily import backtest_model, run_daily_risk
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.models import shapley
 from riskgauge.models.scoring import predict, staged_quality
 from riskgauge.models.store import model_from_trees, models_from_trees
 from riskgauge.models.trees import RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
+from riskgauge.operators.frames import latest_rows
+from riskgauge.operators.history import as_verdicts
 from riskgauge.plans.features import market_features
-from riskgauge.plans.regimes import sentiment_training_frame
+from riskgauge.plans.regimes import merge_features, sentiment_training_frame
 from riskgauge.plans.sentiment import sentiment_signals
 from riskgauge.runtime import materialize, scratch_folder, side_by_side
 from riskgauge.sources.tables import read_table
@@ -32,6 +34,15 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*DAY_KEY, "risk_label", "prediction", *PROBABILITIES)
 
 
+def next_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's outlook for the trading day after ``trade_date``, its last one so far.
+
+    The model reads the previous day's features, so the last day's own ones speak for the next.
+    """
+    last_days = latest_rows(merge_features(spark, data_dir))
+    return as_verdicts(predict(last_days, saved_model(spark, data_dir)))
+
+
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact share in every day's High-risk score."""
     return shapley.attribution_rows(_explained_frame(spark, data_dir), ALL_FEATURES)
@@ -83,13 +94,18 @@ def cached_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: saved_model(spark, data_dir),
         lambda: import_risk_log(spark, data_dir),
     )
-    return record_verdicts(features, signals, model, results_dir).drop("risk_label")
+    return run_daily_risk(features, signals, model, results_dir).verdicts.drop("risk_label")
 
 
 def market_only_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole risk history after a run without news has merged today's verdicts into it."""
-    model, results_dir = saved_model(spark, data_dir, MARKET_MODEL), import_risk_log(spark, data_dir)
-    record_verdicts(market_features(spark, data_dir), None, model, results_dir)
+    features, model, results_dir = side_by_side(
+        spark,
+        lambda: market_features(spark, data_dir),
+        lambda: saved_model(spark, data_dir, MARKET_MODEL),
+        lambda: import_risk_log(spark, data_dir),
+    )
+    run_daily_risk(features, None, model, results_dir, no_sentiment=True)
     is_new = F.isnull("entry_id").alias("is_new")
     history = RiskHistory(spark, results_dir).records.read()
     return history.select(*DAY_KEY, "prediction", *PROBABILITIES, is_new)

@@ -1,7 +1,12 @@
 """The results of :mod:`riskgauge.plans.verdicts`, stated in DuckDB SQL."""
 
 from riskgauge.plans.history_sql import LEAD_TIME_COLUMNS, RISK_HISTORY_UPSERT
-from riskgauge.plans.regimes_sql import RISK_NAMES, SENTIMENT_TRAINING_FRAME, TRAINING_FRAME
+from riskgauge.plans.regimes_sql import (
+    MERGE_FEATURES,
+    RISK_NAMES,
+    SENTIMENT_TRAINING_FRAME,
+    TRAINING_FRAME,
+)
 
 _NODES = """
 SELECT tree_id, model_name, boost_round, risk_class, generate_subscripts(nodes, 1) - 1 AS place,
@@ -81,7 +86,8 @@ def _attributions(frame: str) -> str:
     shares AS MATERIALIZED (
         SELECT leaf, met, feature,
                sum(CASE WHEN known & flag > 0 THEN v * factorial(size - 1) * factorial(d - size)
-                        ELSE -v * factorial(size) * factorial(d - size - 1) END / factorial(d)) AS part
+                        ELSE -v * factorial(size) * factorial(d - size - 1) END
+                   / factorial(d)) AS part
         FROM worths JOIN conditions USING (leaf) GROUP BY ALL),
     patterns AS (
         SELECT symbol, trade_date, leaf,
@@ -107,6 +113,7 @@ def _verdicts(frame: str, model: str) -> str:
 PREDICT_RISK = _predictions(SENTIMENT_TRAINING_FRAME, "full")
 SHAPLEY_VALUES = _attributions(SENTIMENT_TRAINING_FRAME)
 STREAM_RISK_VERDICTS = _verdicts(TRAINING_FRAME, "market")
+NEXT_DAY_RISK = _verdicts(f"SELECT *, NULL AS risk_label FROM ({MERGE_FEATURES})", "full")
 
 SHAPLEY_IMPORTANCE = f"""
 SELECT feature, count(*) AS row_count, avg(abs(shapley_value)) AS mean_abs_shapley,
@@ -132,8 +139,8 @@ CRISIS_BACKTEST_JOB = f"""
 WITH scored AS ({PREDICT_RISK})
 SELECT symbol, {LEAD_TIME_COLUMNS}
 FROM (SELECT DISTINCT symbol FROM scored)
-LEFT JOIN (FROM scored WHERE trade_date BETWEEN DATE '2020-02-01' AND DATE '2020-03-23') USING (symbol)
-GROUP BY symbol"""
+LEFT JOIN (FROM scored WHERE trade_date BETWEEN DATE '2020-02-01' AND DATE '2020-03-23')
+USING (symbol) GROUP BY symbol"""
 
 CACHED_RISK_JOB = f"""
 SELECT verdicts.*, feature AS top_feature, shapley_value AS top_shapley,

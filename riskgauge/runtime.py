@@ -37,23 +37,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    return files.TemporaryFolder(spark, shared_folder(spark), purpose).path
+    return temporary_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    """Like :func:`scratch_folder`, for a ``with`` block at whose end the folder is removed."""
+    return files.TemporaryFolder(spark, shared_folder(spark), purpose)
+
+
+def materialize(rows: DataFrame, purpose: str, scratch_dir: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, for a result that several actions read.
 
-    Unlike a cache, the written table survives the loss of executors and lets readers prune it.
+    Unlike a cache, the written table survives the loss of executors and lets readers prune it. It
+    lasts as long as ``scratch_dir``, or without one until the application ends.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    path = files.child(scratch_dir or scratch_folder(spark, purpose), purpose)
+    formats.writer(rows, "parquet").save(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table is removed again when the block ends."""
-    spark = rows.sparkSession
-    with files.TemporaryFolder(spark, shared_folder(spark), purpose) as folder:
-        yield _write_and_read(rows, folder)
+    """Like :func:`materialize`, for a ``with`` block at whose end the table is removed."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield materialize(rows, purpose, folder)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -83,9 +91,3 @@ def concurrently(
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order."""
     return concurrently(spark, lambda action: action(), actions)
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = files.child(folder, "rows")
-    formats.writer(rows, "parquet").save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,11 +8,13 @@ SETTINGS = {
     # One feature plan generates about as many classes as Spark keeps by default, so each batch of
     # a stream and each fit would compile them again and run them cold.
     "spark.sql.codegen.cache.maxEntries": "10000",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Window passes cost far more per byte than scans, so even small shuffles should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
 def session_builder(app_name: str = "riskgauge") -> SparkSession.Builder:
-    """A builder with the settings above; master, memory and partitions are the caller's to choose."""
+    """A builder with the settings above; master, memory and partitions are the caller's choice."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)

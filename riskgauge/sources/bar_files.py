@@ -39,23 +39,23 @@ def write_bar_files(texts: DataFrame, raw_dir: str) -> int:
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def read_bar_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ``symbol`` and ``csv_text`` of each raw file that has any bytes.
-
-    Files are read whole, because each has a header of its own and its lines are numbered.
-    """
-    symbol = _symbol(F.col("_metadata.file_name"))
-    return _scan(spark, raw_dir).select(symbol, F.col("value").alias("csv_text"))
-
-
-def listed_symbols(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ``symbol`` of every raw file, including the empty ones that a scan passes over."""
-    names = [(path.rpartition("/")[2],) for path in _scan(spark, raw_dir).inputFiles()]
-    return small_table(spark, names, "name string").select(_symbol(F.col("name")))
-
-
-def _scan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
+class BarFolder:
+    """The raw files that are in a folder when it is opened."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        # Files are read whole, because each has a header of its own and its lines are numbered.
+        self._scan = spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
+
+    def texts(self) -> DataFrame:
+        """The ``symbol`` and ``csv_text`` of each file that has any bytes."""
+        symbol = _symbol(F.col("_metadata.file_name"))
+        return self._scan.select(symbol, F.col("value").alias("csv_text"))
+
+    def symbols(self) -> DataFrame:
+        """The ``symbol`` of every file in Spark's listing, also the empty ones that scans skip."""
+        names = [(path.rpartition("/")[2],) for path in self._scan.inputFiles()]
+        listing = small_table(self._scan.sparkSession, names, "name string")
+        return listing.select(_symbol(F.col("name")))
 
 
 def _symbol(name: Column) -> Column:

@@ -50,6 +50,7 @@ class TemporaryFolder:
 
     def __exit__(self, *error: object) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

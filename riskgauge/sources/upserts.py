@@ -18,6 +18,8 @@ from riskgauge.sources import formats, versions
 from riskgauge.sources.versions import Version
 
 WRITES_PER_SNAPSHOT = 32
+# This many pairs of a symbol and a date take about 50 MB.
+MAX_BROADCAST_MARKERS = 1_000_000
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -177,13 +179,15 @@ class SeriesTable(AppendedTable):
             return _visible(stored)
         *later, oldest = live
         earlier_writes = F.sequence(F.lit(oldest.number), F.col("written_in") - 1)
+        markers = self._scan(later).where("removed")
         ends = (
-            self._scan(later)
-            .where("removed")
-            .withColumn("written_in", F.explode(earlier_writes))
+            markers.withColumn("written_in", F.explode(earlier_writes))
             .groupBy("symbol", "written_in")
             .agg(F.min("trade_date").alias("replaced_from"))
         )
+        # Spark judges this list by the size of the files it lies in, and would shuffle the table.
+        if narrow is None and markers.count() * len(later) <= MAX_BROADCAST_MARKERS:
+            ends = F.broadcast(ends)
         stands = ends.replaced_from.isNull() | (F.col("trade_date") < ends.replaced_from)
         standing = stored.join(ends, ["symbol", "written_in"], "left").where(stands)
         return _visible(standing.select(*stored.columns))

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All content, the corrupt text too, is made up for tests."""
+"""Small input tables full of edge cases. All content, corrupt text too, is made up for tests."""
 
 import json
 import math
@@ -121,10 +121,11 @@ def daily_bars(rng: random.Random) -> list[tuple]:
     for bar in series["^IDX"]:
         for fetched in (evening(bar[0]), evening(bar[0], -1), datetime(2025, 12, 27)):
             if rng.random() < 0.5:
-                rows.append((next(ids), "^IDX", *bar[:4], bar[4] * rng.uniform(1, 1.01), None, fetched))
+                close = bar[4] * rng.uniform(1, 1.01)
+                rows.append((next(ids), "^IDX", *bar[:4], close, None, fetched))
     # This late revision blanks a first bar, which takes the symbol's only frame row away.
     rows.append((next(ids), "SHRINKS", days[0], *[None] * 5, datetime(2025, 12, 30)))
-    rows.append((next(ids), "PLAIN", date(2025, 12, 6), 9.0, 9.0, 9.0, 9.0, 9.0, datetime(2025, 12, 25)))
+    rows.append((next(ids), "PLAIN", date(2025, 12, 6), *[9.0] * 5, datetime(2025, 12, 25)))
     rows.append((next(ids), "plain", None, 1.0, 1.0, 1.0, 1.0, 1.0, datetime(2025, 12, 30)))
     return rows + rng.sample(rows, 60)
 
@@ -136,9 +137,11 @@ def bar_files(rng: random.Random) -> list[tuple]:
         bars = random_walk(rng, weekdays(date(2021, 3, 1), length))
         return [",".join(map(str, bar)) for bar in bars]
 
-    junk = ["7d", "1f", "0x1p3", "NaN", "inf", "Infinity", "1e999", "", " ", "\t1", "1 2", "1_0", "."]
+    junk = ["7d", "1f", "0x1p3", "NaN", "inf", "Infinity", "1e999"]
+    junk += ["", " ", "\t1", "1 2", "1_0", "."]
     numbers = [" 1.5 ", "+2", "-.5", "5.", "1E+2", "1e-2", "007", "١"]
-    dates = ["2021-02-30", "0000-01-01", "2021-1-5", " 2021-01-05", "2021-01-05x", "2021-01-05 23:00-09"]
+    dates = ["2021-02-30", "0000-01-01", "2021-1-5", " 2021-01-05"]
+    dates += ["2021-01-05x", "2021-01-05 23:00-09"]
     texts = {
         "PLAIN": "\n".join([header, *lines(30), *lines(3)]) + "\n",
         "CRLF": "\r\n".join(["﻿" + header, "Ticker,X", "", *reversed(lines(25)), " ", ""]),
@@ -166,7 +169,8 @@ def risk_log(rng: random.Random, bars: list[tuple]) -> list[tuple]:
     for entry_id, (symbol, day) in enumerate(days + rng.choices(days, k=300)):
         odds = [rng.choice([rng.random()] * 5 + [0.0, None, math.nan, 1.5, -0.1]) for _ in range(3)]
         prediction = rng.choice([0, 1, 2] * 4 + [None, 3, -1])
-        rows.append((entry_id, symbol, day, prediction, *odds, evening(day, rng.choice([0, 0, 40]))))
+        run_at = evening(day, rng.choice([0, 0, 40]))
+        rows.append((entry_id, symbol, day, prediction, *odds, run_at))
     rows.append((-1, "FAILED", date(2020, 3, 2), None, None, None, None, datetime(2020, 3, 2)))
     rows.append((-2, "PLAIN", date(2025, 12, 31), 1, 0.2, 0.6, 0.2, datetime(2999, 1, 1)))
     return rows + rng.sample(rows, 30)
@@ -204,7 +208,8 @@ def headlines(rng: random.Random) -> list[tuple]:
 def news_responses(rng: random.Random) -> list[tuple]:
     def article() -> dict | None:
         day = date(2024, 1, 1) + timedelta(days=rng.randrange(12))
-        published = rng.choice([f"{day}T23:30:00-05:00"] * 6 + [None, "soon", "2024-02-30T00:00:00Z"])
+        undated = [None, "soon", "2024-02-30T00:00:00Z"]
+        published = rng.choice([f"{day}T23:30:00-05:00"] * 6 + undated)
         source = rng.choice([{"name": "Wire", "id": 1}, {}, None])
         whole = {"title": _text(rng), "publishedAt": published, "source": source, "extra": [1, {}]}
         return rng.choice([whole] * 12 + [{}, None])
@@ -242,7 +247,8 @@ def news_responses(rng: random.Random) -> list[tuple]:
 
 
 def articles(rng: random.Random) -> list[tuple]:
-    mentions = ["ÉSTERRE TALKS", "Ésterre talks", "A+B/C", "boiling", "it's 5%_\\", "it's 5ab", ""]
+    mentions = ["ÉSTERRE TALKS", "Ésterre talks", "A+B/C", "boiling"]
+    mentions += ["it's 5%_\\", "it's 5ab", ""]
     times = [datetime(2025, 12, day, 12) for day in range(20, 32)] + [
         None,
         datetime(2025, 12, 24),

@@ -55,7 +55,8 @@ def worth(nodes, row, known, position=0) -> float:
     children = node.left_node, node.right_node
     if node.feature in known:
         return worth(nodes, row, known, children[int(row[node.feature] > node.threshold)])
-    return sum(nodes[c].train_rows * worth(nodes, row, known, c) for c in children) / node.train_rows
+    weighted = sum(nodes[child].train_rows * worth(nodes, row, known, child) for child in children)
+    return weighted / node.train_rows
 
 
 def exhaustive_margins(days: pd.DataFrame, settings: BoostingSettings) -> np.ndarray:
@@ -114,7 +115,8 @@ def test_distributed_cells_give_the_same_trees_on_any_partitioning(frame, model,
 
 def test_a_symbols_model_is_the_model_of_its_rows_alone(spark, frame, model):
     others = spark.createDataFrame(planted(500, seed=4)).selectExpr("*", "'B' AS symbol")
-    trees = training.fit_symbol_models(frame.selectExpr("*", "'A' AS symbol").union(others), settings=QUICK)
+    both = frame.selectExpr("*", "'A' AS symbol").union(others)
+    trees = training.fit_symbol_models(both, settings=QUICK)
     assert_same_trees(store.model_from_trees(trees, "A"), model)
 
 
@@ -124,7 +126,8 @@ def test_a_class_that_a_symbol_lacks_is_never_predicted(spark):
     days = spark.createDataFrame(rows, ["symbol", *MARKET_FEATURES, "risk_label"])
     scored = predict_per_symbol(days, training.fit_symbol_models(days, settings=QUICK))
     assert scored.count() == len(rows)
-    assert set(tuples(scored, "symbol", "prediction")) == {("one row", 2), ("one class", 1), ("two classes", 1)}
+    predicted = set(tuples(scored, "symbol", "prediction"))
+    assert predicted == {("one row", 2), ("one class", 1), ("two classes", 1)}
 
 
 def test_bad_training_frames_are_refused(frame):
@@ -176,11 +179,13 @@ def test_attributions_of_a_hand_computed_tree(spark):
 def test_attributions_equal_the_mean_over_all_feature_orders(spark):
     rng, names = random.Random(5), ALL_FEATURES[3:]
     trees = [Tree(n, 2, [Node(*node) for node in random_tree(rng, names, 5)]) for n in range(3)]
-    rows = spark.createDataFrame([[rng.uniform(-1, 1) for _ in names] for _ in range(8)], list(names))
+    values = [[rng.uniform(-1, 1) for _ in names] for _ in range(8)]
+    rows = spark.createDataFrame(values, list(names))
     for row in shapley.explain(rows, RiskModel(names, tuple(trees)), names).collect():
         gains = dict.fromkeys(names, 0.0)
         for order in permutations(names):
-            worths = [sum(worth(t.nodes, row, order[:k]) for t in trees) for k in range(len(names) + 1)]
+            revealed = [order[:k] for k in range(len(names) + 1)]
+            worths = [sum(worth(tree.nodes, row, known) for tree in trees) for known in revealed]
             for name, gain in zip(order, np.diff(worths)):
                 gains[name] += gain / math.factorial(len(names))
         assert [row[f"shapley_{name}"] for name in names] == pytest.approx(list(gains.values()))
@@ -190,7 +195,8 @@ def test_attributions_equal_the_mean_over_all_feature_orders(spark):
 def test_importance_from_a_sample_is_close_and_repeatable(spark, sample_dir):
     days = materialize(sentiment_training_frame(spark, sample_dir), "frame")
     saved = verdicts.saved_model(spark, sample_dir)
-    exact = tuples(shapley.feature_importance(shapley.explain(days, saved, ALL_FEATURES), ALL_FEATURES))
+    explained = shapley.explain(days, saved, ALL_FEATURES)
+    exact = tuples(shapley.feature_importance(explained, ALL_FEATURES))
     first, second = (
         shapley.estimate_importance(rows, saved, ALL_FEATURES, sample_rows=6000)
         for rows in (days, days.repartition(3))

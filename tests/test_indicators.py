@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskgauge.columns import BAR_VALUES, INDICATORS
+from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS
 from riskgauge.functions.series import Series
 from riskgauge.jobs.market import RAW_BAR_SCHEMA
 from riskgauge.operators.bars import trailing_years
@@ -17,9 +17,9 @@ from riskgauge.operators.indicators import (
     continue_features,
     market_features,
     trend_flags,
-    with_rolling_indicators,
+    with_indicators,
 )
-from riskgauge.operators.smoothing import with_exponential_means
+from riskgauge.operators.rows import with_exponential_means
 from riskgauge.plans.bars import bars_history
 from tests.awkward_tables import random_walk, weekdays
 from tests.support import assert_same_rows, tuples
@@ -29,7 +29,7 @@ NUMBERED = Series(keys=("key",), order="n")
 
 
 def bars_of(spark, bars):
-    frame = pd.DataFrame([["A", *bar] for bar in bars], columns=["symbol", "trade_date", *BAR_VALUES])
+    frame = pd.DataFrame([["A", *bar] for bar in bars], columns=[*DAY_KEY, *BAR_VALUES])
     return spark.createDataFrame(frame, RAW_BAR_SCHEMA)
 
 
@@ -72,6 +72,13 @@ def test_exponential_means_match_pandas_across_many_blocks(spark):
         np.testing.assert_allclose(result[name], result["x"].ewm(span=span).mean(), rtol=1e-12)
 
 
+@pytest.mark.parametrize("scale", [1e-100, 1e100])
+def test_exponential_means_keep_their_precision_at_any_price_level(spark, scale):
+    values = scale * np.random.default_rng(2).uniform(1, 2, 3000)
+    result = smooth(spark, values, mean=12)
+    np.testing.assert_allclose(result["mean"], result["x"].ewm(span=12).mean(), rtol=1e-12)
+
+
 def test_exponential_mean_of_a_constant_is_exactly_that_constant(spark):
     result = smooth(spark, [0.1] * 10_000, mean=3)
     assert set(result["mean"]) == {0.1}
@@ -96,7 +103,7 @@ def test_constant_volume_has_no_zscore_and_features_repeat_the_last_one(spark):
     bars = rising_bars(47)
     for bar in bars[22:]:
         bar[5] = 0.3
-    raw = tuples(with_rolling_indicators(bars_of(spark, bars)), "trade_date", "volume_z")
+    raw = tuples(with_indicators(bars_of(spark, bars)), "trade_date", "volume_z")
     filled = tuples(market_features(bars_of(spark, bars)), "trade_date", "volume_z")
     assert [z is None for _, z in raw] == [True] * 19 + [False] * 22 + [True] * 6
     assert {z for _, z in filled[-7:]} == {raw[40][1]}
@@ -124,7 +131,7 @@ def test_continued_features_equal_those_of_the_whole_series(spark, cut):
 def test_touching_zero_and_turning_back_is_no_crossing(spark):
     signals = [0.0, 1.0, 1e-8, 1.0, 0.0, -1.0, -2.0, 3.0]
     rows = [("A", day, signal, 100.0) for day, signal in zip(DAYS, signals)]
-    flags = trend_flags(spark.createDataFrame(rows, ["symbol", "trade_date", "ema_signal", "ema26"]))
+    flags = trend_flags(spark.createDataFrame(rows, [*DAY_KEY, "ema_signal", "ema26"]))
     assert [row[2] for row in tuples(flags)] == [0, 1, 0, 1, 0, -1, -1, 1]
     assert [n for n, row in enumerate(tuples(flags)) if row[3]] == [5, 7]
 

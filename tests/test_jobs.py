@@ -23,8 +23,8 @@ from riskgauge.sources.tables import read_table
 from tests.support import assert_same_rows, input_rows, run_sql, tuples
 
 
-def run_job(name: str, *flags: str, **options) -> None:
-    main([name, *flags, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+def run_job(job: str, *flags: str, **options) -> None:
+    main([job, *flags, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
 
 
 @pytest.fixture
@@ -96,17 +96,23 @@ def test_a_repeated_refresh_leaves_the_features_of_all_bars(spark, awkward_dir,
 
 
 def test_signals_are_profiled(awkward_dir, tmp_path, saved):
-    run_job("market-signals", data=awkward_dir, start="2023-01-01", end="2024-01-01", output=tmp_path)
+    period = {"start": "2023-01-01", "end": "2024-01-01"}
+    run_job("market-signals", data=awkward_dir, **period, output=tmp_path)
     signals = run_sql(features_sql.MARKET_SIGNALS_JOB, awkward_dir).drop(["symbol", "trade_date"])
     profile = saved("signal_profile", "column_name string, row_count int, present_count int")
-    expected = [(name, len(signals), len(signals[name].drop_null())) for name in signals.column_names]
+    expected = [
+        (name, len(signals), len(signals[name].drop_null())) for name in signals.column_names
+    ]
     assert tuples(profile) == sorted(expected)
 
 
-def test_sentiment_is_saved_with_its_counts_and_outlives_an_empty_fetch(spark, awkward_dir, tmp_path, saved):
+def test_sentiment_is_saved_with_its_counts_and_outlives_an_empty_fetch(
+    spark, awkward_dir, tmp_path, saved
+):
     land(read_table(spark, awkward_dir, "news_responses"), str(tmp_path / "full"), "json")
     run_job("daily-sentiment", data=awkward_dir, landing=tmp_path / "full", output=tmp_path)
-    counts = [len(run_sql(sql, awkward_dir)) for sql in (news_sql.STREAM_NEWS_INGEST, news_sql.NEWS_FLATTEN)]
+    stages = news_sql.STREAM_NEWS_INGEST, news_sql.NEWS_FLATTEN
+    counts = [len(run_sql(sql, awkward_dir)) for sql in stages]
     reported = tuples(saved("article_counts", "stage string, articles int"))
     assert reported == list(zip(["deduplicated", "fetched"], counts))
     assert ("quota é",) in tuples(saved("failed_responses", "reason string"))
@@ -120,9 +126,10 @@ def test_sentiment_is_saved_with_its_counts_and_outlives_an_empty_fetch(spark, a
 
 def test_signals_follow_runs_that_land_late(spark, awkward_dir, tmp_path, saved):
     older, newer = deliveries(read_table(spark, awkward_dir, "news_responses"), "fetched_at", 2)
+    landing_dir = str(tmp_path / "landing")
     for delivery in (newer, older):
-        land(delivery, str(tmp_path / "landing"), "json")
-        run_job("sentiment-signals", data=awkward_dir, landing=tmp_path / "landing", output=tmp_path)
+        land(delivery, landing_dir, "json")
+        run_job("sentiment-signals", data=awkward_dir, landing=landing_dir, output=tmp_path)
     signals = news.read_signals(spark, str(tmp_path / "sentiment_signals"))
     expected = run_sql(sentiment_sql.SENTIMENT_SIGNALS_JOB, awkward_dir)
     assert_same_rows(signals, expected.select(signals.columns))
@@ -133,18 +140,23 @@ def test_signals_follow_runs_that_land_late(spark, awkward_dir, tmp_path, saved)
             QUALIFY 1 = row_number() OVER (
                 PARTITION BY run_id, headline ORDER BY query_rank, response_id, article_no))
         JOIN news_queries USING (sector_tag) WHERE category = 'geopolitical'"""
-    assert_same_rows(saved("weighted_headlines", "weighted_count bigint"), run_sql(weighted, awkward_dir))
+    reported = saved("weighted_headlines", "weighted_count bigint")
+    assert_same_rows(reported, run_sql(weighted, awkward_dir))
 
 
-def test_training_reports_agree_with_the_predictions(spark, awkward_dir, features_path, tmp_path, saved):
+def test_training_reports_agree_with_the_predictions(
+    spark, awkward_dir, features_path, tmp_path, saved
+):
     run_job("train", features=features_path, model=tmp_path / "model", output=tmp_path, rounds=2)
-    days = saved("predictions", "risk_label int, prediction int, fold int, cv_prediction int").toPandas()
+    schema = "risk_label int, prediction int, fold int, cv_prediction int"
+    days = saved("predictions", schema).toPandas()
     by_fold = (days["cv_prediction"] == days["risk_label"]).groupby(days["fold"]).mean()
     reported = tuples(saved("fold_accuracy", "fold int, accuracy double, mean_accuracy double"))
     assert reported == [pytest.approx((k, share, by_fold.mean())) for k, share in by_fold.items()]
 
     cells = tuples(saved("confusion_matrix", "risk_label int, prediction int, day_count int"))
-    assert {cell[:2]: cell[2] for cell in cells if cell[2]} == dict(days.value_counts(["risk_label", "prediction"]))
+    occupied = {cell[:2]: cell[2] for cell in cells if cell[2]}
+    assert occupied == dict(days.value_counts(["risk_label", "prediction"]))
     report = dict(tuples(saved("classification_report", "report_line string, f1_score double")))
     assert report["accuracy"] == pytest.approx((days["prediction"] == days["risk_label"]).mean())
     thresholds = saved("thresholds", "symbol string, value_count bigint, q33 double, q66 double")
@@ -161,7 +173,9 @@ def test_training_refuses_a_missing_or_incomplete_feature_table(tmp_path):
         run_job("train", features=path, model=tmp_path, output=tmp_path)
 
 
-def test_daily_runs_manage_their_model_and_keep_one_record_a_day(spark, features_path, signals_path, tmp_path, saved):
+def test_daily_runs_manage_their_model_and_keep_one_record_a_day(
+    spark, features_path, signals_path, tmp_path, saved
+):
     def daily_run(*flags: str, signals=signals_path) -> tuple:
         model_dir = tmp_path / "model"
         folders = {"features": features_path, "signals": signals, "model": model_dir}
@@ -182,17 +196,32 @@ def test_daily_runs_manage_their_model_and_keep_one_record_a_day(spark, features
     assert tuples(reported) == [verdict[:2] for verdict in verdicts]
 
 
-def test_a_daily_run_can_backtest_a_listed_model(awkward_dir, features_path, signals_path, tmp_path, saved):
+def test_a_daily_run_can_backtest_a_listed_model(
+    awkward_dir, features_path, signals_path, tmp_path, saved
+):
     inputs = {"features": features_path, "signals": signals_path, "data": awkward_dir}
     run_job("daily-risk", "--crisis-backtest", **inputs, trees="full", output=tmp_path)
     leads = saved("lead_times", "symbol string, scored_days bigint, outcome string, lead_days int")
-    assert_same_rows(leads, run_sql(verdicts_sql.CRISIS_BACKTEST_JOB, awkward_dir).select(leads.columns))
+    expected = run_sql(verdicts_sql.CRISIS_BACKTEST_JOB, awkward_dir)
+    assert_same_rows(leads, expected.select(leads.columns))
+
+    run_job("export-history", results=tmp_path, output=tmp_path / "exported")
+    record = "symbol string, trade_date date, prediction int, p_high double"
+    assert_same_rows(saved("exported", record), saved("verdicts", record))
+
+
+def test_a_model_that_needs_news_is_refused_without_it(awkward_dir, features_path, tmp_path):
+    inputs = {"features": features_path, "data": awkward_dir, "trees": "full"}
+    with pytest.raises(ValueError, match="frame lacks: negative_shock, news_impact"):
+        run_job("daily-risk", "--no-sentiment", **inputs, output=tmp_path)
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_crisis_study_saves_all_its_reports(awkward_dir, tmp_path, saved):
     period = {"start": "2019-01-01", "end": "2024-01-01"}
     run_job("crisis-study", data=awkward_dir, **period, output=tmp_path, rounds=2)
-    importance = dict(tuples(saved("feature_importance", "feature string, mean_abs_shapley double")))
+    ranking = saved("feature_importance", "feature string, mean_abs_shapley double")
+    importance = dict(tuples(ranking))
     assert importance["sentiment_neg_prob"] == 0 < importance["atr_norm"]
     days = saved("regime_series", "symbol string, p_high double").count()
     for report in ("label_shares", "confusion_matrix"):
@@ -201,6 +230,25 @@ def test_a_crisis_study_saves_all_its_reports(awkward_dir, tmp_path, saved):
     assert ("PLAIN", 43) in tuples(saved("lead_times", "symbol string, scored_days int"))
 
 
+def test_a_learned_tone_model_can_backfill_the_signals(awkward_dir, tmp_path, saved):
+    run_job("learn-tone", data=awkward_dir, end="2021-01-01", output=tmp_path / "tone")
+    run_job("backfill-signals", data=awkward_dir, tone_model=tmp_path / "tone", output=tmp_path)
+    days = saved("sentiment_signals", "news_date date, headline_count bigint, sent_mean double")
+    supplied = run_sql(sentiment_sql.ARCHIVE_SENTIMENT_BACKFILL, awkward_dir).select(days.columns)
+    assert_same_rows(days.drop("sent_mean"), supplied.drop("sent_mean"))
+    with pytest.raises(AssertionError, match="sent_mean"):
+        assert_same_rows(days, supplied)
+
+
+def test_a_query_is_run_by_name_and_its_result_can_be_charted(awkward_dir, tmp_path, saved):
+    run_job("query", name="regimes.labelled_features", data=awkward_dir, output=tmp_path / "days")
+    run_job("chart-series", features=tmp_path / "days", output=tmp_path / "series")
+    series = saved("series", "symbol string, trade_date date, indicator string, reading double")
+    assert_same_rows(series, run_sql(features_sql.INDICATOR_SERIES_JOB, awkward_dir))
+    with pytest.raises(SystemExit, match="no query called regimes.absent"):
+        run_job("query", name="regimes.absent", data=awkward_dir)
+
+
 def test_a_stream_runs_from_the_command_line(spark, tmp_path, capsys):
     entry = (1, "A", date(2024, 1, 2), 2, None, None, None, datetime(2024, 1, 2))
     land(input_rows(spark, "risk_log", [entry]), str(tmp_path / "landing"), "json")

@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from riskgauge.operators import evaluation, folds, frames, labels
+from riskgauge.columns import DAY_KEY, MARKET_FEATURES
+from riskgauge.operators import evaluation, folds, frames, labels, reports
 from riskgauge.operators.backtest import period_lead_times
-from riskgauge.plans import regimes
-from riskgauge.plans.features_sql import MARKET_FEATURES
+from riskgauge.plans import features_sql, regimes
 from tests.awkward_tables import weekdays
 from tests.support import run_sql, tuples
 
@@ -33,10 +33,22 @@ def test_constant_volatility_is_high_throughout(spark):
 
 
 def test_existing_labels_are_kept(spark):
-    features = series(spark, "risk_label", [2, 0, 1]).selectExpr("*", "double(day(trade_date)) AS f")
+    labelled = series(spark, "risk_label", [2, 0, 1])
+    features = labelled.selectExpr("*", "double(day(trade_date)) AS f")
     assert tuples(frames.training_frame(features, ["f"]), "f", "risk_label") == [(1, 0), (2, 1)]
 
 
+@pytest.mark.parametrize("dropped", [[], ["risk_label"]])
+def test_the_summary_holds_the_last_row_of_the_frame(spark, dropped):
+    rows = [("A", DAYS[n], 1.0 * n, 2.0, 3.0, n % 4 / 10, n % 3) for n in range(9)]
+    rows += [("A", DAYS[9], 9.0, None, 3.0, 0.3, None), ("A", DAYS[10], 0.0, 0.0, 0.0, 0.1, 1)]
+    rows += [("single", DAYS[0], 1.0, 2.0, 3.0, 0.1, 0)]
+    names = [*DAY_KEY, *MARKET_FEATURES, "rv_21", "risk_label"]
+    features = spark.createDataFrame(rows, names).drop(*dropped)
+    latest = reports.latest_frame_rows(reports.instrument_summaries(features))
+    assert tuples(latest) == tuples(frames.training_frame(features))[-1:]
+
+
 def test_missing_features_are_named(spark):
     with pytest.raises(ValueError, match="ema_signal, atr_norm, rv_21"):
         frames.training_frame(series(spark, "volume_z", [1.0]))
@@ -48,9 +60,10 @@ def test_twenty_dates_give_blocks_of_three(spark):
     assert found[-1] == (5, DAYS[16], DAYS[17], DAYS[19], 17, 3)
 
 
-def test_too_few_dates_for_folds_is_an_error(spark):
-    with pytest.raises(SparkRuntimeException, match="at least 6 dates, found 5"):
-        folds.collect_folds(series(spark, "x", range(5)))
+@pytest.mark.parametrize("dates", [0, 5])
+def test_too_few_dates_for_folds_is_an_error(spark, dates):
+    with pytest.raises(SparkRuntimeException, match=f"at least 6 dates, found {dates}"):
+        folds.collect_folds(series(spark, "x", range(9)).where(f"x < {dates}"))
 
 
 def test_class_weights_balance_the_classes(spark):
@@ -92,7 +105,7 @@ def test_lead_time_outcomes(spark):
 
 
 def test_pooled_thresholds_are_within_their_rank_error(spark, sample_dir):
-    sql = f"SELECT year(trade_date)::TEXT AS year, rv_21 FROM ({MARKET_FEATURES})"
+    sql = f"SELECT year(trade_date)::TEXT AS year, rv_21 FROM ({features_sql.MARKET_FEATURES})"
     exact = run_sql(sql, sample_dir).to_pandas()
     estimates = tuples(regimes.approx_risk_thresholds(spark, sample_dir))
     assert {period for period, *_ in estimates} == {"all", *exact["year"]}

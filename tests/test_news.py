@@ -25,7 +25,8 @@ def texts(spark, *lines):
 )
 def test_tones_are_found_by_label_name_or_else_by_position(spark, labels, scores):
     vocab = input_rows(spark, "tone_vocab", [("up", 0.0, 2.0, 0.0), ("down", 0.0, 0.0, 2.0)])
-    scored = tone.score_headlines(texts(spark, "DOWN", "flat", "up!"), tone.VocabularyModel(vocab, labels))
+    model = tone.VocabularyModel(vocab, labels)
+    scored = tone.score_headlines(texts(spark, "DOWN", "flat", "up!"), model)
     found = [score for _, score in tuples(scored, "headline", "sentiment_score")]
     assert found == pytest.approx(scores, abs=1e-6)
 
@@ -36,7 +37,11 @@ def test_a_table_without_headlines_is_refused(spark):
 
 
 def test_signals_of_a_small_case(spark):
-    days = [(date(2024, 1, 1), 0.5, 0.2, 4), (date(2024, 1, 30), -0.4, 0.0, 1), (date(2024, 1, 31), 0.0, 1.0, 9)]
+    days = [
+        (date(2024, 1, 1), 0.5, 0.2, 4),
+        (date(2024, 1, 30), -0.4, 0.0, 1),
+        (date(2024, 1, 31), 0.0, 1.0, 9),
+    ]
     rows = tuples(sentiment.with_signals(spark.createDataFrame(days, sentiment.DAILY_SCHEMA)))
     assert rows[0][4:] == pytest.approx([0.5 * np.log(5), 0.4, 0, 0.5, 1])
     assert rows[1][4:] == pytest.approx([-0.4 * np.log(2), 0, 0.4 * np.log(2), -0.1, 0.4])
@@ -68,7 +73,8 @@ def test_search_takes_its_date_and_reach(spark, awkward_dir):
 
 def test_a_crowded_day_is_numbered_across_partitions(spark):
     feed = spark.range(60_000).selectExpr(
-        "xxhash64(id) AS headline_id", "date_add('2024-01-01', int(greatest(id % 9, 5))) AS news_date"
+        "xxhash64(id) AS headline_id",
+        "date_add('2024-01-01', int(greatest(id % 9, 5))) AS news_date",
     )
     numbered = headlines.number_newest_first(feed).toPandas()
     ordered = numbered.sort_values(["news_date", "headline_id"], ascending=[False, True])
@@ -104,7 +110,8 @@ def test_learned_tones_are_right_on_later_headlines(spark, sample_dir):
 
 
 def test_a_learned_model_survives_saving_and_reads_whole_texts(spark, tmp_path):
-    examples = [("Soar", "positive"), ("sink", "negative"), ("hold", "neutral"), ("soar", "Negative")]
+    examples = [("Soar", "positive"), ("sink", "negative"), ("hold", "neutral")]
+    examples.append(("soar", "Negative"))
     learned = tone.learn_tone_model(spark.createDataFrame(examples, ["headline", "tone_label"]))
     tone.save_tone_model(learned, str(tmp_path))
     loaded = tone.load_tone_model(spark, str(tmp_path))

@@ -16,7 +16,13 @@ def shuffle_keys(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "query",
-    [features.market_features, regimes.training_frame, regimes.regime_episodes, regimes.label_distribution],
+    [
+        features.market_features,
+        regimes.training_frame,
+        regimes.regime_episodes,
+        regimes.regime_transitions,
+        regimes.label_distribution,
+    ],
 )
 def test_series_work_needs_one_shuffle_after_deduplication_and_no_python(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
@@ -24,6 +30,15 @@ def test_series_work_needs_one_shuffle_after_deduplication_and_no_python(spark,
     assert "partial_max" in plan and "Python" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "passes"), [(features.market_features, 4), (regimes.training_frame, 5)]
+)
+def test_series_are_sorted_once_and_windows_share_their_passes(spark, sample_dir, query, passes):
+    after_last_shuffle = physical_plan(query(spark, sample_dir)).partition("Exchange")[0]
+    assert after_last_shuffle.count("Sort [") == 1
+    assert after_last_shuffle.count("Window [") == passes
+
+
 def test_unused_indicators_are_not_computed(spark, sample_dir):
     assert "EXP(" in physical_plan(regimes.training_frame(spark, sample_dir))
     assert "EXP(" not in physical_plan(regimes.risk_labels(spark, sample_dir))
@@ -40,7 +55,13 @@ def test_news_and_the_model_add_no_shuffle_of_market_rows(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [news.headline_search, regimes.crisis_window_features, history.crisis_lead_time, news.query_overlap]
+    "query",
+    [
+        news.headline_search,
+        regimes.crisis_window_features,
+        history.crisis_lead_time,
+        news.query_overlap,
+    ],
 )
 def test_no_join_compares_all_pairs(spark, sample_dir, query):
     assert not re.search("NestedLoop|Cartesian", physical_plan(query(spark, sample_dir)))
@@ -51,8 +72,10 @@ def test_each_body_is_parsed_once(spark, sample_dir):
 
 
 def test_the_newest_articles_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit .* Partial", physical_plan(news.latest_per_query(spark, sample_dir)))
+    plan = physical_plan(news.latest_per_query(spark, sample_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_a_date_range_reaches_the_scan(spark, sample_dir):
-    assert "GreaterThanOrEqual(trade_date,2016-01-01)" in physical_plan(bars.bars_history(spark, sample_dir))
+    plan = physical_plan(bars.bars_history(spark, sample_dir))
+    assert "GreaterThanOrEqual(trade_date,2016-01-01)" in plan

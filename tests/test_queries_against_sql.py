@@ -46,7 +46,7 @@ CASES += [("empty", name) for name in EMPTY_CASES]
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_dir, awkward_dir, tmp_path_factory):
-    """Both results of each selected case. Small queries leave cores idle, so they run a few at once."""
+    """Both results of each chosen case. Small queries leave cores idle, so several run at once."""
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), only=FIXED_TABLES)
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 

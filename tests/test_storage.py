@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
-from riskgauge.sources.bar_files import listed_symbols, read_bar_files
+from riskgauge.sources.bar_files import BarFolder
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
 from riskgauge.sources.tables import read_table
@@ -26,7 +26,8 @@ def rows(spark):
 def failing_rows(spark):
     """Rows of which the last cannot be computed, so that a write stops halfway."""
     value = "if(id = 7, raise_error('stopped'), 9) AS value"
-    return spark.range(8).selectExpr("'A' AS symbol", f"date_add('{MONDAY}', int(id)) AS day", value)
+    day = f"date_add('{MONDAY}', int(id)) AS day"
+    return spark.range(8).selectExpr("'A' AS symbol", day, value)
 
 
 @pytest.fixture
@@ -108,10 +109,13 @@ def test_a_lookup_by_date_is_a_filter_of_the_scan(table, rows):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_a_stopped_overwrite_leaves_the_earlier_table(spark, tmp_path, rows, failing_rows, file_format):
+def test_a_stopped_overwrite_leaves_the_earlier_table(
+    spark, tmp_path, rows, failing_rows, file_format
+):
     folder = str(tmp_path)
     overwrite_table(rows(("old", MONDAY, 0)), folder, file_format)
-    odd = rows(*((symbol, MONDAY, None) for symbol in [*ODD_SYMBOLS, "\\", "null", "#x", "cr\r", None]))
+    symbols = [*ODD_SYMBOLS, "\\", "null", "#x", "cr\r", None]
+    odd = rows(*((symbol, MONDAY, None) for symbol in symbols))
     overwrite_table(odd, folder, file_format)
     with pytest.raises(SparkRuntimeException):
         overwrite_table(failing_rows, folder, file_format)
@@ -137,8 +141,9 @@ def test_raw_files_may_be_named_plainly_or_be_empty(spark, tmp_path):
         (tmp_path / name).write_text("text")
     (tmp_path / "no bytes.csv").touch()
     symbols = ["M&M.X", "^IDX", "a+b 5%"]
-    assert tuples(read_bar_files(spark, str(tmp_path))) == [(symbol, "text") for symbol in symbols]
-    assert [s for (s,) in tuples(listed_symbols(spark, str(tmp_path)))] == [*symbols, "no bytes"]
+    folder = BarFolder(spark, str(tmp_path))
+    assert tuples(folder.texts()) == [(symbol, "text") for symbol in symbols]
+    assert [symbol for (symbol,) in tuples(folder.symbols())] == [*symbols, "no bytes"]
 
 
 def test_deliveries_land_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):
@@ -155,7 +160,8 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert runtime.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
+    configured = cluster({"spark.checkpoint.dir": "hdfs:/shared"})
+    assert runtime.shared_folder(configured) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster({}))
 

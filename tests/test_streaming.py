@@ -1,4 +1,4 @@
-"""Streams must reach the batch result whatever the arrival order, and after a crash in any write."""
+"""Streams must reach the batch result in any arrival order, and after a crash in any write."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 from riskgauge.plans import features_sql, history_sql, news_sql, sentiment_sql, verdicts_sql
 from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.plans.verdicts import saved_model
+from riskgauge.runtime import shared_folder
+from riskgauge.sources.files import list_names
 from riskgauge.sources.landing import deliveries, land
 from riskgauge.sources.tables import read_table
 from riskgauge.sources.upserts import AppendedTable
@@ -48,7 +50,9 @@ def mistreat(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_features_and_verdicts(spark, awkward_dir, tmp_path, mistreat):
     job = VerdictStream(spark, str(tmp_path), saved_model(spark, awkward_dir, "market"))
+    scratch_before = list_names(spark, shared_folder(spark))
     verdicts = mistreat(job, "fetched_at")
+    assert list_names(spark, shared_folder(spark)) == scratch_before
     assert_same_rows(verdicts, run_sql(verdicts_sql.STREAM_RISK_VERDICTS, awkward_dir))
     features = job.features.table.read().drop("bar_no")
     assert_same_rows(features, run_sql(features_sql.MARKET_FEATURES, awkward_dir))
@@ -59,7 +63,8 @@ def test_features_and_verdicts(spark, awkward_dir, tmp_path, mistreat):
 def test_headlines(spark, awkward_dir, tmp_path, mistreat):
     job = HeadlineStream(spark, str(tmp_path))
     assert_same_rows(mistreat(job, "fetched_at"), run_sql(news_sql.STREAM_NEWS_INGEST, awkward_dir))
-    failed = f"SELECT response_id, outcome FROM ({news_sql.NEWS_INGEST_AUDIT}) WHERE outcome <> 'ok'"
+    failed = f"""SELECT response_id, outcome FROM ({news_sql.NEWS_INGEST_AUDIT})
+        WHERE outcome <> 'ok'"""
     set_aside = job.failed.read().where("reason IS NOT NULL").select("response_id", "outcome")
     assert_same_rows(set_aside, run_sql(failed, awkward_dir))
 
@@ -78,6 +83,8 @@ def test_sentiment_history(spark, awkward_dir, tmp_path, mistreat):
 
 def test_verdict_counts(spark, awkward_dir, tmp_path, mistreat):
     job = VerdictCountStream(spark, str(tmp_path))
-    assert_same_rows(mistreat(job, "run_at"), run_sql(history_sql.STREAM_VERDICT_COUNTS, awkward_dir))
-    failed = "SELECT DISTINCT entry_id FROM risk_log WHERE coalesce(prediction, -1) NOT IN (0, 1, 2)"
+    expected = run_sql(history_sql.STREAM_VERDICT_COUNTS, awkward_dir)
+    assert_same_rows(mistreat(job, "run_at"), expected)
+    failed = """SELECT DISTINCT entry_id FROM risk_log
+        WHERE coalesce(prediction, -1) NOT IN (0, 1, 2)"""
     assert_same_rows(job.history.failed.read().select("entry_id"), run_sql(failed, awkward_dir))

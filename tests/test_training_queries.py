@@ -63,7 +63,8 @@ def test_walk_forward_validation_agrees_with_the_training_job(spark, sample_dir,
 
     days = run(training.train_evaluate_job, spark, sample_dir, frame)
     unvalidated = days["trade_date"] < folds["valid_start"].min()
-    assert days["fold"].isna().equals(unvalidated) and days["cv_prediction"].isna().equals(unvalidated)
+    assert days["fold"].isna().equals(unvalidated)
+    assert days["cv_prediction"].isna().equals(unvalidated)
     by_fold = [accuracy(rows, "cv_prediction") for _, rows in days.groupby("fold")]
     np.testing.assert_allclose(by_fold, scores["accuracy"])
     assert accuracy(days) > 0.58
@@ -90,11 +91,19 @@ def test_model_reuse(spark, sample_dir, frame):
 
 def test_ablation(spark, sample_dir, folds):
     days = run(training.sentiment_ablation, spark, sample_dir)
-    assert (len(days), days["trade_date"].min()) == tuple(folds[["valid_rows", "valid_start"]].iloc[-1])
+    last = folds.iloc[-1]
+    assert (len(days), days["trade_date"].min()) == (last["valid_rows"], last["valid_start"])
     for name in ("market", "full"):
         assert accuracy(days, f"{name}_prediction") > 0.55
 
 
+def test_the_boosted_model_keeps_up_with_stock_classifiers(spark, sample_dir, folds):
+    models = run(training.baseline_comparison, spark, sample_dir).set_index("model_name")
+    assert list(models["scored_rows"]) == [folds["valid_rows"].iloc[-1]] * 3
+    assert (models["accuracy"] > 0.5).all() and (models["logloss"] < math.log(3)).all()
+    assert models["accuracy"]["boosted_trees"] > models["accuracy"].max() - 0.05
+
+
 def test_attributions_of_a_fitted_model(spark, sample_dir, frame):
     days = run(training.trained_model_attributions, spark, sample_dir, frame)
     shares = days[[f"shapley_{name}" for name in MARKET_FEATURES]]
@@ -133,7 +142,8 @@ def test_daily_run_with_training(spark, sample_dir):
 
 
 def test_crisis_study_uses_only_its_own_period(spark, sample_dir):
-    labelled = regimes_sql.labelled(features_of(f"FROM ({BARS_CLEAN}) WHERE year(trade_date) < 2024"))
+    bars = f"FROM ({BARS_CLEAN}) WHERE year(trade_date) < 2024"
+    labelled = regimes_sql.labelled(features_of(bars))
     expected = run_sql(f"FROM ({labelled}) QUALIFY row_number() OVER ({BY_SYMBOL}) > 1", sample_dir)
     days = run(training.crisis_study_job, spark, sample_dir, expected)
     assert sorted(days["close_price"]) == sorted(expected["close_price"].to_pylist())
