@@ -6,33 +6,22 @@ summary is boosted in one task. A larger one stays distributed and is summed onc
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, closing
+from collections.abc import Sequence
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.columns import (
-    CLASS_COUNTS,
-    MARGINS,
-    MARKET_FEATURES,
-    RISK_CLASSES,
-    doubles,
-    require_columns,
-)
+from riskgauge.columns import CLASS_COUNTS, MARGINS, MARKET_FEATURES, RISK_CLASSES, require_columns
 from riskgauge.models import binning
-from riskgauge.models.boosting import Cells, balanced_weights, boost, histogram_shape
-from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, Tree, columns_of
-from riskgauge.runtime import concurrently, temporary_table
+from riskgauge.models.boosting import Cells, balanced_weights, boost
+from riskgauge.models.distributed import DistributedCells
+from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, columns_of
+from riskgauge.runtime import concurrently
 
 MAX_CELLS_IN_ONE_TASK = 2**15
-ROUNDS_PER_CHECKPOINT = 10
-
-Batches = Iterator[pa.RecordBatch]
-
-_SUMS = ("gradient", "hessian", "row_count")
 
 
 def fit_model(
@@ -61,7 +50,7 @@ def fit_model(
     most_cells = min(class_rows.sum(), math.prod(len(ends) + 1 for ends in edges.values()))
     if most_cells <= max_cells_in_one_task:
         return RiskModel.from_arrow(cells.groupBy().applyInArrow(fit, MODEL_SCHEMA).toArrow())
-    with closing(_DistributedCells(cells, unpack, len(features), settings.max_bins)) as data:
+    with closing(DistributedCells(cells, unpack, len(features), settings.max_bins)) as data:
         return boost(data, edges, weights, settings)
 
 
@@ -98,83 +87,3 @@ def fit_symbol_models(
 
     series = frame.select("symbol", *features, "risk_label").groupBy("symbol")
     return series.applyInArrow(fit, MODEL_SCHEMA)
-
-
-class _DistributedCells:
-    """Cells in a cached DataFrame, as ready Arrow blocks so that no pass converts rows again.
-
-    Recent trees are applied on the fly. At intervals they are folded into the margins and the cells
-    are written to shared storage, which bounds the work per pass and the cost of a lost executor.
-    """
-
-    def __init__(
-        self,
-        cells: DataFrame,
-        unpack: Callable[[pa.RecordBatch], Cells],
-        features: int,
-        max_bins: int,
-    ):
-        self._blocks = cells.mapInArrow(_to_blocks, "block binary").persist()
-        self._unpack, self._features, self._max_bins = unpack, features, max_bins
-        self._recent: list[Tree] = []
-        self._stored = ExitStack()
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-        self._stored.close()
-
-    def add(self, trees: Sequence[Tree]) -> None:
-        self._recent += trees
-
-    def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        if len(self._recent) >= ROUNDS_PER_CHECKPOINT * len(trees):
-            self._checkpoint()
-        unpack, recent = self._unpack, self._recent
-        shape = histogram_shape(trees, self._features, self._max_bins)
-
-        def sum_partition(blocks: Batches) -> Batches:
-            sums = np.zeros(shape)
-            for cells in map(unpack, _from_blocks(blocks)):
-                cells.add(recent)
-                sums += cells.histograms(trees)
-            sums = sums.reshape(len(_SUMS), -1)
-            used = np.flatnonzero(sums[-1])
-            yield pa.record_batch([used, *sums[:, used]], ["slot", *_SUMS])
-
-        partial_sums = self._blocks.mapInArrow(sum_partition, f"slot bigint, {doubles(_SUMS)}")
-        totals = partial_sums.groupBy("slot").sum(*_SUMS).toArrow()
-        slots, *values = columns_of(totals, totals.column_names).values()
-        histograms = np.zeros(shape)
-        histograms.reshape(len(_SUMS), -1)[:, slots] = values
-        return histograms
-
-    def _checkpoint(self) -> None:
-        unpack, recent = self._unpack, self._recent
-
-        def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
-            cells = unpack(batch)
-            cells.add(recent)
-            unchanged = batch.drop_columns(list(MARGINS)).columns
-            return pa.record_batch([*unchanged, *cells.margins], batch.column_names)
-
-        advanced = self._blocks.mapInArrow(
-            lambda blocks: _to_blocks(map(advance, _from_blocks(blocks))), "block binary"
-        )
-        stored = ExitStack()
-        blocks = stored.enter_context(temporary_table(advanced, "boosting"))
-        self.close()
-        self._blocks, self._stored, self._recent = blocks.persist(), stored, []
-
-
-def _to_blocks(batches: Batches) -> Batches:
-    for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write(batch)
-        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-
-def _from_blocks(batches: Batches) -> Batches:
-    for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_buffer())

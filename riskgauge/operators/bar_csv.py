@@ -26,8 +26,11 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
     ``unread_text``. ``missing_columns`` names what the file's header lacks. The first column is the
     date whatever its name, and junk in a number becomes null, so no content can stop the job.
     """
+    header = F.split(F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1), ",")
     # A generator evaluates the layout once per file; a projection would be repeated on each line.
-    laid_out = bar_files.select("symbol", "csv_text", one_row_each([_layout()]))
+    laid_out = bar_files.withColumn("header", header).select(
+        "symbol", "csv_text", one_row_each([_layout(F.col("header"))])
+    )
     lines = laid_out.select(
         "symbol",
         "places",
@@ -52,9 +55,8 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
     )
 
 
-def _layout() -> Column:
+def _layout(header: Column) -> Column:
     """From a file's header: the field number of each bar value, or 0, and the names it lacks."""
-    header = F.split(F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1), ",")
     after_date = F.slice(header, 2, F.size(header))
     places = {
         column: F.array_position(after_date, name).cast("int")

@@ -31,8 +31,7 @@ WARM_UP_ROWS = VOLATILITY_ROWS
 SHOCK_DEVIATIONS = 2.0
 FLAT_TREND = 1e-9
 
-# Only these can be missing after the warm-up. Leaving the exponential means out of the fill lets
-# Spark skip them altogether for a reader that does not use them.
+# Only these can be missing after the warm-up, from a zero close or a constant volume.
 _MAY_BE_MISSING = ("returns", "rv_21", "volume_z", "atr_norm")
 
 
@@ -54,7 +53,15 @@ def market_features(bars: DataFrame) -> DataFrame:
     An indicator that is undefined on a day repeats its last value, and the warm-up rows are
     dropped: a clean series loses its first 21.
     """
-    return _fill_and_drop(with_indicators(bars)).select(*bars.columns, *INDICATORS)
+    filled = forward_fill(with_indicators(bars), _MAY_BE_MISSING)
+    # A volatility implies a return and a relative range, and from then on the z-score is missing
+    # only while the volume has never moved. Testing just that lets Spark skip unused indicators.
+    volume_moved = PER_SYMBOL.running(F.max("volume")) > PER_SYMBOL.running(F.min("volume"))
+    return (
+        filled.withColumn("volume_moved", volume_moved)
+        .where(F.isnotnull("rv_21") & F.col("volume_moved"))
+        .select(*bars.columns, *INDICATORS)
+    )
 
 
 def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
@@ -70,7 +77,8 @@ def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
     bars_before = F.zeroifnull(PER_SYMBOL.running(F.first("bar_no")) - 1)
     computed = _with_indicators(series, PER_SYMBOL.position() + bars_before, known)
     merged = computed.withColumns({name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING})
-    return _fill_and_drop(merged).select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
+    complete = forward_fill(merged, _MAY_BE_MISSING).dropna(subset=_MAY_BE_MISSING)
+    return complete.select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
 
 
 def _with_indicators(bars: DataFrame, bar_no: Column, known: Mapping[str, str]) -> DataFrame:
@@ -110,10 +118,6 @@ def _rolling_statistics() -> dict[str, Column]:
     }
 
 
-def _fill_and_drop(unfilled: DataFrame) -> DataFrame:
-    return forward_fill(unfilled, _MAY_BE_MISSING).dropna(subset=_MAY_BE_MISSING)
-
-
 def price_change(rows: int = 1) -> Column:
     """The relative change of the close over ``rows`` rows; null if it started from zero."""
     return F.try_divide("close_price", PER_SYMBOL.previous("close_price", rows)) - 1

@@ -106,5 +106,5 @@ def past_only_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frame_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training frame's days and labels, without the cost of computing its trend feature."""
-    return frames.training_frame(market_features(spark, data_dir), ["atr_norm"])
+    """The training frame's days and labels, without the cost of computing its features."""
+    return frames.training_frame(market_features(spark, data_dir), ["close_price"])

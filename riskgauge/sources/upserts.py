@@ -18,7 +18,7 @@ from riskgauge.sources import formats, versions
 from riskgauge.sources.versions import Version
 
 WRITES_PER_SNAPSHOT = 32
-# This many pairs of a symbol and a date take about 50 MB.
+# This many pairs of a symbol and a date take about 100 MB in an executor.
 MAX_BROADCAST_MARKERS = 1_000_000
 
 _SNAPSHOT = "snapshot"
@@ -186,7 +186,8 @@ class SeriesTable(AppendedTable):
             .agg(F.min("trade_date").alias("replaced_from"))
         )
         # Spark judges this list by the size of the files it lies in, and would shuffle the table.
-        if narrow is None and markers.count() * len(later) <= MAX_BROADCAST_MARKERS:
+        most_writes = live[0].number - oldest.number
+        if narrow is None and markers.count() * most_writes <= MAX_BROADCAST_MARKERS:
             ends = F.broadcast(ends)
         stands = ends.replaced_from.isNull() | (F.col("trade_date") < ends.replaced_from)
         standing = stored.join(ends, ["symbol", "written_in"], "left").where(stands)

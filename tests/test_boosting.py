@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES, PROBABILITIES
-from riskgauge.models import shapley, store, training
+from riskgauge.models import distributed, shapley, store, training
 from riskgauge.models.scoring import loss_curve, predict, predict_per_symbol
 from riskgauge.models.trees import BoostingSettings, Node, RiskModel, Tree
 from riskgauge.plans import verdicts
@@ -107,8 +107,12 @@ def test_the_leaf_limit_holds_when_every_leaf_could_split(frame):
     assert {len(tree.nodes) for tree in fitted.trees} == {9}
 
 
-def test_distributed_cells_give_the_same_trees_on_any_partitioning(frame, model, monkeypatch):
-    monkeypatch.setattr(training, "ROUNDS_PER_CHECKPOINT", 2)
+@pytest.mark.parametrize("collected", [0, 32])
+def test_distributed_cells_give_the_same_trees_on_any_partitioning(
+    frame, model, monkeypatch, collected
+):
+    monkeypatch.setattr(distributed, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(distributed, "MAX_PARTITIONS_TO_COLLECT", collected)
     spread_out = training.fit_model(frame.repartition(7), settings=QUICK, max_cells_in_one_task=0)
     assert_same_trees(spread_out, model)
 

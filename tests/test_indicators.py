@@ -109,6 +109,20 @@ def test_constant_volume_has_no_zscore_and_features_repeat_the_last_one(spark):
     assert {z for _, z in filled[-7:]} == {raw[40][1]}
 
 
+@pytest.mark.parametrize(
+    ("zero_closes", "volume_moves_on"), [([], 1), ([], 35), ([], None), (range(16), 3), ([21], 21)]
+)
+def test_features_start_when_every_indicator_has_had_a_value(spark, zero_closes, volume_moves_on):
+    bars = rising_bars(45)
+    for n, bar in enumerate(bars):
+        bar[4] *= n not in zero_closes
+        bar[5] = 6.0 if n == volume_moves_on else 5.0
+    unfilled = with_indicators(bars_of(spark, bars)).orderBy("trade_date").toPandas()
+    expected = unfilled[list(INDICATORS)].astype(float).ffill().dropna()
+    features = market_features(bars_of(spark, bars)).orderBy("trade_date").toPandas()
+    np.testing.assert_array_equal(features[list(INDICATORS)], expected)
+
+
 def test_later_bars_never_change_earlier_features(spark):
     bars = random_walk(random.Random(2), DAYS[:90])
     whole = tuples(market_features(bars_of(spark, bars).repartition(5)))

@@ -7,7 +7,7 @@ import pytest
 
 from riskgauge.cli import main
 from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES
-from riskgauge.jobs import market, news
+from riskgauge.jobs import market, news, refresh
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.models.store import load_model
@@ -20,7 +20,7 @@ from riskgauge.sources.bar_files import write_bar_files
 from riskgauge.sources.landing import deliveries, land
 from riskgauge.sources.saved import read_saved_table
 from riskgauge.sources.tables import read_table
-from tests.support import assert_same_rows, input_rows, run_sql, tuples
+from tests.support import assert_same_rows, input_rows, physical_plan, run_sql, tuples
 
 
 def run_job(job: str, *flags: str, **options) -> None:
@@ -95,6 +95,22 @@ def test_a_repeated_refresh_leaves_the_features_of_all_bars(spark, awkward_dir,
     assert store.recompute(landed, last_day).features.count() < 35
 
 
+@pytest.mark.parametrize("named", [0, 1])
+def test_one_old_revision_does_not_make_a_refresh_read_all_history(
+    spark, awkward_dir, tmp_path, monkeypatch, named
+):
+    monkeypatch.setattr(refresh, "MAX_NAMED_SYMBOLS", named)
+    landed = read_table(spark, awkward_dir, "daily_bars")
+    is_new = "(lower(symbol) = 'plain' AND trade_date <=> DATE '2025-12-31') OR symbol = 'OLD'"
+    store = FeatureStore(spark, str(tmp_path))
+    store.fill(landed.where(f"NOT ({is_new})"))
+    change = store.recompute(landed, landed.where(is_new))
+    assert (">= 2025-12-31" in physical_plan(change.features)) == bool(named)
+    store.merge(change)
+    expected = run_sql(features_sql.MARKET_FEATURES, awkward_dir)
+    assert_same_rows(market.read_features(spark, str(tmp_path)), expected)
+
+
 def test_signals_are_profiled(awkward_dir, tmp_path, saved):
     period = {"start": "2023-01-01", "end": "2024-01-01"}
     run_job("market-signals", data=awkward_dir, **period, output=tmp_path)

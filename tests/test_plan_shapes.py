@@ -40,8 +40,12 @@ def test_series_are_sorted_once_and_windows_share_their_passes(spark, sample_dir
 
 
 def test_unused_indicators_are_not_computed(spark, sample_dir):
-    assert "EXP(" in physical_plan(regimes.training_frame(spark, sample_dir))
-    assert "EXP(" not in physical_plan(regimes.risk_labels(spark, sample_dir))
+    frame, labels = (
+        physical_plan(query(spark, sample_dir))
+        for query in (regimes.training_frame, regimes.risk_labels)
+    )
+    for function in ("EXP(", "stddev_samp(", "greatest("):
+        assert function in frame and function not in labels
 
 
 def test_scoring_text_reuses_the_shuffle_of_deduplication(spark, sample_dir):
