@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskgauge.columns import BAR_VALUES, DAY_KEY
 from riskgauge.functions.scalars import finite, total
 from riskgauge.operators.rows import forward_fill, greatest_per_key, only_finite
+from riskgauge.runtime import materialize
 
 # Of a day's versions, the greatest in this order counts.
 VERSION_ORDER = ("fetched_at", "bar_id")
@@ -64,9 +65,17 @@ def clean_bars(landed: DataFrame) -> DataFrame:
 def clean_bars_between(landed: DataFrame, start: date, end: date) -> DataFrame:
     """Clean bars from ``start`` up to but not including ``end``.
 
-    Earlier bars are read because they fill gaps in the range; later ones never leave the scan.
+    Earlier bars matter only to a symbol whose range opens with a gap, so only those symbols'
+    histories are shuffled. Later bars never leave the scan.
     """
-    return between_dates(complete_bars(current_bars(landed, end=end)), start, None)
+    in_range = between_dates(landed, start, end)
+    has_gap = total(finite(name) for name in BAR_VALUES).isNull()
+    first_gap = F.min(F.when(has_gap, F.col("trade_date")))
+    symbols = in_range.groupBy("symbol").agg((first_gap == F.min("trade_date")).alias("gappy"))
+    # Once this is written Spark knows its size, and broadcasts it below if it is small.
+    gappy = materialize(symbols.where("gappy"), "symbols")
+    earlier = between_dates(landed, None, start).join(gappy, "symbol", "left_semi")
+    return between_dates(clean_bars(in_range.unionByName(earlier)), start, None)
 
 
 def audit_landed_bars(landed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Each write goes to a new subfolder. Spark leaves its success marker last, and a
 the marker is ignored. Nothing is modified or deleted. A table has one writer at a time.
 """
 
+import logging
 import re
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskgauge.sources import files
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v(\d{8})-(.+)")
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -43,3 +46,4 @@ def next_version(spark: SparkSession, folder: str, label: str) -> Version:
 def write_version(writer: DataFrameWriter, version: Version) -> None:
     """Run ``writer`` into a version's subfolder, which must not exist yet."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+    log.info("wrote %s", version.path)
