@@ -7,8 +7,8 @@ patterns, and explaining a batch takes comparisons and table lookups.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY, HIGH, doubles
 from riskgauge.functions.scalars import arg_max, choose, one_row_each, record
-from riskgauge.models.trees import Node, RiskModel, columns_of
+from riskgauge.models.trees import Columns, Node, RiskModel, columns_of
 
 SAMPLE_ROWS = 40_000
 BAND_WIDTH = 0.02
@@ -34,6 +34,9 @@ class _Condition(NamedTuple):
     share: float = 1.0
 
 
+_Path = dict[str, _Condition]
+
+
 def explain(
     frame: DataFrame, model: RiskModel, features: Sequence[str], risk_class: int = HIGH
 ) -> DataFrame:
@@ -50,14 +53,7 @@ def explain(
     @F.arrow_udf(f"struct<{doubles(outputs)}>")
     def attributions(rows: pa.Array) -> pa.Array:
         columns = columns_of(pa.RecordBatch.from_struct_array(rows), features)
-        totals = {name: np.zeros(len(rows)) for name in features}
-        for path, table in tables:
-            pattern = np.zeros(len(rows), np.uint16)
-            for name, (above, at_most, _) in reversed(path.items()):
-                pattern += pattern + ((columns[name] > above) & (columns[name] <= at_most))
-            pattern = pattern.astype(np.intp)
-            for name, by_pattern in zip(path, table):
-                totals[name] += by_pattern.take(pattern, mode="clip")
+        totals = _attribute(tables, columns, len(rows))
         margin = sum((tree.output(columns) for tree in trees), np.zeros(len(rows)))
         return pa.StructArray.from_arrays([*totals.values(), margin], outputs)
 
@@ -140,7 +136,26 @@ def _attribution(feature: str) -> str:
     return f"shapley_{feature}"
 
 
-def _leaves(nodes: Sequence[Node]) -> Iterator[tuple[float, dict[str, _Condition]]]:
+def _attribute(tables: Sequence[tuple[_Path, np.ndarray]], columns: Columns, rows: int) -> Columns:
+    """Each feature's attribution for a batch of rows, summed over the leaves' pattern tables."""
+
+    # Neighbouring leaves share most of their conditions.
+    @lru_cache(maxsize=64)
+    def meets(name: str, above: float, at_most: float) -> np.ndarray:
+        return ((columns[name] > above) & (columns[name] <= at_most)).view(np.uint8)
+
+    totals = {name: np.zeros(rows) for name in columns}
+    for path, table in tables:
+        pattern = np.zeros(rows, np.min_scalar_type(2 ** len(path)))
+        for name, (above, at_most, _) in reversed(path.items()):
+            pattern += pattern + meets(name, above, at_most)
+        pattern = pattern.astype(np.intp)
+        for name, by_pattern in zip(path, table):
+            totals[name] += by_pattern.take(pattern, mode="clip")
+    return totals
+
+
+def _leaves(nodes: Sequence[Node]) -> Iterator[tuple[float, _Path]]:
     """Each leaf's value and the conditions of its path, merged per feature."""
     pending = [(nodes[0], {})]
     while pending:
@@ -157,7 +172,7 @@ def _leaves(nodes: Sequence[Node]) -> Iterator[tuple[float, dict[str, _Condition
             pending.append((child, {**path, node.feature: condition}))
 
 
-def _pattern_table(path: Mapping[str, _Condition]) -> np.ndarray:
+def _pattern_table(path: _Path) -> np.ndarray:
     """Attributions of a leaf of value 1, by feature and by pattern; bit i says condition i is met.
 
     A Shapley value is the mean effect of a feature when each other one is known with probability

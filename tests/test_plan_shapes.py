@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from riskgauge.columns import BAR_VALUES
+from riskgauge.operators.bars import current_bars
 from riskgauge.plans import bars, features, history, news, regimes, sentiment, verdicts
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -39,6 +41,21 @@ def test_series_are_sorted_once_and_windows_share_their_passes(spark, sample_dir
     assert after_last_shuffle.count("Window [") == passes
 
 
+def test_an_instrument_with_a_third_of_all_bars_is_spread_and_reduced_first(spark):
+    landed = spark.range(60_000, numPartitions=4).selectExpr(
+        "id AS bar_id",
+        "if(id % 3 = 0, 'HOT', string(id DIV 500)) AS symbol",
+        "date_add('2020-01-01', int(id % 500)) AS trade_date",
+        *(f"double(id) AS {name}" for name in BAR_VALUES),
+        "TIMESTAMP_NTZ '2024-01-01' AS fetched_at",
+    )
+    current = current_bars(landed)
+    assert re.search(r"(?s)Exchange.*partial_max", physical_plan(current))
+    assert shuffle_keys(physical_plan(current)) == ["symbol, trade_date"]
+    hot = tuples(current.where("symbol = 'HOT'"), "volume")
+    assert hot == [(bar_id,) for bar_id in range(60_000 - 1500, 60_000, 3)]
+
+
 def test_unused_indicators_are_not_computed(spark, sample_dir):
     frame, labels = (
         physical_plan(query(spark, sample_dir))
