@@ -14,6 +14,8 @@ from riskgauge.models.trees import Tree, columns_of
 from riskgauge.runtime import temporary_table
 
 ROUNDS_PER_CHECKPOINT = 10
+# With fewer cells than this, starting a task takes longer than summing them.
+MIN_CELLS_PER_TASK = 25_000
 # A partition's sums take under a megabyte, so this many are added up without a shuffle.
 MAX_PARTITIONS_TO_COLLECT = 32
 
@@ -33,12 +35,16 @@ class DistributedCells:
     def __init__(
         self,
         cells: DataFrame,
+        most_cells: int,
         unpack: Callable[[pa.RecordBatch], Cells],
         features: int,
         max_bins: int,
     ):
         self._unpack, self._features, self._max_bins = unpack, features, max_bins
-        self._hold(cells.mapInArrow(_to_blocks, _BLOCK_SCHEMA), ExitStack())
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        self._partitions = min(cores, math.ceil(most_cells / MIN_CELLS_PER_TASK))
+        blocks = cells.coalesce(self._partitions).mapInArrow(_to_blocks, _BLOCK_SCHEMA)
+        self._hold(blocks, ExitStack())
 
     def close(self) -> None:
         """Release the cache and the written cells."""
@@ -75,7 +81,6 @@ class DistributedCells:
 
     def _hold(self, blocks: DataFrame, stored: ExitStack) -> None:
         self._blocks, self._stored = blocks.persist(), stored
-        self._partitions = self._blocks.rdd.getNumPartitions()
         self._recent: list[Tree] = []
 
     def _checkpoint(self) -> None:

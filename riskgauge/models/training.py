@@ -47,11 +47,12 @@ def fit_model(
     def fit(table: pa.Table) -> pa.Table:
         return boost(unpack(table), edges, weights, settings).to_arrow("")
 
-    most_cells = min(class_rows.sum(), math.prod(len(ends) + 1 for ends in edges.values()))
+    most_cells = min(int(class_rows.sum()), math.prod(len(ends) + 1 for ends in edges.values()))
     if most_cells <= max_cells_in_one_task:
         return RiskModel.from_arrow(cells.groupBy().applyInArrow(fit, MODEL_SCHEMA).toArrow())
-    with closing(DistributedCells(cells, unpack, len(features), settings.max_bins)) as data:
-        return boost(data, edges, weights, settings)
+    distributed = DistributedCells(cells, most_cells, unpack, len(features), settings.max_bins)
+    with closing(distributed):
+        return boost(distributed, edges, weights, settings)
 
 
 def fit_models(

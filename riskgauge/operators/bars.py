@@ -80,22 +80,29 @@ def clean_bars_between(landed: DataFrame, start: date, end: date) -> DataFrame:
 
 def audit_landed_bars(landed: DataFrame) -> DataFrame:
     """Per symbol, how many landed rows were repeated, undated, superseded, dropped or kept."""
-    days = greatest_per_key(
-        landed, DAY_KEY, VERSION_ORDER, landed=F.count("*"), versions=F.count_distinct("bar_id")
+    deliveries = landed.groupBy("symbol", "bar_id", F.isnull("trade_date").alias("undated")).count()
+    landings = deliveries.groupBy("symbol").agg(
+        F.sum("count").alias("landed_rows"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        F.count_if("undated").alias("undated_rows"),
+        F.count_if(~F.col("undated")).alias("dated_rows"),
     )
     gaps = total(F.isnull(name).cast("int") for name in BAR_VALUES)
-    dated, complete, versions = F.isnotnull("trade_date"), gaps == 0, F.col("versions")
-    unfilled = days.withColumns({name: F.when(dated, finite(name)) for name in BAR_VALUES})
-    return (
-        forward_fill(unfilled.withColumn("gaps", gaps), BAR_VALUES)
-        .groupBy("symbol")
-        .agg(
-            F.sum("landed").alias("landed_rows"),
-            F.sum(F.col("landed") - versions).alias("repeated_rows"),
-            F.sum(F.when(dated, 0).otherwise(versions)).alias("undated_rows"),
-            F.sum(F.when(dated, versions - 1).otherwise(0)).alias("superseded_rows"),
-            F.count_if(dated & ~complete).alias("dropped_rows"),
-            F.count_if(complete).alias("clean_rows"),
-            F.sum(F.when(complete, F.col("gaps")).otherwise(0)).alias("filled_values"),
-        )
+    filled = forward_fill(current_bars(landed).withColumn("own_gaps", gaps), BAR_VALUES)
+    cleaning = filled.groupBy("symbol").agg(
+        F.count("*").alias("days"),
+        F.count_if(gaps > 0).alias("dropped_rows"),
+        F.count_if(gaps == 0).alias("clean_rows"),
+        F.sum(F.when(gaps == 0, F.col("own_gaps"))).alias("filled_values"),
+    )
+    both = landings.join(cleaning, "symbol", "left").fillna(0)
+    return both.select(
+        "symbol",
+        "landed_rows",
+        "repeated_rows",
+        "undated_rows",
+        (both.dated_rows - both.days).alias("superseded_rows"),
+        "dropped_rows",
+        "clean_rows",
+        "filled_values",
     )

@@ -112,6 +112,7 @@ def test_distributed_cells_give_the_same_trees_on_any_partitioning(
     frame, model, monkeypatch, collected
 ):
     monkeypatch.setattr(distributed, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(distributed, "MIN_CELLS_PER_TASK", 500)
     monkeypatch.setattr(distributed, "MAX_PARTITIONS_TO_COLLECT", collected)
     spread_out = training.fit_model(frame.repartition(7), settings=QUICK, max_cells_in_one_task=0)
     assert_same_trees(spread_out, model)

@@ -1,5 +1,9 @@
 """Streams must reach the batch result in any arrival order, and after a crash in any write."""
 
+import os
+from datetime import date, datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +18,8 @@ from riskgauge.sources.upserts import AppendedTable
 from riskgauge.streaming.bars import VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream, SentimentHistory
 from riskgauge.streaming.predictions import VerdictCountStream
-from tests.support import assert_same_rows, run_sql
+from tests import awkward_tables
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -88,3 +93,20 @@ def test_verdict_counts(spark, awkward_dir, tmp_path, mistreat):
     failed = """SELECT DISTINCT entry_id FROM risk_log
         WHERE coalesce(prediction, -1) NOT IN (0, 1, 2)"""
     assert_same_rows(job.history.failed.read().select("entry_id"), run_sql(failed, awkward_dir))
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    job, landing = VerdictCountStream(spark, str(tmp_path)), tmp_path / "landing"
+    landing.mkdir()
+    for entry_id, written in enumerate([datetime(2024, 6, 1), datetime(2021, 6, 1)]):
+        entry = (entry_id, f"S{entry_id}", date(2021, 5, 31), 2, None, None, None, written)
+        path = landing / f"{entry_id}.parquet"
+        pq.write_table(awkward_tables.table("risk_log", [entry]), path)
+        os.utime(path, (written.timestamp(), written.timestamp()))
+        job.catch_up(str(landing))
+    assert tuples(job.result(), "high_count") == [(2,)]
+
+
+def test_verdicts_refuse_a_model_that_needs_news(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="news_impact"):
+        VerdictStream(spark, str(tmp_path), saved_model(spark, awkward_dir, "full"))
