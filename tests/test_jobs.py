@@ -254,3 +254,23 @@ def test_a_stream_runs_from_the_command_line(spark, tmp_path, capsys):
     land(input_rows(spark, "risk_log", [entry]), str(tmp_path / "landing"), "json")
     run_job("stream", table="counts", landing=tmp_path / "landing", format="json", output=tmp_path)
     assert "|2024-01-02|0|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("features", "atr_norm"),
+        ("verdicts", "verdict"),
+        ("headlines", "sightings"),
+        ("sentiment", "sent_mean"),
+    ],
+)
+def test_a_stream_before_any_file_has_landed_gives_its_empty_table(
+    spark, awkward_dir, tmp_path, capsys, table, column
+):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    models = {"data": awkward_dir, "trees": "market"}
+    run_job("stream", table=table, landing=landing, **models, output=tmp_path)
+    _, header, *borders = capsys.readouterr().out.split()
+    assert f"|{column}|" in header and len(borders) == 2

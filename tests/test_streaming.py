@@ -19,7 +19,7 @@ from riskgauge.streaming.bars import VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream, SentimentHistory
 from riskgauge.streaming.predictions import VerdictCountStream
 from tests import awkward_tables
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, input_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -110,3 +110,18 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path
 def test_verdicts_refuse_a_model_that_needs_news(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="news_impact"):
         VerdictStream(spark, str(tmp_path), saved_model(spark, awkward_dir, "full"))
+
+
+def test_a_running_stream_picks_up_a_rerun(spark, tmp_path):
+    job, landing = VerdictCountStream(spark, str(tmp_path)), tmp_path / "landing"
+    landing.mkdir()
+    day = date(2024, 1, 2)
+    query = job.start(str(landing), every="200 milliseconds")
+    try:
+        for prediction, counts in [(0, (1, 0, 0)), (2, (0, 0, 1))]:
+            entry = (prediction, "A", day, prediction, None, None, None, datetime(2024, 1, 2))
+            land(input_rows(spark, "risk_log", [entry]), str(landing))
+            query.processAllAvailable()
+            assert tuples(job.result()) == [(day, *counts)]
+    finally:
+        query.stop()
