@@ -1,20 +1,17 @@
-"""From training rows to cells: quantile bins per feature, and row counts per combination of bins.
+"""Quantile bins for each feature of the training rows.
 
 Bin edges lie on a logarithmic grid with steps of 0.4% that turns linear near zero. The row counts
 per grid point are exact and few, so the edges depend neither on a sample nor on the partitioning.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.columns import RISK_CLASSES
 from riskgauge.models.trees import columns_of
-from riskgauge.operators.labels import class_counts
 
 Edges = Mapping[str, np.ndarray]
 
@@ -57,23 +54,6 @@ def edges_of_values(values: np.ndarray, max_bins: int) -> np.ndarray:
     return _edges(*np.unique(points, return_counts=True), max_bins)
 
 
-def count_cells(frame: DataFrame, edges: Edges) -> DataFrame:
-    """One row per combination of bins that occurs, with its number of rows of each class."""
-    # Bucketizer's bins include their lower end, whereas a value on an edge belongs below it. It
-    # also wants two bins, so a constant feature gets an edge whose effect is then undone.
-    inner = [np.nextafter(ends, np.inf).tolist() or [0.0] for ends in edges.values()]
-    binned = Bucketizer(
-        splitsArray=[[-math.inf, *splits, math.inf] for splits in inner],
-        inputCols=list(edges),
-        outputCols=[f"{name}_bin" for name in edges],
-    ).transform(frame.select(*edges, "risk_label"))
-    bins = (
-        F.least(f"{name}_bin", F.lit(len(ends))).cast("smallint").alias(name)
-        for name, ends in edges.items()
-    )
-    return binned.groupBy(*bins).agg(*class_counts(binned.risk_label))
-
-
 def _edges(points: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     """Edges of bins with similar row counts, from the row counts at ascending grid points."""
     through = counts.cumsum()

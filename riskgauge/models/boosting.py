@@ -1,19 +1,20 @@
-"""The arithmetic of softmax boosting on binned counts.
+"""The arithmetic of softmax boosting on binned rows.
 
-MLlib's boosted trees handle two classes and one model at a time. Here the data is reduced to
-*cells*, the distinct combinations of feature bins with their row count per class, and a level of
-splits needs only sums over cells. :mod:`riskgauge.models.training` has Spark count and sum them.
+MLlib's boosted trees handle two classes and one model at a time. Here a level of splits needs only
+sums per leaf, feature and bin, which :mod:`riskgauge.models.distributed` has Spark add up. Of two
+sibling leaves only the smaller is summed, and the other is what remains of their parent.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from riskgauge.columns import RISK_CLASSES
 from riskgauge.functions.scalars import SMALLEST_PROBABILITY
+from riskgauge.models.binning import Edges
 from riskgauge.models.trees import BoostingSettings, Columns, Node, RiskModel, Tree, probabilities
 
 # What a histogram sums: the first and second derivative of the loss, and the number of rows.
@@ -24,64 +25,69 @@ _DAMPING = 1.5
 _MIN_LEAF_HESSIAN = 1e-3
 _NEGLIGIBLE = 1e-9
 
+# Leaves as the number of a tree and a position in it.
+Leaves = Sequence[tuple[int, int]]
+
 
 class Histograms(Protocol):
     """Training data that can be summed by leaf, wherever it is held."""
 
-    def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums indexed by kind of sum, tree, node, feature and bin."""
+    def histograms(self, trees: Sequence[Tree], leaves: Leaves) -> np.ndarray:
+        """Sums indexed by kind of sum, leaf, feature and bin."""
 
     def add(self, trees: Sequence[Tree]) -> None:
         """Add finished trees to the margins."""
 
 
-class Cells:
-    """A batch of cells: ``bins`` by feature, and ``counts`` and ``margins`` by class."""
+class BinnedRows(NamedTuple):
+    """A batch of rows: their ``bins`` by feature, their ``labels``, and ``margins`` by class."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+    edges: Edges
+    class_weights: np.ndarray
 
-    def __init__(
-        self,
-        bins: Columns,
-        counts: np.ndarray,
-        margins: np.ndarray,
-        class_weights: np.ndarray,
-        max_bins: int,
-    ):
-        self.bins, self.margins, self.max_bins = bins, margins, max_bins
-        self._rows = counts.sum(axis=0, dtype=float)
-        self._targets = counts * class_weights[:, None]
-        self._derivatives = None
+    @classmethod
+    def from_values(cls, columns: Columns, edges: Edges, class_weights: np.ndarray) -> "BinnedRows":
+        """Rows to which no tree has been added yet."""
+        bins = np.stack([np.searchsorted(ends, columns[name]) for name, ends in edges.items()])
+        labels = columns["risk_label"].astype(np.int8)
+        margins = np.zeros((len(RISK_CLASSES), len(labels)))
+        narrow = bins.astype(np.min_scalar_type(bins.max()))
+        return cls(narrow, labels, margins, edges, class_weights)
 
     def add(self, trees: Sequence[Tree]) -> None:
         """Add finished trees to the margins."""
         for tree in trees:
-            self.margins[tree.risk_class] += tree.output(self.bins)
-        self._derivatives = None
-
-    def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums indexed by kind of sum, tree, node, feature and bin."""
-        self._derivatives = self._derivatives or self._differentiate()
-        gradient, hessian = self._derivatives
-        sums = np.empty(histogram_shape(trees, len(self.bins), self.max_bins))
-        nodes = sums.shape[2]
-        for t, tree in enumerate(trees):
-            addends = gradient[tree.risk_class], hessian[tree.risk_class], self._rows
-            first_slot = tree.leaves(self.bins).astype(np.intp) * self.max_bins
-            for f, bins in enumerate(self.bins.values()):
-                slots = first_slot + bins
-                for kind, values in zip(SUMS, addends):
-                    totals = np.bincount(slots, values, nodes * self.max_bins)
-                    sums[kind, t, :, f] = totals.reshape(nodes, self.max_bins)
+            self.margins[tree.risk_class] += tree.output(dict(zip(self.edges, self.bins)))
+
+    def histograms(self, trees: Sequence[Tree], leaves: Leaves) -> np.ndarray:
+        """Sums indexed by kind of sum, leaf, feature and bin."""
+        sums = np.zeros(histogram_shape(leaves, self.edges))
+        odds, width = probabilities(self.margins), sums.shape[-1]
+        numbers, positions = np.transpose(leaves)
+        for number in np.unique(numbers):
+            tree, own = trees[number], np.flatnonzero(numbers == number)
+            first_slots = np.full(len(tree.nodes), -1)
+            first_slots[positions[own]] = width * np.arange(len(own))
+            reached = first_slots.take(tree.leaves(dict(zip(self.edges, self.bins))))
+            reached = np.broadcast_to(reached, self.labels.shape)
+            rows = np.flatnonzero(reached >= 0)
+            labels, p, starts = self.labels[rows], odds[tree.risk_class][rows], reached[rows]
+            weights = self.class_weights.take(labels)
+            addends = weights * (p - (labels == tree.risk_class)), _DAMPING * weights * p * (1 - p)
+            for feature, bins in enumerate(self.bins):
+                slots = starts + bins.take(rows)
+                for kind, values in zip(SUMS, (*addends, None)):
+                    totals = np.bincount(slots, values, len(own) * width)
+                    sums[kind, own, feature] = totals.reshape(-1, width)
         return sums
 
-    def _differentiate(self) -> tuple[np.ndarray, np.ndarray]:
-        p = probabilities(self.margins)
-        expected = p * self._targets.sum(axis=0)
-        return expected - self._targets, _DAMPING * expected * (1 - p)
-
 
-def histogram_shape(trees: Sequence[Tree], features: int, max_bins: int) -> tuple[int, ...]:
-    """The shape of the sums that the next level of ``trees`` needs."""
-    return len(SUMS), len(trees), max(len(tree.nodes) for tree in trees), features, max_bins
+def histogram_shape(leaves: Leaves, edges: Edges) -> tuple[int, ...]:
+    """The shape of the sums of these leaves."""
+    return len(SUMS), len(leaves), len(edges), max(map(len, edges.values())) + 1
 
 
 def balanced_weights(class_rows: np.ndarray) -> np.ndarray:
@@ -92,7 +98,7 @@ def balanced_weights(class_rows: np.ndarray) -> np.ndarray:
 
 def boost(
     data: Histograms,
-    edges: Mapping[str, np.ndarray],
+    edges: Edges,
     class_weights: np.ndarray,
     settings: BoostingSettings,
 ) -> RiskModel:
@@ -106,9 +112,15 @@ def boost(
     fitted = []
     for boost_round in range(1, settings.rounds + 1):
         trees = [Tree(boost_round, risk_class, (Node(),)) for risk_class in RISK_CLASSES]
-        for _ in range(settings.max_depth):
-            splits = _best_splits(data.histograms(trees), preference, settings)
+        leaves = [(number, 0) for number in range(len(trees))]
+        sums = data.histograms(trees, leaves)
+        for depth in range(1, settings.max_depth + 1):
+            splits = _best_splits(sums[:, :, preference], leaves, settings)
             trees = [_grow(tree, splits[t], names, settings) for t, tree in enumerate(trees)]
+            divided = [n for n, (t, place) in enumerate(leaves) if trees[t].nodes[place].feature]
+            if not divided or depth == settings.max_depth:
+                break
+            leaves, sums = _children(data, trees, [leaves[n] for n in divided], sums[:, divided])
         if boost_round == 1:
             trees = [tree if class_weights[tree.risk_class] else _rule_out(tree) for tree in trees]
         data.add(trees)
@@ -116,6 +128,20 @@ def boost(
     return RiskModel(features, tuple(fitted), settings)
 
 
+def _children(
+    data: Histograms, trees: Sequence[Tree], parents: Leaves, sums: np.ndarray
+) -> tuple[Leaves, np.ndarray]:
+    """The leaves below ``parents``, whose own ``sums`` are known, and the sums of those leaves."""
+    smaller, larger = [], []
+    for number, position in parents:
+        nodes = trees[number].nodes
+        sides = nodes[position].left_node, nodes[position].right_node
+        for side, child in zip((smaller, larger), sorted(sides, key=lambda n: nodes[n].train_rows)):
+            side.append((number, child))
+    counted = data.histograms(trees, smaller)
+    return smaller + larger, np.concatenate([counted, sums - counted], axis=1)
+
+
 class _Split(NamedTuple):
     """The best way to divide the leaf at ``position``, and the sums on its two sides."""
 
@@ -128,15 +154,15 @@ class _Split(NamedTuple):
 
 
 def _best_splits(
-    sums: np.ndarray, preference: np.ndarray, settings: BoostingSettings
+    sums: np.ndarray, leaves: Leaves, settings: BoostingSettings
 ) -> dict[int, list[_Split]]:
-    """By tree, each leaf's best split. Features are tried, and numbered, in order of preference."""
+    """By tree, each leaf's best split. Of equally good features, the first wins."""
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side[GRADIENT] ** 2 / np.maximum(side[HESSIAN], _NEGLIGIBLE)
 
-    trees, positions = np.nonzero(sums[ROWS, :, :, 0].any(axis=-1))
-    left = sums[:, trees[:, None], positions[:, None], preference].cumsum(axis=-1)
+    trees, positions = np.transpose(leaves)
+    left = sums.cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
     smaller = np.minimum(left, right)
@@ -186,7 +212,7 @@ def _rule_out(tree: Tree) -> Tree:
     return tree._replace(nodes=(never,))
 
 
-def _with_real_thresholds(tree: Tree, edges: Mapping[str, np.ndarray]) -> Tree:
+def _with_real_thresholds(tree: Tree, edges: Edges) -> Tree:
     """A tree that splits on bin numbers, as one that splits on feature values."""
     nodes = list(tree.nodes)
     for position, node in enumerate(nodes):

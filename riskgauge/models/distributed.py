@@ -1,53 +1,54 @@
-"""Training cells that stay spread over the cluster while a model is boosted on them."""
+"""Training rows that stay spread over the cluster while a model is boosted on them."""
 
+import io
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskgauge.columns import MARGINS, doubles
-from riskgauge.models.boosting import Cells, histogram_shape
+from riskgauge.models.binning import Edges
+from riskgauge.models.boosting import BinnedRows, Leaves, histogram_shape
 from riskgauge.models.trees import Tree, columns_of
 from riskgauge.runtime import temporary_table
 
-ROUNDS_PER_CHECKPOINT = 10
-# With fewer cells than this, starting a task takes longer than summing them.
-MIN_CELLS_PER_TASK = 25_000
-# A partition's sums take under a megabyte, so this many are added up without a shuffle.
-MAX_PARTITIONS_TO_COLLECT = 32
+ROUNDS_PER_CHECKPOINT = 5
+# With fewer rows than the first, starting a task takes longer than summing them.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 2_000_000
+# The tasks' histograms are added up by a shuffle unless they take no more than this together.
+MAX_BYTES_TO_COLLECT = 64 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
-_SUMS = ("gradient", "hessian", "row_count")
+_BLOCK_ROWS = 2**16
 _BLOCK_SCHEMA = "block binary"
 
 
-class DistributedCells:
-    """Cells in a cached DataFrame, as ready Arrow blocks so that no pass converts rows again.
+class DistributedRows:
+    """Binned rows in a cached DataFrame, as ready blocks so that no pass converts rows again.
 
-    Recent trees are applied on the fly. At intervals they are folded into the margins and the cells
+    Recent trees are applied on the fly. At intervals they are folded into the margins and the rows
     are written to shared storage, which bounds the work per pass and the cost of a lost executor.
     """
 
-    def __init__(
-        self,
-        cells: DataFrame,
-        most_cells: int,
-        unpack: Callable[[pa.RecordBatch], Cells],
-        features: int,
-        max_bins: int,
-    ):
-        self._unpack, self._features, self._max_bins = unpack, features, max_bins
-        cores = cells.sparkSession.sparkContext.defaultParallelism
-        self._partitions = min(cores, math.ceil(most_cells / MIN_CELLS_PER_TASK))
-        blocks = cells.coalesce(self._partitions).mapInArrow(_to_blocks, _BLOCK_SCHEMA)
-        self._hold(blocks, ExitStack())
+    def __init__(self, frame: DataFrame, rows: int, edges: Edges, class_weights: np.ndarray):
+        self._edges, self._class_weights = edges, class_weights
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        to_use_cores = min(cores, math.ceil(rows / MIN_ROWS_PER_TASK))
+        self._tasks = max(to_use_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+        def bin_rows(batches: Batches) -> Batches:
+            values = (columns_of(table, table.column_names) for table in _gathered(batches))
+            return _to_blocks(BinnedRows.from_values(v, edges, class_weights) for v in values)
+
+        values = frame.select(*edges, "risk_label").coalesce(self._tasks)
+        self._hold(values.mapInArrow(bin_rows, _BLOCK_SCHEMA), ExitStack())
 
     def close(self) -> None:
-        """Release the cache and the written cells."""
+        """Release the cache and the written rows."""
         self._blocks.unpersist()
         self._stored.close()
 
@@ -55,61 +56,68 @@ class DistributedCells:
         """Add finished trees to the margins."""
         self._recent += trees
 
-    def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums over all cells, indexed by kind of sum, tree, node, feature and bin."""
+    def histograms(self, trees: Sequence[Tree], leaves: Leaves) -> np.ndarray:
+        """Sums over all rows, indexed by kind of sum, leaf, feature and bin."""
         if len(self._recent) >= ROUNDS_PER_CHECKPOINT * len(trees):
             self._checkpoint()
-        unpack, recent = self._unpack, self._recent
-        shape = histogram_shape(trees, self._features, self._max_bins)
+        state, shape = self._state(), histogram_shape(leaves, self._edges)
 
         def sum_partition(blocks: Batches) -> Batches:
             sums = np.zeros(shape)
-            for cells in map(unpack, _from_blocks(blocks)):
-                cells.add(recent)
-                sums += cells.histograms(trees)
-            sums = sums.reshape(len(_SUMS), -1)
-            used = np.flatnonzero(sums[-1])
-            yield pa.record_batch([used, *sums[:, used]], ["slot", *_SUMS])
-
-        sums = self._blocks.mapInArrow(sum_partition, f"slot bigint, {doubles(_SUMS)}")
-        if self._partitions > MAX_PARTITIONS_TO_COLLECT:
-            sums = sums.groupBy("slot").sum(*_SUMS)
-        collected = sums.toArrow()
-        slots, *kinds = columns_of(collected, collected.column_names).values()
-        totals = [np.bincount(slots, values, math.prod(shape[1:])) for values in kinds]
-        return np.reshape(totals, shape)
+            for rows in _from_blocks(blocks, *state):
+                sums += rows.histograms(trees, leaves)
+            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, sums.size], sums.ravel())})
+
+        partial = self._blocks.mapInArrow(sum_partition, "sums array<double>")
+        if self._tasks * math.prod(shape) * 8 <= MAX_BYTES_TO_COLLECT:
+            sums = partial.toArrow()["sums"].combine_chunks().flatten().to_numpy()
+            return sums.reshape(-1, *shape).sum(axis=0)
+        slots = partial.select(F.posexplode("sums").alias("slot", "addend")).where("addend != 0")
+        totals = slots.groupBy("slot").sum("addend").toArrow()
+        return np.bincount(*map(np.asarray, totals.columns), math.prod(shape)).reshape(shape)
+
+    def _state(self) -> tuple:
+        return self._edges, self._class_weights, list(self._recent)
 
     def _hold(self, blocks: DataFrame, stored: ExitStack) -> None:
         self._blocks, self._stored = blocks.persist(), stored
         self._recent: list[Tree] = []
 
     def _checkpoint(self) -> None:
-        unpack, recent = self._unpack, self._recent
-
-        def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
-            cells = unpack(batch)
-            cells.add(recent)
-            unchanged = batch.drop_columns(list(MARGINS)).columns
-            return pa.record_batch([*unchanged, *cells.margins], batch.column_names)
-
+        state, stored = self._state(), ExitStack()
         advanced = self._blocks.mapInArrow(
-            lambda blocks: _to_blocks(map(advance, _from_blocks(blocks))), _BLOCK_SCHEMA
+            lambda blocks: _to_blocks(_from_blocks(blocks, *state)), _BLOCK_SCHEMA
         )
-        stored = ExitStack()
         blocks = stored.enter_context(temporary_table(advanced, "boosting"))
         self.close()
-        self._hold(blocks, stored)
+        self._hold(blocks.coalesce(self._tasks), stored)
 
 
-def _to_blocks(batches: Batches) -> Batches:
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they hold a block's worth of rows."""
+    pending = []
     for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write(batch)
-        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+        pending.append(batch)
+        if sum(map(len, pending)) >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _to_blocks(parts: Iterable[BinnedRows]) -> Batches:
+    for rows in parts:
+        block = io.BytesIO()
+        for array in (rows.bins, rows.labels, rows.margins):
+            np.save(block, array)
+        yield pa.record_batch({"block": [block.getvalue()]})
 
 
-def _from_blocks(batches: Batches) -> Batches:
+def _from_blocks(
+    batches: Batches, edges: Edges, class_weights: np.ndarray, recent: Sequence[Tree]
+) -> Iterator[BinnedRows]:
     for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_buffer())
+        for block in map(io.BytesIO, batch["block"].to_pylist()):
+            rows = BinnedRows(*(np.load(block) for _ in range(3)), edges, class_weights)
+            rows.add(recent)
+            yield rows

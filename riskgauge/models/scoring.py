@@ -19,7 +19,10 @@ from riskgauge.models.trees import RiskModel, columns_of, probabilities
 
 
 def predict(frame: DataFrame, model: RiskModel, prefix: str = "") -> DataFrame:
-    """Add ``prediction`` and the three class probabilities, their names led by ``prefix``."""
+    """Add ``prediction`` and the three class probabilities, their names led by ``prefix``.
+
+    They are null on a row that lacks a value of one of the model's features.
+    """
     return predict_by(frame, F.lit(0), {0: model}, prefix)
 
 
@@ -33,12 +36,13 @@ def predict_by(
     def margins(rows: pa.Array) -> pa.Array:
         columns = columns_of(pa.RecordBatch.from_struct_array(rows), ["choice", *features])
         result = np.zeros((len(MARGINS), len(rows)))
+        unscored = np.ones(len(rows), bool)
         for key, model in models.items():
-            chosen = np.flatnonzero(columns["choice"] == key)
+            chosen = np.flatnonzero((columns["choice"] == key) & ~model.lacks_values(columns))
+            unscored[chosen] = False
             part = {name: columns[name][chosen] for name in model.features}
             result[:, chosen] = model.margins(part, len(chosen))
-        unscored = pa.array(~np.isin(columns["choice"], list(models)))
-        return pa.StructArray.from_arrays(list(result), MARGINS, mask=unscored)
+        return pa.StructArray.from_arrays(list(result), MARGINS, mask=pa.array(unscored))
 
     scored = frame.withColumn("margins", margins(F.struct(choice.alias("choice"), *features)))
     return _from_margins(scored.select(*frame.columns, "margins.*"), prefix)
@@ -54,7 +58,9 @@ def predict_per_symbol(frame: DataFrame, trees: DataFrame) -> DataFrame:
         margins = [pa.nulls(len(rows), pa.float64())] * len(MARGINS)
         if len(model_rows):
             model = RiskModel.from_arrow(model_rows)
-            margins = model.margins(columns_of(rows, model.features), len(rows))
+            columns = columns_of(rows, model.features)
+            gaps = np.full(len(rows), model.lacks_values(columns))
+            margins = [pa.array(values, mask=gaps) for values in model.margins(columns, len(rows))]
         return pa.table([*rows.columns, *margins], [*rows.column_names, *MARGINS])
 
     schema = StructType([*frame.schema, *StructType.fromDDL(doubles(MARGINS))])

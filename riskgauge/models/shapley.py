@@ -40,7 +40,10 @@ _Path = dict[str, _Condition]
 def explain(
     frame: DataFrame, model: RiskModel, features: Sequence[str], risk_class: int = HIGH
 ) -> DataFrame:
-    """Add ``shapley_<feature>`` per feature; with ``base_value`` they add up to ``margin``."""
+    """Add ``shapley_<feature>`` per feature; with ``base_value`` they add up to ``margin``.
+
+    Attributions and margin are null on a row that lacks a value of one of the model's features.
+    """
     model.require_features(features)
     trees = [tree for tree in model.trees if tree.risk_class == risk_class]
     leaves = [leaf for tree in trees for leaf in _leaves(tree.nodes)]
@@ -49,13 +52,15 @@ def explain(
     )
     tables = [(path, value * _pattern_table(path)) for value, path in leaves if path]
     outputs = [*map(_attribution, features), "margin"]
+    needs = RiskModel(model.features, trees=())
 
     @F.arrow_udf(f"struct<{doubles(outputs)}>")
     def attributions(rows: pa.Array) -> pa.Array:
         columns = columns_of(pa.RecordBatch.from_struct_array(rows), features)
         totals = _attribute(tables, columns, len(rows))
         margin = sum((tree.output(columns) for tree in trees), np.zeros(len(rows)))
-        return pa.StructArray.from_arrays([*totals.values(), margin], outputs)
+        gaps = pa.array(np.full(len(rows), needs.lacks_values(columns)))
+        return pa.StructArray.from_arrays([*totals.values(), margin], outputs, mask=gaps)
 
     explained = frame.withColumn("explained", attributions(F.struct(*features)))
     return explained.select(*frame.columns, "explained.*", F.lit(base_value).alias("base_value"))

@@ -1,34 +1,28 @@
 """Fitting the risk classifier as a sequence of Spark aggregations.
 
-One aggregation finds the bin edges and a second counts every training row into its cell. Boosting
-then reads cells, not rows. Three features have at most 32^3 cells at any data size, and so small a
-summary is boosted in one task. A larger one stays distributed and is summed once per tree level.
+One aggregation finds the bin edges. The rows are then binned where they lie, and Spark sums their
+histograms once per tree level, at any data size and without ever shuffling them.
 """
 
-import math
 from collections.abc import Sequence
 from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from riskgauge.columns import CLASS_COUNTS, MARGINS, MARKET_FEATURES, RISK_CLASSES, require_columns
+from riskgauge.columns import MARKET_FEATURES, RISK_CLASSES, require_columns
 from riskgauge.models import binning
-from riskgauge.models.boosting import Cells, balanced_weights, boost
-from riskgauge.models.distributed import DistributedCells
+from riskgauge.models.boosting import BinnedRows, balanced_weights, boost
+from riskgauge.models.distributed import DistributedRows
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, columns_of
 from riskgauge.runtime import concurrently
 
-MAX_CELLS_IN_ONE_TASK = 2**15
-
 
 def fit_model(
     frame: DataFrame,
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
-    max_cells_in_one_task: int = MAX_CELLS_IN_ONE_TASK,
 ) -> RiskModel:
     """Fit one model that predicts ``risk_label`` from ``features``, with balanced class weights.
 
@@ -37,22 +31,8 @@ def fit_model(
     require_columns(frame, [*features, "risk_label"], "the training frame")
     edges, class_rows = binning.edges_and_class_rows(frame, features, settings.max_bins)
     weights = balanced_weights(class_rows)
-    cells = binning.count_cells(frame, edges).withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
-
-    def unpack(batch: pa.Table | pa.RecordBatch) -> Cells:
-        counts = np.stack(list(columns_of(batch, CLASS_COUNTS).values()))
-        margins = np.stack(list(columns_of(batch, MARGINS).values()))
-        return Cells(columns_of(batch, features), counts, margins, weights, settings.max_bins)
-
-    def fit(table: pa.Table) -> pa.Table:
-        return boost(unpack(table), edges, weights, settings).to_arrow("")
-
-    most_cells = min(int(class_rows.sum()), math.prod(len(ends) + 1 for ends in edges.values()))
-    if most_cells <= max_cells_in_one_task:
-        return RiskModel.from_arrow(cells.groupBy().applyInArrow(fit, MODEL_SCHEMA).toArrow())
-    distributed = DistributedCells(cells, most_cells, unpack, len(features), settings.max_bins)
-    with closing(distributed):
-        return boost(distributed, edges, weights, settings)
+    with closing(DistributedRows(frame, int(class_rows.sum()), edges, weights)) as rows:
+        return boost(rows, edges, weights, settings)
 
 
 def fit_models(
@@ -78,13 +58,11 @@ def fit_symbol_models(
     require_columns(frame, [*features, "risk_label"], "the training frame")
 
     def fit(rows: pa.Table) -> pa.Table:
-        columns = columns_of(rows, features)
+        columns = columns_of(rows, [*features, "risk_label"])
         edges = {n: binning.edges_of_values(columns[n], settings.max_bins) for n in features}
-        bins = {name: np.searchsorted(edges[name], columns[name]) for name in features}
-        counts = np.equal.outer(RISK_CLASSES, rows["risk_label"].to_numpy())
-        weights = balanced_weights(counts.sum(axis=1))
-        cells = Cells(bins, counts, np.zeros(counts.shape), weights, settings.max_bins)
-        return boost(cells, edges, weights, settings).to_arrow(rows["symbol"][0].as_py())
+        weights = balanced_weights(np.bincount(columns["risk_label"], minlength=len(RISK_CLASSES)))
+        binned = BinnedRows.from_values(columns, edges, weights)
+        return boost(binned, edges, weights, settings).to_arrow(rows["symbol"][0].as_py())
 
     series = frame.select("symbol", *features, "risk_label").groupBy("symbol")
     return series.applyInArrow(fit, MODEL_SCHEMA)

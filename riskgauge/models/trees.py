@@ -28,7 +28,7 @@ class BoostingSettings:
     max_depth: int = 5
     max_leaves: int = 31
     min_leaf_rows: int = 20
-    max_bins: int = 32
+    max_bins: int = 255
     seed: int = 42
 
 
@@ -83,6 +83,10 @@ class RiskModel:
         if missing:
             raise ValueError(f"the model needs features that the frame lacks: {', '.join(missing)}")
 
+    def lacks_values(self, columns: Columns) -> np.ndarray:
+        """For each row of a batch, whether one of the model's features is null or NaN."""
+        return np.logical_or.reduce([np.isnan(columns[name]) for name in self.features])
+
     def staged_margins(self, columns: Columns, rows: int) -> Iterator[tuple[int, np.ndarray]]:
         """After each boosting round, its number and the margins so far by class and row."""
         margins = np.zeros((len(RISK_CLASSES), rows))

@@ -107,15 +107,19 @@ def test_the_leaf_limit_holds_when_every_leaf_could_split(frame):
     assert {len(tree.nodes) for tree in fitted.trees} == {9}
 
 
-@pytest.mark.parametrize("collected", [0, 32])
-def test_distributed_cells_give_the_same_trees_on_any_partitioning(
-    frame, model, monkeypatch, collected
-):
+@pytest.mark.parametrize("collected", [0, 2**26])
+def test_any_partitioning_gives_the_same_trees(frame, model, monkeypatch, collected):
     monkeypatch.setattr(distributed, "ROUNDS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(distributed, "MIN_CELLS_PER_TASK", 500)
-    monkeypatch.setattr(distributed, "MAX_PARTITIONS_TO_COLLECT", collected)
-    spread_out = training.fit_model(frame.repartition(7), settings=QUICK, max_cells_in_one_task=0)
-    assert_same_trees(spread_out, model)
+    monkeypatch.setattr(distributed, "MAX_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(distributed, "MAX_BYTES_TO_COLLECT", collected)
+    assert_same_trees(training.fit_model(frame.repartition(11), settings=QUICK), model)
+
+
+def test_a_class_that_holds_a_hundredth_of_a_features_range_is_found(spark):
+    label = "CASE WHEN id < 5000 THEN 0 WHEN id < 5100 THEN 2 ELSE 1 END AS risk_label"
+    days = spark.range(10_000).selectExpr("exp(id / 200) AS x", label)
+    scored = predict(days, training.fit_model(days, ["x"], QUICK))
+    assert scored.where("prediction != risk_label").count() < 60
 
 
 def test_a_symbols_model_is_the_model_of_its_rows_alone(spark, frame, model):
@@ -151,6 +155,14 @@ def test_scoring_names_a_missing_feature(frame, model):
         predict(frame.drop("volume_z"), model)
 
 
+def test_a_row_that_lacks_a_value_is_neither_scored_nor_explained(spark, model):
+    rows = [(0.0, 0.0, value) for value in (None, math.nan, 1.0)]
+    days = spark.createDataFrame(rows, list(MARKET_FEATURES))
+    explained = shapley.explain(predict(days, model), model, MARKET_FEATURES)
+    *gappy, whole = tuples(explained, "prediction", "p_high", "shapley_volume_z", "margin")
+    assert gappy == [(None,) * 4] * 2 and None not in whole
+
+
 def test_a_value_on_a_threshold_goes_left_and_a_tie_to_the_lower_class(spark):
     nodes = Node("x", 1.5, 1, 2), Node(leaf_value=0.0), Node(leaf_value=800.0)
     tied = RiskModel(("x",), (Tree(1, 1, nodes), Tree(1, 2, nodes)))
