@@ -38,16 +38,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The outcome is ``failed`` unless the body is one complete JSON object, ``ok`` if its status says
     so, and ``error`` otherwise. Only an ``ok`` response has articles. No body can stop the job.
     """
-    # Spark stops reading at the end of the first JSON value. With the body inside a list that goes
-    # on after it, trailing text is noticed as well.
-    enclosed = F.concat(F.lit('{"bodies": ['), "body", F.lit(", null]}"))
+    # Spark stops reading at the end of the first JSON value, so the body is put into a list,
+    # between two seals. They hold its own hash, which no body can supply to end the list itself.
+    seal = F.concat(F.lit('{"status": "'), "digest", F.lit('"}'))
+    enclosed = F.concat(F.lit('{"bodies": ['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
     parsed = F.from_json(enclosed, f"bodies array<{_BODY_SCHEMA}>, unreadable string", _STRICT_JSON)
-    is_one_value = F.isnull("unreadable") & (F.size("bodies") == 2)
+    opens, closes = (F.get("bodies", place)["status"] == F.col("digest") for place in (0, 2))
+    is_one_value = F.isnull("unreadable") & (F.size("bodies") == 3) & opens & closes
     answers = (
         responses.dropDuplicates(["response_id"])
+        .withColumn("digest", F.sha2("body", 256))
         # Coming from a generator, the result is not parsed again for each filter that uses it.
-        .select(*_ENVELOPE, one_row_each([parsed]))
-        .withColumn("answer", F.when(is_one_value, F.col("bodies")[0]))
+        .select(*_ENVELOPE, "digest", one_row_each([parsed]))
+        .withColumn("answer", F.when(is_one_value, F.col("bodies")[1]))
     )
     is_ok = F.col("answer.status").eqNullSafe("ok")
     outcome = F.when(is_ok, "ok").when(F.isnull("answer"), "failed").otherwise("error")
