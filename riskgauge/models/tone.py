@@ -1,14 +1,17 @@
 """Three-class text models and the sentiment score that they give a headline."""
 
+import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import require_columns
-from riskgauge.functions.scalars import softmax
+from riskgauge.functions.scalars import one_row_each, record, softmax
 from riskgauge.runtime import collect_bounded
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 from riskgauge.sources.tables import SCHEMAS
@@ -20,6 +23,10 @@ TONE_PROBABILITIES = tuple(f"p_{tone}" for tone in TONES)
 MAX_TOKENS = 128
 # What is added to every count of a term in a class, so that no class is ever impossible.
 SMOOTHING = 0.5
+# Spark searches a map from its start, so only a short one is faster than a join.
+MAX_INLINE_TERMS = 500
+
+_TERM = re.compile("[a-z0-9]+")
 
 
 class ToneModel(Protocol):
@@ -50,20 +57,42 @@ class VocabularyModel:
         return cls(vocab, [name for _, name in sorted(rows)])
 
     def with_logits(self, headlines: DataFrame) -> DataFrame:
-        """Add ``token_count`` and the three logits. Rows that are equal in every column count once.
+        """Add ``token_count`` and the three logits to every row, without leaving the JVM.
 
-        Tokens are joined to the vocabulary and summed in the JVM. While the vocabulary is small
-        enough for Spark to broadcast, rows that were just deduplicated by text are not shuffled.
+        A short vocabulary is looked up inside the scan. A longer one is joined to the tokens.
         """
-        tokens = _tokens(headlines.distinct(), self.max_tokens)
-        sums = (F.coalesce(F.sum(logit), F.lit(0.0)).alias(logit) for logit in LOGITS)
-        return (
-            tokens.join(self.vocab.select("term", *LOGITS), "term", "left")
-            # Unknown tokens add nothing, so only a text's first one goes on, to stand for the text.
-            .where(F.isnotnull(LOGITS[0]) | (F.coalesce("place", F.lit(0)) == 0))
-            .groupBy(*headlines.columns)
-            .agg(F.max("token_count").alias("token_count"), *sums)
+        if len(self._first_terms) <= MAX_INLINE_TERMS:
+            return self._look_up(headlines)
+        return self._join(headlines)
+
+    @cached_property
+    def _first_terms(self) -> list[Row]:
+        return self.vocab.select("term", *LOGITS).take(MAX_INLINE_TERMS + 1)
+
+    def _look_up(self, headlines: DataFrame) -> DataFrame:
+        # As one text, the vocabulary reaches the JVM in a single call.
+        terms = {term: logits for term, *logits in self._first_terms if _TERM.fullmatch(term)}
+        table = F.from_json(F.lit(json.dumps(terms)), "map<string, array<double>>")
+        listed = ", ".join(f"'{term}'" for term in terms) or "NULL"
+        known = F.expr(f"filter(_tokens, token -> lower(token) IN ({listed}))")
+        sums = F.aggregate(
+            F.transform(known, lambda token: table[F.lower(token)]),
+            record(**dict.fromkeys(LOGITS, F.lit(0.0))),
+            lambda so_far, own: record(**{c: so_far[c] + own[n] for n, c in enumerate(LOGITS)}),
         )
+        counted = sums.withField("token_count", F.size("_tokens"))
+        tokenised = headlines.withColumn("_tokens", _token_list(self.max_tokens))
+        return tokenised.select(*headlines.columns, one_row_each([counted]))
+
+    def _join(self, headlines: DataFrame) -> DataFrame:
+        """Tokens travel with a key of their text only; adaptive execution splits common terms."""
+        key = F.unhex(F.md5("headline")).alias("_text_key")
+        tokens = _tokens(headlines.select("headline").distinct(), self.max_tokens, key)
+        known = tokens.join(self.vocab.select("term", *LOGITS), "term")
+        sums = known.groupBy("_text_key").agg(*(F.sum(logit).alias(logit) for logit in LOGITS))
+        token_count = F.size(_token_list(self.max_tokens)).alias("token_count")
+        keyed = headlines.select("*", key, token_count)
+        return keyed.join(sums, "_text_key", "left").fillna(0.0, list(LOGITS)).drop("_text_key")
 
 
 def score_headlines(headlines: DataFrame, model: ToneModel) -> DataFrame:
@@ -114,8 +143,7 @@ def learn_tone_model(headlines: DataFrame) -> VocabularyModel:
     """
     labelled = headlines.where(headlines.tone_label.isin(*TONES))
     counts = (
-        _tokens(labelled, limit=None)
-        .where(F.isnotnull("term"))
+        _tokens(labelled, None, "tone_label")
         .groupBy("term")
         .agg(*((F.count_if(F.col("tone_label") == tone) + SMOOTHING).alias(tone) for tone in TONES))
     )
@@ -144,18 +172,13 @@ def load_tone_model(spark: SparkSession, model_dir: str) -> VocabularyModel:
     return VocabularyModel(saved.select("term", *LOGITS), tuple(labels), max_tokens)
 
 
-def _tokens(headlines: DataFrame, limit: int | None) -> DataFrame:
-    """A row per token, with its ``term`` and ``place``; a text without tokens keeps one row."""
-    # Java's Alnum is ASCII only. Lower-casing comes second, as it turns some other letters ASCII.
+def _token_list(limit: int | None) -> Column:
+    # Java's Alnum is ASCII only. Lower-casing comes later, as it turns some other letters ASCII.
     tokens = F.regexp_extract_all(F.coalesce("headline", F.lit("")), F.lit(r"\p{Alnum}+"), 0)
-    if limit is not None:
-        tokens = F.slice(tokens, 1, limit)
-    return (
-        headlines.withColumn("tokens", tokens)
-        .select(
-            *headlines.columns,
-            F.size("tokens").alias("token_count"),
-            F.posexplode_outer("tokens").alias("place", "term"),
-        )
-        .withColumn("term", F.lower("term"))
-    )
+    return tokens if limit is None else F.slice(tokens, 1, limit)
+
+
+def _tokens(headlines: DataFrame, limit: int | None, carried: Column | str) -> DataFrame:
+    """A row per token, with the ``carried`` column of its text and its ``term``."""
+    texts = headlines.select(carried, _token_list(limit).alias("term"))
+    return texts.withColumn("term", F.explode("term")).withColumn("term", F.lower("term"))

@@ -24,6 +24,11 @@ def latest_published() -> list[Column]:
     return [F.isnull("published_at"), clock_time("1970-01-01") - F.col("published_at")]
 
 
+def copy_order() -> list[Column | str]:
+    """Of the copies of a text, the first in this order is kept."""
+    return ["query_rank", *latest_published(), "headline_id"]
+
+
 def usable_headlines(rows: DataFrame) -> DataFrame:
     """The rows that have a date and a text. Nothing is trimmed."""
     require_columns(rows, ["headline", "news_date"], "the news table")
@@ -38,9 +43,8 @@ def dedup_headlines(feed: DataFrame, columns: Sequence[str] = (), **figures: Col
     """
     wanted = ["headline", "news_date", *columns]
     needed = dict.fromkeys([*wanted, "query_rank", "published_at", "headline_id"])
-    order = ["query_rank", *latest_published(), "headline_id"]
-    kept = least_per_key(usable_headlines(feed).select(*needed), ["headline"], order, **figures)
-    return kept.select(*wanted, *figures)
+    copies = usable_headlines(feed).select(*needed)
+    return least_per_key(copies, ["headline"], copy_order(), **figures).select(*wanted, *figures)
 
 
 def number_newest_first(headlines: DataFrame) -> DataFrame:
