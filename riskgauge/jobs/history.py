@@ -2,12 +2,18 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY
 from riskgauge.functions.scalars import clock_time
-from riskgauge.operators.history import entry_order, failed_entries, valid_entries
+from riskgauge.operators.history import (
+    entry_order,
+    failed_entries,
+    latest_entries,
+    latest_order,
+    valid_entries,
+)
 from riskgauge.runtime import side_by_side
 from riskgauge.sources import files
 from riskgauge.sources.tables import SCHEMAS
@@ -15,7 +21,10 @@ from riskgauge.sources.upserts import KeyedTable
 
 
 class RiskHistory:
-    """The tables ``risk_history`` and ``failed_entries`` in a results folder."""
+    """The tables ``risk_history`` and ``failed_entries`` in a results folder.
+
+    ``latest_verdicts`` repeats each symbol's newest record, so that no run has to search for it.
+    """
 
     def __init__(self, spark: SparkSession, results_dir: str):
         self.records = KeyedTable(
@@ -25,6 +34,13 @@ class RiskHistory:
             key=DAY_KEY,
             precedence=entry_order(),
         )
+        self.latest = KeyedTable(
+            spark,
+            files.child(results_dir, "latest_verdicts"),
+            SCHEMAS["risk_log"],
+            key=["symbol"],
+            precedence=latest_order(),
+        )
         self.failed = KeyedTable(
             spark,
             files.child(results_dir, "failed_entries"),
@@ -40,11 +56,22 @@ class RiskHistory:
         _, stored = side_by_side(
             self.records.spark,
             lambda: self.failed.upsert(failed_entries(log), batch_id),
-            lambda: self.records.upsert(valid_entries(log), batch_id),
+            lambda: self._store(valid_entries(log), batch_id),
         )
         return stored
 
-    def record(self, verdicts: DataFrame) -> None:
-        """Store the present run's verdicts in place of any record of their days."""
-        now = clock_time(datetime.now(UTC).replace(tzinfo=None))
-        self.records.upsert(verdicts.withColumns({"entry_id": F.lit(None), "run_at": now}))
+    def record(self, verdicts: DataFrame, run_at: Column | None = None) -> None:
+        """Store a run's verdicts in place of earlier runs' records; by default the run is now."""
+        run_at = clock_time(datetime.now(UTC).replace(tzinfo=None)) if run_at is None else run_at
+        unlogged = F.lit(None).cast("bigint")
+        self._store(verdicts.withColumns({"entry_id": unlogged, "run_at": run_at}))
+
+    def _store(self, entries: DataFrame, batch_id: int | None = None) -> DataFrame:
+        if not self.latest.exists() and self.records.exists():
+            self.latest.upsert(latest_entries(self.records.written()))
+        stored, _ = side_by_side(
+            self.records.spark,
+            lambda: self.records.upsert(entries, batch_id),
+            lambda: self.latest.upsert(latest_entries(entries), batch_id),
+        )
+        return stored

@@ -44,10 +44,19 @@ def as_verdicts(predictions: DataFrame) -> DataFrame:
     return predictions.select(*DAY_KEY, "prediction", verdict, *PROBABILITIES)
 
 
+def latest_order() -> list[Column | str]:
+    """Of a symbol's entries, the greatest in this order is its current verdict."""
+    return ["trade_date", *entry_order()]
+
+
+def latest_entries(log: DataFrame) -> DataFrame:
+    """Each symbol's record of its most recent day, from a log or a history."""
+    return greatest_per_key(valid_entries(log), ["symbol"], latest_order())
+
+
 def latest_verdicts(log: DataFrame) -> DataFrame:
-    """Each symbol's verdict for its most recent day, from a log or a history."""
-    order = ["trade_date", *entry_order()]
-    return as_verdicts(greatest_per_key(valid_entries(log), ["symbol"], order))
+    """:func:`latest_entries` as verdicts."""
+    return as_verdicts(latest_entries(log))
 
 
 def verdict_counts(history: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 A write appends its batch and reads nothing, so its cost follows the batch and not the table, and a
 stop while writing cannot touch earlier records. Reading works out which rows still count. Now and
-then the batches are folded into a snapshot, from which later reads start.
+then the recent batches are merged into one, together with only those older ones that are no larger
+than they are. Small writes therefore never rewrite a large table, and a row is rewritten a number
+of times that grows with the logarithm of the table's size. Rows are stored in order of their date,
+if the table has one, so that Parquet can skip the days that a reader does not ask for.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -14,15 +18,17 @@ from pyspark.sql.types import StructType
 
 from riskgauge.operators.rows import Order, greatest_per_key
 from riskgauge.runtime import small_table
-from riskgauge.sources import formats, versions
+from riskgauge.sources import files, formats, versions
 from riskgauge.sources.versions import Version
 
-WRITES_PER_SNAPSHOT = 32
+WRITES_PER_MERGE = 32
 # This many pairs of a symbol and a date take about 100 MB in an executor.
 MAX_BROADCAST_MARKERS = 1_000_000
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# Followed by the number of the newest write that is not part of the merge.
+_MERGED = "merged-after-"
 # Stored with every row: the number of its write, and whether it stands for a deletion.
 _BOOKKEEPING = ("written_in", "removed")
 
@@ -35,16 +41,20 @@ class AppendedTable(ABC):
         spark: SparkSession,
         folder: str,
         schema: str,
-        writes_per_snapshot: int = WRITES_PER_SNAPSHOT,
+        writes_per_merge: int = WRITES_PER_MERGE,
     ):
         self.spark, self.folder = spark, folder
         self._stored_schema = f"{schema}, written_in int, removed boolean"
-        self._writes_per_snapshot = writes_per_snapshot
+        self._writes_per_merge = writes_per_merge
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
 
+    @abstractmethod
+    def _merged(self, writes: Sequence[Version]) -> DataFrame:
+        """One batch with the effect of consecutive writes, which come newest first."""
+
     def exists(self) -> bool:
         """Whether any write into this folder has been completed."""
         return bool(self._live_versions())
@@ -65,16 +75,30 @@ class AppendedTable(ABC):
         label = _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}"
         version = None if batch_id is None else self._find(label)
         if version is None:
-            if len(self._live_versions()) >= self._writes_per_snapshot:
-                self._write(self.read(), _SNAPSHOT)
+            if len(live := self._live_versions()) >= self._writes_per_merge:
+                self._merge_recent(live)
             version = self._write(changes, label)
         return self._scan([version]).drop("written_in")
 
+    def _merge_recent(self, live: Sequence[Version]) -> None:
+        sizes = [files.total_bytes(self.spark, version.path) for version in live]
+        # Every write that stays out is larger than all newer ones together.
+        count = 1 + max((n for n in range(1, len(live)) if sizes[n] <= sum(sizes[:n])), default=1)
+        merged = self._merged(live[:count])
+        if dates := _date_columns(merged):
+            merged = merged.repartitionByRange(*dates, merged.columns[0])
+        if count == len(live):
+            self._write(_visible(merged), _SNAPSHOT)
+        else:
+            self._write(merged, f"{_MERGED}{live[count].number}")
+
     def _write(self, rows: DataFrame, label: str) -> Version:
         version = versions.next_version(self.spark, self.folder, label)
         removed = rows.removed if "removed" in rows.columns else F.lit(False)
         stamped = rows.withColumns({"written_in": F.lit(version.number), "removed": removed})
         typed = stamped.to(StructType.fromDDL(self._stored_schema))
+        if dates := _date_columns(typed):
+            typed = typed.sortWithinPartitions(*dates)
         versions.write_version(formats.writer(typed, "parquet"), version)
         return version
 
@@ -85,14 +109,16 @@ class AppendedTable(ABC):
         return None
 
     def _live_versions(self) -> list[Version]:
-        """The complete writes from the newest back to the last snapshot."""
-        live = []
+        """The complete writes that no later merge or snapshot stands for, newest first."""
+        live, newest = [], math.inf
         for version in versions.started_versions(self.spark, self.folder):
-            is_ours = version.label.startswith((_CHANGES, _SNAPSHOT))
-            if is_ours and versions.is_complete(self.spark, version):
+            is_ours = version.label.startswith((_CHANGES, _MERGED, _SNAPSHOT))
+            if is_ours and version.number <= newest and versions.is_complete(self.spark, version):
                 live.append(version)
                 if version.label == _SNAPSHOT:
                     break
+                if version.label.startswith(_MERGED):
+                    newest = int(version.label.removeprefix(_MERGED))
         return live
 
     def _stored(self, keys: DataFrame | None = None) -> DataFrame:
@@ -127,9 +153,9 @@ class KeyedTable(AppendedTable):
         key: Sequence[str],
         precedence: Order = ("written_in",),
         summed: Sequence[str] = (),
-        writes_per_snapshot: int = WRITES_PER_SNAPSHOT,
+        writes_per_merge: int = WRITES_PER_MERGE,
     ):
-        super().__init__(spark, folder, schema, writes_per_snapshot)
+        super().__init__(spark, folder, schema, writes_per_merge)
         self._key, self._precedence, self._summed = key, precedence, summed
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -137,7 +163,7 @@ class KeyedTable(AppendedTable):
         return self.append(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._winners(self._stored())
+        return _visible(self._winners(self._stored()))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, which holds some or all of the key's columns.
@@ -145,11 +171,14 @@ class KeyedTable(AppendedTable):
         Stored rows are narrowed to those keys before they are shuffled. Dates and numbers become
         filters of the scan, so a batch about recent days or ids does not even read the old ones.
         """
-        return self._winners(self._stored(keys))
+        return _visible(self._winners(self._stored(keys)))
+
+    def _merged(self, writes: Sequence[Version]) -> DataFrame:
+        return self._winners(self._scan(writes))
 
     def _winners(self, stored: DataFrame) -> DataFrame:
         sums = {name: F.sum(name) for name in self._summed}
-        return _visible(greatest_per_key(stored, self._key, self._precedence, **sums))
+        return greatest_per_key(stored, self._key, self._precedence, **sums)
 
 
 class SeriesTable(AppendedTable):
@@ -173,25 +202,39 @@ class SeriesTable(AppendedTable):
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` filters the stored rows before anything is shuffled."""
-        live = self._live_versions()
-        stored = self._scan(live) if narrow is None else narrow(self._scan(live))
-        if len(live) < 2:
-            return _visible(stored)
-        *later, oldest = live
-        earlier_writes = F.sequence(F.lit(oldest.number), F.col("written_in") - 1)
-        markers = self._scan(later).where("removed")
+        return _visible(self._standing(self._live_versions(), narrow))
+
+    def _merged(self, writes: Sequence[Version]) -> DataFrame:
+        markers = self._scan(writes).where("removed").groupBy("symbol", "removed")
+        earliest = markers.agg(F.min("trade_date").alias("trade_date"))
+        rows = self._standing(writes).where("NOT removed")
+        return rows.unionByName(earliest, allowMissingColumns=True)
+
+    def _standing(
+        self, writes: Sequence[Version], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The stored rows of these writes that no later one of them replaces."""
+        stored = self._scan(writes) if narrow is None else narrow(self._scan(writes))
+        if len(writes) < 2:
+            return stored
+        numbers = F.lit([version.number for version in writes[1:]])
+        earlier_writes = F.filter(numbers, lambda number: number < F.col("written_in"))
+        markers = self._scan(writes[:-1]).where("removed")
         ends = (
             markers.withColumn("written_in", F.explode(earlier_writes))
             .groupBy("symbol", "written_in")
             .agg(F.min("trade_date").alias("replaced_from"))
         )
         # Spark judges this list by the size of the files it lies in, and would shuffle the table.
-        most_writes = live[0].number - oldest.number
-        if narrow is None and markers.count() * most_writes <= MAX_BROADCAST_MARKERS:
+        if narrow is None and markers.count() * len(writes[1:]) <= MAX_BROADCAST_MARKERS:
             ends = F.broadcast(ends)
         stands = ends.replaced_from.isNull() | (F.col("trade_date") < ends.replaced_from)
         standing = stored.join(ends, ["symbol", "written_in"], "left").where(stands)
-        return _visible(standing.select(*stored.columns))
+        return standing.select(*stored.columns)
+
+
+def _date_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "date"]
 
 
 def _visible(stored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ HEADLINE_SCHEMA = (
 )
 SCORED_TEXT_SCHEMA = (
     "headline string, news_date date, landed_at timestamp_ntz, query_rank int, headline_id bigint,"
-    " sentiment_score double"
+    " sentiment_score double, text_hash bigint"
 )
 RUN_SCHEMA = (
     "run_id bigint, fetched_at timestamp_ntz, weighted bigint,"
@@ -154,7 +154,7 @@ class DailySentimentStream(IncrementalJob):
         copy = F.struct(*ARRIVAL_ORDER, "news_date")
         arrived = usable_headlines(batch).select("headline", copy.alias("new"))
         # A stored copy is only ever replaced by an earlier one, so the earliest one written counts.
-        held = self.texts.written(arrived.select("headline")).select("headline", copy.alias("held"))
+        held = self._held(arrived).select("headline", copy.alias("held"))
         firsts = (
             arrived.unionByName(held, allowMissingColumns=True)
             .groupBy("headline")
@@ -170,4 +170,14 @@ class DailySentimentStream(IncrementalJob):
             score_headlines(firsts, self.model)
             .select("headline", *ARRIVAL_ORDER, "sentiment_score", one_row_each(effects))
             .where(F.isnotnull("news_date"))
+            .withColumn("text_hash", F.xxhash64("headline"))
         )
+
+    def _held(self, arrived: DataFrame) -> DataFrame:
+        """The stored copies of the arrived texts.
+
+        The columns of hash and date serve as an index: texts are read only for days with a hit.
+        """
+        hashes = arrived.select(F.xxhash64("headline").alias("text_hash")).distinct()
+        hits = self.texts.written().join(hashes, "text_hash", "left_semi")
+        return self.texts.written(hits.select("news_date")).join(hashes, "text_hash", "left_semi")
