@@ -43,6 +43,8 @@ def current_bars(
     ``start`` and the exclusive ``end`` give a date range; :func:`trailing_years` makes one from a
     trailing period. Versions are reduced per symbol and date, so an instrument that was downloaded
     over and over is spread across the cluster and leaves here with one row per day like any other.
+    Join on ``symbol`` only afterwards: Spark moves a semi-join or anti-join ahead of the reduction
+    by itself when it can broadcast the other side.
     """
     dated = between_dates(landed.where(F.isnotnull("trade_date")), start, end)
     if symbols is not None:
@@ -66,7 +68,7 @@ def clean_bars_between(landed: DataFrame, start: date, end: date) -> DataFrame:
     """Clean bars from ``start`` up to but not including ``end``.
 
     Earlier bars matter only to a symbol whose range opens with a gap, so only those symbols'
-    histories are shuffled. Later bars never leave the scan.
+    histories are filled. Later bars never leave the scan.
     """
     in_range = between_dates(landed, start, end)
     has_gap = total(finite(name) for name in BAR_VALUES).isNull()
@@ -74,8 +76,8 @@ def clean_bars_between(landed: DataFrame, start: date, end: date) -> DataFrame:
     symbols = in_range.groupBy("symbol").agg((first_gap == F.min("trade_date")).alias("gappy"))
     # Once this is written Spark knows its size, and broadcasts it below if it is small.
     gappy = materialize(symbols.where("gappy"), "symbols")
-    earlier = between_dates(landed, None, start).join(gappy, "symbol", "left_semi")
-    return between_dates(clean_bars(in_range.unionByName(earlier)), start, None)
+    earlier = current_bars(landed, None, start).join(gappy, "symbol", "left_semi")
+    return between_dates(complete_bars(current_bars(in_range).unionByName(earlier)), start, None)
 
 
 def audit_landed_bars(landed: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, doubles
 from riskgauge.functions.reuse import reusable
+from riskgauge.functions.scalars import total
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.functions.smoothing import exponential_mean
-from riskgauge.operators.bars import complete_bars
 from riskgauge.operators.rows import forward_fill, with_exponential_means
 
 FEATURE_SCHEMA = f"symbol string, trade_date date, {doubles(BAR_VALUES + INDICATORS)}"
@@ -65,20 +65,31 @@ def market_features(bars: DataFrame) -> DataFrame:
 
 
 def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
-    """Extend feature rows with later bars, giving what :func:`market_features` gives for them all.
+    """Extend series with later bars; their :func:`complete_features` are :func:`market_features`.
 
-    For each symbol, ``earlier`` holds either nothing, and then ``bars`` is the whole series, or the
-    last ``WARM_UP_ROWS`` or more rows that this function gave for the days before ``bars``. Their
-    ``bar_no`` counts the series' clean bars. The bars need not be filled.
+    Every day gets a row, also while its indicators are missing, so that any series can be
+    continued. ``bar_no`` counts the clean bars so far. For each symbol, ``earlier`` holds either
+    nothing, and then ``bars`` is the whole series, or the rows that this function gave for the days
+    just before ``bars``: at least ``WARM_UP_ROWS``, or all from the first clean bar on. Bars need
+    not be filled.
     """
     known = {name: f"known_{name}" for name in (*EMA_SPANS, *_MAY_BE_MISSING)}
     lead_in = earlier.select(*DAY_KEY, *BAR_VALUES, "bar_no", *known).withColumnsRenamed(known)
-    series = complete_bars(bars.unionByName(lead_in, allowMissingColumns=True))
-    bars_before = F.zeroifnull(PER_SYMBOL.running(F.first("bar_no")) - 1)
-    computed = _with_indicators(series, PER_SYMBOL.position() + bars_before, known)
+    filled = forward_fill(bars.unionByName(lead_in, allowMissingColumns=True), BAR_VALUES)
+    # A bar that is still incomplete passes its values on, but no indicator may see them.
+    is_clean = total(map(F.col, BAR_VALUES)).isNotNull()
+    seen = {name: F.when(is_clean, F.col(name)) for name in BAR_VALUES}
+    series = filled.withColumns({"filled": F.struct(*BAR_VALUES), **seen})
+    bars_before = F.greatest(PER_SYMBOL.running(F.first("bar_no")) - 1, F.lit(0))
+    bar_no = PER_SYMBOL.running(F.count("close_price")).cast("int") + bars_before
+    computed = _with_indicators(series, bar_no, known)
     merged = computed.withColumns({name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING})
-    complete = forward_fill(merged, _MAY_BE_MISSING).dropna(subset=_MAY_BE_MISSING)
-    return complete.select(*DAY_KEY, *BAR_VALUES, *INDICATORS, "bar_no")
+    return forward_fill(merged, _MAY_BE_MISSING).select(*DAY_KEY, "filled.*", *INDICATORS, "bar_no")
+
+
+def complete_features(days: DataFrame) -> DataFrame:
+    """The rows of :func:`continue_features` that have all indicators."""
+    return days.dropna(subset=_MAY_BE_MISSING)
 
 
 def _with_indicators(bars: DataFrame, bar_no: Column, known: Mapping[str, str]) -> DataFrame:
