@@ -7,7 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgauge.columns import HIGH
+from riskgauge.columns import DAY_KEY, HIGH
+from riskgauge.functions.series import PER_SYMBOL
+from riskgauge.operators.history import align_predictions
+from riskgauge.operators.labels import with_run_start
 
 OUTCOMES = ("no_data", "no_signal", "no_regime", "measured")
 PEAK_TOLERANCE = 1e-12
@@ -93,6 +96,40 @@ def peak_lead_times(scored: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def warning_outcomes(labelled: DataFrame, history: DataFrame) -> DataFrame:
+    """Each unbroken run of recorded High predictions, and how it stood to the High regime it met.
+
+    A warning is ``early``, ``on_time`` or ``late`` by the start of the regime of its first High
+    day. Without one it is a ``false_alarm``, or still ``open`` if it reaches the symbol's last
+    record.
+    """
+    regimes = with_run_start(labelled.select(*DAY_KEY, "risk_label"), "risk_label", "regime_start")
+    recorded = align_predictions(regimes, history)
+    days = recorded.withColumn("next", PER_SYMBOL.following("trade_date"))
+    is_high, lead = F.col("risk_label") == HIGH, F.datediff("regime_start", "start_date")
+    outcome = (
+        F.when(lead > 0, "early")
+        .when(lead == 0, "on_time")
+        .when(lead < 0, "late")
+        .when(F.col("is_last"), "open")
+        .otherwise("false_alarm")
+    )
+    return (
+        with_run_start(days, "prediction", "start_date")
+        .where(F.col("prediction") == HIGH)
+        .groupBy("symbol", "start_date")
+        .agg(
+            F.max("trade_date").alias("end_date"),
+            F.count("*").alias("day_count"),
+            F.count_if(is_high).alias("high_days"),
+            F.min(F.when(is_high, F.col("regime_start"))).alias("regime_start"),
+            F.bool_or(F.isnull("next")).alias("is_last"),
+        )
+        .withColumns({"lead_days": lead, "outcome": outcome})
+        .drop("is_last")
+    )
+
+
 def _lead_times(scored: DataFrame, keys: Sequence[str], inside: Column) -> DataFrame:
     firsts = scored.groupBy(*keys).agg(
         F.count_if(inside).alias("scored_days"),

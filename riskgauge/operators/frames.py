@@ -20,21 +20,31 @@ def lag_features(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     dropped. Columns in ``keep`` stay the day's own.
     """
     require_columns(rows, [*DAY_KEY, *names, *keep], "the feature table")
-    return _shift(rows, names).select(*DAY_KEY, *names, *keep).dropna(subset=list(names))
+    lagged = rows.withColumns(_previous(names))
+    return lagged.select(*DAY_KEY, *names, *keep).dropna(subset=list(names))
 
 
 def training_frame(
     features: DataFrame, names: Sequence[str] = MARKET_FEATURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Each day's ``risk_label`` with lagged features. Labels are set before any row is dropped."""
+    """Each day's ``risk_label`` with lagged features. Labels are set before any row is dropped.
+
+    A row is left out if, after lagging, any column of ``features`` is null or NaN. To spare Spark
+    the unused columns of a table that is known to be complete, pass its :func:`model_inputs`.
+    """
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
     require_columns(features, [*DAY_KEY, *names, label_source], "the feature table")
-    frame = with_risk_label(_shift(features, names)).select(*DAY_KEY, *names, "risk_label", *keep)
-    return frame.dropna(subset=[*names, "risk_label"])
+    frame = with_risk_label(features, alongside=_previous(names)).dropna()
+    return frame.select(*DAY_KEY, *names, "risk_label", *keep)
+
 
+def model_inputs(features: DataFrame, names: Sequence[str] = MARKET_FEATURES) -> DataFrame:
+    """The columns of an unlabelled feature table that a frame of the features ``names`` needs."""
+    return features.select(*DAY_KEY, "rv_21", *names)
 
-def _shift(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: PER_SYMBOL.previous(name) for name in names})
+
+def _previous(names: Sequence[str]) -> dict[str, Column]:
+    return {name: PER_SYMBOL.previous(name) for name in names}
 
 
 def join_news_days(days: DataFrame, news_days: DataFrame, on: str = "trade_date") -> DataFrame:
@@ -52,15 +62,17 @@ def with_news_signals(days: DataFrame, signals: DataFrame, on: str = "trade_date
     return joined.fillna(0.0, list(NEWS_SIGNALS))
 
 
-def sentiment_training_frame(features: DataFrame, signals: DataFrame) -> DataFrame:
+def sentiment_training_frame(
+    features: DataFrame, signals: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """The training frame with all eight features; news changes none of its rows or labels.
 
     The signals are joined after the lag, by the previous row's date, so no window carries them.
     """
     dated = features.withColumn("feature_date", F.col("trade_date"))
-    frame = training_frame(dated, [*MARKET_FEATURES, "feature_date"])
+    frame = training_frame(dated, [*MARKET_FEATURES, "feature_date"], keep)
     return with_news_signals(frame, signals, on="feature_date").select(
-        *DAY_KEY, *ALL_FEATURES, "risk_label"
+        *DAY_KEY, *ALL_FEATURES, "risk_label", *keep
     )
 
 

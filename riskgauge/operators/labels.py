@@ -1,5 +1,7 @@
 """Risk regimes: each day is Low, Medium or High by its instrument's own volatility history."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ SKETCH_ACCURACY = 10_000
 
 
 def cut_points(value: Column | str = "rv_21") -> Column:
-    """The aggregate that gives both cut points: exact, linearly interpolated quantiles."""
-    return F.percentile(value, CUT_LEVELS)
+    """The aggregate that gives both cut points: exact, interpolated quantiles that skip NaN."""
+    return F.percentile(F.nanvl(value, F.lit(None)), CUT_LEVELS)
 
 
 def named_cuts(cuts: Column) -> tuple[Column, Column]:
@@ -21,9 +23,9 @@ def named_cuts(cuts: Column) -> tuple[Column, Column]:
     return cuts[0].alias("q33"), cuts[1].alias("q66")
 
 
-def regime(cuts: Column) -> Column:
-    """The class of ``rv_21``; a value on a cut point takes the higher one, and nulls give null."""
-    volatility = F.col("rv_21")
+def regime(cuts: Column, value: str = "rv_21") -> Column:
+    """The class of a volatility; a value on a cut point takes the higher one, NaN none."""
+    volatility = F.nanvl(value, F.lit(None))
     return (
         F.when(volatility < cuts[0], LOW)
         .when(volatility < cuts[1], MEDIUM)
@@ -34,21 +36,32 @@ def regime(cuts: Column) -> Column:
 def risk_thresholds(features: DataFrame) -> DataFrame:
     """Each symbol's cut points ``q33`` and ``q66``, and the number of values behind them."""
     symbols = features.groupBy("symbol").agg(
-        F.count("rv_21").alias("value_count"), cut_points().alias("cuts")
+        F.count(F.nanvl("rv_21", F.lit(None))).alias("value_count"), cut_points().alias("cuts")
     )
     return symbols.select("symbol", "value_count", *named_cuts(symbols.cuts))
 
 
-def with_risk_label(features: DataFrame) -> DataFrame:
+def with_risk_label(
+    features: DataFrame, alongside: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Add ``risk_label``, unless the input brings its own.
 
     The cut points come from the symbol's whole series, later days included. They are computed in a
     window, which reuses the features' partitioning instead of aggregating and joining back.
+    The window columns ``alongside`` are set in the same pass, and do not affect the label.
     """
     if "risk_label" in features.columns:
-        return features
-    cut = features.withColumn("_cuts", PER_SYMBOL.whole(cut_points()))
-    return cut.withColumn("risk_label", regime(F.col("_cuts"))).drop("_cuts")
+        return features.withColumns({**(alongside or {})})
+    inputs = {"_cuts": PER_SYMBOL.whole(cut_points()), "_volatility": F.col("rv_21")}
+    cut = features.withColumns({**inputs, **(alongside or {})})
+    return cut.withColumn("risk_label", regime(F.col("_cuts"), "_volatility")).drop(*inputs)
+
+
+def fill_risk_labels(features: DataFrame) -> DataFrame:
+    """Label the symbols whose ``risk_label`` is null throughout, and leave the others alone."""
+    labelled = with_risk_label(features.withColumnRenamed("risk_label", "_given"))
+    label = F.when(PER_SYMBOL.whole(F.count("_given")) > 0, F.col("_given"))
+    return labelled.withColumn("risk_label", label.otherwise(labelled.risk_label)).drop("_given")
 
 
 def pooled_thresholds(features: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -77,12 +90,17 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     return regimes.select("symbol", "risk_label", "day_count", share.alias("share"), "mean_rv_21")
 
 
+def with_run_start(days: DataFrame, name: str, start: str) -> DataFrame:
+    """Add ``start``, the first date of the symbol's unbroken run of one value of ``name``."""
+    changes = ~PER_SYMBOL.previous(name).eqNullSafe(F.col(name))
+    marked = days.withColumn(start, F.when(changes, F.col("trade_date")))
+    return marked.withColumn(start, PER_SYMBOL.last_known(start))
+
+
 def regime_episodes(labelled: DataFrame) -> DataFrame:
     """Each unbroken run of one regime in a symbol's rows, and the regime that followed it."""
-    changes = ~PER_SYMBOL.previous("risk_label").eqNullSafe(labelled.risk_label)
     return (
-        labelled.withColumn("change_date", F.when(changes, labelled.trade_date))
-        .withColumn("start_date", PER_SYMBOL.last_known("change_date"))
+        with_run_start(labelled, "risk_label", "start_date")
         .groupBy("symbol", "start_date")
         .agg(
             F.max("trade_date").alias("end_date"),

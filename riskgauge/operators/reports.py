@@ -1,10 +1,12 @@
 """One row per instrument: what a daily run needs from its whole series, and the report on it."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY, MARKET_FEATURES
-from riskgauge.functions.scalars import total
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.frames import join_news_days, with_news_signals
 from riskgauge.operators.labels import cut_points, named_cuts, regime
@@ -24,12 +26,13 @@ def instrument_summaries(features: DataFrame, news: DataFrame | None = None) ->
         news_days = news.select("news_date").distinct().withColumn("had_news", F.lit(True))
         days = join_news_days(features, news_days)
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
-    has_inputs = total(map(F.col, MARKET_FEATURES)).isNotNull()
+    has_inputs = _complete(features.select(*MARKET_FEATURES))
     inputs = F.struct(F.col("trade_date").alias("feature_date"), *MARKET_FEATURES)
-    in_frame = F.isnotnull("lagged") & F.isnotnull(label_source)
+    in_frame = F.isnotnull("lagged") & F.col("is_complete")
     frame_row = F.when(in_frame, F.struct("trade_date", label_source, "lagged"))
     return (
         days.withColumn("inputs", F.when(has_inputs, inputs))
+        .withColumn("is_complete", _complete(features.drop(*MARKET_FEATURES)))
         .withColumn("lagged", PER_SYMBOL.previous("inputs"))
         .groupBy("symbol")
         .agg(
@@ -70,3 +73,9 @@ def run_report(summaries: DataFrame, verdicts: DataFrame) -> DataFrame:
         "verdict",
         "verdict_date",
     )
+
+
+def _complete(rows: DataFrame) -> Column:
+    """Whether none of a row's values in these columns is null or NaN."""
+    values = (F.nanvl(c, F.lit(None)) if kind == "double" else c for c, kind in rows.dtypes)
+    return reduce(operator.and_, map(F.isnotnull, values))
