@@ -8,16 +8,20 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskgauge.columns import MARKET_FEATURES
 from riskgauge.jobs import market, news, studies
-from riskgauge.jobs.daily import run_from_saved_tables
+from riskgauge.jobs.daily import run_from_saved_tables, score_saved_files
+from riskgauge.jobs.exports import ExportPaths, export_results
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.jobs.refresh import FeatureStore
+from riskgauge.jobs.replay import replay_runs
 from riskgauge.models.network import NetworkModel
 from riskgauge.models.store import load_model, model_from_trees
 from riskgauge.models.tone import ToneModel, load_tone_model
 from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
 from riskgauge.plans.sentiment import supplied_tone_model
+from riskgauge.runtime import small_table
 from riskgauge.session import session_builder
 from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
@@ -37,7 +41,10 @@ _OPTIONS = {
     "results": {"help": "output folder of the daily runs"},
     "name": {"metavar": "MODULE.QUERY", "help": "such as regimes.label_distribution"},
     "features": {"help": "saved feature table"},
-    "signals": {"help": "saved table of news signals"},
+    "signals": {"help": "saved table of news signals or of daily sentiment"},
+    "columns": {"nargs": "+", "default": MARKET_FEATURES, "help": "the model's features, in order"},
+    "files": {"nargs": "+", "help": "a folder of feature files, or SYMBOL=FILE for each"},
+    "runs": {**_DAY, "nargs": 2, "help": "the first and the last run date"},
     "model": {"help": "folder of the risk model"},
     "trees": {"metavar": "NAME", "help": "use this model of the table risk_trees in --data"},
     "tone-network": {"help": "score headlines with the ONNX model in this folder"},
@@ -71,7 +78,7 @@ def refresh_features(spark: SparkSession, args: Args) -> DataFrame:
     if args.since:
         return store.refresh(_bars(spark, args), args.since)
     store.fill(_bars(spark, args))
-    return store.table.read()
+    return store.read()
 
 
 def market_signals(spark: SparkSession, args: Args) -> DataFrame:
@@ -109,7 +116,8 @@ def learn_tone(spark: SparkSession, args: Args) -> DataFrame:
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Validate, fit, save and evaluate the risk classifier."""
     settings = BoostingSettings(rounds=args.rounds)
-    return studies.train_and_evaluate(spark, args.features, args.model, args.output, settings)
+    folders = args.features, args.model, args.output
+    return studies.train_and_evaluate(spark, *folders, settings, args.columns)
 
 
 def daily_risk(spark: SparkSession, args: Args) -> DataFrame:
@@ -133,6 +141,30 @@ def export_history(spark: SparkSession, args: Args) -> DataFrame:
     return overwrite_table(RiskHistory(spark, args.results).records.read(), args.output, "csv")
 
 
+def export(spark: SparkSession, args: Args) -> DataFrame:
+    """Publish features, daily sentiment and the logged risk history as CSV at fixed paths."""
+    tables = (_table(spark, args, name) for name in ("daily_bars", "headlines", "risk_log"))
+    counts = export_results(*tables, _tone_model(spark, args), ExportPaths.inside(args.output))
+    return small_table(spark, counts.items(), "table_name string, row_count bigint")
+
+
+def score_files(spark: SparkSession, args: Args) -> DataFrame:
+    """Score every day of single-instrument feature files, with a saved daily-sentiment file."""
+    listed = dict(entry.rsplit("=", 1) for entry in args.files if "=" in entry)
+    if len(listed) != len(args.files) > 1:
+        raise SystemExit("give --files one folder, or SYMBOL=FILE once for each instrument")
+    model = _listed_model(spark, args) or load_model(spark, args.model)
+    scored = score_saved_files(spark, listed or args.files[0], args.signals, model)
+    return overwrite_table(scored, args.output, "csv")
+
+
+def replay(spark: SparkSession, args: Args) -> DataFrame:
+    """Catch up missed daily runs, each from the bars and news that had landed by then."""
+    tables = (_table(spark, args, name) for name in ("daily_bars", "headlines", "news_queries"))
+    model = _listed_model(spark, args) or load_model(spark, args.model)
+    return replay_runs(*tables, _tone_model(spark, args), model, args.output, *args.runs)
+
+
 def crisis_study(spark: SparkSession, args: Args) -> DataFrame:
     """Fit, evaluate, explain and backtest over a historical date range."""
     landed, settings = _bars(spark, args), BoostingSettings(rounds=args.rounds)
@@ -179,9 +211,12 @@ _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (sentiment_signals, ("data", "landing", "output"), _TONE),
     (backfill_signals, ("data", "output"), _TONE),
     (learn_tone, ("data", "end", "output"), ()),
-    (train, ("features", "model", "output"), ("rounds",)),
+    (train, ("features", "model", "output"), ("rounds", "columns")),
     (daily_risk, ("features", "output"), ("signals", "model", "trees", "data", *_DAILY)),
     (export_history, ("results", "output"), ()),
+    (export, ("data", "output"), _TONE),
+    (score_files, ("files", "signals", "output"), ("model", "trees", "data")),
+    (replay, ("data", "runs", "output"), ("model", "trees", *_TONE)),
     (crisis_study, ("data", "start", "end", "output"), ("rounds",)),
     (stream, ("table", "landing", "output"), ("format", "every", "data", "model", "trees", *_TONE)),
     (query, ("name", "data"), ("output",)),

@@ -1,6 +1,7 @@
 """The daily run: a verdict for every instrument, explained and recorded."""
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from riskgauge.operators.backtest import CRASH_2020, Period, period_lead_times
 from riskgauge.operators.history import latest_verdicts
 from riskgauge.runtime import materialize, side_by_side, temporary_table
 from riskgauge.sources import files
+from riskgauge.sources.feature_files import read_feature_files
 from riskgauge.sources.saved import has_saved_table, overwrite_table, overwrite_tables
 
 log = logging.getLogger(__name__)
@@ -104,7 +106,7 @@ def record_verdicts(
 
     def record_and_report() -> None:
         history.record(explained)
-        report = reports.run_report(summaries, latest_verdicts(history.records.written()))
+        report = reports.run_report(summaries, latest_verdicts(history.latest.written()))
         overwrite_table(report, files.child(results_dir, "run_report"), "csv")
 
     saved, _ = side_by_side(
@@ -113,6 +115,22 @@ def record_verdicts(
     return saved["verdicts"]
 
 
+def score_saved_files(
+    spark: SparkSession,
+    feature_files: str | Mapping[str, str],
+    sentiment_path: str,
+    model: RiskModel,
+) -> DataFrame:
+    """Every day of single-instrument feature files, labelled, lagged and scored.
+
+    ``feature_files`` is a folder of files named by symbol, or the path for each symbol. The news
+    signals are derived from the saved daily sentiment; no bars or headlines are needed.
+    """
+    features = read_feature_files(spark, feature_files)
+    signals = read_signals(spark, sentiment_path)
+    return predict(frames.sentiment_training_frame(features, signals, ["close_price"]), model)
+
+
 def backtest_model(
     frame: DataFrame, model: RiskModel, results_dir: str, period: Period = CRASH_2020
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Jobs that turn raw bars into saved feature and signal tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgauge.columns import BAR_VALUES, DAY_KEY, MARKET_FEATURES, doubles
+from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS, MARKET_FEATURES, doubles
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import bar_csv, indicators
 from riskgauge.operators.bars import clean_bars_between, complete_bars, current_bars, trailing_years
@@ -23,8 +24,7 @@ def scan_bar_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFr
     """The bars in a raw folder. Files and lines that give none are saved as ``rejected_lines``."""
     folder = BarFolder(spark, raw_dir)
     lines = materialize(bar_csv.parse_lines(folder.texts()), "bar-lines")
-    empty = folder.symbols().join(lines.where(lines.line_no == 1), "symbol", "left_anti")
-    rejects = bar_csv.rejects_of(lines).union(bar_csv.rejects_of_empty(empty))
+    rejects = bar_csv.rejects_of(lines).union(bar_csv.rejects_of_empty(folder.empty_files()))
     overwrite_table(rejects, files.child(output_dir, "rejected_lines"), "csv")
     return bar_csv.bars_of(lines)
 
@@ -43,7 +43,7 @@ def stored_or_loaded_bars(
     filed_symbols = materialize(filed.select("symbol").distinct(), "symbols")
     loaded = SeriesTable(spark, files.child(raw_dir, "_loaded"), RAW_BAR_SCHEMA)
     known = filed_symbols.union(loaded.written().select("symbol").distinct())
-    loaded.append(current_bars(landed.join(known, "symbol", "left_anti"), *trailing_years(as_of)))
+    loaded.append(current_bars(landed, *trailing_years(as_of)).join(known, "symbol", "left_anti"))
 
     from_files = greatest_per_key(filed, DAY_KEY, ["line_no"]).drop("line_no")
     from_history = loaded.written().join(filed_symbols, "symbol", "left_anti")
@@ -64,14 +64,18 @@ def build_market_features(
 
 
 def read_features(
-    spark: SparkSession, features_path: str, needed: tuple[str, ...] = MARKET_FEATURES
+    spark: SparkSession, features_path: str, needed: Sequence[str] = MARKET_FEATURES
 ) -> DataFrame:
-    """A saved or refreshed feature table with the ``needed`` columns; it may have labels."""
-    refreshed = FeatureStore(spark, features_path).table
-    if refreshed.exists():
+    """A saved or refreshed feature table with all its columns, which may include labels.
+
+    The ``needed`` columns must be there and are read as numbers, also those that a caller added.
+    """
+    refreshed = FeatureStore(spark, features_path)
+    if refreshed.table.exists():
         return refreshed.read().drop("bar_no")
-    schema = f"{indicators.FEATURE_SCHEMA}, risk_label int"
-    return read_saved_table(spark, features_path, schema, required=DAY_KEY + needed)
+    numbers = dict.fromkeys([*BAR_VALUES, *INDICATORS, *needed])
+    schema = f"symbol string, trade_date date, {doubles(numbers)}, risk_label int"
+    return read_saved_table(spark, features_path, schema, [*DAY_KEY, *needed], keep_others=True)
 
 
 def chart_series(spark: SparkSession, features_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgauge.columns import NEWS_SIGNALS, doubles
+from riskgauge.columns import DAILY_FIGURES, NEWS_SIGNALS, doubles, require_columns
 from riskgauge.models import tone
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.operators import responses, search, sentiment
@@ -82,8 +82,19 @@ def save_signals(signals: DataFrame, output_dir: str) -> DataFrame:
 
 
 def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
-    """The five news signals per date from a saved table."""
-    return read_saved_table(spark, signals_path, f"news_date date, {doubles(NEWS_SIGNALS)}")
+    """The five news signals per date from a saved table of them, or of daily sentiment.
+
+    Its date column may be called ``news_date`` or ``date``.
+    """
+    schema = f"news_date date, date date, {doubles(DAILY_FIGURES + NEWS_SIGNALS)}"
+    days = read_saved_table(spark, signals_path, schema, required=())
+    if "news_date" not in days.columns:
+        days = days.withColumnRenamed("date", "news_date")
+    has_signals = set(NEWS_SIGNALS) <= set(days.columns)
+    needed = ["news_date", *(NEWS_SIGNALS if has_signals else DAILY_FIGURES)]
+    require_columns(days, needed, f"the table at {signals_path}")
+    signals = days if has_signals else sentiment.with_signals(days.select(*needed).dropna())
+    return signals.select("news_date", *NEWS_SIGNALS)
 
 
 def train_tone_classifier(feed: DataFrame, cutoff: date, model_dir: str) -> DataFrame:

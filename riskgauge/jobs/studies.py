@@ -43,16 +43,20 @@ def train_and_evaluate(
     model_dir: str,
     results_dir: str,
     settings: BoostingSettings = BoostingSettings(),
+    names: Sequence[str] = MARKET_FEATURES,
 ) -> DataFrame:
     """Validate walk-forward on a saved feature table, then fit, save and evaluate the final model.
 
+    ``names`` are the model's features in order, and may be any numeric columns of the table. Rows
+    with a null or NaN in any column after lagging are left out.
+
     Returns the saved ``predictions``: each day's in-sample one and, under ``cv_``, the one made
     without knowing its fold. ``thresholds``, ``fold_accuracy``, ``classification_report`` and
     ``confusion_matrix`` are saved beside them.
     """
-    features = read_features(spark, features_path)
-    with temporary_table(frames.training_frame(features), "frame") as frame:
-        model, folds, scored = _validate_and_fit(frame, MARKET_FEATURES, settings)
+    features = read_features(spark, features_path, names)
+    with temporary_table(frames.training_frame(features, names), "frame") as frame:
+        model, folds, scored = _validate_and_fit(frame, names, settings)
         _, predictions = side_by_side(
             spark,
             lambda: save_model(spark, model, model_dir),
@@ -137,13 +141,19 @@ def compare_with_baselines(
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """The boosted model and MLlib's stock classifiers, judged on the same unseen last fold."""
+    """The boosted model and MLlib's stock classifiers, judged on the same unseen last fold.
+
+    ``rounds`` and ``learning_rate`` say how far the boosted model was fitted.
+    """
     earlier, unseen = _split_at_last_fold(frame)
     scored = {"boosted_trees": predict(unseen, fit_model(earlier, features, settings))}
     for name, classifier in baselines.stock_classifiers(settings).items():
         scored[name] = baselines.fit_and_predict(classifier, earlier, unseen, features)
     named = (days.withColumn("model_name", F.lit(name)) for name, days in scored.items())
-    return evaluation.model_comparison(reduce(DataFrame.unionByName, named))
+    report = evaluation.model_comparison(reduce(DataFrame.unionByName, named))
+    is_boosted = report.model_name == "boosted_trees"
+    fitted = {"rounds": settings.rounds, "learning_rate": settings.learning_rate}
+    return report.withColumns({name: F.when(is_boosted, value) for name, value in fitted.items()})
 
 
 def fit_and_explain(

@@ -1,5 +1,7 @@
 """Typed bars from the text of raw CSV files, each with a header of its own."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,21 @@ HEADER_NAMES = dict(zip(BAR_VALUES, ("Open", "High", "Low", "Close", "Volume")))
 _NO_HEADER = "file has no header"
 
 
-def parse_lines(bar_files: DataFrame) -> DataFrame:
+def parse_lines(
+    bar_files: DataFrame, headers: Mapping[str, str] = HEADER_NAMES, optional: Sequence[str] = ()
+) -> DataFrame:
     """Every line of every file, the header included, with what could be read from it.
 
     ``trade_date`` is set exactly on the lines that give a bar; the others keep their text in
     ``unread_text``. ``missing_columns`` names what the file's header lacks. The first column is the
     date whatever its name, and junk in a number becomes null, so no content can stop the job.
+    ``headers`` gives the header of each number to read; ``optional`` ones may be absent.
     """
+    values = (*headers, *optional)
     header = F.split(F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1), ",")
     # A generator evaluates the layout once per file; a projection would be repeated on each line.
     laid_out = bar_files.withColumn("header", header).select(
-        "symbol", "csv_text", one_row_each([_layout(F.col("header"))])
+        "symbol", "csv_text", one_row_each([_layout(F.col("header"), headers, optional)])
     )
     lines = laid_out.select(
         "symbol",
@@ -42,27 +48,27 @@ def parse_lines(bar_files: DataFrame) -> DataFrame:
     return (
         lines.withColumn("trade_date", F.when(readable, parse_leading_date(line)))
         .withColumn("fields", F.when(has_bar, F.split(line, ",")))
-        .withColumns({name: F.get("fields", f"places.{name}") for name in BAR_VALUES})
-        .withColumns({name: parse_number(F.col(name)) for name in BAR_VALUES})
+        .withColumns({name: F.get("fields", f"places.{name}") for name in values})
+        .withColumns({name: parse_number(F.col(name)) for name in values})
         .select(
             "symbol",
             (F.col("lines_before") + 1).alias("line_no"),
             "trade_date",
-            *(finite(name).alias(name) for name in BAR_VALUES),
+            *(finite(name).alias(name) for name in values),
             "missing_columns",
             F.when(~has_bar, line).alias("unread_text"),
         )
     )
 
 
-def _layout(header: Column) -> Column:
+def _layout(header: Column, headers: Mapping[str, str], optional: Sequence[str]) -> Column:
     """From a file's header: the field number of each bar value, or 0, and the names it lacks."""
     after_date = F.slice(header, 2, F.size(header))
     places = {
         column: F.array_position(after_date, name).cast("int")
-        for column, name in HEADER_NAMES.items()
+        for column, name in (*headers.items(), *zip(optional, optional))
     }
-    lacking = (F.when(places[column] == 0, name) for column, name in HEADER_NAMES.items())
+    lacking = (F.when(places[column] == 0, name) for column, name in headers.items())
     return record(places=record(**places), missing_columns=F.concat_ws(",", *lacking))
 
 

@@ -1,20 +1,35 @@
 """Queries on recorded predictions: their history, their quality and their warnings."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskgauge.columns import DAY_KEY, PROBABILITIES
+from riskgauge.columns import DAY_KEY, PROBABILITIES, doubles
+from riskgauge.functions.scalars import clock_time
+from riskgauge.jobs.exports import ExportPaths, export_results
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.operators import backtest, evaluation, history, reports
 from riskgauge.operators.folds import collect_folds
+from riskgauge.operators.indicators import CHARTED
 from riskgauge.plans.features import market_features
 from riskgauge.plans.news import kept_headlines
 from riskgauge.plans.regimes import labelled_features
+from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.runtime import materialize, scratch_folder
+from riskgauge.sources import formats
 from riskgauge.sources.landing import deliveries
 from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.predictions import VerdictCountStream
 
+_EXPORTED_LINE = (
+    f"table_name string, symbol string, row_date date, {doubles(CHARTED)}, sent_mean double,"
+    f" sent_volatility double, headline_count bigint, prediction int, {doubles(PROBABILITIES)}"
+)
+
 
 def risk_history_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The stored history after the log was upserted in batches: one record per symbol and day."""
@@ -84,6 +99,37 @@ def crisis_peak_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.peak_lead_times(_judged_days(spark, data_dir), windows)
 
 
+def warning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of recorded High warnings: early, on time, late, still open or a false alarm."""
+    records = history.current_history(read_table(spark, data_dir, "risk_log"))
+    return backtest.warning_outcomes(labelled_features(spark, data_dir), records)
+
+
+def results_export_job(
+    spark: SparkSession, data_dir: str, earlier_run: date = date(2025, 12, 25)
+) -> DataFrame:
+    """The lines of the published CSV tables, after a run has replaced those of an earlier run."""
+    arrivals = {"daily_bars": "fetched_at", "headlines": "landed_at", "risk_log": "run_at"}
+    now = [read_table(spark, data_dir, name) for name in arrivals]
+    then = [t.where(t[time] < clock_time(earlier_run)) for t, time in zip(now, arrivals.values())]
+    paths = ExportPaths.inside(scratch_folder(spark, "published"))
+    model = supplied_tone_model(spark, data_dir)
+    for tables in (then, now):
+        export_results(*tables, model, paths)
+
+    def lines(table_name: str, path: str) -> DataFrame:
+        texts = formats.reader(spark, "csv").load(path)
+        absent = {"symbol": F.lit(""), "table_name": F.lit(table_name)}
+        texts = texts.withColumnsRenamed(dict.fromkeys(("trade_date", "news_date"), "row_date"))
+        values = {**absent, **{name: texts[name] for name in texts.columns}}
+        fields = StructType.fromDDL(_EXPORTED_LINE)
+        return texts.select(
+            *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields)
+        )
+
+    return reduce(DataFrame.union, map(lines, paths._fields, paths))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved summary per instrument: data span, cut points, news coverage and verdict."""
     features, news = market_features(spark, data_dir), kept_headlines(spark, data_dir)

@@ -4,10 +4,12 @@ from riskgauge.plans.features_sql import BY_SYMBOL, MARKET_FEATURES
 from riskgauge.plans.news_sql import DEDUP_HEADLINES
 from riskgauge.plans.regimes_sql import (
     LABELLED_FEATURES,
+    REGIME_EPISODES,
     RISK_NAMES,
     RISK_THRESHOLDS,
     WALK_FORWARD_FOLDS,
 )
+from riskgauge.plans.sentiment_sql import DAILY_SENTIMENT
 
 LEAD_TIME_COLUMNS = """
 count(trade_date) AS scored_days,
@@ -118,3 +120,31 @@ SELECT symbol, value_count AS feature_rows, first_date, last_date, q33, q66, new
        news_days / value_count AS news_share, news_days >= 100 AS enough_news,
        verdict, trade_date AS verdict_date
 FROM spans JOIN ({RISK_THRESHOLDS}) USING (symbol) LEFT JOIN ({LATEST_VERDICT}) USING (symbol)"""
+
+WARNING_OUTCOMES = f"""
+WITH recorded AS (
+    SELECT *, count(*) FILTER (prediction <> 2) OVER ({BY_SYMBOL}) AS spell,
+           max(trade_date) OVER (PARTITION BY symbol) AS last_date
+    FROM ({RISK_REGIME_SERIES})),
+warnings AS (
+    SELECT symbol, last_date, min(trade_date) AS start_date, max(trade_date) AS end_date,
+           count(*) AS day_count, count(*) FILTER (risk_label = 2) AS high_days,
+           min(trade_date) FILTER (risk_label = 2) AS first_high
+    FROM recorded WHERE prediction = 2 GROUP BY symbol, last_date, spell)
+SELECT w.* EXCLUDE (last_date, first_high), e.start_date AS regime_start,
+       (e.start_date - w.start_date)::INT AS lead_days,
+       CASE WHEN high_days > 0 THEN ['late', 'on_time', 'early'][sign(lead_days) + 2]
+            WHEN w.end_date = last_date THEN 'open' ELSE 'false_alarm' END AS outcome
+FROM warnings w LEFT JOIN ({REGIME_EPISODES}) e
+  ON e.symbol = w.symbol AND first_high BETWEEN e.start_date AND e.end_date"""
+
+RESULTS_EXPORT_JOB = f"""
+SELECT 'features' AS table_name, symbol, trade_date AS row_date,
+       close_price, rv_21, ema_signal, volume_z, atr_norm
+FROM ({MARKET_FEATURES})
+UNION ALL BY NAME
+SELECT 'sentiment' AS table_name, '' AS symbol, * RENAME (news_date AS row_date)
+FROM ({DAILY_SENTIMENT})
+UNION ALL BY NAME
+SELECT 'history' AS table_name, * EXCLUDE (entry_id) RENAME (trade_date AS row_date)
+FROM ({RISK_HISTORY_UPSERT})"""

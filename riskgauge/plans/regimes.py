@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES
 from riskgauge.functions.scalars import risk_name
 from riskgauge.functions.series import PER_SYMBOL
-from riskgauge.operators import folds, frames, labels
+from riskgauge.operators import drift, folds, frames, labels
 from riskgauge.operators.backtest import within_windows
 from riskgauge.operators.indicators import CHARTED
 from riskgauge.plans.features import market_features
@@ -63,7 +63,7 @@ def crisis_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's label with the previous day's three market features."""
-    return frames.training_frame(market_features(spark, data_dir))
+    return frames.training_frame(frames.model_inputs(market_features(spark, data_dir)))
 
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's label with the previous day's market features and news signals."""
     features, signals = market_features(spark, data_dir), sentiment_signals(spark, data_dir)
-    return frames.sentiment_training_frame(features, signals)
+    return frames.sentiment_training_frame(frames.model_inputs(features), signals)
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,13 @@ def past_only_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.past_only_labels(labelled, folds.collect_folds(labelled.where("in_frame")))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves from a fold's training to its validation: a sign to retrain."""
+    frame = materialize(sentiment_training_frame(spark, data_dir), "frame")
+    return drift.feature_drift(frame, folds.collect_folds(frame), ALL_FEATURES)
+
+
 def _frame_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training frame's days and labels, without the cost of computing its features."""
-    return frames.training_frame(market_features(spark, data_dir), ["close_price"])
+    days = frames.model_inputs(market_features(spark, data_dir), ["close_price"])
+    return frames.training_frame(days, ["close_price"])

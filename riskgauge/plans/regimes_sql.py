@@ -37,6 +37,17 @@ def _lagged(rows: str, names: Sequence[str]) -> str:
     QUALIFY row_number() OVER ({BY_SYMBOL}) > 1"""
 
 
+def _with_signals(days: str, signals: str) -> str:
+    return f"""
+    SELECT days.*, {", ".join(f"coalesce({name}, 0) AS {name}" for name in columns.NEWS_SIGNALS)}
+    FROM ({days}) days LEFT JOIN ({signals}) ON trade_date = news_date"""
+
+
+def frame_of(features: str, signals: str) -> str:
+    """The eight-feature training frame of the results of two queries."""
+    return _lagged(_with_signals(labelled(features), signals), columns.ALL_FEATURES)
+
+
 LABELLED_FEATURES = labelled(MARKET_FEATURES)
 RISK_THRESHOLDS = _thresholds(MARKET_FEATURES)
 
@@ -80,14 +91,12 @@ FROM ({LABELLED_FEATURES}) JOIN crisis_windows ON trade_date BETWEEN start_date
 
 TRAINING_FRAME = _lagged(LABELLED_FEATURES, columns.MARKET_FEATURES)
 
-_WITH_SIGNALS = f"""
-SELECT days.*, {", ".join(f"coalesce({name}, 0) AS {name}" for name in columns.NEWS_SIGNALS)}
-FROM ({LABELLED_FEATURES}) days LEFT JOIN ({SENTIMENT_SIGNALS}) ON trade_date = news_date"""
+_WITH_SIGNALS = _with_signals(LABELLED_FEATURES, SENTIMENT_SIGNALS)
 
 MERGE_FEATURES = f"""
 SELECT symbol, trade_date, {", ".join(columns.ALL_FEATURES)} FROM ({_WITH_SIGNALS})"""
 
-SENTIMENT_TRAINING_FRAME = _lagged(_WITH_SIGNALS, columns.ALL_FEATURES)
+SENTIMENT_TRAINING_FRAME = frame_of(MARKET_FEATURES, SENTIMENT_SIGNALS)
 
 WALK_FORWARD_FOLDS = f"""
 WITH days AS (
@@ -135,3 +144,20 @@ SELECT symbol, trade_date, fold, q33, q66, {_CLASS} AS past_label, risk_label
 FROM days JOIN folds ON trade_date BETWEEN valid_start AND valid_end
 LEFT JOIN ({_thresholds(_BEFORE_FOLD, "symbol, fold")}) USING (symbol, fold)
 WHERE row_no > 1"""
+
+EXACT_FEATURE_DRIFT = f"""
+WITH readings AS (
+    SELECT fold, feature, reading, trade_date < valid_start AS trains
+    FROM (
+        FROM ({SENTIMENT_TRAINING_FRAME})
+        UNPIVOT (reading FOR feature IN ({", ".join(columns.ALL_FEATURES)})))
+    JOIN ({WALK_FORWARD_FOLDS}) ON trade_date <= valid_end),
+gaps AS (
+    SELECT *, sum(trains::INT) OVER below / sum(trains::INT) OVER whole
+              - sum(1 - trains::INT) OVER below / sum(1 - trains::INT) OVER whole AS gap
+    FROM readings
+    WINDOW whole AS (PARTITION BY fold, feature), below AS (whole ORDER BY round(reading, 8)))
+SELECT fold, feature, count(*) FILTER (trains) AS train_rows,
+       count(*) FILTER (NOT trains) AS valid_rows, avg(reading) FILTER (trains) AS train_mean,
+       avg(reading) FILTER (NOT trains) AS valid_mean, max(abs(gap)) AS drift
+FROM gaps GROUP BY fold, feature"""

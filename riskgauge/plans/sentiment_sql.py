@@ -44,7 +44,8 @@ def _daily(texts: str, score: str = "sentiment_score", keys: str = "news_date")
     FROM ({_scored(texts)}) GROUP BY {keys}"""
 
 
-def _signals(daily: str) -> str:
+def signals_of(daily: str) -> str:
+    """The daily sentiment that the query ``daily`` returns, with its five signals."""
     return f"""
     SELECT *, sent_mean * ln(1 + headline_count) AS news_impact,
            sent_volatility * sqrt(headline_count) AS news_uncertainty,
@@ -83,10 +84,10 @@ SELECT headline_id, news_date, category, sentiment_score AS raw_score,
 FROM ({_scored(DEDUP_HEADLINES)})"""
 
 DAILY_SENTIMENT = _daily(DEDUP_HEADLINES)
-SENTIMENT_SIGNALS = _signals(_daily(DEDUP_HEADLINES, _WEIGHTED))
+SENTIMENT_SIGNALS = signals_of(_daily(DEDUP_HEADLINES, _WEIGHTED))
 DAILY_SENTIMENT_JOB = _daily(_first_articles("headline"))
 SENTIMENT_HISTORY_UPSERT = _newest_runs("sentiment_score")
-SENTIMENT_SIGNALS_JOB = _signals(f"SELECT * EXCLUDE (run_count) FROM ({_newest_runs(_WEIGHTED)})")
+SENTIMENT_SIGNALS_JOB = signals_of(f"SELECT * EXCLUDE (run_count) FROM ({_newest_runs(_WEIGHTED)})")
 
 STREAM_DAILY_SENTIMENT = _daily(f"""
 SELECT * FROM headlines WHERE {USABLE}
@@ -98,7 +99,7 @@ SELECT headline, sector_tag, published_at::DATE AS news_date FROM ({ARTICLE_MATC
 QUALIFY row_number() OVER (
     PARTITION BY headline ORDER BY query_rank, published_at DESC, article_id) = 1"""
 
-ARCHIVE_SENTIMENT_BACKFILL = _signals(_daily(_ARCHIVE_TITLES, _WEIGHTED))
+ARCHIVE_SENTIMENT_BACKFILL = signals_of(_daily(_ARCHIVE_TITLES, _WEIGHTED))
 
 _SIGNAL_NAMES = f"SELECT unnest({list(NEWS_SIGNALS)}) AS signal_name"
 _SIGNAL_VALUES = f"""

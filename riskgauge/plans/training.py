@@ -19,14 +19,18 @@ from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.backtest import window_lead_times
 from riskgauge.operators.evaluation import accuracy, validation_summary
 from riskgauge.operators.folds import collect_folds
-from riskgauge.plans.features import save_market_features
+from riskgauge.operators.frames import with_news_signals
+from riskgauge.plans.features import market_features, save_market_features
 from riskgauge.plans.regimes import sentiment_training_frame, training_frame
-from riskgauge.plans.sentiment import save_sentiment_signals
+from riskgauge.plans.sentiment import save_sentiment_signals, sentiment_signals
 from riskgauge.plans.verdicts import import_risk_log
 from riskgauge.runtime import materialize, scratch_folder, side_by_side
+from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
 
 TRIAL = BoostingSettings(rounds=5)
+# Larger steps take the loss most of the way in far fewer rounds, as a fair comparison needs.
+CONVERGED = BoostingSettings(rounds=30, learning_rate=0.3)
 
 _SCORED_DAY = (*DAY_KEY, "risk_label", "prediction", *PROBABILITIES)
 
@@ -107,7 +111,7 @@ def sentiment_ablation(
 
 
 def baseline_comparison(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = CONVERGED
 ) -> DataFrame:
     """Whether the boosted model beats a linear model and a random forest on unseen dates."""
     return studies.compare_with_baselines(training_frame(spark, data_dir), settings=settings)
@@ -150,6 +154,20 @@ def train_evaluate_job(
     return predictions.select(*DAY_KEY, "risk_label", "fold", "cv_prediction", "prediction")
 
 
+def feature_list_training_job(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+) -> DataFrame:
+    """The training job on a saved table with news signals added, and the daily run's features."""
+    table_dir, model_dir, results_dir = (scratch_folder(spark, "training") for _ in range(3))
+    features, signals = market_features(spark, data_dir), sentiment_signals(spark, data_dir)
+    overwrite_table(with_news_signals(features, signals), table_dir)
+    folders = table_dir, model_dir, results_dir
+    days = studies.train_and_evaluate(spark, *folders, settings, ALL_FEATURES)
+    feature_count = F.lit(len(store.load_model(spark, model_dir).features)).alias("feature_count")
+    outputs = ("fold", "cv_prediction", "cv_p_high", "prediction")
+    return days.select(*DAY_KEY, "risk_label", *outputs, feature_count)
+
+
 def daily_risk_job(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:

@@ -1,22 +1,27 @@
 """Queries that apply and explain the saved models in ``risk_trees``. Nothing is trained."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgauge.columns import ALL_FEATURES, DAY_KEY, PROBABILITIES
-from riskgauge.jobs.daily import backtest_model, run_daily_risk
+from riskgauge.columns import ALL_FEATURES, DAY_KEY, NEWS_SIGNALS, PROBABILITIES
+from riskgauge.jobs.daily import backtest_model, run_daily_risk, score_saved_files
 from riskgauge.jobs.history import RiskHistory
+from riskgauge.jobs.replay import replay_runs
 from riskgauge.models import shapley
 from riskgauge.models.scoring import predict, staged_quality
 from riskgauge.models.store import model_from_trees, models_from_trees
 from riskgauge.models.trees import RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
-from riskgauge.operators.frames import latest_rows
+from riskgauge.operators.frames import latest_rows, model_inputs
 from riskgauge.operators.history import as_verdicts
-from riskgauge.plans.features import market_features
+from riskgauge.plans.features import market_features, market_features_job
 from riskgauge.plans.regimes import merge_features, sentiment_training_frame
-from riskgauge.plans.sentiment import sentiment_signals
+from riskgauge.plans.sentiment import daily_sentiment_job, sentiment_signals, supplied_tone_model
 from riskgauge.runtime import materialize, scratch_folder, side_by_side
+from riskgauge.sources.exports import export_csv
+from riskgauge.sources.feature_files import write_feature_files
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.bars import VerdictStream
 
@@ -89,7 +94,7 @@ def cached_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's explained and recorded verdict for every instrument, from the saved full model."""
     features, signals, model, results_dir = side_by_side(
         spark,
-        lambda: market_features(spark, data_dir),
+        lambda: model_inputs(market_features(spark, data_dir)),
         lambda: materialize(sentiment_signals(spark, data_dir), "signals"),
         lambda: saved_model(spark, data_dir),
         lambda: import_risk_log(spark, data_dir),
@@ -101,7 +106,7 @@ def market_only_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole risk history after a run without news has merged today's verdicts into it."""
     features, model, results_dir = side_by_side(
         spark,
-        lambda: market_features(spark, data_dir),
+        lambda: model_inputs(market_features(spark, data_dir)),
         lambda: saved_model(spark, data_dir, MARKET_MODEL),
         lambda: import_risk_log(spark, data_dir),
     )
@@ -111,6 +116,37 @@ def market_only_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*DAY_KEY, "prediction", *PROBABILITIES, is_new)
 
 
+def saved_files_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day scored from nothing but per-instrument feature files and a daily-sentiment file."""
+    feature_dir, sentiment_path = scratch_folder(spark, "features"), scratch_folder(spark, "news")
+
+    def save_sentiment() -> None:
+        daily = daily_sentiment_job(spark, data_dir)
+        export_csv(daily.withColumnRenamed("news_date", "date"), sentiment_path)
+
+    model, _, _ = side_by_side(
+        spark,
+        lambda: saved_model(spark, data_dir),
+        lambda: write_feature_files(market_features_job(spark, data_dir), feature_dir),
+        save_sentiment,
+    )
+    return score_saved_files(spark, feature_dir, sentiment_path, model).select(
+        *DAY_KEY, "close_price", "risk_label", *NEWS_SIGNALS, "prediction", *PROBABILITIES
+    )
+
+
+def point_in_time_replay_job(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 12, 25),
+    last: date = date(2025, 12, 31),
+) -> DataFrame:
+    """The recorded verdicts of a week of missed runs, each from what had landed by its day."""
+    tables = (read_table(spark, data_dir, n) for n in ("daily_bars", "headlines", "news_queries"))
+    models = supplied_tone_model(spark, data_dir), saved_model(spark, data_dir)
+    return replay_runs(*tables, *models, scratch_folder(spark, "results"), first, last)
+
+
 def stream_risk_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's current verdict after all bars have arrived as a stream."""
     model = saved_model(spark, data_dir, MARKET_MODEL)

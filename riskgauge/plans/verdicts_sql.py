@@ -1,12 +1,16 @@
 """The results of :mod:`riskgauge.plans.verdicts`, stated in DuckDB SQL."""
 
+from riskgauge.columns import ALL_FEATURES, NEWS_SIGNALS
+from riskgauge.plans.features_sql import MARKET_FEATURES_JOB
 from riskgauge.plans.history_sql import LEAD_TIME_COLUMNS, RISK_HISTORY_UPSERT
 from riskgauge.plans.regimes_sql import (
     MERGE_FEATURES,
     RISK_NAMES,
     SENTIMENT_TRAINING_FRAME,
     TRAINING_FRAME,
+    frame_of,
 )
+from riskgauge.plans.sentiment_sql import DAILY_SENTIMENT_JOB, signals_of
 
 _NODES = """
 SELECT tree_id, model_name, boost_round, risk_class, generate_subscripts(nodes, 1) - 1 AS place,
@@ -156,3 +160,25 @@ SELECT *, true AS is_new FROM fresh
 UNION ALL
 SELECT * EXCLUDE (entry_id), false
 FROM ({RISK_HISTORY_UPSERT}) ANTI JOIN fresh USING (symbol, trade_date)"""
+
+SAVED_FILES_RISK_JOB = f"""
+WITH saved AS MATERIALIZED ({MARKET_FEATURES_JOB}),
+lagged AS MATERIALIZED ({frame_of("FROM saved", signals_of(DAILY_SENTIMENT_JOB))})
+SELECT symbol, trade_date, close_price, risk_label, {", ".join(NEWS_SIGNALS)},
+       prediction, p_low, p_medium, p_high
+FROM lagged JOIN ({_predictions("FROM lagged", "full")}) USING (symbol, trade_date, risk_label)
+JOIN saved USING (symbol, trade_date)"""
+
+
+def _run_as_of(day: str) -> str:
+    return f"""(
+    WITH daily_bars AS (FROM main.daily_bars WHERE fetched_at::DATE <= DATE '{day}'),
+    headlines AS (FROM main.headlines WHERE landed_at::DATE <= DATE '{day}'),
+    newest AS MATERIALIZED ({_latest(SENTIMENT_TRAINING_FRAME)})
+    SELECT DATE '{day}' AS run_date, symbol, trade_date, risk_label, {", ".join(ALL_FEATURES)},
+           prediction, p_low, p_medium, p_high
+    FROM newest JOIN ({_predictions("FROM newest", "full")}) USING (symbol, trade_date, risk_label))
+    """
+
+
+POINT_IN_TIME_REPLAY_JOB = "UNION ALL".join(_run_as_of(f"2025-12-{day}") for day in range(25, 32))

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgauge.runtime import small_table
 from riskgauge.sources import files
 
 # Spark skips files whose names begin with "." or "_", so those names get this prefix.
@@ -45,24 +45,33 @@ class BarFolder:
     def __init__(self, spark: SparkSession, raw_dir: str):
         # Files are read whole, because each has a header of its own and its lines are numbered.
         self._scan = spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
+        self._uri = files.full_uri(spark, raw_dir)
 
     def texts(self) -> DataFrame:
         """The ``symbol`` and ``csv_text`` of each file that has any bytes."""
-        symbol = _symbol(F.col("_metadata.file_name"))
+        # Spark reports names as parts of a URI, which adds a second layer of percent-encoding.
+        symbol = _symbol(percent_decode(F.col("_metadata.file_name")))
         return self._scan.select(symbol, F.col("value").alias("csv_text"))
 
-    def symbols(self) -> DataFrame:
-        """The ``symbol`` of every file in Spark's listing, also the empty ones that scans skip."""
-        names = [(path.rpartition("/")[2],) for path in self._scan.inputFiles()]
-        listing = small_table(self._scan.sparkSession, names, "name string")
-        return listing.select(_symbol(F.col("name")))
+    def empty_files(self) -> DataFrame:
+        """The ``symbol`` of each file without bytes. Scans skip those, so a task lists them."""
+        uri = self._uri
 
+        def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, folder = files.open_in_task(uri)
+            listing = system.get_file_info(fs.FileSelector(folder))
+            names = (file.base_name for file in listing if file.size == 0)
+            yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-def _symbol(name: Column) -> Column:
-    # Spark reports names as parts of a URI, which adds a second layer of percent-encoding.
-    stem = F.regexp_replace(_percent_decode(name), f"^{_VISIBLE_PREFIX}(?=[._])|[.]csv$", "")
-    return F.coalesce(_percent_decode(stem), stem).alias("symbol")
+        found = self._scan.sparkSession.range(1, numPartitions=1).mapInArrow(find, "name string")
+        return found.where(found.name.rlike(r"(?s)^[^._].*[.]csv\z")).select(_symbol(found.name))
 
 
-def _percent_decode(text: Column) -> Column:
+def percent_decode(text: Column) -> Column:
+    """A percent-encoded text as plain text; null if it is malformed. A plus stays a plus."""
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _symbol(name: Column) -> Column:
+    stem = F.regexp_replace(name, f"^{_VISIBLE_PREFIX}(?=[._])|[.]csv$", "")
+    return F.coalesce(percent_decode(stem), stem).alias("symbol")

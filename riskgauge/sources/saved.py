@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskgauge.columns import require_columns
 from riskgauge.runtime import concurrently
-from riskgauge.sources import files, formats
+from riskgauge.sources import exports, files, formats
 from riskgauge.sources.versions import is_complete, next_version, started_versions, write_version
 
 
@@ -40,12 +40,17 @@ def has_saved_table(spark: SparkSession, path: str) -> bool:
 
 
 def read_saved_table(
-    spark: SparkSession, path: str, schema: str, required: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    required: Sequence[str] | None = None,
+    keep_others: bool = False,
 ) -> DataFrame:
-    """Read a saved table, or a plain ``.csv`` or ``.parquet`` path, with declared column types.
+    """Read a saved or exported table, or a ``.csv`` or ``.parquet`` path, with declared types.
 
     Columns are matched by name. A missing table raises FileNotFoundError, and one that lacks any
-    ``required`` column (by default every declared one) raises a ValueError naming them.
+    ``required`` column (by default every declared one) raises a ValueError naming them. With
+    ``keep_others``, undeclared columns follow as they are stored, which in a CSV file is as text.
     """
     found = _find_table(spark, path)
     if found is None:
@@ -54,9 +59,12 @@ def read_saved_table(
     declared = {field.name: field for field in StructType.fromDDL(schema)}
     stored = formats.reader(spark, file_format).load(location)
     require_columns(stored, declared if required is None else required, f"the table at {path}")
-    fields = [declared.get(name, StructField(name, StringType())) for name in stored.columns]
-    typed = formats.reader(spark, file_format).schema(StructType(fields)).load(location)
-    return typed.select(*(name for name in declared if name in stored.columns))
+    if file_format != "parquet":
+        fields = StructType([declared.get(field.name, field) for field in stored.schema])
+        stored = formats.reader(spark, file_format).schema(fields).load(location)
+    typed = (stored[n].cast(field.dataType) for n, field in declared.items() if n in stored.columns)
+    others = (f"`{name}`" for name in stored.columns if keep_others and name not in declared)
+    return stored.select(*typed, *others)
 
 
 def _find_table(spark: SparkSession, path: str) -> tuple[str, str] | None:
@@ -68,4 +76,6 @@ def _find_table(spark: SparkSession, path: str) -> tuple[str, str] | None:
     suffix = str(path).rstrip("/").rpartition(".")[2]
     if suffix in formats.FORMATS and files.exists(spark, path):
         return str(path), suffix
+    if files.exists(spark, files.child(path, exports.FIRST_FILE)):
+        return str(path), "csv"
     return None

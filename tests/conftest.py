@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of 20 instruments."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -31,3 +33,11 @@ def sample_dir() -> str:
 def awkward_dir(spark, tmp_path_factory) -> str:
     """Small tables full of edge cases."""
     return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans as they become once no table is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

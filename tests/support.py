@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing tables."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -63,3 +64,14 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    """The keys of each shuffle, from the last to the first."""
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    return [re.sub(r"#\d+L?", "", keys) for keys in exchanges]
+
+
+def raw_bar_shuffles(plan: str) -> list[str]:
+    """The keys of the first shuffle after each scan of landed bars."""
+    return [shuffle_keys(above)[-1] for above in plan.split("FileScan parquet [bar_id")[:-1]]

@@ -3,20 +3,24 @@
 import json
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from riskgauge.cli import main
-from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES
+from riskgauge.columns import ALL_FEATURES, INDICATORS, MARKET_FEATURES
 from riskgauge.jobs import market, news
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.models.store import load_model
+from riskgauge.operators.frames import latest_rows
 from riskgauge.operators.sentiment import DAILY_SCHEMA
 from riskgauge.plans import features_sql, news_sql, regimes_sql, sentiment_sql, verdicts_sql
 from riskgauge.plans.bars import AS_OF
 from riskgauge.plans.features import save_market_features
 from riskgauge.plans.sentiment import sentiment_signals
 from riskgauge.sources.bar_files import write_bar_files
+from riskgauge.sources.feature_files import read_feature_files, write_feature_files
 from riskgauge.sources.landing import deliveries, land
 from riskgauge.sources.saved import read_saved_table
 from riskgauge.sources.tables import read_table
@@ -85,7 +89,7 @@ def test_a_repeated_refresh_leaves_the_features_of_all_bars(spark, awkward_dir,
     landed = read_table(spark, awkward_dir, "daily_bars")
     store = FeatureStore(spark, str(tmp_path))
     store.fill(landed.where("fetched_at < '2025-12-25'"))
-    assert store.table.read().where("symbol = 'SHRINKS'").count() == 2
+    assert store.read().where("symbol = 'SHRINKS'").count() == 2
     for _ in range(2):
         run_job("refresh-features", data=awkward_dir, features=tmp_path, since="2025-12-25")
     expected = run_sql(features_sql.MARKET_FEATURES, awkward_dir)
@@ -164,6 +168,62 @@ def test_training_reports_agree_with_the_predictions(
     assert load_model(spark, str(tmp_path / "model")).settings.rounds == 2
 
 
+def test_training_takes_a_callers_columns_and_only_complete_rows(spark, tmp_path, saved):
+    days = pd.DataFrame({"symbol": "A", "trade_date": pd.date_range("2024-01-01", periods=60)})
+    days = days.assign(rv_21=range(60), own=range(60), close_price=1.0).astype(str)
+    days.loc[10, "rv_21"], days.loc[20, "close_price"], days.loc[30, "own"] = "NaN", "", ""
+    days.to_csv(tmp_path / "days.csv", index=False)
+    folders = {"features": tmp_path / "days.csv", "model": tmp_path / "model", "output": tmp_path}
+    run_job("train", "--columns", "own", "rv_21", **folders, rounds=1)
+
+    cuts = np.quantile([n for n in range(60) if n != 10], [0.33, 0.66])
+    kept = [n for n in range(1, 60) if n not in (10, 11, 20, 31)]
+    trained = tuples(saved("predictions", "own double, risk_label int"))
+    assert trained == [(n - 1, np.digitize(n, cuts)) for n in kept]
+    assert load_model(spark, str(tmp_path / "model")).features == ("own", "rv_21")
+
+
+def test_feature_files_are_read_by_name_and_keep_their_own_labels(spark, tmp_path):
+    names = ["Volume", "Close", "Low", "High", "Open", *INDICATORS]
+    days = pd.DataFrame(dict.fromkeys(names, [1, 2, 3]), pd.date_range("2024-01-01", periods=3))
+    paths = {symbol: tmp_path / f"{symbol} 5%+é.csv" for symbol in ("^A", "B")}
+    with pytest.raises(FileNotFoundError, match="B 5%"):
+        read_feature_files(spark, paths)
+    days.to_csv(paths["^A"])
+    days.drop(columns=["Close", "atr"]).to_csv(paths["B"])
+    with pytest.raises(ValueError, match="file of B lacks columns: Close,atr$"):
+        read_feature_files(spark, paths)
+    days.assign(risk_label=2).to_csv(paths["B"], index_label="Price")
+    assert tuples(read_feature_files(spark, paths), "symbol", "close_price", "risk_label") == [
+        *(("B", n + 1, 2) for n in range(3)),
+        *(("^A", n + 1, n) for n in range(3)),
+    ]
+
+
+def test_published_tables_feed_the_daily_run_and_the_scoring_of_files(
+    spark, awkward_dir, tmp_path, saved
+):
+    run_job("export", data=awkward_dir, output=tmp_path)
+    inputs = {"signals": tmp_path / "sentiment", "data": awkward_dir, "trees": "full"}
+    run_job("daily-risk", features=tmp_path / "features", **inputs, output=tmp_path)
+    features = market.read_features(spark, str(tmp_path / "features"))
+    write_feature_files(features, str(tmp_path / "files"))
+    run_job("score-files", files=tmp_path / "files", **inputs, output=tmp_path / "scored")
+    record = "symbol string, trade_date date, risk_label int, p_high double"
+    assert_same_rows(latest_rows(saved("scored", record)), saved("verdicts", record))
+
+
+def test_replayed_runs_leave_the_last_runs_record_in_any_order(spark, awkward_dir, tmp_path):
+    for runs in (["2025-12-29", "2025-12-31"], ["2025-12-28", "2025-12-29"]):
+        run_job("replay", "--runs", *runs, data=awkward_dir, trees="full", output=tmp_path)
+    expected = f"""SELECT symbol, trade_date, p_high, run_date::TIMESTAMP AS run_at
+        FROM ({verdicts_sql.POINT_IN_TIME_REPLAY_JOB}) WHERE run_date >= '2025-12-28'
+        QUALIFY run_date = max(run_date) OVER (PARTITION BY symbol, trade_date)"""
+    records = RiskHistory(spark, str(tmp_path)).records.read()
+    recorded = records.select("symbol", "trade_date", "p_high", "run_at")
+    assert_same_rows(recorded, run_sql(expected, awkward_dir))
+
+
 def test_training_refuses_a_missing_or_incomplete_feature_table(tmp_path):
     path = tmp_path / "features.csv"
     with pytest.raises(FileNotFoundError, match="features.csv"):

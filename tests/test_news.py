@@ -6,10 +6,15 @@ import pytest
 from riskgauge.models import tone
 from riskgauge.models.network import load_network
 from riskgauge.operators import headlines, responses, search, sentiment
-from riskgauge.plans import news, news_sql
-from riskgauge.plans.sentiment import headline_tone_classifier
+from riskgauge.plans import news, news_sql, sentiment_sql
+from riskgauge.plans.sentiment import (
+    headline_scores,
+    headline_tone_classifier,
+    pretrained_headline_scores,
+)
 from riskgauge.sources.tables import read_table
 from tests.support import assert_same_rows, input_rows, run_sql, tuples
+from tests.toy_network import write_network
 
 
 def texts(spark, *lines):
@@ -31,6 +36,27 @@ def test_tones_are_found_by_label_name_or_else_by_position(spark, labels, scores
     assert found == pytest.approx(scores, abs=1e-6)
 
 
+@pytest.mark.parametrize("inline_terms", [0, 10])
+def test_scoring_keeps_every_row(spark, monkeypatch, inline_terms):
+    monkeypatch.setattr(tone, "MAX_INLINE_TERMS", inline_terms)
+    vocab = input_rows(spark, "tone_vocab", [("up", 0.0, 0.0, 1.0), ("it's", 9.0, 0.0, 0.0)])
+    rows = texts(spark, "Up, it's up", "Up, it's up", "flat", "", None)
+    scored = tone.score_headlines(rows, tone.VocabularyModel(vocab, tone.TONES))
+    expected = [(0, 0), (0, 0), (1, 0), *[(4, pytest.approx(0.680479))] * 2]
+    assert tuples(scored, "token_count", "sentiment_score") == expected
+
+
+def test_a_joined_vocabulary_gives_the_same_scores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tone, "MAX_INLINE_TERMS", 0)
+    expected = run_sql(sentiment_sql.HEADLINE_SCORES, awkward_dir)
+    assert_same_rows(headline_scores(spark, awkward_dir), expected)
+
+
+def test_an_exported_network_is_loaded_and_run(spark, awkward_dir):
+    scores = pretrained_headline_scores(spark, awkward_dir, write_network(spark, awkward_dir))
+    assert_same_rows(scores, run_sql(sentiment_sql.HEADLINE_SCORES, awkward_dir))
+
+
 def test_a_table_without_headlines_is_refused(spark):
     with pytest.raises(ValueError, match="lacks required columns: headline"):
         headlines.dedup_headlines(spark.createDataFrame([], "news_date date, title string"))
@@ -51,6 +77,7 @@ def test_signals_of_a_small_case(spark):
 def test_only_strict_json_counts_as_an_answer(spark):
     # Deliberately corrupted bodies, made up for this test.
     endings = ["NaN}", "01}", '"\\x"}', '"a\tb"}', "[1,]}", "1,}", "1}]}", "1} // done"]
+    endings += ["1},{}]}", "1}, null]} <html>", '1}, {"status": "ok"}]}', '1}], "bodies": [{}, {}']
     bodies = ['{"status": "ok", "n": ' + ending for ending in ["1}", *endings]]
     rows = [(n, 1, "oil", 1, datetime(2024, 1, 1), body) for n, body in enumerate(bodies)]
     parsed = responses.parse_responses(input_rows(spark, "news_responses", rows))

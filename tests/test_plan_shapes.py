@@ -1,19 +1,18 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from datetime import date
 
 import pytest
 
 from riskgauge.columns import BAR_VALUES
-from riskgauge.operators.bars import current_bars
+from riskgauge.jobs import market
+from riskgauge.models import tone
+from riskgauge.operators.bars import clean_bars_between, current_bars
 from riskgauge.plans import bars, features, history, news, regimes, sentiment, verdicts
-from tests.support import physical_plan, tuples
-
-
-def shuffle_keys(plan: str) -> list[str]:
-    """The keys of each shuffle, from the last to the first."""
-    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
-    return [re.sub(r"#\d+L?", "", keys) for keys in exchanges]
+from riskgauge.sources.tables import read_table
+from riskgauge.sources.upserts import SeriesTable
+from tests.support import physical_plan, raw_bar_shuffles, shuffle_keys, tuples
 
 
 @pytest.mark.parametrize(
@@ -100,3 +99,23 @@ def test_the_newest_articles_are_cut_before_the_shuffle(spark, sample_dir):
 def test_a_date_range_reaches_the_scan(spark, sample_dir):
     plan = physical_plan(bars.bars_history(spark, sample_dir))
     assert "GreaterThanOrEqual(trade_date,2016-01-01)" in plan
+
+
+def test_versions_are_reduced_before_any_join_on_the_symbol(
+    spark, sample_dir, tmp_path, monkeypatch, no_broadcasts
+):
+    landed, plans = read_table(spark, sample_dir, "daily_bars"), []
+    monkeypatch.setattr(SeriesTable, "append", lambda _, rows: plans.append(physical_plan(rows)))
+    market.stored_or_loaded_bars(str(tmp_path), str(tmp_path / "_out"), landed, bars.AS_OF)
+    plans.append(physical_plan(clean_bars_between(landed, date(2023, 1, 1), date(2024, 1, 1))))
+    assert [keys for plan in plans for keys in raw_bar_shuffles(plan)] == ["symbol, trade_date"] * 3
+
+
+def test_tokens_meet_a_large_vocabulary_without_their_headline(
+    spark, sample_dir, monkeypatch, capsys, no_broadcasts
+):
+    monkeypatch.setattr(tone, "MAX_INLINE_TERMS", 0)
+    sentiment.headline_scores(spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    carried = re.findall(r"Input .*: (.*)\nArguments: hashpartitioning\(term", plan)
+    assert len(carried) == 2 and "headline" not in "".join(carried)

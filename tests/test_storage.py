@@ -1,10 +1,12 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
+from riskgauge.sources import exports
 from riskgauge.sources.bar_files import BarFolder
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
@@ -32,7 +34,7 @@ def failing_rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], writes_per_snapshot=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], writes_per_merge=3)
 
 
 def test_an_upsert_replaces_only_its_own_keys(table, rows):
@@ -61,7 +63,7 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(table, rows, faili
 
 def test_replacing_the_end_of_a_series_removes_what_is_left_of_it(spark, tmp_path):
     schema = "symbol string, trade_date date, value int"
-    series = SeriesTable(spark, str(tmp_path), schema, writes_per_snapshot=3)
+    series = SeriesTable(spark, str(tmp_path), schema, writes_per_merge=3)
 
     def replace(symbol: str, start: date, *rows: tuple) -> list[tuple]:
         starts = spark.createDataFrame([(symbol, start)], ["symbol", "refresh_from"])
@@ -76,7 +78,7 @@ def test_replacing_the_end_of_a_series_removes_what_is_left_of_it(spark, tmp_pat
 
 
 def test_summed_columns_add_up_across_writes_and_snapshots(spark, tmp_path, rows):
-    merging = {"precedence": ["day"], "summed": ["value"], "writes_per_snapshot": 2}
+    merging = {"precedence": ["day"], "summed": ["value"], "writes_per_merge": 2}
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], **merging)
     for batch_id, day in [(0, MONDAY), (1, TUESDAY), (2, MONDAY), (1, TUESDAY), (3, MONDAY)]:
         table.upsert(rows(("A", day, 10**batch_id)), batch_id)
@@ -92,6 +94,63 @@ def test_snapshots_keep_the_rows_and_bound_what_is_read(table, rows):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
 
 
+def test_small_writes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], writes_per_merge=8)
+    day = f"date_add('{MONDAY}', int(id % 1000)) AS day"
+    columns = "string(id DIV 1000) AS symbol", day, "hash(id) AS value"
+    table.upsert(spark.range(200_000).selectExpr(*columns))
+    large = set(table.read().inputFiles())
+    table.upsert(runtime.small_table(spark, [("0", MONDAY, 0, True)], f"{SCHEMA}, removed boolean"))
+    for value in range(66):
+        table.upsert(runtime.small_table(spark, [(str(value % 5), TUESDAY, value)], SCHEMA))
+
+    stored = {path.as_uri(): pq.read_table(path) for path in tmp_path.glob("*/*.parquet")}
+    assert sum(map(len, stored.values())) < 200_200
+    assert large < set(table.read().inputFiles()) and table.read().count() == 199_999
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 8
+    assert all(rows["day"] == rows.sort_by("day")["day"] for rows in stored.values())
+    tuesday = table.lookup(runtime.small_table(spark, [(TUESDAY,)], "day date"))
+    assert "EqualTo(day,2024-01-02)" in physical_plan(tuesday)
+    assert tuples(tuesday.where("symbol IN ('0', '4')"), "value") == [(64,), (65,)]
+
+
+def test_merged_writes_still_replace_the_series_beneath_them(spark, tmp_path):
+    schema = "symbol string, trade_date date, value int"
+    series = SeriesTable(spark, str(tmp_path), schema, writes_per_merge=3)
+    day = f"date_add('{MONDAY}', int(id % 2)) AS trade_date"
+    columns = "string(id DIV 2) AS symbol", day, "int(id) AS value"
+    series.overwrite(spark.range(50_000).selectExpr(*columns))
+    changes = [("0", TUESDAY, -1), ("1", MONDAY), ("0", TUESDAY, -2), ("2", TUESDAY)]
+    for symbol, start, *new in changes:
+        starts = runtime.small_table(spark, [(symbol, start)], "symbol string, refresh_from date")
+        rows = runtime.small_table(spark, [(symbol, start, value) for value in new], schema)
+        series.replace_from(starts, rows)
+    assert tuples(series.read().where("int(symbol) < 3"), "value") == [(-2,), (0,), (4,)]
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1 and list(tmp_path.glob("*-merged-*"))
+
+
+def test_an_export_leaves_each_row_once_whatever_came_before(
+    spark, tmp_path, rows, failing_rows, monkeypatch
+):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 2)
+    folder, odd = str(tmp_path), rows(*((symbol, MONDAY, None) for symbol in ODD_SYMBOLS))
+    for table in (rows(), odd, rows(("A", TUESDAY, 1)), rows(), odd):
+        assert exports.export_csv(table, folder) == table.count()
+        assert_same_rows(read_saved_table(spark, folder, SCHEMA), table)
+        (tmp_path / exports.FIRST_FILE).write_text("symbol,day,value\nleft by a stopped run,")
+    exports.export_csv(rows(("A", TUESDAY, 1)), folder)
+    with pytest.raises(SparkRuntimeException):
+        exports.export_csv(failing_rows, folder)
+    assert tuples(spark.read.csv(folder, header=True)) == [("A", "2024-01-02", "1")]
+
+
+def test_an_export_does_not_touch_a_folder_of_other_files(tmp_path, rows):
+    (tmp_path / "notes.csv").write_text("mine")
+    with pytest.raises(ValueError, match="notes.csv"):
+        exports.export_csv(rows(), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
+
+
 def test_precedence_makes_the_order_of_writes_irrelevant(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], precedence=["day"])
     table.upsert(rows(("A", TUESDAY, 1), ("A", MONDAY, 2)))
@@ -143,7 +202,7 @@ def test_raw_files_may_be_named_plainly_or_be_empty(spark, tmp_path):
     symbols = ["M&M.X", "^IDX", "a+b 5%"]
     folder = BarFolder(spark, str(tmp_path))
     assert tuples(folder.texts()) == [(symbol, "text") for symbol in symbols]
-    assert [symbol for (symbol,) in tuples(folder.symbols())] == [*symbols, "no bytes"]
+    assert tuples(folder.empty_files()) == [("no bytes",)]
 
 
 def test_deliveries_land_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskgauge.operators.history import as_verdicts
 from riskgauge.plans import features_sql, history_sql, news_sql, sentiment_sql, verdicts_sql
 from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.plans.verdicts import saved_model
@@ -59,7 +60,7 @@ def test_features_and_verdicts(spark, awkward_dir, tmp_path, mistreat):
     verdicts = mistreat(job, "fetched_at")
     assert list_names(spark, shared_folder(spark)) == scratch_before
     assert_same_rows(verdicts, run_sql(verdicts_sql.STREAM_RISK_VERDICTS, awkward_dir))
-    features = job.features.table.read().drop("bar_no")
+    features = job.features.read().drop("bar_no")
     assert_same_rows(features, run_sql(features_sql.MARKET_FEATURES, awkward_dir))
     undated = "SELECT DISTINCT * FROM daily_bars WHERE trade_date IS NULL"
     assert_same_rows(job.undated.read(), run_sql(undated, awkward_dir))
@@ -92,6 +93,8 @@ def test_verdict_counts(spark, awkward_dir, tmp_path, mistreat):
     assert_same_rows(mistreat(job, "run_at"), expected)
     failed = """SELECT DISTINCT entry_id FROM risk_log
         WHERE coalesce(prediction, -1) NOT IN (0, 1, 2)"""
+    latest = as_verdicts(job.history.latest.read())
+    assert_same_rows(latest, run_sql(history_sql.LATEST_VERDICT, awkward_dir))
     assert_same_rows(job.history.failed.read().select("entry_id"), run_sql(failed, awkward_dir))
 
 

@@ -70,6 +70,16 @@ def test_walk_forward_validation_agrees_with_the_training_job(spark, sample_dir,
     assert accuracy(days) > 0.58
 
 
+def test_all_eight_features_are_validated_walk_forward(spark, sample_dir, frame, folds):
+    days = run(training.feature_list_training_job, spark, sample_dir, frame)
+    validated = days.dropna()
+    assert list(validated.groupby("fold").size()) == list(folds["valid_rows"])
+    assert days["cv_p_high"].isna().equals(days["fold"].isna())
+    assert set(days["feature_count"]) == {8}
+    assert accuracy(validated, "cv_prediction") > 0.55 and accuracy(days) > 0.58
+    assert validated.groupby("risk_label")["cv_p_high"].mean().is_monotonic_increasing
+
+
 def test_loss_curve(spark, sample_dir, folds):
     curve = run(training.boosting_loss_curve, spark, sample_dir).sort_values("boost_round")
     sizes = ["train_rows", "valid_rows"]
@@ -102,6 +112,8 @@ def test_the_boosted_model_keeps_up_with_stock_classifiers(spark, sample_dir, fo
     assert list(models["scored_rows"]) == [folds["valid_rows"].iloc[-1]] * 3
     assert (models["accuracy"] > 0.5).all() and (models["logloss"] < math.log(3)).all()
     assert models["accuracy"]["boosted_trees"] > models["accuracy"].max() - 0.05
+    assert models["logloss"]["boosted_trees"] < models["logloss"].min() + 0.05
+    assert models["rounds"].dropna().to_dict() == {"boosted_trees": training.CONVERGED.rounds}
 
 
 def test_attributions_of_a_fitted_model(spark, sample_dir, frame):

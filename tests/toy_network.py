@@ -1,14 +1,13 @@
-"""Input for ``pretrained_headline_scores``: a stand-in for network weights that are not at hand.
+"""A made-up network for the tests, since no pretrained weights are at hand.
 
 The table ``tone_vocab`` is compiled into the files of an exported network (an ONNX graph, a
-tokenizer and a configuration). The library then loads and runs them as it would a real one. The
-scores are therefore those of the vocabulary model, not of a pretrained financial network.
+tokenizer and a configuration), which must then give the scores of the vocabulary model.
 """
 
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from riskgauge.models.tone import LOGITS
@@ -20,14 +19,9 @@ MAX_TERMS = 100_000
 _INT64, _DOUBLE = 7, 11
 
 
-def pretrained_headline_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All distinct headlines scored through the ONNX path, with the stand-in network."""
-    return sentiment.pretrained_headline_scores(spark, sf_dir, write_network(spark, sf_dir))
-
-
-def write_network(spark: SparkSession, sf_dir: str) -> str:
+def write_network(spark: SparkSession, data_dir: str) -> str:
     """Write the model folder to shared scratch space and return its path."""
-    model = sentiment.supplied_tone_model(spark, sf_dir)
+    model = sentiment.supplied_tone_model(spark, data_dir)
     rows = collect_bounded(model.vocab.select("term", *LOGITS), MAX_TERMS, "tone_vocab")
     ids = {"[UNK]": 0, **{row.term: n for n, row in enumerate(rows, 1)}}
     tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
