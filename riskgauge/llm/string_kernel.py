@@ -1,10 +1,10 @@
 """A support vector machine on the gap-weighted subsequence kernel, with Nyström landmarks.
 
-Two words are alike if they share three characters in order, the more so the fewer others lie between
-them (Lodhi et al., 2002, "Text Classification using String Kernels"). An inserted character therefore
-weakens a match but does not break it. The machine is linear in the kernel values of a few landmark
-words (Williams and Seeger, 2001), so they fold into one weight per subsequence, and scoring a word
-costs the same however many landmarks there are.
+Two words are alike if they share three characters in order, the more so the fewer others lie
+between them (Lodhi et al., 2002, "Text Classification using String Kernels"). An inserted character
+therefore weakens a match but does not break it. The machine is linear in the kernel values of a few
+landmark words (Williams and Seeger, 2001), so they fold into one weight per subsequence, and
+scoring a word costs the same however many landmarks there are.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,8 @@ class Spellings(NamedTuple):
 
 def spell(words: pa.Array) -> tuple[Spellings, np.ndarray]:
     """The lower-case letters and digits of each word, and the number of windows that it takes."""
-    chars, offsets = code_points(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", ""))
+    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
+    chars, offsets = code_points(letters)
     symbols = np.where(chars > 127, 36 + chars % 64, chars - np.where(chars > 96, 87, 48))
     stride = MAX_LENGTH // 2
     windows = np.maximum(1, -(-np.diff(offsets) // stride) - 1)
@@ -86,7 +87,7 @@ def kernel(words: Spellings, landmarks: Spellings) -> np.ndarray:
 
 
 class Machine(NamedTuple):
-    """A word's margin is ``bias`` plus its kernel values with the landmarks, weighted, if positive."""
+    """A word's margin is ``bias`` plus any positive weighted sum of its landmark kernels."""
 
     landmarks: Spellings
     weights: np.ndarray
@@ -110,8 +111,10 @@ class Machine(NamedTuple):
         return margins
 
 
-def fit_machine(words: Spellings, signs: np.ndarray, landmarks: Spellings, cost: float) -> Machine:
-    """Fit to words of sign 1 or -1 by Newton's method on the squared hinge loss times ``cost``."""
+def fit_machine(
+    words: Spellings, signs: np.ndarray, costs: np.ndarray, landmarks: Spellings
+) -> Machine:
+    """Fit to words of sign 1 or -1 by Newton's method on the squared hinge loss times ``costs``."""
     strengths, axes = np.linalg.eigh(kernel(landmarks, landmarks))
     whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
     features = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(signs))])
@@ -119,7 +122,7 @@ def fit_machine(words: Spellings, signs: np.ndarray, landmarks: Spellings, cost:
     targets = signs + 1
     inside = np.ones(len(signs), bool)
     for _ in range(50):
-        weighted = cost * features[inside].T
+        weighted = features[inside].T * costs[inside]
         curvature = weighted @ features[inside] + np.eye(features.shape[1])
         solution = np.linalg.solve(curvature, weighted @ targets[inside])
         before, inside = inside, signs * (features @ solution - 1) < 1

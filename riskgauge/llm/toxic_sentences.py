@@ -1,7 +1,7 @@
 """From labelled texts to labelled sentences.
 
-Every sentence of a clean text is clean. In a toxic text, the toxic sentences are those with a *cue*:
-a word whose beginning sets the sample's toxic texts apart from its clean ones.
+Every sentence of a clean text is clean. In a toxic text, the toxic sentences are those with a
+*cue*: a word whose beginning sets the sample's toxic texts apart from its clean ones.
 """
 
 from typing import NamedTuple
@@ -53,7 +53,7 @@ class Sentences(NamedTuple):
 
 
 def read_sentences(texts: pa.Array) -> Sentences:
-    """Split texts at line breaks and after ``.``, ``!`` and ``?``. Spaced-out letters are one word."""
+    """Split texts at line breaks and closing punctuation. Spaced-out letters are one word."""
     data, starts, ends, offsets = split_words(texts)
     closes = np.isin(data[ends - 1], list(b".!?")) | np.isin(data[ends], list(b"\r\n"))
     closes[offsets[offsets > 0] - 1] = True
@@ -92,18 +92,25 @@ def cue_strengths(sample: Sentences, clean_texts: int) -> np.ndarray:
 
     usual = (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
     in_clean, in_toxic = uses / usual
-    # The log likelihood ratio of a stem's own share of toxic texts against that of all stems.
-    totals = np.maximum(texts.sum(axis=0), 1).astype(int)
-    strength = (texts * np.log(np.maximum(texts, 1) / (totals * usual))).sum(axis=0)
-    strength *= in_toxic > _CUE_LIFT * in_clean
-    is_cue = strength > np.log(np.bincount(totals)[totals] / _CUE_CHANCE)
+    totals = texts.sum(axis=0).astype(int)
+    is_sure = _surprise(texts, usual) > np.log(np.bincount(totals)[totals] / _CUE_CHANCE)
+    is_cue = is_sure & (in_toxic > _CUE_LIFT * in_clean)
     # Something makes each toxic text toxic, even where the sample is too small to be sure what.
-    for present in toxic_stems:
-        is_cue[present[np.lexsort((in_toxic[present], strength[present]))[-1]]] = True
+    # There it helps to count every different word that a text makes of a stem.
+    by_uses = _surprise(uses, usual) * (in_toxic > _HARMLESS_LIFT * in_clean)
+    guess = by_uses * _surprise(texts, usual)
+    for present in [present for present in toxic_stems if not is_cue[present].any()]:
+        is_cue[present[guess[present].argmax()]] = True
     harmless = (in_toxic <= _HARMLESS_LIFT * in_clean)[stems]
     excused = np.logical_or.accumulate(harmless[::-1])[::-1]
     has_letters = np.diff(sample.spellings.offsets) > 2
-    return ((strength * is_cue)[stems] * ~excused).max(axis=0) * has_letters
+    return ((guess * is_cue)[stems] * ~excused).max(axis=0) * has_letters
+
+
+def _surprise(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The log likelihood ratio of each stem's own split between the classes to the usual one."""
+    expected = np.maximum(counts.sum(axis=0), 1) * usual
+    return (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
 
 
 def _stems(spellings: Spellings) -> np.ndarray:

@@ -3,8 +3,8 @@
 A sentence is as toxic as its worst word. The machine learns from labelled sentences as a
 multiple-instance problem (Andrews et al., 2002): no word of a clean sentence may reach the margin,
 and one word of a toxic sentence, its witness, must. The kernel forgives inserted and missing
-characters; punctuation inside a word is ignored, and letters that are spaced out are read as a word.
-A logistic model then turns the margins of all of a text's sentences into a probability.
+characters; punctuation inside a word is ignored, and letters that are spaced out are read as a
+word. A logistic model then turns the margins of all of a text's sentences into a probability.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ from riskgauge.llm.string_kernel import Machine, fit_machine
 from riskgauge.llm.toxic_sentences import Sentences, cue_strengths, read_sentences
 from riskgauge.runtime import concurrently
 
+_PASSAGE_WORDS = 400
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -82,8 +84,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and the evidence for it.
 
     The evidence is ``n_toxic_sentences`` and the ``worst_word`` of a text predicted toxic. Every
-    word of every row is scored, repeated rows included. A null or empty text is scored as one without
-    any suspect word. Input columns with the names of results are replaced.
+    word of every row is scored, repeated rows included. A null or empty text is scored as one
+    without any suspect word. Input columns with the names of results are replaced.
     """
 
     def score(parts: Iterator[pa.Array]) -> Iterator[list]:
@@ -110,7 +112,7 @@ def _fit_sentences(sample: Sentences, clean_texts: int, settings: ToxicitySettin
     spellings, cues = sample.spellings, cue_strengths(sample, clean_texts)
     words, sentences = sample.with_any(cues > 0, clean_texts)
     witnesses, uses = np.unique(words[best_of_lists(cues[words], sentences)], return_counts=True)
-    witnesses = witnesses[np.argsort(-uses, kind="stable")]
+    commonest = witnesses[np.argsort(-uses, kind="stable")]
     machine = Machine(spellings.take(witnesses), np.zeros(len(witnesses)), -1.0)
 
     hardness = np.bincount(sample.words[: sample.texts[clean_texts]], minlength=spellings.size)
@@ -120,20 +122,25 @@ def _fit_sentences(sample: Sentences, clean_texts: int, settings: ToxicitySettin
         hardest = clean_words[np.argsort(-hardness[clean_words], kind="stable")]
         negatives = np.union1d(negatives, hardest[: settings.words_per_pass])
         # The landmarks are the commonest witnesses and the clean words that come nearest to them.
-        landmarks = np.append(witnesses[: settings.landmarks // 2], hardest)[: settings.landmarks]
+        landmarks = np.append(commonest[: settings.landmarks // 2], hardest)[: settings.landmarks]
         signs = np.repeat([1.0, -1.0], [len(witnesses), len(negatives)])
         examples = spellings.take(np.append(witnesses, negatives))
-        machine = fit_machine(examples, signs, spellings.take(landmarks), settings.cost)
+        costs = settings.cost * np.append(np.sqrt(uses), np.ones(len(negatives)))
+        machine = fit_machine(examples, signs, costs, spellings.take(landmarks))
         hardness = machine.margins(spellings, machine.fold())
     return machine
 
 
 def _evidence(read: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text: its worst suspicion, the sum of them all, their density, and a constant.
+    """Per text: its worst suspicion, the sum of them all, their peak density, and a constant.
 
-    A word's suspicion rises from 0 on the clean margin to 1 on the toxic one.
+    A word's suspicion rises from 0 on the clean margin to 1 on the toxic one. The density is that
+    of the worst passage, so that no amount of clean text can dilute a toxic one.
     """
     suspicion = np.clip((margins + 1) / 2, 0, 1) ** 3
     worst, total = (reduce_lists(f, suspicion, read.texts) for f in (np.maximum, np.add))
-    per_hundred = 100 * total / (np.diff(read.texts) + 1)
+    lengths, so_far = np.diff(read.texts), np.append(0, suspicion.cumsum())
+    ends = np.minimum(np.arange(len(margins)) + _PASSAGE_WORDS, np.repeat(read.texts[1:], lengths))
+    peak = reduce_lists(np.maximum, so_far[ends] - so_far[:-1], read.texts)
+    per_hundred = 100 * peak / (np.minimum(lengths, _PASSAGE_WORDS) + 1)
     return np.column_stack([worst, np.log1p(total), np.log1p(per_hundred), np.ones(len(total))])
