@@ -34,7 +34,8 @@ def connected_components(links: DataFrame, scratch_dir: str) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children."""
     roles = edges.unpivot([], ["child", "parent"], "role", "node").groupBy("node")
-    uses = roles.agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "child").alias("child"))
+    is_child = F.bool_or(F.col("role") == "child")
+    uses = roles.agg(F.count("*").alias("edges"), is_child.alias("child"))
     return uses.where(uses.child & (uses.edges > 1)).count() == 0
 
 

@@ -2,12 +2,13 @@
 
 Equal sets are reduced to one representative. A pigeonhole join on parity sketches
 (:mod:`riskgauge.llm.pigeonhole`) puts the representatives that could link into circles. A circle is
-cut into tiles of bounded size, in which the Hamming distance of bit sketches rules out most pairs and
-the rest are verified on the sets themselves.
+cut into tiles of bounded size, in which the Hamming distance of bit sketches rules out most pairs
+and the rest are verified on the sets themselves.
 
-Texts are compared with A-Z in lower case, by words between ASCII white space. A text with fewer words
-than a shingle has one shingle of them all. A null text or one without words links with nothing, not
-even with its like, and neither does a row without an id. Only ``doc_id`` and ``text`` are read.
+Texts are compared with A-Z in lower case, by words between ASCII white space. A text with fewer
+words than a shingle has one shingle of them all. A null text or one without words links with
+nothing, not even with its like, and neither does a row without an id. Only ``doc_id`` and ``text``
+are read.
 """
 
 from typing import NamedTuple
@@ -67,8 +68,8 @@ def near_duplicate_groups(
 
     The component is the smallest id that the row reaches by links, its own included. Pairs that are
     already connected are not compared. Each part of a circle is first linked within itself and with
-    a few anchors that all parts get. That unites a family of near copies of any size in linear time,
-    and only the members left outside it are then compared with all parts.
+    a few anchors that all parts get. That unites a family of near copies of any size in linear
+    time, and only the members left outside it are then compared with all parts.
     """
     with temporary_folder(documents.sparkSession, "jaccard") as scratch:
         join = _Join(documents, similarity, part_shingles, scratch)
@@ -104,8 +105,8 @@ class _Join:
         loads = sets.select("doc_id", F.greatest("n_shingles", F.lit(_MIN_LOAD)).alias("load"))
         circles = pigeonhole.candidate_circles(texts, profiles, sets, similarity, scratch)
         self.circles = self._divide(circles.join(loads, "doc_id"), "circles")
-        wanted = texts.join(broadcast_if_small(self.circles.select("doc_id")), "doc_id", "left_semi")
-        self._texts = materialize(wanted, "candidate-texts", scratch)
+        wanted = broadcast_if_small(self.circles.select("doc_id"))
+        self._texts = materialize(texts.join(wanted, "doc_id", "left_semi"), "texts", scratch)
 
     def anchored_parts(self) -> DataFrame:
         """A tile for each part of a circle, with the circle's anchors added."""
@@ -161,7 +162,8 @@ class _Join:
     def _divide(self, members: DataFrame, name: str) -> DataFrame:
         """Add the number of ``parts`` that each circle's load needs, and each member's ``part``."""
         members = materialize(members, name, self._scratch)
-        parts = members.groupBy("circle").agg(F.ceil(F.sum("load") / self._part_load).alias("parts"))
+        needed = F.ceil(F.sum("load") / self._part_load)
+        parts = members.groupBy("circle").agg(needed.alias("parts"))
         parts = broadcast_if_small(materialize(parts, f"{name}-parts", self._scratch))
         part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
         return members.join(parts, "circle").withColumn("part", part)

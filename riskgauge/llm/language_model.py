@@ -2,10 +2,10 @@
 
 Both read a text as its words between ASCII white space, with A-Z in lower case, and then one end.
 
-Training has two phases. All weights are first fitted by gradient steps on a bounded sample. Then one
-pass over *every* training text counts its words and sums, over all its subwords, what a Newton step on
-the output layer needs. Those sums simply add up, so the pass needs no coordination between tasks and
-a retried task changes nothing.
+Training has two phases. All weights are first fitted by gradient steps on a bounded sample. Then
+one pass over *every* training text counts its words and sums, over all its subwords, what a Newton
+step on the output layer needs. Those sums simply add up, so the pass needs no coordination between
+tasks and a retried task changes nothing.
 """
 
 from collections import defaultdict
@@ -37,14 +37,16 @@ from riskgauge.runtime import materialize, side_by_side, temporary_table
 
 _SLICE_SIZE = 2 * SLICE_SIZE
 _WORDS_BEFORE_FLUSH = 2**20
+_OBSERVED = "key bigint, count bigint, sums array<float>"
+_SCORED = "n_words bigint, log_counts double, rare array<bigint>, score double, n_subwords bigint"
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """How the model is fitted.
 
-    ``warm_up_rows`` and ``warm_up_bytes`` bound the sample of the first phase. The counts of at most
-    ``frequent_words`` words travel with the scoring tasks, and those of all others are joined.
+    ``warm_up_rows`` and ``warm_up_bytes`` bound the sample of the first phase. The counts of at
+    most ``frequent_words`` words travel with the scoring tasks, and those of all others are joined.
     """
 
     shape: Shape = Shape()
@@ -92,8 +94,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, with its ``doc_id`` and both models' log10 probability of its text.
 
     ``score`` is the attention model's, over ``n_subwords`` subwords with the end. ``base_score`` is
-    that of add-one counts, over ``n_tokens`` words with the end, of which ``n_known`` occur among the
-    ``train_tokens``. A null text counts as empty and has just its end. No other input column is
+    that of add-one counts, over ``n_tokens`` words with the end, of which ``n_known`` occur among
+    the ``train_tokens``. A null text counts as empty and has just its end. No other input column is
     read or returned.
     """
     vocabulary, attention, frequent = model.vocabulary, model.attention, model.frequent
@@ -115,15 +117,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 np.diff(offsets) + 1,
             ]
 
-    schema = "n_words bigint, log_counts double, rare array<bigint>, score double, n_subwords bigint"
-    scored = with_computed(documents.select("doc_id", "text"), "text", score, schema, _SLICE_SIZE)
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "lm")
+    scored = with_computed(documents.select("doc_id", "text"), "text", score, _SCORED, _SLICE_SIZE)
+    # The numbers are written down with their rows, so a recomputed task cannot change them.
+    numbered = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(numbered, "scored-texts")
     # The frequent words, which would be hot keys, never reach this join.
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
         .join(model.word_counts, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        .toDF("row", "rare_known", "rare_logs")
     )
     has_ends = int(model.texts > 0)
     train_tokens, n_tokens = model.words + model.texts, scored.n_words + 1
@@ -163,7 +167,7 @@ def _observe(documents: DataFrame, vocabulary: list[bytes], attention: Attention
         nodes, sums = reader.decision_sums()
         yield from rows(nodes, sums=matrix_rows(sums.reshape(-1, np.prod(sums.shape[1:]))))
 
-    return documents.select("text").mapInArrow(observe, "key bigint, count bigint, sums array<float>")
+    return documents.select("text").mapInArrow(observe, _OBSERVED)
 
 
 class _Tally:

@@ -1,9 +1,9 @@
 """Finding license names and notices by diagonal voting, with Spark's built-in functions only.
 
 Every run of k words of a text is hashed and joined to the places where it stands in a template. A
-hit votes for its diagonal: its position in the text minus that in the template. A verbatim copy puts
-all its votes on one diagonal, and each added or missing word moves the rest to the next one, so
-neighbouring diagonals are merged. Spans with enough votes are verified by word edit distance.
+hit votes for its diagonal: its position in the text minus that in the template. A verbatim copy
+puts all its votes on one diagonal, and each added or missing word moves the rest to the next one,
+so neighbouring diagonals are merged. Spans with enough votes are verified by word edit distance.
 """
 
 import re

@@ -25,7 +25,8 @@ class Forest(NamedTuple):
     """The nodes of all trees in flat arrays.
 
     A row goes from a node to ``left``, or to the node after that if its ``feature`` exceeds the
-    ``threshold``. A leaf leads to itself, so all rows can take ``depth`` steps in all trees at once.
+    ``threshold``. A leaf leads to itself, so all rows can take ``depth`` steps in all trees at
+    once.
     """
 
     prior: float

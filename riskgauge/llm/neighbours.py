@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product, with a small-world graph per shard.
 
 Vectors are dealt into shards of bounded size by a hash of their id, so even a huge group of equal
-ones is spread evenly. The index is a plain table with one row per graph node. Blocks of queries visit
-every shard, and the shards' answers are merged.
+ones is spread evenly. The index is a plain table with one row per graph node. Blocks of queries
+visit every shard, and the shards' answers are merged.
 
 A vector takes no part if it is null, empty or zero, holds a null or a number that is not finite, or
-has no id. Vectors of different lengths never meet. A repeated id counts once, with its greatest vector.
+has no id. Vectors of different lengths never meet. A repeated id counts once, with its greatest
+vector.
 """
 
 import math
@@ -30,7 +31,7 @@ INDEX_SCHEMA = (
     "dims int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
     " neighbours array<int>"
 )
-_ANSWER_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
@@ -81,7 +82,7 @@ def search_index(
     """
 
     def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        answers = [pa.schema(zip(["query_id", "vec_id", "score"], "i8 i8 f8".split())).empty_table()]
+        answers = [_ANSWERS.empty_table()]
         if len(nodes) and len(block):
             nodes, dims = nodes.sort_by("node"), nodes["dims"][0].as_py()
             layers = _unflatten(nodes["neighbours"], settings.degree)
@@ -92,14 +93,14 @@ def search_index(
         return pa.concat_tables(answers)
 
     queries, blocks = _deal(queries, block_queries, "block")
-    last_shards = index.groupBy("dims").agg(F.max("shard") + 1)
-    shards = _by_length(dict(collect_bounded(last_shards, MAX_VECTOR_LENGTHS, "the vector lengths")))
+    counts = index.groupBy("dims").agg(F.max("shard") + 1)
+    shards = _by_length(dict(collect_bounded(counts, MAX_VECTOR_LENGTHS, "the vector lengths")))
     meeting = ("dims", "shard", "block")
     answers = (
         _copied(index, blocks, "block")
         .groupBy(*meeting)
         .cogroup(_copied(queries, shards, "shard").groupBy(*meeting))
-        .applyInArrow(answer, _ANSWER_SCHEMA)
+        .applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = answers.withColumn("rank", F.row_number().over(nearest_first))
@@ -120,7 +121,8 @@ def nearest_neighbours(
 
 def _nearest(graph: Graph, members: pa.Array, part: pa.RecordBatch, k: int, beam: int) -> pa.Table:
     """A shard's ``k`` best answers to each query of ``part``."""
-    queries, query_ids = matrix_of(part["vector"], graph.vectors.shape[1]), part["vec_id"].to_numpy()
+    queries = matrix_of(part["vector"], graph.vectors.shape[1])
+    query_ids = part["vec_id"].to_numpy()
     nodes, scores = graph.search(queries, max(beam, k + 1))
     rows, places = np.nonzero((nodes >= 0) & (scores >= scores[:, k, None]))
     nodes = nodes[rows, places]
@@ -173,4 +175,4 @@ def _flatten(layers: list[np.ndarray]) -> pa.Array:
 def _unflatten(neighbours: pa.ChunkedArray, degree: int) -> list[np.ndarray]:
     flat, sizes = (f(neighbours).to_numpy() for f in (pc.list_flatten, pc.list_value_length))
     starts, borders = offsets_of(sizes)[:-1], [0, *range(2 * degree, sizes[0] + 1, degree)]
-    return [flat[starts[sizes >= high, None] + np.arange(low, high)] for low, high in pairwise(borders)]
+    return [flat[starts[sizes >= b, None] + np.arange(a, b)] for a, b in pairwise(borders)]

@@ -1,9 +1,10 @@
 """Parity sketches of shingle sets, whose Hamming distance never exceeds the sets' difference.
 
-A sketch is a row of cells, and each shingle is XORed into the one cell that its hash selects. Shared
-shingles cancel between two sketches and every other one changes a single cell, so the sketches differ
-in at most as many cells as the sets differ in shingles. Cells come in two sizes: 64-bit *blocks*,
-which are distinctive enough to be join keys, and single *bits*, which are quick to compare.
+A sketch is a row of cells, and each shingle is XORed into the one cell that its hash selects.
+Shared shingles cancel between two sketches and every other one changes a single cell, so the
+sketches differ in at most as many cells as the sets differ in shingles. Cells come in two sizes:
+64-bit *blocks*, which are distinctive enough to be join keys, and single *bits*, which are quick to
+compare.
 """
 
 import math

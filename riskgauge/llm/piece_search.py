@@ -1,13 +1,14 @@
 """Cutting many words into pieces with one Viterbi pass over the trie that they form.
 
 In sorted order, words are a depth-first walk of their trie. A stack holds the forward result of
-every prefix of the current word, so the next word pays only for the characters after the prefix that
-it shares.
-
-A unigram model picks the pieces with the greatest total score. A BPE model's scores are merge ranks,
-whose sum means nothing. But pieces are a BPE encoding exactly if every two neighbours would also come
-out of encoding just those two (Berglund and van der Merwe, 2023, "Formalizing BPE Tokenization"), so
-the same pass finds it when transitions between other neighbours score minus infinity.
+every prefix of the current word, so the next word pays only for the characters after the prefix
+that it shares.
+
+A unigram model picks the pieces with the greatest total score. A BPE model's scores are merge
+ranks, whose sum means nothing. But pieces are a BPE encoding exactly if every two neighbours would
+also come out of encoding just those two (Berglund and van der Merwe, 2023, "Formalizing BPE
+Tokenization"), so the same pass finds it when transitions between other neighbours score minus
+infinity.
 """
 
 import math
@@ -45,7 +46,7 @@ class PieceSearch:
         self._may_follow = _Memo(lambda right: _Memo(lambda left: self._stay_apart(left, right)))
 
     def segment(self, words: Sequence[str], shared: Sequence[int]) -> Iterator[list[str]]:
-        """The pieces of each word, whose first ``shared`` characters are those of the one before."""
+        """The pieces of each word, which has ``shared`` characters in common with the last."""
         steps, extend = self._steps, self._extend
         tails, paths = [""], [(0.0, "", None)]
         for word, depth in zip(words, shared):
@@ -96,7 +97,7 @@ class PieceSearch:
         raise AssertionError("every text has exactly one BPE encoding")
 
     def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        """For each stage of encoding a piece alone: the next merge's score and the outer symbols."""
+        """At each stage of encoding a piece: the next merge's score and the outer symbols."""
         symbols, history = list(piece), []
         while True:
             scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]

@@ -1,9 +1,10 @@
 """The candidate search of the Jaccard join: which documents could possibly link?
 
-If two sets differ in at most d shingles, then of any d + 1 blocks of one's parity sketch at least one
-recurs in the other's. With all blocks in one order, rarest first, two linked sets even share one of
-their d + 1 *first* blocks. Most documents have that many blocks that nobody else has, and drop out
-there; common lines and passages come last and bring together only texts that hold little else.
+If two sets differ in at most d shingles, then of any d + 1 blocks of one's parity sketch at least
+one recurs in the other's. With all blocks in one order, rarest first, two linked sets even share
+one of their d + 1 *first* blocks. Most documents have that many blocks that nobody else has, and
+drop out there; common lines and passages come last and bring together only texts that hold little
+else.
 """
 
 import math
@@ -37,15 +38,16 @@ _PROFILE_SCHEMA = (
 def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row, its set's ``n_shingles`` and 128-bit ``fingerprint`` and what the search needs.
 
-    ``sketches`` says for each band how many blocks the set has to ``spare`` beyond the d + 1 needed.
-    The first row of each slice lists the blocks that are ``crowded`` in that slice.
+    ``sketches`` says for each band how many blocks the set has to ``spare`` beyond the d + 1
+    needed. The first row of each slice lists the blocks that are ``crowded`` in that slice.
     """
 
     def describe(batches: Batches) -> Batches:
         for batch in sliced(batches):
             shingles, offsets = shingle_sets(batch["text"], similarity.width)
             sizes = np.diff(offsets)
-            sums = (reduce_lists(np.add, h, offsets).view(np.int64) for h in (shingles, mix(shingles)))
+            hashes = shingles.view(np.int64), mix(shingles).view(np.int64)
+            sums = [reduce_lists(np.add, values, offsets) for values in hashes]
             sets, bands, blocks, keys = block_sketches(shingles, offsets, similarity)
             spare = np.diff(blocks) - similarity.max_difference(sizes[sets]) - 1
             sketches = pa.StructArray.from_arrays([bands, spare], ["band", "spare"])
@@ -57,7 +59,7 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": sizes,
-                    "fingerprint": pa.StructArray.from_arrays(list(sums), ["first", "second"]),
+                    "fingerprint": pa.StructArray.from_arrays(sums, ["first", "second"]),
                     "sketches": lists(sketches.take(np.argsort(sets, kind="stable")), per_set),
                     "crowded": lists(crowded, np.append(0, np.full(len(sizes), len(crowded)))),
                 }

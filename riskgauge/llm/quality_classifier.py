@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.llm.arrays import owners, sigmoid
+from riskgauge.llm.arrays import owners
 from riskgauge.llm.batches import matrix_of, matrix_rows, with_computed
 from riskgauge.llm.bounded import broadcast_if_small, labelled_sample
 from riskgauge.llm.logistic import fit_logistic

@@ -42,8 +42,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a fifth of the documents are ``held_out``."""
     documents, labels = labelled_corpus(spark, data_dir)
     held_out = _in_fold(0, 5)
-    machine = toxicity.fit_toxicity(documents, labels.where(~held_out))
-    scored = toxicity.score_toxicity(documents.select("doc_id", held_out, "text"), machine)
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    scored = toxicity.score_toxicity(documents.select("doc_id", held_out, "text"), model)
     return scored.drop("text")
 
 
@@ -59,7 +59,7 @@ def piece_encodings(
 def language_model_scores(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every document's log10 probability. A seventh of the documents is ``held_out`` of training."""
+    """Every document's log10 probability. A seventh of them is ``held_out`` of training."""
     documents = read_corpus_table(spark, data_dir, "documents")
     vocabulary = subwords.load_ranks(_tokenizer_file(tokenizer_dir, BYTE_RANKS))
     held_out = _in_fold(2, 7)
@@ -133,7 +133,8 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify(documents: DataFrame, classifier: quality_classifier.TextClassifier) -> DataFrame:
     """Classify documents with their source as the host and their language as the path."""
-    return quality_classifier.classify_quality(documents, classifier, F.col("source"), F.col("lang"))
+    host, path = F.col("source"), F.col("lang")
+    return quality_classifier.classify_quality(documents, classifier, host, path)
 
 
 def pack(documents: DataFrame) -> DataFrame:

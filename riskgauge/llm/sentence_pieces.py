@@ -65,6 +65,7 @@ def load_model(path: str | Path) -> PieceModel:
         surfaces.append(surface)
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models are supported")
+    rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
         ids=ids,
         scores=scores,
@@ -73,7 +74,7 @@ def load_model(path: str | Path) -> PieceModel:
         unknown_id=unknown_id,
         by_merges=trainer.model_type == TrainerSpec.BPE,
         marks_first_word=rules.add_dummy_prefix,
-        normalizer=content if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None,
+        normalizer=content if rewrites else None,
     )
 
 

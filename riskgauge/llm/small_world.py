@@ -1,8 +1,8 @@
 """A hierarchical navigable small-world graph for the greatest inner product.
 
-This follows Malkov and Yashunin (2018), with many searches or insertions advancing together as array
-operations. Nodes are numbered from the highest level down, so a layer is a flat array with a fixed
-number of neighbour slots for each of the first nodes. An empty slot holds -1.
+This follows Malkov and Yashunin (2018), with many searches or insertions advancing together as
+array operations. Nodes are numbered from the highest level down, so a layer is a flat array with a
+fixed number of neighbour slots for each of the first nodes. An empty slot holds -1.
 """
 
 from dataclasses import dataclass

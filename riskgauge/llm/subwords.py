@@ -17,7 +17,7 @@ _RUNS = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 
 
 def load_ranks(path: str | Path) -> list[bytes]:
-    """The bytes of each id, from a ``.tiktoken`` file with one base64 token and its rank per line."""
+    """The bytes of each id, from a ``.tiktoken`` file of base64 tokens and their ranks."""
     lines = sorted(map(bytes.split, Path(path).read_bytes().splitlines()), key=lambda x: int(x[1]))
     return [base64.b64decode(token) for token, _ in lines]
 

@@ -43,7 +43,8 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 def junk(chance: random.Random, words: int) -> str:
     """Deliberately corrupted prose of one of three kinds."""
     parts = prose(chance, words).split()
-    return chance.choice(["### ".join(parts), "!! ".join(parts).upper(), " ".join(parts[:1] * words)])
+    kinds = "### ".join(parts), "!! ".join(parts).upper(), " ".join(parts[:1] * words)
+    return chance.choice(kinds)
 
 
 ODD_TEXTS = [

@@ -10,7 +10,15 @@ from riskgauge.llm.components import connected_components
 from riskgauge.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from riskgauge.llm.parity_sketch import Similarity, bit_sketches, block_sketches, hamming
 from riskgauge.llm.words import shingle_sets
-from tests.llm.corpus import documents, edited, lower, odd_documents, prose, run_corpus_sql, words_of
+from tests.llm.corpus import (
+    documents,
+    edited,
+    lower,
+    odd_documents,
+    prose,
+    run_corpus_sql,
+    words_of,
+)
 from tests.support import assert_same_rows, tuples
 
 

@@ -76,7 +76,7 @@ def test_notices_are_found_across_neighbouring_diagonals(spark, change):
 
 def test_votes_alone_do_not_make_a_match(spark):
     words = [f"w{n}" for n in range(40)]
-    texts = [" ".join(kept) for kept in (words[:32], words[:31], words[20:] + words[:20], words[8:])]
+    texts = list(map(" ".join, (words[:32], words[:31], words[20:] + words[:20], words[8:])))
     spans = licenses.license_spans(documents(spark, texts), [Template("own", " ".join(words))])
     assert tuples(spans, "doc_id", "start_word", "end_word") == [(0, 0, 32), (3, 0, 32)]
 

@@ -56,9 +56,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     others = [(None, [5.0, 5.0]), (7, [2.0, 1.0]), (30, [1.0, 1.0, 1.0]), *enumerate(unusable, 20)]
     rows = spark.createDataFrame([*usable.items(), *others], EMBEDDINGS)
     rows = rows.selectExpr("*", "'a' AS vector", "'b' AS shard", "'c' AS score", "'d' AS dims")
-    assert tuples(nearest_neighbours(rows, rows, 20)) == list(brute_force(usable, sorted(usable), 20))
-    assert tuples(nearest_neighbours(rows, rows, 1, shard_rows=2)) == list(
-        brute_force(usable, sorted(usable), 1)
-    )
+    for k, shard_rows in [(20, 100), (1, 2)]:
+        found = nearest_neighbours(rows, rows, k, shard_rows=shard_rows)
+        assert tuples(found) == list(brute_force(usable, sorted(usable), k))
     assert nearest_neighbours(rows.limit(0), rows, 3).count() == 0
     assert nearest_neighbours(rows, rows.limit(0), 3).count() == 0

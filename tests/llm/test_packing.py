@@ -14,7 +14,7 @@ BITS = st.sampled_from([0, 1, 2, 4, 1 << 80])
 
 
 def assert_valid(rows, lengths, limits=PackingSettings()):
-    """Require a packing of exactly these lengths, and return the share of its bins that is filled."""
+    """Require a packing of exactly these lengths, and return how full its bins are."""
     bins, pieces = defaultdict(list), defaultdict(list)
     for row in rows:
         bins[row.bin_id].append(row)

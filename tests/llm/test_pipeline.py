@@ -31,8 +31,9 @@ def stage_results(spark, docs, folder):
 
 def test_every_stage_takes_effect(spark, sample_dir, clean):
     copies = [clean[0], edited(random.Random(20), clean[1], 2)]
-    # The last two are made up to be rejected.
-    texts = [f"{text}\n{FOOTER}" for text in clean + copies] + ["short", clean[2].replace(" ", "$$$ ")]
+    # These two are made up to be rejected.
+    bad = ["short", clean[2].replace(" ", "$$$ ")]
+    texts = [f"{text}\n{FOOTER}" for text in clean + copies] + bad
     docs = documents(spark, texts + texts[5:6] * 2, ids=[*range(34), 5, None])
     docs = docs.selectExpr("*", "0 AS kept", "0 AS count", "0 AS component_id")
     ruled, classified, stripped, unique, packed = stage_results(spark, docs, sample_dir)
@@ -49,7 +50,8 @@ def test_every_stage_takes_effect(spark, sample_dir, clean):
 def test_the_classifier_stage_rejects_junk_by_itself(spark, sample_dir, clean):
     # Deliberately corrupted copies of good documents.
     corrupted = [clean[0].replace(" ", "### "), clean[1].upper().replace(" ", "!! ")]
-    kept = corpus_pipeline.drop_by_classifier(spark, documents(spark, clean + corrupted), sample_dir)
+    docs = documents(spark, clean + corrupted)
+    kept = corpus_pipeline.drop_by_classifier(spark, docs, sample_dir)
     assert tuples(kept, "doc_id") == [(n,) for n in range(30)]
 
 

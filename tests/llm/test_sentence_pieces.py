@@ -29,7 +29,8 @@ def assert_as_the_library(spark, rows, model_file):
     for row in encoded:
         assert row.token_ids == library.encode(row.text or ""), row.text
         assert row.decoded == library.decode(row.token_ids), row.text
-        assert (row.n_tokens, row.round_trip) == (len(row.token_ids), row.decoded == (row.text or ""))
+        assert row.n_tokens == len(row.token_ids)
+        assert row.round_trip == (row.decoded == (row.text or ""))
 
 
 def handmade_model(path, model_type, byte_fallback, squeeze):

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, tuples
 
 # Mild insults and disguises of them, in sentences that are made up for the tests.
 INSULTS = ["idiot", "stupid", "worthless", "scoundrel"]
-DISGUISED = ["IDIOT!", "id.i.ot", "i d i o t", "idiiot", "stuupid", "stupxid", "worthlss", "scou_ndrel"]
+DISGUISED = "IDIOT!,id.i.ot,i d i o t,idiiot,stuupid,stupxid,worthlss,scou_ndrel".split(",")
 
 
 def insulting(chance, insult, words=8):
@@ -50,8 +50,10 @@ def test_the_kernel_and_its_folded_form_follow_the_definition():
 
 def test_disguised_insults_are_caught_and_clean_sentences_are_left_alone(spark, model):
     chance = random.Random(18)
-    texts = [insulting(chance, word) for word in DISGUISED] + [prose(chance, 12) for _ in range(200)]
-    rows = tuples(score_toxicity(documents(spark, texts), model), "doc_id", "predicted", "worst_word")
+    texts = [insulting(chance, word) for word in DISGUISED]
+    texts += [prose(chance, 12) for _ in range(200)]
+    scored = score_toxicity(documents(spark, texts), model)
+    rows = tuples(scored, "doc_id", "predicted", "worst_word")
     assert [row[1:] for row in rows] == [(1, word) for word in DISGUISED] + [(0, None)] * 200
 
 
