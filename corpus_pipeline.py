@@ -1,18 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder, whose labelled documents the two quality models learn from. All but the last return the
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder, whose labelled documents the two quality models learn from. All but the last return the
 columns of ``documents``; other columns and rows without a ``doc_id`` are left out. Null and empty
 texts fail the first stage, and an empty table passes through every stage as an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.llm import jaccard_join, line_dedup, quality_classifier, quality_rules, queries
 from riskgauge.llm.bounded import broadcast_if_small
 from riskgauge.llm.words import WORD
-from riskgauge.runtime import materialize
+from riskgauge.operators.rows import greatest_per_key
+from riskgauge.runtime import materialize, temporary_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -51,8 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = _stored_ids(groups.where(stays & is_repeated))
     if repeated.isEmpty():
         return kept
-    once = docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.max(F.struct(*COLUMNS)).alias("row"))
-    return kept.union(once.select("row.*"))
+    return kept.union(greatest_per_key(docs.join(repeated, "doc_id"), ["doc_id"], ["text"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``, writing each result to shared storage."""
+    """Apply all stages to a folder's ``documents``.
+
+    Each result is written to shared storage, and removed once the next stage has written its own.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as stored:
+        for name, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
