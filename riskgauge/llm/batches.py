@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,11 @@ Batches = Iterator[pa.RecordBatch]
 Computation = Callable[[Iterator[pa.Array]], Iterable[Sequence]]
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text in which bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive row ranges of about ``size`` bytes or list elements. No value is ever cut."""
     is_list = isinstance(values, (pa.ListArray, pa.LargeListArray))
@@ -49,8 +54,10 @@ def with_computed(
         for arrays in compute(batch[part] for batch in batches for part in slices(batch, size)):
             yield pa.StructArray.from_arrays(list(arrays), names)
 
+    is_text = rows.select(column).dtypes[0][1] == "string"
+    results = computed(F.make_valid_utf8(column) if is_text else column)
     # Through a generator, a later filter on the new columns cannot make Spark compute them twice.
-    return rows.drop(*names).select("*", F.inline(F.array(computed(column))))
+    return rows.drop(*names).select("*", F.inline(F.array(results)))
 
 
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

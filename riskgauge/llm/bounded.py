@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.llm.arrays import find
+from riskgauge.llm.batches import valid_text
 from riskgauge.runtime import small_table, temporary_table
 
 # This many rows of a few numbers take about 50 MB in an executor.
@@ -28,8 +29,11 @@ def sample_texts(documents: DataFrame, eligible: DataFrame, max_rows: int) -> Da
     The choice follows a hash of the id, so it depends on neither row order nor partitioning. An id
     comes once, with the greatest value of each column; null ids are never chosen.
     """
-    chosen = eligible.dropna(subset="doc_id").orderBy(F.xxhash64("doc_id"), *eligible.columns)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(max_rows)), "doc_id")
+    eligible, lot = eligible.dropna(subset="doc_id"), F.xxhash64("doc_id")
+    # Only about twice as many rows as are needed go on to be ranked in one task.
+    near_top = (lot / 2.0**64 + 0.5) * eligible.count() <= 2 * max_rows + 100
+    chosen = eligible.where(near_top).orderBy(lot, *eligible.columns).limit(max_rows)
+    rows = documents.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
     return rows.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
 
 

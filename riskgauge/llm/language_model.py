@@ -28,6 +28,7 @@ from riskgauge.llm.batches import (
     matrix_of,
     matrix_rows,
     sliced,
+    valid_text,
     with_computed,
 )
 from riskgauge.llm.bounded import Counts, collect_texts, most_frequent, sample_texts
@@ -167,7 +168,7 @@ def _observe(documents: DataFrame, vocabulary: list[bytes], attention: Attention
         nodes, sums = reader.decision_sums()
         yield from rows(nodes, sums=matrix_rows(sums.reshape(-1, np.prod(sums.shape[1:]))))
 
-    return documents.select("text").mapInArrow(observe, _OBSERVED)
+    return documents.select(valid_text()).mapInArrow(observe, _OBSERVED)
 
 
 class _Tally:

@@ -60,3 +60,12 @@ def test_the_most_frequent_keys_never_exceed_their_bound(spark):
     assert bounded.most_frequent(counts, 11).keys.tolist() == [16, 17, 18, 19]
     assert bounded.most_frequent(counts, 3).keys.tolist() == []
     assert bounded.most_frequent(counts, 19).of(np.array([0, 7, 25])).tolist() == [0, 7, 0]
+
+
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # A deliberately corrupted text.
+    rows = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062') AS text")
+    echoed = batches.with_computed(rows, "text", lambda parts: ([t] for t in parts), "seen string")
+    assert echoed.select("seen").first().seen == "a\ufffd b"
+    sample = bounded.sample_texts(rows, rows.select("doc_id"), 1)
+    assert bounded.collect_texts(sample, 100).to_pylist() == ["a\ufffd b"]
