@@ -73,7 +73,7 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
         .groupBy("site", "line")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
-        .join(totals, "site")
+        .join(broadcast_if_small(materialize(totals, "site-pages")), "site")
         .where(F.col("line_pages") / F.col("site_pages") > max_ratio)
         .select("site", "line")
     )
