@@ -6,6 +6,8 @@ columns of ``documents``; other columns and rows without a ``doc_id`` are left o
 texts fail the first stage, and an empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from riskgauge.llm.bounded import broadcast_if_small
 from riskgauge.llm.words import WORD
 from riskgauge.operators.rows import greatest_per_key
 from riskgauge.runtime import materialize, temporary_table
+from riskgauge.session import session_builder
+from riskgauge.sources import files
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -85,6 +89,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for each stage's Parquet table")
+    args = parser.parse_args(argv)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    docs = queries.read_corpus_table(spark, args.data, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, args.data).write.parquet(path := files.child(args.output, name))
+        docs = spark.read.parquet(path)
+        print(f"{name}: {docs.count()} rows")
+
+
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(*COLUMNS).where(F.isnotnull("doc_id"))
 
@@ -95,3 +113,7 @@ def _stored_ids(rows: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, leaving: DataFrame) -> DataFrame:
     return docs.join(_stored_ids(leaving), "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    main()
