@@ -115,8 +115,9 @@ def fit_machine(
     words: Spellings, signs: np.ndarray, costs: np.ndarray, landmarks: Spellings
 ) -> Machine:
     """Fit to words of sign 1 or -1 by Newton's method on the squared hinge loss times ``costs``."""
-    strengths, axes = np.linalg.eigh(kernel(landmarks, landmarks))
-    whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
+    # The small ridge keeps landmarks that are nearly alike from making the matrix singular.
+    among = kernel(landmarks, landmarks) + 1e-4 * np.eye(landmarks.size)
+    whitening = np.linalg.inv(np.linalg.cholesky(among)).T
     features = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(signs))])
     # The bias is drawn toward -1, so that a word unlike any other lies on the negative margin.
     targets = signs + 1

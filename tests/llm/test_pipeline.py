@@ -70,3 +70,10 @@ def test_the_whole_run_keeps_good_documents_and_drops_bad_ones(spark, sample_dir
     assert not any(row.doc_id in packed for row in rows if not row.quality)
     good = [row.doc_id in packed for row in rows if row.quality]
     assert sum(good) >= 0.97 * len(good)
+
+
+def test_the_command_line_keeps_the_texts_that_the_packing_refers_to(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--data", sample_dir, "--output", str(tmp_path)])
+    *_, texts, pieces = (spark.read.parquet(f"{tmp_path}/{n}") for n, _ in corpus_pipeline.STAGES)
+    lengths = [(n, len(words_of(text)) + 1) for n, text in tuples(texts, "doc_id", "text")]
+    assert tuples(pieces.groupBy("doc_id").sum("n_tokens")) == lengths
