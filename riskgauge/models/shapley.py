@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskgauge.columns import DAY_KEY, HIGH, doubles
 from riskgauge.functions.scalars import arg_max, choose, one_row_each, record
 from riskgauge.models.trees import Columns, Node, RiskModel, columns_of
+from riskgauge.runtime import materialize
 
 SAMPLE_ROWS = 40_000
 BAND_WIDTH = 0.02
@@ -123,16 +124,26 @@ def attribution_summary(
 
 
 def estimate_importance(
-    frame: DataFrame, model: RiskModel, features: Sequence[str], sample_rows: int = SAMPLE_ROWS
+    frame: DataFrame,
+    model: RiskModel,
+    features: Sequence[str],
+    sample_rows: int = SAMPLE_ROWS,
+    expected_rows: int | None = None,
 ) -> DataFrame:
-    """:func:`feature_importance` estimated from about ``sample_rows`` rows of a stored frame.
+    """:func:`feature_importance` estimated from about ``sample_rows`` rows of a frame.
 
     Rows are drawn by a hash of symbol and date, so the sample is the same on every run. Its error
-    depends on its own size and not on the frame's.
+    depends on its own size and not on the frame's. With ``expected_rows``, a rough size of the
+    frame, one pass both draws the sample and counts all rows, unless that size was far too high.
     """
-    rows = frame.count()
-    lot = F.abs(F.xxhash64(*DAY_KEY) / 2.0**63)
-    explained = explain(frame.where(lot * rows <= sample_rows), model, features)
+    expected_rows = frame.count() if expected_rows is None else expected_rows
+    is_drawn = F.abs(F.xxhash64(*DAY_KEY) / 2.0**63) * expected_rows <= sample_rows
+    drawn = [F.when(is_drawn, frame[name]).alias(name) for name in (*DAY_KEY, *features)]
+    tally = materialize(frame.groupBy(*drawn).count(), "sample")
+    rows = tally.agg(F.sum("count")).first()[0] or 0
+    if expected_rows > max(sample_rows, 1.5 * rows):
+        return estimate_importance(frame, model, features, sample_rows, rows)
+    explained = explain(tally.dropna(subset="trade_date"), model, features)
     importance = feature_importance(explained, features).drop("mean_shapley")
     return importance.withColumn("row_count", F.lit(rows).cast("bigint"))
 

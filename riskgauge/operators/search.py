@@ -82,10 +82,14 @@ def _match_inline(texts: DataFrame, queries: list[Row]) -> DataFrame:
 
 
 def _match_by_anchor(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Join each phrase's first characters to every place in a text, then test the whole phrase."""
+    """Join each phrase's first characters to every place in a text, then test the whole phrase.
+
+    Only an article's id travels with the pieces of its text.
+    """
     anchored = phrases.withColumn("anchor", phrases.phrase.substr(1, _ANCHOR_LENGTH))
     lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
     both = F.concat_ws(" ", "title_text", "description_text")
     pieces = (F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
-    places = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-    return places.join(anchored, "anchor").where(_mentions(F.col("phrase")))
+    places = texts.select("article_id", F.explode(F.array_distinct(F.concat(*pieces))))
+    candidates = places.toDF("article_id", "anchor").join(anchored, "anchor")
+    return texts.join(candidates, "article_id").where(_mentions(F.col("phrase")))

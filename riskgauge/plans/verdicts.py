@@ -65,8 +65,10 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features' importance estimated from a repeatable sample of days."""
-    frame = materialize(sentiment_training_frame(spark, data_dir), "frame")
-    return shapley.estimate_importance(frame, saved_model(spark, data_dir), ALL_FEATURES)
+    landed = read_table(spark, data_dir, "daily_bars")
+    days = landed.agg(F.approx_count_distinct(F.xxhash64(*DAY_KEY))).first()[0]
+    frame, model = sentiment_training_frame(spark, data_dir), saved_model(spark, data_dir)
+    return shapley.estimate_importance(frame, model, ALL_FEATURES, expected_rows=days)
 
 
 def staged_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
