@@ -1,25 +1,24 @@
 """A causal self-attention language model over subword ids, in NumPy.
 
 One attention layer with learned relative positions adds what the context says to each token's
-embedding. A text is read in overlapping windows: each predicts ``stride`` new tokens and also sees the
-``overlap`` before them, so every token is predicted exactly once and never without context. The next
-token is chosen by a walk down a Huffman tree (Mikolov et al., 2013), which gives exactly normalised
-probabilities for a few logistic decisions per token.
+embedding. A text is read in overlapping windows: each predicts ``stride`` new tokens and also sees
+the ``overlap`` before them, so every token is predicted exactly once and never without context. The
+next token is chosen by a walk down a Huffman tree (Mikolov et al., 2013), which gives exactly
+normalised probabilities for a few logistic decisions per token.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskgauge.llm.arrays import offsets_of, owners, ranges, reduce_lists, run_offsets, sigmoid
+from riskgauge.llm.arrays import offsets_of, owners, ranges, reduce_lists, sigmoid
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 96
 # Beyond this, the exponential of an attention score could overflow in single precision.
 _MAX_SCORE = 30.0
 
@@ -53,7 +52,7 @@ class CodeTree(NamedTuple):
         return cls(parents, sides)
 
     def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inner nodes above each id, counted from 0, the side taken at each, and the offsets."""
+        """The inner nodes above each id, from 0, the side taken at each, and the offsets."""
         ids = len(self.parents) // 2 + 1
         leaves = at = np.arange(ids)
         steps, depths = [], np.zeros(ids, np.int64)
@@ -113,7 +112,7 @@ class Reader:
     """A model with the tables that one task builds from it to read texts quickly."""
 
     def __init__(self, model: AttentionModel):
-        self.model, self._gates = model, model.gates()
+        self.model, self._gates = model, np.tile(model.gates(), (_WINDOWS_AT_ONCE, 1, 1))
         self._queries = model.embeddings @ model.matching
         # The last column sums the attention weights, which is what they have to be divided by.
         self._values = model.embeddings @ model.mixing
@@ -129,7 +128,7 @@ class Reader:
         with np.errstate(over="ignore"):
             for _, slots, _, against in self._by_target(windows):
                 against += 1
-                odds[slots] = against.prod(axis=0)
+                odds[slots] = np.multiply.reduce(against)
         surprises = np.log(np.minimum(odds, np.finfo(np.float32).max)).astype(float)
         return -reduce_lists(np.add, surprises, windows.offsets) / np.log(10)
 
@@ -138,7 +137,8 @@ class Reader:
         with np.errstate(over="ignore"):
             for target, _, states, against in self._by_target(self.model.windows(ids, offsets)):
                 against += 1
-                sums = np.concatenate([states.T @ states, (1 - 1 / against) @ states])
+                misses = np.subtract(1, np.reciprocal(against, out=against), out=against)
+                sums = np.concatenate([states.T.dot(states), misses.dot(states)])
                 self._sums[target] = sums + self._sums.get(target, 0)
 
     def decision_sums(self) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +148,7 @@ class Reader:
         """
         width = self.model.shape.width
         paths = {target: slice(*self._path_offsets[target : target + 2]) for target in self._sums}
-        passed = np.unique(np.concatenate([self._nodes[:0], *(self._nodes[p] for p in paths.values())]))
+        passed = np.unique(np.concatenate([self._nodes[p] for p in [slice(0), *paths.values()]]))
         totals = np.zeros((len(passed), width + 1, width), np.float32)
         for target, path in paths.items():
             rows, sums = np.searchsorted(passed, self._nodes[path]), self._sums.pop(target)
@@ -159,47 +159,53 @@ class Reader:
     def _states(self, inputs: np.ndarray) -> np.ndarray:
         """The state of every slot, by masked attention over batches of windows."""
         width, stride, overlap = astuple(self.model.shape)
+        slots = _WINDOWS_AT_ONCE * stride
+        inputs = np.pad(inputs, (0, (overlap - len(inputs)) % slots))
         states = np.empty((len(inputs) - overlap, width), np.float32)
-        for start in range(0, len(states), _WINDOWS_AT_ONCE * stride):
-            ids = inputs[start : start + _WINDOWS_AT_ONCE * stride + overlap]
-            embedded = self.model.embeddings.take(ids, axis=0)
-            keys, values = (
-                sliding_window_view(rows, overlap + stride, axis=0)[::stride]
-                for rows in (embedded, self._values.take(ids, axis=0))
-            )
-            weights = self._queries.take(ids[overlap:], axis=0).reshape(-1, stride, width) @ keys
+        # The buffers of a batch are reused, and together fit in a processor's cache.
+        embedded, mixed = np.empty((2, overlap + slots, width), np.float32)
+        keys, values = (
+            sliding_window_view(rows, overlap + stride, axis=0)[::stride]
+            for rows in (embedded, mixed)
+        )
+        queries, context = np.empty((2, _WINDOWS_AT_ONCE, stride, width), np.float32)
+        weights, flat = np.empty_like(self._gates), context.reshape(slots, width)
+        for start in range(0, len(states), slots):
+            ids = inputs[start : start + overlap + slots]
+            self.model.embeddings.take(ids, 0, embedded, "clip")
+            self._values.take(ids, 0, mixed, "clip")
+            self._queries.take(ids[overlap:].reshape(-1, stride), 0, queries, "clip")
+            np.matmul(queries, keys, out=weights)
             np.exp(weights.clip(-_MAX_SCORE, _MAX_SCORE, out=weights), out=weights)
             weights *= self._gates
-            context = (weights @ values.mT).reshape(-1, width)
-            context *= 1 / context[:, -1:]
-            np.add(context, embedded[overlap:], out=states[start : start + len(context)])
-        states[:, -1] = 1
+            np.matmul(weights, values.mT, out=context)
+            flat *= 1 / flat[:, -1:]
+            np.add(flat, embedded[overlap:], out=states[start : start + slots])[:, -1] = 1
         return states
 
     def _by_target(self, windows: Windows) -> Iterator[tuple]:
-        """Each id to predict, with its slots, their states and the odds against each of its turns."""
+        """Each id to predict, with its slots, their states and the odds against its turns."""
         states = self._states(windows.inputs)
         narrow = (windows.targets + 1).astype(np.min_scalar_type(len(self.model.embeddings)))
         order = np.argsort(narrow, kind="stable")
-        for start, end in pairwise(run_offsets(narrow[order]).tolist()):
-            slots = order[start:end]
-            target = int(windows.targets[slots[0]])
-            if target < 0:
-                continue
+        counts = np.bincount(narrow)
+        ends = counts.cumsum().tolist()
+        for target in np.flatnonzero(counts[1:]).tolist():
+            slots = order[ends[target] : ends[target + 1]]
             if target not in self._wrong_turns:
                 path = slice(*self._path_offsets[target : target + 2])
                 turns = self.model.decisions[self._nodes[path]]
                 self._wrong_turns[target] = turns * -self._sides[path, None]
-            own = states.take(slots, axis=0)
-            against = self._wrong_turns[target] @ own.T
+            own = states.take(slots, 0, mode="clip")
+            against = self._wrong_turns[target].dot(own.T)
             yield target, slots, own, np.exp(against, out=against)
 
 
 def improve_decisions(sums: np.ndarray, damping: float = 4.0) -> np.ndarray:
     """The change of each node's weights, from its :meth:`Reader.decision_sums` over any texts.
 
-    A quarter of the Gram matrix bounds the curvature of a logistic loss (Böhning and Lindsay, 1988),
-    so this Newton step never makes those texts less likely.
+    A quarter of the Gram matrix bounds the curvature of a logistic loss (Böhning and Lindsay,
+    1988), so this Newton step never makes those texts less likely.
     """
     curvature = sums[:, :-1] / 4 + damping * np.eye(sums.shape[-1])
     return np.linalg.solve(curvature, sums[:, -1, :, None])[..., 0]
