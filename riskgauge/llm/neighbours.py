@@ -23,7 +23,8 @@ from riskgauge.llm.batches import lists, matrix_of, matrix_rows
 from riskgauge.llm.small_world import Graph, GraphSettings, levels_of
 from riskgauge.runtime import collect_bounded, materialize
 
-SHARD_ROWS = 8192
+# The vectors of a shard take at most 64 MB.
+MAX_SHARD_COMPONENTS = 2**23
 BLOCK_QUERIES = 2048
 MAX_VECTOR_LENGTHS = 1000
 
@@ -34,13 +35,23 @@ INDEX_SCHEMA = (
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
+def shard_size(rows: int, dims: int) -> int:
+    """The rows per shard for a table of this size.
+
+    Every query visits every shard, but a shard is built by one task. So the number of shards and
+    their size both grow with the root of the table, until memory bounds the size.
+    """
+    return max(1, min(40 * math.isqrt(rows), MAX_SHARD_COMPONENTS // dims))
+
+
 def build_index(
-    embeddings: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int = SHARD_ROWS
+    embeddings: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int | None = None
 ) -> DataFrame:
     """Index every usable ``embedding`` under its ``vec_id``, as rows of ``INDEX_SCHEMA``.
 
     Equal vectors of a shard share a node. ``neighbours`` holds the node's slots of all its layers,
-    from the lowest up. Store the result before searching it.
+    from the lowest up. Shards have about ``shard_rows`` rows, by default :func:`shard_size`. Store
+    the result before searching it.
     """
 
     def build(rows: pa.Table) -> pa.Table:
@@ -112,7 +123,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     settings: GraphSettings = GraphSettings(),
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Build an index for one use and search it."""
     index = materialize(build_index(embeddings, settings, shard_rows), "neighbour-index")
@@ -138,7 +149,7 @@ def _nearest(graph: Graph, members: pa.Array, part: pa.RecordBatch, k: int, beam
     return pa.table({"query_id": query_ids[rows[hit]], "vec_id": ids[order], "score": scores[hit]})
 
 
-def _deal(embeddings: DataFrame, group_rows: int, name: str) -> tuple[DataFrame, Column]:
+def _deal(embeddings: DataFrame, group_rows: int | None, name: str) -> tuple[DataFrame, Column]:
     """The usable vectors with their ``dims`` and group, and the number of groups for a length."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
@@ -147,7 +158,7 @@ def _deal(embeddings: DataFrame, group_rows: int, name: str) -> tuple[DataFrame,
     )
     usable, dims = usable.dropna(subset="vec_id"), F.size("vector").alias("dims")
     counts = collect_bounded(usable.groupBy(dims).count(), MAX_VECTOR_LENGTHS, "the vector lengths")
-    groups = _by_length({length: math.ceil(rows / group_rows) for length, rows in counts})
+    groups = _by_length({d: math.ceil(n / (group_rows or shard_size(n, d))) for d, n in counts})
     once = usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).select("*", dims)
     return once.withColumn(name, F.pmod(F.hash("vec_id"), groups)), groups
 
