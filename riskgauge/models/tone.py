@@ -80,9 +80,9 @@ class VocabularyModel:
             record(**dict.fromkeys(LOGITS, F.lit(0.0))),
             lambda so_far, own: record(**{c: so_far[c] + own[n] for n, c in enumerate(LOGITS)}),
         )
-        counted = sums.withField("token_count", F.size("_tokens"))
+        token_count = F.size("_tokens").alias("token_count")
         tokenised = headlines.withColumn("_tokens", _token_list(self.max_tokens))
-        return tokenised.select(*headlines.columns, one_row_each([counted]))
+        return tokenised.select(*headlines.columns, token_count, one_row_each([sums]))
 
     def _join(self, headlines: DataFrame) -> DataFrame:
         """Tokens travel with a key of their text only; adaptive execution splits common terms."""

@@ -67,6 +67,7 @@ def test_unused_indicators_are_not_computed(spark, sample_dir):
 def test_scoring_text_reuses_the_shuffle_of_deduplication(spark, sample_dir):
     plan = physical_plan(sentiment.headline_scores(spark, sample_dir))
     assert shuffle_keys(plan) == ["headline"] and "Python" not in plan and "source_name" not in plan
+    assert plan.count("regexp_extract_all(") == plan.count("aggregate(transform(") == 1
 
 
 def test_news_and_the_model_add_no_shuffle_of_market_rows(spark, sample_dir):
