@@ -176,8 +176,12 @@ class DailySentimentStream(IncrementalJob):
     def _held(self, arrived: DataFrame) -> DataFrame:
         """The stored copies of the arrived texts.
 
-        The columns of hash and date serve as an index: texts are read only for days with a hit.
+        The columns of hash and date serve as an index: texts are read only for days with a hit. A
+        row that was stored without a hash is always a hit.
         """
-        hashes = arrived.select(F.xxhash64("headline").alias("text_hash")).distinct()
-        hits = self.texts.written().join(hashes, "text_hash", "left_semi")
-        return self.texts.written(hits.select("news_date")).join(hashes, "text_hash", "left_semi")
+        hashes = arrived.select(F.explode(F.array(F.xxhash64("headline"), F.lit(None)))).distinct()
+
+        def hits(stored: DataFrame) -> DataFrame:
+            return stored.join(hashes, stored.text_hash.eqNullSafe(hashes[0]), "left_semi")
+
+        return hits(self.texts.written(hits(self.texts.written()).select("news_date")))

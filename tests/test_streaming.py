@@ -81,6 +81,15 @@ def test_daily_sentiment(spark, awkward_dir, tmp_path, mistreat):
     assert_same_rows(mistreat(job, "landed_at"), expected)
 
 
+def test_texts_that_were_stored_without_a_hash_still_count_once(spark, awkward_dir, tmp_path):
+    job = DailySentimentStream(spark, str(tmp_path), supplied_tone_model(spark, awkward_dir))
+    older, newer = deliveries(read_table(spark, awkward_dir, "headlines"), "landed_at", 2)
+    job.apply(newer, 0)
+    job.texts.upsert(job.texts.read().selectExpr("* EXCEPT (text_hash)", "bigint(NULL) text_hash"))
+    job.apply(older, 1)
+    assert_same_rows(job.result(), run_sql(sentiment_sql.STREAM_DAILY_SENTIMENT, awkward_dir))
+
+
 def test_sentiment_history(spark, awkward_dir, tmp_path, mistreat):
     job = SentimentHistory(spark, str(tmp_path), supplied_tone_model(spark, awkward_dir))
     expected = run_sql(sentiment_sql.SENTIMENT_HISTORY_UPSERT, awkward_dir)
