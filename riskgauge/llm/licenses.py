@@ -35,6 +35,11 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def row_key() -> Column:
+    """A hash of a row's ``doc_id`` and ``text``, which ties spans to it even if the id does not."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def license_spans(
     documents: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -44,16 +49,17 @@ def license_spans(
     """One row per place where a text holds a template with few enough words changed.
 
     The columns are ``doc_id``, ``template`` (its place in ``templates``), ``label``, ``start_word``
-    (from 0), ``end_word`` (exclusive), ``similarity`` (1 minus edits per template word) and the
-    span's words as ``matched``. The allowance is rounded down, so short names must match exactly.
-    Spans of different templates may overlap. Null or empty texts and rows without an id give no
-    spans, and repeated rows give theirs once. No other input column is read or returned.
+    (from 0), ``end_word`` (exclusive), ``similarity`` (1 minus edits per template word), the span's
+    words as ``matched`` and the :func:`row_key`. The allowance is rounded down, so short names must
+    match exactly. Spans of different templates may overlap. Null or empty texts give no spans, and
+    repeated rows give theirs once. Texts with a null or a shared id are each scanned on their own.
+    No other input column is read or returned.
     """
     patterns, widths = _patterns(documents.sparkSession, templates, gram_words, max_edit_percent)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", row_key())
     own_grams = _grams(patterns, gram_words).withColumnRenamed("position", "place")
     places = own_grams.select("gram", "template", "place", "length", "max_edits")
-    words = texts.select("doc_id", _words("text").alias("words"))
+    words = texts.select("row_key", _words("text").alias("words"))
     grams = _grams(words.withColumn("width", F.explode(F.lit(widths))), gram_words)
     hits = grams.drop("words").join(F.broadcast(places), "gram")
     return _verify(materialize(_vote(hits), "license-candidates"), texts, patterns)
@@ -92,7 +98,7 @@ def _grams(rows: DataFrame, max_width: int) -> DataFrame:
 
 def _vote(hits: DataFrame) -> DataFrame:
     """The ``start`` and ``end`` of each band of diagonals that has enough votes to be a match."""
-    match = ("doc_id", "template", "length", "width", "max_edits")
+    match = ("row_key", "template", "length", "width", "max_edits")
     diagonal, length, width, max_edits = map(F.col, ("diagonal", *match[2:]))
     diagonals = hits.groupBy(*match, (hits.position - hits.place).alias("diagonal")).agg(
         F.count("*").alias("votes"),
@@ -110,13 +116,13 @@ def _vote(hits: DataFrame) -> DataFrame:
     # An edit spoils at most as many of the template's grams as a gram has words.
     enough = bands.votes >= length - width + 1 - width * max_edits
     start = F.greatest("start", F.lit(0)).alias("start")
-    return bands.where(enough).select("doc_id", "template", start, "end")
+    return bands.where(enough).select("row_key", "template", start, "end")
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """The candidates whose words are within the template's allowance of edits."""
     # Gathered per document, the candidates have its text split once however many they are.
-    gathered = candidates.groupBy("doc_id").agg(
+    gathered = candidates.groupBy("row_key").agg(
         F.collect_list(F.struct("template", "start", "end")).alias("spans")
     )
     if candidates.count() <= MAX_BROADCAST_ROWS:
@@ -124,10 +130,10 @@ def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> Dat
     start = F.col("start")
     found = F.slice("text_words", start + 1, F.greatest(F.col("end") - start, F.lit(0)))
     spans = (
-        texts.join(gathered, "doc_id")
-        .select("doc_id", "spans", _words("text").alias("text_words"))
-        .select("doc_id", "text_words", F.inline("spans"))
-        .select("doc_id", "template", start, found.alias("found"))
+        texts.join(gathered, "row_key")
+        .select("doc_id", "row_key", "spans", _words("text").alias("text_words"))
+        .select("doc_id", "row_key", "text_words", F.inline("spans"))
+        .select("doc_id", "row_key", "template", start, found.alias("found"))
         .join(F.broadcast(patterns), "template")
     )
 
@@ -144,5 +150,6 @@ def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> Dat
         (start + F.size("found")).cast("bigint").alias("end_word"),
         (1 - edits / F.col("length")).alias("similarity"),
         F.array_join("found", " ").alias("matched"),
+        "row_key",
     )
     return verified.distinct()

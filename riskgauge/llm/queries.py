@@ -117,7 +117,7 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    found = licenses.license_spans(documents).groupBy("doc_id")
+    found = licenses.license_spans(documents).groupBy("row_key")
     summary = found.agg(
         F.count(base_start).alias("n_base"),
         F.min(base_start).alias("first_word"),
@@ -126,9 +126,10 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("label")).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    counted = documents.select("doc_id", licenses.count_words(F.col("text")).alias("n_words"))
+    n_words = licenses.count_words(F.col("text")).alias("n_words")
+    counted = documents.select("doc_id", n_words, licenses.row_key())
     nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return counted.join(summary, "doc_id", "left").fillna(nothing)
+    return counted.join(summary, "row_key", "left").drop("row_key").fillna(nothing)
 
 
 def classify(documents: DataFrame, classifier: quality_classifier.TextClassifier) -> DataFrame:

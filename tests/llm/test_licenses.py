@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -58,6 +59,14 @@ def test_odd_rows_and_phrases_side_by_side(spark, tmp_path):
     assert licenses.license_spans(documents(spark, [])).count() == 0
 
 
+def test_texts_with_a_null_or_shared_id_keep_their_own_results(spark, tmp_path):
+    texts = ["MIT license", "the Apache License", "nothing", "a General Public License", "plain"]
+    ids = [1, 1, 1, None, None]
+    documents(spark, texts, ids=ids).write.parquet(str(tmp_path / "documents.parquet"))
+    found = Counter(row[:6] for row in queries.license_summary(spark, str(tmp_path)).collect())
+    assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in zip(ids, texts))
+
+
 @pytest.mark.parametrize("change", ["none", "insert", "delete", "replace"])
 def test_notices_are_found_across_neighbouring_diagonals(spark, change):
     chance, texts, expected = random.Random(7), [], []
@@ -71,7 +80,7 @@ def test_notices_are_found_across_neighbouring_diagonals(spark, change):
         similarity = pytest.approx(1 - 2 * (change != "none") / length)
         expected.append((doc_id, notice.label, 50, 50 + len(words), similarity, " ".join(words)))
     spans = licenses.license_spans(documents(spark, texts), NOTICES)
-    assert tuples(spans.drop("template")) == expected
+    assert tuples(spans.drop("template", "row_key")) == expected
 
 
 def test_votes_alone_do_not_make_a_match(spark):
