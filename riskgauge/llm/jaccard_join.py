@@ -45,6 +45,24 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other rows that each row links with.
+
+        Copies and repeated rows count, by the size of their group and without being paired.
+        """
+        sets = self.members.where("n_shingles > 0").dropna(subset="representative")
+        sizes = materialize(sets.groupBy("representative").count(), "set-sizes")
+        ends = F.explode(F.array(F.array("left_id", "right_id"), F.array("right_id", "left_id")))
+        directed = self.pairs.select(ends.alias("ends"))
+        others = directed.join(broadcast_if_small(sizes), directed.ends[1] == sizes.representative)
+        copies = sizes.withColumn("count", F.col("count") - 1)
+        partners = copies.union(others.select(directed.ends[0], "count"))
+        totals = partners.groupBy("representative").agg(F.sum("count").alias("n_links"))
+        totals = broadcast_if_small(materialize(totals, "link-counts"))
+        n_links = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("n_links")), F.lit(0))
+        counted = self.members.join(totals, "representative", "left")
+        return counted.select(*self.members.columns, n_links.alias("n_links"))
+
 
 def similar_pairs(
     documents: DataFrame, similarity: Similarity = Similarity(), part_shingles: int = PART_SHINGLES

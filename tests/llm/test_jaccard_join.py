@@ -7,7 +7,7 @@ import pytest
 
 from riskgauge.llm import bounded, pigeonhole, queries, queries_sql
 from riskgauge.llm.components import connected_components
-from riskgauge.llm.jaccard_join import near_duplicate_groups, similar_pairs
+from riskgauge.llm.jaccard_join import SimilarPairs, near_duplicate_groups, similar_pairs
 from riskgauge.llm.parity_sketch import Similarity, bit_sketches, block_sketches, hamming
 from riskgauge.llm.words import shingle_sets
 from tests.llm.corpus import (
@@ -73,10 +73,21 @@ def test_groups_equal_brute_force_when_everything_is_split_and_salted(spark, tex
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=60, width=2)])
 def test_pairs_and_members_hold_every_link(spark, texts, similarity):
     sets, links, _ = brute_force(texts, similarity)
-    members, pairs = similar_pairs(documents(spark, texts), similarity, part_shingles=20_000)
+    joined = similar_pairs(documents(spark, texts), similarity, part_shingles=20_000)
+    members, pairs = joined
     firsts = [sets.index(own) for own in sets]
     assert tuples(members, "doc_id", "representative") == list(enumerate(firsts))
     assert tuples(pairs) == [link for link in links if {*link[:2]} <= {*firsts}]
+    degrees = np.bincount([end for link in links for end in link[:2]], minlength=len(texts))
+    assert tuples(joined.link_counts(), "doc_id", "n_links") == list(enumerate(degrees))
+
+
+def test_empty_and_nameless_rows_count_no_links(spark):
+    rows = [(None, 3, None), *[(1, 0, 1)] * 2, *[(2, 4, 2)] * 2, (3, 5, 3)]
+    members = spark.createDataFrame(rows, "doc_id bigint, n_shingles bigint, representative bigint")
+    joined = SimilarPairs(members, spark.createDataFrame([(2, 3)], ["left_id", "right_id"]))
+    expected = [(None, 0), (1, 0), (1, 0), (2, 2), (2, 2), (3, 2)]
+    assert tuples(joined.link_counts(), "doc_id", "n_links") == expected
 
 
 def test_sets_that_share_no_filled_block_still_link(spark):
