@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -25,6 +25,8 @@ MAX_TOKENS = 128
 SMOOTHING = 0.5
 # Spark searches a map from its start, so only a short one is faster than a join.
 MAX_INLINE_TERMS = 500
+# With this many of the commonest terms set aside, no other holds over a thousandth of the tokens.
+COMMON_TERMS = 1000
 
 _TERM = re.compile("[a-z0-9]+")
 
@@ -73,8 +75,7 @@ class VocabularyModel:
         # As one text, the vocabulary reaches the JVM in a single call.
         terms = {term: logits for term, *logits in self._first_terms if _TERM.fullmatch(term)}
         table = F.from_json(F.lit(json.dumps(terms)), "map<string, array<double>>")
-        listed = ", ".join(f"'{term}'" for term in terms) or "NULL"
-        known = F.expr(f"filter(_tokens, token -> lower(token) IN ({listed}))")
+        known = F.expr(f"filter(_tokens, token -> lower(token) IN ({_listed(terms)}))")
         sums = F.aggregate(
             F.transform(known, lambda token: table[F.lower(token)]),
             record(**dict.fromkeys(LOGITS, F.lit(0.0))),
@@ -85,10 +86,17 @@ class VocabularyModel:
         return tokenised.select(*headlines.columns, token_count, one_row_each([sums]))
 
     def _join(self, headlines: DataFrame) -> DataFrame:
-        """Tokens travel with a key of their text only; adaptive execution splits common terms."""
+        """Common terms, which would be hot keys, meet their logits by a broadcast.
+
+        Only the other tokens are shuffled by term, with a key in place of their text.
+        """
         key = F.unhex(F.md5("headline")).alias("_text_key")
         tokens = _tokens(headlines.select("headline").distinct(), self.max_tokens, key)
-        known = tokens.join(self.vocab.select("term", *LOGITS), "term")
+        commonest = tokens.groupBy("term").count().orderBy(F.desc("count")).take(COMMON_TERMS)
+        is_common = F.expr(f"term IN ({_listed(row.term for row in commonest)})")
+        vocab = self.vocab.select("term", *LOGITS)
+        common = tokens.join(F.broadcast(vocab.where(is_common)), "term")
+        known = common.union(tokens.where(~is_common).join(vocab, "term"))
         sums = known.groupBy("_text_key").agg(*(F.sum(logit).alias(logit) for logit in LOGITS))
         token_count = F.size(_token_list(self.max_tokens)).alias("token_count")
         keyed = headlines.select("*", key, token_count)
@@ -172,6 +180,11 @@ def load_tone_model(spark: SparkSession, model_dir: str) -> VocabularyModel:
     return VocabularyModel(saved.select("term", *LOGITS), tuple(labels), max_tokens)
 
 
+def _listed(terms: Iterable[str]) -> str:
+    """Terms of letters and digits as an SQL list; without any, a list that no token is in."""
+    return ", ".join(f"'{term}'" for term in terms) or "''"
+
+
 def _token_list(limit: int | None) -> Column:
     # Java's Alnum is ASCII only. Lower-casing comes later, as it turns some other letters ASCII.
     tokens = F.regexp_extract_all(F.coalesce("headline", F.lit("")), F.lit(r"\p{Alnum}+"), 0)

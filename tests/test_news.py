@@ -46,8 +46,10 @@ def test_scoring_keeps_every_row(spark, monkeypatch, inline_terms):
     assert tuples(scored, "token_count", "sentiment_score") == expected
 
 
-def test_a_joined_vocabulary_gives_the_same_scores(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("common_terms", [0, 5, 1000])
+def test_a_joined_vocabulary_gives_the_same_scores(spark, awkward_dir, monkeypatch, common_terms):
     monkeypatch.setattr(tone, "MAX_INLINE_TERMS", 0)
+    monkeypatch.setattr(tone, "COMMON_TERMS", common_terms)
     expected = run_sql(sentiment_sql.HEADLINE_SCORES, awkward_dir)
     assert_same_rows(headline_scores(spark, awkward_dir), expected)
 

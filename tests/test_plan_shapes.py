@@ -120,3 +120,16 @@ def test_tokens_meet_a_large_vocabulary_without_their_headline(
     plan = capsys.readouterr().out
     carried = re.findall(r"Input .*: (.*)\nArguments: hashpartitioning\(term", plan)
     assert len(carried) == 2 and "headline" not in "".join(carried)
+
+
+def test_a_term_with_a_third_of_all_tokens_is_never_shuffled(
+    spark, sample_dir, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(tone, "MAX_INLINE_TERMS", 0)
+    monkeypatch.setattr(tone, "COMMON_TERMS", 1)
+    headlines = spark.range(300).selectExpr("concat('hot a', id, ' b', id) AS headline")
+    model = sentiment.supplied_tone_model(spark, sample_dir)
+    plan = physical_plan(tone.score_headlines(headlines, model))
+    shuffled = plan.split("Exchange hashpartitioning(term")[1:]
+    filters = [re.search("Filter .*", below)[0] for below in shuffled]
+    assert len(filters) == 2 and all(re.search(r"NOT \(.* = hot\)", line) for line in filters)
