@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
-from riskgauge.sources import exports
+from riskgauge.sources import exports, files
 from riskgauge.sources.bar_files import BarFolder
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
@@ -195,6 +195,14 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         read_saved_table(spark, str(tmp_path / "absent.csv"), SCHEMA)
 
 
+def test_a_listing_keeps_odd_names_as_they_are(spark, tmp_path):
+    assert files.list_names(spark, tmp_path) == files.list_names(spark, tmp_path / "absent") == []
+    names = [" a, b", "5%20", "^M&M", "back\\slash", "two\nlines"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, tmp_path) == names
+
+
 def test_raw_files_may_be_named_plainly_or_be_empty(spark, tmp_path):
     for name in ("^IDX.csv", "M&M.X.csv", "a+b 5%.csv", "notes.txt"):
         (tmp_path / name).write_text("text")
