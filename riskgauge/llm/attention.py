@@ -118,6 +118,7 @@ class Reader:
         self._values = model.embeddings @ model.mixing
         self._values[:, -1] = 1
         self._nodes, self._sides, self._path_offsets = model.tree.paths()
+        self._held = np.empty((0, model.shape.width), np.float32)
         self._wrong_turns: dict[int, np.ndarray] = {}
         self._sums: dict[int, np.ndarray] = {}
 
@@ -138,7 +139,8 @@ class Reader:
             for target, _, states, against in self._by_target(self.model.windows(ids, offsets)):
                 against += 1
                 misses = np.subtract(1, np.reciprocal(against, out=against), out=against)
-                sums = np.concatenate([states.T.dot(states), misses.dot(states)])
+                # The copy avoids the symmetric product, which is slower for so few columns.
+                sums = np.concatenate([states.T.dot(states.copy()), misses.dot(states)])
                 self._sums[target] = sums + self._sums.get(target, 0)
 
     def decision_sums(self) -> tuple[np.ndarray, np.ndarray]:
@@ -156,12 +158,16 @@ class Reader:
             totals[rows, width] += sums[width:] * self._sides[path, None]
         return passed, totals
 
-    def _states(self, inputs: np.ndarray) -> np.ndarray:
-        """The state of every slot, by masked attention over batches of windows."""
+    def _states(self, inputs: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The state of slot i in row ``places[i]``, by masked attention over batches of windows.
+
+        The result holds until the next call, which writes into the same memory.
+        """
         width, stride, overlap = astuple(self.model.shape)
         slots = _WINDOWS_AT_ONCE * stride
         inputs = np.pad(inputs, (0, (overlap - len(inputs)) % slots))
-        states = np.empty((len(inputs) - overlap, width), np.float32)
+        if len(self._held) < len(places):
+            self._held = np.empty((len(places), width), np.float32)
         # The buffers of a batch are reused, and together fit in a processor's cache.
         embedded, mixed = np.empty((2, overlap + slots, width), np.float32)
         keys, values = (
@@ -170,35 +176,42 @@ class Reader:
         )
         queries, context = np.empty((2, _WINDOWS_AT_ONCE, stride, width), np.float32)
         weights, flat = np.empty_like(self._gates), context.reshape(slots, width)
-        for start in range(0, len(states), slots):
+        # Seen as single elements, whole rows are moved at once.
+        held_rows, new_rows = (rows.view(f"V{4 * width}").ravel() for rows in (self._held, flat))
+        for start in range(0, len(places), slots):
             ids = inputs[start : start + overlap + slots]
             self.model.embeddings.take(ids, 0, embedded, "clip")
             self._values.take(ids, 0, mixed, "clip")
             self._queries.take(ids[overlap:].reshape(-1, stride), 0, queries, "clip")
             np.matmul(queries, keys, out=weights)
-            np.exp(weights.clip(-_MAX_SCORE, _MAX_SCORE, out=weights), out=weights)
+            if max(weights.max(), -weights.min()) > _MAX_SCORE:
+                weights.clip(-_MAX_SCORE, _MAX_SCORE, out=weights)
+            np.exp(weights, out=weights)
             weights *= self._gates
             np.matmul(weights, values.mT, out=context)
             flat *= 1 / flat[:, -1:]
-            np.add(flat, embedded[overlap:], out=states[start : start + slots])[:, -1] = 1
-        return states
+            flat += embedded[overlap:]
+            flat[:, -1] = 1
+            held_rows.put(places[start : start + slots], new_rows, "clip")
+        return self._held
 
     def _by_target(self, windows: Windows) -> Iterator[tuple]:
         """Each id to predict, with its slots, their states and the odds against its turns."""
-        states = self._states(windows.inputs)
         narrow = (windows.targets + 1).astype(np.min_scalar_type(len(self.model.embeddings)))
         order = np.argsort(narrow, kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        states = self._states(windows.inputs, places)
         counts = np.bincount(narrow)
         ends = counts.cumsum().tolist()
         for target in np.flatnonzero(counts[1:]).tolist():
-            slots = order[ends[target] : ends[target + 1]]
+            rows = slice(ends[target], ends[target + 1])
             if target not in self._wrong_turns:
                 path = slice(*self._path_offsets[target : target + 2])
                 turns = self.model.decisions[self._nodes[path]]
-                self._wrong_turns[target] = turns * -self._sides[path, None]
-            own = states.take(slots, 0, mode="clip")
-            against = self._wrong_turns[target].dot(own.T)
-            yield target, slots, own, np.exp(against, out=against)
+                self._wrong_turns[target] = np.asfortranarray(turns * -self._sides[path, None])
+            against = self._wrong_turns[target].dot(states[rows].T)
+            yield target, order[rows], states[rows], np.exp(against, out=against)
 
 
 def improve_decisions(sums: np.ndarray, damping: float = 4.0) -> np.ndarray:
