@@ -3,7 +3,8 @@
 Every run of k words of a text is hashed and joined to the places where it stands in a template. A
 hit votes for its diagonal: its position in the text minus that in the template. A verbatim copy
 puts all its votes on one diagonal, and each added or missing word moves the rest to the next one,
-so neighbouring diagonals are merged. Spans with enough votes are verified by word edit distance.
+so neighbouring diagonals are merged into the strongest among them. Where that gathers enough votes,
+the span is extended from one of its hits in both directions and verified by word edit distance.
 """
 
 import re
@@ -51,9 +52,12 @@ def license_spans(
     The columns are ``doc_id``, ``template`` (its place in ``templates``), ``label``, ``start_word``
     (from 0), ``end_word`` (exclusive), ``similarity`` (1 minus edits per template word), the span's
     words as ``matched`` and the :func:`row_key`. The allowance is rounded down, so short names must
-    match exactly. Spans of different templates may overlap. Null or empty texts give no spans, and
-    repeated rows give theirs once. Texts with a null or a shared id are each scanned on their own.
-    No other input column is read or returned.
+    match exactly. Of equally good spans the shortest counts. Spans of different templates may
+    overlap. Null or empty texts give no spans, and repeated rows give theirs once. Texts with a
+    null or a shared id are each scanned on their own. No other input column is read or returned.
+
+    Verifying a span costs its edits times the square of the template's length, so a license of
+    thousands of words is better given as its paragraphs.
     """
     patterns, widths = _patterns(documents.sparkSession, templates, gram_words, max_edit_percent)
     texts = documents.select("doc_id", "text", row_key())
@@ -97,59 +101,87 @@ def _grams(rows: DataFrame, max_width: int) -> DataFrame:
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` of each band of diagonals that has enough votes to be a match."""
+    """Each ``diagonal`` that leads a band with enough votes, and its first hit as ``anchor``.
+
+    Its band holds the diagonals that the template's allowance of edits can reach. Stray hits
+    further off have no say, however closely they follow one another.
+    """
     match = ("row_key", "template", "length", "width", "max_edits")
     diagonal, length, width, max_edits = map(F.col, ("diagonal", *match[2:]))
     diagonals = hits.groupBy(*match, (hits.position - hits.place).alias("diagonal")).agg(
-        F.count("*").alias("votes"),
-        F.min("position").alias("first_hit"),
-        F.max("position").alias("last_hit"),
+        F.count("*").alias("votes"), F.min("position").alias("anchor")
     )
-    ascending = Window.partitionBy(*match).orderBy(diagonal)
-    opens_band = diagonal - F.lag(diagonal).over(ascending) > max_edits
-    banded = diagonals.withColumn("band", F.count_if(opens_band).over(ascending))
-    bands = banded.groupBy(*match, "band").agg(
-        F.sum("votes").alias("votes"),
-        F.min_by(diagonal, F.struct("first_hit", -diagonal)).alias("start"),
-        F.max_by(diagonal + length, F.struct("last_hit", -diagonal)).alias("end"),
+    # A window's range must be a constant, so diagonals are measured in allowances.
+    band = Window.partitionBy(*match).orderBy(diagonal / (max_edits + 0.5)).rangeBetween(-1, 1)
+    merged = diagonals.select(
+        "*",
+        F.sum("votes").over(band).alias("band_votes"),
+        F.max_by(diagonal, F.struct("votes", -diagonal)).over(band).alias("leader"),
     )
     # An edit spoils at most as many of the template's grams as a gram has words.
-    enough = bands.votes >= length - width + 1 - width * max_edits
-    start = F.greatest("start", F.lit(0)).alias("start")
-    return bands.where(enough).select("row_key", "template", start, "end")
+    enough = merged.band_votes >= length - width + 1 - width * max_edits
+    leaders = merged.where(enough & (merged.leader == diagonal))
+    return leaders.select("row_key", "template", "diagonal", "anchor")
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The candidates whose words are within the template's allowance of edits."""
+    """The best span through each candidate's anchor, if it is within the allowance of edits."""
     # Gathered per document, the candidates have its text split once however many they are.
     gathered = candidates.groupBy("row_key").agg(
-        F.collect_list(F.struct("template", "start", "end")).alias("spans")
+        F.collect_list(F.struct("template", "diagonal", "anchor")).alias("spans")
     )
     if candidates.count() <= MAX_BROADCAST_ROWS:
         gathered = F.broadcast(gathered)
-    start = F.col("start")
-    found = F.slice("text_words", start + 1, F.greatest(F.col("end") - start, F.lit(0)))
+    diagonal, anchor, length, max_edits = map(F.col, ("diagonal", "anchor", "length", "max_edits"))
+    first, end = F.greatest(diagonal - max_edits, F.lit(0)), diagonal + length + max_edits
+    sides = {
+        "before": F.reverse(F.slice("text_words", first + 1, anchor - first)),
+        "after": F.slice("text_words", anchor + 1, end - anchor),
+    }
+    backwards = _extend("before", F.reverse(F.left("spelling", anchor - diagonal)))
+    forwards = _extend("after", F.substr("spelling", anchor - diagonal + 1))
+    extensions = F.struct(backwards.alias("backwards"), forwards.alias("forwards"))
     spans = (
         texts.join(gathered, "row_key")
         .select("doc_id", "row_key", "spans", _words("text").alias("text_words"))
         .select("doc_id", "row_key", "text_words", F.inline("spans"))
-        .select("doc_id", "row_key", "template", start, found.alias("found"))
         .join(F.broadcast(patterns), "template")
+        .withColumns(sides)
+        # Through a generator, the filter below cannot make Spark extend each span twice.
+        .select("*", F.inline(F.array(extensions)))
     )
 
-    def letter(word: Column) -> Column:
-        place = F.array_position("words", word).cast("int")
-        return F.coalesce(F.get("letters", place - 1), F.lit("?"))
-
-    edits = F.levenshtein(F.array_join(F.transform("found", letter), ""), "spelling")
-    verified = spans.where(edits <= F.col("max_edits")).select(
+    edits = spans.backwards.edits + spans.forwards.edits
+    found = F.concat(
+        F.reverse(F.slice("before", 1, spans.backwards.taken)),
+        F.slice("after", 1, spans.forwards.taken),
+    )
+    verified = spans.where(edits <= max_edits).select(
         "doc_id",
         "template",
         "label",
-        start.cast("bigint").alias("start_word"),
-        (start + F.size("found")).cast("bigint").alias("end_word"),
-        (1 - edits / F.col("length")).alias("similarity"),
-        F.array_join("found", " ").alias("matched"),
+        (anchor - spans.backwards.taken).cast("bigint").alias("start_word"),
+        (anchor + spans.forwards.taken).cast("bigint").alias("end_word"),
+        (1 - edits / length).alias("similarity"),
+        F.array_join(found, " ").alias("matched"),
         "row_key",
     )
     return verified.distinct()
+
+
+def _extend(side: str, wanted: Column) -> Column:
+    """The fewest ``edits`` from a beginning of ``side`` to ``wanted``, and the words ``taken``."""
+
+    def letter(word: Column) -> Column:
+        place = F.array_position("words", word).cast("int")
+        return F.coalesce(F.get("letters", place - 1), F.lit("?"))
+
+    def attempt(taken: Column) -> Column:
+        spelled = F.array_join(F.transform(F.slice(side, 1, taken), letter), "")
+        return F.struct(F.levenshtein(spelled, wanted).alias("edits"), taken.alias("taken"))
+
+    # Every word more or less is an edit, so the attempt of equal length bounds the others.
+    size = F.length(wanted)
+    slack = F.least(attempt(size).edits, "max_edits")
+    sizes = F.sequence(F.greatest(size - slack, F.lit(0)), size + slack)
+    return F.array_min(F.transform(sizes, attempt))

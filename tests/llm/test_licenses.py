@@ -90,6 +90,48 @@ def test_votes_alone_do_not_make_a_match(spark):
     assert tuples(spans, "doc_id", "start_word", "end_word") == [(0, 0, 32), (3, 0, 32)]
 
 
+@pytest.mark.parametrize("missing", [0, 2])
+def test_a_notice_is_not_stretched_to_its_words_in_the_text_around_it(spark, missing):
+    texts, expected = [], []
+    for doc_id, notice in enumerate(NOTICES):
+        words = split(notice.text)
+        similarity = pytest.approx(1 - missing / len(words))
+        del words[9 : 9 + missing]
+        texts.append(" ".join(words[:3] * 4 + words + words[-3:] * 4))
+        expected.append((doc_id, 12, 12 + len(words), similarity))
+    spans = licenses.license_spans(documents(spark, texts), NOTICES)
+    assert tuples(spans, "doc_id", "start_word", "end_word", "similarity") == expected
+
+
+def test_each_copy_of_a_long_license_with_stock_phrases_is_found(spark):
+    # A made-up license that, like real ones, uses the same phrase throughout.
+    wording = " ".join(f"a{n} b{n} c{n} of the work d{n} e{n} f{n} g{n}" for n in range(60))
+    remarks = "some part of the work " * 40
+    texts = [f"{wording} {wording} {wording}", f"{remarks} {wording} {remarks}", remarks * 9]
+    spans = licenses.license_spans(documents(spark, texts), [Template("own", wording)])
+    assert tuples(spans, "doc_id", "start_word", "end_word", "similarity") == [
+        (0, 0, 600, 1),
+        (0, 600, 1200, 1),
+        (0, 1200, 1800, 1),
+        (1, 200, 800, 1),
+    ]
+
+
+def test_every_notice_within_its_allowance_is_found_once(spark):
+    chance, texts, least = random.Random(11), [], {}
+    for doc_id in range(700):
+        words = split(NOTICES[doc_id % len(NOTICES)].text)
+        edits = chance.randint(1, len(words) * licenses.MAX_EDIT_PERCENT // 100)
+        least[doc_id] = 1 - edits / len(words)
+        for _ in range(edits):
+            place = chance.randrange(len(words))
+            words[place : place + 1] = chance.choice([["new", words[place]], [], ["new"]])
+        texts.append(" ".join([prose(chance, 20), *words, prose(chance, 20)]))
+    found = tuples(licenses.license_spans(documents(spark, texts), NOTICES), "doc_id", "similarity")
+    assert [doc_id for doc_id, _ in found] == list(least)
+    assert not [doc_id for doc_id, similarity in found if similarity < least[doc_id] - 1e-9]
+
+
 def test_every_template_finds_itself_without_python(spark):
     spans = licenses.license_spans(documents(spark, [text for _, text in TEMPLATES]))
     assert spans.where("doc_id = template AND similarity = 1").count() == len(TEMPLATES)
