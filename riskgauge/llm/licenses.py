@@ -18,8 +18,10 @@ from riskgauge.llm.bounded import MAX_BROADCAST_ROWS
 from riskgauge.llm.license_templates import TEMPLATES, Template
 from riskgauge.runtime import materialize, small_table
 
-# ASCII letters and digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words consist of ASCII letters and digits, and everything outside ASCII. The separators are listed
+# one by one, which Java turns into a table lookup; a union of ranges is many times slower.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 GRAM_WORDS = 3
 MAX_EDIT_PERCENT = 20
 
