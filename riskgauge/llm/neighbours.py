@@ -23,10 +23,11 @@ from riskgauge.llm.batches import lists, matrix_of, matrix_rows
 from riskgauge.llm.small_world import Graph, GraphSettings, levels_of
 from riskgauge.runtime import collect_bounded, materialize
 
-# The vectors of a shard take at most 64 MB.
-MAX_SHARD_COMPONENTS = 2**23
-BLOCK_QUERIES = 2048
+# The vectors of a shard take at most 64 MB, as do the queries of a block and its answers.
+MAX_GROUP_NUMBERS = 2**23
 MAX_VECTOR_LENGTHS = 1000
+# However short its vector, a node's links and the marks of searches take about this many numbers.
+NODE_NUMBERS = 64
 
 INDEX_SCHEMA = (
     "dims int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
@@ -35,13 +36,14 @@ INDEX_SCHEMA = (
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-def shard_size(rows: int, dims: int) -> int:
-    """The rows per shard for a table of this size.
+def group_size(rows: int, numbers_per_row: int) -> int:
+    """The rows per shard, or per block of queries, for a table of this size.
 
-    Every query visits every shard, but a shard is built by one task. So the number of shards and
-    their size both grow with the root of the table, until memory bounds the size.
+    A shard travels once to every block and a block once to every shard, but each meeting is one
+    task. So the number of groups and their size both grow with the root of the table, until memory
+    bounds the size.
     """
-    return max(1, min(40 * math.isqrt(rows), MAX_SHARD_COMPONENTS // dims))
+    return max(1, min(40 * math.isqrt(rows), MAX_GROUP_NUMBERS // numbers_per_row))
 
 
 def build_index(
@@ -50,7 +52,7 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``, as rows of ``INDEX_SCHEMA``.
 
     Equal vectors of a shard share a node. ``neighbours`` holds the node's slots of all its layers,
-    from the lowest up. Shards have about ``shard_rows`` rows, by default :func:`shard_size`. Store
+    from the lowest up. Shards have about ``shard_rows`` rows, by default :func:`group_size`. Store
     the result before searching it.
     """
 
@@ -75,7 +77,7 @@ def build_index(
             }
         )
 
-    vectors, _ = _deal(embeddings, shard_rows, "shard")
+    vectors, _ = _deal(embeddings, shard_rows, "shard", NODE_NUMBERS)
     return vectors.groupBy("dims", "shard").applyInArrow(build, INDEX_SCHEMA)
 
 
@@ -84,12 +86,13 @@ def search_index(
     queries: DataFrame,
     k: int,
     settings: GraphSettings = GraphSettings(),
-    block_queries: int = BLOCK_QUERIES,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     ``settings`` must have the index's degree. A query never finds its own ``vec_id``. The score is
-    the inner product in double precision, summed in order, and ties go to the smaller id.
+    the inner product in double precision, summed in order, and ties go to the smaller id. Blocks
+    have about ``block_queries`` queries, by default :func:`group_size`.
     """
 
     def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
@@ -103,7 +106,7 @@ def search_index(
                 answers.append(_nearest(graph, members, part, k, settings.search_beam))
         return pa.concat_tables(answers)
 
-    queries, blocks = _deal(queries, block_queries, "block")
+    queries, blocks = _deal(queries, block_queries, "block", k * len(_ANSWERS))
     counts = index.groupBy("dims").agg(F.max("shard") + 1)
     shards = _by_length(dict(collect_bounded(counts, MAX_VECTOR_LENGTHS, "the vector lengths")))
     meeting = ("dims", "shard", "block")
@@ -149,8 +152,13 @@ def _nearest(graph: Graph, members: pa.Array, part: pa.RecordBatch, k: int, beam
     return pa.table({"query_id": query_ids[rows[hit]], "vec_id": ids[order], "score": scores[hit]})
 
 
-def _deal(embeddings: DataFrame, group_rows: int | None, name: str) -> tuple[DataFrame, Column]:
-    """The usable vectors with their ``dims`` and group, and the number of groups for a length."""
+def _deal(
+    embeddings: DataFrame, group_rows: int | None, name: str, min_numbers: int
+) -> tuple[DataFrame, Column]:
+    """The usable vectors with their ``dims`` and group, and the number of groups for a length.
+
+    A row takes the room of its vector, but at least that of ``min_numbers`` numbers.
+    """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = embeddings.where(finite & F.exists(vector, lambda component: component != 0)).select(
@@ -158,7 +166,8 @@ def _deal(embeddings: DataFrame, group_rows: int | None, name: str) -> tuple[Dat
     )
     usable, dims = usable.dropna(subset="vec_id"), F.size("vector").alias("dims")
     counts = collect_bounded(usable.groupBy(dims).count(), MAX_VECTOR_LENGTHS, "the vector lengths")
-    groups = _by_length({d: math.ceil(n / (group_rows or shard_size(n, d))) for d, n in counts})
+    sizes = {d: group_rows or group_size(n, max(d, min_numbers)) for d, n in counts}
+    groups = _by_length({d: math.ceil(n / sizes[d]) for d, n in counts})
     once = usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).select("*", dims)
     return once.withColumn(name, F.pmod(F.hash("vec_id"), groups)), groups
 

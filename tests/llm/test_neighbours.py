@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from riskgauge.llm import queries
+from riskgauge.llm import neighbours, queries
 from riskgauge.llm.neighbours import build_index, nearest_neighbours, search_index
 from riskgauge.runtime import materialize
 from tests.support import tuples
@@ -50,6 +50,15 @@ def test_recall_over_several_shards_and_query_blocks(spark, kind):
     assert recall(tuples(found), list(brute_force(vectors, range(0, 4500, 50), 20))) >= 0.9
 
 
+def test_short_vectors_do_not_make_shards_outgrow_their_memory(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_GROUP_NUMBERS", 100 * neighbours.NODE_NUMBERS)
+    vectors = dict(enumerate(np.random.default_rng(3).standard_normal((500, 2)).tolist()))
+    rows = spark.createDataFrame(vectors.items(), EMBEDDINGS)
+    index = materialize(build_index(rows), "index")
+    assert index.select("shard").distinct().count() == 5
+    assert tuples(search_index(index, rows, 20)) == list(brute_force(vectors, vectors, 20))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 7: [2.0, 1.0], 3: [2.0, 1.0], 5: [2.0, -4.0], 9: [-1e-30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
