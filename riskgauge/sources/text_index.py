@@ -1,0 +1,58 @@
+"""An index from texts to the days under which a table that is ordered by date holds them.
+
+Entries are stored in order of a bucket of their text's hash, in small Parquet row groups. A lookup
+names its buckets in the scan, and Parquet skips each row group whose dictionary has none of them.
+"""
+
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskgauge.sources.upserts import WRITES_PER_MERGE, KeyedTable
+
+BUCKETS = 2**18
+# A longer list would be slow to plan, so a lookup of more texts reads the whole narrow index.
+MAX_LISTED_BUCKETS = 2**13
+ROW_GROUP_BYTES = 2**18
+
+_SCHEMA = "text_hash bigint, bucket int, day date"
+_KEY = ("text_hash", "bucket", "day")
+
+
+class TextIndex(KeyedTable):
+    """For the hash of each text, the days under which it is stored."""
+
+    _write_options: ClassVar = {"parquet.block.size": ROW_GROUP_BYTES}
+
+    def __init__(self, spark: SparkSession, folder: str, writes_per_merge: int = WRITES_PER_MERGE):
+        super().__init__(spark, folder, _SCHEMA, _KEY, writes_per_merge=writes_per_merge)
+
+    def record(self, rows: DataFrame, text: str, day: str, batch_id: int | None = None) -> None:
+        """Enter each row's text under its day, or withdraw it if the row is ``removed``."""
+        removed = rows.removed if "removed" in rows.columns else F.lit(False).alias("removed")
+        entries = rows.select(*_address(text), F.col(day).alias("day"), removed)
+        self.upsert(entries.repartitionByRange("bucket"), batch_id)
+
+    def hits(self, rows: DataFrame, text: str) -> DataFrame:
+        """``text_hash`` and ``day`` of all entries for the rows' texts, and some withdrawn ones."""
+        wanted, entries = rows.select(*_address(text)), self.written()
+        if self.exists():
+            buckets = wanted.select("bucket").distinct().take(MAX_LISTED_BUCKETS + 1)
+            if len(buckets) <= MAX_LISTED_BUCKETS:
+                listed = ", ".join(str(row.bucket) for row in buckets)
+                entries = entries.where(f"bucket IN ({listed or 'NULL'})")
+        return entries.drop("bucket").join(wanted.distinct(), "text_hash", "left_semi")
+
+    def _clustering(self, rows: DataFrame) -> list[str]:
+        return ["bucket"]
+
+
+def text_hash(text: str) -> Column:
+    """The hash under which the index knows a text."""
+    return F.xxhash64(text)
+
+
+def _address(text: str) -> tuple[Column, Column]:
+    bucket = F.pmod(text_hash(text), F.lit(BUCKETS)).cast("int")
+    return text_hash(text).alias("text_hash"), bucket.alias("bucket")

@@ -10,7 +10,8 @@ if the table has one, so that Parquet can skip the days that a reader does not a
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _BOOKKEEPING = ("written_in", "removed")
 class AppendedTable(ABC):
     """A table in ``folder`` that is stored as the batches written to it."""
 
+    _write_options: ClassVar[Mapping[str, int]] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,13 +83,17 @@ class AppendedTable(ABC):
             version = self._write(changes, label)
         return self._scan([version]).drop("written_in")
 
+    def _clustering(self, rows: DataFrame) -> list[str]:
+        """The columns in whose order rows are stored."""
+        return [name for name, kind in rows.dtypes if kind == "date"]
+
     def _merge_recent(self, live: Sequence[Version]) -> None:
         sizes = [files.total_bytes(self.spark, version.path) for version in live]
         # Every write that stays out is larger than all newer ones together.
         count = 1 + max((n for n in range(1, len(live)) if sizes[n] <= sum(sizes[:n])), default=1)
         merged = self._merged(live[:count])
-        if dates := _date_columns(merged):
-            merged = merged.repartitionByRange(*dates, merged.columns[0])
+        if order := self._clustering(merged):
+            merged = merged.repartitionByRange(*order, merged.columns[0])
         if count == len(live):
             self._write(_visible(merged), _SNAPSHOT)
         else:
@@ -97,9 +104,10 @@ class AppendedTable(ABC):
         removed = rows.removed if "removed" in rows.columns else F.lit(False)
         stamped = rows.withColumns({"written_in": F.lit(version.number), "removed": removed})
         typed = stamped.to(StructType.fromDDL(self._stored_schema))
-        if dates := _date_columns(typed):
-            typed = typed.sortWithinPartitions(*dates)
-        versions.write_version(formats.writer(typed, "parquet"), version)
+        if order := self._clustering(typed):
+            typed = typed.sortWithinPartitions(*order)
+        writer = formats.writer(typed, "parquet").options(**self._write_options)
+        versions.write_version(writer, version)
         return version
 
     def _find(self, label: str) -> Version | None:
@@ -233,10 +241,6 @@ class SeriesTable(AppendedTable):
         return standing.select(*stored.columns)
 
 
-def _date_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "date"]
-
-
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("removed")).drop(*_BOOKKEEPING)
 

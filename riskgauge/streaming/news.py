@@ -12,6 +12,8 @@ from riskgauge.operators import responses, sentiment
 from riskgauge.operators.headlines import usable_headlines
 from riskgauge.operators.rows import greatest_per_key
 from riskgauge.runtime import side_by_side
+from riskgauge.sources import files
+from riskgauge.sources.text_index import TextIndex, text_hash
 from riskgauge.streaming.base import IncrementalJob
 
 HEADLINE_SCHEMA = (
@@ -20,7 +22,7 @@ HEADLINE_SCHEMA = (
 )
 SCORED_TEXT_SCHEMA = (
     "headline string, news_date date, landed_at timestamp_ntz, query_rank int, headline_id bigint,"
-    " sentiment_score double, text_hash bigint"
+    " sentiment_score double"
 )
 RUN_SCHEMA = (
     "run_id bigint, fetched_at timestamp_ntz, weighted bigint,"
@@ -139,16 +141,26 @@ class DailySentimentStream(IncrementalJob):
         self.model = model
         self.texts = self._table("scored_texts", SCORED_TEXT_SCHEMA, ["headline", "news_date"])
         self.days = self._table("daily_sentiment", sentiment.DAILY_SCHEMA, ["news_date"])
+        self.index = TextIndex(spark, files.child(state_dir, "text_index"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revised = self.texts.upsert(self._changes(batch), batch_id).select("news_date")
-        figures = sentiment.daily_sentiment(self.texts.lookup(revised))
-        days = revised.distinct().join(figures, "news_date", "left")
-        self.days.upsert(days.withColumn("removed", F.isnull("headline_count")), batch_id)
+        if not self.index.exists() and self.texts.exists():
+            self.index.record(self.texts.written(), "headline", "news_date")
+        changes = self.texts.upsert(self._changes(batch), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.index.record(changes, "headline", "news_date", batch_id),
+            lambda: self._revise(changes.select("news_date"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.days.read()
 
+    def _revise(self, revised: DataFrame, batch_id: int) -> None:
+        figures = sentiment.daily_sentiment(self.texts.lookup(revised))
+        days = revised.distinct().join(figures, "news_date", "left")
+        self.days.upsert(days.withColumn("removed", F.isnull("headline_count")), batch_id)
+
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's copies that come first, scored, and the removal of those they displace."""
         copy = F.struct(*ARRIVAL_ORDER, "news_date")
@@ -170,18 +182,11 @@ class DailySentimentStream(IncrementalJob):
             score_headlines(firsts, self.model)
             .select("headline", *ARRIVAL_ORDER, "sentiment_score", one_row_each(effects))
             .where(F.isnotnull("news_date"))
-            .withColumn("text_hash", F.xxhash64("headline"))
         )
 
     def _held(self, arrived: DataFrame) -> DataFrame:
-        """The stored copies of the arrived texts.
-
-        The columns of hash and date serve as an index: texts are read only for days with a hit. A
-        row that was stored without a hash is always a hit.
-        """
-        hashes = arrived.select(F.explode(F.array(F.xxhash64("headline"), F.lit(None)))).distinct()
-
-        def hits(stored: DataFrame) -> DataFrame:
-            return stored.join(hashes, stored.text_hash.eqNullSafe(hashes[0]), "left_semi")
-
-        return hits(self.texts.written(hits(self.texts.written()).select("news_date")))
+        """The stored copies of the arrived texts. Only the days that the index names are read."""
+        hits = self.index.hits(arrived, "headline")
+        hashes = arrived.select(text_hash("headline").alias("wanted")).distinct()
+        stored = self.texts.written(hits.select(hits.day.alias("news_date")))
+        return stored.join(hashes, text_hash("headline") == hashes.wanted, "left_semi")

@@ -15,6 +15,7 @@ from riskgauge.runtime import shared_folder
 from riskgauge.sources.files import list_names
 from riskgauge.sources.landing import deliveries, land
 from riskgauge.sources.tables import read_table
+from riskgauge.sources.text_index import TextIndex
 from riskgauge.sources.upserts import AppendedTable
 from riskgauge.streaming.bars import VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream, SentimentHistory
@@ -81,11 +82,11 @@ def test_daily_sentiment(spark, awkward_dir, tmp_path, mistreat):
     assert_same_rows(mistreat(job, "landed_at"), expected)
 
 
-def test_texts_that_were_stored_without_a_hash_still_count_once(spark, awkward_dir, tmp_path):
+def test_texts_that_were_stored_without_an_index_still_count_once(spark, awkward_dir, tmp_path):
     job = DailySentimentStream(spark, str(tmp_path), supplied_tone_model(spark, awkward_dir))
     older, newer = deliveries(read_table(spark, awkward_dir, "headlines"), "landed_at", 2)
     job.apply(newer, 0)
-    job.texts.upsert(job.texts.read().selectExpr("* EXCEPT (text_hash)", "bigint(NULL) text_hash"))
+    job.index = TextIndex(spark, str(tmp_path / "never_written"))
     job.apply(older, 1)
     assert_same_rows(job.result(), run_sql(sentiment_sql.STREAM_DAILY_SENTIMENT, awkward_dir))
 

@@ -1,0 +1,59 @@
+from datetime import date, timedelta
+
+import pytest
+
+from riskgauge.sources.text_index import MAX_LISTED_BUCKETS, TextIndex
+from tests.support import tuples
+
+STORED = 3_000_000
+
+
+def texts(spark, *bounds):
+    day = "DATE '2024-01-01' + int(id % 300) AS published"
+    return spark.range(*bounds).selectExpr("'text ' || id AS title", day)
+
+
+def days(*bounds):
+    return sorted((date(2024, 1, 1) + timedelta(n % 300),) for n in range(*bounds))
+
+
+def scanned_rows(rows):
+    """How many rows the file scans of a query hand on, after Parquet has skipped what it can."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(n) for n in range(leaves.size())]
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.fixture(scope="module")
+def large_index(spark, tmp_path_factory):
+    index = TextIndex(spark, str(tmp_path_factory.mktemp("index")))
+    index.record(texts(spark, STORED), "title", "published")
+    return index
+
+
+@pytest.fixture
+def static_plans(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_a_small_lookup_skips_most_of_the_index(spark, large_index, static_plans):
+    assert 0 < scanned_rows(large_index.hits(texts(spark, 12), "title")) < STORED / 5
+
+
+@pytest.mark.parametrize("count", [0, 12, MAX_LISTED_BUCKETS // 2, 3 * MAX_LISTED_BUCKETS])
+def test_lookups_of_any_size_find_just_the_stored_texts(spark, large_index, count):
+    found = large_index.hits(texts(spark, STORED - count, STORED + count), "title")
+    assert tuples(found, "day") == days(STORED - count, STORED)
+
+
+def test_merging_keeps_entries_and_forgets_withdrawn_ones(spark, tmp_path):
+    index = TextIndex(spark, str(tmp_path), writes_per_merge=2)
+    assert index.hits(texts(spark, 9), "title").count() == 0
+    index.record(texts(spark, 6), "title", "published")
+    index.record(texts(spark, 2).selectExpr("*", "true AS removed"), "title", "published")
+    index.record(texts(spark, 6, 8), "title", "published")
+    assert tuples(index.hits(texts(spark, 9), "title"), "day") == days(2, 8)
