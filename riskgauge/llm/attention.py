@@ -8,15 +8,16 @@ normalised probabilities for a few logistic decisions per token.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskgauge.llm.arrays import offsets_of, owners, ranges, reduce_lists, sigmoid
+from riskgauge.llm.arrays import offsets_of, owners, ranges, reduce_lists
+
+WEIGHTS = ("embeddings", "matching", "mixing", "distances", "decisions")
 
 _WINDOWS_AT_ONCE = 96
 # Beyond this, the exponential of an attention score could overflow in single precision.
@@ -224,34 +225,67 @@ def improve_decisions(sums: np.ndarray, damping: float = 4.0) -> np.ndarray:
     return np.linalg.solve(curvature, sums[:, -1, :, None])[..., 0]
 
 
+class Trainer:
+    """Adagrad on all weights of a ``model`` that starts from each id's count, the end's last."""
+
+    def __init__(
+        self,
+        counts: np.ndarray,
+        shape: Shape,
+        windows_per_step: int = 64,
+        learning_rate: float = 0.3,
+        seed: int = 42,
+    ):
+        self._windows_per_step, self._learning_rate = windows_per_step, learning_rate
+        self._random = np.random.default_rng(seed)
+        self.model = _untrained(counts + 0.02, shape, self._random)
+        self._squares = {name: np.ones_like(getattr(self.model, name)) for name in WEIGHTS}
+
+    def warm_up(self, ids: np.ndarray, offsets: np.ndarray, steps: int) -> None:
+        """Take so many steps on these texts, going through them as often as that needs."""
+        if len(offsets) > 1:
+            (inputs, targets), paths = self._examples(ids, offsets), self.model.tree.paths()
+            order = self._random.permutation(len(targets))
+            for batch in np.resize(order, (steps, self._windows_per_step)):
+                self._step(paths, inputs[batch], targets[batch])
+
+    def learn(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+        """Learn once from every token of texts that come in parts, as ids and offsets.
+
+        Returns, by name of weights, how many of those tokens used each row.
+        """
+        nodes, _, path_offsets = paths = self.model.tree.paths()
+        counts, size = np.zeros(len(self.model.embeddings), np.int64), self._windows_per_step
+        for ids, offsets in parts:
+            inputs, targets = self._examples(ids, offsets)
+            counts += np.bincount(targets[targets >= 0], minlength=len(counts))
+            order = self._random.permutation(len(targets))
+            for batch in np.split(order, range(size, len(order), size)):
+                self._step(paths, inputs[batch], targets[batch])
+        uses = {name: np.full(len(getattr(self.model, name)), counts.sum()) for name in WEIGHTS}
+        passes = np.bincount(nodes, np.repeat(counts, np.diff(path_offsets))).astype(np.int64)
+        return uses | {"embeddings": counts, "decisions": passes}
+
+    def _examples(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs and the targets of each window of some texts."""
+        _, stride, overlap = astuple(self.model.shape)
+        inputs, targets, _ = self.model.windows(ids, offsets)
+        return sliding_window_view(inputs, overlap + stride)[::stride], targets.reshape(-1, stride)
+
+    def _step(self, paths: tuple, inputs: np.ndarray, targets: np.ndarray) -> None:
+        for name, (rows, slopes) in gradients(self.model, paths, inputs, targets).items():
+            self._squares[name][rows] = squares = self._squares[name][rows] + slopes * slopes
+            getattr(self.model, name)[rows] += self._learning_rate * slopes / np.sqrt(squares)
+
+
 def fit_attention(
-    ids: np.ndarray,
-    offsets: np.ndarray,
-    vocabulary: int,
-    shape: Shape,
-    steps: int,
-    windows_per_step: int = 64,
-    learning_rate: float = 0.3,
-    seed: int = 42,
+    ids: np.ndarray, offsets: np.ndarray, vocabulary: int, shape: Shape, steps: int, **options
 ) -> AttentionModel:
-    """Fit all weights to texts of ids below ``vocabulary`` by Adagrad on batches of windows."""
-    random = np.random.default_rng(seed)
-    counts = np.append(np.bincount(ids, minlength=vocabulary), len(offsets)) + 0.02
-    model = _untrained(counts, shape, random)
-    inputs, targets, _ = model.windows(ids, offsets)
-    if not len(targets):
-        return model
-    inputs = sliding_window_view(inputs, shape.overlap + shape.stride)[:: shape.stride]
-    targets, paths = targets.reshape(-1, shape.stride), model.tree.paths()
-    squares = {}
-    for batch in np.resize(random.permutation(len(targets)), (steps, windows_per_step)):
-        for name, (rows, slopes) in gradients(model, paths, inputs[batch], targets[batch]).items():
-            weights = getattr(model, name)
-            if name not in squares:
-                squares[name] = np.ones_like(weights)
-            squares[name][rows] += slopes * slopes
-            weights[rows] += learning_rate * slopes / np.sqrt(squares[name][rows])
-    return model
+    """Fit to texts in memory, of ids below ``vocabulary``, with a :class:`Trainer`'s options."""
+    counts = np.append(np.bincount(ids, minlength=vocabulary), len(offsets))
+    trainer = Trainer(counts, shape, **options)
+    trainer.warm_up(ids, offsets, steps)
+    return trainer.model
 
 
 def gradients(
@@ -259,7 +293,7 @@ def gradients(
 ) -> dict[str, tuple]:
     """By name of weights, the rows that a batch of windows uses and its log likelihood's slopes."""
     width, overlap = model.shape.width, model.shape.overlap
-    embedded = model.embeddings[inputs]
+    embedded = model.embeddings.take(inputs, 0)
     own = embedded[:, overlap:]
     queries = own @ model.matching
     attention = np.exp((queries @ embedded.mT).clip(-_MAX_SCORE, _MAX_SCORE)) * model.gates()
@@ -272,9 +306,10 @@ def gradients(
     targets = targets.ravel()
     depths = (offsets[targets + 1] - offsets[targets]) * (targets >= 0)
     turns, slot = ranges(offsets[targets], depths), owners(depths)
-    nodes, sides, states = nodes[turns], sides[turns], states[slot]
-    decisions = model.decisions[nodes]
-    pulls = (sides * sigmoid(-sides * np.einsum("ij,ij->i", decisions, states)))[:, None]
+    nodes, sides, states = nodes[turns], sides[turns], states.take(slot, 0)
+    decisions = model.decisions.take(nodes, 0)
+    odds = np.exp(np.minimum(sides * np.einsum("ij,ij->i", decisions, states), _MAX_SCORE))
+    pulls = (sides / (1 + odds))[:, None]
 
     to_states = _sum_rows(slot, pulls * decisions, len(targets)).reshape(own.shape)
     to_states[..., -1] = 0
@@ -286,8 +321,11 @@ def gradients(
     to_embedded[:, overlap:] += to_states + to_queries @ model.matching.T
 
     def by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        numbers, used = pd.factorize(rows.ravel())
-        return used, _sum_rows(numbers, slopes.reshape(-1, width), len(used))
+        rows, is_used = rows.ravel().astype(np.intp), np.zeros(len(model.embeddings), bool)
+        is_used[rows] = True
+        used, numbers = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+        numbers[used] = np.arange(len(used))
+        return used, _sum_rows(numbers[rows], slopes.reshape(-1, width), len(used))
 
     back = np.maximum(_distances(model.shape), 0).ravel()
     return {
@@ -300,17 +338,18 @@ def gradients(
 
 
 def _untrained(counts: np.ndarray, shape: Shape, random: np.random.Generator) -> AttentionModel:
-    """A model that gives each id its share of ``counts``, whatever the context."""
+    """A model that gives each id about its share of ``counts``, whatever the context."""
     tree = CodeTree.from_counts(counts)
     nodes, sides, offsets = tree.paths()
     below = np.repeat(counts, np.diff(offsets))
     right, left = (np.bincount(nodes, below * (sides == side)) for side in (1, -1))
-    decisions = np.zeros((len(counts) - 1, shape.width), np.float32)
-    decisions[:, -1] = np.log(right / left)
-    embeddings, matching, mixing = (
+    # Decisions of zero would pass no slope on to the attention in the first step.
+    embeddings, matching, mixing, decisions = (
         0.1 * random.standard_normal((rows, shape.width), np.float32)
-        for rows in (len(counts), shape.width, shape.width)
+        for rows in (len(counts), shape.width, shape.width, len(counts) - 1)
     )
+    decisions *= 0.1
+    decisions[:, -1] = np.log(right / left)
     nearer_first = -np.log1p(np.arange(shape.overlap + shape.stride, dtype=np.float32))
     return AttentionModel(shape, tree, embeddings, matching, mixing, nearer_first, decisions)
 
@@ -322,6 +361,9 @@ def _distances(shape: Shape) -> np.ndarray:
 
 
 def _sum_rows(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    width = rows.shape[1]
-    slots = (groups[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(slots, rows.ravel(), count * width).reshape(-1, width).astype(rows.dtype)
+    # Seen as complex numbers, two columns are added at once.
+    packed = rows if rows.shape[1] % 2 else rows.view(f"c{2 * rows.itemsize}")
+    sums = np.zeros((count, packed.shape[1]), packed.dtype)
+    slots = np.arange(sums.size).reshape(sums.shape).take(groups, 0)
+    np.add.at(sums.ravel(), slots.ravel(), packed.ravel())
+    return sums.view(rows.dtype)

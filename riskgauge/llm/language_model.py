@@ -2,25 +2,36 @@
 
 Both read a text as its words between ASCII white space, with A-Z in lower case, and then one end.
 
-Training has two phases. All weights are first fitted by gradient steps on a bounded sample. Then
-one pass over *every* training text counts its words and sums, over all its subwords, what a Newton
-step on the output layer needs. Those sums simply add up, so the pass needs no coordination between
-tasks and a retried task changes nothing.
+Every weight is learned from every training text, in three passes. The first counts words and
+subwords, which gives the baseline and the model's tree. For the second, the texts are dealt by hash
+into shards. Each shard's task takes gradient steps on all weights through all its texts, and each
+row of weights is averaged over the shards by the tokens that used it (McDonald et al., 2010). The
+third sums what a Newton step needs to fit the output layer to the averaged attention. No pass
+depends on the order or partitioning of the input, and a retried task changes nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.llm.arrays import offsets_of, reduce_lists
-from riskgauge.llm.attention import AttentionModel, Reader, Shape, fit_attention, improve_decisions
+from riskgauge.llm.attention import (
+    WEIGHTS,
+    AttentionModel,
+    Reader,
+    Shape,
+    Trainer,
+    improve_decisions,
+)
 from riskgauge.llm.batches import (
     SLICE_SIZE,
     Batches,
@@ -38,7 +49,9 @@ from riskgauge.runtime import materialize, side_by_side, temporary_table
 
 _SLICE_SIZE = 2 * SLICE_SIZE
 _WORDS_BEFORE_FLUSH = 2**20
-_OBSERVED = "key bigint, count bigint, sums array<float>"
+_COUNTED = "is_word boolean, key bigint, count bigint"
+_LEARNED = "name string, row bigint, uses bigint, weights array<float>"
+_OBSERVED = "key bigint, sums array<float>"
 _SCORED = "n_words bigint, log_counts double, rare array<bigint>, score double, n_subwords bigint"
 
 
@@ -46,8 +59,10 @@ _SCORED = "n_words bigint, log_counts double, rare array<bigint>, score double,
 class LanguageSettings:
     """How the model is fitted.
 
-    ``warm_up_rows`` and ``warm_up_bytes`` bound the sample of the first phase. The counts of at
-    most ``frequent_words`` words travel with the scoring tasks, and those of all others are joined.
+    Weights can only be averaged if they set out from a common start. ``warm_up_rows`` and
+    ``warm_up_bytes`` bound the sample that gives it. A shard holds about ``shard_subwords``, and
+    there are as many as the texts need. The counts of at most ``frequent_words`` words travel with
+    the scoring tasks, and those of all others are joined.
     """
 
     shape: Shape = Shape()
@@ -55,6 +70,7 @@ class LanguageSettings:
     warm_up_bytes: int = 3 * 2**20
     warm_up_steps: int = 1_000
     frequent_words: int = 2**19
+    shard_subwords: int = 2**22
 
 
 class LanguageModel(NamedTuple):
@@ -73,19 +89,25 @@ def fit_language_model(
     documents: DataFrame, vocabulary: list[bytes], settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
     """Learn from every row. A null text counts as empty, and a repeated row each time."""
-    sample = sample_texts(documents, documents.select("doc_id"), settings.warm_up_rows)
-    words = split_words(collect_texts(sample, settings.warm_up_bytes), lower_case=True)
-    ids, offsets = subword_table(vocabulary).encode(words, words.hashes())
-    attention = fit_attention(ids, offsets, len(vocabulary), settings.shape, settings.warm_up_steps)
-
-    with temporary_table(_observe(documents, vocabulary, attention), "observed") as observed:
-        counted = observed.where("sums IS NULL").groupBy("key").agg(F.sum("count").alias("count"))
-        attention, counts, texts = side_by_side(
+    with temporary_table(_count(documents, vocabulary), "counted") as counted:
+        totals = counted.groupBy("is_word", "key").agg(F.sum("count").alias("count"))
+        subwords, counts, texts = side_by_side(
             documents.sparkSession,
-            lambda: _improved(attention, observed.where("sums IS NOT NULL")),
-            lambda: materialize(counted, "word-counts"),
+            totals.where("NOT is_word").toArrow,
+            lambda: materialize(totals.where("is_word").drop("is_word"), "word-counts"),
             documents.count,
         )
+    id_counts = np.append(np.zeros(len(vocabulary), np.int64), texts + 1)
+    id_counts[subwords["key"].to_numpy()] = subwords["count"].to_numpy()
+
+    trainer = Trainer(id_counts, settings.shape)
+    sample = sample_texts(documents, documents.select("doc_id"), settings.warm_up_rows)
+    [encoded] = _encoded([collect_texts(sample, settings.warm_up_bytes)], vocabulary)
+    trainer.warm_up(*encoded, settings.warm_up_steps)
+    shards = -(-int(id_counts.sum()) // settings.shard_subwords)
+    attention = _averaged(trainer.model, _learn(documents, vocabulary, trainer, shards))
+    attention = _improved(attention, _observe(documents, vocabulary, attention))
+
     total, kinds = counts.agg(F.sum("count"), F.count("*")).first()
     frequent = most_frequent(counts, settings.frequent_words)
     return LanguageModel(vocabulary, attention, counts, frequent, texts, total or 0, kinds)
@@ -147,26 +169,94 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _observe(documents: DataFrame, vocabulary: list[bytes], attention: AttentionModel) -> DataFrame:
-    """Each task's ``count`` per word hash, and its ``sums`` per decision node, both by ``key``."""
+def _encoded(parts: Iterable[pa.Array], vocabulary: list[bytes]) -> Iterator[tuple]:
+    """The subword ids and offsets of each array of texts."""
+    table = subword_table(vocabulary)
+    for texts in parts:
+        words = split_words(texts, lower_case=True)
+        yield table.encode(words, words.hashes())
 
-    def rows(keys: np.ndarray, counts: pa.Array | None = None, sums: pa.Array | None = None):
-        counts = pa.nulls(len(keys), pa.int64()) if counts is None else counts
-        sums = pa.nulls(len(keys), pa.list_(pa.float32())) if sums is None else sums
-        table = pa.table({"key": keys.astype(np.int64), "count": counts, "sums": sums})
-        return table.to_batches(max_chunksize=2**14)
 
-    def observe(batches: Batches) -> Batches:
-        table, reader, tally = subword_table(vocabulary), Reader(attention), _Tally()
-        for batch in sliced(batches, _SLICE_SIZE):
-            words = split_words(batch["text"], lower_case=True)
+def _texts(batches: Batches) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in sliced(batches, _SLICE_SIZE))
+
+
+def _rows(**columns) -> list[pa.RecordBatch]:
+    return pa.table(columns).to_batches(max_chunksize=2**14)
+
+
+def _count(documents: DataFrame, vocabulary: list[bytes]) -> DataFrame:
+    """Each task's ``count`` per ``key``, which is a word's hash or else a subword's id."""
+
+    def rows(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        return _rows(is_word=np.full(len(keys), is_word), key=keys.astype(np.int64), count=counts)
+
+    def count(batches: Batches) -> Batches:
+        table, tally = subword_table(vocabulary), _Tally()
+        subwords = np.zeros(len(vocabulary), np.int64)
+        for texts in _texts(batches):
+            words = split_words(texts, lower_case=True)
             hashes = words.hashes()
-            reader.observe(*table.encode(words, hashes))
+            subwords += np.bincount(table.encode(words, hashes)[0], minlength=len(vocabulary))
             if tally.add(hashes) >= _WORDS_BEFORE_FLUSH:
-                yield from rows(*tally.flush())
-        yield from rows(*tally.flush())
+                yield from rows(True, *tally.flush())
+        yield from rows(True, *tally.flush())
+        yield from rows(False, np.flatnonzero(subwords), subwords[subwords > 0])
+
+    return documents.select(valid_text()).mapInArrow(count, _COUNTED)
+
+
+def _learn(documents: DataFrame, vocabulary: list[bytes], start: Trainer, shards: int) -> DataFrame:
+    """Each ``row`` of ``weights`` that a shard used, as it is after all of the shard's texts."""
+
+    def learn(batches: Batches) -> Batches:
+        trainer = deepcopy(start)
+        for name, uses in trainer.learn(_encoded(_texts(batches), vocabulary)).items():
+            used = np.flatnonzero(uses)
+            rows = matrix_rows(getattr(trainer.model, name).reshape(len(uses), -1)[used])
+            names = pa.repeat(name, len(used))
+            yield from _rows(name=names, row=used, uses=uses[used], weights=rows)
+
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("lot"), valid_text())
+    dealt = texts.repartition(shards, "lot").sortWithinPartitions("lot")
+    return dealt.mapInArrow(learn, _LEARNED)
+
+
+def _averaged(start: AttentionModel, learned: DataFrame) -> AttentionModel:
+    """The model with the shards' mean of each row, by uses. The vocabulary bounds their number."""
+
+    def average(batches: Batches) -> Batches:
+        sums, totals = defaultdict(float), defaultdict(int)
+        for batch in batches:
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for name, row, uses, weights in zip(*columns):
+                sums[name, row] += uses * weights.astype(float)
+                totals[name, row] += uses
+        if totals:
+            names, rows = zip(*totals)
+            means = [(sums[key] / uses).astype(np.float32) for key, uses in totals.items()]
+            yield from _rows(name=names, row=rows, uses=list(totals.values()), weights=means)
+
+    means = learned.repartition("name", "row").mapInArrow(average, _LEARNED).toArrow()
+    model = deepcopy(start)
+    for name in WEIGHTS:
+        own, weights = means.filter(pc.field("name") == name), getattr(model, name)
+        rows = weights.reshape(len(weights), -1)
+        rows[own["row"].to_numpy()] = matrix_of(own["weights"], rows.shape[1])
+    return model
+
+
+def _observe(documents: DataFrame, vocabulary: list[bytes], attention: AttentionModel) -> DataFrame:
+    """Each task's ``sums`` per decision node, which is the ``key``."""
+
+    def observe(batches: Batches) -> Batches:
+        reader = Reader(attention)
+        for ids, offsets in _encoded(_texts(batches), vocabulary):
+            reader.observe(ids, offsets)
         nodes, sums = reader.decision_sums()
-        yield from rows(nodes, sums=matrix_rows(sums.reshape(-1, np.prod(sums.shape[1:]))))
+        yield from _rows(
+            key=nodes.astype(np.int64), sums=matrix_rows(sums.reshape(-1, np.prod(sums.shape[1:])))
+        )
 
     return documents.select(valid_text()).mapInArrow(observe, _OBSERVED)
 
@@ -206,7 +296,7 @@ def _improved(attention: AttentionModel, observed: DataFrame) -> AttentionModel:
             changes = improve_decisions(np.reshape(list(totals.values()), (-1, width + 1, width)))
             yield pa.record_batch({"node": list(totals), "change": matrix_rows(changes)})
 
-    by_node = observed.select("key", "sums").repartition("key")
+    by_node = observed.repartition("key")
     changes = by_node.mapInArrow(solve, "node bigint, change array<double>").toArrow()
     decisions = attention.decisions.copy()
     decisions[changes["node"].to_numpy()] += matrix_of(changes["change"], width)

@@ -2,13 +2,21 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from riskgauge.llm import queries
 from riskgauge.llm.arrays import offsets_of
-from riskgauge.llm.attention import Reader, Shape, fit_attention, gradients, improve_decisions
+from riskgauge.llm.attention import (
+    CodeTree,
+    Reader,
+    Shape,
+    fit_attention,
+    gradients,
+    improve_decisions,
+)
 from riskgauge.llm.language_model import LanguageSettings, fit_language_model, score_texts
 from tests.llm.corpus import documents, lower, odd_documents, prose, words_of
 
@@ -110,6 +118,33 @@ def test_texts_outside_the_warm_up_sample_are_learned_from(spark):
     assert_base_scores(before, texts, [])
 
 
+def test_the_tree_and_all_weights_learn_from_texts_outside_the_warm_up_sample(spark):
+    texts = [prose(random.Random(n), 80) for n in range(40)] + ["quick jinx"]
+    cold = LanguageSettings(warm_up_bytes=0)
+    start, fitted = (
+        fit_language_model(documents(spark, t), BYTES, cold).attention for t in ([], texts)
+    )
+    spelled = "".join(f" {word}" for text in texts for word in words_of(text)).encode()
+    counts = np.append(np.bincount(list(spelled), minlength=256), len(texts) + 1)
+    np.testing.assert_array_equal((fitted.embeddings != start.embeddings).any(axis=1), counts > 0)
+    np.testing.assert_array_equal(fitted.tree.parents, CodeTree.from_counts(counts + 0.02).parents)
+    for name in ("matching", "mixing", "distances"):
+        assert not np.allclose(getattr(fitted, name), getattr(start, name))
+
+
+def test_every_shard_counts_and_partitioning_does_not(spark):
+    texts = [f"{prose(random.Random(n), 400)} {n}" for n in range(10)]
+    rows = documents(spark, texts, ids=[None, None, 1, 1, *range(2, 8)])
+    sharded = replace(QUICK, warm_up_bytes=0, shard_subwords=4_000)
+    start, first, second = (
+        fit_language_model(table, BYTES, sharded).attention
+        for table in (rows.limit(0), rows, rows.repartition(5))
+    )
+    assert (first.embeddings != start.embeddings)[list(b"0123456789")].any(axis=1).all()
+    for name in ("embeddings", "matching", "mixing", "distances", "decisions"):
+        np.testing.assert_allclose(getattr(first, name), getattr(second, name), atol=1e-3)
+
+
 def test_the_query_counts_as_brute_force_and_generalises(spark, sample_dir):
     table = queries.read_corpus_table(spark, sample_dir, "documents")
     texts = dict(table.select("doc_id", "text").collect())
