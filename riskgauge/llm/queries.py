@@ -80,8 +80,19 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence of 2,048 tokens."""
-    return pack(read_corpus_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in a training sequence of 2,048 tokens.
+
+    No sequence holds two pieces of one ``cluster``, which is a group of exact and near copies.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    # Under a hash of id and text, rows with a null or shared id each find their own group.
+    key, length = F.xxhash64("doc_id", "text"), packing.word_tokens(F.col("text"))
+    groups = jaccard_join.near_duplicate_groups(documents.select(key.alias("doc_id"), "text"))
+    clusters = groups.select(F.col("doc_id").alias("key"), "component_id").dropDuplicates(["key"])
+    sized = documents.select("doc_id", "source", key.alias("key"), length.alias("length"))
+    return packing.pack_documents(
+        sized.join(clusters, "key"), F.col("length"), F.col("source"), F.col("component_id")
+    )
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +150,7 @@ def classify(documents: DataFrame, classifier: quality_classifier.TextClassifier
 
 
 def pack(documents: DataFrame) -> DataFrame:
-    """Pack documents by their words, mixing sources and keeping equal texts apart."""
+    """Pack documents already rid of near copies, mixing sources and keeping equal texts apart."""
     length = packing.word_tokens(F.col("text"))
     return packing.pack_documents(documents, length, F.col("source"), F.xxhash64("text"))
 

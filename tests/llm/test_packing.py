@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.llm import queries
 from riskgauge.llm.packing import PackingSettings, best_fit, pack_documents
-from tests.llm.corpus import documents, odd_documents, words_of
+from tests.llm.corpus import documents, edited, odd_documents, prose, words_of
 from tests.support import tuples
 
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 80])
@@ -65,6 +65,20 @@ def test_the_query_packs_every_token_tightly(spark, sample_dir):
     assert assert_valid(queries.packed_sequences(spark, sample_dir).collect(), lengths) > 0.98
 
 
+def test_the_query_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    chance = random.Random(5)
+    text = prose(chance, 200)
+    copies = [text, text.replace("a", "A"), text.replace(" ", "  "), edited(chance, text, 1)]
+    texts = [*copies, edited(chance, text, 1), prose(chance, 100), prose(chance, 50), None]
+    rows = documents(spark, texts, list("abcdefgh"), [0, 1, 2, 3, None, 3, None, 4])
+    rows.union(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    packed.sort(key=lambda row: row.source)
+    assert [row.n_tokens for row in packed] == [201] * 5 + [101, 51, 0]
+    assert len({row.bin_id for row in packed[:5]}) == len({row.bin_id for row in packed[:7]}) == 5
+    assert sorted(Counter(row.cluster for row in packed).values()) == [1, 1, 1, 5]
+
+
 def test_a_hot_source_and_cluster_spread_over_shards_on_any_partitioning(spark):
     chance = random.Random(6)
     items = [
