@@ -3,15 +3,16 @@
 Every run of k words of a text is hashed and joined to the places where it stands in a template. A
 hit votes for its diagonal: its position in the text minus that in the template. A verbatim copy
 puts all its votes on one diagonal, and each added or missing word moves the rest to the next one,
-so neighbouring diagonals are merged into the strongest among them. Where that gathers enough votes,
-the span is extended from one of its hits in both directions and verified by word edit distance.
+so neighbouring diagonals vote together as a band. Where that gathers enough votes, a span is
+extended in both directions from a hit of its strongest diagonal and verified by word edit distance.
+If that fails, all the band's other hits are tried, and the best span is kept.
 """
 
 import re
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskgauge.llm.bounded import MAX_BROADCAST_ROWS
@@ -27,6 +28,7 @@ MAX_EDIT_PERCENT = 20
 
 # Edit distance works on characters, so each word of a template is spelled as one from here on.
 _FIRST_LETTER = 0x10000
+_DIAGONAL = ("row_key", "template", "max_edits", "diagonal")
 _TEMPLATE_SCHEMA = (
     "template int, label string, words array<string>, length int, width int, max_edits int,"
     " letters array<string>, spelling string"
@@ -68,7 +70,13 @@ def license_spans(
     words = texts.select("row_key", _words("text").alias("words"))
     grams = _grams(words.withColumn("width", F.explode(F.lit(widths))), gram_words)
     hits = grams.drop("words").join(F.broadcast(places), "gram")
-    return _verify(materialize(_vote(hits), "license-candidates"), texts, patterns)
+    diagonals = materialize(_vote(hits), "license-candidates")
+    leaders = diagonals.where("leads").withColumn("anchor", F.array_min("anchors"))
+    spans = materialize(_verify(leaders, texts, patterns), "license-spans")
+    others = materialize(_untried(diagonals, spans), "license-retries")
+    if not others.isEmpty():
+        spans = spans.union(_verify(others, texts, patterns))
+    return _best(spans)
 
 
 def _patterns(
@@ -102,28 +110,58 @@ def _grams(rows: DataFrame, max_width: int) -> DataFrame:
     return runs.withColumn("gram", F.xxhash64(*members))
 
 
+def _near(place: str, reach: Column) -> WindowSpec:
+    """The rows of the same text and template whose ``place`` is at most ``reach`` away."""
+    # A window's range must be a constant, so places are measured in reaches.
+    scaled = F.col(place) / (reach + 0.5)
+    return Window.partitionBy("row_key", "template").orderBy(scaled).rangeBetween(-1, 1)
+
+
 def _vote(hits: DataFrame) -> DataFrame:
-    """Each ``diagonal`` that leads a band with enough votes, and its first hit as ``anchor``.
+    """Each ``diagonal`` whose band has enough votes, whether it ``leads`` it, and its ``anchors``.
 
     Its band holds the diagonals that the template's allowance of edits can reach. Stray hits
-    further off have no say, however closely they follow one another.
+    further off have no say, however closely they follow one another. Consecutive hits extend to
+    the same span, so only the first of each run is an anchor.
     """
     match = ("row_key", "template", "length", "width", "max_edits")
     diagonal, length, width, max_edits = map(F.col, ("diagonal", *match[2:]))
     diagonals = hits.groupBy(*match, (hits.position - hits.place).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("position").alias("anchor")
+        F.count("*").alias("votes"), F.collect_set("place").alias("places")
     )
-    # A window's range must be a constant, so diagonals are measured in allowances.
-    band = Window.partitionBy(*match).orderBy(diagonal / (max_edits + 0.5)).rangeBetween(-1, 1)
+    band = _near("diagonal", max_edits)
     merged = diagonals.select(
         "*",
-        F.sum("votes").over(band).alias("band_votes"),
+        F.array_distinct(F.flatten(F.collect_list("places").over(band))).alias("band_places"),
         F.max_by(diagonal, F.struct("votes", -diagonal)).over(band).alias("leader"),
     )
     # An edit spoils at most as many of the template's grams as a gram has words.
-    enough = merged.band_votes >= length - width + 1 - width * max_edits
-    leaders = merged.where(enough & (merged.leader == diagonal))
-    return leaders.select("row_key", "template", "diagonal", "anchor")
+    enough = F.size("band_places") >= length - width + 1 - width * max_edits
+    firsts = F.array_except("places", F.transform("places", lambda place: place + 1))
+    return merged.where(enough).select(
+        *_DIAGONAL,
+        (merged.leader == diagonal).alias("leads"),
+        F.transform(firsts, lambda place: place + diagonal).alias("anchors"),
+    )
+
+
+def _untried(diagonals: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every remaining ``anchor`` of the diagonals in whose band no span has been found."""
+    found = spans.select(*_DIAGONAL, F.lit(True).alias("found"))
+    settled = F.max("found").over(_near("diagonal", F.col("max_edits")))
+    marked = diagonals.unionByName(found, allowMissingColumns=True).withColumn("settled", settled)
+    anchors = marked.where("settled IS NULL").withColumn("anchor", F.explode("anchors"))
+    return anchors.where("NOT leads OR anchor > array_min(anchors)").select(*_DIAGONAL, "anchor")
+
+
+def _best(spans: DataFrame) -> DataFrame:
+    """The best of the spans that different anchors give for one notice, once."""
+    start, end, length, max_edits = map(F.col, ("start_word", "end_word", "length", "max_edits"))
+    # Two readings of a notice may each begin an allowance off, but they always overlap.
+    rivals = _near("start_word", F.least(2 * max_edits, length - max_edits - 1))
+    rank = F.array(-F.col("similarity"), end - start, start)
+    best = spans.withColumn("is_best", rank == F.min(rank).over(rivals)).where("is_best")
+    return best.drop("is_best", "diagonal", "length", "max_edits").distinct()
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -158,7 +196,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> Dat
         F.reverse(F.slice("before", 1, spans.backwards.taken)),
         F.slice("after", 1, spans.forwards.taken),
     )
-    verified = spans.where(edits <= max_edits).select(
+    return spans.where(edits <= max_edits).select(
         "doc_id",
         "template",
         "label",
@@ -167,8 +205,10 @@ def _verify(candidates: DataFrame, texts: DataFrame, patterns: DataFrame) -> Dat
         (1 - edits / length).alias("similarity"),
         F.array_join(found, " ").alias("matched"),
         "row_key",
+        "diagonal",
+        "length",
+        "max_edits",
     )
-    return verified.distinct()
 
 
 def _extend(side: str, wanted: Column) -> Column:
