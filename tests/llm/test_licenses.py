@@ -133,19 +133,12 @@ def test_every_notice_within_its_allowance_is_found_once(spark):
 
 
 def test_a_notice_is_found_where_stray_hits_outvote_each_of_its_pieces(spark):
-    # A made-up notice that repeats a phrase, edited throughout and put right behind that phrase.
-    wording = "a b c d e f g h a b c d e f g h " + " ".join(f"w{n}" for n in range(24))
-    outvoted = wording.split()
-    for place in (1, 7, 13, 19, 25, 31, 37):
-        outvoted[place] = "new"
-    texts = [" ".join([*"abcdefgh", *outvoted]), " ".join([*"abcdefgh", *outvoted] * 2)]
-    spans = licenses.license_spans(documents(spark, texts), [Template("own", wording)])
-    similarity = pytest.approx(1 - 7 / 40)
-    assert tuples(spans, "doc_id", "start_word", "end_word", "similarity") == [
-        (0, 8, 48, similarity),
-        (1, 8, 48, similarity),
-        (1, 56, 96, similarity),
-    ]
+    # A made-up notice, cut into short pieces by added words and put behind its own beginning.
+    words = [f"w{n}" for n in range(40)]
+    cuts = (5, 10, 15, 20, 24, 28, 32, 36)
+    text = " ".join(words[:7] + ["new " * (n in cuts) + word for n, word in enumerate(words)])
+    spans = licenses.license_spans(documents(spark, [text]), [Template("own", " ".join(words))])
+    assert tuples(spans, "start_word", "end_word", "similarity") == [(7, 55, pytest.approx(0.8))]
 
 
 def test_every_template_finds_itself_without_python(spark):
