@@ -49,3 +49,43 @@ SELECT d.doc_id, d.source,
 FROM documents d LEFT JOIN judged USING (doc_id)
 GROUP BY d.doc_id, d.source
 """
+
+# Over a relation ``occurrences`` with one ``word`` per row. Candidates share a word or a deletion.
+VARIANTS_OF_OCCURRENCES = """
+words AS (
+  SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY 1 HAVING n >= 3
+), deletions AS (
+  SELECT word, n, i, word[:i - 1] || word[i + 1:] AS rest
+  FROM (SELECT *, unnest(generate_series(1, length(word))) AS i FROM words)
+), indels AS (
+  SELECT d.word, w.word AS other FROM deletions d JOIN words w ON d.rest = w.word
+), near AS (
+  SELECT a.word, b.word AS other FROM deletions a JOIN deletions b USING (rest, i)
+  WHERE a.word <> b.word
+  UNION SELECT word, other FROM indels
+  UNION SELECT other, word FROM indels
+), best AS (
+  SELECT near.word, count(*) AS n_near, max(o.n) AS best_n,
+    first(other ORDER BY o.n DESC, other) AS best
+  FROM near JOIN words o ON o.word = other GROUP BY 1
+), formed AS (
+  SELECT word, n, coalesce(n_near, 0) AS n_near,
+    CASE WHEN best_n >= 2 * n THEN best END AS form,
+    CASE WHEN best_n >= 2 * n THEN best_n END AS form_n
+  FROM words LEFT JOIN best USING (word)
+), rooted AS (
+  SELECT word, word AS root FROM formed WHERE form IS NULL
+  UNION ALL
+  SELECT f.word, r.root FROM formed f JOIN rooted r ON f.form = r.word
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""
+
+LOWER_CASE_WORDS = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+  translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+  '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents
+"""
+
+SPELLING_GROUPS = f"WITH RECURSIVE occurrences AS ({LOWER_CASE_WORDS}), {VARIANTS_OF_OCCURRENCES}"
