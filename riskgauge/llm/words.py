@@ -69,7 +69,7 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, lower_case: bool = False) -> Spans:
     """The runs of characters other than ASCII white space; optionally with A-Z in lower case."""
-    data, bounds = _terminated(pc.ascii_lower(texts) if lower_case else texts)
+    data, bounds = terminated_bytes(pc.ascii_lower(texts) if lower_case else texts)
     blank = (data == SPACE) | (data - np.uint8(9) <= 4)
     starts, ends = np.flatnonzero(np.diff(blank, prepend=True)).reshape(-1, 2).T.copy()
     return Spans(data, starts, ends, np.searchsorted(starts, bounds))
@@ -77,7 +77,7 @@ def split_words(texts: pa.Array, lower_case: bool = False) -> Spans:
 
 def split_lines(texts: pa.Array) -> Spans:
     """The stretches between line feeds, at the same byte positions as :func:`split_words` uses."""
-    data, bounds = _terminated(texts)
+    data, bounds = terminated_bytes(texts)
     ends = np.flatnonzero(data == NEWLINE)
     starts = np.append(0, ends + 1)[:-1]
     return Spans(data, starts, ends, np.searchsorted(starts, bounds))
@@ -132,7 +132,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], np.searchsorted(firsts, offsets)
 
 
-def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`utf8_bytes`, with a line feed after each text so that none runs into the next."""
     nothing, line_feed = pa.scalar("", texts.type), pa.scalar("\n", texts.type)
     return utf8_bytes(pc.binary_join_element_wise(texts.fill_null(""), nothing, line_feed))
