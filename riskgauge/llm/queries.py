@@ -1,8 +1,8 @@
 """Each corpus operator applied to the tables of a data folder, with its production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding). A document's source is its host, and its language is
-the section of the site that it is in.
+toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). A document's source is
+its host, and its language is the section of the site that it is in.
 """
 
 import os
@@ -20,7 +20,10 @@ from riskgauge.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    resampling,
+    secret_scan,
     sentence_pieces,
+    spelling,
     subwords,
     toxicity,
 )
@@ -143,6 +146,44 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.join(summary, "row_key", "left").drop("row_key").fillna(nothing)
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring word with its commoner spelling one edit away, and the root of its group."""
+    return spelling.group_spellings(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, from the fixed rules and a tagger fitted on the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return summarize_secrets(secret_scan.scan_secrets(documents, secret_scan.fit_tagger(documents)))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its ``rank`` if among the quarter drawn."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(*tables)
+
+
+def summarize_secrets(scanned: DataFrame) -> DataFrame:
+    """Per scanned row, its secrets as ``kind:start:end`` in ``spans``, and their number by kind.
+
+    ``base_sha256`` is a digest of only those that the rules found, which no refit can change.
+    """
+    secrets = F.col("secrets")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter(secrets, lambda secret: secret.kind.isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        each = F.transform(chosen, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(each, ",")
+
+    *by_rule, tagged = (
+        F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KINDS
+    )
+    digest = F.sha2(listed(of_kind(*secret_scan.RULES)), 256).alias("base_sha256")
+    return scanned.select("doc_id", *by_rule, digest, listed(secrets).alias("spans"), tagged)
+
+
 def classify(documents: DataFrame, classifier: quality_classifier.TextClassifier) -> DataFrame:
     """Classify documents with their source as the host and their language as the path."""
     host, path = F.col("source"), F.col("lang")
@@ -165,4 +206,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _tokenizer_file(folder: str | None, name: str) -> Path:
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
