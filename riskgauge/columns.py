@@ -27,9 +27,14 @@ MARGINS = ("margin_low", "margin_medium", "margin_high")
 CLASS_COUNTS = ("low_count", "medium_count", "high_count")
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def doubles(names: Iterable[str]) -> str:
     """Schema text that declares each name as a double."""
-    return ", ".join(f"{name} double" for name in names)
+    return ", ".join(f"{quoted(name)} double" for name in names)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

@@ -1,53 +1,92 @@
-"""Tables published as a folder of plain CSV files, which any tool can read by its path alone."""
+"""Tables published as a folder of plain CSV files, which any tool can read by its path alone.
 
-import math
+An export has two steps. Spark first writes all files into a hidden staging folder, where every
+attempt of a task has a file of its own. They are then renamed onto the fixed names ``rows-0.csv``,
+``rows-1.csv`` and so on. The folder's ``_export.json`` says that it is incomplete while that goes
+on, and afterwards lists the files with their sizes. A stop therefore leaves either the earlier
+table untouched, or a folder that is known to be incomplete until the export is run again.
+"""
+
+import csv
+import io
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import csv
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskgauge.runtime import temporary_table
-from riskgauge.sources import files
+from riskgauge.runtime import concurrently
+from riskgauge.sources import files, formats
 
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 1_000_000
 FIRST_FILE = "rows-0.csv"
+RECORD = "_export.json"
 
 _OWN_FILE = re.compile(r"rows-(0|[1-9][0-9]*)\.csv")
+# Under another ending, staged files are not even found by a search for CSV files in all subfolders.
+_STAGED_ENDING = "tmp"
+
+
+class IncompleteExport(OSError):
+    """A folder's files are not, or are no longer, those of one finished export."""
 
 
 def export_csv(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` in place of the folder's earlier export, and return their number.
 
-    The files have fixed names and each has a header. An export writes at least as many as the one
-    before it, so no outdated row is left and nothing has to be deleted. A stopped export is mended
-    by running it again. A folder that holds any other visible file is refused with a ValueError.
+    Every file has a header. Files that a larger earlier export had are cut down to that header, so
+    no outdated row is left. A folder that holds any other visible file raises a ValueError.
     """
-    spark, names = rows.sparkSession, rows.columns
-    visible = [name for name in files.list_names(spark, folder) if not name.startswith((".", "_"))]
-    if foreign := [name for name in visible if not _OWN_FILE.fullmatch(name)]:
+    spark = rows.sparkSession
+    earlier = _visible_names(spark, folder)
+    if foreign := [name for name in earlier if not _OWN_FILE.fullmatch(name)]:
         raise ValueError(f"{folder} holds files that are not from an export, such as {foreign[0]}")
-    earlier = max((int(_OWN_FILE.fullmatch(name)[1]) for name in visible), default=0) + 1
-    uri = files.make_folder(spark, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, path), written = files.open_in_task(uri), 0
-        number = TaskContext.get().partitionId()
-        with system.open_output_stream(f"{path}/rows-{number}.csv") as file:
-            file.write(f"{','.join(names)}\n".encode())
-            for batch in batches:
-                csv.write_csv(batch, file, csv.WriteOptions(include_header=False))
-                written += len(batch)
-        yield pa.record_batch({"written": [written]})
-
-    with temporary_table(rows, "export") as stored:
-        count = stored.count()
-        parts = max(earlier, math.ceil(count / ROWS_PER_FILE))
-        # In a fixed order, every attempt of a task writes the same bytes.
-        dealt = stored.repartition(parts, *names).sortWithinPartitions(*names)
-        # Spark would start no task at all for a shuffle without rows.
-        dealt = dealt if count else spark.range(parts, numPartitions=parts).where("id < 0")
-        return dealt.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0]
+    with files.TemporaryFolder(spark, folder, "_staging") as staging:
+        parts_dir = files.child(staging, "rows")
+        options = {"extension": _STAGED_ENDING, "maxRecordsPerFile": ROWS_PER_FILE}
+        formats.writer(rows, "csv").options(**options).save(parts_dir)
+        count = formats.reader(spark, "csv").schema(rows.schema).load(parts_dir).count()
+
+        parts = enumerate(_visible_names(spark, parts_dir))
+        staged = {f"rows-{number}.csv": files.child(parts_dir, name) for number, name in parts}
+        for name in {FIRST_FILE, *earlier} - set(staged):
+            staged[name] = files.child(staging, f"{name}.{_STAGED_ENDING}")
+            files.write_text(spark, staged[name], _header(rows.columns))
+
+        def publish(name: str) -> tuple[str, int]:
+            size = files.size(spark, staged[name])
+            files.replace(spark, staged[name], files.child(folder, name))
+            return name, size
+
+        def record(state: str, **facts) -> None:
+            draft = files.child(staging, state)
+            files.write_text(spark, draft, json.dumps({"state": state, **facts}))
+            files.replace(spark, draft, files.child(folder, RECORD))
+
+        record("incomplete")
+        record("complete", rows=count, files=dict(concurrently(spark, publish, staged)))
+    return count
+
+
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether an export has at least begun to publish its files in a folder."""
+    return any(files.exists(spark, files.child(folder, name)) for name in (RECORD, FIRST_FILE))
+
+
+def require_complete(spark: SparkSession, folder: str) -> None:
+    """Raise :class:`IncompleteExport` unless the folder holds just the files of its record."""
+    path = files.child(folder, RECORD)
+    record = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+    names = _visible_names(spark, folder)
+    sizes = concurrently(spark, lambda name: files.size(spark, files.child(folder, name)), names)
+    if record.get("files") != dict(zip(names, sizes)):
+        raise IncompleteExport(f"the export at {folder} was stopped or altered; run it again")
+
+
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if not name.startswith((".", "_"))]
+
+
+def _header(names: Sequence[str]) -> str:
+    csv.writer(line := io.StringIO(), lineterminator="\n").writerow(names)
+    return line.getvalue()

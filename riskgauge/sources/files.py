@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -23,11 +24,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    entries = system.listStatus(location)
-    # As one text, the whole listing leaves the JVM in a single call.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
+
+
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a glob of one or more levels."""
+    system, _ = _locate(spark, folder)
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder))
+    entries = system.globStatus(_locate(spark, child(literal, pattern))[1])
+    levels = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-levels:]) for path in _paths(spark, entries))
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -36,6 +42,35 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, in place of any file that has it."""
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(_locate(spark, source)[1], location, options)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make sure that a folder exists and return its full URI."""
     system, location = _locate(spark, path)
@@ -77,3 +112,10 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _paths(spark: SparkSession, entries) -> list[str]:
+    # As one text, the whole listing leaves the JVM in a single call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path for path in listing.split("\0") if path]

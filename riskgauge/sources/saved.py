@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskgauge.columns import require_columns
+from riskgauge.columns import quoted, require_columns
 from riskgauge.runtime import concurrently
 from riskgauge.sources import exports, files, formats
 from riskgauge.sources.versions import is_complete, next_version, started_versions, write_version
@@ -51,6 +51,7 @@ def read_saved_table(
     Columns are matched by name. A missing table raises FileNotFoundError, and one that lacks any
     ``required`` column (by default every declared one) raises a ValueError naming them. With
     ``keep_others``, undeclared columns follow as they are stored, which in a CSV file is as text.
+    An export that was stopped while it replaced its files raises ``exports.IncompleteExport``.
     """
     found = _find_table(spark, path)
     if found is None:
@@ -62,8 +63,9 @@ def read_saved_table(
     if file_format != "parquet":
         fields = StructType([declared.get(field.name, field) for field in stored.schema])
         stored = formats.reader(spark, file_format).schema(fields).load(location)
-    typed = (stored[n].cast(field.dataType) for n, field in declared.items() if n in stored.columns)
-    others = (f"`{name}`" for name in stored.columns if keep_others and name not in declared)
+    present = (field for name, field in declared.items() if name in stored.columns)
+    typed = (stored[quoted(field.name)].cast(field.dataType) for field in present)
+    others = (quoted(name) for name in stored.columns if keep_others and name not in declared)
     return stored.select(*typed, *others)
 
 
@@ -73,9 +75,10 @@ def _find_table(spark: SparkSession, path: str) -> tuple[str, str] | None:
     if versions:
         whole = (v for v in versions if v.label in formats.FORMATS and is_complete(spark, v))
         return next(((v.path, v.label) for v in whole), None)
+    if exports.is_export(spark, path):
+        exports.require_complete(spark, path)
+        return str(path), "csv"
     suffix = str(path).rstrip("/").rpartition(".")[2]
     if suffix in formats.FORMATS and files.exists(spark, path):
         return str(path), suffix
-    if files.exists(spark, files.child(path, exports.FIRST_FILE)):
-        return str(path), "csv"
     return None

@@ -37,6 +37,12 @@ def is_complete(spark: SparkSession, version: Version) -> bool:
     return files.exists(spark, files.child(version.path, _SUCCESS_MARKER))
 
 
+def newest_complete(spark: SparkSession, folder: str, labels: str) -> Version | None:
+    """The last write that ran to its end, of those whose label matches the pattern ``labels``."""
+    wanted = (v for v in started_versions(spark, folder) if re.fullmatch(labels, v.label))
+    return next((version for version in wanted if is_complete(spark, version)), None)
+
+
 def next_version(spark: SparkSession, folder: str, label: str) -> Version:
     """Where the next write into a table folder goes."""
     number = 1 + max((version.number for version in started_versions(spark, folder)), default=0)
@@ -47,3 +53,9 @@ def write_version(writer: DataFrameWriter, version: Version) -> None:
     """Run ``writer`` into a version's subfolder, which must not exist yet."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
     log.info("wrote %s", version.path)
+
+
+def mark_complete(spark: SparkSession, version: Version) -> None:
+    """End a write that is made of several steps."""
+    files.write_text(spark, files.child(version.path, _SUCCESS_MARKER), "")
+    log.info("wrote %s", version.path)
