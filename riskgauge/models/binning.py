@@ -20,19 +20,29 @@ _GRID_UNIT = 1e-6
 
 
 def edges_and_class_rows(
-    frame: DataFrame, features: Sequence[str], max_bins: int
-) -> tuple[Edges, np.ndarray]:
-    """The upper edges of each feature's bins but the last, and the rows per class, in one pass."""
+    rows: DataFrame, features: Sequence[str], fits: int, max_bins: int
+) -> list[tuple[Edges, np.ndarray]]:
+    """For each fit: the upper edges of each feature's bins but the last, and its rows per class.
+
+    ``rows`` has the features, ``risk_label`` and ``fits``, in which bit k is set if fit k trains on
+    the row. One pass serves all fits, and each sees only the counts of its own rows.
+    """
     points = (
         F.rint(F.signum(name) * F.log1p(F.abs(name) / _GRID_UNIT) * _GRID_STEPS)
-        for name in features
+        for name in rows.columns[: len(features)]
     )
-    values = F.array(frame.risk_label.cast("double"), *points)
-    stacked = frame.select(F.posexplode(values).alias("column", "point"))
+    values = F.array(rows.risk_label.cast("double"), *points)
+    stacked = rows.select("fits", F.posexplode(values).alias("column", "point"))
     # The whole range of doubles has under 400,000 grid points, and a feature uses a few thousand.
-    tally = stacked.groupBy("column", "point").count().toArrow().sort_by("point")
-    column, point, count = columns_of(tally, tally.column_names).values()
+    tally = stacked.groupBy("fits", "column", "point").count().toArrow().sort_by("point")
+    members, *counts = columns_of(tally, tally.column_names).values()
+    each_fit = (members >> fit & 1 > 0 for fit in range(fits))
+    return [_binning(features, *(values[own] for values in counts), max_bins) for own in each_fit]
 
+
+def _binning(
+    features: Sequence[str], column: np.ndarray, point: np.ndarray, count: np.ndarray, max_bins: int
+) -> tuple[Edges, np.ndarray]:
     labels = point[column == 0]
     if not len(labels):
         raise ValueError("there are no training rows")
@@ -41,10 +51,10 @@ def edges_and_class_rows(
     if np.isnan(point).any():
         gappy = (features[place - 1] for place in np.unique(column[np.isnan(point)]))
         raise ValueError(f"training rows lack values of: {', '.join(gappy)}")
-    edges = {
-        name: _edges(point[column == place], count[column == place], max_bins)
-        for place, name in enumerate(features, 1)
-    }
+    edges = {}
+    for place, name in enumerate(features, 1):
+        points, firsts = np.unique(point[column == place], return_index=True)
+        edges[name] = _edges(points, np.add.reduceat(count[column == place], firsts), max_bins)
     return edges, np.bincount(labels.astype(int), count[column == 0], len(RISK_CLASSES))
 
 

@@ -7,7 +7,8 @@ sibling leaves only the smaller is summed, and the other is what remains of thei
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -29,14 +30,32 @@ _NEGLIGIBLE = 1e-9
 Leaves = Sequence[tuple[int, int]]
 
 
+class Fit(NamedTuple):
+    """What one model is fitted with: bin k of a feature ends at ``edges[feature][k]``.
+
+    Boosting goes on from the margins of ``start``, which has no trees if the fit is a fresh one.
+    """
+
+    edges: Edges
+    class_weights: np.ndarray
+    start: RiskModel
+
+
+class Level(NamedTuple):
+    """The growing trees of one fit, and the leaves whose sums are wanted next."""
+
+    trees: Sequence[Tree]
+    leaves: Leaves
+
+
 class Histograms(Protocol):
-    """Training data that can be summed by leaf, wherever it is held."""
+    """The training data of several fits, which can be summed by leaf wherever it is held."""
 
-    def histograms(self, trees: Sequence[Tree], leaves: Leaves) -> np.ndarray:
-        """Sums indexed by kind of sum, leaf, feature and bin."""
+    def histograms(self, levels: Sequence[Level]) -> list[np.ndarray]:
+        """For each fit, sums indexed by kind of sum, leaf, feature and bin."""
 
-    def add(self, trees: Sequence[Tree]) -> None:
-        """Add finished trees to the margins."""
+    def add(self, trees: Sequence[Sequence[Tree]]) -> None:
+        """Add each fit's finished trees to its margins."""
 
 
 class BinnedRows(NamedTuple):
@@ -49,13 +68,12 @@ class BinnedRows(NamedTuple):
     class_weights: np.ndarray
 
     @classmethod
-    def from_values(cls, columns: Columns, edges: Edges, class_weights: np.ndarray) -> "BinnedRows":
-        """Rows to which no tree has been added yet."""
-        bins = np.stack([np.searchsorted(ends, columns[name]) for name, ends in edges.items()])
-        labels = columns["risk_label"].astype(np.int8)
-        margins = np.zeros((len(RISK_CLASSES), len(labels)))
+    def from_values(cls, columns: Columns, labels: np.ndarray, fit: Fit) -> "BinnedRows":
+        """Rows with the margins that a fit starts from."""
+        bins = np.stack([np.searchsorted(ends, columns[name]) for name, ends in fit.edges.items()])
+        margins = fit.start.margins(columns, len(labels))
         narrow = bins.astype(np.min_scalar_type(bins.max()))
-        return cls(narrow, labels, margins, edges, class_weights)
+        return cls(narrow, labels.astype(np.int8), margins, fit.edges, fit.class_weights)
 
     def add(self, trees: Sequence[Tree]) -> None:
         """Add finished trees to the margins."""
@@ -66,7 +84,7 @@ class BinnedRows(NamedTuple):
         """Sums indexed by kind of sum, leaf, feature and bin."""
         sums = np.zeros(histogram_shape(leaves, self.edges))
         odds, width = probabilities(self.margins), sums.shape[-1]
-        numbers, positions = np.transpose(leaves)
+        numbers, positions = np.array(leaves, int).reshape(-1, 2).T
         for number in np.unique(numbers):
             tree, own = trees[number], np.flatnonzero(numbers == number)
             first_slots = np.full(len(tree.nodes), -1)
@@ -85,6 +103,20 @@ class BinnedRows(NamedTuple):
         return sums
 
 
+class HeldRows(NamedTuple):
+    """The rows of a single fit, in the task that fits it."""
+
+    rows: BinnedRows
+
+    def histograms(self, levels: Sequence[Level]) -> list[np.ndarray]:
+        """The fit's sums."""
+        return [self.rows.histograms(*levels[0])]
+
+    def add(self, trees: Sequence[Sequence[Tree]]) -> None:
+        """Add the fit's finished trees to the margins."""
+        self.rows.add(trees[0])
+
+
 def histogram_shape(leaves: Leaves, edges: Edges) -> tuple[int, ...]:
     """The shape of the sums of these leaves."""
     return len(SUMS), len(leaves), len(edges), max(map(len, edges.values())) + 1
@@ -97,49 +129,64 @@ def balanced_weights(class_rows: np.ndarray) -> np.ndarray:
 
 
 def boost(
-    data: Histograms,
-    edges: Edges,
-    class_weights: np.ndarray,
-    settings: BoostingSettings,
-) -> RiskModel:
-    """Fit a model to data whose bin k of a feature ends at ``edges[feature][k]``.
-
-    The three trees of a boosting round grow together, one level per call for histograms.
+    data: Histograms, fits: Sequence[Fit], settings: BoostingSettings
+) -> Iterator[list[RiskModel]]:
+    """The model of each fit after every further boosting round, up to ``settings.rounds``.
+
+    The trees of all classes and all fits grow together, one level per call for histograms.
     """
-    features = tuple(edges)
-    preference = np.random.default_rng(settings.seed).permutation(len(features))
-    names = [features[f] for f in preference]
-    fitted = []
-    for boost_round in range(1, settings.rounds + 1):
-        trees = [Tree(boost_round, risk_class, (Node(),)) for risk_class in RISK_CLASSES]
-        leaves = [(number, 0) for number in range(len(trees))]
-        sums = data.histograms(trees, leaves)
-        for depth in range(1, settings.max_depth + 1):
-            splits = _best_splits(sums[:, :, preference], leaves, settings)
-            trees = [_grow(tree, splits[t], names, settings) for t, tree in enumerate(trees)]
-            divided = [n for n, (t, place) in enumerate(leaves) if trees[t].nodes[place].feature]
-            if not divided or depth == settings.max_depth:
-                break
-            leaves, sums = _children(data, trees, [leaves[n] for n in divided], sums[:, divided])
-        if boost_round == 1:
-            trees = [tree if class_weights[tree.risk_class] else _rule_out(tree) for tree in trees]
-        data.add(trees)
-        fitted += [_with_real_thresholds(tree, edges) for tree in trees]
-    return RiskModel(features, tuple(fitted), settings)
-
-
-def _children(
-    data: Histograms, trees: Sequence[Tree], parents: Leaves, sums: np.ndarray
-) -> tuple[Leaves, np.ndarray]:
-    """The leaves below ``parents``, whose own ``sums`` are known, and the sums of those leaves."""
-    smaller, larger = [], []
-    for number, position in parents:
-        nodes = trees[number].nodes
-        sides = nodes[position].left_node, nodes[position].right_node
-        for side, child in zip((smaller, larger), sorted(sides, key=lambda n: nodes[n].train_rows)):
-            side.append((number, child))
-    counted = data.histograms(trees, smaller)
-    return smaller + larger, np.concatenate([counted, sums - counted], axis=1)
+    models = [replace(fit.start, settings=settings) for fit in fits]
+    for boost_round in range(models[0].rounds + 1, settings.rounds + 1):
+        growing = [_Round(boost_round, fit, settings) for fit in fits]
+        for _ in range(settings.max_depth):
+            if any(one.wanted for one in growing):
+                sums = data.histograms([Level(one.trees, one.wanted) for one in growing])
+                for one, counted in zip(growing, sums):
+                    one.grow(counted)
+        finished = [one.finished() for one in growing]
+        data.add(finished)
+        for number, (model, fit, trees) in enumerate(zip(models, fits, finished)):
+            added = tuple(_with_real_thresholds(tree, fit.edges) for tree in trees)
+            models[number] = replace(model, trees=model.trees + added)
+        yield list(models)
+
+
+class _Round:
+    """The three trees of one boosting round of one fit, while they grow."""
+
+    def __init__(self, boost_round: int, fit: Fit, settings: BoostingSettings):
+        self._fit, self._settings = fit, settings
+        self._preference = np.random.default_rng(settings.seed).permutation(len(fit.edges))
+        self.trees = [Tree(boost_round, risk_class, (Node(),)) for risk_class in RISK_CLASSES]
+        self.wanted = [(number, 0) for number in range(len(self.trees))]
+        self._siblings, self._parent_sums = [], None
+
+    def grow(self, counted: np.ndarray) -> None:
+        """Add a level from the sums of the ``wanted`` leaves, and want its smaller children."""
+        if not self.wanted:
+            return
+        leaves, sums = self.wanted + self._siblings, counted
+        if self._siblings:
+            sums = np.concatenate([counted, self._parent_sums - counted], axis=1)
+        names = [self._fit.start.features[f] for f in self._preference]
+        splits = _best_splits(sums[:, :, self._preference], leaves, self._settings)
+        trees = [_grow(tree, splits[t], names, self._settings) for t, tree in enumerate(self.trees)]
+        divided = [n for n, (t, place) in enumerate(leaves) if trees[t].nodes[place].feature]
+        self.trees, self._parent_sums = trees, sums[:, divided]
+        self.wanted, self._siblings = [], []
+        for number, position in (leaves[n] for n in divided):
+            nodes = trees[number].nodes
+            sides = nodes[position].left_node, nodes[position].right_node
+            smaller, larger = sorted(sides, key=lambda side: nodes[side].train_rows)
+            self.wanted.append((number, smaller))
+            self._siblings.append((number, larger))
+
+    def finished(self) -> list[Tree]:
+        """The trees, of which a fit's first ones rule out the classes without rows."""
+        if self.trees[0].boost_round > 1:
+            return self.trees
+        weights = self._fit.class_weights
+        return [tree if weights[tree.risk_class] else _rule_out(tree) for tree in self.trees]
 
 
 class _Split(NamedTuple):
@@ -191,7 +238,7 @@ def _grow(
         return Node(leaf_value=round(step, 12), train_rows=round(rows))
 
     nodes = list(tree.nodes)
-    if len(nodes) == 1:
+    if len(nodes) == 1 and splits:
         nodes[0] = leaf(*map(sum, zip(splits[0].left, splits[0].right)))
     room = settings.max_leaves - (len(nodes) + 1) // 2
     for split in sorted((s for s in splits if s.gain > 0), key=lambda s: -s.gain)[:room]:

@@ -1,4 +1,4 @@
-"""Training rows that stay spread over the cluster while a model is boosted on them."""
+"""Training rows that stay spread over the cluster while several models are boosted on them."""
 
 import io
 import math
@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.models.binning import Edges
-from riskgauge.models.boosting import BinnedRows, Leaves, histogram_shape
+from riskgauge.models.boosting import BinnedRows, Fit, Level, histogram_shape
 from riskgauge.models.trees import Tree, columns_of
 from riskgauge.runtime import temporary_table
 
@@ -24,64 +23,67 @@ MAX_BYTES_TO_COLLECT = 64 * 2**20
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_ROWS = 2**16
-_BLOCK_SCHEMA = "block binary"
+_BLOCK_SCHEMA = "fit bigint, block binary"
 
 
 class DistributedRows:
     """Binned rows in a cached DataFrame, as ready blocks so that no pass converts rows again.
 
-    Recent trees are applied on the fly. At intervals they are folded into the margins and the rows
-    are written to shared storage, which bounds the work per pass and the cost of a lost executor.
+    One scan bins the rows for all fits, and one job sums a level of all their trees. Recent trees
+    are applied on the fly. At intervals they are folded into the margins and the rows are written
+    to shared storage, which bounds the work per pass and the cost of a lost executor.
     """
 
-    def __init__(self, frame: DataFrame, rows: int, edges: Edges, class_weights: np.ndarray):
-        self._edges, self._class_weights = edges, class_weights
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        to_use_cores = min(cores, math.ceil(rows / MIN_ROWS_PER_TASK))
-        self._tasks = max(to_use_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
-
-        def bin_rows(batches: Batches) -> Batches:
-            values = (columns_of(table, table.column_names) for table in _gathered(batches))
-            return _to_blocks(BinnedRows.from_values(v, edges, class_weights) for v in values)
-
-        values = frame.select(*edges, "risk_label").coalesce(self._tasks)
-        self._hold(values.mapInArrow(bin_rows, _BLOCK_SCHEMA), ExitStack())
+    def __init__(self, rows: DataFrame, fits: Sequence[Fit], total_rows: int):
+        self._binnings = [(fit.edges, fit.class_weights) for fit in fits]
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        to_use_cores = min(cores, math.ceil(total_rows / MIN_ROWS_PER_TASK))
+        self._tasks = max(to_use_cores, math.ceil(total_rows / MAX_ROWS_PER_TASK))
+        binned = rows.coalesce(self._tasks).mapInArrow(
+            lambda batches: _to_blocks(_binned(batches, fits)), _BLOCK_SCHEMA
+        )
+        self._hold(binned, ExitStack())
 
     def close(self) -> None:
         """Release the cache and the written rows."""
         self._blocks.unpersist()
         self._stored.close()
 
-    def add(self, trees: Sequence[Tree]) -> None:
-        """Add finished trees to the margins."""
-        self._recent += trees
+    def add(self, trees: Sequence[Sequence[Tree]]) -> None:
+        """Add each fit's finished trees to its margins."""
+        self._recent.append(trees)
 
-    def histograms(self, trees: Sequence[Tree], leaves: Leaves) -> np.ndarray:
-        """Sums over all rows, indexed by kind of sum, leaf, feature and bin."""
-        if len(self._recent) >= ROUNDS_PER_CHECKPOINT * len(trees):
+    def histograms(self, levels: Sequence[Level]) -> list[np.ndarray]:
+        """For each fit, sums over all its rows, indexed by kind of sum, leaf, feature and bin."""
+        if len(self._recent) >= ROUNDS_PER_CHECKPOINT:
             self._checkpoint()
-        state, shape = self._state(), histogram_shape(leaves, self._edges)
+        state = self._state()
+        shapes = [histogram_shape(one.leaves, e) for one, (e, _) in zip(levels, self._binnings)]
+        *borders, size = np.cumsum([math.prod(shape) for shape in shapes]).tolist()
+
+        def by_fit(sums: np.ndarray) -> list[np.ndarray]:
+            return [part.reshape(shape) for part, shape in zip(np.split(sums, borders), shapes)]
 
         def sum_partition(blocks: Batches) -> Batches:
-            sums = np.zeros(shape)
-            for rows in _from_blocks(blocks, *state):
-                sums += rows.histograms(trees, leaves)
-            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, sums.size], sums.ravel())})
+            parts = by_fit(sums := np.zeros(size))
+            for fit, rows in _from_blocks(blocks, *state):
+                parts[fit] += rows.histograms(*levels[fit])
+            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, size], sums)})
 
         partial = self._blocks.mapInArrow(sum_partition, "sums array<double>")
-        if self._tasks * math.prod(shape) * 8 <= MAX_BYTES_TO_COLLECT:
+        if self._tasks * size * 8 <= MAX_BYTES_TO_COLLECT:
             sums = partial.toArrow()["sums"].combine_chunks().flatten().to_numpy()
-            return sums.reshape(-1, *shape).sum(axis=0)
+            return by_fit(sums.reshape(-1, size).sum(axis=0))
         slots = partial.select(F.posexplode("sums").alias("slot", "addend")).where("addend != 0")
         totals = slots.groupBy("slot").sum("addend").toArrow()
-        return np.bincount(*map(np.asarray, totals.columns), math.prod(shape)).reshape(shape)
+        return by_fit(np.bincount(*map(np.asarray, totals.columns), size))
 
     def _state(self) -> tuple:
-        return self._edges, self._class_weights, list(self._recent)
+        return self._binnings, list(self._recent)
 
     def _hold(self, blocks: DataFrame, stored: ExitStack) -> None:
         self._blocks, self._stored = blocks.persist(), stored
-        self._recent: list[Tree] = []
+        self._recent: list[Sequence[Sequence[Tree]]] = []
 
     def _checkpoint(self) -> None:
         state, stored = self._state(), ExitStack()
@@ -105,19 +107,31 @@ def _gathered(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _to_blocks(parts: Iterable[BinnedRows]) -> Batches:
-    for rows in parts:
+def _binned(batches: Batches, fits: Sequence[Fit]) -> Iterator[tuple[int, BinnedRows]]:
+    """The rows of each fit, after its number, in that fit's own bins."""
+    for table in _gathered(batches):
+        *features, labels, members = columns_of(table, table.column_names).values()
+        for number, fit in enumerate(fits):
+            if len(own := np.flatnonzero(members >> number & 1)):
+                columns = {name: values[own] for name, values in zip(fit.edges, features)}
+                yield number, BinnedRows.from_values(columns, labels[own], fit)
+
+
+def _to_blocks(parts: Iterable[tuple[int, BinnedRows]]) -> Batches:
+    for fit, rows in parts:
         block = io.BytesIO()
         for array in (rows.bins, rows.labels, rows.margins):
             np.save(block, array)
-        yield pa.record_batch({"block": [block.getvalue()]})
+        yield pa.record_batch({"fit": [fit], "block": [block.getvalue()]})
 
 
 def _from_blocks(
-    batches: Batches, edges: Edges, class_weights: np.ndarray, recent: Sequence[Tree]
-) -> Iterator[BinnedRows]:
+    batches: Batches, binnings: Sequence[tuple], recent: Sequence[Sequence[Sequence[Tree]]]
+) -> Iterator[tuple[int, BinnedRows]]:
     for batch in batches:
-        for block in map(io.BytesIO, batch["block"].to_pylist()):
-            rows = BinnedRows(*(np.load(block) for _ in range(3)), edges, class_weights)
-            rows.add(recent)
-            yield rows
+        for fit, stored in zip(batch["fit"].to_pylist(), batch["block"]):
+            block = io.BytesIO(stored.as_py())
+            rows = BinnedRows(*(np.load(block) for _ in range(3)), *binnings[fit])
+            for trees in recent:
+                rows.add(trees[fit])
+            yield fit, rows

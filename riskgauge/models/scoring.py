@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskgauge.columns import MARGINS, PROBABILITIES, RISK_CLASSES, doubles
+from riskgauge.columns import MARGINS, PROBABILITIES, RISK_CLASSES, doubles, quoted
 from riskgauge.functions.scalars import SMALLEST_PROBABILITY, arg_max, softmax
 from riskgauge.models.trees import RiskModel, columns_of, probabilities
 
@@ -34,18 +34,20 @@ def predict_by(
 
     @F.arrow_udf(f"struct<{doubles(MARGINS)}>")
     def margins(rows: pa.Array) -> pa.Array:
-        columns = columns_of(pa.RecordBatch.from_struct_array(rows), ["choice", *features])
+        choices, *values = (field.to_numpy(zero_copy_only=False) for field in rows.flatten())
+        columns = dict(zip(features, values))
         result = np.zeros((len(MARGINS), len(rows)))
         unscored = np.ones(len(rows), bool)
         for key, model in models.items():
-            chosen = np.flatnonzero((columns["choice"] == key) & ~model.lacks_values(columns))
+            chosen = np.flatnonzero((choices == key) & ~model.lacks_values(columns))
             unscored[chosen] = False
             part = {name: columns[name][chosen] for name in model.features}
             result[:, chosen] = model.margins(part, len(chosen))
         return pa.StructArray.from_arrays(list(result), MARGINS, mask=pa.array(unscored))
 
-    scored = frame.withColumn("margins", margins(F.struct(choice.alias("choice"), *features)))
-    return _from_margins(scored.select(*frame.columns, "margins.*"), prefix)
+    inputs = (F.col(quoted(name)).alias(f"feature_{n}") for n, name in enumerate(features))
+    scored = frame.withColumn("_margins", margins(F.struct(choice.alias("choice"), *inputs)))
+    return _from_margins(scored, prefix)
 
 
 def predict_per_symbol(frame: DataFrame, trees: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def predict_per_symbol(frame: DataFrame, trees: DataFrame) -> DataFrame:
 
     schema = StructType([*frame.schema, *StructType.fromDDL(doubles(MARGINS))])
     pairs = frame.groupBy("symbol").cogroup(trees.groupBy("model_name"))
-    return _from_margins(pairs.applyInArrow(score, schema))
+    scored = pairs.applyInArrow(score, schema)
+    return _from_margins(scored.withColumn("_margins", F.struct(*MARGINS)).drop(*MARGINS))
 
 
 def staged_quality(frame: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
@@ -153,6 +156,7 @@ def _features_of(frame: DataFrame, models: Collection[RiskModel]) -> list[str]:
 
 
 def _from_margins(scored: DataFrame, prefix: str = "") -> DataFrame:
-    added = {"prediction": arg_max(MARGINS), **dict(zip(PROBABILITIES, softmax(MARGINS)))}
+    margins = tuple(f"_margins.{name}" for name in MARGINS)
+    added = {"prediction": arg_max(margins), **dict(zip(PROBABILITIES, softmax(margins)))}
     prefixed = {prefix + name: column for name, column in added.items()}
-    return scored.withColumns(prefixed).drop(*MARGINS)
+    return scored.withColumns(prefixed).drop("_margins")

@@ -1,19 +1,34 @@
-"""Saving risk models, loading them, and deciding whether a saved one can be reused."""
+"""Saving risk models, loading them, and reusing or finishing the one that a folder holds.
 
-from collections.abc import Sequence
+While a long fit runs, its trees so far are saved beside the folder's finished models. They count
+only once they are written whole, and :func:`load_model` never takes them for a finished model.
+"""
+
+import hashlib
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgauge.models.training import fit_model
+from riskgauge.models.training import fit_models, training_rows
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel
+from riskgauge.sources import formats, versions
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
+from riskgauge.sources.versions import Version
+
+log = logging.getLogger(__name__)
 
 # A loaded model is sent to every executor; this many trees of 31 leaves take about 50 MB.
 MAX_TREES = 30_000
 POOLED = "pooled"
+ROUNDS_PER_SAVE = 25
+
+_UNFINISHED = "unfinished"
 
 
 class Choice(NamedTuple):
@@ -75,6 +90,89 @@ def fit_or_load(
         return Choice(saved, "cached")
     else:
         reason = "features_changed"
-    model = fit_model(frame, features, settings)
+    (model,) = fit_resumably(frame, [F.lit(True)], features, model_dir, settings)
     save_model(spark, model, model_dir)
     return Choice(model, reason)
+
+
+def fit_resumably(
+    frame: DataFrame,
+    conditions: Sequence[Column],
+    features: Sequence[str],
+    model_dir: str,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds_per_save: int = ROUNDS_PER_SAVE,
+) -> list[RiskModel]:
+    """Like ``fit_models``, but a run that was stopped is carried on by simply running it again.
+
+    Saved trees are taken up only if rows, features and settings are those they were fitted with.
+    """
+    if settings.rounds <= rounds_per_save:
+        return fit_models(frame, conditions, features, settings)
+    spark, rows = frame.sparkSession, training_rows(frame, conditions, features)
+    (checksum,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+    digest = hashlib.sha256(repr((checksum, tuple(features), settings)).encode()).hexdigest()
+    label, newest = f"{_UNFINISHED}-{digest[:16]}", _newest_trees(spark, model_dir)
+    starts = _read_models(spark, newest) if newest and newest.label == label else ()
+    save = _saver(spark, model_dir, label, settings.rounds, rounds_per_save)
+    return fit_models(frame, conditions, features, settings, starts, save)
+
+
+def continue_fit(
+    frame: DataFrame,
+    features: Sequence[str],
+    model_dir: str,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds_per_save: int = ROUNDS_PER_SAVE,
+    stop_at: int | None = None,
+) -> RiskModel:
+    """Boost on from the newest trees in a folder, finished or not, to ``settings.rounds`` in all.
+
+    The saved trees stay as they are. With ``stop_at`` the run ends after that round, and leaves the
+    rest to a later one. A model with other features, or with too many rounds, raises a ValueError.
+    """
+    spark = frame.sparkSession
+    if (newest := _newest_trees(spark, model_dir)) is None:
+        raise FileNotFoundError(f"no complete round is saved at {model_dir}")
+    *_, start = _read_models(spark, newest)
+    if set(start.features) != set(features):
+        saved, given = ", ".join(start.features), ", ".join(features)
+        raise ValueError(f"the saved model has the features {saved}, but the frame's are {given}")
+    if start.rounds > settings.rounds:
+        raise ValueError(f"the saved model already has {start.rounds} rounds")
+    this_run = replace(settings, rounds=min(settings.rounds, stop_at or settings.rounds))
+    save = _saver(spark, model_dir, _UNFINISHED, this_run.rounds, rounds_per_save)
+    (model,) = fit_models(frame, [F.lit(True)], features, this_run, [start], save)
+    if model.rounds == settings.rounds:
+        save_model(spark, model, model_dir)
+    else:
+        _save_unfinished(spark, [model], model_dir, _UNFINISHED)
+    return model
+
+
+def _saver(
+    spark: SparkSession, model_dir: str, label: str, last_round: int, rounds_per_save: int
+) -> Callable[[Sequence[RiskModel]], None]:
+    def save(models: Sequence[RiskModel]) -> None:
+        if models[0].rounds % rounds_per_save == 0 and models[0].rounds < last_round:
+            _save_unfinished(spark, models, model_dir, label)
+
+    return save
+
+
+def _save_unfinished(
+    spark: SparkSession, models: Sequence[RiskModel], model_dir: str, label: str
+) -> None:
+    trees = pa.concat_tables(model.to_arrow(f"fit {n:02d}") for n, model in enumerate(models))
+    writer = formats.writer(spark.createDataFrame(trees).coalesce(1), "parquet")
+    versions.write_version(writer, versions.next_version(spark, model_dir, label))
+
+
+def _newest_trees(spark: SparkSession, model_dir: str) -> Version | None:
+    return versions.newest_complete(spark, model_dir, f"parquet|{_UNFINISHED}.*")
+
+
+def _read_models(spark: SparkSession, version: Version) -> list[RiskModel]:
+    log.info("carrying on from %s", version.path)
+    models = models_from_trees(spark.read.schema(MODEL_SCHEMA).parquet(version.path))
+    return [models[name] for name in sorted(models)]

@@ -1,22 +1,27 @@
 """Fitting the risk classifier as a sequence of Spark aggregations.
 
 One aggregation finds the bin edges. The rows are then binned where they lie, and Spark sums their
-histograms once per tree level, at any data size and without ever shuffling them.
+histograms once per tree level, at any data size and without ever shuffling them. Several models on
+parts of one frame, such as those of the validation folds, share all of these passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskgauge.columns import MARKET_FEATURES, RISK_CLASSES, require_columns
+from riskgauge.columns import MARKET_FEATURES, RISK_CLASSES, quoted, require_columns
+from riskgauge.functions.scalars import total
 from riskgauge.models import binning
-from riskgauge.models.boosting import BinnedRows, balanced_weights, boost
+from riskgauge.models.boosting import BinnedRows, Fit, HeldRows, balanced_weights, boost
 from riskgauge.models.distributed import DistributedRows
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel, columns_of
-from riskgauge.runtime import concurrently
+
+# The fits that train on a row are the bits of one number.
+MAX_FITS = 63
 
 
 def fit_model(
@@ -28,11 +33,7 @@ def fit_model(
 
     The frame is read twice, so pass a stored one.
     """
-    require_columns(frame, [*features, "risk_label"], "the training frame")
-    edges, class_rows = binning.edges_and_class_rows(frame, features, settings.max_bins)
-    weights = balanced_weights(class_rows)
-    with closing(DistributedRows(frame, int(class_rows.sum()), edges, weights)) as rows:
-        return boost(rows, edges, weights, settings)
+    return fit_models(frame, [F.lit(True)], features, settings)[0]
 
 
 def fit_models(
@@ -40,10 +41,40 @@ def fit_models(
     conditions: Sequence[Column],
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
+    starts: Sequence[RiskModel] = (),
+    after_round: Callable[[list[RiskModel]], None] = lambda models: None,
 ) -> list[RiskModel]:
-    """Fit an independent model on the rows that meet each condition, side by side."""
-    parts = [frame.where(condition) for condition in conditions]
-    return concurrently(frame.sparkSession, lambda rows: fit_model(rows, features, settings), parts)
+    """Fit a model on the rows that meet each condition, with one job per tree level for all.
+
+    Each takes its bins and class weights from its own rows, so it equals the model of those alone.
+    Given ``starts``, each keeps that model's trees and fits only the rounds that are still missing.
+    ``after_round`` is shown the models so far.
+    """
+    rows = training_rows(frame, conditions, features)
+    earlier = [start.trees for start in starts] or [()] * len(conditions)
+    models = [RiskModel(tuple(features), trees, settings) for trees in earlier]
+    binnings = binning.edges_and_class_rows(rows, features, len(conditions), settings.max_bins)
+    fits = [
+        Fit(edges, balanced_weights(class_rows), model)
+        for (edges, class_rows), model in zip(binnings, models, strict=True)
+    ]
+    total_rows = int(sum(class_rows.sum() for _, class_rows in binnings))
+    with closing(DistributedRows(rows, fits, total_rows)) as data:
+        for models in boost(data, fits, settings):
+            after_round(models)
+    return models
+
+
+def training_rows(
+    frame: DataFrame, conditions: Sequence[Column], features: Sequence[str]
+) -> DataFrame:
+    """The features by position, ``risk_label``, and in ``fits`` a bit for each condition met."""
+    require_columns(frame, [*features, "risk_label"], "the training frame")
+    if not 1 <= len(conditions) <= MAX_FITS:
+        raise ValueError(f"between 1 and {MAX_FITS} models can be fitted together")
+    values = (F.col(quoted(f)).cast("double").alias(f"feature_{n}") for n, f in enumerate(features))
+    bits = (F.when(condition, 1 << n).otherwise(0) for n, condition in enumerate(conditions))
+    return frame.select(*values, "risk_label", total(bits).cast("bigint").alias("fits"))
 
 
 def fit_symbol_models(
@@ -61,8 +92,10 @@ def fit_symbol_models(
         columns = columns_of(rows, [*features, "risk_label"])
         edges = {n: binning.edges_of_values(columns[n], settings.max_bins) for n in features}
         weights = balanced_weights(np.bincount(columns["risk_label"], minlength=len(RISK_CLASSES)))
-        binned = BinnedRows.from_values(columns, edges, weights)
-        return boost(binned, edges, weights, settings).to_arrow(rows["symbol"][0].as_py())
+        own = Fit(edges, weights, RiskModel(tuple(features), ()))
+        held = HeldRows(BinnedRows.from_values(columns, columns["risk_label"], own))
+        *_, (model,) = boost(held, [own], settings)
+        return model.to_arrow(rows["symbol"][0].as_py())
 
     series = frame.select("symbol", *features, "risk_label").groupBy("symbol")
     return series.applyInArrow(fit, MODEL_SCHEMA)

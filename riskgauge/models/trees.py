@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -77,6 +77,24 @@ class RiskModel:
     trees: tuple[Tree, ...]
     settings: BoostingSettings | None = None
 
+    @property
+    def rounds(self) -> int:
+        """The number of boosting rounds that are fitted."""
+        return self.trees[-1].boost_round if self.trees else 0
+
+    def renamed(self, features: Sequence[str]) -> "RiskModel":
+        """The same model with other names for its features, in their order."""
+        names = dict(zip(self.features, features, strict=True))
+        trees = (
+            tree._replace(nodes=tuple(n._replace(feature=names.get(n.feature)) for n in tree.nodes))
+            for tree in self.trees
+        )
+        return RiskModel(tuple(features), tuple(trees), self.settings)
+
+    def first_rounds(self, rounds: int) -> "RiskModel":
+        """The model as it was after so many boosting rounds."""
+        return replace(self, trees=tuple(t for t in self.trees if t.boost_round <= rounds))
+
     def require_features(self, available: Sequence[str]) -> None:
         """Raise a ValueError that names the model's features which are not ``available``."""
         missing = [name for name in self.features if name not in available]
@@ -97,7 +115,9 @@ class RiskModel:
 
     def margins(self, columns: Columns, rows: int) -> np.ndarray:
         """The whole model's margins by class and row."""
-        *_, (_, margins) = self.staged_margins(columns, rows)
+        margins = np.zeros((len(RISK_CLASSES), rows))
+        for tree in self.trees:
+            margins[tree.risk_class] += tree.output(columns)
         return margins
 
     def to_arrow(self, name: str) -> pa.Table:

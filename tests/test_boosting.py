@@ -139,6 +139,11 @@ def test_a_class_that_a_symbol_lacks_is_never_predicted(spark):
     assert predicted == {("one row", 2), ("one class", 1), ("two classes", 1)}
 
 
+def test_the_other_trees_grow_on_when_a_class_has_no_rows(frame):
+    fitted = training.fit_model(frame.where("risk_label < 2"), settings=replace(QUICK, rounds=1))
+    assert [len(tree.nodes) > 3 for tree in fitted.trees] == [True, True, False]
+
+
 def test_bad_training_frames_are_refused(frame):
     with pytest.raises(ValueError, match="no training rows"):
         training.fit_model(frame.where("false"))
