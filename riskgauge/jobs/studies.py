@@ -1,9 +1,10 @@
 """Jobs that fit the classifier in order to judge it: validation, comparison and crisis studies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from riskgauge.jobs.daily import backtest_model
 from riskgauge.jobs.market import read_features
 from riskgauge.models import baselines, shapley
 from riskgauge.models.scoring import predict, predict_by, predict_per_symbol
-from riskgauge.models.store import save_model
+from riskgauge.models.stages import RiskClassifierModel, SymbolScaler, save_pipeline
+from riskgauge.models.store import fit_resumably, save_model
 from riskgauge.models.training import fit_model, fit_models, fit_symbol_models
 from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators import evaluation, frames, labels
@@ -48,18 +50,22 @@ def train_and_evaluate(
     """Validate walk-forward on a saved feature table, then fit, save and evaluate the final model.
 
     ``names`` are the model's features in order, and may be any numeric columns of the table. Rows
-    with a null or NaN in any column after lagging are left out.
+    with a null or NaN in any column after lagging are left out. A stopped run carries on from the
+    trees that it had saved.
 
     Returns the saved ``predictions``: each day's in-sample one and, under ``cv_``, the one made
     without knowing its fold. ``thresholds``, ``fold_accuracy``, ``classification_report`` and
-    ``confusion_matrix`` are saved beside them.
+    ``confusion_matrix`` are saved beside them. A feature that is named like one of the results
+    stands there as ``feature_<name>``.
     """
     features = read_features(spark, features_path, names)
-    with temporary_table(frames.training_frame(features, names), "frame") as frame:
-        model, folds, scored = _validate_and_fit(frame, names, settings)
+    table, inputs = frames.with_positional_features(features, names)
+    with temporary_table(frames.training_frame(table, inputs), "frame") as frame:
+        model, folds, scored = _validate_and_fit(frame, inputs, model_dir, settings)
+        scored = scored.toDF(*_shown_names(scored.columns, dict(zip(inputs, names))))
         _, predictions = side_by_side(
             spark,
-            lambda: save_model(spark, model, model_dir),
+            lambda: save_model(spark, model.renamed(names), model_dir),
             lambda: overwrite_table(scored, files.child(results_dir, "predictions")),
         )
     reports = _quality_reports(predictions, folds)
@@ -80,15 +86,20 @@ def study_crisis(
     """Label, scale, fit, evaluate, explain and backtest on bars from ``start`` to before ``end``.
 
     The period has no news, so sentiment is a constant feature. Returns the ``regime_series`` of
-    closes and in-sample predictions, which is saved with the reports and all ``predictions``.
+    closes and in-sample predictions, which is saved with the reports and all ``predictions``. The
+    fitted scaler and classifier are saved together as ``model``.
     """
     names = (*MARKET_FEATURES, frames.NEUTRAL_SENTIMENT)
     bars = clean_bars_between(landed, start, end)
     features = frames.with_neutral_sentiment(market_features(bars))
     lagged = frames.training_frame(features, names, keep=["close_price", "rv_21"])
-    scaled = frames.standardize(lagged, names).fillna(0.0, list(names))
-    with temporary_table(scaled, "frame") as frame:
-        model, folds, scored = _validate_and_fit(frame, names, settings)
+    model_dir = files.child(results_dir, "model")
+    with temporary_table(lagged, "frame") as frame:
+        scaler = SymbolScaler(inputCols=names, outputCols=names).fit(frame)
+        scaled = scaler.transform(frame)
+        model, folds, scored = _validate_and_fit(scaled, names, model_dir, settings)
+        pair = PipelineModel([scaler, RiskClassifierModel(model)])
+        save_pipeline(landed.sparkSession, pair, model_dir)
         explained = shapley.explain(scored, model, names)
         study = overwrite_table(explained, files.child(results_dir, "predictions"))
     series = ("close_price", "risk_label", frames.NEUTRAL_SENTIMENT, "prediction", "p_high")
@@ -202,15 +213,26 @@ def _out_of_fold(
 
 
 def _validate_and_fit(
-    frame: DataFrame, features: Sequence[str], settings: BoostingSettings
+    frame: DataFrame, features: Sequence[str], model_dir: str, settings: BoostingSettings
 ) -> tuple[RiskModel, list[Fold], DataFrame]:
     """The final model, the folds, and the frame with out-of-fold and in-sample predictions."""
     folds = collect_folds(frame)
     conditions = [*(fold.training for fold in folds), F.lit(True)]
-    *fold_models, final = fit_models(frame, conditions, features, settings)
+    *fold_models, final = fit_resumably(frame, conditions, features, model_dir, settings)
     return final, folds, predict(_out_of_fold(frame, folds, fold_models, "cv_"), final)
 
 
+def _shown_names(columns: Sequence[str], given: Mapping[str, str]) -> list[str]:
+    """The columns with their ``given`` names, each led by ``feature_`` until no other has it."""
+    taken, shown = {name.lower() for name in columns if name not in given}, {}
+    for column, name in given.items():
+        while name.lower() in taken:
+            name = f"feature_{name}"
+        taken.add(name.lower())
+        shown[column] = name
+    return [shown.get(column, column) for column in columns]
+
+
 def _quality_reports(predictions: DataFrame, folds: Sequence[Fold]) -> dict[str, DataFrame]:
     out_of_fold = predictions.withColumns(_outputs("cv_"))
     matrix = evaluation.confusion_matrix(predictions)

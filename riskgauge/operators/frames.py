@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, NEWS_SIGNALS, require_columns
+from riskgauge.columns import (
+    ALL_FEATURES,
+    DAY_KEY,
+    MARKET_FEATURES,
+    NEWS_SIGNALS,
+    quoted,
+    require_columns,
+)
 from riskgauge.functions.series import PER_SYMBOL
 from riskgauge.operators.labels import with_risk_label
 
@@ -20,8 +27,8 @@ def lag_features(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     dropped. Columns in ``keep`` stay the day's own.
     """
     require_columns(rows, [*DAY_KEY, *names, *keep], "the feature table")
-    lagged = rows.withColumns(_previous(names))
-    return lagged.select(*DAY_KEY, *names, *keep).dropna(subset=list(names))
+    lagged, inputs = rows.withColumns(_previous(names)), list(map(quoted, names))
+    return lagged.select(*DAY_KEY, *inputs, *keep).dropna(subset=inputs)
 
 
 def training_frame(
@@ -34,8 +41,26 @@ def training_frame(
     """
     label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
     require_columns(features, [*DAY_KEY, *names, label_source], "the feature table")
-    frame = with_risk_label(features, alongside=_previous(names)).dropna()
-    return frame.select(*DAY_KEY, *names, "risk_label", *keep)
+    frame = with_risk_label(features, alongside=_previous(names))
+    complete = frame.dropna(subset=list(map(quoted, frame.columns)))
+    return complete.select(*DAY_KEY, *map(quoted, names), "risk_label", *keep)
+
+
+def with_positional_features(
+    features: DataFrame, names: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """A feature table in which the columns ``names`` are called by their position, and those names.
+
+    Only the day and the source of its label keep their own. No name that a caller chose can then be
+    misread, or clash with a column that a job adds.
+    """
+    label_source = "risk_label" if "risk_label" in features.columns else "rv_21"
+    kept = [*DAY_KEY, label_source]
+    require_columns(features, [*kept, *names], "the feature table")
+    others = [name for name in features.columns if name not in (*kept, *names)]
+    positional = [f"feature_{position}" for position in range(len(names) + len(others))]
+    table = features.select(*kept, *map(quoted, [*names, *others])).toDF(*kept, *positional)
+    return table, positional[: len(names)]
 
 
 def model_inputs(features: DataFrame, names: Sequence[str] = MARKET_FEATURES) -> DataFrame:
@@ -44,7 +69,7 @@ def model_inputs(features: DataFrame, names: Sequence[str] = MARKET_FEATURES) ->
 
 
 def _previous(names: Sequence[str]) -> dict[str, Column]:
-    return {name: PER_SYMBOL.previous(name) for name in names}
+    return {name: PER_SYMBOL.previous(quoted(name)) for name in names}
 
 
 def join_news_days(days: DataFrame, news_days: DataFrame, on: str = "trade_date") -> DataFrame:

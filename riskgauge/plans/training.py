@@ -3,6 +3,7 @@
 They are trial runs with few boosting rounds; pass ``BoostingSettings()`` for the full 500.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILITIES
-from riskgauge.jobs import studies
+from riskgauge.jobs import fitting, studies
 from riskgauge.jobs.daily import run_from_saved_tables
 from riskgauge.models import store
 from riskgauge.models.scoring import loss_curve, predict
@@ -23,7 +24,7 @@ from riskgauge.operators.frames import with_news_signals
 from riskgauge.plans.features import market_features, save_market_features
 from riskgauge.plans.regimes import sentiment_training_frame, training_frame
 from riskgauge.plans.sentiment import save_sentiment_signals, sentiment_signals
-from riskgauge.plans.verdicts import import_risk_log
+from riskgauge.plans.verdicts import import_risk_log, saved_model
 from riskgauge.runtime import materialize, scratch_folder, side_by_side
 from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
@@ -168,6 +169,41 @@ def feature_list_training_job(
     return days.select(*DAY_KEY, "risk_label", *outputs, feature_count)
 
 
+def saved_scaler_risk_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 1, 1),
+    settings: BoostingSettings = TRIAL,
+) -> DataFrame:
+    """The days from ``cutoff`` on, scored by a saved scaler and classifier that never saw them."""
+    frame, model_dir = training_frame(spark, data_dir), scratch_folder(spark, "model")
+    scored = fitting.fit_on_past_and_score(frame, cutoff, model_dir, settings=settings)
+    scaled = (f"{name}_scaled" for name in MARKET_FEATURES)
+    return scored.select(*DAY_KEY, "risk_label", *scaled, "prediction", *PROBABILITIES)
+
+
+def resumed_training_job(
+    spark: SparkSession, data_dir: str, rounds: int | None = None
+) -> DataFrame:
+    """Every day scored by the saved full model, before and after its fit was carried on.
+
+    The fit stops once halfway and resumes from its folder. ``rounds`` is the total, by default a
+    trial's few more than are saved.
+    """
+    frame = materialize(sentiment_training_frame(spark, data_dir), "frame")
+    start, model_dir = saved_model(spark, data_dir), scratch_folder(spark, "model")
+    start.require_features(ALL_FEATURES)
+    store.save_model(spark, replace(start, features=ALL_FEATURES), model_dir)
+    settings = BoostingSettings(rounds=rounds or start.rounds + TRIAL.rounds)
+    halfway = (start.rounds + settings.rounds) // 2
+    store.continue_fit(frame, ALL_FEATURES, model_dir, settings, stop_at=halfway)
+    scored = fitting.finish_and_score(frame, model_dir, ALL_FEATURES, settings)
+    finished = store.load_model(spark, model_dir)
+    outputs = ("start_p_high", "prediction", *PROBABILITIES, F.lit(finished.rounds).alias("rounds"))
+    both = predict(scored, finished.first_rounds(start.rounds), "start_")
+    return both.select(*DAY_KEY, "risk_label", *outputs)
+
+
 def daily_risk_job(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:
