@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgauge.columns import MARKET_FEATURES
-from riskgauge.jobs import market, news, studies
+from riskgauge.jobs import fitting, market, news, studies
 from riskgauge.jobs.daily import run_from_saved_tables, score_saved_files
 from riskgauge.jobs.exports import ExportPaths, export_results
 from riskgauge.jobs.history import RiskHistory
@@ -17,13 +17,15 @@ from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.jobs.replay import replay_runs
 from riskgauge.models.network import NetworkModel
 from riskgauge.models.store import load_model, model_from_trees
+from riskgauge.models.subword_network import load_network
 from riskgauge.models.tone import ToneModel, load_tone_model
 from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
+from riskgauge.operators.frames import lag_features, training_frame
 from riskgauge.plans.sentiment import supplied_tone_model
-from riskgauge.runtime import small_table
+from riskgauge.runtime import materialize, small_table
 from riskgauge.session import session_builder
-from riskgauge.sources.saved import overwrite_table
+from riskgauge.sources.saved import has_saved_table, overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.bars import FeatureStream, VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream
@@ -47,7 +49,8 @@ _OPTIONS = {
     "runs": {**_DAY, "nargs": 2, "help": "the first and the last run date"},
     "model": {"help": "folder of the risk model"},
     "trees": {"metavar": "NAME", "help": "use this model of the table risk_trees in --data"},
-    "tone-network": {"help": "score headlines with the ONNX model in this folder"},
+    "tone-network": {"help": "score headlines with the trained or ONNX network in this folder"},
+    "tokenizer": {"help": "tokenizer.json to use instead of the default one in $TOKENIZER_DIR"},
     "tone-model": {"help": "score headlines with the learned model in this folder"},
     "as-of": {**_DAY, "default": date.today(), "help": "last day of history to load"},
     "since": {**_DAY, "help": "merge the downloads from this day on; without it, fill a new table"},
@@ -113,6 +116,12 @@ def learn_tone(spark: SparkSession, args: Args) -> DataFrame:
     return news.train_tone_classifier(_table(spark, args, "headlines"), args.end, args.output)
 
 
+def train_network(spark: SparkSession, args: Args) -> DataFrame:
+    """Train and save a text network on readers' labels, and save the daily sentiment it gives."""
+    feed, folders = _table(spark, args, "headlines"), (args.tone_network, args.output)
+    return news.build_network_sentiment(feed, args.end, *folders, args.tokenizer)
+
+
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Validate, fit, save and evaluate the risk classifier."""
     settings = BoostingSettings(rounds=args.rounds)
@@ -120,6 +129,25 @@ def train(spark: SparkSession, args: Args) -> DataFrame:
     return studies.train_and_evaluate(spark, *folders, settings, args.columns)
 
 
+def resume(spark: SparkSession, args: Args) -> DataFrame:
+    """Boost on from the newest saved trees to --rounds in all, and save every day's scores."""
+    frame, settings = materialize(_frame(spark, args), "frame"), BoostingSettings(args.rounds)
+    scored = fitting.finish_and_score(frame, args.model, args.columns, settings)
+    return overwrite_table(scored, args.output)
+
+
+def train_scaled(spark: SparkSession, args: Args) -> DataFrame:
+    """Fit and save a scaler and the classifier on past days, and save the later days' scores."""
+    fit = args.end, args.model, args.columns, BoostingSettings(args.rounds)
+    return overwrite_table(fitting.fit_on_past_and_score(_frame(spark, args), *fit), args.output)
+
+
+def score_scaled(spark: SparkSession, args: Args) -> DataFrame:
+    """Score a feature table with a saved scaler and classifier."""
+    days = lag_features(market.read_features(spark, args.features, args.columns), args.columns)
+    return overwrite_table(fitting.score_with_scaled_model(days, args.model), args.output)
+
+
 def daily_risk(spark: SparkSession, args: Args) -> DataFrame:
     """Give, explain and record every instrument's verdict."""
     run = run_from_saved_tables(
@@ -211,7 +239,11 @@ _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (sentiment_signals, ("data", "landing", "output"), _TONE),
     (backfill_signals, ("data", "output"), _TONE),
     (learn_tone, ("data", "end", "output"), ()),
+    (train_network, ("data", "end", "tone-network", "output"), ("tokenizer",)),
     (train, ("features", "model", "output"), ("rounds", "columns")),
+    (resume, ("features", "model", "output"), ("rounds", "columns")),
+    (train_scaled, ("features", "end", "model", "output"), ("rounds", "columns")),
+    (score_scaled, ("features", "model", "output"), ("columns",)),
     (daily_risk, ("features", "output"), ("signals", "model", "trees", "data", *_DAILY)),
     (export_history, ("results", "output"), ()),
     (export, ("data", "output"), _TONE),
@@ -254,7 +286,13 @@ def _bars(spark: SparkSession, args: Args) -> DataFrame:
     return _table(spark, args, "daily_bars")
 
 
+def _frame(spark: SparkSession, args: Args) -> DataFrame:
+    return training_frame(market.read_features(spark, args.features, args.columns), args.columns)
+
+
 def _tone_model(spark: SparkSession, args: Args) -> ToneModel:
+    if args.tone_network and has_saved_table(spark, args.tone_network):
+        return load_network(spark, args.tone_network)
     if args.tone_network:
         return NetworkModel.from_folder(spark, args.tone_network)
     if args.tone_model:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import DAILY_FIGURES, NEWS_SIGNALS, doubles, require_columns
 from riskgauge.models import tone
+from riskgauge.models.convolution import NetworkSettings
+from riskgauge.models.subword_network import Subwords, load_network, save_network, train_network
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.operators import responses, search, sentiment
+from riskgauge.operators.frames import join_news_days
 from riskgauge.operators.headlines import dedup_headlines, usable_headlines
-from riskgauge.runtime import materialize
+from riskgauge.runtime import materialize, temporary_table
 from riskgauge.sources import files
 from riskgauge.sources.landing import read_landing
 from riskgauge.sources.saved import overwrite_table, overwrite_tables, read_saved_table
@@ -104,3 +107,27 @@ def train_tone_classifier(feed: DataFrame, cutoff: date, model_dir: str) -> Data
     tone.save_tone_model(tone.learn_tone_model(kept.where(earlier)), model_dir)
     model = tone.load_tone_model(feed.sparkSession, model_dir)
     return tone.with_predicted_tone(score_headlines(kept.where(~earlier), model))
+
+
+def build_network_sentiment(
+    feed: DataFrame,
+    cutoff: date,
+    model_dir: str,
+    output_dir: str,
+    tokenizer_path: str | None = None,
+    settings: NetworkSettings = NetworkSettings(),
+) -> DataFrame:
+    """Train and save a text network on the labels before ``cutoff``, and score all headlines.
+
+    The network scores as it is loaded back. ``headline_scores`` and ``daily_sentiment`` are
+    overwritten in ``output_dir``; each scored headline is returned with its day's saved figures.
+    """
+    spark, subwords = feed.sparkSession, Subwords.from_file(tokenizer_path)
+    with temporary_table(dedup_headlines(feed, ["headline_id", "tone_label"]), "texts") as kept:
+        trained = train_network(kept.where(kept.news_date < cutoff), subwords, settings)
+        save_network(spark, trained, model_dir)
+        scored = score_headlines(kept, load_network(spark, model_dir)).drop("headline")
+        scores = overwrite_table(scored, files.child(output_dir, "headline_scores"))
+    daily_dir = files.child(output_dir, "daily_sentiment")
+    daily = overwrite_table(sentiment.daily_sentiment(scores), daily_dir, "csv")
+    return join_news_days(scores, daily, on="news_date")

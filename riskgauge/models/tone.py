@@ -2,16 +2,16 @@
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import require_columns
-from riskgauge.functions.scalars import one_row_each, record, softmax
+from riskgauge.functions.scalars import SMALLEST_PROBABILITY, one_row_each, record, softmax
 from riskgauge.runtime import collect_bounded
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 from riskgauge.sources.tables import SCHEMAS
@@ -143,6 +143,22 @@ def tone_agreement(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def compare_tone_models(headlines: DataFrame, models: Mapping[str, ToneModel]) -> DataFrame:
+    """Each named model's accuracy and log loss on the rows that a reader gave one of the tones."""
+    label = F.col("tone_label")
+    given = F.coalesce(*(F.when(label == tone, F.col(f"p_{tone}")) for tone in TONES))
+    reports = (
+        with_predicted_tone(score_headlines(headlines.where(label.isin(*TONES)), model)).agg(
+            F.lit(name).alias("model_name"),
+            F.count("*").alias("headline_count"),
+            F.avg((F.col("predicted_tone") == label).cast("double")).alias("accuracy"),
+            F.avg(-F.ln(F.greatest(given, F.lit(SMALLEST_PROBABILITY)))).alias("logloss"),
+        )
+        for name, model in models.items()
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def learn_tone_model(headlines: DataFrame) -> VocabularyModel:
     """Learn a model from the rows whose ``tone_label`` is one of the three tones.
 

@@ -5,14 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskgauge.columns import DAILY_FIGURES
 from riskgauge.jobs import news
 from riskgauge.models import tone
 from riskgauge.models.network import NetworkModel
+from riskgauge.models.subword_network import Subwords, train_network
 from riskgauge.models.tone import ToneModel, VocabularyModel, score_headlines
 from riskgauge.operators import sentiment
 from riskgauge.plans.features import market_features
 from riskgauge.plans.news import kept_headlines
-from riskgauge.runtime import scratch_folder
+from riskgauge.runtime import materialize, scratch_folder
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import overwrite_table
 from riskgauge.sources.tables import read_table
@@ -146,6 +148,39 @@ def headline_tone_classifier(
     )
 
 
+def network_sentiment_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Every distinct headline and its day, scored by a network trained on the earlier labels."""
+    folders = scratch_folder(spark, "network"), scratch_folder(spark, "sentiment")
+    feed = read_table(spark, data_dir, "headlines")
+    scores = ("token_count", *tone.TONE_PROBABILITIES, "sentiment_score")
+    return news.build_network_sentiment(feed, cutoff, *folders, tokenizer_path).select(
+        "headline_id", "news_date", "tone_label", *scores, *DAILY_FIGURES
+    )
+
+
+def tone_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Which text model to use: the supplied one and both learned ones, on unseen later labels."""
+    kept = kept_headlines(spark, data_dir, "tone_label")
+    labelled = materialize(kept.where(kept.tone_label.isin(*tone.TONES)), "labelled")
+    earlier = labelled.where(labelled.news_date < cutoff)
+    models = {
+        "supplied": supplied_tone_model(spark, data_dir),
+        "naive_bayes": tone.learn_tone_model(earlier),
+        "network": train_network(earlier, Subwords.from_file(tokenizer_path)),
+    }
+    return tone.compare_tone_models(labelled.where(labelled.news_date >= cutoff), models)
+
+
 def _scores_with_category(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     texts = kept_headlines(spark, data_dir, "sector_tag", *columns)
     scored = score_headlines(texts, supplied_tone_model(spark, data_dir))
