@@ -1,22 +1,17 @@
 """Catching up missed daily runs, each from only the bars and news that had landed by its day."""
 
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.columns import ALL_FEATURES, BAR_VALUES, DAY_KEY, PROBABILITIES
+from riskgauge.columns import ALL_FEATURES, DAY_KEY, NEWS_SIGNALS, PROBABILITIES
 from riskgauge.jobs.history import RiskHistory
 from riskgauge.models.scoring import predict
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.models.trees import RiskModel
-from riskgauge.operators import frames, reports, sentiment
-from riskgauge.operators.bars import VERSION_ORDER, complete_bars
-from riskgauge.operators.headlines import copy_order, usable_headlines
-from riskgauge.operators.indicators import market_features
-from riskgauge.operators.rows import greatest_per_key, least_per_key, only_finite
-from riskgauge.runtime import concurrently, materialize, side_by_side, temporary_folder
+from riskgauge.operators import point_in_time, sentiment
+from riskgauge.runtime import materialize, side_by_side, temporary_folder
 from riskgauge.sources import files
 from riskgauge.sources.saved import overwrite_table
 
@@ -34,54 +29,25 @@ def replay_runs(
     """Give every instrument's verdict as of each ``run_date`` from ``first`` through ``last``.
 
     The verdicts are saved as ``replayed_verdicts`` and upserted into the risk history, where a
-    later run replaces an earlier one's record. Bars and headlines are reduced and scored once for
-    all runs.
+    later run replaces an earlier one's record. History is worked through once for all runs: each
+    recomputes only the feature rows, and scores only the headlines, that its own arrivals change.
     """
-    if last < first:
-        raise ValueError("the last run date lies before the first")
     spark = landed.sparkSession
+    texts = score_headlines(point_in_time.headline_versions(feed, first, last), tone_model)
+    weighted = sentiment.weight_geopolitical(sentiment.with_category(texts, queries))
+    by_run = sentiment.with_signals(point_in_time.sentiment_by_run(weighted, last), ["run_date"])
+    news = by_run.select("run_date", by_run.news_date.alias("feature_date"), *NEWS_SIGNALS)
     with temporary_folder(spark, "replay") as scratch:
-        bars, texts = side_by_side(
+        versions, signals = side_by_side(
             spark,
-            lambda: materialize(_bar_versions(landed, first), "bars", scratch),
-            lambda: materialize(_scored_copies(feed, queries, tone_model, first), "texts", scratch),
+            lambda: point_in_time.feature_versions(landed, first, last, scratch),
+            lambda: materialize(news, "signals", scratch),
         )
-
-        def frame_as_of(day: date) -> DataFrame:
-            stands = bars.replaced_on.isNull() | (bars.replaced_on > day)
-            current = bars.where((bars.seen_from <= day) & stands)
-            features = market_features(complete_bars(current.select(*DAY_KEY, *BAR_VALUES)))
-            kept = least_per_key(texts.where(texts.seen_from <= day), ["headline"], copy_order())
-            summaries = reports.instrument_summaries(frames.model_inputs(features))
-            frame = reports.latest_frame_rows(summaries, sentiment.sentiment_signals(kept))
-            return materialize(frame.withColumn("run_date", F.lit(day)), f"run-{day}", scratch)
-
-        days = [first + timedelta(n) for n in range((last - first).days + 1)]
-        scored = predict(reduce(DataFrame.union, concurrently(spark, frame_as_of, days)), model)
+        latest = point_in_time.latest_frame_rows(versions, first, last)
+        frame = latest.join(signals, ["run_date", "feature_date"], "left")
+        scored = predict(frame.fillna(0.0, list(NEWS_SIGNALS)), model)
         columns = ("run_date", *DAY_KEY, "risk_label", *ALL_FEATURES, "prediction", *PROBABILITIES)
         folder = files.child(results_dir, "replayed_verdicts")
         verdicts = overwrite_table(scored.select(*columns), folder)
     RiskHistory(spark, results_dir).record(verdicts, F.col("run_date").cast("timestamp_ntz"))
     return verdicts
-
-
-def _seen_from(arrival: str, first: date) -> Column:
-    """The first of the runs that sees a row."""
-    return F.greatest(F.col(arrival).cast("date"), F.lit(first))
-
-
-def _bar_versions(landed: DataFrame, first: date) -> DataFrame:
-    """Each version of a bar that some run sees, from ``seen_from`` until before ``replaced_on``."""
-    seen_from = _seen_from("fetched_at", first)
-    dated = landed.dropna(subset="trade_date").withColumn("seen_from", seen_from)
-    versions = greatest_per_key(dated, [*DAY_KEY, "seen_from"], VERSION_ORDER).drop(*VERSION_ORDER)
-    replaced_on = F.lead("seen_from").over(Window.partitionBy(*DAY_KEY).orderBy("seen_from"))
-    return only_finite(versions, BAR_VALUES).withColumn("replaced_on", replaced_on)
-
-
-def _scored_copies(feed: DataFrame, queries: DataFrame, model: ToneModel, first: date) -> DataFrame:
-    """The best copy of each text among those that the same run is the first to see."""
-    usable = usable_headlines(feed).withColumn("seen_from", _seen_from("landed_at", first))
-    narrow = usable.drop("source_name", "landed_at", "tone_label")
-    copies = least_per_key(narrow, ["headline", "seen_from"], copy_order())
-    return sentiment.with_category(score_headlines(copies, model), queries)

@@ -1,6 +1,7 @@
 """From scored headlines to daily sentiment and the five news signals."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,14 +51,16 @@ def daily_sentiment(scored: DataFrame, within: Sequence[str] = (), **figures: Co
     )
 
 
-def with_signals(daily: DataFrame) -> DataFrame:
+def with_signals(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the five news signals to a table with one row of daily sentiment per date.
 
     News is market-wide, so this is a single series. Its windows run in one task, which is safe
-    because the table has a row per day however many headlines there were.
+    because the table has a row per day however many headlines there were. ``within`` names columns
+    that tell several such series apart.
     """
     mean, count = daily.sent_mean, daily.headline_count
-    baseline = Window.orderBy(F.unix_date("news_date")).rangeBetween(1 - BASELINE_DAYS, 0)
+    in_order = Window.partitionBy(*within).orderBy(F.unix_date("news_date"))
+    baseline = in_order.rangeBetween(1 - BASELINE_DAYS, 0)
     signals = daily.withColumns(
         {
             "news_impact": mean * F.log1p(count),
@@ -67,7 +70,7 @@ def with_signals(daily: DataFrame) -> DataFrame:
         }
     )
     return with_exponential_means(
-        signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, NEWS_DAYS
+        signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, replace(NEWS_DAYS, keys=tuple(within))
     ).select(*daily.columns, *NEWS_SIGNALS)
 
 

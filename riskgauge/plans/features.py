@@ -10,6 +10,7 @@ from riskgauge.jobs import market
 from riskgauge.jobs.refresh import FeatureStore
 from riskgauge.operators import indicators
 from riskgauge.operators.rows import first_rows
+from riskgauge.operators.point_in_time import feature_versions
 from riskgauge.plans.bars import AS_OF, bars_clean, restore_raw_folder
 from riskgauge.runtime import scratch_folder
 from riskgauge.sources.saved import overwrite_table
@@ -103,3 +104,14 @@ def stream_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     job = FeatureStream(spark, scratch_folder(spark, "feature-stream"))
     features = job.replay(read_table(spark, data_dir, "daily_bars"), "fetched_at")
     return features.select(*DAY_KEY, "close_price", *INDICATORS)
+
+
+def point_in_time_features(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 12, 25),
+    last: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Every version of a feature row that the daily runs saw, with the run dates it stood for."""
+    landed = read_table(spark, data_dir, "daily_bars")
+    return feature_versions(landed, first, last, scratch_folder(spark, "versions")).drop("bar_no")
