@@ -1,21 +1,28 @@
 """Searching an article archive with the configured news queries."""
 
 import json
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskgauge.functions.scalars import clock_time
 from riskgauge.operators.headlines import latest_published, usable_headlines
 from riskgauge.operators.rows import least_per_key
+from riskgauge.runtime import materialize
 
 LANGUAGE = "en"
 DAYS_BACK = 7
 PAGE_SIZE = 50
 
 MAX_INLINE_QUERIES = 500
-_ANCHOR_LENGTH = 4
+# An automaton of queries with so many characters takes about 100 MB in a task.
+CHARACTERS_PER_AUTOMATON = 2_000_000
 _QUERY_FIELDS = "sector_tag: string, query_rank: int, category: string, phrase: string"
 _MATCH_COLUMNS = (
     "sector_tag",
@@ -40,8 +47,9 @@ def search_articles(
 ) -> DataFrame:
     """One row per English article and query whose text is in its title or description.
 
-    The match is a literal substring of the whole text, ignoring case. A short list of queries is
-    tested inside the scan, with no join or shuffle; a longer one goes through an equality join.
+    The match is a literal substring of the whole text, ignoring case. Texts are searched inside the
+    scan, with no join or shuffle: for each of a few queries in turn, and for many all at once by an
+    Aho-Corasick automaton, whose time per text does not grow with their number.
     """
     texts = articles.where((articles.lang == LANGUAGE) & F.isnotnull("published_at")).select(
         "article_id",
@@ -55,7 +63,7 @@ def search_articles(
     listed = phrases.take(max_inline_queries + 1)
     if len(listed) <= max_inline_queries:
         return _match_inline(texts, listed).select(*_MATCH_COLUMNS)
-    return _match_by_anchor(texts, phrases).select(*_MATCH_COLUMNS)
+    return _match_by_automata(texts, phrases).select(*_MATCH_COLUMNS)
 
 
 def latest_per_query(matches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -81,15 +89,41 @@ def _match_inline(texts: DataFrame, queries: list[Row]) -> DataFrame:
     return texts.select("*", F.inline(F.filter(known, lambda query: _mentions(query["phrase"]))))
 
 
-def _match_by_anchor(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Join each phrase's first characters to every place in a text, then test the whole phrase.
-
-    Only an article's id travels with the pieces of its text.
-    """
-    anchored = phrases.withColumn("anchor", phrases.phrase.substr(1, _ANCHOR_LENGTH))
-    lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
-    both = F.concat_ws(" ", "title_text", "description_text")
-    pieces = (F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
-    places = texts.select("article_id", F.explode(F.array_distinct(F.concat(*pieces))))
-    candidates = places.toDF("article_id", "anchor").join(anchored, "anchor")
-    return texts.join(candidates, "article_id").where(_mentions(F.col("phrase")))
+def _match_by_automata(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """A list too large for one automaton is dealt into several, which are run one after another."""
+    known = phrases.select("sector_tag", "query_rank", "category", "phrase").dropna(subset="phrase")
+    characters = known.agg(F.sum(F.length("phrase") + 1)).first()[0] or 1
+    automata = math.ceil(characters / CHARACTERS_PER_AUTOMATON)
+    own = F.pmod(F.xxhash64("sector_tag", "query_rank"), F.lit(automata))
+    passes = (_match_all(texts, known.where(own == n).toArrow()) for n in range(automata))
+    if automata == 1:
+        return next(passes)
+    stored = (materialize(found.select(*_MATCH_COLUMNS), "matches") for found in passes)
+    return reduce(DataFrame.union, stored)
+
+
+def _match_all(texts: DataFrame, queries: pa.Table) -> DataFrame:
+    @F.arrow_udf(f"array<struct<{_QUERY_FIELDS}>>")
+    def mentioned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from ahocorasick import Automaton
+
+        rows_of, automaton = defaultdict(list), Automaton()
+        for row, phrase in enumerate(queries["phrase"].to_pylist()):
+            rows_of[phrase].append(row)
+            automaton.add_word(phrase, phrase)
+        automaton.make_automaton()
+
+        def rows_in(fields: list[str]) -> list[int]:
+            found = {phrase for text in fields if automaton for _, phrase in automaton.iter(text)}
+            # Every text holds the empty phrase, which an automaton cannot.
+            return [row for phrase in (*found, "") for row in rows_of[phrase]] if fields else []
+
+        each_query = queries.to_struct_array().combine_chunks()
+        for articles in batches:
+            rows = pa.array(map(rows_in, articles.to_pylist()), pa.list_(pa.int32()))
+            yield pa.ListArray.from_arrays(rows.offsets, each_query.take(rows.values))
+
+    if not len(queries):
+        return _match_inline(texts, [])
+    fields = F.array_compact(F.array("title_text", "description_text"))
+    return texts.select("*", F.inline(mentioned(fields)))

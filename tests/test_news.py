@@ -87,7 +87,7 @@ def test_only_strict_json_counts_as_an_answer(spark):
     assert failed == [(n, "body is not a JSON object") for n in range(1, len(bodies))]
 
 
-def test_a_long_query_list_is_joined_and_finds_the_same_articles(spark, awkward_dir):
+def test_a_long_query_list_finds_the_same_articles(spark, awkward_dir):
     articles = read_table(spark, awkward_dir, "articles")
     catch_all = input_rows(spark, "news_queries", [("", 9, "macro")])
     queries = read_table(spark, awkward_dir, "news_queries").union(catch_all)
