@@ -1,5 +1,10 @@
-"""The raw bar folder: one CSV file per instrument, named ``<percent-encoded symbol>.csv``."""
+"""The raw bar folder: one CSV file per instrument, named ``<percent-encoded symbol>.csv``.
 
+A file lies in the folder itself or in one of its subfolders ``shard-*``. A file system can list a
+folder only from one end, so it is the subfolders that let many tasks discover a large universe.
+"""
+
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -10,6 +15,9 @@ from pyspark.sql import functions as F
 
 from riskgauge.sources import files
 
+SHARDS = 16
+
+_SHARD_PREFIX = "shard-"
 # Spark skips files whose names begin with "." or "_", so those names get this prefix.
 _VISIBLE_PREFIX = "@"
 
@@ -20,18 +28,23 @@ def file_name(symbol: str) -> str:
     return _VISIBLE_PREFIX + name if name.startswith((".", "_")) else name
 
 
-def write_bar_files(texts: DataFrame, raw_dir: str) -> int:
+def write_bar_files(texts: DataFrame, raw_dir: str, shards: int = SHARDS) -> int:
     """Write each ``csv_text`` as its ``symbol``'s raw file and return the number of files.
 
-    Executors write the files. A retried task writes the same bytes again.
+    A hash of its name puts a file in one of so many subfolders, or with 0 in the folder itself;
+    keep that number for a folder. Executors write the files, a retried task the same bytes again.
     """
     uri = files.make_folder(texts.sparkSession, raw_dir)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = files.open_in_task(uri)
+        (system, folder), made = files.open_in_task(uri), set()
         for batch in batches:
-            for symbol, text in zip(batch["symbol"], batch["csv_text"]):
-                with system.open_output_stream(f"{folder}/{file_name(symbol.as_py())}") as file:
+            for name, text in zip(map(file_name, batch["symbol"].to_pylist()), batch["csv_text"]):
+                shard = f"/{_SHARD_PREFIX}{zlib.crc32(name.encode()) % shards}" if shards else ""
+                if shard not in made:
+                    system.create_dir(folder + shard)
+                    made.add(shard)
+                with system.open_output_stream(f"{folder}{shard}/{name}") as file:
                     file.write(text.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
@@ -43,9 +56,11 @@ class BarFolder:
     """The raw files that are in a folder when it is opened."""
 
     def __init__(self, spark: SparkSession, raw_dir: str):
-        # Files are read whole, because each has a header of its own and its lines are numbered.
-        self._scan = spark.read.text(raw_dir, wholetext=True, pathGlobFilter="*.csv")
         self._uri = files.full_uri(spark, raw_dir)
+        self._shards = ["", *files.subfolders(spark, raw_dir, f"{_SHARD_PREFIX}*[0-9]")]
+        folders = [files.child(raw_dir, shard) for shard in self._shards]
+        # Files are read whole, because each has a header of its own and its lines are numbered.
+        self._scan = spark.read.text(folders, wholetext=True, pathGlobFilter="*.csv")
 
     def texts(self) -> DataFrame:
         """The ``symbol`` and ``csv_text`` of each file that has any bytes."""
@@ -54,16 +69,18 @@ class BarFolder:
         return self._scan.select(symbol, F.col("value").alias("csv_text"))
 
     def empty_files(self) -> DataFrame:
-        """The ``symbol`` of each file without bytes. Scans skip those, so a task lists them."""
-        uri = self._uri
+        """The ``symbol`` of each file without bytes. Scans skip them; a task per shard looks."""
+        uri, shards = self._uri, self._shards
 
-        def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, folder = files.open_in_task(uri)
-            listing = system.get_file_info(fs.FileSelector(folder))
-            names = (file.base_name for file in listing if file.size == 0)
-            yield pa.record_batch({"name": pa.array(names, pa.string())})
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                listing = system.get_file_info(fs.FileSelector(f"{folder}/{shards[number]}"))
+                names = (file.base_name for file in listing if file.size == 0)
+                yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-        found = self._scan.sparkSession.range(1, numPartitions=1).mapInArrow(find, "name string")
+        each_shard = self._scan.sparkSession.range(len(shards), numPartitions=len(shards))
+        found = each_shard.mapInArrow(find, "name string")
         return found.where(found.name.rlike(r"(?s)^[^._].*[.]csv\z")).select(_symbol(found.name))
 
 

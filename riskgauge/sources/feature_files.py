@@ -27,7 +27,7 @@ def write_feature_files(features: DataFrame, folder: str) -> int:
     line = F.concat_ws(",", "trade_date", *fields)
     header = F.lit(",".join(["Date", *_HEADERS.values()]))
     text = F.concat_ws("\n", header, F.sort_array(F.collect_list(line)), F.lit(""))
-    return write_bar_files(features.groupBy("symbol").agg(text.alias("csv_text")), folder)
+    return write_bar_files(features.groupBy("symbol").agg(text.alias("csv_text")), folder, shards=0)
 
 
 def read_feature_files(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:

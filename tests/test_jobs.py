@@ -75,14 +75,14 @@ def test_a_dirty_file_is_cleaned_and_its_bad_lines_are_reported(spark, tmp_path,
 def test_a_second_feature_run_loads_nothing_again(spark, awkward_dir, tmp_path):
     raw = tmp_path / "raw"
     write_bar_files(read_table(spark, awkward_dir, "bar_files"), str(raw))
-    before = {path: path.read_bytes() for path in raw.glob("*.csv")}
+    before = {path: path.read_bytes() for path in raw.rglob("*.csv")}
     run_job("market-features", data=awkward_dir, raw=raw, output=tmp_path, as_of=AS_OF)
 
     landed = read_table(spark, awkward_dir, "daily_bars")
     altered = landed.withColumn("close_price", landed.close_price * 2)
     again = market.build_market_features(str(raw), str(tmp_path), altered, AS_OF)
     assert_same_rows(again, run_sql(features_sql.MARKET_FEATURES_JOB, awkward_dir))
-    assert {path: path.read_bytes() for path in raw.glob("*.csv")} == before
+    assert {path: path.read_bytes() for path in raw.rglob("*.csv")} == before
 
 
 def test_a_repeated_refresh_leaves_the_features_of_all_bars(spark, awkward_dir, tmp_path):

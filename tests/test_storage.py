@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
 from riskgauge.sources import exports, files
-from riskgauge.sources.bar_files import BarFolder
+from riskgauge.sources.bar_files import SHARDS, BarFolder, write_bar_files
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
 from riskgauge.sources.tables import read_table
@@ -213,6 +213,17 @@ def test_raw_files_may_be_named_plainly_or_be_empty(spark, tmp_path):
     assert tuples(folder.empty_files()) == [("no bytes",)]
 
 
+def test_the_shards_of_a_raw_folder_are_listed_by_a_task_each(spark, tmp_path):
+    columns = "'S' || id AS symbol", "if(id % 7 > 0, 'x', '') AS csv_text"
+    texts = spark.range(400).selectExpr(*columns)
+    assert write_bar_files(texts, str(tmp_path)) == 400
+    assert max(len(list(shard.iterdir())) for shard in tmp_path.iterdir()) < 50
+    folder = BarFolder(spark, str(tmp_path))
+    assert f"splits={SHARDS + 1}" in physical_plan(folder.empty_files())
+    assert_same_rows(folder.empty_files(), texts.where("csv_text = ''").select("symbol"))
+    assert_same_rows(folder.texts(), texts.where("csv_text != ''"))
+
+
 def test_deliveries_land_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):
     responses = read_table(spark, awkward_dir, "news_responses")
     parts = list(deliveries(responses, "fetched_at", 3))
