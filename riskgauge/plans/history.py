@@ -11,7 +11,7 @@ from riskgauge.columns import DAY_KEY, PROBABILITIES, doubles
 from riskgauge.functions.scalars import clock_time
 from riskgauge.jobs.exports import ExportPaths, export_results
 from riskgauge.jobs.history import RiskHistory
-from riskgauge.operators import backtest, evaluation, history, reports
+from riskgauge.operators import backtest, evaluation, history, outcomes, reports
 from riskgauge.operators.folds import collect_folds
 from riskgauge.operators.indicators import CHARTED
 from riskgauge.plans.features import market_features
@@ -105,6 +105,13 @@ def warning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.warning_outcomes(labelled_features(spark, data_dir), records)
 
 
+def verdict_market_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and recorded class: return, volatility and drawdown of the next 21 days."""
+    records = history.current_history(read_table(spark, data_dir, "risk_log"))
+    paths = outcomes.verdict_paths(market_features(spark, data_dir), records)
+    return outcomes.market_outcomes(paths)
+
+
 def results_export_job(
     spark: SparkSession, data_dir: str, earlier_run: date = date(2025, 12, 25)
 ) -> DataFrame:

@@ -44,6 +44,21 @@ JOIN ({RISK_HISTORY_UPSERT}) USING (symbol, trade_date)"""
 RISK_REGIME_SERIES = f"""
 SELECT symbol, trade_date, close_price, risk_label, prediction, p_high FROM ({JUDGED_DAYS})"""
 
+VERDICT_MARKET_OUTCOMES = f"""
+WITH ahead AS (
+    SELECT symbol, trade_date, lead(rv_21, 21) OVER ({BY_SYMBOL}) AS last_rv,
+           list(close_price) OVER ({BY_SYMBOL} ROWS BETWEEN CURRENT ROW AND 21 FOLLOWING) AS path
+    FROM ({MARKET_FEATURES})),
+days AS (
+    SELECT *, len(path) = 22 AND list_min(path) > 0 AS judged,
+           list_max([1 - path[n] / list_max(path[:n]) FOR n IN generate_series(1, 22)]) AS fall
+    FROM ahead JOIN ({RISK_HISTORY_UPSERT}) USING (symbol, trade_date))
+SELECT symbol, prediction, count(*) AS day_count, count(*) FILTER (judged) AS judged_days,
+       avg(path[22] / path[1] - 1) FILTER (judged) AS mean_return,
+       avg(last_rv) FILTER (judged) AS mean_volatility,
+       avg(fall) FILTER (judged) AS mean_drawdown, max(fall) FILTER (judged) AS worst_drawdown
+FROM days GROUP BY ALL"""
+
 CONFUSION_MATRIX = f"""
 WITH cells AS (FROM unnest([0, 1, 2]) a(risk_label), unnest([0, 1, 2]) b(prediction))
 SELECT risk_label, prediction, count(symbol) AS day_count
