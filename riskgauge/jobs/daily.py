@@ -106,7 +106,7 @@ def record_verdicts(
 
     def record_and_report() -> None:
         history.record(explained)
-        report = reports.run_report(summaries, latest_verdicts(history.latest.written()))
+        report = reports.run_report(summaries, latest_verdicts(history.latest.read()))
         overwrite_table(report, files.child(results_dir, "run_report"), "csv")
 
     saved, _ = side_by_side(

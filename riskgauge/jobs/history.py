@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY
 from riskgauge.functions.scalars import clock_time
-from riskgauge.operators.history import (
-    entry_order,
-    failed_entries,
-    latest_entries,
-    latest_order,
-    valid_entries,
-)
+from riskgauge.operators.history import entry_order, failed_entries, latest_order, valid_entries
 from riskgauge.runtime import side_by_side
 from riskgauge.sources import files
+from riskgauge.sources.partitioned import Layout
 from riskgauge.sources.tables import SCHEMAS
 from riskgauge.sources.upserts import KeyedTable
 
@@ -32,6 +27,7 @@ class RiskHistory:
             files.child(results_dir, "risk_history"),
             SCHEMAS["risk_log"],
             key=DAY_KEY,
+            layout=Layout.suiting(spark, "trade_date", "symbol"),
             precedence=entry_order(),
         )
         self.latest = KeyedTable(
@@ -46,19 +42,19 @@ class RiskHistory:
             files.child(results_dir, "failed_entries"),
             f"{SCHEMAS['risk_log']}, reason string",
             key=["entry_id"],
+            layout=Layout.suiting(spark, "trade_date"),
         )
 
-    def apply_log(self, log: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Take in logged predictions, setting failed ones aside; return the entries stored.
+    def apply_log(self, log: DataFrame, batch_id: int | None = None) -> None:
+        """Take in logged predictions, setting failed ones aside.
 
         An entry replaces only an earlier run's record, so entries may come in any order or twice.
         """
-        _, stored = side_by_side(
+        side_by_side(
             self.records.spark,
             lambda: self.failed.upsert(failed_entries(log), batch_id),
             lambda: self._store(valid_entries(log), batch_id),
         )
-        return stored
 
     def record(self, verdicts: DataFrame, run_at: Column | None = None) -> None:
         """Store a run's verdicts in place of earlier runs' records; by default the run is now."""
@@ -66,12 +62,9 @@ class RiskHistory:
         unlogged = F.lit(None).cast("bigint")
         self._store(verdicts.withColumns({"entry_id": unlogged, "run_at": run_at}))
 
-    def _store(self, entries: DataFrame, batch_id: int | None = None) -> DataFrame:
-        if not self.latest.exists() and self.records.exists():
-            self.latest.upsert(latest_entries(self.records.written()))
-        stored, _ = side_by_side(
+    def _store(self, entries: DataFrame, batch_id: int | None = None) -> None:
+        side_by_side(
             self.records.spark,
             lambda: self.records.upsert(entries, batch_id),
-            lambda: self.latest.upsert(latest_entries(entries), batch_id),
+            lambda: self.latest.upsert(entries, batch_id),
         )
-        return stored

@@ -36,12 +36,6 @@ def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-levels:]) for path in _paths(spark, entries))
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file."""
     system, location = _locate(spark, path)

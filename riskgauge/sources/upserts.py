@@ -1,156 +1,22 @@
-"""Upserts on plain Parquet.
+"""Upserts as plain Spark jobs: read the touched partitions, merge the changes, write them anew.
 
-A write appends its batch and reads nothing, so its cost follows the batch and not the table, and a
-stop while writing cannot touch earlier records. Reading works out which rows still count. Now and
-then the recent batches are merged into one, together with only those older ones that are no larger
-than they are. Small writes therefore never rewrite a large table, and a row is rewritten a number
-of times that grows with the logarithm of the table's size. Rows are stored in order of their date,
-if the table has one, so that Parquet can skip the days that a reader does not ask for.
+All other partitions are neither read nor written, and a stop leaves the table as it was.
 """
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from typing import ClassVar
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskgauge.operators.rows import Order, greatest_per_key
-from riskgauge.runtime import small_table
-from riskgauge.sources import files, formats, versions
-from riskgauge.sources.versions import Version
+from riskgauge.sources.partitioned import Layout, PartitionedTable
 
-WRITES_PER_MERGE = 32
-# This many pairs of a symbol and a date take about 100 MB in an executor.
-MAX_BROADCAST_MARKERS = 1_000_000
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-# Followed by the number of the newest write that is not part of the merge.
-_MERGED = "merged-after-"
-# Stored with every row: the number of its write, and whether it stands for a deletion.
-_BOOKKEEPING = ("written_in", "removed")
+class KeyedTable(PartitionedTable):
+    """A table with one row per ``key``. Rows of one key must agree in the columns of the layout.
 
-
-class AppendedTable(ABC):
-    """A table in ``folder`` that is stored as the batches written to it."""
-
-    _write_options: ClassVar[Mapping[str, int]] = {}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        writes_per_merge: int = WRITES_PER_MERGE,
-    ):
-        self.spark, self.folder = spark, folder
-        self._stored_schema = f"{schema}, written_in int, removed boolean"
-        self._writes_per_merge = writes_per_merge
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
-
-    @abstractmethod
-    def _merged(self, writes: Sequence[Version]) -> DataFrame:
-        """One batch with the effect of consecutive writes, which come newest first."""
-
-    def exists(self) -> bool:
-        """Whether any write into this folder has been completed."""
-        return bool(self._live_versions())
-
-    def written(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``keys``, among some rows that they replaced.
-
-        This is for readers to whom outdated rows do no harm: unlike a read, it groups nothing.
-        """
-        return _visible(self._stored(keys))
-
-    def append(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store a batch of changes and return them as stored.
-
-        A ``batch_id`` is written at most once. Repeating it returns what was stored the first time,
-        so a job that stopped between two tables can finish the second from the first.
-        """
-        label = _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}"
-        version = None if batch_id is None else self._find(label)
-        if version is None:
-            if len(live := self._live_versions()) >= self._writes_per_merge:
-                self._merge_recent(live)
-            version = self._write(changes, label)
-        return self._scan([version]).drop("written_in")
-
-    def _clustering(self, rows: DataFrame) -> list[str]:
-        """The columns in whose order rows are stored."""
-        return [name for name, kind in rows.dtypes if kind == "date"]
-
-    def _merge_recent(self, live: Sequence[Version]) -> None:
-        sizes = [files.total_bytes(self.spark, version.path) for version in live]
-        # Every write that stays out is larger than all newer ones together.
-        count = 1 + max((n for n in range(1, len(live)) if sizes[n] <= sum(sizes[:n])), default=1)
-        merged = self._merged(live[:count])
-        if order := self._clustering(merged):
-            merged = merged.repartitionByRange(*order, merged.columns[0])
-        if count == len(live):
-            self._write(_visible(merged), _SNAPSHOT)
-        else:
-            self._write(merged, f"{_MERGED}{live[count].number}")
-
-    def _write(self, rows: DataFrame, label: str) -> Version:
-        version = versions.next_version(self.spark, self.folder, label)
-        removed = rows.removed if "removed" in rows.columns else F.lit(False)
-        stamped = rows.withColumns({"written_in": F.lit(version.number), "removed": removed})
-        typed = stamped.to(StructType.fromDDL(self._stored_schema))
-        if order := self._clustering(typed):
-            typed = typed.sortWithinPartitions(*order)
-        writer = formats.writer(typed, "parquet").options(**self._write_options)
-        versions.write_version(writer, version)
-        return version
-
-    def _find(self, label: str) -> Version | None:
-        for version in versions.started_versions(self.spark, self.folder):
-            if version.label == label and versions.is_complete(self.spark, version):
-                return version
-        return None
-
-    def _live_versions(self) -> list[Version]:
-        """The complete writes that no later merge or snapshot stands for, newest first."""
-        live, newest = [], math.inf
-        for version in versions.started_versions(self.spark, self.folder):
-            is_ours = version.label.startswith((_CHANGES, _MERGED, _SNAPSHOT))
-            if is_ours and version.number <= newest and versions.is_complete(self.spark, version):
-                live.append(version)
-                if version.label == _SNAPSHOT:
-                    break
-                if version.label.startswith(_MERGED):
-                    newest = int(version.label.removeprefix(_MERGED))
-        return live
-
-    def _stored(self, keys: DataFrame | None = None) -> DataFrame:
-        live = self._live_versions()
-        stored = self._scan(live)
-        if keys is None or not live:
-            return stored
-        for condition in _scan_filters(keys):
-            stored = stored.where(condition)
-        only_by_date = [kind for _, kind in keys.dtypes] == ["date"]
-        return stored if only_by_date else stored.join(keys.distinct(), keys.columns, "left_semi")
-
-    def _scan(self, writes: Sequence[Version]) -> DataFrame:
-        if not writes:
-            return small_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(v.path for v in writes))
-
-
-class KeyedTable(AppendedTable):
-    """A stored table with one row per ``key``, whose columns are never null.
-
-    Of the rows written for a key, the greatest by ``precedence`` counts. That is the last write by
-    default; an order over the rows' own columns makes the order of the writes irrelevant. The
-    ``summed`` columns are added up over all of a key's rows instead.
+    Of a key's rows the greatest by ``precedence`` stays, so the order of the upserts is irrelevant.
+    Without one, the new row does. The ``summed`` columns are added up over all its rows instead.
     """
 
     def __init__(
@@ -159,101 +25,37 @@ class KeyedTable(AppendedTable):
         folder: str,
         schema: str,
         key: Sequence[str],
-        precedence: Order = ("written_in",),
+        layout: Layout = Layout(),
+        precedence: Order = (),
         summed: Sequence[str] = (),
-        writes_per_merge: int = WRITES_PER_MERGE,
     ):
-        super().__init__(spark, folder, schema, writes_per_merge)
-        self._key, self._precedence, self._summed = key, precedence, summed
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Insert or replace ``rows``; one with a true ``removed`` column deletes its key."""
-        return self.append(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        return _visible(self._winners(self._stored()))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which holds some or all of the key's columns.
-
-        Stored rows are narrowed to those keys before they are shuffled. Dates and numbers become
-        filters of the scan, so a batch about recent days or ids does not even read the old ones.
-        """
-        return _visible(self._winners(self._stored(keys)))
+        super().__init__(spark, folder, schema, layout)
+        self._key, self._order, self._summed = key, [*precedence, "is_new"], summed
 
-    def _merged(self, writes: Sequence[Version]) -> DataFrame:
-        return self._winners(self._scan(writes))
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace ``rows``. They are read twice, so store costly ones first."""
+        if not self.has_batch(batch_id):
+            contents, rows = self._contents(), self._typed(rows)
+            touched, _ = self._touched(contents, rows)
+            old = self._scan(contents, touched).withColumn("is_new", F.lit(False))
+            both = old.union(rows.withColumn("is_new", F.lit(True)))
+            sums = {name: F.sum(name) for name in self._summed}
+            merged = greatest_per_key(both, self._key, self._order, **sums)
+            self._write(contents, touched, merged, batch_id)
 
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        sums = {name: F.sum(name) for name in self._summed}
-        return greatest_per_key(stored, self._key, self._precedence, **sums)
 
+class SeriesTable(PartitionedTable):
+    """A table of daily series, partitioned by ``trade_date`` and ``symbol``."""
 
-class SeriesTable(AppendedTable):
-    """A stored table of daily series, in which a write replaces a symbol's rows from a date on.
-
-    One marker per symbol and write stands for all replaced rows, so reading is a join with that
-    short list and the rows themselves are never grouped.
-    """
+    def __init__(self, spark: SparkSession, folder: str, schema: str, layout: Layout | None = None):
+        layout = layout or Layout.suiting(spark, "trade_date", "symbol")
+        super().__init__(spark, folder, schema, layout)
 
     def replace_from(self, starts: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """In one write, drop each symbol's rows from its ``refresh_from`` on and add ``rows``."""
-        markers = starts.select(
-            "symbol", starts.refresh_from.alias("trade_date"), F.lit(True).alias("removed")
-        )
-        kept = rows.withColumn("removed", F.lit(False))
-        self.append(kept.unionByName(markers, allowMissingColumns=True), batch_id)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all series."""
-        self._write(rows, _SNAPSHOT)
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` filters the stored rows before anything is shuffled."""
-        return _visible(self._standing(self._live_versions(), narrow))
-
-    def _merged(self, writes: Sequence[Version]) -> DataFrame:
-        markers = self._scan(writes).where("removed").groupBy("symbol", "removed")
-        earliest = markers.agg(F.min("trade_date").alias("trade_date"))
-        rows = self._standing(writes).where("NOT removed")
-        return rows.unionByName(earliest, allowMissingColumns=True)
-
-    def _standing(
-        self, writes: Sequence[Version], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The stored rows of these writes that no later one of them replaces."""
-        stored = self._scan(writes) if narrow is None else narrow(self._scan(writes))
-        if len(writes) < 2:
-            return stored
-        numbers = F.lit([version.number for version in writes[1:]])
-        earlier_writes = F.filter(numbers, lambda number: number < F.col("written_in"))
-        markers = self._scan(writes[:-1]).where("removed")
-        ends = (
-            markers.withColumn("written_in", F.explode(earlier_writes))
-            .groupBy("symbol", "written_in")
-            .agg(F.min("trade_date").alias("replaced_from"))
-        )
-        # Spark judges this list by the size of the files it lies in, and would shuffle the table.
-        if narrow is None and markers.count() * len(writes[1:]) <= MAX_BROADCAST_MARKERS:
-            ends = F.broadcast(ends)
-        stands = ends.replaced_from.isNull() | (F.col("trade_date") < ends.replaced_from)
-        standing = stored.join(ends, ["symbol", "written_in"], "left").where(stands)
-        return standing.select(*stored.columns)
-
-
-def _visible(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("removed")).drop(*_BOOKKEEPING)
-
-
-def _scan_filters(keys: DataFrame) -> list[Column]:
-    """Conditions that Parquet can skip data by: the keys' dates and the range of their ids."""
-    conditions = []
-    for name, kind in keys.dtypes:
-        if kind == "date":
-            # The calendar bounds this set. As one text it reaches the JVM in a single call.
-            days = keys.agg(F.collect_set(name)).first()[0]
-            listed = ", ".join(f"DATE '{day}'" for day in days)
-            conditions.append(F.expr(f"{name} IN ({listed or 'NULL'})"))
-        elif kind == "bigint":
-            conditions.append(F.col(name).between(*keys.agg(F.min(name), F.max(name)).first()))
-    return conditions
+        if not self.has_batch(batch_id):
+            contents = self._contents()
+            touched = self._touched_from(contents, starts, "refresh_from")
+            old = self._scan(contents, touched).join(starts, "symbol", "left")
+            kept = self._typed(old.where("refresh_from IS NULL OR trade_date < refresh_from"))
+            self._write(contents, touched, kept.union(self._typed(rows)), batch_id)

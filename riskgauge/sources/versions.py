@@ -14,6 +14,8 @@ from riskgauge.sources import files
 
 log = logging.getLogger(__name__)
 
+MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _VERSION_NAME = re.compile(r"v(\d{8})-(.+)")
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -51,7 +53,7 @@ def next_version(spark: SparkSession, folder: str, label: str) -> Version:
 
 def write_version(writer: DataFrameWriter, version: Version) -> None:
     """Run ``writer`` into a version's subfolder, which must not exist yet."""
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+    writer.option(MARKS_SUCCESS, True).save(version.path)
     log.info("wrote %s", version.path)
 
 

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgauge.columns import DAILY_FIGURES
-from riskgauge.functions.scalars import one_row_each, record
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.operators import responses, sentiment
 from riskgauge.operators.headlines import usable_headlines
 from riskgauge.operators.rows import greatest_per_key
-from riskgauge.runtime import side_by_side
-from riskgauge.sources import files
-from riskgauge.sources.text_index import TextIndex, text_hash
+from riskgauge.runtime import side_by_side, temporary_table
+from riskgauge.sources.partitioned import Layout
 from riskgauge.streaming.base import IncrementalJob
 
 HEADLINE_SCHEMA = (
@@ -40,20 +38,23 @@ class _ResponseStream(IncrementalJob):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self.responses = self._table("responses", responses.PARSED_SCHEMA, ["response_id"])
-        self.failed = self._table("failed_responses", responses.FAILED_SCHEMA, ["response_id"])
+        by_run = Layout.suiting(spark, hashed="run_id")
+        self.responses = self._table("responses", responses.PARSED_SCHEMA, by_run)
+        self.failed = self._keyed("failed_responses", responses.FAILED_SCHEMA, ["response_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.responses.upsert(responses.parse_responses(batch), batch_id)
-        side_by_side(
-            self.spark,
-            lambda: self.failed.upsert(responses.failed_responses(parsed), batch_id),
-            lambda: self._absorb(parsed, batch_id),
-        )
+        with temporary_table(responses.parse_responses(batch), "responses") as parsed:
+            side_by_side(
+                self.spark,
+                lambda: self.failed.upsert(responses.failed_responses(parsed), batch_id),
+                lambda: self._absorb(parsed, batch_id),
+            )
+            # This comes last, so that a batch which is repeated after a stop is still seen as new.
+            self.responses.append(parsed, batch_id)
 
     @abstractmethod
     def _absorb(self, parsed: DataFrame, batch_id: int) -> None:
-        """Update the result with a batch of parsed responses."""
+        """Update the result with a batch of parsed responses, which are not stored yet."""
 
 
 class HeadlineStream(_ResponseStream):
@@ -61,10 +62,11 @@ class HeadlineStream(_ResponseStream):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self.headlines = self._table(
+        self.headlines = self._keyed(
             "headlines",
             HEADLINE_SCHEMA,
             ["headline"],
+            layout=Layout.suiting(spark, hashed="headline"),
             # Inverting the bits reverses the order of integers, so the first copy is the greatest.
             precedence=[F.bitwise_not(name) for name in responses.COPY_ORDER],
             summed=["sightings"],
@@ -72,7 +74,7 @@ class HeadlineStream(_ResponseStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Sightings are added up, so a response that is delivered again must not count again.
-        seen = self.responses.written(batch.select("response_id")).select("response_id")
+        seen = self.responses.lookup(batch.select("run_id", "response_id")).select("response_id")
         super().apply(batch.join(seen, "response_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
@@ -99,7 +101,7 @@ class SentimentHistory(_ResponseStream):
     ):
         super().__init__(spark, state_dir)
         self.model, self.queries = model, queries
-        self.runs = self._table("sentiment_history", RUN_SCHEMA, ["run_id"])
+        self.runs = self._keyed("sentiment_history", RUN_SCHEMA, ["run_id"])
 
     def result(self) -> DataFrame:
         figures = self.runs.read().select("run_id", "fetched_at", F.inline("days"))
@@ -109,7 +111,7 @@ class SentimentHistory(_ResponseStream):
         return newest.select("news_date", "run_id", *DAILY_FIGURES, "run_count")
 
     def _absorb(self, parsed: DataFrame, batch_id: int) -> None:
-        whole_runs = self.responses.written(parsed.select("run_id"))
+        whole_runs = self.responses.lookup(parsed.select("run_id")).unionByName(parsed)
         ended = whole_runs.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
         self.runs.upsert(ended.join(self._daily_figures(whole_runs), "run_id", "left"), batch_id)
 
@@ -139,34 +141,28 @@ class DailySentimentStream(IncrementalJob):
     def __init__(self, spark: SparkSession, state_dir: str, model: ToneModel):
         super().__init__(spark, state_dir)
         self.model = model
-        self.texts = self._table("scored_texts", SCORED_TEXT_SCHEMA, ["headline", "news_date"])
-        self.days = self._table("daily_sentiment", sentiment.DAILY_SCHEMA, ["news_date"])
-        self.index = TextIndex(spark, files.child(state_dir, "text_index"))
+        by_day_and_text = Layout.suiting(spark, "news_date", "headline")
+        self.texts = self._table("scored_texts", SCORED_TEXT_SCHEMA, by_day_and_text)
+        self.days = self._table("daily_sentiment", sentiment.DAILY_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.index.exists() and self.texts.exists():
-            self.index.record(self.texts.written(), "headline", "news_date")
-        changes = self.texts.upsert(self._changes(batch), batch_id)
-        side_by_side(
-            self.spark,
-            lambda: self.index.record(changes, "headline", "news_date", batch_id),
-            lambda: self._revise(changes.select("news_date"), batch_id),
-        )
+        with temporary_table(self._first_copies(batch), "texts") as firsts:
+            displaced = firsts.select("headline", firsts.held_date.alias("news_date")).dropna()
+            revised = firsts.select("news_date").union(displaced.select("news_date"))
+            staying = self.texts.lookup(revised).join(displaced, displaced.columns, "left_anti")
+            figures = sentiment.daily_sentiment(staying.unionByName(firsts.drop("held_date")))
+            self.days.replace(revised, figures, batch_id)
+            # This comes last, so that a batch which is repeated after a stop changes the same days.
+            self.texts.replace(displaced, firsts, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _revise(self, revised: DataFrame, batch_id: int) -> None:
-        figures = sentiment.daily_sentiment(self.texts.lookup(revised))
-        days = revised.distinct().join(figures, "news_date", "left")
-        self.days.upsert(days.withColumn("removed", F.isnull("headline_count")), batch_id)
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's copies that come first, scored, and the removal of those they displace."""
+    def _first_copies(self, batch: DataFrame) -> DataFrame:
+        """The batch's earliest copies, scored, with the ``held_date`` of any they displace."""
         copy = F.struct(*ARRIVAL_ORDER, "news_date")
         arrived = usable_headlines(batch).select("headline", copy.alias("new"))
-        # A stored copy is only ever replaced by an earlier one, so the earliest one written counts.
-        held = self._held(arrived).select("headline", copy.alias("held"))
+        held = self.texts.lookup(arrived.select("headline")).select("headline", copy.alias("held"))
         firsts = (
             arrived.unionByName(held, allowMissingColumns=True)
             .groupBy("headline")
@@ -174,19 +170,4 @@ class DailySentimentStream(IncrementalJob):
             .where(F.isnull("held") | (F.col("new") < F.col("held")))
             .select("headline", "new.*", F.col("held.news_date").alias("held_date"))
         )
-        effects = [
-            record(news_date=F.col("news_date"), removed=F.lit(False)),
-            record(news_date=F.nullif("held_date", "news_date"), removed=F.lit(True)),
-        ]
-        return (
-            score_headlines(firsts, self.model)
-            .select("headline", *ARRIVAL_ORDER, "sentiment_score", one_row_each(effects))
-            .where(F.isnotnull("news_date"))
-        )
-
-    def _held(self, arrived: DataFrame) -> DataFrame:
-        """The stored copies of the arrived texts. Only the days that the index names are read."""
-        hits = self.index.hits(arrived, "headline")
-        hashes = arrived.select(text_hash("headline").alias("wanted")).distinct()
-        stored = self.texts.written(hits.select(hits.day.alias("news_date")))
-        return stored.join(hashes, text_hash("headline") == hashes.wanted, "left_semi")
+        return score_headlines(firsts, self.model).select(*firsts.columns, "sentiment_score")

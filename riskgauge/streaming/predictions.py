@@ -18,10 +18,11 @@ class VerdictCountStream(IncrementalJob):
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         self.history = RiskHistory(spark, state_dir)
-        self.counts = self._table("verdict_counts", COUNT_SCHEMA, ["trade_date"])
+        self.counts = self._keyed("verdict_counts", COUNT_SCHEMA, ["trade_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revised_days = self.history.apply_log(batch, batch_id).select("trade_date")
+        self.history.apply_log(batch, batch_id)
+        revised_days = batch.select("trade_date")
         self.counts.upsert(verdict_counts(self.history.records.lookup(revised_days)), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from riskgauge import runtime
 from riskgauge.sources import exports, files
 from riskgauge.sources.bar_files import SHARDS, BarFolder, write_bar_files
 from riskgauge.sources.landing import deliveries, land, read_landing
+from riskgauge.sources.partitioned import Layout, PartitionedTable
 from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved_table
 from riskgauge.sources.tables import read_table
 from riskgauge.sources.upserts import KeyedTable, SeriesTable
@@ -17,6 +18,7 @@ from tests.support import assert_same_rows, physical_plan, tuples
 
 SCHEMA = "symbol string, day date, value int"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
+LAYOUT = Layout("day", 1, "symbol", 2)
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def failing_rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], writes_per_merge=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], LAYOUT)
 
 
 def test_an_upsert_replaces_only_its_own_keys(table, rows):
@@ -48,7 +50,7 @@ def test_an_upsert_replaces_only_its_own_keys(table, rows):
 def test_a_batch_id_is_written_once(table, rows):
     table.upsert(rows(("A", MONDAY, 1)), batch_id=1)
     table.upsert(rows(("A", MONDAY, 2)), batch_id=10)
-    assert tuples(table.upsert(rows(("A", MONDAY, 3)), batch_id=1), "value") == [(1,)]
+    table.upsert(rows(("A", MONDAY, 3)), batch_id=1)
     assert tuples(table.read(), "value") == [(2,)]
 
 
@@ -63,7 +65,7 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(table, rows, faili
 
 def test_replacing_the_end_of_a_series_removes_what_is_left_of_it(spark, tmp_path):
     schema = "symbol string, trade_date date, value int"
-    series = SeriesTable(spark, str(tmp_path), schema, writes_per_merge=3)
+    series = SeriesTable(spark, str(tmp_path), schema, LAYOUT._replace(day="trade_date"))
 
     def replace(symbol: str, start: date, *rows: tuple) -> list[tuple]:
         starts = spark.createDataFrame([(symbol, start)], ["symbol", "refresh_from"])
@@ -77,46 +79,55 @@ def test_replacing_the_end_of_a_series_removes_what_is_left_of_it(spark, tmp_pat
     assert replace("B", TUESDAY) == [a, b]
 
 
-def test_summed_columns_add_up_across_writes_and_snapshots(spark, tmp_path, rows):
-    merging = {"precedence": ["day"], "summed": ["value"], "writes_per_merge": 2}
+def test_summed_columns_add_up_across_writes(spark, tmp_path, rows):
+    merging = {"precedence": ["day"], "summed": ["value"]}
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol"], **merging)
     for batch_id, day in [(0, MONDAY), (1, TUESDAY), (2, MONDAY), (1, TUESDAY), (3, MONDAY)]:
         table.upsert(rows(("A", day, 10**batch_id)), batch_id)
     assert tuples(table.read()) == [("A", TUESDAY, 1111)]
 
 
-def test_snapshots_keep_the_rows_and_bound_what_is_read(table, rows):
-    table.upsert(rows(("gone", MONDAY, 0), ("kept", MONDAY, 0)))
-    table.upsert(rows(("gone", MONDAY, 0)).selectExpr("*", "true AS removed"))
-    for value in range(6):
-        table.upsert(rows(("A", MONDAY, -value)))
-    assert tuples(table.read()) == [("A", MONDAY, -5), ("kept", MONDAY, 0)]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+def test_replacing_keys_removes_their_rows_and_appending_removes_none(spark, tmp_path, rows):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, LAYOUT)
+    table.append(rows(("gone", MONDAY, 0), ("kept", MONDAY, 0), ("kept", None, 0)))
+    table.append(rows(("kept", MONDAY, 1)))
+    table.replace(rows(("gone", MONDAY, 0)).select("symbol"), rows(("new", date(2030, 1, 1), 2)))
+    expected = [("kept", 0), ("kept", 0), ("kept", 1), ("new", 2)]
+    assert tuples(table.read(), "symbol", "value") == expected
 
 
-def test_small_writes_never_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], writes_per_merge=8)
-    day = f"date_add('{MONDAY}', int(id % 1000)) AS day"
-    columns = "string(id DIV 1000) AS symbol", day, "hash(id) AS value"
+def test_an_upsert_and_a_lookup_touch_only_their_partitions(spark, table, tmp_path, rows):
+    day = f"date_add('{MONDAY}', int(id % 200)) AS day"
+    columns = "string(id DIV 200) AS symbol", day, "hash(id) AS value"
     table.upsert(spark.range(200_000).selectExpr(*columns))
-    large = set(table.read().inputFiles())
-    table.upsert(runtime.small_table(spark, [("0", MONDAY, 0, True)], f"{SCHEMA}, removed boolean"))
-    for value in range(66):
-        table.upsert(runtime.small_table(spark, [(str(value % 5), TUESDAY, value)], SCHEMA))
-
-    stored = {path.as_uri(): pq.read_table(path) for path in tmp_path.glob("*/*.parquet")}
-    assert sum(map(len, stored.values())) < 200_200
-    assert large < set(table.read().inputFiles()) and table.read().count() == 199_999
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 8
-    assert all(rows["day"] == rows.sort_by("day")["day"] for rows in stored.values())
-    tuesday = table.lookup(runtime.small_table(spark, [(TUESDAY,)], "day date"))
-    assert "EqualTo(day,2024-01-02)" in physical_plan(tuesday)
-    assert tuples(tuesday.where("symbol IN ('0', '4')"), "value") == [(64,), (65,)]
-
-
-def test_merged_writes_still_replace_the_series_beneath_them(spark, tmp_path):
+    before, change = set(table.read().inputFiles()), rows(("7", TUESDAY, -1))
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "day"], Layout("day", 12))
+    reopened.upsert(change)
+
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 7 * 2 and len(after - before) == 1
+    assert table.read().count() == 200_000 and "Exchange" not in physical_plan(table.read())
+    found = table.lookup(change.select("symbol", "day"))
+    assert set(found.inputFiles()) == after - before and tuples(found, "value") == [(-1,)]
+    tuesday = table.lookup(change.select("day"))
+    assert len(tuesday.inputFiles()) == 2 and "EqualTo(day,2024-01-02)" in physical_plan(tuesday)
+    assert len(table.lookup(change.select("symbol")).inputFiles()) == 7
+    assert len(table.onwards(rows(("7", date(2024, 6, 30), 0)), "day").inputFiles()) == 2
+    stored = (pq.ParquetFile(path).read() for path in tmp_path.rglob("*.parquet"))
+    assert all(part["day"] == part.sort_by("day")["day"] for part in stored)
+
+
+def test_a_cluster_divides_new_tables_more_finely():
+    def layout(cores: int) -> Layout:
+        context = SimpleNamespace(defaultParallelism=cores)
+        return Layout.suiting(SimpleNamespace(sparkContext=context), "day", "symbol")
+
+    assert (layout(8), layout(4096)) == (("day", 12, "symbol", 1), ("day", 1, "symbol", 64))
+
+
+def test_replacing_some_series_leaves_the_others_of_their_partitions(spark, tmp_path):
     schema = "symbol string, trade_date date, value int"
-    series = SeriesTable(spark, str(tmp_path), schema, writes_per_merge=3)
+    series = SeriesTable(spark, str(tmp_path), schema, LAYOUT._replace(day="trade_date"))
     day = f"date_add('{MONDAY}', int(id % 2)) AS trade_date"
     columns = "string(id DIV 2) AS symbol", day, "int(id) AS value"
     series.overwrite(spark.range(50_000).selectExpr(*columns))
@@ -126,7 +137,7 @@ def test_merged_writes_still_replace_the_series_beneath_them(spark, tmp_path):
         rows = runtime.small_table(spark, [(symbol, start, value) for value in new], schema)
         series.replace_from(starts, rows)
     assert tuples(series.read().where("int(symbol) < 3"), "value") == [(-2,), (0,), (4,)]
-    assert len(list(tmp_path.glob("*-snapshot"))) == 1 and list(tmp_path.glob("*-merged-*"))
+    assert series.read().count() == 50_000 - 3
 
 
 def test_an_export_leaves_each_row_once_whatever_came_before(

@@ -14,9 +14,8 @@ from riskgauge.plans.verdicts import saved_model
 from riskgauge.runtime import shared_folder
 from riskgauge.sources.files import list_names
 from riskgauge.sources.landing import deliveries, land
+from riskgauge.sources.partitioned import Layout, PartitionedTable
 from riskgauge.sources.tables import read_table
-from riskgauge.sources.text_index import TextIndex
-from riskgauge.sources.upserts import AppendedTable
 from riskgauge.streaming.bars import VerdictStream
 from riskgauge.streaming.news import DailySentimentStream, HeadlineStream, SentimentHistory
 from riskgauge.streaming.predictions import VerdictCountStream
@@ -27,14 +26,16 @@ from tests.support import assert_same_rows, input_rows, run_sql, tuples
 @pytest.fixture
 def mistreat(spark, awkward_dir, tmp_path, monkeypatch):
     """Feed a job its source newest part first, with rows delivered again and repeated crashes."""
-    append, crashed = AppendedTable.append, set()
+    write, crashed = PartitionedTable._write, set()
 
-    def crash_once_after_writing(table, rows, batch_id=None):
-        stored = append(table, rows, batch_id)
+    def crash_once_after_writing(table, contents, replaced, rows, batch_id):
+        write(table, contents, replaced, rows, batch_id)
         if batch_id == 1 and table.folder not in crashed:
             crashed.add(table.folder)
             raise RuntimeError("simulated crash")
-        return stored
+
+    def with_buckets(spark, day=None, hashed=None):
+        return Layout(day, 12, hashed, 3 if hashed else 1)
 
     def run(job, arrival: str):
         landing_dir = str(tmp_path / "landing")
@@ -51,7 +52,8 @@ def mistreat(spark, awkward_dir, tmp_path, monkeypatch):
         assert len(crashed) > 1
         return job.result()
 
-    monkeypatch.setattr(AppendedTable, "append", crash_once_after_writing)
+    monkeypatch.setattr(PartitionedTable, "_write", crash_once_after_writing)
+    monkeypatch.setattr(Layout, "suiting", with_buckets)
     return run
 
 
@@ -82,15 +84,6 @@ def test_daily_sentiment(spark, awkward_dir, tmp_path, mistreat):
     assert_same_rows(mistreat(job, "landed_at"), expected)
 
 
-def test_texts_that_were_stored_without_an_index_still_count_once(spark, awkward_dir, tmp_path):
-    job = DailySentimentStream(spark, str(tmp_path), supplied_tone_model(spark, awkward_dir))
-    older, newer = deliveries(read_table(spark, awkward_dir, "headlines"), "landed_at", 2)
-    job.apply(newer, 0)
-    job.index = TextIndex(spark, str(tmp_path / "never_written"))
-    job.apply(older, 1)
-    assert_same_rows(job.result(), run_sql(sentiment_sql.STREAM_DAILY_SENTIMENT, awkward_dir))
-
-
 def test_sentiment_history(spark, awkward_dir, tmp_path, mistreat):
     job = SentimentHistory(spark, str(tmp_path), supplied_tone_model(spark, awkward_dir))
     expected = run_sql(sentiment_sql.SENTIMENT_HISTORY_UPSERT, awkward_dir)
