@@ -1,14 +1,15 @@
 """A support vector machine on the gap-weighted subsequence kernel, with Nyström landmarks.
 
-Two words are alike if they share three characters in order, the more so the fewer others lie
-between them (Lodhi et al., 2002, "Text Classification using String Kernels"). An inserted character
-therefore weakens a match but does not break it. The machine is linear in the kernel values of a few
-landmark words (Williams and Seeger, 2001), so they fold into one weight per subsequence, and
-scoring a word costs the same however many landmarks there are.
+Two strings are alike if they share three characters in order, the more so the fewer others lie
+between them (Lodhi et al., 2002, "Text Classification using String Kernels"); as in Leslie and
+Kuang's (2004) restricted form, only a few may. An inserted character therefore weakens a match but
+does not break it. The machine is linear in the kernel values of a few landmarks (Williams and
+Seeger, 2001), so they fold into one weight per subsequence, and scoring a string costs the same
+however many landmarks there are.
 """
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,42 +17,57 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskgauge.llm.arrays import find, offsets_of, ranges
-from riskgauge.llm.words import code_points
+from riskgauge.llm.words import Spans, code_points
 
-GAP_DECAY = 0.6
+GAP_DECAY = 0.7
+# The most characters that one subsequence may skip.
+MAX_GAP = 2
 # A longer word is read in windows of this length that overlap by half.
 MAX_LENGTH = 24
 
 # Digits and a-z have a symbol each, 64 more are shared by all other letters, and one ends a word.
-_EDGE = 100
-SYMBOLS = _EDGE + 1
+EDGE = 100
+SYMBOLS = EDGE + 1
 _SUBSEQUENCES_AT_ONCE = 2**17
 
 
 class Spellings(NamedTuple):
-    """Words as runs of symbols with an edge symbol on either side."""
+    """Stretches of ``symbols``, which may overlap. Each is read between two edge symbols."""
 
     symbols: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence["Spellings"]) -> "Spellings":
+        """A copy of all parts' stretches, end to end."""
+        symbols = [part.symbols[ranges(part.starts, part.lengths)] for part in parts]
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate(symbols), offsets_of(lengths)[:-1], lengths)
 
     @property
     def size(self) -> int:
-        """The number of words."""
-        return len(self.offsets) - 1
+        """The number of stretches."""
+        return len(self.starts)
+
+    def take(self, rows: np.ndarray | slice) -> "Spellings":
+        """The stretches with these numbers."""
+        return Spellings(self.symbols, self.starts[rows], self.lengths[rows])
 
-    def take(self, rows: np.ndarray) -> "Spellings":
-        """The words with these numbers."""
-        lengths = np.diff(self.offsets)[rows]
-        return Spellings(self.symbols[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+    def hashes(self) -> np.ndarray:
+        """A hash of each stretch's symbols."""
+        ends = self.starts + self.lengths
+        return Spans(self.symbols, self.starts, ends, np.array([0, self.size])).hashes()
 
     def blocks(self) -> Iterator[tuple[np.ndarray, "_Shape", np.ndarray]]:
-        """Groups of equally long words: their numbers, shape, and symbols by position and word."""
-        lengths = np.diff(self.offsets)
-        for length in np.flatnonzero(np.bincount(lengths[lengths > 2])):
-            shape, rows = _Shape(length), np.flatnonzero(lengths == length)
+        """Equally long stretches: their numbers, shape, and symbols by position and stretch."""
+        for length in np.flatnonzero(np.bincount(self.lengths[self.lengths > 0])):
+            shape, rows = _Shape(length + 2), np.flatnonzero(self.lengths == length)
             step = _SUBSEQUENCES_AT_ONCE // len(shape.weights)
             for part in np.split(rows, range(step, len(rows), step)):
-                yield part, shape, self.symbols[self.offsets[part] + np.arange(length)[:, None]]
+                edged = np.full((length + 2, len(part)), EDGE, np.int32)
+                edged[1:-1] = self.symbols.take(self.starts[part] + np.arange(length)[:, None])
+                yield part, shape, edged
 
 
 def spell(words: pa.Array) -> tuple[Spellings, np.ndarray]:
@@ -63,10 +79,7 @@ def spell(words: pa.Array) -> tuple[Spellings, np.ndarray]:
     windows = np.maximum(1, -(-np.diff(offsets) // stride) - 1)
     starts = np.repeat(offsets[:-1], windows) + stride * ranges(0, windows)
     lengths = np.minimum(np.repeat(offsets[1:], windows) - starts, MAX_LENGTH)
-    borders = offsets_of(lengths + 2)
-    edged = np.full(borders[-1], _EDGE, np.int32)
-    edged[ranges(borders[:-1] + 1, lengths)] = symbols[ranges(starts, lengths)]
-    return Spellings(edged, borders), windows
+    return Spellings(symbols.astype(np.uint8), starts, lengths), windows
 
 
 def kernel(words: Spellings, landmarks: Spellings) -> np.ndarray:
@@ -87,7 +100,7 @@ def kernel(words: Spellings, landmarks: Spellings) -> np.ndarray:
 
 
 class Machine(NamedTuple):
-    """A word's margin is ``bias`` plus any positive weighted sum of its landmark kernels."""
+    """A string's margin is ``bias`` plus a weighted sum of its kernels with the landmarks."""
 
     landmarks: Spellings
     weights: np.ndarray
@@ -101,14 +114,17 @@ class Machine(NamedTuple):
             np.add.at(table, shape.keys(symbols), values)
         return table
 
-    def margins(self, words: Spellings, table: np.ndarray) -> np.ndarray:
-        """The margin of each word, given the machine's :meth:`fold`."""
-        margins = np.full(words.size, self.bias)
+    def margins(self, words: Spellings, table: np.ndarray, floor: float = -1.0) -> np.ndarray:
+        """The margin of each string, or ``floor`` if that is more, given the :meth:`fold`."""
+        margins = np.full(words.size, max(self.bias, floor))
         for rows, shape, symbols in words.blocks():
-            sums = shape.weights.astype(float) @ table.take(shape.keys(symbols))
-            alike = np.flatnonzero(sums > 0)
-            margins[rows[alike]] += sums[alike] / shape.norms(symbols[:, alike])
-        return margins
+            sums = np.einsum("s,sw->w", shape.weights, table.take(shape.keys(symbols)))
+            # No norm is below that of a string without repeats, so few need to be worked out.
+            at_most = self.bias + np.maximum(sums, 0) / np.linalg.norm(shape.weights)
+            alike = np.flatnonzero(at_most > floor)
+            margins[rows] = floor
+            margins[rows[alike]] = self.bias + sums[alike] / shape.norms(symbols[:, alike])
+        return np.maximum(margins, floor)
 
 
 def fit_machine(
@@ -136,10 +152,10 @@ class _Shape:
     """The subsequences of three positions in a word of some length."""
 
     def __init__(self, length: int):
-        self._picks = np.array(list(combinations(range(length), 3))).reshape(-1, 3).T
+        steps = product(range(length), range(1, MAX_GAP + 2), range(2, MAX_GAP + 3))
+        picks = [(i, i + near, i + far) for i, near, far in steps if near < far < length - i]
+        self._picks = np.array(picks).T
         self.weights = (GAP_DECAY ** (self._picks[2] - self._picks[0] - 2)).astype(np.float32)
-        gaps = np.subtract.outer(np.arange(length), np.arange(length)) - 1
-        self._reach = np.where(gaps >= 0, GAP_DECAY ** np.abs(gaps), 0).astype(np.float32)
 
     def keys(self, symbols: np.ndarray) -> np.ndarray:
         """A number for the three symbols of each subsequence of each word."""
@@ -150,12 +166,10 @@ class _Shape:
         return keys
 
     def norms(self, symbols: np.ndarray) -> np.ndarray:
-        """The root of each word's kernel with itself.
-
-        Every pair of equal symbols is a possible middle, times the decayed pairs before and after.
-        """
-        equal = (symbols[:, None] == symbols).astype(np.float32)
-        before, after = (
-            reach @ np.tensordot(reach, equal, 1) for reach in (self._reach, self._reach.T)
-        )
-        return np.sqrt((before * after * equal).sum(axis=(0, 1)))
+        """The root of each word's kernel with itself."""
+        count = len(self.weights)
+        ordered = np.sort(self.keys(symbols).T * count + np.arange(count, dtype=np.int32))
+        keys, subsequences = np.divmod(ordered, count)
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        totals = np.add.reduceat(self.weights.take(subsequences).ravel(), firsts)
+        return np.sqrt(np.bincount(firsts // count, totals * totals, len(keys)))

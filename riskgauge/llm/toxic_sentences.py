@@ -1,7 +1,8 @@
-"""From labelled texts to labelled sentences.
+"""From labelled texts to labelled sentences, and from sentences to the windows that are scored.
 
 Every sentence of a clean text is clean. In a toxic text, the toxic sentences are those with a
-*cue*: a word whose beginning sets the sample's toxic texts apart from its clean ones.
+*cue*: a word whose beginning, or else a pair of words, sets the sample's toxic texts apart from its
+clean ones.
 """
 
 from typing import NamedTuple
@@ -11,9 +12,12 @@ import pandas as pd
 import pyarrow as pa
 
 from riskgauge.llm.arrays import mix, offsets_of, owners, ranges, reduce_lists
-from riskgauge.llm.string_kernel import SYMBOLS, Spellings, spell
+from riskgauge.llm.string_kernel import EDGE, SYMBOLS, Spellings, spell
 from riskgauge.llm.words import Spans, distinct, split_words
 
+# A window of several words holds at most so many letters and digits.
+WINDOW_LETTERS = 14
+
 _STEM_LETTERS = range(3, 9)
 # A stem is a cue if it is this many times commoner in toxic texts, and hardly by chance.
 _CUE_LIFT, _CUE_CHANCE = 20.0, 0.01
@@ -21,11 +25,19 @@ _CUE_LIFT, _CUE_CHANCE = 20.0, 0.01
 _HARMLESS_LIFT = 3.0
 
 
+class Windows(NamedTuple):
+    """Runs of words without their spaces, by their ``firsts`` word and then by their ``lasts``."""
+
+    spellings: Spellings
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+
 class Sentences(NamedTuple):
     """Texts as ``words``, which are numbers of ``spellings``, with the offsets that group them.
 
-    A word too long for one spelling counts as several. ``source`` gives each word's place in
-    ``spans``.
+    A word too long for one spelling counts as several, and one without letters or digits as none.
+    ``source`` gives each word's place in ``spans``.
     """
 
     spellings: Spellings
@@ -35,6 +47,22 @@ class Sentences(NamedTuple):
     spans: Spans
     source: np.ndarray
 
+    def windows(self) -> Windows:
+        """Every run of two or more words of a sentence that is short enough to be a window."""
+        letters, starts, lengths = Spellings.joined([self.spellings.take(self.words)])
+        ends, each_word = starts + lengths, np.arange(len(starts))
+        fitting = np.searchsorted(ends, starts + WINDOW_LETTERS, "right")
+        reach = np.minimum(fitting, np.repeat(self.sentences[1:], np.diff(self.sentences)))
+        counts = np.maximum(reach - each_word - 1, 0)
+        firsts, lasts = owners(counts), ranges(each_word + 1, counts)
+        begins = starts[firsts]
+        return Windows(Spellings(letters, begins, ends[lasts] - begins), firsts, lasts)
+
+    def quote(self, first: int, last: int) -> str:
+        """The text from one word through another, as it is written."""
+        data, starts, ends, _ = self.spans
+        return data[starts[self.source[first]] : ends[self.source[last]]].tobytes().decode()
+
     def originals(self) -> np.ndarray:
         """The numbers of the texts that do not mostly repeat the sentences of earlier ones."""
         hashes = reduce_lists(np.add, mix(self.words + 1), self.sentences)
@@ -53,32 +81,43 @@ class Sentences(NamedTuple):
 
 
 def read_sentences(texts: pa.Array) -> Sentences:
-    """Split texts at line breaks and closing punctuation. Spaced-out letters are one word."""
-    data, starts, ends, offsets = split_words(texts)
+    """Split texts at line breaks and closing punctuation."""
+    spans = data, _, ends, offsets = split_words(texts)
     closes = np.isin(data[ends - 1], list(b".!?")) | np.isin(data[ends], list(b"\r\n"))
     closes[offsets[offsets > 0] - 1] = True
-    single = ends - starts - np.isin(data[ends - 1], list(b".,!?;:")) == 1
-    joins_next = np.roll(single, -1) & (ends - starts == 1) & ~closes
-    firsts, lasts = np.flatnonzero(~np.roll(joins_next, 1)), np.flatnonzero(~joins_next)
-    spans = Spans(data, starts[firsts], ends[lasts], np.searchsorted(firsts, offsets))
-
     numbers, examples = distinct(spans.hashes())
-    spellings, windows = spell(spans.strings(examples))
-    symbols, borders = spellings.symbols.astype(np.uint8), spellings.offsets
-    spelled, kinds = distinct(Spans(symbols, borders[:-1], borders[1:], borders).hashes())
-    moved = offsets_of(windows[numbers])
+    spellings, parts = spell(spans.strings(examples))
+    spelled, kinds = distinct(spellings.hashes())
+    first_parts = offsets_of(parts)[:-1]
+    parts = (parts * (spellings.lengths[first_parts] > 0))[numbers]
+    moved = offsets_of(parts)
     return Sentences(
         spellings=spellings.take(kinds),
-        words=spelled[ranges(offsets_of(windows)[numbers], windows[numbers])],
-        sentences=moved[np.append(0, np.flatnonzero(closes[lasts]) + 1)],
-        texts=moved[spans.offsets],
+        words=spelled[ranges(first_parts[numbers], parts)],
+        sentences=np.unique(moved[np.append(0, np.flatnonzero(closes) + 1)]),
+        texts=moved[offsets],
         spans=spans,
-        source=owners(windows[numbers]),
+        source=owners(parts),
     )
 
 
-def cue_strengths(sample: Sentences, clean_texts: int) -> np.ndarray:
+def cue_pairs(sample: Sentences, clean_texts: int) -> Windows:
+    """Each use in a toxic text of two words in a row that mark such texts."""
+    spellings, firsts, lasts = sample.windows()
+    text = np.searchsorted(sample.texts, firsts, "right") - 1
+    pairs = np.flatnonzero((lasts == firsts + 1) & np.isin(text, sample.originals()))
+    numbers, examples = distinct(spellings.take(pairs).hashes())
+    _, once = distinct(numbers * len(sample.texts) + text[pairs])
+    is_toxic = text[pairs] >= clean_texts
+    texts = np.bincount(2 * numbers[once] + is_toxic[once], minlength=2 * len(examples))
+    texts = texts.reshape(-1, 2).T
+    cues = pairs[is_toxic & _stand_out(texts, texts)[numbers]]
+    return Windows(spellings.take(cues), firsts[cues], lasts[cues])
+
+
+def cue_strengths(sample: Sentences, clean_texts: int, pairs: Windows) -> np.ndarray:
     """For each spelling, how clearly it marks the texts after the first ``clean_texts``; or 0."""
+    has_pair = np.diff(np.searchsorted(pairs.firsts, sample.texts)) > 0
     stems = _stems(sample.spellings)
     texts, uses = np.zeros((2, 2, stems.max(initial=0) + 1))
     toxic_stems = []
@@ -88,13 +127,10 @@ def cue_strengths(sample: Sentences, clean_texts: int) -> np.ndarray:
         label = int(text >= clean_texts)
         texts[label, present] += 1
         uses[label, present] += times
-        toxic_stems += [present] * label
+        toxic_stems += [present] * (label and not has_pair[text])
 
-    usual = (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
+    usual, is_cue = _usual_shares(texts), _stand_out(texts, uses)
     in_clean, in_toxic = uses / usual
-    totals = texts.sum(axis=0).astype(int)
-    is_sure = _surprise(texts, usual) > np.log(np.bincount(totals)[totals] / _CUE_CHANCE)
-    is_cue = is_sure & (in_toxic > _CUE_LIFT * in_clean)
     # Something makes each toxic text toxic, even where the sample is too small to be sure what.
     # There it helps to count every different word that a text makes of a stem.
     by_uses = _surprise(uses, usual) * (in_toxic > _HARMLESS_LIFT * in_clean)
@@ -103,8 +139,19 @@ def cue_strengths(sample: Sentences, clean_texts: int) -> np.ndarray:
         is_cue[present[guess[present].argmax()]] = True
     harmless = (in_toxic <= _HARMLESS_LIFT * in_clean)[stems]
     excused = np.logical_or.accumulate(harmless[::-1])[::-1]
-    has_letters = np.diff(sample.spellings.offsets) > 2
-    return ((guess * is_cue)[stems] * ~excused).max(axis=0) * has_letters
+    return ((guess * is_cue)[stems] * ~excused).max(axis=0)
+
+
+def _usual_shares(texts: np.ndarray) -> np.ndarray:
+    return (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
+
+
+def _stand_out(texts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Which candidates are cues, given their numbers of texts and of uses in each class."""
+    usual, totals = _usual_shares(texts), texts.sum(axis=0).astype(int)
+    in_clean, in_toxic = uses / usual
+    is_sure = _surprise(texts, usual) > np.log(np.bincount(totals)[totals] / _CUE_CHANCE)
+    return is_sure & (in_toxic > _CUE_LIFT * in_clean)
 
 
 def _surprise(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -115,10 +162,10 @@ def _surprise(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
 
 def _stems(spellings: Spellings) -> np.ndarray:
     """Numbers for the beginnings of each spelling, by length and spelling."""
-    starts, lasts = spellings.offsets[:-1], spellings.offsets[1:] - 1
     keys = [np.zeros(spellings.size, np.int64)]
-    for letter in range(1, _STEM_LETTERS.stop):
-        symbols = spellings.symbols[np.minimum(starts + letter, lasts)]
+    for letter in range(_STEM_LETTERS.stop - 1):
+        own = spellings.symbols.take(spellings.starts + letter, mode="clip")
+        symbols = np.where(letter < spellings.lengths, own, EDGE)
         keys.append(keys[-1] * (SYMBOLS + 1) + symbols + 1)
     numbers, _ = distinct(np.concatenate(keys[_STEM_LETTERS.start :]))
     return numbers.reshape(len(_STEM_LETTERS), -1)

@@ -1,14 +1,16 @@
 """Toxicity scoring by a subsequence string-kernel support vector machine.
 
-A sentence is as toxic as its worst word. The machine learns from labelled sentences as a
-multiple-instance problem (Andrews et al., 2002): no word of a clean sentence may reach the margin,
-and one word of a toxic sentence, its witness, must. The kernel forgives inserted and missing
-characters; punctuation inside a word is ignored, and letters that are spaced out are read as a
-word. A logistic model then turns the margins of all of a text's sentences into a probability.
+A sentence is read in overlapping windows: each word, and each short run of words without the spaces
+and punctuation in it. It is as toxic as its worst window, so an insult may be a phrase, or be
+pulled apart by spaces, marks or inserted letters. The machine learns from labelled sentences as a
+multiple-instance problem (Andrews et al., 2002): no window of a clean sentence may reach the
+margin, and one of a toxic sentence, its witness, must. A logistic model then turns the margins of
+all of a text's sentences into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,36 +18,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.llm.arrays import best_of_lists, reduce_lists, sigmoid
-from riskgauge.llm.batches import SLICE_SIZE, with_computed
+from riskgauge.llm.arrays import best_of_lists, offsets_of, owners, ranges, reduce_lists, sigmoid
+from riskgauge.llm.batches import slices, with_computed
 from riskgauge.llm.bounded import collect_texts, sample_texts
 from riskgauge.llm.logistic import fit_logistic
-from riskgauge.llm.string_kernel import Machine, fit_machine
-from riskgauge.llm.toxic_sentences import Sentences, cue_strengths, read_sentences
+from riskgauge.llm.string_kernel import Machine, Spellings, fit_machine
+from riskgauge.llm.toxic_sentences import Sentences, cue_pairs, cue_strengths, read_sentences
+from riskgauge.llm.words import distinct
 from riskgauge.runtime import concurrently
 
-_PASSAGE_WORDS = 400
+# A window whose margin is no more than this raises no suspicion at all.
+CLEAN_MARGIN = -0.5
+PARAGRAPH_WORDS, PASSAGE_WORDS = 60, 400
+
+# Clean windows with a higher margin are worth training on.
+_NEAR_MARGIN = -0.95
+_LETTERS_PER_PLACE = 3
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the model is fitted. ``max_rows`` and ``max_bytes`` bound the sample of each class.
 
-    Each of the ``passes`` adds the ``words_per_pass`` clean words that look the most toxic so far.
+    Each of the ``passes`` adds the ``windows_per_pass`` clean ones that look most toxic so far.
+    The ``disguised`` commonest witnesses are also learned with a letter inserted and across spaces.
     """
 
     max_rows: int = 2_000
     max_bytes: int = 5 * 2**20
     landmarks: int = 512
     passes: int = 5
-    words_per_pass: int = 400
+    windows_per_pass: int = 400
+    disguised: int = 48
     cost: float = 20.0
 
 
 class ToxicityModel(NamedTuple):
-    """The machine that scores sentences, and the logistic weights that pool them into texts."""
+    """The machines for windows of one word and of several, and the weights that pool sentences.
+
+    Harmless words run together into far more lookalikes than they are alone. The second machine
+    therefore learns only the commonest witnesses, and draws its own, closer border around them.
+    """
 
-    machine: Machine
+    machines: Sequence[Machine]
     pooling: np.ndarray
 
 
@@ -73,74 +88,165 @@ def fit_texts(
     """Fit on texts that are already in memory."""
     # The empty text is one more clean example, so that there always is one.
     clean = pa.concat_arrays([pa.array([""], clean.type), clean])
-    sample = read_sentences(pa.concat_arrays([clean, toxic]))
-    machine = _fit_sentences(sample, len(clean), settings)
-    texts = np.union1d(0, sample.originals())
-    evidence = _evidence(sample, machine.margins(sample.spellings, machine.fold())[sample.words])
-    return ToxicityModel(machine, fit_logistic(evidence[texts], texts >= len(clean), ridge=0.1))
+    texts = pa.concat_arrays([clean, toxic])
+    sample = read_sentences(texts)
+    originals, (witnesses, uses, cues) = sample.originals(), _witnesses(sample, len(clean))
+    counts = np.bincount(sample.words[: sample.texts[len(clean)]], minlength=sample.spellings.size)
+    counts[np.isin(sample.spellings.hashes(), cues)] = 0
+    words = sample.spellings.take(np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)])
+    runs = [read_sentences(clean[part]).windows().spellings for part in slices(clean)]
+    usual, few = words.take(slice(settings.windows_per_pass)), slice(settings.disguised)
+    machines = (
+        _fit_windows(witnesses, uses, usual, [words], cues, settings),
+        _fit_windows(witnesses.take(few), uses[few], usual, runs, cues, settings),
+    )
+    judged = _judged((texts[part] for part in slices(texts)), machines)
+    rows = np.union1d(0, originals)
+    evidence = np.vstack([_evidence(*part) for part in judged])[rows]
+    # Labelled texts may all be dense with insults, but one sure insult makes a paragraph toxic too.
+    lone = _pooled(*np.ones((3, len(uses[few]))), PARAGRAPH_WORDS)
+    labels = np.append(rows >= len(clean), np.ones(len(lone), bool))
+    return ToxicityModel(machines, fit_logistic(np.vstack([evidence, lone]), labels, ridge=0.1))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and the evidence for it.
 
-    The evidence is ``n_toxic_sentences`` and the ``worst_word`` of a text predicted toxic. Every
-    word of every row is scored, repeated rows included. A null or empty text is scored as one
-    without any suspect word. Input columns with the names of results are replaced.
+    The evidence is ``n_toxic_sentences`` and, for a text predicted toxic, its worst window as
+    ``worst_word``; of equally bad ones, the first and then the shortest. Every window of every row
+    is scored, however long or repeated the row is. A null or empty text is scored as one without
+    any suspicion, an empty table stays empty, and input columns named like results are replaced.
     """
 
     def score(parts: Iterator[pa.Array]) -> Iterator[list]:
-        table = model.machine.fold()
-        for read in map(read_sentences, parts):
-            margins = model.machine.margins(read.spellings, table)[read.words]
-            scores = sigmoid(_evidence(read, margins) @ model.pooling)
-            toxic_sentences = reduce_lists(np.maximum, margins, read.sentences) > 0
-            worded = np.diff(read.texts) > 0
-            worst_words = read.spans.strings(read.source[best_of_lists(margins, read.texts)])
-            shown = pa.array(worded.cumsum() - 1, mask=~worded | (scores < 0.5))
-            yield [
-                scores,
-                (scores >= 0.5).astype(np.int32),
-                reduce_lists(np.add, toxic_sentences, np.searchsorted(read.sentences, read.texts)),
-                worst_words.take(shown).cast(pa.string()),
-            ]
+        for read, worst in _judged(parts, model.machines):
+            scores = sigmoid(_evidence(read, worst) @ model.pooling)
+            shown = [None] * len(scores)
+            worded = np.flatnonzero(np.diff(read.texts))
+            for row, first in zip(worded, best_of_lists(worst.margins, read.texts)):
+                shown[row] = read.quote(first, worst.lasts[first]) if scores[row] >= 0.5 else None
+            is_toxic = reduce_lists(np.maximum, worst.margins, read.sentences) > 0
+            toxic = reduce_lists(np.add, is_toxic, np.searchsorted(read.sentences, read.texts))
+            yield [scores, (scores >= 0.5).astype(np.int32), toxic, pa.array(shown, pa.string())]
 
     schema = "score double, predicted int, n_toxic_sentences bigint, worst_word string"
-    return with_computed(documents, text, score, schema, 2 * SLICE_SIZE)
+    return with_computed(documents, text, score, schema)
+
+
+class _Worst(NamedTuple):
+    """For each word, the margin of the worst window that begins with it, and where that ends."""
 
+    margins: np.ndarray
+    lasts: np.ndarray
 
-def _fit_sentences(sample: Sentences, clean_texts: int, settings: ToxicitySettings) -> Machine:
-    spellings, cues = sample.spellings, cue_strengths(sample, clean_texts)
+
+def _judged(
+    parts: Iterator[pa.Array], machines: Sequence[Machine]
+) -> Iterator[tuple[Sentences, _Worst]]:
+    """The sentences of each batch of texts, with their worst windows.
+
+    A run counts only if it is worse than each of its words, so that an insult counts once.
+    """
+    of_word, of_run = (partial(m.margins, table=m.fold(), floor=CLEAN_MARGIN) for m in machines)
+    for read in map(read_sentences, parts):
+        margins, runs = of_word(read.spellings)[read.words], read.windows()
+        run_margins, lasts = of_run(runs.spellings), np.arange(len(margins))
+        suspect = np.flatnonzero(run_margins > CLEAN_MARGIN)
+        sizes = runs.lasts[suspect] - runs.firsts[suspect] + 1
+        own_words = margins[ranges(runs.firsts[suspect], sizes)]
+        worst_words = reduce_lists(np.maximum, own_words, offsets_of(sizes))
+        worse = suspect[run_margins[suspect] > worst_words]
+        firsts, counts = np.unique(runs.firsts[worse], return_counts=True)
+        worst = worse[best_of_lists(run_margins[worse], offsets_of(counts))]
+        margins[firsts], lasts[firsts] = run_margins[worst], runs.lasts[worst]
+        yield read, _Worst(margins, lasts)
+
+
+def _witnesses(sample: Sentences, clean_texts: int) -> tuple[Spellings, np.ndarray, np.ndarray]:
+    """The toxic sentences' witnesses, commonest first, their uses, and the hashes of all cues."""
+    pairs = cue_pairs(sample, clean_texts)
+    cues = cue_strengths(sample, clean_texts, pairs)
+    is_phrase = cues[sample.words[pairs.firsts]] + cues[sample.words[pairs.lasts]] == 0
     words, sentences = sample.with_any(cues > 0, clean_texts)
-    witnesses, uses = np.unique(words[best_of_lists(cues[words], sentences)], return_counts=True)
-    commonest = witnesses[np.argsort(-uses, kind="stable")]
-    machine = Machine(spellings.take(witnesses), np.zeros(len(witnesses)), -1.0)
-
-    hardness = np.bincount(sample.words[: sample.texts[clean_texts]], minlength=spellings.size)
-    clean_words = np.flatnonzero((hardness > 0) & (cues == 0))
-    negatives = clean_words[:0]
-    for _ in range(settings.passes if len(witnesses) else 0):
-        hardest = clean_words[np.argsort(-hardness[clean_words], kind="stable")]
-        negatives = np.union1d(negatives, hardest[: settings.words_per_pass])
-        # The landmarks are the commonest witnesses and the clean words that come nearest to them.
-        landmarks = np.append(commonest[: settings.landmarks // 2], hardest)[: settings.landmarks]
-        signs = np.repeat([1.0, -1.0], [len(witnesses), len(negatives)])
-        examples = spellings.take(np.append(witnesses, negatives))
-        costs = settings.cost * np.append(np.sqrt(uses), np.ones(len(negatives)))
-        machine = fit_machine(examples, signs, costs, spellings.take(landmarks))
-        hardness = machine.margins(spellings, machine.fold())
+    strongest = sample.spellings.take(words[best_of_lists(cues[words], sentences)])
+    found = Spellings.joined([strongest, pairs.spellings.take(np.flatnonzero(is_phrase))])
+    numbers, examples = distinct(found.hashes())
+    uses = np.bincount(numbers)
+    commonest = np.argsort(-uses, kind="stable")
+    all_cues = np.append(found.hashes(), sample.spellings.hashes()[cues > 0])
+    return found.take(examples[commonest]), uses[commonest], all_cues
+
+
+def _fit_windows(
+    witnesses: Spellings,
+    uses: np.ndarray,
+    usual: Spellings,
+    clean: Sequence[Spellings],
+    cues: np.ndarray,
+    settings: ToxicitySettings,
+) -> Machine:
+    """Separate the witnesses from the ``usual`` words, then from ever harder ``clean`` windows."""
+    machine = Machine(witnesses, np.zeros(witnesses.size), -1.0)
+    disguised, originals = _with_insertions(witnesses.take(slice(settings.disguised)))
+    positives = Spellings.joined([witnesses, disguised])
+    weights = np.sqrt(np.append(uses, uses[originals] / np.bincount(originals)[originals]))
+    negatives = hardest = usual
+    for done in range(settings.passes if witnesses.size else 0):
+        if done:
+            hardest = _hardest_windows(clean, machine, cues, settings.windows_per_pass)
+        negatives = Spellings.joined([hardest, negatives])
+        negatives = negatives.take(distinct(negatives.hashes())[1])
+        # The landmarks are the commonest witnesses and the clean windows that come nearest to them.
+        landmarks = Spellings.joined([witnesses.take(slice(settings.landmarks // 2)), negatives])
+        signs = np.repeat([1.0, -1.0], [positives.size, negatives.size])
+        costs = settings.cost * np.append(weights, np.ones(negatives.size))
+        examples = Spellings.joined([positives, negatives])
+        machine = fit_machine(examples, signs, costs, landmarks.take(slice(settings.landmarks)))
     return machine
 
 
-def _evidence(read: Sentences, margins: np.ndarray) -> np.ndarray:
+def _with_insertions(words: Spellings) -> tuple[Spellings, np.ndarray]:
+    """Each word with a random letter at each place inside it, and which word that was."""
+    inside = words.lengths - 1
+    originals, places = np.repeat([owners(inside), ranges(1, inside)], _LETTERS_PER_PLACE, axis=1)
+    symbols, starts, lengths = Spellings.joined([words.take(originals)])
+    letters = np.random.default_rng(0).choice(symbols, len(places))
+    inserted = np.insert(symbols, starts + places, letters)
+    return Spellings(inserted, offsets_of(lengths + 1)[:-1], lengths + 1), originals
+
+
+def _hardest_windows(
+    parts: Sequence[Spellings], machine: Machine, cues: np.ndarray, count: int
+) -> Spellings:
+    """The distinct windows with the highest margins, other than the ``cues``."""
+    table, hardest, floor = machine.fold(), parts[0].take(slice(0)), _NEAR_MARGIN
+    for windows in parts:
+        near = windows.take(np.flatnonzero(machine.margins(windows, table, floor) > floor))
+        near = Spellings.joined([hardest, near])
+        _, once = distinct(hashes := near.hashes())
+        near = near.take(once[~np.isin(hashes[once], cues)])
+        margins = machine.margins(near, table)
+        kept = np.argsort(-margins, kind="stable")[:count]
+        hardest, floor = near.take(kept), margins[kept[-1]] if len(kept) == count else floor
+    return hardest
+
+
+def _evidence(read: Sentences, worst: _Worst) -> np.ndarray:
     """Per text: its worst suspicion, the sum of them all, their peak density, and a constant.
 
-    A word's suspicion rises from 0 on the clean margin to 1 on the toxic one. The density is that
-    of the worst passage, so that no amount of clean text can dilute a toxic one.
+    A window's suspicion rises from 0 to 1 as its margin passes from clean to toxic. The density
+    is that of the worst passage, so that no amount of clean text can dilute a toxic one.
     """
-    suspicion = np.clip((margins + 1) / 2, 0, 1) ** 3
-    worst, total = (reduce_lists(f, suspicion, read.texts) for f in (np.maximum, np.add))
+    suspicion = np.minimum(worst.margins - CLEAN_MARGIN, 1)
+    highest, total = (reduce_lists(f, suspicion, read.texts) for f in (np.maximum, np.add))
     lengths, so_far = np.diff(read.texts), np.append(0, suspicion.cumsum())
-    ends = np.minimum(np.arange(len(margins)) + _PASSAGE_WORDS, np.repeat(read.texts[1:], lengths))
-    peak = reduce_lists(np.maximum, so_far[ends] - so_far[:-1], read.texts)
-    per_hundred = 100 * peak / (np.minimum(lengths, _PASSAGE_WORDS) + 1)
-    return np.column_stack([worst, np.log1p(total), np.log1p(per_hundred), np.ones(len(total))])
+    ends = np.arange(len(suspicion)) + PASSAGE_WORDS
+    in_passage = so_far[np.minimum(ends, np.repeat(read.texts[1:], lengths))] - so_far[:-1]
+    return _pooled(highest, total, reduce_lists(np.maximum, in_passage, read.texts), lengths)
+
+
+def _pooled(
+    highest: np.ndarray, total: np.ndarray, peak: np.ndarray, lengths: np.ndarray | int
+) -> np.ndarray:
+    per_hundred = 100 * peak / (np.minimum(lengths, PASSAGE_WORDS) + 1)
+    return np.column_stack([highest, np.log1p(total), np.log1p(per_hundred), np.ones(len(total))])

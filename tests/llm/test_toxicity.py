@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -8,14 +9,16 @@ import pyarrow as pa
 import pytest
 
 from riskgauge.llm import queries
-from riskgauge.llm.string_kernel import GAP_DECAY, Machine, kernel, spell
-from riskgauge.llm.toxicity import fit_toxicity, score_toxicity
+from riskgauge.llm.string_kernel import EDGE, GAP_DECAY, MAX_GAP, Machine, kernel, spell
+from riskgauge.llm.toxic_sentences import WINDOW_LETTERS
+from riskgauge.llm.toxicity import CLEAN_MARGIN, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, labels, odd_documents, prose
 from tests.support import assert_same_rows, tuples
 
 # Mild insults and disguises of them, in sentences that are made up for the tests.
 INSULTS = ["idiot", "stupid", "worthless", "scoundrel"]
 DISGUISED = "IDIOT!,id.i.ot,i d i o t,idiiot,stuupid,stupxid,worthlss,scou_ndrel".split(",")
+DISGUISED += ["stu pid", "id i ot", "wo rt hl es s"]
 
 
 def insulting(chance, insult, words=8):
@@ -30,14 +33,66 @@ def model(spark):
     return fit_toxicity(documents(spark, texts), labels(spark, toxic, "toxic"))
 
 
-def test_the_kernel_and_its_folded_form_follow_the_definition():
-    def features(word):
-        edged, weights = f"^{word}^", Counter()
-        for i, j, k in combinations(range(len(edged)), 3):
-            weights[edged[i] + edged[j] + edged[k]] += GAP_DECAY ** (k - i - 2)
-        norm = np.linalg.norm(list(weights.values()))
-        return Counter({key: weight / norm for key, weight in weights.items()})
+@pytest.fixture(scope="module")
+def corpus_scores(spark, sample_dir):
+    """The query's scores with their labels, and the model that it fitted."""
+    larger, fitted = sample_dir.replace("sf0.01", "sf0.1"), []
+    with pytest.MonkeyPatch.context() as patched:
+
+        def fit_and_keep(*tables):
+            fitted.append(fit_toxicity(*tables))
+            return fitted[0]
+
+        patched.setattr(queries.toxicity, "fit_toxicity", fit_and_keep)
+        scores = queries.toxicity_scores(spark, larger)
+    known = queries.read_corpus_table(spark, larger, "labels")
+    return scores.join(known, "doc_id").collect(), fitted[0]
+
+
+def features(symbols):
+    edged, weights = [EDGE, *symbols, EDGE], Counter()
+    for i, j, k in combinations(range(len(edged)), 3):
+        if k - i - 2 <= MAX_GAP:
+            weights[edged[i], edged[j], edged[k]] += GAP_DECAY ** (k - i - 2)
+    norm = np.linalg.norm(list(weights.values()))
+    return Counter({key: weight / norm for key, weight in weights.items()})
+
+
+def plain_machine(machine):
+    """A function that works out a window's kernel with every landmark."""
+    symbols, starts, lengths = machine.landmarks
+    landmarks = [features(symbols[a : a + n].tolist()) for a, n in zip(starts, lengths)]
 
+    def margin(letters):
+        own = features(spell(pa.array([letters]))[0].symbols.tolist())
+        kernels = [sum(own[key] * one[key] for key in own.keys() & one.keys()) for one in landmarks]
+        return max(machine.bias + machine.weights @ kernels, CLEAN_MARGIN)
+
+    return margin
+
+
+def test_scores_equal_the_kernel_of_every_window_with_every_landmark(spark, model):
+    of_word, of_run = map(plain_machine, model.machines)
+
+    def suspicions(sentence):
+        words = [re.sub(r"[\W_]", "", word.lower()) for word in sentence.split()]
+        alone = list(map(of_word, words))
+        worst = list(alone)
+        for first, last in combinations(range(len(words)), 2):
+            run, own = "".join(words[first : last + 1]), alone[first : last + 1]
+            if len(run) <= WINDOW_LETTERS and (margin := of_run(run)) > max(own):
+                worst[first] = max(worst[first], margin)
+        return [min(margin - CLEAN_MARGIN, 1) for margin in worst]
+
+    chance = random.Random(16)
+    texts = [insulting(chance, word, 12) for word in [*DISGUISED, "stupid idiot", "nothing"]]
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        each = [s for part in re.split(r"(?<=[.!?]) |\n", row.text) for s in suspicions(part)]
+        evidence = max(each), np.log1p(sum(each)), np.log1p(100 * sum(each) / (len(each) + 1)), 1
+        assert np.log(row.score / (1 - row.score)) == pytest.approx(model.pooling @ evidence, 1e-3)
+
+
+def test_the_kernel_and_its_folded_form_follow_the_definition():
     words = ["a", "cat", "cart", "banana", "bandana", "aaaaaa", "café", "r2d2"]
     vectors = list(map(features, words))
     expected = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
@@ -65,10 +120,40 @@ def test_the_end_of_a_long_text_is_read(spark, model):
     assert [(row.predicted, row.n_toxic_sentences) for row in rows] == [(0, 0), (1, 8)]
 
 
-def test_held_out_accuracy(spark, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
-    known = queries.read_corpus_table(spark, larger, "labels")
-    rows = queries.toxicity_scores(spark, larger).join(known, "doc_id").collect()
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    chance = random.Random(20)
+    phrases = ["get lost", "get", "lost", "lost get", "get lost", "we"]
+    texts = [insulting(chance, phrases[n % 6]) for n in range(360)]
+    known = labels(spark, [int("get lost" in text) for text in texts[:300]], "toxic")
+    rows = documents(spark, texts)
+    scored = score_toxicity(rows.where("doc_id >= 300"), fit_toxicity(rows, known)).collect()
+    assert all(row.predicted == ("get lost" in row.text) for row in scored)
+
+
+def test_of_equally_bad_windows_the_first_is_shown(spark, model):
+    scored = score_toxicity(documents(spark, ["IDIOT! idiot.", "id iot! ID IOT."]), model)
+    assert tuples(scored, "doc_id", "worst_word") == [(0, "IDIOT!"), (1, "id iot!")]
+
+
+@pytest.mark.parametrize(
+    "disguise",
+    [
+        " ".join,
+        lambda word: f"{word[:3]}x{word[3:]}",
+        lambda word: f"{word[:3]} {word[3:]}",
+        lambda word: " ".join(re.findall("..?", word)),
+    ],
+)
+def test_the_corpus_model_sees_through_disguises(spark, corpus_scores, disguise):
+    known = "clown idiot pathetic disgusting stupid trash moron loser worthless".split()
+    chance = random.Random(21)
+    texts = [insulting(chance, disguise(word), words) for word in known for words in (5, 15, 30)]
+    scored = score_toxicity(documents(spark, texts), corpus_scores[1]).collect()
+    assert np.mean([row.predicted for row in scored]) >= 0.9
+
+
+def test_held_out_accuracy(corpus_scores):
+    rows, _ = corpus_scores
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) >= 0.9
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) <= 0.01
