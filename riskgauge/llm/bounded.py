@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgauge.llm.arrays import find
@@ -15,12 +15,17 @@ from riskgauge.runtime import small_table, temporary_table
 MAX_BROADCAST_ROWS = 500_000
 
 
+def can_broadcast(rows: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcasting if it is short enough.
 
     A longer one is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if can_broadcast(stored.count()) else stored
 
 
 def sample_texts(documents: DataFrame, eligible: DataFrame, max_rows: int) -> DataFrame:
@@ -74,15 +79,18 @@ class Counts(NamedTuple):
 
 
 def most_frequent(stored: DataFrame, max_keys: int) -> Counts:
-    """The rows of a stored table of ``key`` and ``count`` whose count reaches a power of two.
+    """The rows of a stored table of ``key`` and ``count`` that meet :func:`is_most_frequent`."""
+    frequent = stored.where(is_most_frequent(stored, max_keys))
+    rows = frequent.select("key", "count").toArrow().sort_by("key")
+    return Counts(rows["key"].to_numpy(), rows["count"].to_numpy())
 
-    It is the lowest power that leaves at most ``max_keys`` rows.
-    """
+
+def is_most_frequent(stored: DataFrame, max_rows: int) -> Column:
+    """Whether a row's ``count`` reaches the lowest power of two that at most ``max_rows`` do."""
     magnitude = F.length(F.bin("count"))
     lowest = 65
-    for bits, keys in sorted(stored.groupBy(magnitude).count().collect(), reverse=True):
-        max_keys -= keys
-        if max_keys >= 0:
+    for bits, rows in sorted(stored.groupBy(magnitude).count().collect(), reverse=True):
+        max_rows -= rows
+        if max_rows >= 0:
             lowest = bits
-    rows = stored.where(magnitude >= lowest).select("key", "count").toArrow().sort_by("key")
-    return Counts(rows["key"].to_numpy(), rows["count"].to_numpy())
+    return magnitude >= lowest

@@ -1,17 +1,20 @@
 """Removing boilerplate: lines that stand on too large a share of their own site's pages.
 
 Only line hashes are counted, by aggregates that combine before the shuffle, so a huge host or a
-ubiquitous line costs one row per task. Texts are never partitioned by host.
+ubiquitous line costs one row per task. Texts are never partitioned by host, and while the
+boilerplate is small enough to broadcast they are not shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgauge.llm.bounded import broadcast_if_small
-from riskgauge.runtime import materialize
+from riskgauge.llm.bounded import broadcast_if_small, can_broadcast
+from riskgauge.runtime import materialize, temporary_folder
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+# Inside the scan, every line of a page is compared with a list of at most so many of its site.
+MAX_LISTED_LINES = 1_000
 
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -32,40 +35,60 @@ def strip_boilerplate(
 
     All rows and columns come back, with ``n_lines`` and ``n_dropped_lines`` added or replaced. A
     null text stays null and has no lines, and a text of nothing but boilerplate becomes empty.
-    Pages with a null host form one site.
+    Pages with a null host form one site. Texts may be of any length, and no rows give no rows.
     """
-    content = F.xxhash64(F.xxhash64(host), "text")
-    page = F.struct("doc_id", content.alias("content"))
-    lines = F.split("text", "\n")
-    hashed = documents.select(
-        page.alias("page"),
-        F.xxhash64(host).alias("site"),
-        F.transform(lines, _line_hash).alias("lines"),
-    )
-    pages = materialize(hashed, "line-hashes")
-    counted = pages.select("page.content", "site", "lines")
-    counted = counted.distinct() if copies_count_once else counted
-    boilerplate = materialize(_frequent_lines(counted, max_ratio, min_pages), "boilerplate")
-
-    key, dropped, split = (_spare_name(documents, name) for name in ("page", "dropped", "split"))
-    drops = (
-        pages.select("page", "site", F.posexplode("lines").alias("position", "line"))
-        .join(broadcast_if_small(boilerplate), ["site", "line"], "left_semi")
-        .groupBy(F.col("page").alias(key))
-        .agg(F.collect_set("position").alias(dropped))
+    page, site, dropped, split, listed = (
+        _spare_name(documents, name) for name in ("page", "site", "dropped", "split", "listed")
     )
+    content = F.xxhash64(F.xxhash64(host), "text").alias("content")
+    keys = {page: F.struct("doc_id", content), site: F.xxhash64(host)}
+    keyed, lines = documents.withColumns(keys), F.split("text", "\n")
+    hashed = keyed.select(page, site, F.transform(lines, _line_hash)).toDF("page", "site", "lines")
+    with temporary_folder(documents.sparkSession, "lines") as scratch:
+        pages = materialize(hashed, "line-hashes", scratch)
+        counted = pages.select("page.content", "site", "lines")
+        counted = counted.distinct() if copies_count_once else counted
+        frequent = _frequent_lines(counted, max_ratio, min_pages, scratch)
+        boilerplate = materialize(frequent, "boilerplate")
+        if _fits_the_scan(boilerplate):
+            lists = boilerplate.groupBy("site").agg(F.collect_list("line")).toDF(site, listed)
+            joined = keyed.join(F.broadcast(lists), site, "left").withColumn(split, lines)
+            joined = joined.withColumn(dropped, _positions(F.col(split), F.col(listed)))
+        else:
+            drops = materialize(_positions_by_page(pages, boilerplate), "dropped-lines")
+            joined = keyed.join(drops.toDF(page, dropped), page, "left").withColumn(split, lines)
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(split) - 1), dropped)
     rest = F.array_join(F.transform(staying, lambda position: F.col(split)[position]), "\n")
     results = {
-        "text": F.when(F.isnull(dropped), F.col("text")).otherwise(rest),
+        "text": F.when(F.array_size(dropped) > 0, rest).otherwise(F.col("text")),
         "n_lines": F.coalesce(F.array_size(split), F.lit(0)).cast("bigint"),
         "n_dropped_lines": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
     }
-    joined = documents.withColumn(key, page).join(drops, key, "left").withColumn(split, lines)
-    return joined.withColumns(results).drop(key, dropped, split)
+    return joined.withColumns(results).drop(page, site, dropped, split, listed)
+
+
+def _fits_the_scan(boilerplate: DataFrame) -> bool:
+    longest, total = boilerplate.groupBy("site").count().agg(F.max("count"), F.sum("count")).first()
+    return (longest or 0) <= MAX_LISTED_LINES and can_broadcast(total or 0)
+
+
+def _positions(lines: Column, listed: Column) -> Column:
+    def if_listed(line: Column, position: Column) -> Column:
+        return F.when(F.array_contains(listed, _line_hash(line)), position)
+
+    return F.array_compact(F.transform(lines, if_listed))
+
+
+def _positions_by_page(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    return (
+        pages.select("page", "site", F.posexplode("lines").alias("position", "line"))
+        .join(broadcast_if_small(boilerplate), ["site", "line"], "left_semi")
+        .groupBy("page")
+        .agg(F.collect_set("position").alias("positions"))
+    )
 
 
-def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int, scratch: str) -> DataFrame:
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     return (
         pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
@@ -73,7 +96,7 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
         .groupBy("site", "line")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
-        .join(broadcast_if_small(materialize(totals, "site-pages")), "site")
+        .join(broadcast_if_small(materialize(totals, "site-pages", scratch)), "site")
         .where(F.col("line_pages") / F.col("site_pages") > max_ratio)
         .select("site", "line")
     )

@@ -76,10 +76,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
-def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that are on over 1% of its source's documents."""
+def texts_without_boilerplate(
+    spark: SparkSession,
+    data_dir: str,
+    max_ratio: float = line_dedup.MAX_RATIO,
+    min_pages: int = line_dedup.MIN_PAGES,
+) -> DataFrame:
+    """Every document's text without the lines on over 1%, and at least five, of its source's.
+
+    On a source of up to 400 documents, it is the floor of ``min_pages`` that decides. Without it,
+    one of under 100 would lose every line.
+    """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return line_dedup.strip_boilerplate(documents, F.col("source"))
+    return line_dedup.strip_boilerplate(documents, F.col("source"), max_ratio, min_pages)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

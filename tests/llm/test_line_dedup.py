@@ -1,9 +1,13 @@
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from riskgauge.llm import bounded, queries, queries_sql
+from riskgauge.llm import bounded, line_dedup, queries, queries_sql
 from riskgauge.llm.line_dedup import strip_boilerplate
 from tests.llm.corpus import documents, odd_documents, run_corpus_sql
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, shuffle_keys, tuples
 
 
 def stripped(rows, **options):
@@ -46,3 +50,23 @@ def test_a_text_of_very_many_lines_is_stripped(spark):
     long = "\n".join(f"menu\nline {n}" for n in range(50_000))
     rows = documents(spark, [long, "menu"])
     assert stripped(rows, min_pages=2) == [long.replace("menu\n", ""), ""]
+
+
+@pytest.mark.parametrize(("listed_lines", "min_pages"), [(1_000, 5), (0, 5), (1_000, 2)])
+def test_large_and_small_hosts_equal_plain_python_on_both_plans(
+    spark, tmp_path, monkeypatch, no_broadcasts, listed_lines, min_pages
+):
+    monkeypatch.setattr(line_dedup, "MAX_LISTED_LINES", listed_lines)
+    chance, hosts = random.Random(9), ["large"] * 900 + ["small"] * 60
+    pages = [[f"line {int(chance.paretovariate(0.4))}" for _ in range(4)] for _ in hosts]
+    sizes = Counter(hosts)
+    seen = Counter((host, line) for host, page in zip(hosts, pages) for line in set(page))
+    dropped = {key for key, n in seen.items() if n >= min_pages and n / sizes[key[0]] > 0.01}
+    expected = [[line for line in p if (h, line) not in dropped] for h, p in zip(hosts, pages)]
+
+    rows = documents(spark, list(map("\n".join, pages)), hosts)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    stripped = queries.texts_without_boilerplate(spark, str(tmp_path), min_pages=min_pages)
+    shuffles_texts = shuffle_keys(physical_plan(stripped)) != ["site"]
+    assert shuffles_texts == (listed_lines == 0)
+    assert tuples(stripped, "doc_id", "text") == list(enumerate(map("\n".join, expected)))
