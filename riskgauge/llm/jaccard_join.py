@@ -113,7 +113,8 @@ class _Join:
         equal = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(
             "fingerprint", "n_shingles", "sketches"
         )
-        sets = materialize(equal.agg(F.min("doc_id").alias("doc_id")), "sets", scratch)
+        sets = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+        sets = materialize(sets, "sets", scratch)
 
         firsts = sets.select("fingerprint", sets.doc_id.alias("first"))
         representative = F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id"))

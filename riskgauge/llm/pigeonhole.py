@@ -8,23 +8,27 @@ else.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgauge.llm.arrays import mix, offsets_of, reduce_lists, run_offsets
+from riskgauge.llm.arrays import find, mix, offsets_of, ranges, reduce_lists, run_offsets
 from riskgauge.llm.batches import SLICE_SIZE, Batches, lists, sliced
-from riskgauge.llm.bounded import Counts, broadcast_if_small, most_frequent
+from riskgauge.llm.bounded import Counts, broadcast_if_small, is_most_frequent, most_frequent
 from riskgauge.llm.parity_sketch import Similarity, block_sketches
 from riskgauge.llm.words import shingle_sets
 from riskgauge.runtime import materialize
 
 BLOCKS_PER_GROUP = 2**20
+# A task gathers so many blocks before it deals them out, which keeps each group's pack long.
+BLOCKS_PER_DEAL = 2**21
 MAX_HOT_BLOCKS = 2**18
+MAX_COPIED_SETS = 2**18
 # A block that so many texts of one slice have may be too common for a single group.
 CROWD = 4
 
@@ -46,8 +50,7 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in sliced(batches):
             shingles, offsets = shingle_sets(batch["text"], similarity.width)
             sizes = np.diff(offsets)
-            hashes = shingles.view(np.int64), mix(shingles).view(np.int64)
-            sums = [reduce_lists(np.add, values, offsets) for values in hashes]
+            sums = _fingerprints(shingles, offsets)
             sets, bands, blocks, keys = block_sketches(shingles, offsets, similarity)
             spare = np.diff(blocks) - similarity.max_difference(sizes[sets]) - 1
             sketches = pa.StructArray.from_arrays([bands, spare], ["band", "spare"])
@@ -81,7 +84,7 @@ def candidate_circles(
     around the same small id are merged into a circle, to which a document has to travel only once.
     """
     sketches = distinct_sets.select("doc_id", F.inline("sketches"))
-    shared = _shared_blocks(texts, profiles, similarity, scratch_dir)
+    shared = _shared_blocks(texts, profiles, _most_copied(distinct_sets), similarity, scratch_dir)
     buckets = materialize(_first_blocks(shared, sketches), "buckets", scratch_dir)
     leaders = buckets.groupBy("key").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
@@ -96,14 +99,57 @@ def candidate_circles(
     return stars.join(circles, "leader").select("circle", "doc_id").distinct()
 
 
+def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    hashes = shingles.view(np.int64), mix(shingles).view(np.int64)
+    return [reduce_lists(np.add, values, offsets) for values in hashes]
+
+
+def _most_copied(distinct_sets: DataFrame) -> list[np.ndarray]:
+    """Both halves of the fingerprint, and the representative, of the sets with the most copies."""
+    copied = distinct_sets.where("count > 1")
+    rows = copied.where(is_most_frequent(copied, MAX_COPIED_SETS)).select("fingerprint.*", "doc_id")
+    return [column.to_numpy() for column in rows.toArrow().sort_by("first").columns]
+
+
+def _without_copies(
+    batch: pa.RecordBatch, copied: list[np.ndarray], width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, shingles and offsets of the sets, less those for which another row is known to stand."""
+    ids, (shingles, offsets) = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
+    (first, second), (firsts, seconds, representatives) = _fingerprints(shingles, offsets), copied
+    places, is_copy = find(firsts, first)
+    listed = places[is_copy]
+    is_equal = seconds[listed] == second[is_copy]
+    is_copy[is_copy] = is_equal & (representatives[listed] != ids[is_copy])
+    sizes = np.diff(offsets)[~is_copy]
+    return ids[~is_copy], shingles[ranges(offsets[:-1][~is_copy], sizes)], offsets_of(sizes)
+
+
+def _packed(keys: np.ndarray, holders: np.ndarray) -> dict[str, bytes]:
+    """Four bytes per key. Of the sorted holders only the steps are kept, compressed."""
+    order = np.argsort(holders, kind="stable")
+    planes = np.diff(holders[order], prepend=0).view(np.uint8).reshape(-1, 8).T
+    return {"keys": keys[order].tobytes(), "holders": pa.compress(planes.tobytes(), "zstd", True)}
+
+
+def _unpacked(keys: bytes, holders: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(holders, 2 * len(keys), "zstd"), np.uint8).reshape(8, -1)
+    return np.frombuffer(keys, np.uint32), planes.T.ravel().view(np.int64).cumsum()
+
+
 def _shared_blocks(
-    texts: DataFrame, profiles: DataFrame, similarity: Similarity, scratch_dir: str
+    texts: DataFrame,
+    profiles: DataFrame,
+    copied: list[np.ndarray],
+    similarity: Similarity,
+    scratch_dir: str,
 ) -> DataFrame:
     """``doc_id``, ``key`` and ``frequency`` of every block that occurs more than once.
 
     Blocks are shuffled in packed lists to groups of bounded size, as 32 bits beside the group's
     number. Keys that collide only add candidates. Hot keys are salted, and their frequency comes
     from the profiles; it need not be exact, because any one order of the keys is a correct one.
+    The ``copied`` sets send their blocks only once.
     """
     rows, shingles = profiles.agg(F.count("*"), F.sum("n_shingles")).first()
     groups = max(1, math.ceil((shingles or 0) / BLOCKS_PER_GROUP))
@@ -117,28 +163,33 @@ def _shared_blocks(
     short_keys, places = np.unique(shorten(frequent.keys), return_index=True)
     hot = Counts(short_keys, frequent.counts[places])
 
+    def deal(gathered: list[tuple[np.ndarray, ...]]) -> Iterator[dict]:
+        targets, keys, holders = map(np.concatenate, zip(*gathered))
+        gathered.clear()
+        order, salt = np.argsort(targets, kind="stable"), 1 + int(mix(holders[:1]).sum()) % salts
+        for start, end in pairwise(run_offsets(targets[order])):
+            own, (group, is_hot) = order[start:end], divmod(int(targets[order[start]]), 2)
+            yield {"group": group, "salt": is_hot * salt, **_packed(keys[own], holders[own])}
+
     def pack(batches: Batches) -> Batches:
+        gathered = []
         for batch in sliced(batches, 2 * SLICE_SIZE):
-            sketches = block_sketches(*shingle_sets(batch["text"], similarity.width), similarity)
-            ids = batch["doc_id"].to_numpy()
-            keys = shorten(sketches.keys)
-            target = (keys >> 32) * 2 + pd.Index(keys).isin(hot.keys)
-            order = np.argsort(target.astype(np.min_scalar_type(2 * groups)), kind="stable")
-            offsets = run_offsets(target[order])
-            group, is_hot = np.divmod(target[order[offsets[:-1]]], 2)
-            holders = np.repeat(ids[sketches.sets], np.diff(sketches.offsets))
-            yield pa.record_batch(
-                {
-                    "group": group,
-                    "salt": is_hot * (1 + int(mix(ids[:1])[0]) % salts),
-                    "keys": lists(keys[order].astype(np.int32), offsets),
-                    "holders": lists(holders[order], offsets),
-                }
-            )
+            ids, *sets = _without_copies(batch, copied, similarity.width)
+            sketches = block_sketches(*sets, similarity)
+            if len(keys := shorten(sketches.keys)):
+                targets = (keys >> 32) * 2 + pd.Index(keys).isin(hot.keys)
+                holders = np.repeat(ids[sketches.sets], np.diff(sketches.offsets))
+                narrow = targets.astype(np.min_scalar_type(2 * groups)), keys.astype(np.uint32)
+                gathered.append((*narrow, holders))
+            if sum(len(part[0]) for part in gathered) >= BLOCKS_PER_DEAL:
+                yield pa.RecordBatch.from_pylist(list(deal(gathered)))
+        if gathered:
+            yield pa.RecordBatch.from_pylist(list(deal(gathered)))
 
     def count(packs: pa.Table) -> pa.Table:
-        keys, holders = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "holders"))
-        keys = keys.view(np.uint32).astype(np.int64) | packs["group"][0].as_py() << 32
+        contents = map(_unpacked, packs["keys"].to_pylist(), packs["holders"].to_pylist())
+        keys, holders = map(np.concatenate, zip(*contents))
+        keys = keys.astype(np.int64) | packs["group"][0].as_py() << 32
         if packs["salt"][0].as_py():
             frequency = hot.of(keys)
         else:
@@ -147,7 +198,7 @@ def _shared_blocks(
         blocks = pa.table({"doc_id": holders, "key": keys, "frequency": frequency})
         return blocks.filter(frequency > 1)
 
-    schema = "group bigint, salt bigint, keys array<int>, holders array<bigint>"
+    schema = "group bigint, salt bigint, keys binary, holders binary"
     packed = texts.dropna(subset="doc_id").mapInArrow(pack, schema).groupBy("group", "salt")
     return packed.applyInArrow(count, "doc_id bigint, key bigint, frequency bigint")
 

@@ -27,7 +27,9 @@ from riskgauge.llm import (
     subwords,
     toxicity,
 )
+from riskgauge.llm.bounded import broadcast_if_small
 from riskgauge.llm.license_templates import BASE_PHRASES
+from riskgauge.runtime import materialize
 from riskgauge.sources import files
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -95,13 +97,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence of 2,048 tokens.
 
     No sequence holds two pieces of one ``cluster``, which is a group of exact and near copies.
+    Tokens are words and one end. A sequence takes at most four pieces of any source, so a corpus of
+    short texts from a single one leaves room unused.
     """
-    documents = read_corpus_table(spark, data_dir, "documents")
-    # Under a hash of id and text, rows with a null or shared id each find their own group.
-    key, length = F.xxhash64("doc_id", "text"), packing.word_tokens(F.col("text"))
+    documents = _with_key(read_corpus_table(spark, data_dir, "documents"))
+    key, length = F.col("key"), packing.word_tokens(F.col("text"))
     groups = jaccard_join.near_duplicate_groups(documents.select(key.alias("doc_id"), "text"))
     clusters = groups.select(F.col("doc_id").alias("key"), "component_id").dropDuplicates(["key"])
-    sized = documents.select("doc_id", "source", key.alias("key"), length.alias("length"))
+    sized = documents.select("doc_id", "source", key, length.alias("length"))
     return packing.pack_documents(
         sized.join(clusters, "key"), F.col("length"), F.col("source"), F.col("component_id")
     )
@@ -210,6 +213,15 @@ def labelled_corpus(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")]
 
 
+def _with_key(documents: DataFrame) -> DataFrame:
+    """Add a ``key`` per text: its id, or where that is null or shared, a hash of id and text."""
+    rows, doc_id = documents.select("doc_id", "source", "text"), F.col("doc_id")
+    shared = materialize(rows.groupBy("doc_id").count().where("count > 1"), "shared-ids")
+    is_own = doc_id.isNotNull() & F.isnull("count")
+    key = F.when(is_own, doc_id).otherwise(F.xxhash64("doc_id", "text"))
+    return rows.join(broadcast_if_small(shared), "doc_id", "left").withColumn("key", key)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 

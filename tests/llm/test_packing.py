@@ -101,3 +101,10 @@ def test_odd_rows_and_empty_tables(spark):
     rows = odd_documents(spark, "length", "cluster", "shard", "bin_id")
     assert_valid(queries.pack(rows).collect(), word_lengths(rows))
     assert queries.pack(documents(spark, [])).count() == 0
+
+
+def test_the_query_takes_odd_rows_and_empty_tables(spark, tmp_path):
+    for name, rows in {"odd": odd_documents(spark, "key"), "empty": documents(spark, [])}.items():
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        packed = queries.packed_sequences(spark, str(tmp_path / name)).collect()
+        assert sum(row.n_tokens for row in packed) == sum(word_lengths(rows).values())
