@@ -140,6 +140,14 @@ def sentiment_by_run(scored_versions: DataFrame, last: date) -> DataFrame:
     )
 
 
+def _quantile(ascending: Column, level: float) -> Column:
+    """The interpolated quantile of a sorted list, rounded just as Spark's ``percentile`` is."""
+    position = (F.size(ascending) - 1) * level
+    below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
+    low, high = ascending[below], ascending[above]
+    return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
+
+
 def _seen(rows: DataFrame, arrival: str, first: date, last: date) -> DataFrame:
     valid_from = F.greatest(F.col(arrival).cast("date"), F.lit(first))
     return rows.withColumn("valid_from", valid_from).where(F.col("valid_from") <= last)
