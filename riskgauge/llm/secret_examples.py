@@ -149,7 +149,8 @@ class _Draw(random.Random):
 
     def _placeholder(self) -> str:
         call = f"{self._identifier()}({self.choice(['', self._name()])})"
-        return self.choice([self.choice(PLACEHOLDERS), self._name(), str(self.randrange(999)), call])
+        plain = self.choice(PLACEHOLDERS), self._name(), str(self.randrange(999))
+        return self.choice([*plain, call])
 
     def _identifier(self) -> str:
         parts = [self._name() for _ in range(self.randint(1, 4))]

@@ -39,10 +39,8 @@ def plain_resample(rows, targets, percent=25):
     source = Counter(bucket for _, text in rows for bucket in buckets(text))
     target = Counter(bucket for text in targets for bucket in buckets(text))
     in_source, in_target = source.total() + 10_000, target.total() + 10_000
-    gains = {
-        bucket: math.floor(1000 * math.log((target[bucket] + 1) * in_source / ((n + 1) * in_target)))
-        for bucket, n in source.items()
-    }
+    ratios = {b: (target[b] + 1) * in_source / ((n + 1) * in_target) for b, n in source.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     results, eligible = [], []
     for doc_id, text in rows:
         own = buckets(text)
@@ -75,7 +73,8 @@ def test_checksums_equal_those_of_the_spelled_out_runs(texts):
 
 def test_the_query_equals_a_full_sort(spark, sample_dir):
     rows = id_and_text(queries.read_corpus_table(spark, sample_dir, "documents"))
-    targets = [row.text for row in queries.read_corpus_table(spark, sample_dir, "benchmark").collect()]
+    benchmark = queries.read_corpus_table(spark, sample_dir, "benchmark")
+    targets = [row.text for row in benchmark.collect()]
     assert as_bag(queries.benchmark_like_sample(spark, sample_dir)) == plain_resample(rows, targets)
 
 
