@@ -69,8 +69,9 @@ def with_signals(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             "headline_intensity": count / F.avg(count).over(baseline),
         }
     )
+    series = replace(NEWS_DAYS, keys=tuple(within))
     return with_exponential_means(
-        signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, replace(NEWS_DAYS, keys=tuple(within))
+        signals, "sent_mean", {"sent_momentum": MOMENTUM_SPAN}, series
     ).select(*daily.columns, *NEWS_SIGNALS)
 
 
