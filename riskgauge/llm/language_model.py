@@ -119,7 +119,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the attention model's, over ``n_subwords`` subwords with the end. ``base_score`` is
     that of add-one counts, over ``n_tokens`` words with the end, of which ``n_known`` occur among
     the ``train_tokens``. A null text counts as empty and has just its end. No other input column is
-    read or returned.
+    read or returned. Texts of any length are scored whole, and an empty table gives no rows.
     """
     vocabulary, attention, frequent = model.vocabulary, model.attention, model.frequent
 

@@ -59,6 +59,7 @@ def license_spans(
     match exactly. Of equally good spans the shortest counts. Spans of different templates may
     overlap. Null or empty texts give no spans, and repeated rows give theirs once. Texts with a
     null or a shared id are each scanned on their own. No other input column is read or returned.
+    Texts of any length are scanned whole, and an empty table gives no rows.
 
     Verifying a span costs its edits times the square of the template's length, so a license of
     thousands of words is better given as its paragraphs.

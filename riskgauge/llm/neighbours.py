@@ -128,7 +128,10 @@ def nearest_neighbours(
     settings: GraphSettings = GraphSettings(),
     shard_rows: int | None = None,
 ) -> DataFrame:
-    """Build an index for one use and search it."""
+    """Build an index for one use and search it.
+
+    Only ids and vectors are read. If either table is empty, so is the result.
+    """
     index = materialize(build_index(embeddings, settings, shard_rows), "neighbour-index")
     return search_index(index, queries, k, settings)
 

@@ -80,7 +80,8 @@ def classify_quality(
     """One row per input row: ``doc_id``, ``host``, ``path`` and the columns of :func:`pool_sites`.
 
     A null text counts as empty, and a null host or path as one more host or path. Repeated rows
-    each count. No other input column is read or returned.
+    each count. No other input column is read or returned. Texts of any length are weighed whole,
+    and an empty table gives no rows.
     """
 
     def weigh(parts: Iterator[pa.Array]) -> Iterator[list]:

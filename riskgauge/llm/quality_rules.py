@@ -84,6 +84,7 @@ def apply_rules(documents: DataFrame, forest: Forest, text: str = "text") -> Dat
     ``base_failed`` is the verdict of the fixed rules. A document is ``kept`` if it passes them and
     its quality is at least 0.5. Every row is judged on its own, repeated ones included. A null or
     empty text has no words and fails. Input columns with the names of results are replaced.
+    Texts of any length are measured whole, and an empty table stays empty.
     """
 
     def judge(parts: Iterator[pa.Array]) -> Iterator[list]:

@@ -83,7 +83,8 @@ def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text") ->
 
     A null text counts as empty and has no tokens. A word mark in the text counts as a space, as
     the format demands, so such a text does not come back. Every row is encoded, repeated ones
-    included. Input columns with the names of results are replaced.
+    included, and each text whole however long it is. An empty table stays empty. Input columns with
+    the names of results are replaced.
     """
 
     def encode(parts: Iterator[pa.Array]) -> Iterator[list]:
