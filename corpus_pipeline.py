@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 data folder, whose labelled documents the two quality models learn from. All but the last return the
 columns of ``documents``; other columns and rows without a ``doc_id`` are left out. Null and empty
-texts fail the first stage, and an empty table passes through every stage as an empty table.
+texts fail the first stage, and an empty table passes through every stage as an empty table. A very
+long text is judged and compared whole, and cut only into the last stage's sequences.
 """
 
 import argparse
