@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.llm import bounded, queries
 from riskgauge.llm.quality_classifier import (
+    PRIOR_LIMITS,
     classify_quality,
     estimate_spread,
     fit_classifier,
@@ -85,3 +86,27 @@ def test_urls_give_their_host_and_first_folder(spark):
     sites = spark.createDataFrame([(url,) for url in urls], "url string")
     found = [tuple(row) for row in sites.select(*site_of(sites.url)).collect()]
     assert found == [("example.org", "en"), ("example.org", ""), (None, None), (None, None)]
+
+
+def test_site_posteriors_equal_a_regression_on_all_other_documents(spark):
+    chance = np.random.default_rng(8)
+    hosts, paths = chance.integers(6, size=120), chance.integers(3, size=120)
+    by_site = chance.normal(size=6)[hosts] + chance.normal(size=(6, 3))[hosts, paths]
+    log_odds = by_site + chance.normal(size=120)
+    rows = zip(range(120), map(str, hosts), map(str, paths), log_odds.tolist())
+    pooled = pool_sites(spark.createDataFrame(list(rows), PAGES))
+    sums = "count(*) AS pages", "sum(text_quality) AS good", "sum(pow(text_quality, 2)) AS squares"
+    by_path = pooled.groupBy(F.col("host").alias("host_key"), "path").agg(*map(F.expr, sums))
+    spread, found = estimate_spread(by_path), pooled.orderBy("doc_id").collect()
+    assert spread.hosts > 0 and spread.paths > 0
+
+    same_host = hosts[:, None] == hosts
+    with_host = spread.hosts * same_host
+    with_path = with_host + spread.paths * (same_host & (paths[:, None] == paths))
+    covariance, own = with_path + spread.documents * np.eye(120), 1 / (1 + np.exp(-log_odds))
+    for n, row in enumerate(found):
+        others = np.arange(120) != n
+        weights = np.linalg.solve(covariance[others][:, others], own[others] - spread.mean)
+        expected = [spread.mean + level[n, others] @ weights for level in (with_host, with_path)]
+        posteriors = row.host_quality, row.path_quality
+        assert posteriors == pytest.approx(np.clip(expected, *PRIOR_LIMITS))
