@@ -70,7 +70,8 @@ def export_csv(rows: DataFrame, folder: str) -> int:
 
 def is_export(spark: SparkSession, folder: str) -> bool:
     """Whether an export has at least begun to publish its files in a folder."""
-    return any(files.exists(spark, files.child(folder, name)) for name in (RECORD, FIRST_FILE))
+    signs = (files.child(folder, name) for name in (RECORD, FIRST_FILE))
+    return files.is_folder(spark, folder) and any(files.exists(spark, path) for path in signs)
 
 
 def require_complete(spark: SparkSession, folder: str) -> None:
