@@ -61,7 +61,7 @@ def train_and_evaluate(
     features = read_features(spark, features_path, names)
     table, inputs = frames.with_positional_features(features, names)
     with temporary_table(frames.training_frame(table, inputs), "frame") as frame:
-        model, folds, scored = _validate_and_fit(frame, inputs, model_dir, settings)
+        model, folds, scored = _validate_and_fit(frame, inputs, model_dir, settings, names)
         scored = scored.toDF(*_shown_names(scored.columns, dict(zip(inputs, names))))
         _, predictions = side_by_side(
             spark,
@@ -213,12 +213,18 @@ def _out_of_fold(
 
 
 def _validate_and_fit(
-    frame: DataFrame, features: Sequence[str], model_dir: str, settings: BoostingSettings
+    frame: DataFrame,
+    features: Sequence[str],
+    model_dir: str,
+    settings: BoostingSettings,
+    saved_as: Sequence[str] | None = None,
 ) -> tuple[RiskModel, list[Fold], DataFrame]:
     """The final model, the folds, and the frame with out-of-fold and in-sample predictions."""
     folds = collect_folds(frame)
     conditions = [*(fold.training for fold in folds), F.lit(True)]
-    *fold_models, final = fit_resumably(frame, conditions, features, model_dir, settings)
+    *fold_models, final = fit_resumably(
+        frame, conditions, features, model_dir, settings, saved_as=saved_as
+    )
     return final, folds, predict(_out_of_fold(frame, folds, fold_models, "cv_"), final)
 
 

@@ -6,7 +6,7 @@ only once they are written whole, and :func:`load_model` never takes them for a
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -102,10 +102,12 @@ def fit_resumably(
     model_dir: str,
     settings: BoostingSettings = BoostingSettings(),
     rounds_per_save: int = ROUNDS_PER_SAVE,
+    saved_as: Sequence[str] | None = None,
 ) -> list[RiskModel]:
     """Like ``fit_models``, but a run that was stopped is carried on by simply running it again.
 
     Saved trees are taken up only if rows, features and settings are those they were fitted with.
+    ``saved_as`` names the features in the saved trees, if the frame has them under other names.
     """
     if settings.rounds <= rounds_per_save:
         return fit_models(frame, conditions, features, settings)
@@ -113,8 +115,14 @@ def fit_resumably(
     (checksum,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
     digest = hashlib.sha256(repr((checksum, tuple(features), settings)).encode()).hexdigest()
     label, newest = f"{_UNFINISHED}-{digest[:16]}", _newest_trees(spark, model_dir)
-    starts = _read_models(spark, newest) if newest and newest.label == label else ()
-    save = _saver(spark, model_dir, label, settings.rounds, rounds_per_save)
+    saved = _read_models(spark, newest) if newest and newest.label == label else ()
+
+    def save(models: Sequence[RiskModel]) -> None:
+        if _is_due(models, settings.rounds, rounds_per_save):
+            named = [model.renamed(saved_as) for model in models] if saved_as else models
+            _save_unfinished(spark, named, model_dir, label)
+
+    starts = [model.renamed(features) for model in saved]
     return fit_models(frame, conditions, features, settings, starts, save)
 
 
@@ -141,7 +149,11 @@ def continue_fit(
     if start.rounds > settings.rounds:
         raise ValueError(f"the saved model already has {start.rounds} rounds")
     this_run = replace(settings, rounds=min(settings.rounds, stop_at or settings.rounds))
-    save = _saver(spark, model_dir, _UNFINISHED, this_run.rounds, rounds_per_save)
+
+    def save(models: Sequence[RiskModel]) -> None:
+        if _is_due(models, this_run.rounds, rounds_per_save):
+            _save_unfinished(spark, models, model_dir, _UNFINISHED)
+
     (model,) = fit_models(frame, [F.lit(True)], features, this_run, [start], save)
     if model.rounds == settings.rounds:
         save_model(spark, model, model_dir)
@@ -150,14 +162,8 @@ def continue_fit(
     return model
 
 
-def _saver(
-    spark: SparkSession, model_dir: str, label: str, last_round: int, rounds_per_save: int
-) -> Callable[[Sequence[RiskModel]], None]:
-    def save(models: Sequence[RiskModel]) -> None:
-        if models[0].rounds % rounds_per_save == 0 and models[0].rounds < last_round:
-            _save_unfinished(spark, models, model_dir, label)
-
-    return save
+def _is_due(models: Sequence[RiskModel], last_round: int, rounds_per_save: int) -> bool:
+    return models[0].rounds % rounds_per_save == 0 and models[0].rounds < last_round
 
 
 def _save_unfinished(

@@ -1,6 +1,7 @@
 """The saved scaler and classifier, and features under any name."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from riskgauge.columns import MARKET_FEATURES
 from riskgauge.jobs import fitting, studies
 from riskgauge.models.scoring import predict
 from riskgauge.models.stages import SymbolScaler, load_pipeline, save_pipeline
-from riskgauge.models.store import load_model
+from riskgauge.models.store import fit_resumably, load_model
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.frames import training_frame
 from riskgauge.plans.training import saved_scaler_risk_job
@@ -88,6 +89,23 @@ def test_features_may_have_any_name(spark, days, tmp_path):
     assert_same_rows(awkward.toDF(*expected.columns), expected)
 
 
+def test_a_stopped_training_job_is_carried_on_under_the_callers_names(spark, days, tmp_path):
+    def stop(*arguments):
+        raise InterruptedError
+
+    folders = [str(tmp_path / name) for name in ("features", "model", "results")]
+    table = overwrite_table(spark.createDataFrame(days), folders[0])
+    settings = BoostingSettings(rounds=2, max_depth=1)
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(studies, "fit_resumably", partial(fit_resumably, rounds_per_save=1))
+        patched.setattr(studies, "save_model", stop)
+        studies.train_and_evaluate(spark, *folders, settings)
+    scored = fitting.finish_and_score(training_frame(table), folders[1], settings=settings)
+    schema = "symbol string, trade_date date, p_high double"
+    unbroken = read_saved_table(spark, f"{folders[2]}/predictions", schema)
+    assert_same_rows(scored.select(*unbroken.columns), unbroken)
+
+
 def test_scaled_and_resumed_fits_run_from_the_command_line(spark, days, tmp_path):
     def run(job, *options):
         folders = [f"--{name}={tmp_path / name}" for name in ("features", "model")]
