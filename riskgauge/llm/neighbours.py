@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by inner product, with a small-world graph per shard.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so even a huge group of equal
-ones is spread evenly. The index is a plain table with one row per graph node. Blocks of queries
-visit every shard, and the shards' answers are merged.
+Vectors are grouped into cells by their direction. A cell is dealt into shards of bounded size by a
+hash of the id, so even a huge group of equal vectors is spread evenly. The index is a plain table
+with one row per graph node. Blocks of queries visit the shards of their nearest cells, and the
+shards' answers are merged. How many cells that takes is measured in every search, on a sample of
+its queries that visits them all: a few if the vectors form clusters, most if they do not.
 
 A vector takes no part if it is null, empty or zero, holds a null or a number that is not finite, or
 has no id. Vectors of different lengths never meet. A repeated id counts once, with its greatest
@@ -10,30 +12,59 @@ vector.
 """
 
 import math
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskgauge.llm.arrays import mix, offsets_of, ranges, run_offsets
 from riskgauge.llm.batches import lists, matrix_of, matrix_rows
+from riskgauge.llm.cells import Route, fit_centroids, with_cells
 from riskgauge.llm.small_world import Graph, GraphSettings, levels_of
-from riskgauge.runtime import collect_bounded, materialize
+from riskgauge.runtime import (
+    collect_bounded,
+    materialize,
+    small_table,
+    temporary_folder,
+    temporary_table,
+)
 
 # The vectors of a shard take at most 64 MB, as do the queries of a block and its answers.
 MAX_GROUP_NUMBERS = 2**23
 MAX_VECTOR_LENGTHS = 1000
 # However short its vector, a node's links and the marks of searches take about this many numbers.
 NODE_NUMBERS = 64
+MAX_CELLS = 4096
+SAMPLE_ROWS_PER_CELL = 32
 
 INDEX_SCHEMA = (
-    "dims int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
-    " neighbours array<int>"
+    "dims int, cell int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
+    " neighbours array<int>, centroid array<double>"
+)
+_ANSWERS = pa.schema(
+    {"query_id": "int64", "vec_id": "int64", "score": "double", "dims": "int32", "probe": "int32"}
 )
-_ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_RESULT = ["query_id", "rank", "vec_id", "score"]
+_CELL = ["dims", "cell"]
+_SHARDS = "dims int, cell int, first_shard int, shards int"
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Which cells a query visits.
+
+    About ``trial_queries`` of each vector length visit all. The others visit as many of their
+    nearest cells as held the share ``coverage`` of those answers. A coverage of 1 sends every query
+    to every cell.
+    """
+
+    coverage: float = 0.98
+    trial_queries: int = 512
 
 
 def group_size(rows: int, numbers_per_row: int) -> int:
@@ -52,9 +83,15 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``, as rows of ``INDEX_SCHEMA``.
 
     Equal vectors of a shard share a node. ``neighbours`` holds the node's slots of all its layers,
-    from the lowest up. Shards have about ``shard_rows`` rows, by default :func:`group_size`. Store
-    the result before searching it.
+    from the lowest up, and a shard's first node carries its cell's ``centroid``. Shards have about
+    ``shard_rows`` rows, by default :func:`group_size`, or up to half as many again. The centroids
+    are fitted on ``SAMPLE_ROWS_PER_CELL`` vectors each, which together hold ``MAX_GROUP_NUMBERS``
+    numbers at most. Store the result before searching it.
     """
+    vectors = _usable(embeddings)
+    counts = _count_by_length(vectors)
+    sizes = {d: shard_rows or group_size(n, max(d, NODE_NUMBERS)) for d, n in counts.items()}
+    homes = {d: _fit_cells(vectors, d, n, sizes[d], len(counts)) for d, n in counts.items()}
 
     def build(rows: pa.Table) -> pa.Table:
         rows, dims = rows.sort_by("vec_id"), rows["dims"][0].as_py()
@@ -66,19 +103,32 @@ def build_index(
         order = np.argsort(hashes)
         graph = Graph.build(vectors[order], levels_of(hashes[order], settings.degree), settings)
         members = lists(ids[np.argsort(node_of, kind="stable")], offsets_of(np.bincount(node_of)))
+        centroid = homes[dims].centroids[rows["cell"][0].as_py()]
         return pa.table(
             {
                 "dims": rows["dims"][: len(order)],
+                "cell": rows["cell"][: len(order)],
                 "shard": rows["shard"][: len(order)],
                 "node": np.arange(len(order), dtype=np.int32),
                 "vec_ids": members.take(order),
                 "vector": matrix_rows(graph.vectors),
                 "neighbours": _flatten(graph.layers),
+                "centroid": [centroid, *[None] * (len(order) - 1)],
             }
         )
 
-    vectors, _ = _deal(embeddings, shard_rows, "shard", NODE_NUMBERS)
-    return vectors.groupBy("dims", "shard").applyInArrow(build, INDEX_SCHEMA)
+    def located(rows: DataFrame) -> DataFrame:
+        return with_cells(rows, homes).withColumn("cell", F.col("cells")[0]).drop("cells")
+
+    loads, layout = _count_by_cell(located(vectors)), []
+    for dims, home in homes.items():
+        cells = range(len(home.centroids))
+        shards = [max(1, round(loads.get((dims, cell), 0) / sizes[dims])) for cell in cells]
+        layout += ((dims, *entry) for entry in zip(cells, offsets_of(shards).tolist(), shards))
+    layout = F.broadcast(small_table(embeddings.sparkSession, layout, _SHARDS))
+    shard = F.col("first_shard") + F.pmod(F.hash("vec_id"), "shards")
+    dealt = located(_once(vectors)).join(layout, _CELL).withColumn("shard", shard)
+    return dealt.groupBy("dims", "shard").applyInArrow(build, INDEX_SCHEMA)
 
 
 def search_index(
@@ -87,13 +137,60 @@ def search_index(
     k: int,
     settings: GraphSettings = GraphSettings(),
     block_queries: int | None = None,
+    routing: Routing = Routing(),
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
-    ``settings`` must have the index's degree. A query never finds its own ``vec_id``. The score is
-    the inner product in double precision, summed in order, and ties go to the smaller id. Blocks
-    have about ``block_queries`` queries, by default :func:`group_size`.
+    ``settings`` must have the index's degree. A query never finds its own ``vec_id``, and gets
+    fewer than ``k`` answers only if the index has no more. The score is the inner product in double
+    precision, summed in order, and ties go to the smaller id. The visitors of a cell come in blocks
+    of about ``block_queries``, by default :func:`group_size`.
     """
+    routes, shards = _read_cells(index)
+    with temporary_folder(index.sparkSession, "neighbour-search") as scratch:
+
+        def search(name: str, chosen: DataFrame, routes: dict[int, Route]) -> DataFrame:
+            routed = materialize(with_cells(chosen, routes), name, scratch)
+            visits = routed.select(*chosen.columns, F.posexplode("cells").alias("probe", "cell"))
+            return _best_answers(index, visits, shards, k, settings, block_queries)
+
+        queries = materialize(_once(_usable(queries)), "queries", scratch)
+        counts = _count_by_length(queries)
+        if routing.coverage >= 1 or max(counts.values(), default=0) <= routing.trial_queries:
+            return materialize(search("all", queries, routes).select(_RESULT), "neighbours")
+        on_trial = _lot() * _by_length(counts) < routing.trial_queries
+        trial = materialize(search("trial", queries.where(on_trial), routes), "tried", scratch)
+        needed = _probes_needed(trial, routing.coverage)
+        routes |= {d: routes[d]._replace(probes=n, min_rows=k + 1) for d, n in needed.items()}
+        others = search("others", queries.where(~on_trial), routes)
+        return materialize(trial.union(others).select(_RESULT), "neighbours")
+
+
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    settings: GraphSettings = GraphSettings(),
+    shard_rows: int | None = None,
+    routing: Routing = Routing(),
+) -> DataFrame:
+    """Build an index for one use and search it.
+
+    Only ids and vectors are read. If either table is empty, so is the result.
+    """
+    with temporary_table(build_index(embeddings, settings, shard_rows), "neighbour-index") as index:
+        return search_index(index, queries, k, settings, routing=routing)
+
+
+def _best_answers(
+    index: DataFrame,
+    visits: DataFrame,
+    shards: dict[tuple, tuple],
+    k: int,
+    settings: GraphSettings,
+    block_queries: int | None,
+) -> DataFrame:
+    """The ranked answers from the visited cells, each with the ``probe`` that found it."""
 
     def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
         answers = [_ANSWERS.empty_table()]
@@ -106,34 +203,36 @@ def search_index(
                 answers.append(_nearest(graph, members, part, k, settings.search_beam))
         return pa.concat_tables(answers)
 
-    queries, blocks = _deal(queries, block_queries, "block", k * len(_ANSWERS))
-    counts = index.groupBy("dims").agg(F.max("shard") + 1)
-    shards = _by_length(dict(collect_bounded(counts, MAX_VECTOR_LENGTHS, "the vector lengths")))
+    visited = []
+    for (dims, cell), load in _count_by_cell(visits).items():
+        size = block_queries or group_size(load, max(dims, k * len(_ANSWERS)))
+        visited.append((dims, cell, *shards[dims, cell], math.ceil(load / size)))
+
+    def copied(rows: DataFrame, name: str, first: Column, copies: str) -> DataFrame:
+        plan = F.broadcast(small_table(index.sparkSession, visited, f"{_SHARDS}, blocks int"))
+        each = F.explode(F.sequence(first, first + F.col(copies) - 1))
+        return rows.join(plan, _CELL).withColumn(name, each)
+
+    nodes = copied(index.drop("centroid"), "block", F.lit(0), "blocks")
+    blocks = copied(visits, "shard", F.col("first_shard"), "shards")
+    blocks = blocks.withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
     meeting = ("dims", "shard", "block")
-    answers = (
-        _copied(index, blocks, "block")
-        .groupBy(*meeting)
-        .cogroup(_copied(queries, shards, "shard").groupBy(*meeting))
-        .applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
-    )
+    met = nodes.groupBy(*meeting).cogroup(blocks.groupBy(*meeting))
+    answers = met.applyInArrow(answer, from_arrow_schema(_ANSWERS))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = answers.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def nearest_neighbours(
-    embeddings: DataFrame,
-    queries: DataFrame,
-    k: int,
-    settings: GraphSettings = GraphSettings(),
-    shard_rows: int | None = None,
-) -> DataFrame:
-    """Build an index for one use and search it.
-
-    Only ids and vectors are read. If either table is empty, so is the result.
-    """
-    index = materialize(build_index(embeddings, settings, shard_rows), "neighbour-index")
-    return search_index(index, queries, k, settings)
+def _probes_needed(answers: DataFrame, coverage: float) -> dict[int, int]:
+    """By vector length, the fewest nearest cells that held the share ``coverage`` of answers."""
+    by_probe = _count_by_cell(answers.withColumnRenamed("probe", "cell"))
+    needed = {}
+    for dims, entries in groupby(sorted(by_probe), lambda key: key[0]):
+        probes = [probe for _, probe in entries]
+        reached = np.cumsum([by_probe[dims, probe] for probe in probes])
+        needed[dims] = probes[np.searchsorted(reached, coverage * reached[-1])] + 1
+    return needed
 
 
 def _nearest(graph: Graph, members: pa.Array, part: pa.RecordBatch, k: int, beam: int) -> pa.Table:
@@ -152,27 +251,71 @@ def _nearest(graph: Graph, members: pa.Array, part: pa.RecordBatch, k: int, beam
     order = order[ids[order] != query_ids[rows[hit[order]]]]
     order = order[ranges(0, np.diff(run_offsets(rows[hit[order]]))) < k]
     hit = hit[order]
-    return pa.table({"query_id": query_ids[rows[hit]], "vec_id": ids[order], "score": scores[hit]})
+    asked = part.select(["vec_id", "dims", "probe"]).take(rows[hit])
+    return pa.table([asked[0], ids[order], scores[hit], *asked.columns[1:]], schema=_ANSWERS)
 
 
-def _deal(
-    embeddings: DataFrame, group_rows: int | None, name: str, min_numbers: int
-) -> tuple[DataFrame, Column]:
-    """The usable vectors with their ``dims`` and group, and the number of groups for a length.
-
-    A row takes the room of its vector, but at least that of ``min_numbers`` numbers.
-    """
+def _usable(embeddings: DataFrame) -> DataFrame:
+    """``vec_id``, ``vector`` and its length ``dims`` of the rows that take part."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = embeddings.where(finite & F.exists(vector, lambda component: component != 0)).select(
-        F.col("vec_id").cast("bigint"), vector.alias("vector")
+        F.col("vec_id").cast("bigint"), vector.alias("vector"), F.size(vector).alias("dims")
     )
-    usable, dims = usable.dropna(subset="vec_id"), F.size("vector").alias("dims")
-    counts = collect_bounded(usable.groupBy(dims).count(), MAX_VECTOR_LENGTHS, "the vector lengths")
-    sizes = {d: group_rows or group_size(n, max(d, min_numbers)) for d, n in counts}
-    groups = _by_length({d: math.ceil(n / sizes[d]) for d, n in counts})
-    once = usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).select("*", dims)
-    return once.withColumn(name, F.pmod(F.hash("vec_id"), groups)), groups
+    return usable.dropna(subset="vec_id")
+
+
+def _once(vectors: DataFrame) -> DataFrame:
+    greatest = vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return greatest.withColumn("dims", F.size("vector"))
+
+
+def _fit_cells(vectors: DataFrame, dims: int, rows: int, shard_rows: int, lengths: int) -> Route:
+    """A cell per shard for the vectors of one length, as far as its share of the bounds allows."""
+    affordable = min(MAX_CELLS, MAX_GROUP_NUMBERS // (dims * SAMPLE_ROWS_PER_CELL)) // lengths
+    cells, sample = min(math.ceil(rows / shard_rows), affordable), np.empty((0, dims))
+    if cells > 1:
+        wanted = cells * SAMPLE_ROWS_PER_CELL
+        # Only about twice as many rows as are needed go on to be ranked in one task.
+        near_top = vectors.where((F.col("dims") == dims) & (_lot() * rows <= 2 * wanted))
+        chosen = near_top.orderBy(_lot(), "vector").limit(wanted)
+        sample = matrix_of(chosen.toArrow()["vector"], dims)
+    centroids = fit_centroids(sample, cells)
+    return Route(np.arange(len(centroids)), centroids, np.zeros(len(centroids), int))
+
+
+def _read_cells(index: DataFrame) -> tuple[dict[int, Route], dict[tuple, tuple]]:
+    """By length, the route through all cells; by length and cell, its range of shards."""
+    summary = index.groupBy(_CELL).agg(
+        F.min("shard").alias("first_shard"),
+        (F.max("shard") - F.min("shard") + 1).alias("shards"),
+        F.sum(F.size("vec_ids")).alias("rows"),
+    )
+    centroids = index.dropna(subset="centroid").select(*_CELL, "centroid").distinct()
+    cells = sorted(_collect_cells(summary.join(centroids, _CELL)))
+    routes = {}
+    for dims, group in groupby(cells, lambda cell: cell.dims):
+        numbers, rows, centroids = zip(*((c.cell, c.rows, c.centroid) for c in group))
+        routes[dims] = Route(*map(np.array, (numbers, centroids, rows)), probes=len(numbers))
+    return routes, {(cell.dims, cell.cell): (cell.first_shard, cell.shards) for cell in cells}
+
+
+def _count_by_length(vectors: DataFrame) -> dict[int, int]:
+    counts = vectors.groupBy("dims").count()
+    return dict(collect_bounded(counts, MAX_VECTOR_LENGTHS, "the vector lengths"))
+
+
+def _count_by_cell(rows: DataFrame) -> dict[tuple[int, int], int]:
+    return {(dims, cell): n for dims, cell, n in _collect_cells(rows.groupBy(_CELL).count())}
+
+
+def _collect_cells(cells: DataFrame) -> list[Row]:
+    return collect_bounded(cells, MAX_CELLS + MAX_VECTOR_LENGTHS, "the table of cells")
+
+
+def _lot() -> Column:
+    """A number from 0 to 1 that follows a hash of the id."""
+    return F.xxhash64("vec_id") / 2.0**64 + 0.5
 
 
 def _by_length(counts: dict[int, int]) -> Column:
@@ -181,10 +324,6 @@ def _by_length(counts: dict[int, int]) -> Column:
     return F.try_element_at(F.create_map(*pairs), "dims")
 
 
-def _copied(rows: DataFrame, copies: Column, name: str) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), copies - 1)))
-
-
 def _flatten(layers: list[np.ndarray]) -> pa.Array:
     sizes = sum(layer.shape[1] * (np.arange(len(layers[0])) < len(layer)) for layer in layers)
     offsets, before = offsets_of(sizes), 0

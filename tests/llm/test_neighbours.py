@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from riskgauge.llm import neighbours, queries
-from riskgauge.llm.neighbours import build_index, nearest_neighbours, search_index
+from riskgauge.llm.cells import Route, fit_centroids
+from riskgauge.llm.neighbours import Routing, build_index, nearest_neighbours, search_index
 from riskgauge.runtime import materialize
 from tests.support import tuples
 
@@ -46,6 +47,8 @@ def test_recall_over_several_shards_and_query_blocks(spark, kind):
     rows = spark.createDataFrame(vectors.items(), EMBEDDINGS)
     index = materialize(build_index(rows, shard_rows=1500), "index")
     assert sorted(n for (ids,) in tuples(index, "vec_ids") for n in ids) == list(vectors)
+    sizes = index.selectExpr("shard", "size(vec_ids) AS rows").groupBy("shard").sum("rows")
+    assert max(size for _, size in tuples(sizes)) <= 1.5 * 1500
     found = search_index(index, rows.where("vec_id % 50 = 0"), 20, block_queries=40)
     assert recall(tuples(found), list(brute_force(vectors, range(0, 4500, 50), 20))) >= 0.9
 
@@ -70,3 +73,45 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
         assert tuples(found) == list(brute_force(usable, sorted(usable), k))
     assert nearest_neighbours(rows.limit(0), rows, 3).count() == 0
     assert nearest_neighbours(rows, rows.limit(0), 3).count() == 0
+
+
+@pytest.fixture
+def probes(monkeypatch):
+    """For each time that vectors are sent to cells, how many each visits and how many there are."""
+    seen, with_cells = [], neighbours.with_cells
+
+    def watched(rows, routes):
+        seen.extend((route.probes, len(route.cells)) for route in routes.values())
+        return with_cells(rows, routes)
+
+    monkeypatch.setattr(neighbours, "with_cells", watched)
+    return seen
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_queries_visit_as_many_cells_as_the_vectors_need(spark, probes, clustered):
+    chance = np.random.default_rng(17)
+    topics = chance.standard_normal((40, 24))[chance.integers(40, size=4000)]
+    matrix = 4 * clustered * topics + chance.standard_normal((4000, 24))
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = spark.createDataFrame(vectors.items(), EMBEDDINGS).coalesce(2)
+    asked, routing = rows.where("vec_id % 5 = 0"), Routing(trial_queries=100)
+    found = nearest_neighbours(rows, asked, 20, shard_rows=250, routing=routing)
+    assert recall(tuples(found), list(brute_force(vectors, range(0, 4000, 5), 20))) >= 0.95
+    visited, cells = probes[-1]
+    assert visited <= cells / 4 if clustered else cells / 2 < visited < cells
+
+
+def test_a_route_goes_on_until_its_cells_hold_enough_rows():
+    centroids = np.array([[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]])
+    route = Route(np.array([0, 2, 5]), centroids, np.array([3, 30, 30]), min_rows=21)
+    visitors, cells = route.visits(np.array([[1e300, 1e299], [-1e-300, 0.0]]))
+    assert list(zip(visitors, cells)) == [(0, 0), (0, 2), (1, 5)]
+
+
+@pytest.mark.parametrize("sample", [[], [[2.0, 0.0]] * 9, [[1.0, 1.0], [-1.0, -1.0]]])
+@pytest.mark.parametrize("count", [1, 4])
+def test_centroids_are_unit_vectors_whatever_the_sample(sample, count):
+    centroids = fit_centroids(np.reshape(sample, (-1, 2)), count)
+    assert 1 <= len(centroids) <= count
+    assert np.linalg.norm(centroids, axis=1) == pytest.approx(1)
