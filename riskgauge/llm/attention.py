@@ -8,8 +8,10 @@ normalised probabilities for a few logistic decisions per token.
 """
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
+from types import EllipsisType
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,8 @@ WEIGHTS = ("embeddings", "matching", "mixing", "distances", "decisions")
 _WINDOWS_AT_ONCE = 96
 # Beyond this, the exponential of an attention score could overflow in single precision.
 _MAX_SCORE = 30.0
+# Most turns are taken at these few nodes next to the root, where whole matrices are cheaper.
+_CROWN_NODES = 60
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,38 @@ class Shape:
     overlap: int = 8
 
 
+class Paths(NamedTuple):
+    """Id i passes the inner ``nodes[offsets[i]:offsets[i + 1]]``, and turns to ``sides`` there."""
+
+    nodes: np.ndarray
+    sides: np.ndarray
+    offsets: np.ndarray
+
+    def only(self, kept: np.ndarray) -> "Paths":
+        """The same paths with just the ``kept`` turns."""
+        sides = self.sides[kept].astype(np.float32)
+        return Paths(self.nodes[kept].astype(np.intp), sides, offsets_of(kept)[self.offsets])
+
+    def turns(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slot, node and side of every turn toward ``targets``. A target of -1 has none."""
+        starts = self.offsets[targets]
+        depths = (self.offsets[targets + 1] - starts) * (targets >= 0)
+        slots = owners(depths)
+        turns = (starts + depths - depths.cumsum())[slots] + np.arange(len(slots))
+        return slots, self.nodes[turns], self.sides[turns]
+
+
+class SplitPaths(NamedTuple):
+    """Paths cut in two: the ``crown`` has the tree's last nodes, and ``twigs`` the others.
+
+    The crown is a matrix of sides by id and node, with 0 where an id does not pass. Its extra last
+    row, for the target -1, passes nowhere.
+    """
+
+    twigs: Paths
+    crown: np.ndarray
+
+
 class CodeTree(NamedTuple):
     """A binary tree whose leaves are the ids, then the inner nodes; the last node is the root."""
 
@@ -52,7 +88,7 @@ class CodeTree(NamedTuple):
             heapq.heappush(heap, (light + heavy, node))
         return cls(parents, sides)
 
-    def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def paths(self) -> Paths:
         """The inner nodes above each id, from 0, the side taken at each, and the offsets."""
         ids = len(self.parents) // 2 + 1
         leaves = at = np.arange(ids)
@@ -66,7 +102,15 @@ class CodeTree(NamedTuple):
         children = np.empty(offsets[-1], np.int32)
         for height, (leaves, at) in enumerate(steps):
             children[offsets[leaves] + height] = at
-        return self.parents[children] - ids, self.sides[children], offsets
+        return Paths(self.parents[children] - ids, self.sides[children], offsets)
+
+    def split_paths(self, crown_nodes: int = _CROWN_NODES) -> SplitPaths:
+        """The paths, cut below the ``crown_nodes`` busiest nodes, which are the last ones."""
+        paths, inner = self.paths(), len(self.parents) // 2
+        border = max(inner - crown_nodes, 0)
+        high, crown = paths.nodes >= border, np.zeros((inner + 2, inner - border), np.float32)
+        crown[owners(np.diff(paths.offsets))[high], paths.nodes[high] - border] = paths.sides[high]
+        return SplitPaths(paths.only(~high), crown)
 
 
 class Windows(NamedTuple):
@@ -177,17 +221,13 @@ class Reader:
         )
         queries, context = np.empty((2, _WINDOWS_AT_ONCE, stride, width), np.float32)
         weights, flat = np.empty_like(self._gates), context.reshape(slots, width)
-        # Seen as single elements, whole rows are moved at once.
-        held_rows, new_rows = (rows.view(f"V{4 * width}").ravel() for rows in (self._held, flat))
+        held_rows, new_rows = _whole_rows(self._held), _whole_rows(flat)
         for start in range(0, len(places), slots):
             ids = inputs[start : start + overlap + slots]
             self.model.embeddings.take(ids, 0, embedded, "clip")
             self._values.take(ids, 0, mixed, "clip")
             self._queries.take(ids[overlap:].reshape(-1, stride), 0, queries, "clip")
-            np.matmul(queries, keys, out=weights)
-            if max(weights.max(), -weights.min()) > _MAX_SCORE:
-                weights.clip(-_MAX_SCORE, _MAX_SCORE, out=weights)
-            np.exp(weights, out=weights)
+            _bounded_exp(np.matmul(queries, keys, out=weights))
             weights *= self._gates
             np.matmul(weights, values.mT, out=context)
             flat *= 1 / flat[:, -1:]
@@ -244,7 +284,7 @@ class Trainer:
     def warm_up(self, ids: np.ndarray, offsets: np.ndarray, steps: int) -> None:
         """Take so many steps on these texts, going through them as often as that needs."""
         if len(offsets) > 1:
-            (inputs, targets), paths = self._examples(ids, offsets), self.model.tree.paths()
+            (inputs, targets), paths = self._examples(ids, offsets), self.model.tree.split_paths()
             order = self._random.permutation(len(targets))
             for batch in np.resize(order, (steps, self._windows_per_step)):
                 self._step(paths, inputs[batch], targets[batch])
@@ -254,7 +294,7 @@ class Trainer:
 
         Returns, by name of weights, how many of those tokens used each row.
         """
-        nodes, _, path_offsets = paths = self.model.tree.paths()
+        paths = self.model.tree.split_paths()
         counts, size = np.zeros(len(self.model.embeddings), np.int64), self._windows_per_step
         for ids, offsets in parts:
             inputs, targets = self._examples(ids, offsets)
@@ -263,6 +303,7 @@ class Trainer:
             for batch in np.split(order, range(size, len(order), size)):
                 self._step(paths, inputs[batch], targets[batch])
         uses = {name: np.full(len(getattr(self.model, name)), counts.sum()) for name in WEIGHTS}
+        nodes, _, path_offsets = self.model.tree.paths()
         passes = np.bincount(nodes, np.repeat(counts, np.diff(path_offsets))).astype(np.int64)
         return uses | {"embeddings": counts, "decisions": passes}
 
@@ -272,71 +313,83 @@ class Trainer:
         inputs, targets, _ = self.model.windows(ids, offsets)
         return sliding_window_view(inputs, overlap + stride)[::stride], targets.reshape(-1, stride)
 
-    def _step(self, paths: tuple, inputs: np.ndarray, targets: np.ndarray) -> None:
+    def _step(self, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray) -> None:
         for name, (rows, slopes) in gradients(self.model, paths, inputs, targets).items():
-            self._squares[name][rows] = squares = self._squares[name][rows] + slopes * slopes
-            getattr(self.model, name)[rows] += self._learning_rate * slopes / np.sqrt(squares)
-
-
-def fit_attention(
-    ids: np.ndarray, offsets: np.ndarray, vocabulary: int, shape: Shape, steps: int, **options
-) -> AttentionModel:
-    """Fit to texts in memory, of ids below ``vocabulary``, with a :class:`Trainer`'s options."""
-    counts = np.append(np.bincount(ids, minlength=vocabulary), len(offsets))
-    trainer = Trainer(counts, shape, **options)
-    trainer.warm_up(ids, offsets, steps)
-    return trainer.model
+            slopes /= np.sqrt(_add_to_rows(self._squares[name], rows, slopes * slopes))
+            slopes *= self._learning_rate
+            _add_to_rows(getattr(self.model, name), rows, slopes)
 
 
 def gradients(
-    model: AttentionModel, paths: tuple, inputs: np.ndarray, targets: np.ndarray
+    model: AttentionModel, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray
 ) -> dict[str, tuple]:
     """By name of weights, the rows that a batch of windows uses and its log likelihood's slopes."""
-    width, overlap = model.shape.width, model.shape.overlap
+    width, stride, overlap = model.shape.width, model.shape.stride, model.shape.overlap
+
+    def windowed(rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(len(inputs), stride, -1)
+
     embedded = model.embeddings.take(inputs, 0)
-    own = embedded[:, overlap:]
-    queries = own @ model.matching
-    attention = np.exp((queries @ embedded.mT).clip(-_MAX_SCORE, _MAX_SCORE)) * model.gates()
-    attention /= attention.sum(axis=2, keepdims=True)
-    context = attention @ embedded
-    states = (own + context @ model.mixing).reshape(-1, width)
+    own, keys = embedded[:, overlap:].reshape(-1, width), np.ascontiguousarray(embedded.mT)
+    queries = windowed(own @ model.matching)
+    attention = _bounded_exp(queries @ keys)
+    attention *= model.gates()
+    shares = attention.reshape(len(own), -1)
+    shares *= 1 / (shares @ np.ones((overlap + stride, 1), np.float32))
+    context = (attention @ embedded).reshape(-1, width)
+    states = context @ model.mixing + own
     states[:, -1] = 1
 
-    nodes, sides, offsets = paths
-    targets = targets.ravel()
-    depths = (offsets[targets + 1] - offsets[targets]) * (targets >= 0)
-    turns, slot = ranges(offsets[targets], depths), owners(depths)
-    nodes, sides, states = nodes[turns], sides[turns], states.take(slot, 0)
-    decisions = model.decisions.take(nodes, 0)
-    odds = np.exp(np.minimum(sides * np.einsum("ij,ij->i", decisions, states), _MAX_SCORE))
-    pulls = (sides / (1 + odds))[:, None]
-
-    to_states = _sum_rows(slot, pulls * decisions, len(targets)).reshape(own.shape)
-    to_states[..., -1] = 0
-    to_context = to_states @ model.mixing.T
-    to_scores = attention * (to_context @ embedded.mT)
-    to_scores -= attention * to_scores.sum(axis=2, keepdims=True)
-    to_queries = to_scores @ embedded
-    to_embedded = attention.mT @ to_context + to_scores.mT @ queries
-    to_embedded[:, overlap:] += to_states + to_queries @ model.matching.T
-
-    def by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows, is_used = rows.ravel().astype(np.intp), np.zeros(len(model.embeddings), bool)
-        is_used[rows] = True
-        used, numbers = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
-        numbers[used] = np.arange(len(used))
-        return used, _sum_rows(numbers[rows], slopes.reshape(-1, width), len(used))
+    to_states, to_decisions = _decision_slopes(model.decisions, paths, states, targets.ravel())
+    to_states[:, -1] = 0
+    to_context = to_states @ model.mixing.T.copy()
+    to_scores = windowed(to_context) @ keys
+    to_scores -= windowed(np.einsum("ij,ij->i", to_context, context))
+    to_scores *= attention
+    to_queries = (to_scores @ embedded).reshape(-1, width)
+    to_embedded = attention.mT @ windowed(to_context)
+    to_embedded += to_scores.mT @ queries
+    to_embedded[:, overlap:] += windowed(to_queries @ model.matching.T.copy() + to_states)
 
     back = np.maximum(_distances(model.shape), 0).ravel()
+    to_distances = np.bincount(back, to_scores.sum(axis=0).ravel())
     return {
-        "embeddings": by_row(inputs, to_embedded),
-        "matching": (..., own.reshape(-1, width).T @ to_queries.reshape(-1, width)),
-        "mixing": (..., context.reshape(-1, width).T @ to_states.reshape(-1, width)),
-        "distances": (..., np.bincount(back, to_scores.sum(axis=0).ravel())),
-        "decisions": by_row(nodes, pulls * states),
+        "embeddings": _by_row(inputs.ravel(), to_embedded.reshape(-1, width), len(paths.crown)),
+        "matching": (..., own.T @ to_queries),
+        "mixing": (..., context.T @ to_states),
+        "distances": (..., to_distances),
+        "decisions": to_decisions,
     }
 
 
+def _decision_slopes(
+    decisions: np.ndarray, paths: SplitPaths, states: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, tuple]:
+    """The slopes of the turns' log likelihood: by the states, and by the rows of ``decisions``."""
+
+    def pulls(sides: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        odds *= sides
+        with np.errstate(over="ignore"):
+            np.exp(odds, out=odds)
+        odds += 1
+        return np.divide(sides, odds, out=odds)
+
+    border = len(decisions) - paths.crown.shape[1]
+    crown = decisions[border:]
+    high = pulls(paths.crown.take(targets, 0), states @ crown.T.copy())
+    to_states, to_crown = high @ crown, high.T @ states
+
+    slots, nodes, sides = paths.twigs.turns(targets)
+    passed, passing = decisions.take(nodes, 0), states.take(slots, 0)
+    low = pulls(sides, np.einsum("ij,ij->i", passed, passing))[:, None]
+    passed *= low
+    passing *= low
+    _add_by_group(to_states, slots, passed)
+    twigs, to_twigs = _by_row(nodes, passing, border)
+    rows = np.concatenate([twigs, np.arange(border, len(decisions))])
+    return to_states, (rows, np.concatenate([to_twigs, to_crown]))
+
+
 def _untrained(counts: np.ndarray, shape: Shape, random: np.random.Generator) -> AttentionModel:
     """A model that gives each id about its share of ``counts``, whatever the context."""
     tree = CodeTree.from_counts(counts)
@@ -360,10 +413,48 @@ def _distances(shape: Shape) -> np.ndarray:
     return positions[shape.overlap :, None] - positions
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+def _bounded_exp(scores: np.ndarray) -> np.ndarray:
+    """Replace the scores by their exponentials, which neither overflow nor vanish."""
+    if max(scores.max(initial=0), -scores.min(initial=0)) > _MAX_SCORE:
+        scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+    return np.exp(scores, out=scores)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as a single element, so that rows are moved at once."""
+    return np.frombuffer(matrix, (np.void, matrix.itemsize * math.prod(matrix.shape[1:])))
+
+
+def _add_to_rows(
+    matrix: np.ndarray, rows: np.ndarray | EllipsisType, addends: np.ndarray
+) -> np.ndarray:
+    """Add to distinct ``rows`` of the matrix, or to all, and return their new values."""
+    if rows is ...:
+        return np.add(matrix, addends, out=matrix)
+    sums = matrix.take(rows, 0)
+    sums += addends
+    _whole_rows(matrix).put(rows, _whole_rows(sums))
+    return sums
+
+
+def _by_row(rows: np.ndarray, slopes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, all below ``count``, and the sum of each one's ``slopes``.
+
+    The sums are made in place, at one of a row's occurrences.
+    """
+    places, chosen = np.arange(len(rows)), np.empty(count, np.int32)
+    chosen[rows] = places
+    homes = chosen.take(rows)
+    at_home = homes == places
+    staying, moving = at_home.nonzero()[0], (~at_home).nonzero()[0]
+    _add_by_group(slopes, homes.take(moving), slopes.take(moving, 0))
+    return rows.take(staying), slopes.take(staying, 0)
+
+
+def _add_by_group(sums: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> None:
     # Seen as complex numbers, two columns are added at once.
-    packed = rows if rows.shape[1] % 2 else rows.view(f"c{2 * rows.itemsize}")
-    sums = np.zeros((count, packed.shape[1]), packed.dtype)
-    slots = np.arange(sums.size).reshape(sums.shape).take(groups, 0)
-    np.add.at(sums.ravel(), slots.ravel(), packed.ravel())
-    return sums.view(rows.dtype)
+    if rows.shape[1] % 2 == 0:
+        pairs = np.promote_types(rows.dtype, np.complex64)
+        sums, rows = sums.view(pairs), rows.view(pairs)
+    cells = np.arange(sums.size).reshape(sums.shape).take(groups, 0)
+    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())

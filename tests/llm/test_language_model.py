@@ -13,7 +13,7 @@ from riskgauge.llm.attention import (
     CodeTree,
     Reader,
     Shape,
-    fit_attention,
+    Trainer,
     gradients,
     improve_decisions,
 )
@@ -36,7 +36,10 @@ def echoes(chance, count):
 
 @pytest.fixture(scope="module")
 def model():
-    return fit_attention(*flat(echoes(np.random.default_rng(12), 300)), IDS, SHAPE, steps=400)
+    ids, offsets = flat(echoes(np.random.default_rng(12), 300))
+    trainer = Trainer(np.append(np.bincount(ids, minlength=IDS), len(offsets)), SHAPE)
+    trainer.warm_up(ids, offsets, 400)
+    return trainer.model
 
 
 def token_by_token(model, text):
@@ -84,11 +87,14 @@ def test_attention_learns_what_the_previous_token_cannot_tell(model):
 
 
 @pytest.mark.parametrize("name", ["embeddings", "matching", "mixing", "distances", "decisions"])
-def test_gradients_equal_finite_differences(model, name):
+@pytest.mark.parametrize("crown_nodes", [0, 3, IDS])
+def test_gradients_equal_finite_differences(model, name, crown_nodes):
     text = [3, 1, 4, 1, 5, 0, 2, 6]
     inputs, targets, _ = model.windows(*flat([text]))
     inputs = np.lib.stride_tricks.sliding_window_view(inputs, 7)[::4]
-    rows, slopes = gradients(model, model.tree.paths(), inputs, targets.reshape(-1, 4))[name]
+    paths = model.tree.split_paths(crown_nodes)
+    rows, slopes = gradients(model, paths, inputs, targets.reshape(-1, 4))[name]
+    assert rows is ... or len(set(rows)) == len(rows)
     nudge = 1e-4 * np.random.default_rng(14).standard_normal(getattr(model, name).shape)
     exact = model._replace(embeddings=model.embeddings.astype(float))
     up, down = (
