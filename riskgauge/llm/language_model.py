@@ -2,16 +2,16 @@
 
 Both read a text as its words between ASCII white space, with A-Z in lower case, and then one end.
 
-Every weight is learned from every training text, in three passes. The first counts words and
-subwords, which gives the baseline and the model's tree. For the second, the texts are dealt by hash
-into shards. Each shard's task takes gradient steps on all weights through all its texts, and each
-row of weights is averaged over the shards by the tokens that used it (McDonald et al., 2010). The
-third sums what a Newton step needs to fit the output layer to the averaged attention. No pass
-depends on the order or partitioning of the input, and a retried task changes nothing.
+Every weight is learned from every training text, in three passes. The first stores each text's
+subword ids, which the others read, and counts words and subwords for the baseline and the model's
+tree. For the second, the texts are dealt by hash into shards. Each shard's task takes gradient
+steps on all weights through all its texts, and each row of weights is averaged over the shards by
+the tokens that used it (McDonald et al., 2010). The third sums what a Newton step needs to fit the
+output layer to the averaged attention. No pass depends on the order or partitioning of the input,
+and a retried task changes nothing.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,17 +39,19 @@ from riskgauge.llm.batches import (
     matrix_of,
     matrix_rows,
     sliced,
+    slices,
     valid_text,
     with_computed,
 )
 from riskgauge.llm.bounded import Counts, collect_texts, most_frequent, sample_texts
 from riskgauge.llm.subwords import subword_table
-from riskgauge.llm.words import split_words
+from riskgauge.llm.words import split_words, utf8_bytes
 from riskgauge.runtime import materialize, side_by_side, temporary_table
 
 _SLICE_SIZE = 2 * SLICE_SIZE
 _WORDS_BEFORE_FLUSH = 2**20
-_COUNTED = "is_word boolean, key bigint, count bigint"
+_TEXT, _WORD, _SUBWORD = range(3)
+_READ = "kind int, key bigint, count bigint, ids binary"
 _LEARNED = "name string, row bigint, uses bigint, weights array<float>"
 _OBSERVED = "key bigint, sums array<float>"
 _SCORED = "n_words bigint, log_counts double, rare array<bigint>, score double, n_subwords bigint"
@@ -89,24 +91,31 @@ def fit_language_model(
     documents: DataFrame, vocabulary: list[bytes], settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
     """Learn from every row. A null text counts as empty, and a repeated row each time."""
-    with temporary_table(_count(documents, vocabulary), "counted") as counted:
-        totals = counted.groupBy("is_word", "key").agg(F.sum("count").alias("count"))
+    id_type, kind = _id_type(vocabulary), F.col("kind")
+    with temporary_table(_read(documents, vocabulary), "read-texts") as read:
+
+        def totals(of: int) -> DataFrame:
+            return read.where(kind == of).groupBy("key").agg(F.sum("count").alias("count"))
+
         subwords, counts, texts = side_by_side(
             documents.sparkSession,
-            totals.where("NOT is_word").toArrow,
-            lambda: materialize(totals.where("is_word").drop("is_word"), "word-counts"),
+            totals(_SUBWORD).toArrow,
+            lambda: materialize(totals(_WORD), "word-counts"),
             documents.count,
         )
-    id_counts = np.append(np.zeros(len(vocabulary), np.int64), texts + 1)
-    id_counts[subwords["key"].to_numpy()] = subwords["count"].to_numpy()
+        id_counts = np.append(np.zeros(len(vocabulary), np.int64), texts + 1)
+        id_counts[subwords["key"].to_numpy()] = subwords["count"].to_numpy()
 
-    trainer = Trainer(id_counts, settings.shape)
-    sample = sample_texts(documents, documents.select("doc_id"), settings.warm_up_rows)
-    [encoded] = _encoded([collect_texts(sample, settings.warm_up_bytes)], vocabulary)
-    trainer.warm_up(*encoded, settings.warm_up_steps)
-    shards = -(-int(id_counts.sum()) // settings.shard_subwords)
-    attention = _averaged(trainer.model, _learn(documents, vocabulary, trainer, shards))
-    attention = _improved(attention, _observe(documents, vocabulary, attention))
+        trainer = Trainer(id_counts, settings.shape)
+        sample = sample_texts(documents, documents.select("doc_id"), settings.warm_up_rows)
+        words = split_words(collect_texts(sample, settings.warm_up_bytes), lower_case=True)
+        ids, offsets = subword_table(vocabulary).encode(words, words.hashes())
+        trainer.warm_up(ids, offsets, settings.warm_up_steps)
+
+        encoded = read.where(kind == _TEXT).select("key", "ids")
+        shards = -(-int(id_counts.sum()) // settings.shard_subwords)
+        attention = _averaged(trainer.model, _learn(encoded, id_type, trainer, shards))
+        attention = _improved(attention, _observe(encoded, id_type, attention))
 
     total, kinds = counts.agg(F.sum("count"), F.count("*")).first()
     frequent = most_frequent(counts, settings.frequent_words)
@@ -169,73 +178,91 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _encoded(parts: Iterable[pa.Array], vocabulary: list[bytes]) -> Iterator[tuple]:
-    """The subword ids and offsets of each array of texts."""
-    table = subword_table(vocabulary)
-    for texts in parts:
-        words = split_words(texts, lower_case=True)
-        yield table.encode(words, words.hashes())
+def _id_type(vocabulary: list[bytes]) -> np.dtype:
+    """The narrowest type in which ids can be stored."""
+    return np.min_scalar_type(len(vocabulary) - 1).newbyteorder("<")
+
 
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
-def _texts(batches: Batches) -> Iterator[pa.Array]:
-    return (batch["text"] for batch in sliced(batches, _SLICE_SIZE))
+
+def _unpacked(batches: Batches, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subword ids and offsets of each slice of stored texts."""
+    for batch in batches:
+        for part in slices(batch["ids"], _SLICE_SIZE):
+            data, offsets = utf8_bytes(batch["ids"][part])
+            yield data.view(id_type).astype(np.int32), offsets // id_type.itemsize
 
 
 def _rows(**columns) -> list[pa.RecordBatch]:
     return pa.table(columns).to_batches(max_chunksize=2**14)
 
 
-def _count(documents: DataFrame, vocabulary: list[bytes]) -> DataFrame:
-    """Each task's ``count`` per ``key``, which is a word's hash or else a subword's id."""
+def _read(documents: DataFrame, vocabulary: list[bytes]) -> DataFrame:
+    """All that training needs of the texts, as rows of three kinds.
+
+    A text has a hash as its ``key``, and its ``ids``. Each task also gives the ``count`` of every
+    word, whose key is its hash, and of every subword, whose key is its id.
+    """
 
-    def rows(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-        return _rows(is_word=np.full(len(keys), is_word), key=keys.astype(np.int64), count=counts)
+    def rows(kind: int, keys: np.ndarray, counts: np.ndarray, ids: pa.Array | None = None) -> list:
+        ids = pa.nulls(len(keys), pa.binary()) if ids is None else ids
+        kinds = np.full(len(keys), kind, np.int32)
+        return _rows(kind=kinds, key=keys.astype(np.int64), count=counts, ids=ids)
 
-    def count(batches: Batches) -> Batches:
+    def read(batches: Batches) -> Batches:
         table, tally = subword_table(vocabulary), _Tally()
         subwords = np.zeros(len(vocabulary), np.int64)
-        for texts in _texts(batches):
-            words = split_words(texts, lower_case=True)
+        for batch in sliced(batches, _SLICE_SIZE):
+            words = split_words(batch["text"], lower_case=True)
             hashes = words.hashes()
-            subwords += np.bincount(table.encode(words, hashes)[0], minlength=len(vocabulary))
+            ids, offsets = table.encode(words, hashes)
+            packed = _packed(ids.astype(_id_type(vocabulary)), offsets)
+            yield from rows(_TEXT, batch["key"].to_numpy(), np.diff(offsets), packed)
+            subwords += np.bincount(ids, minlength=len(vocabulary))
             if tally.add(hashes) >= _WORDS_BEFORE_FLUSH:
-                yield from rows(True, *tally.flush())
-        yield from rows(True, *tally.flush())
-        yield from rows(False, np.flatnonzero(subwords), subwords[subwords > 0])
+                yield from rows(_WORD, *tally.flush())
+        yield from rows(_WORD, *tally.flush())
+        yield from rows(_SUBWORD, np.flatnonzero(subwords), subwords[subwords > 0])
 
-    return documents.select(valid_text()).mapInArrow(count, _COUNTED)
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), valid_text())
+    return texts.mapInArrow(read, _READ)
 
 
-def _learn(documents: DataFrame, vocabulary: list[bytes], start: Trainer, shards: int) -> DataFrame:
+def _learn(encoded: DataFrame, id_type: np.dtype, start: Trainer, shards: int) -> DataFrame:
     """Each ``row`` of ``weights`` that a shard used, as it is after all of the shard's texts."""
 
     def learn(batches: Batches) -> Batches:
         trainer = deepcopy(start)
-        for name, uses in trainer.learn(_encoded(_texts(batches), vocabulary)).items():
+        for name, uses in trainer.learn(_unpacked(batches, id_type)).items():
             used = np.flatnonzero(uses)
             rows = matrix_rows(getattr(trainer.model, name).reshape(len(uses), -1)[used])
             names = pa.repeat(name, len(used))
             yield from _rows(name=names, row=used, uses=uses[used], weights=rows)
 
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("lot"), valid_text())
-    dealt = texts.repartition(shards, "lot").sortWithinPartitions("lot")
+    dealt = encoded.repartition(shards, "key").sortWithinPartitions("key")
     return dealt.mapInArrow(learn, _LEARNED)
 
 
 def _averaged(start: AttentionModel, learned: DataFrame) -> AttentionModel:
     """The model with the shards' mean of each row, by uses. The vocabulary bounds their number."""
+    shapes = {name: (len(getattr(start, name)), getattr(start, name)[0].size) for name in WEIGHTS}
 
     def average(batches: Batches) -> Batches:
-        sums, totals = defaultdict(float), defaultdict(int)
+        sums = {name: _RowSums(rows, width + 1) for name, (rows, width) in shapes.items()}
         for batch in batches:
-            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            for name, row, uses, weights in zip(*columns):
-                sums[name, row] += uses * weights.astype(float)
-                totals[name, row] += uses
-        if totals:
-            names, rows = zip(*totals)
-            means = [(sums[key] / uses).astype(np.float32) for key, uses in totals.items()]
-            yield from _rows(name=names, row=rows, uses=list(totals.values()), weights=means)
+            for name, total in sums.items():
+                own = batch.filter(pc.equal(batch["name"], name))
+                uses = own["uses"].to_numpy()[:, None]
+                weights = matrix_of(own["weights"], total.width - 1)
+                total.add(own["row"].to_numpy(), np.hstack([uses, uses * weights]))
+        for name, total in sums.items():
+            rows, values = total.result()
+            uses, means = values[:, 0], (values[:, 1:] / values[:, :1]).astype(np.float32)
+            names = pa.repeat(name, len(rows))
+            yield from _rows(name=names, row=rows, uses=np.int64(uses), weights=matrix_rows(means))
 
     means = learned.repartition("name", "row").mapInArrow(average, _LEARNED).toArrow()
     model = deepcopy(start)
@@ -246,19 +273,19 @@ def _averaged(start: AttentionModel, learned: DataFrame) -> AttentionModel:
     return model
 
 
-def _observe(documents: DataFrame, vocabulary: list[bytes], attention: AttentionModel) -> DataFrame:
+def _observe(encoded: DataFrame, id_type: np.dtype, attention: AttentionModel) -> DataFrame:
     """Each task's ``sums`` per decision node, which is the ``key``."""
 
     def observe(batches: Batches) -> Batches:
         reader = Reader(attention)
-        for ids, offsets in _encoded(_texts(batches), vocabulary):
+        for ids, offsets in _unpacked(batches, id_type):
             reader.observe(ids, offsets)
         nodes, sums = reader.decision_sums()
         yield from _rows(
             key=nodes.astype(np.int64), sums=matrix_rows(sums.reshape(-1, np.prod(sums.shape[1:])))
         )
 
-    return documents.select(valid_text()).mapInArrow(observe, _OBSERVED)
+    return encoded.select("ids").mapInArrow(observe, _OBSERVED)
 
 
 class _Tally:
@@ -282,19 +309,37 @@ class _Tally:
         return keys, counts
 
 
+class _RowSums:
+    """Sums of vectors of one ``width``, by row numbers below ``rows``."""
+
+    def __init__(self, rows: int, width: int):
+        self.width, self._places, self._sums = width, np.full(rows, -1), np.zeros((0, width))
+
+    def add(self, rows: np.ndarray, values: np.ndarray) -> None:
+        """Add each of the ``values`` to its row. Only rows that occur take any room."""
+        new = np.unique(rows[self._places[rows] < 0])
+        self._places[new] = len(self._sums) + np.arange(len(new))
+        self._sums = np.pad(self._sums, ((0, len(new)), (0, 0)))
+        cells = self._places[rows, None] * self.width + np.arange(self.width)
+        np.add.at(self._sums.ravel(), cells.ravel(), values.astype(float).ravel())
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that occurred, and their sums."""
+        rows = np.flatnonzero(self._places >= 0)
+        return rows, self._sums[self._places[rows]]
+
+
 def _improved(attention: AttentionModel, observed: DataFrame) -> AttentionModel:
     """The model after a Newton step on every decision node. The vocabulary bounds their number."""
-    width = attention.shape.width
+    inner_nodes, width = attention.decisions.shape
 
     def solve(batches: Batches) -> Batches:
-        totals = defaultdict(lambda: np.zeros((width + 1) * width))
+        totals = _RowSums(inner_nodes, (width + 1) * width)
         for batch in batches:
-            sums = matrix_of(batch["sums"], (width + 1) * width)
-            for node, addend in zip(batch["key"].to_pylist(), sums):
-                totals[node] += addend
-        if totals:
-            changes = improve_decisions(np.reshape(list(totals.values()), (-1, width + 1, width)))
-            yield pa.record_batch({"node": list(totals), "change": matrix_rows(changes)})
+            totals.add(batch["key"].to_numpy(), matrix_of(batch["sums"], totals.width))
+        nodes, sums = totals.result()
+        changes = improve_decisions(sums.reshape(-1, width + 1, width))
+        yield from _rows(node=nodes, change=matrix_rows(changes))
 
     by_node = observed.repartition("key")
     changes = by_node.mapInArrow(solve, "node bigint, change array<double>").toArrow()
