@@ -8,17 +8,32 @@ from pyspark.sql import functions as F
 from riskgauge.columns import DAILY_FIGURES, NEWS_SIGNALS, doubles, require_columns
 from riskgauge.models import tone
 from riskgauge.models.convolution import NetworkSettings
-from riskgauge.models.subword_network import Subwords, load_network, save_network, train_network
+from riskgauge.models.subword_network import (
+    FINE_TUNING,
+    Subwords,
+    fine_tune,
+    load_network,
+    save_network,
+    train_network,
+)
 from riskgauge.models.tone import ToneModel, score_headlines
 from riskgauge.operators import responses, search, sentiment
 from riskgauge.operators.frames import join_news_days
 from riskgauge.operators.headlines import dedup_headlines, usable_headlines
-from riskgauge.runtime import materialize, temporary_table
+from riskgauge.runtime import materialize, small_table, temporary_table
 from riskgauge.sources import files
 from riskgauge.sources.landing import read_landing
 from riskgauge.sources.saved import overwrite_table, overwrite_tables, read_saved_table
 from riskgauge.streaming.news import SentimentHistory
 
+# One in so many newly labelled texts is kept back to judge an updated network.
+HOLD_OUT_EVERY = 5
+
+_UPDATE_REPORT = (
+    "model_name string, headline_count bigint, accuracy double, logloss double,"
+    " subword_count bigint, in_use boolean"
+)
+
 
 def ingest_responses(landed: DataFrame, output_dir: str) -> DataFrame:
     """Parse landed responses once, and set the ``failed_responses`` aside with their reasons."""
@@ -131,3 +146,30 @@ def build_network_sentiment(
     daily_dir = files.child(output_dir, "daily_sentiment")
     daily = overwrite_table(sentiment.daily_sentiment(scores), daily_dir, "csv")
     return join_news_days(scores, daily, on="news_date")
+
+
+def update_network(
+    feed: DataFrame, since: date, model_dir: str, settings: NetworkSettings = FINE_TUNING
+) -> DataFrame:
+    """Fine-tune the saved network on the labels from ``since`` on, and save it if it is better.
+
+    A fifth of those texts, chosen by hash, is not learned from. The ``updated`` network replaces
+    the ``current`` one only if its log loss on them is lower, and so never without such texts.
+    Returns a row for each of the two with its figures, and whether it is now ``in_use``.
+    """
+    spark, current = feed.sparkSession, load_network(feed.sparkSession, model_dir)
+    kept = dedup_headlines(feed, ["headline_id", "tone_label"])
+    recent = kept.where((kept.news_date >= since) & kept.tone_label.isin(*tone.TONES))
+    held_out = F.pmod(F.xxhash64("headline"), F.lit(HOLD_OUT_EVERY)) == 0
+    with temporary_table(recent, "labelled") as labelled:
+        updated = fine_tune(current, labelled.where(~held_out), settings)
+        networks = {"current": current, "updated": updated}
+        before, after = sorted(tone.compare_tone_models(labelled.where(held_out), networks).take(2))
+    is_better = after.headline_count > 0 and after.logloss < before.logloss
+    if is_better:
+        save_network(spark, updated, model_dir)
+    report = [
+        (*before, len(current.vocabulary), not is_better),
+        (*after, len(updated.vocabulary), is_better),
+    ]
+    return small_table(spark, report, _UPDATE_REPORT)

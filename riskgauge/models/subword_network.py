@@ -11,7 +11,7 @@ import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,8 @@ from riskgauge.runtime import temporary_table
 from riskgauge.sources.saved import overwrite_table, read_saved_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# Fewer and smaller steps, so that new labels adjust a trained network instead of replacing it.
+FINE_TUNING = NetworkSettings(passes=2, learning_rate=0.002)
 
 _TEXTS_PER_CALL = 512
 _SAVED_SCHEMA = (
@@ -102,32 +104,35 @@ def train_network(
     depends on neither the order nor the partitioning of the rows. Without any labels it finds all
     tones equally likely.
     """
-    require_columns(headlines, ["headline", "tone_label"], "the news table")
-
-    @F.arrow_udf("array<int>")
-    def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = subwords.encoder()
-        return (encode(texts.to_pylist()) for texts in batches)
-
-    labelled = headlines.where(headlines.tone_label.isin(*TONES)).select("headline", "tone_label")
-    examples = labelled.distinct().select(
-        F.xxhash64("headline", "tone_label").alias("lot"),
-        (F.array_position(F.lit(list(TONES)), F.col("tone_label")) - 1).alias("label"),
-        tokenized("headline").alias("tokens"),
-    )
-    with temporary_table(examples, "tone-examples") as stored:
-        counts = stored.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        learned = counts.where(counts["count"] >= settings.min_count).select("token")
-        vocabulary = np.sort(learned.toArrow()["token"].to_numpy())
+    with temporary_table(_examples(headlines, subwords, TONES), "tone-examples") as stored:
+        vocabulary = _frequent_subwords(stored, settings.min_count)
         weights = Weights.initial(len(vocabulary) + 1, subwords.max_tokens, len(TONES), settings)
-        shards = math.ceil(stored.count() / settings.shard_rows)
-        if not shards:
+        if not (count := stored.count()):
             weights.output[:] = 0
-        for pass_no in range(settings.passes if shards else 0):
-            weights = _averaged_pass(stored, shards, vocabulary, weights, pass_no, settings)
+        weights = _trained(stored, count, vocabulary, weights, settings)
     return SubwordNetwork(subwords, TONES, vocabulary, weights)
 
 
+def fine_tune(
+    network: SubwordNetwork, headlines: DataFrame, settings: NetworkSettings = FINE_TUNING
+) -> SubwordNetwork:
+    """Train a network on from its weights, with new labels alone and as :func:`train_network` does.
+
+    Its sizes and its order of classes stay. Subwords that are frequent among the new headlines join
+    its vocabulary, starting from the embedding of the unknown ones, so that a text's logits change
+    only by what is learned. Without any labels the network stays as it is.
+    """
+    tones = [label.lower() for label in network.labels]
+    if sorted(tones) != sorted(TONES):
+        raise ValueError(f"the network's classes must be {', '.join(TONES)}")
+    with temporary_table(_examples(headlines, network.subwords, tones), "tone-examples") as stored:
+        vocabulary = np.union1d(network.vocabulary, _frequent_subwords(stored, settings.min_count))
+        earlier = np.append(UNKNOWN, _numbers_of(vocabulary, network.vocabulary))
+        start = network.weights._replace(subwords=network.weights.subwords[earlier])
+        weights = _trained(stored, stored.count(), vocabulary, start, settings)
+    return replace(network, vocabulary=vocabulary, weights=weights)
+
+
 def save_network(spark: SparkSession, network: SubwordNetwork, model_dir: str) -> None:
     """Replace the network in ``model_dir``, with its tokenizer and label names, in one write."""
     np.savez(archive := io.BytesIO(), **network.weights._asdict())
@@ -152,10 +157,50 @@ def load_network(spark: SparkSession, model_dir: str) -> SubwordNetwork:
     )
 
 
+def _examples(headlines: DataFrame, subwords: Subwords, tones: Sequence[str]) -> DataFrame:
+    """Each distinct labelled text's hash as ``lot``, its place in ``tones`` and its ``tokens``."""
+    require_columns(headlines, ["headline", "tone_label"], "the news table")
+
+    @F.arrow_udf("array<int>")
+    def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = subwords.encoder()
+        return (encode(texts.to_pylist()) for texts in batches)
+
+    labelled = headlines.where(headlines.tone_label.isin(*TONES)).select("headline", "tone_label")
+    return labelled.distinct().select(
+        F.xxhash64("headline", "tone_label").alias("lot"),
+        (F.array_position(F.lit(list(tones)), F.col("tone_label")) - 1).alias("label"),
+        tokenized("headline").alias("tokens"),
+    )
+
+
+def _frequent_subwords(examples: DataFrame, min_count: int) -> np.ndarray:
+    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    learned = counts.where(counts["count"] >= min_count).select("token")
+    return np.sort(learned.toArrow()["token"].to_numpy())
+
+
+def _numbers_of(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(vocabulary, tokens, "right")
+    return np.where(np.append(-1, vocabulary)[places] == tokens, places, UNKNOWN)
+
+
 def _embedding_numbers(ids: pa.ListArray, vocabulary: np.ndarray) -> Texts:
     tokens, lengths = Texts.from_lists(ids)
-    places = np.searchsorted(vocabulary, tokens, "right")
-    return Texts(np.where(np.append(-1, vocabulary)[places] == tokens, places, UNKNOWN), lengths)
+    return Texts(_numbers_of(tokens, vocabulary), lengths)
+
+
+def _trained(
+    examples: DataFrame,
+    count: int,
+    vocabulary: np.ndarray,
+    weights: Weights,
+    settings: NetworkSettings,
+) -> Weights:
+    shards = math.ceil(count / settings.shard_rows)
+    for pass_no in range(settings.passes if shards else 0):
+        weights = _averaged_pass(examples, shards, vocabulary, weights, pass_no, settings)
+    return weights
 
 
 def _averaged_pass(

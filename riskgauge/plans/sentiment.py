@@ -9,7 +9,7 @@ from riskgauge.columns import DAILY_FIGURES
 from riskgauge.jobs import news
 from riskgauge.models import tone
 from riskgauge.models.network import NetworkModel
-from riskgauge.models.subword_network import Subwords, train_network
+from riskgauge.models.subword_network import Subwords, save_network, train_network
 from riskgauge.models.tone import ToneModel, VocabularyModel, score_headlines
 from riskgauge.operators import sentiment
 from riskgauge.plans.features import market_features
@@ -163,6 +163,19 @@ def network_sentiment_job(
     )
 
 
+def network_update_job(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = date(2025, 1, 1),
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Whether a network saved before ``since`` gains by being fine-tuned on the later labels."""
+    kept, folder = kept_headlines(spark, data_dir, "tone_label"), scratch_folder(spark, "network")
+    first = train_network(kept.where(kept.news_date < since), Subwords.from_file(tokenizer_path))
+    save_network(spark, first, folder)
+    return news.update_network(read_table(spark, data_dir, "headlines"), since, folder)
+
+
 def tone_model_comparison(
     spark: SparkSession,
     data_dir: str,

@@ -8,8 +8,15 @@ import numpy as np
 import pytest
 
 from riskgauge.cli import main
+from riskgauge.jobs.news import update_network
 from riskgauge.models.convolution import NetworkSettings, Texts, Weights
-from riskgauge.models.subword_network import Subwords, load_network, save_network, train_network
+from riskgauge.models.subword_network import (
+    Subwords,
+    fine_tune,
+    load_network,
+    save_network,
+    train_network,
+)
 from riskgauge.models.tone import TONE_PROBABILITIES, compare_tone_models, score_headlines
 from riskgauge.plans import sentiment, sentiment_sql
 from riskgauge.sources.saved import read_saved_table
@@ -124,3 +131,48 @@ def test_a_trained_network_serves_the_other_news_jobs(spark, awkward_dir, tmp_pa
     for name, sql in expected.items():
         days = read_saved_table(spark, f"{tmp_path}/{name}", "news_date date, headline_count long")
         assert_same_rows(days, run_sql(sql, awkward_dir).select(days.columns))
+
+
+def reworded(rows):
+    """The same headlines with two verbs that the trained network has never met."""
+    text = "replace(replace(headline, 'rising', 'climbing'), 'falling', 'sinking') AS headline"
+    return rows.selectExpr(text, "tone_label")
+
+
+def as_feed(rows):
+    return rows.selectExpr(
+        "*",
+        "xxhash64(headline) AS headline_id",
+        "DATE '2025-03-01' AS news_date",
+        "TIMESTAMP_NTZ '2025-03-01 09:00:00' AS published_at",
+        "1 AS query_rank",
+    )
+
+
+def test_a_larger_vocabulary_alone_changes_no_score(spark, network):
+    rows = reworded(headlines(spark, 40, seed=5))
+    grown = fine_tune(network, rows, replace(SHARDED, passes=0))
+    assert set(grown.vocabulary) > set(network.vocabulary)
+    assert_same_rows(score_headlines(rows, grown), score_headlines(rows, network))
+
+
+def test_an_update_learns_new_words_and_is_saved_only_if_better(spark, network, tmp_path):
+    folder, since, weights = str(tmp_path), date(2025, 1, 1), network.weights
+    turned = weights._replace(output=weights.output[:, ::-1], output_bias=weights.output_bias[::-1])
+    labels = [label.upper() for label in reversed(network.labels)]
+    save_network(spark, replace(network, labels=labels, weights=turned), folder)
+    feed = as_feed(reworded(headlines(spark, 600, seed=6)))
+
+    current, updated = update_network(feed, since, folder, replace(SHARDED, passes=1)).collect()
+    assert current.accuracy < 0.8 and updated.accuracy > 0.98
+    assert 60 < updated.headline_count < 180 and (current.in_use, updated.in_use) == (False, True)
+    assert len(load_network(spark, folder).vocabulary) == updated.subword_count
+
+    saved = sorted(tmp_path.iterdir())
+    uphill = replace(SHARDED, passes=1, learning_rate=-0.01)
+    for report in (
+        update_network(feed, since, folder, uphill),
+        update_network(feed, date(2026, 1, 1), folder),
+    ):
+        assert tuples(report, "model_name", "in_use") == [("current", True), ("updated", False)]
+    assert sorted(tmp_path.iterdir()) == saved
