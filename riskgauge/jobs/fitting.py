@@ -1,17 +1,21 @@
-"""Jobs that fit the classifier for later use: with its scaler, or on from saved trees."""
+"""Jobs around a saved classifier: fitting it with its scaler, finishing it, and explaining it."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskgauge.columns import MARKET_FEATURES
-from riskgauge.models import store
+from riskgauge.columns import DAY_KEY, MARKET_FEATURES, quoted
+from riskgauge.jobs.market import read_features
+from riskgauge.models import shapley, store
 from riskgauge.models.scoring import predict
-from riskgauge.models.stages import load_pipeline, save_pipeline, scaled_classifier
+from riskgauge.models.stages import holds_pipeline, load_pipeline, save_pipeline, scaled_classifier
 from riskgauge.models.trees import BoostingSettings
-from riskgauge.runtime import materialize
+from riskgauge.operators.frames import lag_features
+from riskgauge.runtime import materialize, temporary_table
+from riskgauge.sources import files
+from riskgauge.sources.saved import overwrite_table
 
 
 def fit_scaled_model(
@@ -57,3 +61,33 @@ def finish_and_score(
     """
     store.continue_fit(frame, features, model_dir, settings)
     return predict(frame, store.load_model(frame.sparkSession, model_dir))
+
+
+def explain_saved_model(
+    spark: SparkSession, features_path: str, model_dir: str, results_dir: str
+) -> DataFrame:
+    """Explain every day's High-risk score by a saved model, with or without a scaler.
+
+    The model says which columns of the feature table it reads, and they may have any names. Saves
+    ``attributions`` per day and feature, whose ``feature_value`` is the one that the trees saw, and
+    ``feature_importance``, which is returned. Days that lack a lagged feature are left out.
+    """
+    if holds_pipeline(spark, model_dir):
+        scaler, classifier = load_pipeline(spark, model_dir).stages
+        names, seen, model = scaler.getInputCols(), scaler.getOutputCols(), classifier.trees
+    else:
+        scaler, model = None, store.load_model(spark, model_dir)
+        names = seen = model.features
+    days = lag_features(read_features(spark, features_path, names), names)
+    days = scaler.transform(days) if scaler else days
+    inputs = [f"feature_{position}" for position in range(len(model.features))]
+    shown = {own: names[seen.index(name)] for own, name in zip(inputs, model.features)}
+    frame = days.select(*DAY_KEY, *map(quoted, model.features)).toDF(*DAY_KEY, *inputs)
+
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        named = rows.replace(shown, subset=["feature"])
+        return overwrite_table(named, files.child(results_dir, name))
+
+    with temporary_table(shapley.explain(frame, model.renamed(inputs), inputs), "days") as stored:
+        save(shapley.attribution_rows(stored, inputs), "attributions")
+        return save(shapley.feature_importance(stored, inputs), "feature_importance")

@@ -5,7 +5,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, DAY_KEY, MARKET_FEATURES, PROBABILITIES
@@ -13,7 +13,7 @@ from riskgauge.functions.scalars import one_row_each, record
 from riskgauge.jobs.daily import backtest_model
 from riskgauge.jobs.market import read_features
 from riskgauge.models import baselines, shapley
-from riskgauge.models.scoring import predict, predict_by, predict_per_symbol
+from riskgauge.models.scoring import predict, predict_by, predict_per_symbol, staged_quality
 from riskgauge.models.stages import RiskClassifierModel, SymbolScaler, save_pipeline
 from riskgauge.models.store import fit_resumably, save_model
 from riskgauge.models.training import fit_model, fit_models, fit_symbol_models
@@ -39,6 +39,30 @@ def predict_out_of_fold(
     return _out_of_fold(frame.where(~folds[0].training), folds, models), folds
 
 
+def validation_curves(
+    frame: DataFrame,
+    features: Sequence[str] = MARKET_FEATURES,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Each fold's validation loss and accuracy after every boosting round, from a stored frame.
+
+    ``mean_logloss`` is the round's unweighted mean over the folds. The first round at which it is
+    lowest ``is_best``; if that is the last one, more rounds may still help.
+    """
+    folds = collect_folds(frame)
+    models = fit_models(frame, [fold.training for fold in folds], features, settings)
+    each_fold = (
+        staged_quality(frame.where(fold.validation), {str(fold.fold): model})
+        for fold, model in zip(folds, models)
+    )
+    fold = F.col("model_name").cast("int").alias("fold")
+    curves = reduce(DataFrame.union, each_fold).select(fold, "*").drop("model_name")
+    mean = F.avg("logloss").over(Window.partitionBy("boost_round"))
+    # One row per fold and round.
+    best = F.first("boost_round").over(Window.orderBy("mean_logloss", "boost_round"))
+    return curves.withColumn("mean_logloss", mean).withColumn("is_best", curves.boost_round == best)
+
+
 def train_and_evaluate(
     spark: SparkSession,
     features_path: str,

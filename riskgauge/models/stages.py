@@ -172,6 +172,12 @@ def save_pipeline(spark: SparkSession, fitted: PipelineModel, model_dir: str) ->
     versions.mark_complete(spark, version)
 
 
+def holds_pipeline(spark: SparkSession, model_dir: str) -> bool:
+    """Whether the newest finished model in ``model_dir`` is a pipeline, and not plain trees."""
+    newest = versions.newest_complete(spark, model_dir, f"parquet|{_PIPELINE}")
+    return newest is not None and newest.label == _PIPELINE
+
+
 def load_pipeline(spark: SparkSession, model_dir: str) -> PipelineModel:
     """The last pipeline that was completely saved in ``model_dir``."""
     version = versions.newest_complete(spark, model_dir, _PIPELINE)

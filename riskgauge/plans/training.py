@@ -73,6 +73,31 @@ def boosting_loss_curve(
     return loss_curve(frame, fit_model(frame.where(training), MARKET_FEATURES, settings), training)
 
 
+def walk_forward_loss_curves(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
+) -> DataFrame:
+    """Every fold's validation loss after each boosting round, to choose how many rounds to fit."""
+    frame = materialize(training_frame(spark, data_dir), "frame")
+    return studies.validation_curves(frame, MARKET_FEATURES, settings)
+
+
+def scaled_model_importance(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    settings: BoostingSettings = TRIAL,
+) -> DataFrame:
+    """The features ranked by how much they move the High-risk score of a saved, scaled model."""
+    features_path, frame = side_by_side(
+        spark,
+        lambda: save_market_features(spark, data_dir),
+        lambda: materialize(training_frame(spark, data_dir), "frame"),
+    )
+    model_dir, results_dir = scratch_folder(spark, "model"), scratch_folder(spark, "explained")
+    fitting.fit_scaled_model(frame, cutoff, model_dir, MARKET_FEATURES, settings)
+    return fitting.explain_saved_model(spark, features_path, model_dir, results_dir)
+
+
 def fit_or_load(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL
 ) -> DataFrame:

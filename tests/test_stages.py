@@ -1,5 +1,6 @@
 """The saved scaler and classifier, and features under any name."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,8 +12,10 @@ from riskgauge.columns import MARKET_FEATURES
 from riskgauge.jobs import fitting, studies
 from riskgauge.models.scoring import predict
 from riskgauge.models.stages import SymbolScaler, load_pipeline, save_pipeline
-from riskgauge.models.store import fit_resumably, load_model
+from riskgauge.models.store import fit_resumably, load_model, save_model
+from riskgauge.models.training import fit_model
 from riskgauge.models.trees import BoostingSettings
+from riskgauge.operators.evaluation import validation_summary
 from riskgauge.operators.frames import training_frame
 from riskgauge.plans.training import saved_scaler_risk_job
 from riskgauge.runtime import temporary_table
@@ -124,3 +127,42 @@ def test_scaled_and_resumed_fits_run_from_the_command_line(spark, days, tmp_path
     run("resume", "--rounds=2")
     assert load_model(spark, str(tmp_path / "model")).rounds == 2
     assert scores("resume").dropna().count() == len(days) - 3
+
+
+@pytest.mark.parametrize("scaled", [False, True])
+def test_a_saved_model_is_explained_under_any_feature_names(spark, days, tmp_path, scaled):
+    names = ["sent.score", "margin", "feature_0"]
+    table = days[["symbol", "trade_date", "risk_label", *FEATURES]]
+    table = table.rename(columns=dict(zip(FEATURES, names)))
+    features, model_dir, results = (str(tmp_path / name) for name in ("table", "model", "results"))
+    stored = overwrite_table(spark.createDataFrame(table).coalesce(1), features)
+    if scaled:
+        model = fitting.fit_scaled_model(stored, CUTOFF, model_dir, names, QUICK).stages[-1].trees
+    else:
+        save_model(spark, model := fit_model(stored, names, QUICK), model_dir)
+    main(["explain", f"--features={features}", f"--model={model_dir}", f"--output={results}"])
+
+    rows = spark.read.parquet(f"{results}/attributions/*").toPandas()
+    wide = rows.pivot(index=["symbol", "trade_date"], columns="feature")
+    assert len(wide) == len(table) - 3
+    seen = {own: wide["feature_value", name].to_numpy() for own, name in zip(model.features, names)}
+    explained = wide["shapley_value"].sum(axis=1) + rows["base_value"][0]
+    np.testing.assert_allclose(explained, model.margins(seen, len(wide))[2], atol=1e-12)
+    for name in names:
+        lagged = table.loc[table["symbol"] == "dear", name][:-1]
+        assert np.corrcoef(wide["feature_value", name]["dear"], lagged)[0, 1] == pytest.approx(1)
+    ranked = spark.read.parquet(f"{results}/feature_importance/*")
+    importance = dict(ranked.select("feature", "mean_abs_shapley").collect())
+    assert importance == pytest.approx(wide["shapley_value"].abs().mean().to_dict())
+
+
+def test_a_round_of_the_curves_equals_a_validation_that_stops_there(spark, days):
+    frame = spark.createDataFrame(days).coalesce(1)
+    curves = studies.validation_curves(frame, FEATURES, replace(QUICK, rounds=2)).toPandas()
+    stopped = validation_summary(*studies.predict_out_of_fold(frame, FEATURES, QUICK)).toPandas()
+    first, figures = curves[curves["boost_round"] == 1], ["fold", "logloss", "accuracy"]
+    expected = stopped[stopped["fold"].isin(range(1, 6))].sort_values("fold")
+    np.testing.assert_allclose(first.sort_values("fold")[figures], expected[figures])
+    means = curves.groupby("boost_round")["logloss"].mean()
+    np.testing.assert_allclose(curves["mean_logloss"], means[curves["boost_round"]])
+    assert list(curves["is_best"]) == list(curves["boost_round"] == means.idxmin())
