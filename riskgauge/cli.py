@@ -122,6 +122,11 @@ def train_network(spark: SparkSession, args: Args) -> DataFrame:
     return news.build_network_sentiment(feed, args.end, *folders, args.tokenizer)
 
 
+def update_network(spark: SparkSession, args: Args) -> DataFrame:
+    """Fine-tune a saved text network on the labels from --start on; keep it if it is better."""
+    return news.update_network(_table(spark, args, "headlines"), args.start, args.tone_network)
+
+
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Validate, fit, save and evaluate the risk classifier."""
     settings = BoostingSettings(rounds=args.rounds)
@@ -148,6 +153,11 @@ def score_scaled(spark: SparkSession, args: Args) -> DataFrame:
     return overwrite_table(fitting.score_with_scaled_model(days, args.model), args.output)
 
 
+def explain(spark: SparkSession, args: Args) -> DataFrame:
+    """Save every day's attributions by a saved model, scaled or not, and rank its features."""
+    return fitting.explain_saved_model(spark, args.features, args.model, args.output)
+
+
 def daily_risk(spark: SparkSession, args: Args) -> DataFrame:
     """Give, explain and record every instrument's verdict."""
     run = run_from_saved_tables(
@@ -240,10 +250,12 @@ _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (backfill_signals, ("data", "output"), _TONE),
     (learn_tone, ("data", "end", "output"), ()),
     (train_network, ("data", "end", "tone-network", "output"), ("tokenizer",)),
+    (update_network, ("data", "start", "tone-network"), ()),
     (train, ("features", "model", "output"), ("rounds", "columns")),
     (resume, ("features", "model", "output"), ("rounds", "columns")),
     (train_scaled, ("features", "end", "model", "output"), ("rounds", "columns")),
     (score_scaled, ("features", "model", "output"), ("columns",)),
+    (explain, ("features", "model", "output"), ()),
     (daily_risk, ("features", "output"), ("signals", "model", "trees", "data", *_DAILY)),
     (export_history, ("results", "output"), ()),
     (export, ("data", "output"), _TONE),
