@@ -1,8 +1,9 @@
 """Each corpus operator applied to the tables of a data folder, with its production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). A document's source is
-its host, and its language is the section of the site that it is in.
+toxic), ``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and ``pages`` (page_id,
+url, html). A document's source is its host, and its language is the section of the site that it is
+in.
 """
 
 import os
@@ -37,6 +38,17 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+# Patterns of markup and what stands in their place, in the order in which they are applied.
+_MARKUP = {
+    r"(?is)<(script|style|title|nav|footer)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)": "",
+    r"(?i)</?(p|br|div|li|h[1-6])\b[^<>]*>": "\n",
+    r"<[a-zA-Z/!][^<>]*>": "",
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&amp;": "&",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -123,6 +135,15 @@ def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(documents, quality_classifier.fit_classifier(documents, labels))
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's quality, from its text and the record of its URL's host and first folder.
+
+    The text model is fitted on the labelled documents.
+    """
+    classifier = quality_classifier.fit_classifier(*labelled_corpus(spark, data_dir))
+    return classify_pages(read_corpus_table(spark, data_dir, "pages"), classifier)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all other embeddings, for each whose id is a multiple of 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -202,6 +223,17 @@ def classify(documents: DataFrame, classifier: quality_classifier.TextClassifier
     return quality_classifier.classify_quality(documents, classifier, host, path)
 
 
+def classify_pages(pages: DataFrame, classifier: quality_classifier.TextClassifier) -> DataFrame:
+    """Classify pages without their markup. Null and malformed URLs together form one site."""
+    text = F.col("html")
+    for pattern, replacement in _MARKUP.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    documents = pages.select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    site = quality_classifier.site_of(F.col("url"))
+    verdicts = quality_classifier.classify_quality(documents, classifier, *site)
+    return verdicts.withColumnRenamed("doc_id", "page_id")
+
+
 def pack(documents: DataFrame) -> DataFrame:
     """Pack documents already rid of near copies, mixing sources and keeping equal texts apart."""
     length = packing.word_tokens(F.col("text"))

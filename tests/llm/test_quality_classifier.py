@@ -1,3 +1,6 @@
+import html
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from riskgauge.llm.quality_classifier import (
     pool_sites,
     site_of,
 )
-from tests.llm.corpus import documents, labels, odd_documents
+from tests.llm.corpus import documents, junk, labels, odd_documents, prose
 from tests.support import assert_same_rows
 
 PAGES = "doc_id bigint, host string, path string, text_log_odds double"
@@ -110,3 +113,23 @@ def test_site_posteriors_equal_a_regression_on_all_other_documents(spark):
         expected = [spread.mean + level[n, others] @ weights for level in (with_host, with_path)]
         posteriors = row.host_quality, row.path_quality
         assert posteriors == pytest.approx(np.clip(expected, *PRIOR_LIMITS))
+
+
+def test_pages_are_judged_without_markup_and_by_the_site_of_their_url(spark):
+    chance = random.Random(9)
+    good = [n % 10 > 0 if n < 30 else n % 10 == 0 for n in range(60)]
+    texts = [(prose if fine else junk)(chance, 80) + ' <a> & "b"' for fine in good]
+    classifier = fit_classifier(documents(spark, texts), labels(spark, map(int, good), "quality"))
+    wrapping = "<script>x = '</p>'</script><!-- ad --><nav>Home</nav><b>{}</b><footer>cut off"
+    rows = [
+        (n, f"https://{'wiki' if n < 30 else 'spam'}.example.org/en/{n}", wrapping.format(escaped))
+        for n, escaped in enumerate(map(html.escape, texts))
+    ]
+    rows.append((60, None, None))
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(2)
+    *found, blank = queries.classify_pages(table, classifier).orderBy("page_id").collect()
+    plain = queries.classify(documents(spark, texts), classifier).orderBy("doc_id").collect()
+    assert [r.text_log_odds for r in found] == pytest.approx([r.text_log_odds for r in plain])
+    assert min(r.host_quality for r in found[:30]) > 0.7
+    assert max(r.host_quality for r in found[30:]) < 0.3
+    assert blank.host is None and 0.4 < blank.host_quality < 0.6
