@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from riskgauge.llm import queries
+from riskgauge.llm.quality_classifier import fit_classifier
 from riskgauge.runtime import materialize
-from tests.llm.corpus import documents, edited, odd_documents, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, odd_documents, words_of
 from tests.support import tuples
 
 FOOTER = "Follow us for more stories like this one."
@@ -55,10 +56,51 @@ def test_the_classifier_stage_rejects_junk_by_itself(spark, sample_dir, clean):
     assert tuples(kept, "doc_id") == [(n,) for n in range(30)]
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    return materialize(odd_documents(spark, "kept", "page", "row"), "odd")
+
+
+def odd_rows(ids):
+    return [(n, ODD_TEXTS[n]) for n in sorted(ids)]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        # All but the very long text have under ten words, or repeat themselves.
+        ("quality_rules", [10]),
+        # No line is frequent, so even null texts and the repeated row come back as they are.
+        ("line_dedup", [*range(11), 3]),
+        # Texts without words are no copies, but one that differs in case and spacing is.
+        ("jaccard_join", set(range(11)) - {5}),
+    ],
+)
+def test_a_stage_keeps_just_these_odd_rows_whole(spark, sample_dir, odd, name, kept):
+    rows = dict(corpus_pipeline.STAGES)[name](spark, odd, sample_dir)
+    assert tuple(rows.columns) == corpus_pipeline.COLUMNS
+    assert tuples(rows, "doc_id", "text") == odd_rows(kept)
+
+
+def test_the_classifier_stage_keeps_the_odd_rows_that_the_operator_keeps(spark, sample_dir, odd):
+    classifier = fit_classifier(*queries.labelled_corpus(spark, sample_dir))
+    verdicts = queries.classify(odd.dropna(subset="doc_id"), classifier).collect()
+    kept = [row.doc_id for row in verdicts if row.kept]
+    assert len(verdicts) == 12 and kept
+    rows = corpus_pipeline.drop_by_classifier(spark, odd, sample_dir)
+    assert tuples(rows, "doc_id", "text") == odd_rows(kept)
+
+
+def test_the_last_stage_packs_every_token_of_the_odd_rows(spark, sample_dir, odd):
+    packed = materialize(corpus_pipeline.pack_sequences(spark, odd, sample_dir), "packed")
+    lengths = [len(words_of(text)) + bool(words_of(text)) for text in ODD_TEXTS]
+    # The repeated row is packed once.
+    assert tuples(packed.groupBy("doc_id").sum("n_tokens")) == list(enumerate(lengths))
+    assert max(size for _, size in packed.groupBy("bin_id").sum("n_tokens").collect()) == 2048
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_each_stage_takes_odd_rows_and_an_empty_table(spark, sample_dir, stage):
-    rows = stage(spark, odd_documents(spark, "kept", "page", "row"), sample_dir).collect()
-    assert {row.doc_id for row in rows} <= set(range(11)) and rows
+def test_each_stage_takes_an_empty_table(spark, sample_dir, stage):
     assert stage(spark, documents(spark, []), sample_dir).count() == 0
 
 
