@@ -17,10 +17,11 @@ from riskgauge.models.training import fit_model
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.evaluation import validation_summary
 from riskgauge.operators.frames import training_frame
-from riskgauge.plans.training import saved_scaler_risk_job
+from riskgauge.plans.regimes_sql import TRAINING_FRAME
+from riskgauge.plans.training import saved_scaler_risk_job, scaled_model_importance
 from riskgauge.runtime import temporary_table
 from riskgauge.sources.saved import overwrite_table, read_saved_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql, tuples
 from tests.test_boosting import planted
 
 QUICK = BoostingSettings(rounds=1, max_depth=2)
@@ -166,3 +167,10 @@ def test_a_round_of_the_curves_equals_a_validation_that_stops_there(spark, days)
     means = curves.groupby("boost_round")["logloss"].mean()
     np.testing.assert_allclose(curves["mean_logloss"], means[curves["boost_round"]])
     assert list(curves["is_best"]) == list(curves["boost_round"] == means.idxmin())
+
+
+def test_the_scaled_model_is_explained_on_every_day(spark, sample_dir):
+    ranked = scaled_model_importance(spark, sample_dir, settings=QUICK)
+    _, names, counts = zip(*tuples(ranked, "importance_rank", "feature", "row_count"))
+    assert names[0] == "atr_norm" and sorted(names) == sorted(FEATURES)
+    assert set(counts) == {len(run_sql(TRAINING_FRAME, sample_dir))}
