@@ -17,6 +17,7 @@ from riskgauge.models.subword_network import (
     train_network,
 )
 from riskgauge.models.tone import ToneModel, score_headlines
+from riskgauge.models.word_effects import WORDS_PER_DAY, daily_drivers
 from riskgauge.operators import responses, search, sentiment
 from riskgauge.operators.frames import join_news_days
 from riskgauge.operators.headlines import dedup_headlines, usable_headlines
@@ -173,3 +174,13 @@ def update_network(
         (*after, len(updated.vocabulary), is_better),
     ]
     return small_table(spark, report, _UPDATE_REPORT)
+
+
+def explain_daily_sentiment(
+    feed: DataFrame, model_dir: str, output_dir: str, words_per_day: int = WORDS_PER_DAY
+) -> DataFrame:
+    """Overwrite ``sentiment_drivers``: the words that moved each day under the saved network."""
+    network = load_network(feed.sparkSession, model_dir)
+    with temporary_table(dedup_headlines(feed), "texts") as kept:
+        drivers = daily_drivers(kept, network, words_per_day)
+        return overwrite_table(drivers, files.child(output_dir, "sentiment_drivers"))

@@ -135,6 +135,23 @@ class Weights(NamedTuple):
             output_bias=by_logit.sum(axis=0),
         )
 
+    def token_effects(self, texts: Texts, direction: np.ndarray) -> np.ndarray:
+        """What each token adds to its text's ``logits @ direction``, beside the output biases.
+
+        A filter counts through its strongest window alone, the first of equals. That response is a
+        sum over the window's tokens, of which the middle one also takes the filter's bias.
+        """
+        slots, windows, responses, strongest, _ = self._forward(texts)
+        owners = np.repeat(np.arange(len(texts.lengths)), texts.lengths)
+        tokens, filters = np.nonzero(responses == strongest[owners])
+        _, firsts = np.unique(owners[tokens] * len(self.filter_bias) + filters, return_index=True)
+        tokens, filters, middle = tokens[firsts], filters[firsts], len(self.filters) // 2
+        shares = np.einsum("nwd,wdn->nw", windows[tokens], self.filters[:, :, filters])
+        shares[:, middle] += self.filter_bias[filters]
+        shares *= (self.output @ direction)[filters, None]
+        by_slot = np.bincount(slots[tokens].ravel(), shares.ravel(), slots.max(initial=0) + 1)
+        return by_slot[slots[:, middle]]
+
     def _forward(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """Slots and values of each token's window, the responses, each text's strongest, logits."""
         window, count = len(self.filters), len(texts.lengths)
@@ -151,6 +168,19 @@ class Weights(NamedTuple):
         return slots, windows, responses, strongest, strongest @ self.output + self.output_bias
 
 
+def train_shard(
+    start: Weights, texts: Texts, labels: np.ndarray, pass_no: int, settings: NetworkSettings
+) -> tuple[np.ndarray, Weights]:
+    """The embeddings that a shard uses, and a network of just those after :func:`descend`.
+
+    The others have no gradient, so leaving them out changes nothing but the cost of a step.
+    """
+    held = np.union1d(UNKNOWN, texts.tokens)
+    own = texts._replace(tokens=np.searchsorted(held, texts.tokens))
+    narrowed = start._replace(subwords=start.subwords[held])
+    return held, descend(narrowed, own, labels, pass_no, settings)
+
+
 def descend(
     start: Weights, texts: Texts, labels: np.ndarray, pass_no: int, settings: NetworkSettings
 ) -> Weights:

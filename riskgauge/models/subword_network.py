@@ -3,8 +3,9 @@
 Texts are cut into the subwords of a ready-made tokenizer and dealt by hash into shards of bounded
 size. In each pass every shard trains a copy of the network on all its texts, and an aggregation
 averages their changes (Zinkevich et al., 2010, "Parallelized Stochastic Gradient Descent"). More
-labels therefore mean more tasks, not more jobs, and only weights ever leave the executors. Their
-number is bounded by the tokenizer's size. This needs the optional package ``tokenizers``.
+labels therefore mean more tasks, not more jobs. A shard trains only the embeddings of its own
+subwords, and a task adds up its shards' weights before any leave it. Their number is bounded by the
+tokenizer's size. This needs the optional package ``tokenizers``.
 """
 
 import io
@@ -12,6 +13,7 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskgauge.columns import doubles, require_columns
-from riskgauge.models.convolution import UNKNOWN, NetworkSettings, Texts, Weights, descend
+from riskgauge.models.convolution import UNKNOWN, NetworkSettings, Texts, Weights, train_shard
 from riskgauge.models.tone import LOGITS, MAX_TOKENS, TONES
 from riskgauge.runtime import temporary_table
 from riskgauge.sources.saved import overwrite_table, read_saved_table
@@ -30,8 +32,10 @@ from riskgauge.sources.saved import overwrite_table, read_saved_table
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Fewer and smaller steps, so that new labels adjust a trained network instead of replacing it.
 FINE_TUNING = NetworkSettings(passes=2, learning_rate=0.002)
+# This bounds the work that a lost task has to repeat.
+SHARDS_PER_TASK = 64
+TEXTS_PER_CALL = 512
 
-_TEXTS_PER_CALL = 512
 _SAVED_SCHEMA = (
     "tokenizer string, max_tokens int, labels array<string>, vocabulary array<int>, weights binary"
 )
@@ -52,14 +56,19 @@ class Subwords:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         return cls(file.read_text(encoding="utf-8"))
 
-    def encoder(self) -> Callable[[Iterable[str | None]], pa.ListArray]:
-        """A function from texts to their lists of subword ids. A null text has none."""
+    def tokenizer(self):
+        """A ``tokenizers.Tokenizer`` that never pads and reads special tokens as plain text."""
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.enable_truncation(self.max_tokens)
         tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encoder(self) -> Callable[[Iterable[str | None]], pa.ListArray]:
+        """A function from texts to their lists of subword ids. A null text has none."""
+        tokenizer = self.tokenizer()
         return lambda texts: pa.array(
             [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts],
             pa.list_(pa.int32()),
@@ -80,7 +89,7 @@ class SubwordNetwork:
         infer = predict_batch_udf(
             self._predictor,
             return_type=StructType.fromDDL(f"token_count int, {doubles(LOGITS)}"),
-            batch_size=_TEXTS_PER_CALL,
+            batch_size=TEXTS_PER_CALL,
         )
         scored = headlines.withColumn("_output", infer("headline"))
         return scored.select("*", "_output.*").drop("_output")
@@ -89,7 +98,7 @@ class SubwordNetwork:
         encode = self.subwords.encoder()
 
         def infer(headlines: np.ndarray) -> dict:
-            texts = _embedding_numbers(encode(headlines), self.vocabulary)
+            texts = embedding_numbers(encode(headlines), self.vocabulary)
             return {"token_count": texts.lengths, **dict(zip(LOGITS, self.weights.logits(texts).T))}
 
         return infer
@@ -157,6 +166,12 @@ def load_network(spark: SparkSession, model_dir: str) -> SubwordNetwork:
     )
 
 
+def embedding_numbers(ids: pa.ListArray, vocabulary: np.ndarray) -> Texts:
+    """Lists of subword ids as a network with this ``vocabulary`` reads them."""
+    tokens, lengths = Texts.from_lists(ids)
+    return Texts(_numbers_of(tokens, vocabulary), lengths)
+
+
 def _examples(headlines: DataFrame, subwords: Subwords, tones: Sequence[str]) -> DataFrame:
     """Each distinct labelled text's hash as ``lot``, its place in ``tones`` and its ``tokens``."""
     require_columns(headlines, ["headline", "tone_label"], "the news table")
@@ -185,11 +200,6 @@ def _numbers_of(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(np.append(-1, vocabulary)[places] == tokens, places, UNKNOWN)
 
 
-def _embedding_numbers(ids: pa.ListArray, vocabulary: np.ndarray) -> Texts:
-    tokens, lengths = Texts.from_lists(ids)
-    return Texts(_numbers_of(tokens, vocabulary), lengths)
-
-
 def _trained(
     examples: DataFrame,
     count: int,
@@ -217,22 +227,43 @@ def _averaged_pass(
     learn the more slowly the more shards there are.
     """
 
-    def train_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("lot")
-        texts = _embedding_numbers(rows["tokens"].combine_chunks(), vocabulary)
-        reached = descend(start, texts, rows["label"].to_numpy(), pass_no, settings).flat()
-        is_trained = np.ones(len(reached), bool)
-        absent = np.bincount(texts.tokens, minlength=len(start.subwords)) == 0
-        absent[UNKNOWN] = False
-        start.shaped(is_trained).subwords[absent] = False
-        return pa.table({"slot": np.flatnonzero(is_trained), "weight": reached[is_trained]})
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, counts = np.zeros((2, len(start.flat())))
+        for rows in _whole_shards(batches):
+            texts = embedding_numbers(rows["tokens"].combine_chunks(), vocabulary)
+            held, reached = train_shard(start, texts, rows["label"].to_numpy(), pass_no, settings)
+            places = held, *[...] * (len(start) - 1)
+            for total, count, place, part in zip(
+                start.shaped(totals), start.shaped(counts), places, reached
+            ):
+                total[place] += part
+                count[place] += 1
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch({"slot": slots, "total": totals[slots], "shards": counts[slots]})
 
     dealt = examples.withColumn("shard", F.pmod("lot", F.lit(shards)))
     # Shards take far longer than their few bytes suggest, so Spark must not merge their tasks.
-    tasks = min(4 * shards, 4 * examples.sparkSession.sparkContext.defaultParallelism)
-    grouped = dealt.repartition(tasks, "shard").groupBy("shard")
-    trained = grouped.applyInArrow(train_shard, "slot bigint, weight double")
-    slots, means = map(np.asarray, trained.groupBy("slot").avg("weight").toArrow().columns)
+    tasks = _tasks(shards, examples.sparkSession.sparkContext.defaultParallelism)
+    in_order = dealt.repartitionById(tasks, dealt.shard.cast("int")).sortWithinPartitions("shard")
+    sums = in_order.mapInArrow(train_shards, "slot bigint, total double, shards double")
+    averaged = sums.groupBy("slot").agg(F.sum("total") / F.sum("shards"))
+    slots, means = map(np.asarray, averaged.toArrow().columns)
     flat = start.flat()
     flat[slots] = means
     return start.shaped(flat)
+
+
+def _tasks(shards: int, cores: int) -> int:
+    return max(min(shards, cores), math.ceil(shards / SHARDS_PER_TASK))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each shard of batches that are sorted by ``shard``, with its rows in the order of ``lot``."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        _, starts, sizes = np.unique(batch["shard"], return_index=True, return_counts=True)
+        return map(batch.slice, starts, sizes)
+
+    cut = (piece for batch in batches for piece in pieces(batch))
+    for _, own in groupby(cut, key=lambda piece: piece["shard"][0].as_py()):
+        yield pa.Table.from_batches(own).sort_by("lot")

@@ -103,6 +103,12 @@ class VocabularyModel:
         return keyed.join(sums, "_text_key", "left").fillna(0.0, list(LOGITS)).drop("_text_key")
 
 
+def tone_index(labels: Sequence[str], tone: str) -> int:
+    """Which of a model's logits is that of a tone; see :func:`score_headlines`."""
+    named = (index for index, label in enumerate(labels) if tone in label.lower())
+    return next(named, TONES.index(tone))
+
+
 def score_headlines(headlines: DataFrame, model: ToneModel) -> DataFrame:
     """Add ``p_negative``, ``p_neutral``, ``p_positive`` and their balance ``sentiment_score``.
 
@@ -111,10 +117,7 @@ def score_headlines(headlines: DataFrame, model: ToneModel) -> DataFrame:
     """
     require_columns(headlines, ["headline"], "the news table")
     by_index = softmax(LOGITS)
-    tones = {}
-    for usual_index, tone in enumerate(TONES):
-        named = (index for index, label in enumerate(model.labels) if tone in label.lower())
-        tones[f"p_{tone}"] = by_index[next(named, usual_index)]
+    tones = {f"p_{tone}": by_index[tone_index(model.labels, tone)] for tone in TONES}
     scored = model.with_logits(headlines).withColumns(tones).drop(*LOGITS)
     return scored.withColumn("sentiment_score", scored.p_positive - scored.p_negative)
 

@@ -170,12 +170,22 @@ def network_update_job(
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Whether a network saved before ``since`` gains by being fine-tuned on the later labels."""
-    kept, folder = kept_headlines(spark, data_dir, "tone_label"), scratch_folder(spark, "network")
-    first = train_network(kept.where(kept.news_date < since), Subwords.from_file(tokenizer_path))
-    save_network(spark, first, folder)
+    folder = _saved_network(spark, data_dir, since, tokenizer_path)
     return news.update_network(read_table(spark, data_dir, "headlines"), since, folder)
 
 
+def sentiment_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """The five words that raised each day's sentiment most under the network, and that sank it."""
+    model_dir = _saved_network(spark, data_dir, cutoff, tokenizer_path)
+    feed = read_table(spark, data_dir, "headlines")
+    return news.explain_daily_sentiment(feed, model_dir, scratch_folder(spark, "drivers"))
+
+
 def tone_model_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -194,6 +204,16 @@ def tone_model_comparison(
     return tone.compare_tone_models(labelled.where(labelled.news_date >= cutoff), models)
 
 
+def _saved_network(
+    spark: SparkSession, data_dir: str, cutoff: date, tokenizer_path: str | None
+) -> str:
+    """A new folder with a network that is trained on the labels before ``cutoff``."""
+    kept, folder = kept_headlines(spark, data_dir, "tone_label"), scratch_folder(spark, "network")
+    trained = train_network(kept.where(kept.news_date < cutoff), Subwords.from_file(tokenizer_path))
+    save_network(spark, trained, folder)
+    return folder
+
+
 def _scores_with_category(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     texts = kept_headlines(spark, data_dir, "sector_tag", *columns)
     scored = score_headlines(texts, supplied_tone_model(spark, data_dir))
