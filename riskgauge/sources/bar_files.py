@@ -32,7 +32,8 @@ def write_bar_files(texts: DataFrame, raw_dir: str, shards: int = SHARDS) -> int
     """Write each ``csv_text`` as its ``symbol``'s raw file and return the number of files.
 
     A hash of its name puts a file in one of so many subfolders, or with 0 in the folder itself;
-    keep that number for a folder. Executors write the files, a retried task the same bytes again.
+    keep that number for a folder. Executors write the files. Each appears only once it is whole, so
+    after a stop an instrument has its earlier file or its new one.
     """
     uri = files.make_folder(texts.sparkSession, raw_dir)
 
@@ -44,8 +45,7 @@ def write_bar_files(texts: DataFrame, raw_dir: str, shards: int = SHARDS) -> int
                 if shard not in made:
                     system.create_dir(folder + shard)
                     made.add(shard)
-                with system.open_output_stream(f"{folder}{shard}/{name}") as file:
-                    file.write(text.as_buffer())
+                files.write_in_task(system, f"{folder}{shard}/{name}", text.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
     counts = texts.select("symbol", "csv_text").mapInArrow(write, "written bigint")
@@ -68,6 +68,10 @@ class BarFolder:
         symbol = _symbol(percent_decode(F.col("_metadata.file_name")))
         return self._scan.select(symbol, F.col("value").alias("csv_text"))
 
+    def all_texts(self) -> DataFrame:
+        """Like :meth:`texts`, with an empty text for each file without bytes."""
+        return self.texts().union(self.empty_files().withColumn("csv_text", F.lit("")))
+
     def empty_files(self) -> DataFrame:
         """The ``symbol`` of each file without bytes. Scans skip them; a task per shard looks."""
         uri, shards = self._uri, self._shards
@@ -84,6 +88,22 @@ class BarFolder:
         return found.where(found.name.rlike(r"(?s)^[^._].*[.]csv\z")).select(_symbol(found.name))
 
 
+def copy_into_shards(
+    spark: SparkSession, raw_dir: str, sharded_dir: str, shards: int = SHARDS
+) -> int:
+    """Copy a folder's raw files, byte for byte, into so many subfolders of another; count them.
+
+    This is for a flat folder that has grown too large to list. It is left as it is, and a stopped
+    copy can be run again. A target that holds files in any other layout raises a ValueError.
+    """
+    marker, names = f"_{shards}-shards", files.list_names(spark, sharded_dir)
+    if not names:
+        files.write_text(spark, files.child(sharded_dir, marker), "")
+    elif marker not in names:
+        raise ValueError(f"{sharded_dir} is neither empty nor a copy into {shards} shards")
+    return write_bar_files(BarFolder(spark, raw_dir).all_texts(), sharded_dir, shards)
+
+
 def percent_decode(text: Column) -> Column:
     """A percent-encoded text as plain text; null if it is malformed. A plus stays a plus."""
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

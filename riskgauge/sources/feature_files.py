@@ -36,10 +36,11 @@ def read_feature_files(spark: SparkSession, source: str | Mapping[str, str]) ->
     A file without labels gets them from its own volatility, and of a repeated date the last line
     counts. Missing files raise a FileNotFoundError and missing columns a ValueError, naming them.
     """
-    paths = list(source.values()) if isinstance(source, Mapping) else [source]
+    is_listed = isinstance(source, Mapping)
+    paths = list(source.values()) if is_listed else [source]
     if missing := [str(path) for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"feature files are missing: {', '.join(missing)}")
-    texts = _listed(spark, source) if isinstance(source, Mapping) else _filed(spark, source)
+    texts = _listed(spark, source) if is_listed else BarFolder(spark, source).all_texts()
     lines = materialize(bar_csv.parse_lines(texts, _HEADERS, ["risk_label"]), "feature-lines")
     lacking = lines.where("line_no = 1 AND missing_columns != ''").orderBy("symbol")
     if faults := lacking.select("symbol", "missing_columns").take(_MAX_NAMED_FILES):
@@ -50,11 +51,6 @@ def read_feature_files(spark: SparkSession, source: str | Mapping[str, str]) ->
     return fill_risk_labels(days.select(*DAY_KEY, *BAR_VALUES, *INDICATORS, label))
 
 
-def _filed(spark: SparkSession, folder: str) -> DataFrame:
-    found = BarFolder(spark, folder)
-    return found.texts().union(found.empty_files().withColumn("csv_text", F.lit("")))
-
-
 def _listed(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     listed = [(symbol, files.full_uri(spark, path)) for symbol, path in paths.items()]
     wanted = small_table(spark, listed, "symbol string, uri string")

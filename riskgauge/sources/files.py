@@ -4,6 +4,7 @@ import re
 import uuid
 from contextlib import closing
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -109,6 +110,18 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def write_in_task(system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+    """Put a whole file in place of any at ``path``, from a Python worker.
+
+    Each attempt writes a hidden draft of its own and then renames it. Neither a stopped task nor
+    two attempts of one task can therefore leave a file that is cut short or mixed.
+    """
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(draft) as file:
+        file.write(content)
+    system.move(draft, path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
