@@ -5,12 +5,21 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgauge.columns import DAY_KEY, MARKET_FEATURES, quoted
 from riskgauge.jobs.market import read_features
 from riskgauge.models import shapley, store
 from riskgauge.models.scoring import predict
-from riskgauge.models.stages import holds_pipeline, load_pipeline, save_pipeline, scaled_classifier
+from riskgauge.models.stages import (
+    RiskClassifierModel,
+    SymbolScaler,
+    fit_or_load_scaler,
+    holds_pipeline,
+    load_pipeline,
+    save_pipeline,
+    scaled_classifier,
+)
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.frames import lag_features
 from riskgauge.runtime import materialize, temporary_table
@@ -24,9 +33,21 @@ def fit_scaled_model(
     model_dir: str,
     features: Sequence[str] = MARKET_FEATURES,
     settings: BoostingSettings = BoostingSettings(),
+    rounds_per_save: int = store.ROUNDS_PER_SAVE,
 ) -> PipelineModel:
-    """Fit a scaler and the classifier on a stored frame's days before ``cutoff``; save the pair."""
-    pair = scaled_classifier(features, settings).fit(frame.where(frame.trade_date < cutoff))
+    """Fit a scaler and the classifier on a stored frame's days before ``cutoff``; save the pair.
+
+    A fit of more than ``rounds_per_save`` saves its scaler and its trees on the way. If it is
+    stopped, the earlier pair stays in use, and the same call carries on from there.
+    """
+    past = frame.where(frame.trade_date < cutoff)
+    if settings.rounds <= rounds_per_save:
+        pair = scaled_classifier(features, settings).fit(past)
+    else:
+        scaler = fit_or_load_scaler(SymbolScaler(features), past, model_dir)
+        fit = scaler.getOutputCols(), model_dir, settings, rounds_per_save
+        (trees,) = store.fit_resumably(scaler.transform(past), [F.lit(True)], *fit)
+        pair = PipelineModel([scaler, RiskClassifierModel(trees)])
     save_pipeline(frame.sparkSession, pair, model_dir)
     return pair
 
@@ -36,6 +57,13 @@ def score_with_scaled_model(days: DataFrame, model_dir: str) -> DataFrame:
     return load_pipeline(days.sparkSession, model_dir).transform(days)
 
 
+def score_saved_features(spark: SparkSession, features_path: str, model_dir: str) -> DataFrame:
+    """Score a saved feature table with the saved pair, which says what columns to read and lag."""
+    pair = load_pipeline(spark, model_dir)
+    names = pair.stages[0].getInputCols()
+    return pair.transform(lag_features(read_features(spark, features_path, names), names))
+
+
 def fit_on_past_and_score(
     frame: DataFrame,
     cutoff: date,

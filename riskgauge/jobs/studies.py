@@ -14,7 +14,12 @@ from riskgauge.jobs.daily import backtest_model
 from riskgauge.jobs.market import read_features
 from riskgauge.models import baselines, shapley
 from riskgauge.models.scoring import predict, predict_by, predict_per_symbol, staged_quality
-from riskgauge.models.stages import RiskClassifierModel, SymbolScaler, save_pipeline
+from riskgauge.models.stages import (
+    RiskClassifierModel,
+    SymbolScaler,
+    fit_or_load_scaler,
+    save_pipeline,
+)
 from riskgauge.models.store import fit_resumably, save_model
 from riskgauge.models.training import fit_model, fit_models, fit_symbol_models
 from riskgauge.models.trees import BoostingSettings, RiskModel
@@ -119,7 +124,7 @@ def study_crisis(
     lagged = frames.training_frame(features, names, keep=["close_price", "rv_21"])
     model_dir = files.child(results_dir, "model")
     with temporary_table(lagged, "frame") as frame:
-        scaler = SymbolScaler(inputCols=names, outputCols=names).fit(frame)
+        scaler = fit_or_load_scaler(SymbolScaler(names, outputCols=names), frame, model_dir)
         scaled = scaler.transform(frame)
         model, folds, scored = _validate_and_fit(scaled, names, model_dir, settings)
         pair = PipelineModel([scaler, RiskClassifierModel(model)])

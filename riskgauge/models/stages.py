@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import MARKET_FEATURES, quoted, require_columns
 from riskgauge.models.scoring import predict
-from riskgauge.models.store import POOLED, model_from_trees
+from riskgauge.models.store import POOLED, fingerprint, model_from_trees
 from riskgauge.models.training import fit_model
 from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators.frames import SMALLEST_DEVIATION
@@ -165,6 +165,22 @@ def scaled_classifier(
     return Pipeline(stages=[scaler, RiskClassifier(scaler.getOutputCols(), settings)])
 
 
+def fit_or_load_scaler(scaler: SymbolScaler, rows: DataFrame, model_dir: str) -> SymbolScalerModel:
+    """The scaler that ``model_dir`` holds for just these rows, or else a new one, saved there.
+
+    Means differ in their last digits with the order of a sum. Only by the saved ones does a resumed
+    fit get exactly the scaled rows that its saved trees were fitted on.
+    """
+    require_columns(rows, ["symbol", *scaler.getInputCols()], "the training frame")
+    spark, inputs = rows.sparkSession, rows.select("symbol", *map(quoted, scaler.getInputCols()))
+    label = f"scaler-{fingerprint(inputs, scaler.getInputCols(), scaler.getOutputCols())}"
+    if (version := versions.newest_complete(spark, model_dir, label)) is None:
+        fitted, version = scaler.fit(rows), versions.next_version(spark, model_dir, label)
+        fitted.write().session(spark).save(version.path)
+        versions.mark_complete(spark, version)
+    return SymbolScalerModel.read().session(spark).load(version.path)
+
+
 def save_pipeline(spark: SparkSession, fitted: PipelineModel, model_dir: str) -> None:
     """Replace the pipeline in ``model_dir``. Until all stages are saved, the earlier one counts."""
     version = versions.next_version(spark, model_dir, _PIPELINE)

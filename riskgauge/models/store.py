@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgauge.columns import quoted
 from riskgauge.models.training import fit_models, training_rows
 from riskgauge.models.trees import MODEL_SCHEMA, BoostingSettings, RiskModel
 from riskgauge.sources import formats, versions
@@ -112,9 +113,8 @@ def fit_resumably(
     if settings.rounds <= rounds_per_save:
         return fit_models(frame, conditions, features, settings)
     spark, rows = frame.sparkSession, training_rows(frame, conditions, features)
-    (checksum,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
-    digest = hashlib.sha256(repr((checksum, tuple(features), settings)).encode()).hexdigest()
-    label, newest = f"{_UNFINISHED}-{digest[:16]}", _newest_trees(spark, model_dir)
+    label = f"{_UNFINISHED}-{fingerprint(rows, tuple(features), settings)}"
+    newest = _newest_trees(spark, model_dir)
     saved = _read_models(spark, newest) if newest and newest.label == label else ()
 
     def save(models: Sequence[RiskModel]) -> None:
@@ -162,6 +162,13 @@ def continue_fit(
     return model
 
 
+def fingerprint(rows: DataFrame, *settings: object) -> str:
+    """A short digest of some settings and of all values of a table, in whatever order its rows."""
+    each = F.xxhash64(*map(quoted, rows.columns)).cast("decimal(38)")
+    (checksum,) = rows.agg(F.sum(each)).first()
+    return hashlib.sha256(repr((checksum, *settings)).encode()).hexdigest()[:16]
+
+
 def _is_due(models: Sequence[RiskModel], last_round: int, rounds_per_save: int) -> bool:
     return models[0].rounds % rounds_per_save == 0 and models[0].rounds < last_round
 

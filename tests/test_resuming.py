@@ -1,13 +1,15 @@
 """Several fits in one pass, and fits that stop and resume, against plain single fits."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskgauge.columns import MARKET_FEATURES
 from riskgauge.functions.scalars import log_loss
-from riskgauge.models import distributed, store, training
+from riskgauge.jobs.fitting import fit_scaled_model
+from riskgauge.models import distributed, stages, store, training
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.plans.training import resumed_training_job
 from riskgauge.plans.verdicts import predict_risk
@@ -69,6 +71,27 @@ def test_a_stopped_fit_is_carried_on_only_with_the_same_rows(frame, unbroken, pa
     assert passes["count"] == 9 + 2 + 10
 
 
+def test_a_stopped_scaled_fit_is_carried_on_with_its_saved_scaler(spark, frame, passes, tmp_path):
+    days = frame.selectExpr("*", "string(n % 4) AS symbol", "DATE '2020-01-01' AS trade_date")
+    folder, settings = str(tmp_path), replace(SETTINGS, rounds=3)
+
+    def fit(rows):
+        return fit_scaled_model(rows, date(2021, 1, 1), folder, MARKET_FEATURES, settings, 2)
+
+    passes["stop_at"] = 5
+    with pytest.raises(InterruptedError):
+        fit(days)
+    with pytest.raises(FileNotFoundError):
+        stages.load_pipeline(spark, folder)
+    fit(days.repartition(3, "n"))
+    assert passes["count"] == 5 + 2
+    scaler, classifier = stages.load_pipeline(spark, folder).stages
+    in_one_go = training.fit_model(scaler.transform(days), scaler.getOutputCols(), settings)
+    assert_same_trees(classifier.trees, in_one_go)
+    stages.fit_or_load_scaler(stages.SymbolScaler(MARKET_FEATURES), days.where("n > 0"), folder)
+    assert len(list(tmp_path.glob("*-scaler-*"))) == 2
+
+
 def test_a_half_saved_round_is_never_loaded(spark, frame, unbroken, passes, tmp_path):
     def carry_on(**options):
         return store.continue_fit(frame, MARKET_FEATURES, str(tmp_path), SETTINGS, 1, **options)
