@@ -21,10 +21,11 @@ from riskgauge.models.subword_network import load_network
 from riskgauge.models.tone import ToneModel, load_tone_model
 from riskgauge.models.trees import BoostingSettings, RiskModel
 from riskgauge.operators.backtest import CRASH_2020, Period
-from riskgauge.operators.frames import lag_features, training_frame
+from riskgauge.operators.frames import training_frame
 from riskgauge.plans.sentiment import supplied_tone_model
 from riskgauge.runtime import materialize, small_table
 from riskgauge.session import session_builder
+from riskgauge.sources.bar_files import SHARDS, copy_into_shards
 from riskgauge.sources.saved import has_saved_table, overwrite_table
 from riskgauge.sources.tables import read_table
 from riskgauge.streaming.bars import FeatureStream, VerdictStream
@@ -38,6 +39,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "data": {"help": "folder of the input tables, each named <table>.parquet"},
     "raw": {"help": "folder of raw bar files, each named <symbol>.csv"},
+    "shards": {"type": int, "default": SHARDS, "help": "subfolders for the raw files"},
     "landing": {"help": "folder in which new files arrive"},
     "output": {"help": "folder in which the job saves its tables"},
     "results": {"help": "output folder of the daily runs"},
@@ -75,6 +77,12 @@ def market_features(spark: SparkSession, args: Args) -> DataFrame:
     return market.build_market_features(args.raw, args.output, _bars(spark, args), args.as_of)
 
 
+def shard_raw(spark: SparkSession, args: Args) -> DataFrame:
+    """Copy a flat folder of raw bar files into subfolders that tasks can list side by side."""
+    count = copy_into_shards(spark, args.raw, args.output, args.shards)
+    return small_table(spark, [(count,)], "file_count bigint")
+
+
 def refresh_features(spark: SparkSession, args: Args) -> DataFrame:
     """Fill a feature table, or merge recent downloads into it."""
     store = FeatureStore(spark, args.features)
@@ -127,6 +135,12 @@ def update_network(spark: SparkSession, args: Args) -> DataFrame:
     return news.update_network(_table(spark, args, "headlines"), args.start, args.tone_network)
 
 
+def explain_sentiment(spark: SparkSession, args: Args) -> DataFrame:
+    """Save the words that moved each day's sentiment most under a trained text network."""
+    feed = _table(spark, args, "headlines")
+    return news.explain_daily_sentiment(feed, args.tone_network, args.output)
+
+
 def train(spark: SparkSession, args: Args) -> DataFrame:
     """Validate, fit, save and evaluate the risk classifier."""
     settings = BoostingSettings(rounds=args.rounds)
@@ -149,8 +163,8 @@ def train_scaled(spark: SparkSession, args: Args) -> DataFrame:
 
 def score_scaled(spark: SparkSession, args: Args) -> DataFrame:
     """Score a feature table with a saved scaler and classifier."""
-    days = lag_features(market.read_features(spark, args.features, args.columns), args.columns)
-    return overwrite_table(fitting.score_with_scaled_model(days, args.model), args.output)
+    scored = fitting.score_saved_features(spark, args.features, args.model)
+    return overwrite_table(scored, args.output)
 
 
 def explain(spark: SparkSession, args: Args) -> DataFrame:
@@ -242,6 +256,7 @@ _DAILY = ("no-sentiment", "retrain", "crisis-backtest", "crisis-period", "rounds
 # Each command with its required and its optional options.
 _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (market_features, ("data", "raw", "output"), ("as-of",)),
+    (shard_raw, ("raw", "output"), ("shards",)),
     (refresh_features, ("data", "features"), ("since",)),
     (market_signals, ("data", "start", "end", "output"), ()),
     (chart_series, ("features", "output"), ()),
@@ -251,10 +266,11 @@ _COMMANDS: list[tuple[Command, Sequence[str], Sequence[str]]] = [
     (learn_tone, ("data", "end", "output"), ()),
     (train_network, ("data", "end", "tone-network", "output"), ("tokenizer",)),
     (update_network, ("data", "start", "tone-network"), ()),
+    (explain_sentiment, ("data", "tone-network", "output"), ()),
     (train, ("features", "model", "output"), ("rounds", "columns")),
     (resume, ("features", "model", "output"), ("rounds", "columns")),
     (train_scaled, ("features", "end", "model", "output"), ("rounds", "columns")),
-    (score_scaled, ("features", "model", "output"), ("columns",)),
+    (score_scaled, ("features", "model", "output"), ()),
     (explain, ("features", "model", "output"), ()),
     (daily_risk, ("features", "output"), ("signals", "model", "trees", "data", *_DAILY)),
     (export_history, ("results", "output"), ()),

@@ -119,8 +119,9 @@ def test_scaled_and_resumed_fits_run_from_the_command_line(spark, days, tmp_path
         schema = "symbol string, trade_date date, p_high double"
         return read_saved_table(spark, str(tmp_path / job), schema)
 
-    overwrite_table(spark.createDataFrame(days), str(tmp_path / "features"))
-    run("train-scaled", f"--end={CUTOFF}", "--rounds=1")
+    table = spark.createDataFrame(days.assign(own=days["atr_norm"]))
+    overwrite_table(table, str(tmp_path / "features"))
+    run("train-scaled", f"--end={CUTOFF}", "--rounds=1", "--columns", "own", "volume_z")
     run("score-scaled")
     later = scores("score-scaled").where(f"trade_date >= '{CUTOFF}'")
     assert_same_rows(later, scores("train-scaled"))

@@ -9,7 +9,8 @@ import pytest
 
 from riskgauge.cli import main
 from riskgauge.jobs.news import update_network
-from riskgauge.models.convolution import NetworkSettings, Texts, Weights
+from riskgauge.models import subword_network
+from riskgauge.models.convolution import NetworkSettings, Texts, Weights, descend, train_shard
 from riskgauge.models.subword_network import (
     Subwords,
     fine_tune,
@@ -18,6 +19,7 @@ from riskgauge.models.subword_network import (
     train_network,
 )
 from riskgauge.models.tone import TONE_PROBABILITIES, compare_tone_models, score_headlines
+from riskgauge.models.word_effects import daily_drivers, with_word_effects
 from riskgauge.plans import sentiment, sentiment_sql
 from riskgauge.sources.saved import read_saved_table
 from tests.support import assert_same_rows, physical_plan, run_sql, tuples
@@ -71,9 +73,29 @@ def test_the_gradient_equals_finite_differences(weights):
     np.testing.assert_allclose(weights.gradient(TEXTS, targets).flat(), slopes, atol=1e-6)
 
 
-def test_averaged_shards_learn_negation_on_any_partitioning(spark, network):
+def test_a_shard_learns_the_same_without_the_embeddings_that_it_does_not_use():
+    start, labels = Weights.initial(40, 5, 3, SHARDED), np.array([0, 2, 1, 2])
+    texts = TEXTS._replace(tokens=TEXTS.tokens * 7 + 1)
+    held, narrow = train_shard(start, texts, labels, 0, SHARDED)
+    whole = descend(start, texts, labels, 0, SHARDED)
+    assert list(held) == [0, 1, 8, 15, 22, 29, 36]
+    np.testing.assert_allclose(narrow.flat(), whole._replace(subwords=whole.subwords[held]).flat())
+
+
+@pytest.fixture
+def short_batches(spark):
+    """Batches that end in the middle of shards."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_averaged_shards_learn_negation_on_any_partitioning(
+    spark, network, short_batches, monkeypatch
+):
     (report,) = compare_tone_models(headlines(spark, 300, seed=2), {"": network}).collect()
     assert report.accuracy > 0.98
+    monkeypatch.setattr(subword_network, "_tasks", lambda shards, cores: 2)
     again = train_network(headlines(spark, 900, seed=1).repartition(5), network.subwords, SHARDED)
     np.testing.assert_allclose(again.weights.flat(), network.weights.flat(), atol=1e-6)
 
@@ -124,6 +146,8 @@ def test_a_trained_network_serves_the_other_news_jobs(spark, awkward_dir, tmp_pa
     folders = [f"--data={awkward_dir}", f"--tone-network={tmp_path}/net", f"--output={tmp_path}"]
     main(["train-network", "--end=2021-01-01", *folders])
     main(["backfill-signals", *folders])
+    main(["explain-sentiment", *folders])
+    assert not read_saved_table(spark, f"{tmp_path}/sentiment_drivers", "word string").isEmpty()
     expected = {
         "daily_sentiment": sentiment_sql.DAILY_SENTIMENT,
         "sentiment_signals": sentiment_sql.ARCHIVE_SENTIMENT_BACKFILL,
@@ -176,3 +200,59 @@ def test_an_update_learns_new_words_and_is_saved_only_if_better(spark, network,
     ):
         assert tuples(report, "model_name", "in_use") == [("current", True), ("updated", False)]
     assert sorted(tmp_path.iterdir()) == saved
+
+
+def test_a_tokens_effect_is_the_slope_of_the_logits_as_its_embedding_grows(weights):
+    tokens, direction = np.array([3, 1, 4, 5]), np.array([-1.0, 0.0, 1.0])
+    text = Texts(tokens, np.array([0, len(tokens)]))
+    plain = weights._replace(positions=0 * weights.positions, filter_bias=0 * weights.filter_bias)
+
+    def lean(token, growth):
+        factors = 1 + growth * (np.arange(len(plain.subwords)) == token)[:, None]
+        return plain._replace(subwords=plain.subwords * factors).logits(text)[1] @ direction
+
+    slopes = [(lean(token, 1e-6) - lean(token, 0)) / 1e-6 for token in tokens]
+    np.testing.assert_allclose(plain.token_effects(text, direction), slopes, atol=1e-6)
+
+
+def test_word_effects_add_up_to_the_odds_that_the_network_gives(spark, network):
+    odd = [None, "", " \t", "ぜんぜん 😀", "Rising, RISING!", "rising " * 128 + "not falling"]
+    ordinary = [f"Firm {n} is now falling today" for n in range(600)]
+    rows = spark.createDataFrame(enumerate(odd + ordinary), "n int, headline string").coalesce(1)
+    turned = replace(network, labels=("Positive", "Neutral", "Negative"))
+    explained = with_word_effects(score_headlines(rows, turned), turned)
+    assert "Exchange" not in physical_plan(explained)
+    found = sorted(explained.collect())
+    for row in found:
+        lean = row.base_lean + sum(effect for _, effect in row.word_effects)
+        assert lean == pytest.approx(np.log(row.p_positive / row.p_negative), abs=1e-9)
+    words = [[word for word, _ in row.word_effects] for row in found[: len(odd)]]
+    assert words == [[], [], [], ["ぜんぜん", "😀"], ["rising", ",", "!"], ["rising"]]
+
+
+def test_the_drivers_of_a_day_equal_pandas(spark, network):
+    day = "date_add(DATE '2025-03-01', int(pmod(xxhash64(headline), 3))) AS news_date"
+    rows = headlines(spark, 90, seed=7).selectExpr("headline", day, "'taken' AS word")
+    texts = with_word_effects(rows.drop("word"), network)
+    each = texts.selectExpr("news_date", "inline(word_effects)").toPandas()
+    sizes, expected = dict(rows.groupBy("news_date").count().collect()), []
+    for news_date, own in each.groupby("news_date"):
+        words = own.groupby("word")["effect"].agg(["size", "sum"])
+        for direction, sign in (("negative", -1), ("positive", 1)):
+            leading = (sign * words["sum"]).loc[lambda sums: sums > 0].nlargest(2)
+            expected += [
+                (news_date, direction, rank, word, words["size"][word], mean)
+                for rank, (word, total) in enumerate(leading.items(), 1)
+                for mean in [pytest.approx(sign * total / sizes[news_date])]
+            ]
+    assert tuples(daily_drivers(rows, network, 2)) == expected and len(expected) > 6
+    assert daily_drivers(rows.where("headline = ''"), network).isEmpty()
+
+
+def test_the_drivers_lean_as_the_supplied_word_model_does(spark, sample_dir):
+    drivers = sentiment.sentiment_drivers(spark, sample_dir).where("word_rank = 1")
+    supplied = sentiment.supplied_tone_model(spark, sample_dir)
+    scored = score_headlines(drivers.withColumnRenamed("word", "headline"), supplied).toPandas()
+    clear = scored[scored["sentiment_score"].abs() > 0.3]
+    assert len(clear) > len(scored) / 4
+    assert ((clear["sentiment_score"] > 0) == (clear["direction"] == "positive")).mean() > 0.9
