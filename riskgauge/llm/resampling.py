@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskgauge.llm import selection
@@ -63,15 +63,10 @@ def resample(
     counts as one in which all buckets are equally common.
     """
     gains = bucket_gains(documents, target, settings)
-    weighed = with_weights(documents.select("doc_id", "text"), gains, settings).drop("text")
-    order = {
-        "score": F.col("weight") + gumbel_noise(F.col("doc_id"), settings.seed),
-        "lacks_id": F.isnull("doc_id"),
-        "row_no": F.monotonically_increasing_id(),
-    }
     with temporary_folder(documents.sparkSession, "resampling") as scratch:
-        scored = materialize(weighed.withColumns(order), "scores", scratch)
-        is_drawn = _drawn(scored, settings, scratch)
+        scored = _stored_scores(documents, gains, settings, scratch)
+        last = _last_drawn(scored, settings, scratch)
+        is_drawn = _reaches(scored, last, _TIES, settings)
         drawn = scored.where(is_drawn)
         ranked = selection.with_rank(drawn, [F.desc("score"), *_TIES], "drawn", scratch)
         everything = ranked.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
@@ -79,6 +74,37 @@ def resample(
         return materialize(everything.select(*columns), "resampled")
 
 
+def drawn_documents(
+    documents: DataFrame, target: DataFrame, settings: ResamplingSettings = ResamplingSettings()
+) -> DataFrame:
+    """The resampled corpus itself: the rows that :func:`resample` ranks, with their own columns.
+
+    Once the cutoff is known, the rows are weighed again and filtered inside the scan. Nothing is
+    ranked or joined, and no text is shuffled unless the cutoff falls among repeats of one row.
+    Nulls, repeats, long texts and empty tables count as they do there, and columns may have any
+    names.
+    """
+    gains = bucket_gains(documents, target, settings)
+    whole = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    with temporary_folder(documents.sparkSession, "resampling") as scratch:
+        scored = _stored_scores(documents, gains, settings, scratch)
+        if (last := _last_drawn(scored, settings, scratch)) is None:
+            return documents.where(F.lit(False))
+        reaches = _reaches(scored, last, _TIES[:-1], settings)
+        has_last_id = F.col("doc_id").eqNullSafe(last.doc_id)
+        is_tied = reaches & has_last_id & (F.col("score") == last.score)
+        counts = F.count("*"), F.count_if(scored.row_no <= last.row_no)
+        repeats, wanted = scored.where(is_tied).agg(*counts).first()
+        reaching = _with_scores(whole, gains, settings).where(reaches)
+        if wanted == repeats:
+            return reaching.select("row.*")
+        tied = _with_scores(whole.where(has_last_id), gains, settings).where(is_tied)
+        numbered = materialize(_numbered(tied.select("row")), "repeats", scratch)
+        ranked = selection.with_rank(numbered, ["row_no"], "ranked-repeats", scratch)
+        first_repeats = materialize(ranked.where(ranked["rank"] <= wanted).select("row"), "drawn")
+        return reaching.where(~is_tied).select("row").union(first_repeats).select("row.*")
+
+
 def bucket_gains(
     documents: DataFrame, target: DataFrame, settings: ResamplingSettings = ResamplingSettings()
 ) -> np.ndarray:
@@ -139,16 +165,44 @@ def gumbel_noise(key: Column, seed: int) -> Column:
     return F.floor(-SCALE * F.ln(-F.ln(uniform)))
 
 
-def _drawn(scored: DataFrame, settings: ResamplingSettings, scratch_dir: str) -> Column:
-    """The condition that exactly the drawn rows meet."""
-    is_eligible = F.col("n_words") >= settings.min_words
-    eligible = scored.where(is_eligible)
+def _with_scores(rows: DataFrame, gains: np.ndarray, settings: ResamplingSettings) -> DataFrame:
+    score = F.col("weight") + gumbel_noise(F.col("doc_id"), settings.seed)
+    order = {"score": score, "lacks_id": F.isnull("doc_id")}
+    return with_weights(rows, gains, settings).drop("text").withColumns(order)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_no", F.monotonically_increasing_id())
+
+
+def _stored_scores(
+    documents: DataFrame, gains: np.ndarray, settings: ResamplingSettings, scratch_dir: str
+) -> DataFrame:
+    scores = _with_scores(documents.select("doc_id", "text"), gains, settings)
+    return materialize(_numbered(scores), "scores", scratch_dir)
+
+
+def _is_eligible(settings: ResamplingSettings) -> Column:
+    return F.col("n_words") >= settings.min_words
+
+
+def _last_drawn(scored: DataFrame, settings: ResamplingSettings, scratch_dir: str) -> Row | None:
+    """The row at the cutoff, or None if no row is drawn."""
+    eligible = scored.where(_is_eligible(settings))
     rows = eligible.count()
     wanted = settings.percent * rows // 100
     if not wanted:
-        return F.lit(False)
+        return None
     bracket = selection.find_bracket(eligible, rows, wanted, settings.bracketing)
-    last = selection.row_in_bracket(eligible, bracket, wanted, _TIES, scratch_dir)
-    own = (F.lit(last[name]).cast(scored.schema[name].dataType).alias(name) for name in _TIES)
-    wins_tie = (F.col("score") == last.score) & (F.struct(*_TIES) <= F.struct(*own))
-    return is_eligible & ((F.col("score") > last.score) | wins_tie)
+    return selection.row_in_bracket(eligible, bracket, wanted, _TIES, scratch_dir)
+
+
+def _reaches(
+    scored: DataFrame, last: Row | None, ties: list[str], settings: ResamplingSettings
+) -> Column:
+    """Whether a row is eligible and, by its score and these ``ties``, no later than ``last``."""
+    if last is None:
+        return F.lit(False)
+    own = (F.lit(last[name]).cast(scored.schema[name].dataType).alias(name) for name in ties)
+    wins_tie = (F.col("score") == last.score) & (F.struct(*ties) <= F.struct(*own))
+    return _is_eligible(settings) & ((F.col("score") > last.score) | wins_tie)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from riskgauge.llm import queries
 from riskgauge.llm.hashed_ngrams import ngram_checksums, split_terms
-from riskgauge.llm.resampling import ResamplingSettings, resample
+from riskgauge.llm.resampling import ResamplingSettings, drawn_documents, resample
 from riskgauge.llm.selection import Bracketing, find_bracket, row_in_bracket, with_rank
 from tests.llm.corpus import documents, lower, odd_documents, prose
+from tests.support import physical_plan
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
 
@@ -130,3 +131,29 @@ def test_odd_rows_and_an_empty_target(spark, percent):
 
 def test_an_empty_corpus(spark):
     assert not as_bag(resample(documents(spark, []), odd_documents(spark)))
+    assert drawn_documents(documents(spark, []), documents(spark, ["any text"])).isEmpty()
+
+
+def plainly_drawn(table, targets, percent):
+    """The whole rows that a full sort draws. Rows with one id are copies."""
+    rows = table.collect()
+    by_id = {row.doc_id: row for row in rows}
+    ranked = plain_resample([(row.doc_id, row.text) for row in rows], targets, percent)
+    return Counter(by_id[doc_id] for doc_id, *_, rank in ranked.elements() if rank)
+
+
+def test_the_drawn_documents_keep_their_columns_and_are_not_shuffled(spark):
+    texts = [None, "", "too short", *(prose(random.Random(n), 30) for n in range(80))]
+    clashing = (f"'taken' AS `{name}`" for name in ("score", "row", "weight", "a.b"))
+    rows = documents(spark, texts).selectExpr("*", *clashing)
+    drawn = drawn_documents(rows, documents(spark, texts[:9]))
+    assert drawn.columns == rows.columns and "Exchange" not in physical_plan(drawn)
+    assert Counter(drawn.collect()) == plainly_drawn(rows, texts[:9], 25)
+
+
+@pytest.mark.parametrize("repeated", [5, None])
+def test_only_as_many_repeats_are_drawn_as_the_cutoff_leaves_room_for(spark, repeated):
+    text = prose(random.Random(4), 30)
+    rows = documents(spark, [text] * 20, ids=[repeated] * 14 + list(range(6, 12)))
+    drawn = drawn_documents(rows, rows, ResamplingSettings(percent=50)).collect()
+    assert Counter(drawn) == plainly_drawn(rows, [text] * 20, 50) and len(drawn) == 10
