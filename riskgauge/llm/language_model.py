@@ -152,7 +152,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = with_computed(documents.select("doc_id", "text"), "text", score, _SCORED, _SLICE_SIZE)
     # The numbers are written down with their rows, so a recomputed task cannot change them.
     numbered = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(numbered, "scored-texts")
+    with temporary_table(numbered, "scored-texts") as stored:
+        return materialize(_with_base_scores(stored, model), "text-scores")
+
+
+def _with_base_scores(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """The result of :func:`score_texts`, once the counts of each row's ``rare`` words are added."""
     # The frequent words, which would be hot keys, never reach this join.
     rare = (
         scored.select("row", F.explode("rare").alias("key"))

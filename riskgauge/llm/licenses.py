@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskgauge.llm.bounded import MAX_BROADCAST_ROWS
 from riskgauge.llm.license_templates import TEMPLATES, Template
-from riskgauge.runtime import materialize, small_table
+from riskgauge.runtime import materialize, small_table, temporary_folder
 
 # Words consist of ASCII letters and digits, and everything outside ASCII. The separators are listed
 # one by one, which Java turns into a table lookup; a union of ranges is many times slower.
@@ -71,13 +71,14 @@ def license_spans(
     words = texts.select("row_key", _words("text").alias("words"))
     grams = _grams(words.withColumn("width", F.explode(F.lit(widths))), gram_words)
     hits = grams.drop("words").join(F.broadcast(places), "gram")
-    diagonals = materialize(_vote(hits), "license-candidates")
-    leaders = diagonals.where("leads").withColumn("anchor", F.array_min("anchors"))
-    spans = materialize(_verify(leaders, texts, patterns), "license-spans")
-    others = materialize(_untried(diagonals, spans), "license-retries")
-    if not others.isEmpty():
-        spans = spans.union(_verify(others, texts, patterns))
-    return _best(spans)
+    with temporary_folder(documents.sparkSession, "license-scan") as scratch:
+        diagonals = materialize(_vote(hits), "candidates", scratch)
+        leaders = diagonals.where("leads").withColumn("anchor", F.array_min("anchors"))
+        spans = materialize(_verify(leaders, texts, patterns), "verified", scratch)
+        others = materialize(_untried(diagonals, spans), "retries", scratch)
+        if not others.isEmpty():
+            spans = spans.union(_verify(others, texts, patterns))
+        return materialize(_best(spans), "license-spans")
 
 
 def _patterns(

@@ -3,10 +3,14 @@
 import random
 import re
 import string
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 
+from riskgauge.runtime import shared_folder
+from riskgauge.sources import files
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -84,3 +88,9 @@ def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         return pa.table(connection.sql(sql))
+
+
+def scratch_tables(spark) -> Counter:
+    """How many tables of each purpose the shared folder holds."""
+    names = files.list_names(spark, shared_folder(spark))
+    return Counter(name.rpartition("-")[0] for name in names)

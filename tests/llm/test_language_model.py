@@ -18,7 +18,7 @@ from riskgauge.llm.attention import (
     improve_decisions,
 )
 from riskgauge.llm.language_model import LanguageSettings, fit_language_model, score_texts
-from tests.llm.corpus import documents, lower, odd_documents, prose, words_of
+from tests.llm.corpus import documents, lower, odd_documents, prose, scratch_tables, words_of
 
 SHAPE, IDS = Shape(width=8, stride=4, overlap=3), 9
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -167,7 +167,9 @@ def test_odd_rows_are_scored_and_rare_words_are_joined(spark):
     training = rows.where("doc_id IS NULL OR doc_id != 6")
     fitted = fit_language_model(training, BYTES, QUICK)
     assert 0 < len(fitted.frequent.keys) <= 30 < fitted.distinct_words
+    earlier = scratch_tables(spark)
     scored = score_texts(rows, fitted).collect()
+    assert scratch_tables(spark) - earlier == {"text-scores": 1}
     assert len(scored) == rows.count()
     texts = dict(rows.select("doc_id", "text").collect())
     assert_base_scores(scored, texts, [row.text for row in training.collect()])

@@ -6,7 +6,7 @@ import pytest
 
 from riskgauge.llm import licenses, queries
 from riskgauge.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
-from tests.llm.corpus import documents, lower, odd_documents, prose
+from tests.llm.corpus import documents, lower, odd_documents, prose, scratch_tables
 from tests.support import physical_plan, tuples
 
 
@@ -141,9 +141,18 @@ def test_a_notice_is_found_where_stray_hits_outvote_each_of_its_pieces(spark):
     assert tuples(spans, "start_word", "end_word", "similarity") == [(7, 55, pytest.approx(0.8))]
 
 
-def test_every_template_finds_itself_without_python(spark):
+def test_every_template_finds_itself_without_python(spark, monkeypatch):
+    store, plans = licenses.materialize, []
+
+    def recorded(rows, *place):
+        plans.append(physical_plan(rows))
+        return store(rows, *place)
+
+    monkeypatch.setattr(licenses, "materialize", recorded)
+    earlier = scratch_tables(spark)
     spans = licenses.license_spans(documents(spark, [text for _, text in TEMPLATES]))
     assert spans.where("doc_id = template AND similarity = 1").count() == len(TEMPLATES)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(spans))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+    assert len(plans) == 4 and scratch_tables(spark) - earlier == {"license-spans": 1}
     with pytest.raises(ValueError, match="need words"):
         licenses.license_spans(documents(spark, []), [Template("empty", "...")])
