@@ -6,6 +6,7 @@ the other kinds, and the harmless values that look like them. No value here is a
 
 import base64
 import random
+import re
 import string
 import uuid
 from collections.abc import Iterator, Sequence
@@ -34,12 +35,16 @@ ASSIGNMENTS = (
     "--{name} {value}",
     "<{name}>{value}</{name}>",
     "the {name} is {value}",
+    "{other} {name} is {value}.",
+    "{other}={other};{name}={value};{other}={other}",
+    "https://{other}.example.org/{other}?{name}={value}&{other}={other}",
 )
 CARRIERS = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
     "postgres://{name}:{value}@db.example.com/{name}",
     "https://{name}:{value}@{name}.example.org",
+    "curl -u {name}:{value} https://{name}.example.org",
 )
 # What stands where a secret would, without being one.
 PLACEHOLDERS = "null None true required ******** ${SECRET} <redacted> os.environ getToken()".split()
@@ -83,13 +88,14 @@ class _Draw(random.Random):
             lambda: self._assigned(SECRET_NAMES, self._key(), is_secret=True): 5,
             lambda: self._assigned(SECRET_NAMES, self._password(), is_secret=True): 4,
             lambda: _filled(self.choice(CARRIERS), self._name(), self._key(), is_secret=True): 2,
-            lambda: _filled(self.choice(CARRIERS[2:]), self._name(), self._password(), True): 1,
+            lambda: _filled(self.choice(CARRIERS[2:]), self._name(), self._password(), True): 2,
             lambda: _filled("{value}", "", self._token(), is_secret=True): 3,
             lambda: self._assigned(PLAIN_NAMES, self._token(), is_secret=True): 1,
             self._private_key: 1,
             lambda: self._assigned(PLAIN_NAMES, self._lookalike(), is_secret=False): 7,
             lambda: self._assigned(SECRET_NAMES, self._placeholder(), is_secret=False): 3,
             lambda: Example(self._lookalike()): 5,
+            lambda: Example(self._link()): 3,
             lambda: Example(self.choice(SECRET_NAMES)): 1,
             self._code: 8,
         }
@@ -99,6 +105,7 @@ class _Draw(random.Random):
         name = self.choice(["", "", f"{self._name()}_"]) + self.choice(names)
         spelled = self.choice([name, name, name.upper(), name.replace("_", "-")])
         template = self.choice(ASSIGNMENTS).replace('"', self.choice("'\""))
+        template = re.sub("{other}", lambda _: self._name(), template)
         return _filled(template, spelled, value, is_secret)
 
     def _name(self) -> str:
@@ -168,6 +175,17 @@ class _Draw(random.Random):
             pieces += [name, joint, self.choice(["", " "])]
         return Example("".join(pieces).strip())
 
+    def _link(self) -> str:
+        """A web address with an opaque id, such as videos, shared files and short links have."""
+        host = f"{self._name()}.{self._name()}.{self.choice(['com', 'org', 'net'])}"
+        opaque = self._characters(_ALPHANUMERIC, *self.choice([(6, 12), (6, 12), (13, 44)]))
+        field = self.choice([self._name()[0], self._name(), self.choice(PLAIN_NAMES)])
+        folders = "".join(f"{self._name()}/" for _ in range(self.randint(0, 2)))
+        in_path = opaque + self.choice(["", "", f"/{self._name()}", ".png", ".html"])
+        further = self.choice(["", f"&{self._name()}={self._name()}"])
+        in_query = f"{self._name()}?{field}={opaque}{further}"
+        return f"https://{host}/{folders}{self.choice([in_path, in_query])}"
+
     def _lookalike(self) -> str:
         first, second, third = (self._name() for _ in range(3))
         small = [self.randint(1, 255) for _ in range(4)]

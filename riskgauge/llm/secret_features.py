@@ -146,6 +146,10 @@ def _templates(tokens: Tokens, vocabulary: np.ndarray) -> Iterator[tuple[np.ndar
     yield words[runs[:-1]][run_of] * 2 + is_first, n_words * 2
     for distance in (0, 1, 2, -1):
         yield _shifted(words, distance, offsets), n_words
+    # A mark before the next name, as in "a=1&b=2", ends a value. Elsewhere it may be part of one.
+    is_equals_sign = tokens.spans.data[tokens.spans.starts] == ord("=")
+    is_name = _shifted(is_equals_sign, -1, offsets)[runs[1:] - 1][run_of]
+    yield words * 4 + is_name * 2 + _shifted(is_name, -1, offsets), n_words * 4
     # The last words before a token's run, however many marks lie between.
     is_word = tokens.classes & _ALPHANUMERIC > 0
     before = np.append(0, is_word.cumsum())

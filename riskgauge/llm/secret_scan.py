@@ -4,6 +4,7 @@ Three fixed rules find the plainest secrets. A conditional random field
 (:mod:`riskgauge.llm.chain_crf`) tags every token as the beginning of a secret, inside one or
 outside, and so adds those that no rule describes: unfamiliar names and formats, passwords with
 punctuation, credentials in URLs and private keys. Both run inside the scan, with no shuffle.
+A tag covers a whole token, so a secret glued to an option, as in ``-pVALUE``, may be missed.
 """
 
 import re
