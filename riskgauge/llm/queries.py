@@ -187,7 +187,8 @@ def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, from the fixed rules and a tagger fitted on the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return summarize_secrets(secret_scan.scan_secrets(documents, secret_scan.fit_tagger(documents)))
+    tagger = secret_scan.fit_tagger(documents)
+    return summarize_secrets(secret_scan.scan_secrets(documents, tagger, whole_matches=True))
 
 
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,17 +150,20 @@ def fit_texts(
     return SecretTagger(vocabulary, fit_chains(features[:, kept], tags[kept], chains, *fitting))
 
 
-def scan_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text") -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, tagger: SecretTagger, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by kind.
 
     Every row is scanned whole and on its own, however long or repeated it is. Rules may overlap
     one another; a tagged stretch is listed unless it lies inside what a rule found. A null or empty
     text has an empty list, an empty table stays empty, and an input column of that name is
-    replaced.
+    replaced. An assignment's stretch is its value; with ``whole_matches`` it starts at its name.
     """
 
     def scan(parts: Iterator[pa.Array]) -> Iterator[list]:
-        return ([pa.array(find_secrets(texts, tagger), pa.list_(_SECRET))] for texts in parts)
+        for texts in parts:
+            yield [pa.array(find_secrets(texts, tagger, whole_matches), pa.list_(_SECRET))]
 
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return with_computed(documents, text, scan, schema)
@@ -187,24 +190,28 @@ def mask_secrets(
     return with_computed(documents, text, rewrite, "masked_text string, n_masked bigint")
 
 
-def find_secrets(texts: pa.Array, tagger: SecretTagger) -> list[list[Secret]]:
+def find_secrets(
+    texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False
+) -> list[list[Secret]]:
     """What :func:`scan_secrets` lists for each text of a batch."""
-    found = rule_spans(texts)
+    found = rule_spans(texts, whole_matches)
     for row, secret in tagger.spans(texts):
         found[row].append(secret)
     return [_in_order(secrets) if secrets else secrets for secrets in found]
 
 
-def rule_spans(texts: pa.Array) -> list[list[Secret]]:
+def rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
     """For each text, the secrets among each rule's leftmost matches that do not overlap."""
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in RULES.items():
         exact = re.compile(pattern, re.ASCII)
+        listed = 0 if whole_matches else exact.groups
         # Arrow's automaton passes over the many texts without a match far faster.
         matching = pc.match_substring_regex(texts, pattern).fill_null(False)
         for row in np.flatnonzero(matching).tolist():
-            spans = (match.span(exact.groups) for match in exact.finditer(texts[row].as_py()))
-            found[row] += [Secret(kind, a, b) for a, b in spans if b - a >= min_length]
+            for match in exact.finditer(texts[row].as_py()):
+                if len(match[exact.groups]) >= min_length:
+                    found[row].append(Secret(kind, *match.span(listed)))
     return found
 
 
