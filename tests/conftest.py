@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from riskgauge.session import session_builder
+from riskgauge.sources import formats
 from tests.awkward_tables import write_tables
 
 
@@ -41,3 +42,16 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every table that is handed to a writer from now on."""
+    writer, tables = formats.writer, []
+
+    def noting(rows, file_format):
+        tables.append(rows)
+        return writer(rows, file_format)
+
+    monkeypatch.setattr(formats, "writer", noting)
+    return tables
