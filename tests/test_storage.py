@@ -14,7 +14,7 @@ from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved
 from riskgauge.sources.tables import read_table
 from riskgauge.sources.upserts import KeyedTable, SeriesTable
 from tests.awkward_tables import ODD_SYMBOLS
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, shuffle_keys, tuples
 
 SCHEMA = "symbol string, day date, value int"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -258,3 +258,15 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_oversized_table_is_refused_instead_of_cut(spark):
     with pytest.raises(ValueError, match="more than 3 rows"):
         runtime.collect_bounded(spark.range(4), 3, "the table")
+
+
+def test_replacing_the_end_of_a_series_shuffles_no_stored_row(
+    spark, tmp_path, written, no_broadcasts
+):
+    schema = "symbol string, trade_date date, value int"
+    series = SeriesTable(spark, str(tmp_path), schema, Layout("trade_date", 12, "symbol"))
+    series.overwrite(runtime.small_table(spark, [("A", MONDAY, 1), ("A", TUESDAY, 2)], schema))
+    starts = runtime.small_table(spark, [("A", TUESDAY)], "symbol string, refresh_from date")
+    series.replace_from(starts, runtime.small_table(spark, [("A", TUESDAY, 3)], schema))
+    assert shuffle_keys(physical_plan(written[-1])) == []
+    assert tuples(series.read(), "value") == [(1,), (3,)]
