@@ -270,3 +270,9 @@ def test_replacing_the_end_of_a_series_shuffles_no_stored_row(
     series.replace_from(starts, runtime.small_table(spark, [("A", TUESDAY, 3)], schema))
     assert shuffle_keys(physical_plan(written[-1])) == []
     assert tuples(series.read(), "value") == [(1,), (3,)]
+
+
+def test_a_large_csv_table_is_saved_as_files_that_several_tasks_can_read(spark, tmp_path):
+    saved = overwrite_table(spark.range(250_000, numPartitions=1), str(tmp_path), "csv")
+    by_file = saved.groupBy("_metadata.file_name").count()
+    assert tuples(by_file, "count") == [(50_000,), (100_000,), (100_000,)]
