@@ -4,7 +4,7 @@ A file has the date first, whatever its header, and then Open, High, Low, Close,
 indicators in any order. It may also have a ``risk_label``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS
 from riskgauge.operators import bar_csv
 from riskgauge.operators.labels import fill_risk_labels
-from riskgauge.operators.rows import greatest_per_key
+from riskgauge.operators.rows import greatest_per_key, narrowed
 from riskgauge.runtime import materialize, small_table
 from riskgauge.sources import files
 from riskgauge.sources.bar_files import BarFolder, percent_decode, write_bar_files
@@ -27,28 +27,38 @@ def write_feature_files(features: DataFrame, folder: str) -> int:
     line = F.concat_ws(",", "trade_date", *fields)
     header = F.lit(",".join(["Date", *_HEADERS.values()]))
     text = F.concat_ws("\n", header, F.sort_array(F.collect_list(line)), F.lit(""))
-    return write_bar_files(features.groupBy("symbol").agg(text.alias("csv_text")), folder, shards=0)
+    # Shuffled first, the rows travel as numbers and not as their far longer lines.
+    series = features.repartition("symbol").groupBy("symbol")
+    return write_bar_files(series.agg(text.alias("csv_text")), folder, shards=0)
 
 
-def read_feature_files(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:
+def read_feature_files(
+    spark: SparkSession,
+    source: str | Mapping[str, str],
+    needed: Sequence[str] = BAR_VALUES + INDICATORS,
+) -> DataFrame:
     """The labelled feature table in a folder of such files, or in the file given for each symbol.
 
     A file without labels gets them from its own volatility, and of a repeated date the last line
     counts. Missing files raise a FileNotFoundError and missing columns a ValueError, naming them.
+    Of the values that are not ``needed``, ``_others`` tells only whether a row has them all.
     """
     is_listed = isinstance(source, Mapping)
     paths = list(source.values()) if is_listed else [source]
     if missing := [str(path) for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"feature files are missing: {', '.join(missing)}")
     texts = _listed(spark, source) if is_listed else BarFolder(spark, source).all_texts()
-    lines = materialize(bar_csv.parse_lines(texts, _HEADERS, ["risk_label"]), "feature-lines")
+    parsed = bar_csv.parse_lines(texts, _HEADERS, ["risk_label"])
+    kept = [name for name in parsed.columns if name not in _HEADERS or name in (*needed, "rv_21")]
+    lines = materialize(narrowed(parsed, kept), "feature-lines")
     lacking = lines.where("line_no = 1 AND missing_columns != ''").orderBy("symbol")
     if faults := lacking.select("symbol", "missing_columns").take(_MAX_NAMED_FILES):
         reasons = (f"the file of {symbol} lacks columns: {names}" for symbol, names in faults)
         raise ValueError("; ".join(reasons))
-    days = greatest_per_key(bar_csv.bars_of(lines), DAY_KEY, ["line_no"])
-    label = days.risk_label.try_cast("int").alias("risk_label")
-    return fill_risk_labels(days.select(*DAY_KEY, *BAR_VALUES, *INDICATORS, label))
+    # A symbol's lines are no more than one task has read, so one shuffle serves all later steps.
+    series = bar_csv.bars_of(lines).repartition("symbol")
+    days = greatest_per_key(series, DAY_KEY, ["line_no"]).drop("line_no")
+    return fill_risk_labels(days.withColumn("risk_label", days.risk_label.try_cast("int")))
 
 
 def _listed(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
