@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskgauge import runtime
-from riskgauge.sources import exports, files
+from riskgauge.plans import features, features_sql
+from riskgauge.sources import exports, files, formats
 from riskgauge.sources.bar_files import SHARDS, BarFolder, write_bar_files
 from riskgauge.sources.landing import deliveries, land, read_landing
 from riskgauge.sources.partitioned import Layout, PartitionedTable
@@ -14,7 +15,7 @@ from riskgauge.sources.saved import has_saved_table, overwrite_table, read_saved
 from riskgauge.sources.tables import read_table
 from riskgauge.sources.upserts import KeyedTable, SeriesTable
 from tests.awkward_tables import ODD_SYMBOLS
-from tests.support import assert_same_rows, physical_plan, shuffle_keys, tuples
+from tests.support import assert_same_rows, physical_plan, run_sql, shuffle_keys, tuples
 
 SCHEMA = "symbol string, day date, value int"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -276,3 +277,10 @@ def test_a_large_csv_table_is_saved_as_files_that_several_tasks_can_read(spark,
     saved = overwrite_table(spark.range(250_000, numPartitions=1), str(tmp_path), "csv")
     by_file = saved.groupBy("_metadata.file_name").count()
     assert tuples(by_file, "count") == [(50_000,), (100_000,), (100_000,)]
+
+
+def test_the_feature_table_is_read_back_whole_from_bounded_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(formats, "CSV_ROWS_PER_FILE", 100)
+    saved = features.market_features_job(spark, awkward_dir)
+    assert max(tuples(saved.groupBy("_metadata.file_name").count(), "count")) == (100,)
+    assert_same_rows(saved, run_sql(features_sql.MARKET_FEATURES_JOB, awkward_dir))
