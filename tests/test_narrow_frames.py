@@ -1,14 +1,40 @@
 """Values that no model reads are not shuffled, though a gap in one still drops its row."""
 
 import math
+import re
 
 import pandas as pd
+import pytest
 
 from riskgauge.columns import INDICATORS, MARKET_FEATURES
 from riskgauge.operators.frames import training_frame
 from riskgauge.sources.feature_files import read_feature_files
 from tests.support import physical_plan, shuffle_keys, tuples
 
+# The day's key, three features, the volatility in three forms, and one mark for all other columns.
+FRAME_COLUMNS = 9
+
+
+@pytest.fixture
+def features_path(spark, tmp_path):
+    """Thirty saved days, of which days 5, 6 and 7 have a gap in a column that is no feature."""
+    path = str(tmp_path / "features.parquet")
+    spark.range(30).selectExpr(
+        "'A' AS symbol",
+        "date_add('2024-01-01', int(id)) AS trade_date",
+        *(f"double(id) AS {name}" for name in ("rv_21", *MARKET_FEATURES)),
+        "if(id = 5, NULL, 'text') AS `a.note`",
+        "if(id = 6, float('NaN'), float(1)) AS weight",
+        "if(id = 7, double('NaN'), 1d) AS ema12",
+    ).write.parquet(path)
+    return path
+
+
+def shuffled_columns(rows, capsys) -> list[int]:
+    rows.explain("formatted")
+    inputs = re.findall(r"Input \[(\d+)\].*\nArguments: hashpartitioning", capsys.readouterr().out)
+    return list(map(int, inputs))
+
 
 def test_feature_files_are_shuffled_once_and_without_unused_values(spark, tmp_path):
     names = ["Open", "High", "Low", "Close", "Volume", *INDICATORS]
@@ -19,3 +45,9 @@ def test_feature_files_are_shuffled_once_and_without_unused_values(spark, tmp_pa
     plan = physical_plan(frame)
     assert shuffle_keys(plan) == ["symbol"] and "ema12" not in plan
     assert tuples(frame.selectExpr("day(trade_date) AS day", "atr_norm")) == [(2, 1), (4, 3)]
+
+
+def test_a_frame_shuffles_one_mark_in_place_of_all_unused_columns(spark, features_path, capsys):
+    frame = training_frame(spark.read.parquet(features_path))
+    assert shuffled_columns(frame, capsys) == [FRAME_COLUMNS]
+    assert tuples(frame, "atr_norm") == [(day - 1,) for day in range(1, 30) if not 5 <= day <= 7]
