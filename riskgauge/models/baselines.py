@@ -1,5 +1,6 @@
 """Stock MLlib classifiers, as yardsticks for the boosted model."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline
@@ -13,6 +14,9 @@ from riskgauge.columns import PROBABILITIES
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.folds import class_weights
 
+# MLlib caches its rows as objects, which take several times the room of the stored ones.
+MAX_ROWS_PER_TASK = 250_000
+
 _TARGET = {"labelCol": "risk_label", "weightCol": "class_weight"}
 
 
@@ -35,6 +39,9 @@ def fit_and_predict(
     """Fit with balanced class weights; add ``prediction`` and the probabilities to ``unseen``."""
     # One row per class.
     weights = F.broadcast(class_weights(training, folds=[]))
+    tasks = math.ceil(training.count() / MAX_ROWS_PER_TASK)
+    if tasks > training.rdd.getNumPartitions():
+        training = training.repartition(tasks)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = Pipeline(stages=[assembler, classifier]).fit(training.join(weights, "risk_label"))
     odds = vector_to_array(F.col("probability"))
