@@ -2,6 +2,7 @@
 
 import math
 import random
+from contextlib import closing
 from dataclasses import replace
 from itertools import permutations
 
@@ -256,3 +257,13 @@ def test_rows_that_reach_the_same_leaves_share_their_margins():
     assert {(len(tree.nodes), tree.nodes[0].train_rows) for tree in fitted.trees} == {(15, 20_000)}
     assert rows.margins.shape[1] < len(days) / 10
     np.testing.assert_array_equal(rows.margins[:, rows.groups], fitted.margins(columns, len(days)))
+
+
+def test_the_rows_that_one_task_bins_for_many_fits_are_dealt_to_several(spark, monkeypatch):
+    monkeypatch.setattr(distributed, "MAX_ROWS_PER_TASK", 1000)
+    days = spark.range(1000, numPartitions=1).selectExpr("id AS x", "int(id % 3) AS risk_label")
+    fits = [Fit({"x": np.array([500.0])}, np.ones(3), RiskModel(("x",), ()))] * 5
+    rows = training.training_rows(days, [F.lit(True)] * 5, ["x"])
+    with closing(distributed.DistributedRows(rows, fits, 5000)) as data:
+        by_task = data._blocks.groupBy(F.spark_partition_id()).count()
+        assert tuples(by_task, "count") == [(1,)] * 5
