@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from riskgauge.columns import INDICATORS, MARKET_FEATURES
+from riskgauge.jobs.studies import train_and_evaluate
+from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.frames import training_frame
 from riskgauge.sources.feature_files import read_feature_files
 from tests.support import physical_plan, shuffle_keys, tuples
@@ -51,3 +53,12 @@ def test_a_frame_shuffles_one_mark_in_place_of_all_unused_columns(spark, feature
     frame = training_frame(spark.read.parquet(features_path))
     assert shuffled_columns(frame, capsys) == [FRAME_COLUMNS]
     assert tuples(frame, "atr_norm") == [(day - 1,) for day in range(1, 30) if not 5 <= day <= 7]
+
+
+def test_the_training_job_shuffles_only_its_features(
+    spark, features_path, tmp_path, written, capsys
+):
+    folders = str(tmp_path / "model"), str(tmp_path / "results")
+    settings = BoostingSettings(rounds=1, max_depth=1)
+    assert train_and_evaluate(spark, features_path, *folders, settings).count() == 26
+    assert shuffled_columns(written[0], capsys) == [FRAME_COLUMNS]
