@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from riskgauge.columns import ALL_FEATURES, MARKET_FEATURES, PROBABILITIES
 from riskgauge.models import distributed, shapley, store, training
-from riskgauge.models.boosting import BinnedRows, Fit, HeldRows, boost
+from riskgauge.models.boosting import BinnedRows, Fit, HeldRows, Level, boost
 from riskgauge.models.scoring import loss_curve, predict, predict_per_symbol
 from riskgauge.models.trees import BoostingSettings, Node, RiskModel, Tree
 from riskgauge.plans import verdicts
 from riskgauge.plans.regimes import sentiment_training_frame
 from riskgauge.runtime import materialize
 from tests.awkward_tables import random_tree
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, shuffle_keys, tuples
 
 QUICK = BoostingSettings(rounds=3, max_depth=3)
 
@@ -267,3 +267,19 @@ def test_the_rows_that_one_task_bins_for_many_fits_are_dealt_to_several(spark, m
     with closing(distributed.DistributedRows(rows, fits, 5000)) as data:
         by_task = data._blocks.groupBy(F.spark_partition_id()).count()
         assert tuples(by_task, "count") == [(1,)] * 5
+
+
+def test_large_histograms_are_shuffled_in_slices_and_not_sum_by_sum(spark, monkeypatch):
+    monkeypatch.setattr(distributed, "MAX_ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(distributed, "MAX_BYTES_TO_COLLECT", 0)
+    days = spark.range(6000, numPartitions=3).selectExpr("id % 2000 AS x", "0 AS risk_label")
+    to_arrow, plans = type(days).toArrow, []
+    monkeypatch.setattr(
+        type(days), "toArrow", lambda rows: plans.append(physical_plan(rows)) or to_arrow(rows)
+    )
+    fit = Fit({"x": np.arange(1999) + 0.5}, np.ones(3), RiskModel(("x",), ()))
+    rows = training.training_rows(days, [F.lit(True)], ["x"])
+    with closing(distributed.DistributedRows(rows, [fit], 6000)) as data:
+        (sums,) = data.histograms([Level([Tree(1, 0, (Node(),))], [(0, 0)])])
+    np.testing.assert_allclose(sums[:, 0, 0].T, [[-2, 1, 3]] * 2000)
+    assert shuffle_keys(plans[0]) == ["start"] and "explode" not in plans[0]

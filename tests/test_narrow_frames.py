@@ -10,7 +10,9 @@ from riskgauge.columns import INDICATORS, MARKET_FEATURES
 from riskgauge.jobs.studies import train_and_evaluate
 from riskgauge.models.trees import BoostingSettings
 from riskgauge.operators.frames import training_frame
+from riskgauge.operators.labels import risk_thresholds
 from riskgauge.sources.feature_files import read_feature_files
+from riskgauge.sources.saved import read_saved_table
 from tests.support import physical_plan, shuffle_keys, tuples
 
 # The day's key, three features, the volatility in three forms, and one mark for all other columns.
@@ -62,3 +64,22 @@ def test_the_training_job_shuffles_only_its_features(
     settings = BoostingSettings(rounds=1, max_depth=1)
     assert train_and_evaluate(spark, features_path, *folders, settings).count() == 26
     assert shuffled_columns(written[0], capsys) == [FRAME_COLUMNS]
+
+
+def test_the_training_job_finds_labels_and_their_thresholds_in_one_pass(
+    spark, features_path, tmp_path, written
+):
+    day = spark.read.parquet(features_path).where("rv_21 = 9")
+    lone_days = day.replace("A", "B").union(day.replace("A", None))
+    without_volatility = day.replace("A", "C").replace(9.0, math.nan, "rv_21")
+    lone_days.union(without_volatility).write.mode("append").parquet(features_path)
+    model_dir, results_dir = str(tmp_path / "model"), str(tmp_path / "results")
+    settings = BoostingSettings(rounds=1, max_depth=1)
+    days = train_and_evaluate(spark, features_path, model_dir, results_dir, settings)
+    assert sum(physical_plan(rows).count("percentile(") for rows in written) == 1
+
+    features = spark.read.parquet(features_path)
+    frame, expected = training_frame(features), risk_thresholds(features)
+    assert tuples(days, *frame.columns) == tuples(frame)
+    saved = read_saved_table(spark, f"{results_dir}/thresholds", expected.schema.toDDL())
+    assert tuples(saved) == tuples(expected) and saved.count() == 4
