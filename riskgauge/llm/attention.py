@@ -11,7 +11,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
-from types import EllipsisType
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,14 @@ from riskgauge.llm.arrays import offsets_of, owners, ranges, reduce_lists
 WEIGHTS = ("embeddings", "matching", "mixing", "distances", "decisions")
 
 _WINDOWS_AT_ONCE = 96
+# What does not depend on the weights is laid out for so many gradient steps together.
+_STEPS_AT_ONCE = 16
 # Beyond this, the exponential of an attention score could overflow in single precision.
 _MAX_SCORE = 30.0
-# Most turns are taken at these few nodes next to the root, where whole matrices are cheaper.
-_CROWN_NODES = 60
+# So many tokens that lie side by side in the tree share one matrix of the nodes that they pass.
+_TILE_TOKENS = 32
+# Every tile holds these nodes next to the root, so no path has to list them.
+_CROWN_NODES = 3
 
 
 @dataclass(frozen=True)
@@ -46,27 +50,81 @@ class Paths(NamedTuple):
 
     def only(self, kept: np.ndarray) -> "Paths":
         """The same paths with just the ``kept`` turns."""
-        sides = self.sides[kept].astype(np.float32)
-        return Paths(self.nodes[kept].astype(np.intp), sides, offsets_of(kept)[self.offsets])
+        return Paths(self.nodes[kept], self.sides[kept], offsets_of(kept)[self.offsets])
 
-    def turns(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slot, node and side of every turn toward ``targets``. A target of -1 has none."""
-        starts = self.offsets[targets]
-        depths = (self.offsets[targets + 1] - starts) * (targets >= 0)
-        slots = owners(depths)
-        turns = (starts + depths - depths.cumsum())[slots] + np.arange(len(slots))
-        return slots, self.nodes[turns], self.sides[turns]
+
+class Tiles(NamedTuple):
+    """The tokens of a batch in the order of their targets from left to right, in equal tiles.
+
+    Tile t holds the tokens ``slots[t]`` and all ``nodes[t]`` that they pass, filled up with -1.
+    ``sides[t]`` has their turns by node and token, with 0 where a token does not pass. Slot i is
+    found again at ``places[i]``.
+    """
+
+    slots: np.ndarray
+    places: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
 
 
 class SplitPaths(NamedTuple):
-    """Paths cut in two: the ``crown`` has the tree's last nodes, and ``twigs`` the others.
+    """Paths cut in two: the ``crown`` lists the tree's last nodes, and ``twigs`` has the others.
 
-    The crown is a matrix of sides by id and node, with 0 where an id does not pass. Its extra last
-    row, for the target -1, passes nowhere.
+    ``ranks`` numbers the ids from left to right. A node's row of ``spans`` has the ranks at which
+    its left side starts, its right side starts, and both have ended. Each has an extra last row, so
+    that the target -1 passes no node and no target passes the node -1.
     """
 
     twigs: Paths
     crown: np.ndarray
+    ranks: np.ndarray
+    spans: np.ndarray
+
+    def tiles(self, targets: np.ndarray) -> list[Tiles]:
+        """The turns of each batch, which is a row of ``targets``. Idle slots fill its last tile."""
+        idle = -targets.shape[1] % _TILE_TOKENS
+        targets = np.pad(targets, [(0, 0), (0, idle)], constant_values=-1)
+        slots = self.ranks.take(targets).argsort(kind="stable")
+        places = np.empty_like(slots)
+        order = slots + np.arange(0, slots.size, slots.shape[1])[:, None]
+        places.ravel()[order] = np.arange(slots.shape[1])
+        ids = targets.take(order).reshape(-1, _TILE_TOKENS)
+        ranks = self.ranks.take(ids)
+        nodes, sizes = self._passed(ids, ranks)
+
+        borders = self.spans.take(nodes, 0).T.copy()
+        before = np.zeros(borders.shape, np.uint8)
+        for column in ranks.T.copy():
+            before += (column < borders).view(np.uint8)
+        left, right, end = before.astype(np.int32)
+        patterns = (left * (_TILE_TOKENS + 1) + right) * (_TILE_TOKENS + 1) + end
+        sides = _side_patterns().take(patterns.T, 0)
+
+        slots, nodes, sides, sizes = (
+            by_tile.reshape(len(targets), -1, *by_tile.shape[1:])
+            for by_tile in (slots.reshape(ids.shape), nodes, sides, sizes)
+        )
+        return [
+            Tiles(slots[n], places[n], nodes[n, :, :most], sides[n, :, :most])
+            for n, most in enumerate(sizes.max(axis=1).tolist())
+        ]
+
+    def _passed(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct nodes above each tile of ``ids``, filled up with -1, and their number."""
+        # A token brings into its tile the nodes that start to the right of the token before it.
+        uncovered = np.zeros_like(ranks)
+        uncovered[:, 1:] = ranks[:, :-1] + 1
+        firsts = np.flatnonzero((ranks >= uncovered) & (ids >= 0))
+        starts = self.twigs.offsets.take(ids.take(firsts))
+        depths = self.twigs.offsets[1:].take(ids.take(firsts)) - starts
+        paths = owners(depths)
+        turns = (starts + depths - depths.cumsum()).take(paths) + np.arange(len(paths))
+        passed = self.twigs.nodes.take(turns)
+        new = np.flatnonzero(self.spans[:, 0].take(passed) >= uncovered.take(firsts).take(paths))
+        sizes = np.bincount((firsts // _TILE_TOKENS).take(paths.take(new)), minlength=len(ids))
+        twigs = np.full((len(ids), sizes.max()), -1)
+        twigs[np.arange(sizes.max()) < sizes[:, None]] = passed.take(new)
+        return np.hstack([np.tile(self.crown, (len(ids), 1)), twigs]), len(self.crown) + sizes
 
 
 class CodeTree(NamedTuple):
@@ -108,9 +166,16 @@ class CodeTree(NamedTuple):
         """The paths, cut below the ``crown_nodes`` busiest nodes, which are the last ones."""
         paths, inner = self.paths(), len(self.parents) // 2
         border = max(inner - crown_nodes, 0)
-        high, crown = paths.nodes >= border, np.zeros((inner + 2, inner - border), np.float32)
-        crown[owners(np.diff(paths.offsets))[high], paths.nodes[high] - border] = paths.sides[high]
-        return SplitPaths(paths.only(~high), crown)
+        left, right = (
+            np.bincount(paths.nodes[paths.sides == side], minlength=inner) for side in (-1, 1)
+        )
+        ranks = reduce_lists(np.add, left[paths.nodes] * (paths.sides > 0), paths.offsets)
+        starts = np.full(inner, inner)
+        np.minimum.at(starts, paths.nodes, np.repeat(ranks, np.diff(paths.offsets)))
+        spans = np.zeros((inner + 1, 3), np.min_scalar_type(inner + 2))
+        spans[:-1] = np.column_stack([starts, left, right]).cumsum(axis=1)
+        ranks = np.append(ranks, inner + 1).astype(spans.dtype)
+        return SplitPaths(paths.only(paths.nodes < border), np.arange(border, inner), ranks, spans)
 
 
 class Windows(NamedTuple):
@@ -153,12 +218,32 @@ class AttentionModel(NamedTuple):
         return np.exp(self.distances)[back] * (back >= 0)
 
 
+class WeightTable:
+    """All weights of a model as the ``rows`` of one matrix, so that a step updates them at once."""
+
+    def __init__(self, model: AttentionModel):
+        self.shape, self.tree, width = model.shape, model.tree, model.shape.width
+        self._shapes = {name: getattr(model, name).shape for name in WEIGHTS}
+        *starts, end = offsets_of([-(-getattr(model, name).size // width) for name in WEIGHTS])
+        self.starts, self.rows = dict(zip(WEIGHTS, starts)), np.zeros((end, width), np.float32)
+        for name in WEIGHTS:
+            self.part(name)[:] = getattr(model, name)
+
+    def part(self, name: str) -> np.ndarray:
+        """A view of the weights of one name."""
+        shape = self._shapes[name]
+        return self.rows[self.starts[name] :].ravel()[: math.prod(shape)].reshape(shape)
+
+    def model(self) -> AttentionModel:
+        """The model whose weights are views of the rows."""
+        return AttentionModel(self.shape, self.tree, *map(self.part, WEIGHTS))
+
+
 class Reader:
     """A model with the tables that one task builds from it to read texts quickly."""
 
     def __init__(self, model: AttentionModel):
         self.model, self._gates = model, np.tile(model.gates(), (_WINDOWS_AT_ONCE, 1, 1))
-        self._queries = model.embeddings @ model.matching
         # The last column sums the attention weights, which is what they have to be divided by.
         self._values = model.embeddings @ model.mixing
         self._values[:, -1] = 1
@@ -212,25 +297,27 @@ class Reader:
         slots = _WINDOWS_AT_ONCE * stride
         inputs = np.pad(inputs, (0, (overlap - len(inputs)) % slots))
         if len(self._held) < len(places):
-            self._held = np.empty((len(places), width), np.float32)
+            self._held = _aligned(len(places), width)
         # The buffers of a batch are reused, and together fit in a processor's cache.
-        embedded, mixed = np.empty((2, overlap + slots, width), np.float32)
-        keys, values = (
-            sliding_window_view(rows, overlap + stride, axis=0)[::stride]
-            for rows in (embedded, mixed)
-        )
-        queries, context = np.empty((2, _WINDOWS_AT_ONCE, stride, width), np.float32)
-        weights, flat = np.empty_like(self._gates), context.reshape(slots, width)
+        embedded, mixed = _aligned(2, overlap + slots, width)
+        # Products of small matrices are several times faster if the second is not a transposed one.
+        matched = _aligned(width, overlap + slots)
+        keys = sliding_window_view(matched, overlap + stride, axis=1)[:, ::stride].swapaxes(0, 1)
+        values = sliding_window_view(mixed, overlap + stride, axis=0)[::stride].mT
+        flat, totals = _aligned(2, slots, width)
+        own, context = (rows.reshape(-1, stride, width) for rows in (embedded[overlap:], flat))
+        weights, last_to_all = _aligned(*self._gates.shape), np.zeros((width, width), np.float32)
+        last_to_all[-1] = 1
         held_rows, new_rows = _whole_rows(self._held), _whole_rows(flat)
         for start in range(0, len(places), slots):
             ids = inputs[start : start + overlap + slots]
             self.model.embeddings.take(ids, 0, embedded, "clip")
             self._values.take(ids, 0, mixed, "clip")
-            self._queries.take(ids[overlap:].reshape(-1, stride), 0, queries, "clip")
-            _bounded_exp(np.matmul(queries, keys, out=weights))
+            np.matmul(self.model.matching, embedded.T, out=matched)
+            _bounded_exp(np.matmul(own, keys, out=weights))
             weights *= self._gates
-            np.matmul(weights, values.mT, out=context)
-            flat *= 1 / flat[:, -1:]
+            np.matmul(weights, values, out=context)
+            flat /= np.matmul(flat, last_to_all, out=totals)
             flat += embedded[overlap:]
             flat[:, -1] = 1
             held_rows.put(places[start : start + slots], new_rows, "clip")
@@ -278,16 +365,20 @@ class Trainer:
     ):
         self._windows_per_step, self._learning_rate = windows_per_step, learning_rate
         self._random = np.random.default_rng(seed)
-        self.model = _untrained(counts + 0.02, shape, self._random)
-        self._squares = {name: np.ones_like(getattr(self.model, name)) for name in WEIGHTS}
+        self._weights = WeightTable(_untrained(counts + 0.02, shape, self._random))
+        self._squares = np.ones_like(self._weights.rows)
+
+    @property
+    def model(self) -> AttentionModel:
+        """The model, which further steps change in place."""
+        return self._weights.model()
 
     def warm_up(self, ids: np.ndarray, offsets: np.ndarray, steps: int) -> None:
         """Take so many steps on these texts, going through them as often as that needs."""
         if len(offsets) > 1:
             (inputs, targets), paths = self._examples(ids, offsets), self.model.tree.split_paths()
             order = self._random.permutation(len(targets))
-            for batch in np.resize(order, (steps, self._windows_per_step)):
-                self._step(paths, inputs[batch], targets[batch])
+            self._steps(paths, inputs, targets, np.resize(order, (steps, self._windows_per_step)))
 
     def learn(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
         """Learn once from every token of texts that come in parts, as ids and offsets.
@@ -295,13 +386,18 @@ class Trainer:
         Returns, by name of weights, how many of those tokens used each row.
         """
         paths = self.model.tree.split_paths()
+        # Copying a trainer, or sending it to a task, leaves its rows astride the cache lines.
+        tables = self._weights.rows, self._squares
+        self._weights.rows, self._squares = np.stack(tables, out=_aligned(2, *self._squares.shape))
         counts, size = np.zeros(len(self.model.embeddings), np.int64), self._windows_per_step
         for ids, offsets in parts:
             inputs, targets = self._examples(ids, offsets)
             counts += np.bincount(targets[targets >= 0], minlength=len(counts))
             order = self._random.permutation(len(targets))
-            for batch in np.split(order, range(size, len(order), size)):
-                self._step(paths, inputs[batch], targets[batch])
+            whole, rest = np.split(order, [len(order) - len(order) % size])
+            self._steps(paths, inputs, targets, whole.reshape(-1, size))
+            if len(rest):
+                self._steps(paths, inputs, targets, rest[None])
         uses = {name: np.full(len(getattr(self.model, name)), counts.sum()) for name in WEIGHTS}
         nodes, _, path_offsets = self.model.tree.paths()
         passes = np.bincount(nodes, np.repeat(counts, np.diff(path_offsets))).astype(np.int64)
@@ -313,81 +409,150 @@ class Trainer:
         inputs, targets, _ = self.model.windows(ids, offsets)
         return sliding_window_view(inputs, overlap + stride)[::stride], targets.reshape(-1, stride)
 
-    def _step(self, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray) -> None:
-        for name, (rows, slopes) in gradients(self.model, paths, inputs, targets).items():
-            slopes /= np.sqrt(_add_to_rows(self._squares[name], rows, slopes * slopes))
-            slopes *= self._learning_rate
-            _add_to_rows(getattr(self.model, name), rows, slopes)
+    def _steps(
+        self, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray, batches: np.ndarray
+    ) -> None:
+        """Take one step on the windows that each row of ``batches`` names."""
+        weights, squares = self._weights.rows, self._squares
+        weight_rows, square_rows = _whole_rows(weights), _whole_rows(squares)
+        with np.errstate(over="ignore"):
+            for start in range(0, len(batches), _STEPS_AT_ONCE):
+                some = batches[start : start + _STEPS_AT_ONCE]
+                for rows, slopes in _slopes(self._weights, paths, inputs[some], targets[some]):
+                    values = squares.take(rows, 0)
+                    values += slopes * slopes
+                    square_rows.put(rows, values.view(square_rows.dtype))
+                    slopes /= np.sqrt(values, out=values)
+                    slopes *= self._learning_rate
+                    slopes += weights.take(rows, 0, values, "clip")
+                    weight_rows.put(rows, slopes.view(weight_rows.dtype))
 
 
 def gradients(
     model: AttentionModel, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray
 ) -> dict[str, tuple]:
     """By name of weights, the rows that a batch of windows uses and its log likelihood's slopes."""
-    width, stride, overlap = model.shape.width, model.shape.stride, model.shape.overlap
+    table = WeightTable(model)
+    with np.errstate(over="ignore"):
+        ((rows, slopes),) = _slopes(table, paths, inputs[None], targets[None])
+    table.rows[rows] = slopes
+    nodes = rows - table.starts["decisions"]
+    used = {"embeddings": rows[rows < len(model.embeddings)], "decisions": nodes[nodes >= 0]}
+    return {name: (used.get(name, ...), table.part(name)[used.get(name, ...)]) for name in WEIGHTS}
+
+
+class _Uses(NamedTuple):
+    """The ``rows`` of weights that a batch reads: of its inputs, of attention, and of its nodes.
+
+    A row's slopes are summed at one of its places, which is among ``staying``. Those at the places
+    ``moving`` are added to the ones at their ``homes``.
+    """
+
+    rows: np.ndarray
+    staying: np.ndarray
+    moving: np.ndarray
+    homes: np.ndarray
+
+
+def _uses(table: WeightTable, inputs: np.ndarray, tiles: list[Tiles]) -> Iterator[_Uses]:
+    first_node, chosen = table.starts["decisions"], np.empty(len(table.rows), np.intp)
+    shared = np.arange(table.starts["matching"], first_node)
+    for ids, turns in zip(inputs, tiles):
+        nodes = turns.nodes.ravel()
+        rows = np.concatenate([ids.ravel(), shared, nodes + first_node * (nodes >= 0)])
+        places = (rows >= 0).nonzero()[0]
+        used = rows.take(places)
+        chosen[used] = places
+        homes = chosen.take(used)
+        away = homes != places
+        yield _Uses(rows, places.compress(~away), places.compress(away), homes.compress(away))
+
+
+def _slopes(
+    table: WeightTable, paths: SplitPaths, inputs: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each batch of windows, the distinct rows that it uses and its log likelihood's slopes.
+
+    A batch sees the table as it is when its turn comes. All batches work in the same few buffers,
+    in which the slopes take the place of the weights, so that a step stays in a processor's cache.
+    """
+    (width, stride, overlap), (_, windows, length) = astuple(table.shape), inputs.shape
+    tiles = paths.tiles(targets.reshape(len(targets), -1))
+    uses, slots = list(_uses(table, inputs, tiles)), windows * stride
 
     def windowed(rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(len(inputs), stride, -1)
-
-    embedded = model.embeddings.take(inputs, 0)
-    own, keys = embedded[:, overlap:].reshape(-1, width), np.ascontiguousarray(embedded.mT)
-    queries = windowed(own @ model.matching)
-    attention = _bounded_exp(queries @ keys)
-    attention *= model.gates()
-    shares = attention.reshape(len(own), -1)
-    shares *= 1 / (shares @ np.ones((overlap + stride, 1), np.float32))
-    context = (attention @ embedded).reshape(-1, width)
-    states = context @ model.mixing + own
-    states[:, -1] = 1
-
-    to_states, to_decisions = _decision_slopes(model.decisions, paths, states, targets.ravel())
-    to_states[:, -1] = 0
-    to_context = to_states @ model.mixing.T.copy()
-    to_scores = windowed(to_context) @ keys
-    to_scores -= windowed(np.einsum("ij,ij->i", to_context, context))
-    to_scores *= attention
-    to_queries = (to_scores @ embedded).reshape(-1, width)
-    to_embedded = attention.mT @ windowed(to_context)
-    to_embedded += to_scores.mT @ queries
-    to_embedded[:, overlap:] += windowed(to_queries @ model.matching.T.copy() + to_states)
-
-    back = np.maximum(_distances(model.shape), 0).ravel()
-    to_distances = np.bincount(back, to_scores.sum(axis=0).ravel())
-    return {
-        "embeddings": _by_row(inputs.ravel(), to_embedded.reshape(-1, width), len(paths.crown)),
-        "matching": (..., own.T @ to_queries),
-        "mixing": (..., context.T @ to_states),
-        "distances": (..., to_distances),
-        "decisions": to_decisions,
-    }
+        return rows.reshape(windows, -1, rows.shape[-1])
+
+    held = _aligned(max(len(used.rows) for used in uses), width)
+    borders = np.cumsum([windows * length, width, width, -(-length // width)])
+    embedded, matching, mixing, distances, decisions = np.split(held, borders)
+    embedded, distances = windowed(embedded), distances.ravel()[:length]
+    own, queries, context, states = _aligned(4, slots, width)
+    keys, shares = _aligned(windows, width, length), _aligned(slots, length)
+    most = max(width, length, *(turns.nodes.shape[1] for turns in tiles))
+    spare = _aligned(2, max(tiles[0].slots.size * most, embedded.size))
+    to_scores, totals = (_shaped(room, slots, length) for room in spare)
+    to_queries, to_keys = _shaped(spare[1], slots, width), _shaped(spare[1], *embedded.shape)
+    to_context, attention = _aligned(slots, width), windowed(shares)
+    # For short rows, a product with ones is faster than a sum that is then broadcast.
+    ones = np.ones((max(width, length, windows), length), np.float32)
+    by_distance = np.float32(_distances(table.shape).ravel() == np.arange(length)[:, None])
+    # Seen as complex numbers, two columns are added at once.
+    sums = held.view(np.complex64) if width % 2 == 0 else held
+    cells = np.arange(sums.size).reshape(sums.shape)
+
+    for turns, (rows, staying, moving, homes) in zip(tiles, uses):
+        table.rows.take(rows, 0, held[: len(rows)], "clip")
+        windowed(own)[:], keys[:] = embedded[:, overlap:], embedded.mT
+        np.matmul(own, matching, out=queries)
+        _bounded_exp(np.matmul(windowed(queries), keys, out=attention))
+        attention *= (np.exp(distances) @ by_distance).reshape(stride, length)
+        shares /= np.matmul(shares, ones[:length], out=totals)
+        np.matmul(attention, embedded, out=windowed(context))
+        np.matmul(context, mixing, out=states)
+        states += own
+        states[:, -1] = 1
+
+        to_states = _decision_slopes(decisions[: turns.nodes.size], states, turns, spare)
+        to_states[:, -1] = 0
+        np.matmul(to_states, mixing.T.copy(), out=to_context)
+        np.matmul(context.T, to_states, out=mixing)
+        np.matmul(windowed(to_context), keys, out=windowed(to_scores))
+        context *= to_context
+        to_scores -= np.matmul(context, ones[:width], out=totals)
+        to_scores *= shares
+        np.matmul(by_distance, ones[:windows, 0] @ to_scores.reshape(windows, -1), out=distances)
+        np.matmul(windowed(to_scores), embedded, out=windowed(to_queries))
+        to_states += np.matmul(to_queries, matching.T.copy(), out=context)
+        np.matmul(own.T, to_queries, out=matching)
+        np.matmul(attention.mT, windowed(to_context), out=embedded)
+        embedded += np.matmul(windowed(to_scores).mT, windowed(queries), out=to_keys)
+        to_keys[:, :overlap], to_keys[:, overlap:] = 0, windowed(to_states)
+        embedded += to_keys
+
+        np.add.at(sums.ravel(), cells.take(homes, 0).ravel(), sums.take(moving, 0).ravel())
+        yield rows.take(staying), held.take(staying, 0)
 
 
 def _decision_slopes(
-    decisions: np.ndarray, paths: SplitPaths, states: np.ndarray, targets: np.ndarray
-) -> tuple[np.ndarray, tuple]:
-    """The slopes of the turns' log likelihood: by the states, and by the rows of ``decisions``."""
-
-    def pulls(sides: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        odds *= sides
-        with np.errstate(over="ignore"):
-            np.exp(odds, out=odds)
-        odds += 1
-        return np.divide(sides, odds, out=odds)
-
-    border = len(decisions) - paths.crown.shape[1]
-    crown = decisions[border:]
-    high = pulls(paths.crown.take(targets, 0), states @ crown.T.copy())
-    to_states, to_crown = high @ crown, high.T @ states
-
-    slots, nodes, sides = paths.twigs.turns(targets)
-    passed, passing = decisions.take(nodes, 0), states.take(slots, 0)
-    low = pulls(sides, np.einsum("ij,ij->i", passed, passing))[:, None]
-    passed *= low
-    passing *= low
-    _add_by_group(to_states, slots, passed)
-    twigs, to_twigs = _by_row(nodes, passing, border)
-    rows = np.concatenate([twigs, np.arange(border, len(decisions))])
-    return to_states, (rows, np.concatenate([to_twigs, to_crown]))
+    decisions: np.ndarray, states: np.ndarray, tiles: Tiles, spare: np.ndarray
+) -> np.ndarray:
+    """Replace the tiles' ``decisions`` and the ``states`` by their slopes; return the latter."""
+    count, nodes, tokens = tiles.sides.shape
+    passed, width = decisions.reshape(count, nodes, -1), states.shape[1]
+    odds, sides = _shaped(spare[0], count, nodes, tokens), _shaped(spare[1], count, nodes, tokens)
+    passing = _shaped(spare[1], count, tokens, width)
+    across = passing.reshape(count, width, tokens)
+    across[:] = states.take(tiles.slots, 0, _shaped(spare[0], *passing.shape), "clip").mT
+    np.matmul(passed, across, out=odds)
+    sides[:] = tiles.sides
+    odds *= sides
+    np.exp(odds, out=odds)
+    odds += 1
+    pulls = np.divide(sides, odds, out=odds)
+    to_passing = pulls.mT @ passed
+    np.matmul(pulls, states.take(tiles.slots, 0, passing, "clip"), out=passed)
+    return to_passing.reshape(-1, width).take(tiles.places[: len(states)], 0, states, "clip")
 
 
 def _untrained(counts: np.ndarray, shape: Shape, random: np.random.Generator) -> AttentionModel:
@@ -413,6 +578,13 @@ def _distances(shape: Shape) -> np.ndarray:
     return positions[shape.overlap :, None] - positions
 
 
+@cache
+def _side_patterns() -> np.ndarray:
+    """A tile's turns at a node, by the numbers of its tokens before each of the node's borders."""
+    passed = np.int8(np.arange(_TILE_TOKENS) >= np.arange(_TILE_TOKENS + 1)[:, None])
+    return (2 * passed[:, None] - passed[:, None, None] - passed).reshape(-1, _TILE_TOKENS)
+
+
 def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     """Replace the scores by their exponentials, which neither overflow nor vanish."""
     if max(scores.max(initial=0), -scores.min(initial=0)) > _MAX_SCORE:
@@ -420,41 +592,17 @@ def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores, out=scores)
 
 
-def _whole_rows(matrix: np.ndarray) -> np.ndarray:
-    """A view with each row as a single element, so that rows are moved at once."""
-    return np.frombuffer(matrix, (np.void, matrix.itemsize * math.prod(matrix.shape[1:])))
-
-
-def _add_to_rows(
-    matrix: np.ndarray, rows: np.ndarray | EllipsisType, addends: np.ndarray
-) -> np.ndarray:
-    """Add to distinct ``rows`` of the matrix, or to all, and return their new values."""
-    if rows is ...:
-        return np.add(matrix, addends, out=matrix)
-    sums = matrix.take(rows, 0)
-    sums += addends
-    _whole_rows(matrix).put(rows, _whole_rows(sums))
-    return sums
-
+def _aligned(*shape: int) -> np.ndarray:
+    """An empty array in single precision that starts on a cache line of 64 bytes."""
+    room = np.empty(math.prod(shape) + 16, np.float32)
+    return _shaped(room[-room.ctypes.data % 64 // 4 :], *shape)
 
-def _by_row(rows: np.ndarray, slopes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, all below ``count``, and the sum of each one's ``slopes``.
 
-    The sums are made in place, at one of a row's occurrences.
-    """
-    places, chosen = np.arange(len(rows)), np.empty(count, np.int32)
-    chosen[rows] = places
-    homes = chosen.take(rows)
-    at_home = homes == places
-    staying, moving = at_home.nonzero()[0], (~at_home).nonzero()[0]
-    _add_by_group(slopes, homes.take(moving), slopes.take(moving, 0))
-    return rows.take(staying), slopes.take(staying, 0)
+def _shaped(room: np.ndarray, *shape: int) -> np.ndarray:
+    """The start of a flat array, in this shape."""
+    return room[: math.prod(shape)].reshape(shape)
 
 
-def _add_by_group(sums: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> None:
-    # Seen as complex numbers, two columns are added at once.
-    if rows.shape[1] % 2 == 0:
-        pairs = np.promote_types(rows.dtype, np.complex64)
-        sums, rows = sums.view(pairs), rows.view(pairs)
-    cells = np.arange(sums.size).reshape(sums.shape).take(groups, 0)
-    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as a single element, so that rows are moved at once."""
+    return np.frombuffer(matrix, (np.void, matrix.itemsize * math.prod(matrix.shape[1:])))

@@ -10,6 +10,7 @@ import pytest
 from riskgauge.llm import queries
 from riskgauge.llm.arrays import offsets_of
 from riskgauge.llm.attention import (
+    WEIGHTS,
     CodeTree,
     Reader,
     Shape,
@@ -104,6 +105,42 @@ def test_gradients_equal_finite_differences(model, name, crown_nodes):
     assert (up - down) / 2 * math.log(10) == pytest.approx((slopes * nudge[rows]).sum(), rel=1e-2)
 
 
+@pytest.mark.parametrize("ids", [2, 255, 256, 3_000])
+def test_a_tile_holds_every_turn_of_its_tokens_and_each_node_once(ids):
+    chance = np.random.default_rng(16)
+    tree = CodeTree.from_counts(1 / np.arange(1, ids + 1))
+    targets = chance.zipf(1.3, (3, 203)) % (ids + 1) - 1
+    targets[1] = -1
+    nodes, sides, offsets = tree.paths()
+    for batch, tiles in zip(targets, tree.split_paths().tiles(targets), strict=True):
+        expected = [
+            (slot, nodes[turn], sides[turn])
+            for slot in np.flatnonzero(batch >= 0)
+            for turn in range(offsets[batch[slot]], offsets[batch[slot] + 1])
+        ]
+        tile, node, token = taken = tiles.sides.nonzero()
+        turns = zip(tiles.slots[tile, token], tiles.nodes[tile, node], tiles.sides[taken])
+        assert sorted(turns) == sorted(expected)
+        assert all(len(set(own[own >= 0])) == (own >= 0).sum() for own in tiles.nodes)
+
+
+@pytest.mark.parametrize("shape", [SHAPE, Shape(width=5, stride=3, overlap=4), Shape()])
+def test_steps_that_are_laid_out_together_equal_adagrad_batch_by_batch(shape):
+    ids, offsets = flat(echoes(np.random.default_rng(17), 60))
+    counts = np.append(np.bincount(ids, minlength=IDS), len(offsets))
+    trainer, plain = Trainer(counts, shape), Trainer(counts, shape).model
+    paths, (inputs, targets) = plain.tree.split_paths(), trainer._examples(ids, offsets)
+    batches = np.arange(120).reshape(40, 3)
+    trainer._steps(paths, inputs, targets, batches)
+    squares = {name: np.ones_like(getattr(plain, name)) for name in WEIGHTS}
+    for batch in batches:
+        for name, (rows, slopes) in gradients(plain, paths, inputs[batch], targets[batch]).items():
+            squares[name][rows] += slopes**2
+            getattr(plain, name)[rows] += 0.3 * (slopes / np.sqrt(squares[name][rows]))
+    for name in WEIGHTS:
+        np.testing.assert_allclose(getattr(trainer.model, name), getattr(plain, name), atol=1e-5)
+
+
 def test_a_newton_step_makes_the_observed_texts_likelier(model):
     texts = flat(np.random.default_rng(15).integers(0, IDS, (40, 30)))
     reader = Reader(model)
