Store only what later days change in point_in_time_replay_job

Symptom: Replaying a week read 20.4 million rows for 3.1 million bars and headlines, although only 11,022 bar versions arrived after the first day.
Evidence: All bar versions were shuffled for their end dates, stored and scanned three times. The first day's features were scanned three times, and each later day read all recent rows twice and wrote them all again.
Fix: The first day's bars flow straight into its features; only later arrivals and the rows that a day renews are stored. The arrivals come from a second, filtered scan of daily_bars. point_in_time_features shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 876 s, shuffle 4.34 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 5.49 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4283 -> 3377 s, shuffle 26.19 -> 22.05 GB, spill 0.00 -> 0.00 GB, read 50.86 -> 31.97 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 817 -> 807 s, shuffle 3.71 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.72 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,7 +5,7 @@ partitioning by symbol, so any combination costs a single shuffle and runs witho
 leaves out the indicators that a reader does not select.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +64,14 @@ def market_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
+def continue_features(earlier: DataFrame, bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Extend series with later bars; their :func:`complete_features` are :func:`market_features`.
 
     Every day gets a row, also while its indicators are missing, so that any series can be
     continued. ``bar_no`` counts the clean bars so far. For each symbol, ``earlier`` holds either
     nothing, and then ``bars`` is the whole series, or the rows that this function gave for the days
     just before ``bars``: at least ``WARM_UP_ROWS``, or all from the first clean bar on. Bars need
-    not be filled.
+    not be filled. Their columns ``keep`` are passed on as they are.
     """
     known = {name: f"known_{name}" for name in (*EMA_SPANS, *_MAY_BE_MISSING)}
     lead_in = earlier.select(*DAY_KEY, *BAR_VALUES, "bar_no", *known).withColumnsRenamed(known)
@@ -84,7 +84,8 @@ def continue_features(earlier: DataFrame, bars: DataFrame) -> DataFrame:
     bar_no = PER_SYMBOL.running(F.count("close_price")).cast("int") + bars_before
     computed = _with_indicators(series, bar_no, known)
     merged = computed.withColumns({name: F.coalesce(known[name], name) for name in _MAY_BE_MISSING})
-    return forward_fill(merged, _MAY_BE_MISSING).select(*DAY_KEY, "filled.*", *INDICATORS, "bar_no")
+    days = forward_fill(merged, _MAY_BE_MISSING)
+    return days.select(*DAY_KEY, "filled.*", *INDICATORS, "bar_no", *keep)
 
 
 def complete_features(days: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from riskgauge.operators.indicators import (
     continue_features,
 )
 from riskgauge.operators.labels import CUT_LEVELS, regime
-from riskgauge.operators.rows import greatest_per_key, least_per_key, only_finite
-from riskgauge.runtime import materialize, side_by_side, small_table
+from riskgauge.operators.rows import greatest_per_key, is_complete, least_per_key, only_finite
+from riskgauge.runtime import accumulate, materialize, materialize_by, side_by_side, small_table
 
 
 def is_valid(day: date | Column, version: Column | None = None) -> Column:
@@ -35,42 +35,39 @@ def bar_versions(landed: DataFrame, first: date, last: date) -> DataFrame:
     """Each version of a bar that one of the runs from ``first`` through ``last`` sees."""
     seen = _seen(landed.dropna(subset="trade_date"), "fetched_at", first, last)
     versions = greatest_per_key(seen, [*DAY_KEY, "valid_from"], VERSION_ORDER).drop(*VERSION_ORDER)
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*DAY_KEY).orderBy("valid_from"))
-    return only_finite(versions, BAR_VALUES).withColumn("valid_to", valid_to)
+    return _until_replaced(only_finite(versions, BAR_VALUES))
 
 
 def feature_versions(landed: DataFrame, first: date, last: date, scratch_dir: str) -> DataFrame:
     """Each version of a feature row that one of the runs sees; it lasts as long as the folder.
 
     The whole history is computed once, for the first run. A later run carries each symbol with new
-    bars on from just before the earliest of them, and reads only the ends of the series to do so.
+    bars on from just before the earliest of them. It reads only the ends of the series to do so,
+    and stores only the rows that it renews.
     """
     if last < first:
         raise ValueError("the last run date lies before the first")
-    spark = landed.sparkSession
-    bars = materialize(bar_versions(landed, first, last), "bars", scratch_dir)
-    arrived = bars.where(bars.valid_from > first)
+    later = landed.where(F.col("fetched_at").cast("date") > first)
+    arrived = materialize(bar_versions(later, first, last).drop("valid_to"), "bars", scratch_dir)
     by_run = arrived.groupBy("symbol", arrived.valid_from.alias("run_date"))
     starts = materialize(by_run.agg(F.min("trade_date").alias("start")), "starts", scratch_dir)
-    reach = starts.groupBy("symbol").agg(F.min("start").alias("start"))
-
-    nothing = small_table(spark, [], f"{FEATURE_SCHEMA}, bar_no int")
-    opening = _from(first, continue_features(nothing, _bars_of(bars, first)))
-    warm_up_end = F.coalesce(PER_SYMBOL.previous("trade_date", -WARM_UP_ROWS), "start")
-    is_recent = F.coalesce(warm_up_end >= F.col("start"), F.lit(False)).alias("is_recent")
-    opening = opening.join(reach, "symbol", "left").select(*opening.columns, is_recent)
-    opening, recent_bars, run_dates = side_by_side(
-        spark,
-        lambda: materialize(opening, "opening", scratch_dir),
-        lambda: materialize(_on_or_after(bars, reach), "recent-bars", scratch_dir),
+    opening, run_dates = side_by_side(
+        landed.sparkSession,
+        lambda: materialize(_opening(landed, starts, first), "opening", scratch_dir),
         lambda: starts.agg(F.collect_set("run_date")).first()[0],
     )
-    recent = opening.where("is_recent").drop("is_recent")
+
+    recent = accumulate(opening.where("is_recent").drop("is_recent"), "recent", scratch_dir)
+    recent_bars = _on_or_after(_until_replaced(_unfilled(recent).unionByName(arrived)), starts)
+    seen = recent_bars.where(is_valid(F.col("run_date")))
+    run_bars = materialize_by(seen, "run_date", "run-bars", scratch_dir)
+    recent = recent.drop("unfilled")
     for day in sorted(run_dates):
         own_starts = starts.where(starts.run_date == day).drop("run_date")
-        revised = _revised(recent, _bars_of(recent_bars, day), own_starts, day)
-        recent = materialize(revised, f"run-{day}", scratch_dir)
-    return complete_features(opening.where("NOT is_recent").drop("is_recent").unionByName(recent))
+        own_bars = _bars_of(run_bars, day)
+        recent = accumulate(_revised(recent, own_bars, own_starts, day), "recent", scratch_dir)
+    settled = opening.where("NOT is_recent").drop("is_recent", "unfilled")
+    return complete_features(settled.unionByName(_until_replaced(recent)))
 
 
 def latest_frame_rows(versions: DataFrame, first: date, last: date) -> DataFrame:
@@ -153,8 +150,34 @@ def _seen(rows: DataFrame, arrival: str, first: date, last: date) -> DataFrame:
     return rows.withColumn("valid_from", valid_from).where(F.col("valid_from") <= last)
 
 
-def _bars_of(versions: DataFrame, day: date) -> DataFrame:
-    return versions.where(is_valid(day)).select(*DAY_KEY, *BAR_VALUES)
+def _until_replaced(versions: DataFrame) -> DataFrame:
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*DAY_KEY).orderBy("valid_from"))
+    return versions.withColumn("valid_to", valid_to)
+
+
+def _opening(landed: DataFrame, starts: DataFrame, first: date) -> DataFrame:
+    """The first run's rows. ``is_recent`` marks those that a later run renews or carries on from.
+
+    A bar with a gap is also kept ``unfilled``, as a later run may fill it from a revised bar.
+    """
+    bars = bar_versions(landed, first, first).select(*DAY_KEY, *BAR_VALUES)
+    unfilled = F.when(~is_complete(bars, BAR_VALUES), F.struct(*BAR_VALUES)).alias("unfilled")
+    nothing = small_table(landed.sparkSession, [], f"{FEATURE_SCHEMA}, bar_no int")
+    days = _from(first, continue_features(nothing, bars.select("*", unfilled), keep=["unfilled"]))
+    reach = starts.groupBy("symbol").agg(F.min("start").alias("start"))
+    warm_up_end = F.coalesce(PER_SYMBOL.previous("trade_date", -WARM_UP_ROWS), "start")
+    is_recent = F.coalesce(warm_up_end >= F.col("start"), F.lit(False)).alias("is_recent")
+    return days.join(reach, "symbol", "left").select(*days.columns, is_recent)
+
+
+def _unfilled(opening: DataFrame) -> DataFrame:
+    """The bars behind rows of :func:`_opening`, with their gaps."""
+    bar = F.coalesce("unfilled", F.struct(*BAR_VALUES))
+    return opening.withColumn("bar", bar).select(*DAY_KEY, "bar.*", "valid_from")
+
+
+def _bars_of(run_bars: DataFrame, day: date) -> DataFrame:
+    return run_bars.where(run_bars.run_date == day).select(*DAY_KEY, *BAR_VALUES)
 
 
 def _from(day: date, rows: DataFrame) -> DataFrame:
@@ -166,11 +189,9 @@ def _on_or_after(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _revised(versions: DataFrame, bars: DataFrame, starts: DataFrame, day: date) -> DataFrame:
-    """The versions after one run, which renews each symbol's rows from its ``start`` on."""
-    marked = versions.join(starts, "symbol", "left")
-    earlier = marked.where("valid_to IS NULL AND trade_date < start")
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
-    lead_in = earlier.withColumn("age", age).where(F.col("age") <= WARM_UP_ROWS)
-    renewed = _on_or_after(continue_features(lead_in, _on_or_after(bars, starts)), starts)
-    valid_to = F.coalesce("valid_to", F.when(F.col("trade_date") >= F.col("start"), day))
-    return marked.withColumn("valid_to", valid_to).drop("start").unionByName(_from(day, renewed))
+    """One run's new versions: each symbol's rows from its ``start`` on, which ``bars`` cover."""
+    earlier = versions.join(starts, "symbol").where("trade_date < start")
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    warm_up = earlier.withColumn("age", age).where(F.col("age") <= WARM_UP_ROWS)
+    lead_in = greatest_per_key(warm_up, DAY_KEY, ["valid_from"])
+    return _from(day, _on_or_after(continue_features(lead_in, bars), starts))

@@ -59,6 +59,23 @@ def materialize(rows: DataFrame, purpose: str, scratch_dir: str | None = None) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(
+    rows: DataFrame, column: str, purpose: str, scratch_dir: str | None = None
+) -> DataFrame:
+    """Like :func:`materialize`, with a folder per value of ``column`` that filters can skip."""
+    spark = rows.sparkSession
+    path = files.child(scratch_dir or scratch_folder(spark, purpose), purpose)
+    formats.writer(rows, "parquet").partitionBy(column).save(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def accumulate(rows: DataFrame, purpose: str, scratch_dir: str) -> DataFrame:
+    """Add ``rows`` to those stored for this purpose in ``scratch_dir``, and return them all."""
+    path = files.child(scratch_dir, purpose)
+    formats.writer(rows, "parquet").mode("append").save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a ``with`` block at whose end the table is removed."""

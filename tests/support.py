@@ -66,6 +66,16 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan read, after skipping what their filters rule out."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(n) for n in range(leaves.size()))
+    scans = [node for node in nodes if node.nodeName().startswith(("Scan parquet", "Scan text"))]
+    for scan in scans:
+        (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
 def shuffle_keys(plan: str) -> list[str]:
     """The keys of each shuffle, from the last to the first."""
     exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)

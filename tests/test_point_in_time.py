@@ -1,5 +1,6 @@
 """Feature versions must give each run the features of just the bars that had landed by its day."""
 
+import math
 import random
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from riskgauge.operators.point_in_time import feature_versions, is_valid
 from riskgauge.plans.features import point_in_time_features
 from riskgauge.plans.features_sql import MARKET_FEATURES
 from tests.awkward_tables import random_walk, table, weekdays
-from tests.support import assert_same_rows, input_rows, run_sql, tuples
+from tests.support import assert_same_rows, input_rows, rows_scanned, run_sql, tuples
 from tests.test_refresh import troubled_series
 
 RUNS = [date(2022, 1, day) for day in (1, 2, 3)]
@@ -51,3 +52,40 @@ def test_a_run_renews_only_the_rows_from_its_earliest_arrival_on(spark, tmp_path
     ]
     with pytest.raises(ValueError, match="before the first"):
         feature_versions(landed, RUNS[1], RUNS[0], str(tmp_path))
+
+
+def test_later_runs_neither_read_nor_store_the_history_again(spark, tmp_path, written):
+    rng, days = random.Random(23), weekdays(date(2018, 1, 1), 1000)
+    first, second, third = (datetime(*day.timetuple()[:3]) for day in RUNS)
+    bars = zip(random_walk(rng, days), [first] * 998 + [second, third])
+    rows = [(n, "A", *bar, fetched_at) for n, (bar, fetched_at) in enumerate(bars)]
+    feature_versions(input_rows(spark, "daily_bars", rows), RUNS[0], RUNS[-1], str(tmp_path))
+    assert sum(stored.count() for stored in written) < 1.1 * len(days)
+    assert sum(map(rows_scanned, written)) < 1.2 * len(days)
+    assert [stored.count() for stored in written[-2:]] == [1, 1]
+
+
+def test_gaps_follow_a_revised_bar_and_odd_rows_keep_their_place(spark, tmp_path):
+    def bar(bar_id, symbol, day, close, fetched_at):
+        return bar_id, symbol, day, 10.0, 12.0, 9.0, close, float(bar_id), fetched_at
+
+    days = weekdays(date(2021, 1, 1), 24)
+    first, second, third = (datetime(*day.timetuple()[:3]) for day in RUNS)
+    closes = [10.0] * 22 + [None, math.nan]
+    rows = [bar(n, "A", day, closes[n], first if n % 2 else None) for n, day in enumerate(days)]
+    rows += [bar(100 + n, None, day, 7.0, first) for n, day in enumerate(days[:22])]
+    rows += [bar(200, "A", days[21], 11.0, second), bar(201, "A", days[23], None, third)]
+    rows += [bar(202, None, days[21], 8.0, second), bar(203, "A", None, 5.0, second)]
+    twice, nothing = (input_rows(spark, "daily_bars", landed) for landed in (rows * 2, []))
+    versions = feature_versions(twice, RUNS[0], RUNS[-1], str(tmp_path / "twice"))
+    assert tuples(versions, "symbol", "trade_date", "valid_from", "valid_to", "close_price") == [
+        (None, days[21], RUNS[0], None, 7),
+        ("A", days[21], RUNS[0], RUNS[1], 10),
+        ("A", days[21], RUNS[1], None, 11),
+        ("A", days[22], RUNS[0], RUNS[1], 10),
+        ("A", days[22], RUNS[1], None, 11),
+        ("A", days[23], RUNS[0], RUNS[1], 10),
+        ("A", days[23], RUNS[1], RUNS[2], 11),
+        ("A", days[23], RUNS[2], None, 11),
+    ]
+    assert feature_versions(nothing, RUNS[0], RUNS[-1], str(tmp_path / "nothing")).isEmpty()
