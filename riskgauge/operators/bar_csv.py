@@ -22,25 +22,30 @@ _NO_HEADER = "file has no header"
 
 
 def parse_lines(
-    bar_files: DataFrame, headers: Mapping[str, str] = HEADER_NAMES, optional: Sequence[str] = ()
+    bar_files: DataFrame,
+    headers: Mapping[str, str] = HEADER_NAMES,
+    optional: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every line of every file, the header included, with what could be read from it.
 
     ``trade_date`` is set exactly on the lines that give a bar; the others keep their text in
     ``unread_text``. ``missing_columns`` names what the file's header lacks. The first column is the
     date whatever its name, and junk in a number becomes null, so no content can stop the job.
-    ``headers`` gives the header of each number to read; ``optional`` ones may be absent.
+    ``headers`` gives the header of each number to read; ``optional`` ones may be absent. A file's
+    columns ``keep`` are repeated on its lines.
     """
     values = (*headers, *optional)
     header = F.split(F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1), ",")
     # A generator evaluates the layout once per file; a projection would be repeated on each line.
     laid_out = bar_files.withColumn("header", header).select(
-        "symbol", "csv_text", one_row_each([_layout(F.col("header"), headers, optional)])
+        "symbol", "csv_text", *keep, one_row_each([_layout(F.col("header"), headers, optional)])
     )
     lines = laid_out.select(
         "symbol",
         "places",
         "missing_columns",
+        *keep,
         F.posexplode(F.split("csv_text", r"\r?\n")).alias("lines_before", "line"),
     )
     line, has_bar = F.col("line"), F.isnotnull("trade_date")
@@ -57,6 +62,7 @@ def parse_lines(
             *(finite(name).alias(name) for name in values),
             "missing_columns",
             F.when(~has_bar, line).alias("unread_text"),
+            *keep,
         )
     )
 
@@ -77,6 +83,21 @@ def bars_of(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("trade_date")).drop("missing_columns", "unread_text")
 
 
+def with_line_count(bar_files: DataFrame) -> DataFrame:
+    """Add ``line_count``, the number of rows that :func:`parse_lines` gives for a file."""
+    return bar_files.withColumn("line_count", F.regexp_count("csv_text", F.lit("\n")) + 1)
+
+
+def symbols_with_bars(unread: DataFrame) -> DataFrame:
+    """Each ``symbol`` that has a bar, from just the lines that gave none and their ``line_count``.
+
+    Every header is among those lines, so a symbol has a bar if its files hold any further line.
+    """
+    all_lines = F.sum(F.when(unread.line_no == 1, unread.line_count))
+    symbols = unread.groupBy("symbol").agg((all_lines > F.count("*")).alias("has_bars"))
+    return symbols.where("has_bars").select("symbol")
+
+
 def rejects_of(lines: DataFrame) -> DataFrame:
     """Why text gave no bar: line 1 of each rejected file and every other non-empty bad line."""
     is_header, missing, text = lines.line_no == 1, lines.missing_columns, lines.unread_text

@@ -44,6 +44,14 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def one_file_splits(spark):
+    """Scans with a split per file, as many as a far larger folder would give."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def written(monkeypatch) -> list:
     """Every table that is handed to a writer from now on."""
