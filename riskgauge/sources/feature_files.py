@@ -13,7 +13,7 @@ from riskgauge.columns import BAR_VALUES, DAY_KEY, INDICATORS
 from riskgauge.operators import bar_csv
 from riskgauge.operators.labels import fill_risk_labels
 from riskgauge.operators.rows import greatest_per_key, narrowed
-from riskgauge.runtime import materialize, small_table
+from riskgauge.runtime import materialize, merge_small_splits, small_table
 from riskgauge.sources import files
 from riskgauge.sources.bar_files import BarFolder, percent_decode, write_bar_files
 
@@ -48,6 +48,8 @@ def read_feature_files(
     if missing := [str(path) for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"feature files are missing: {', '.join(missing)}")
     texts = _listed(spark, source) if is_listed else BarFolder(spark, source).all_texts()
+    if not is_listed:
+        texts = merge_small_splits(texts)
     parsed = bar_csv.parse_lines(texts, _HEADERS, ["risk_label"])
     kept = [name for name in parsed.columns if name not in _HEADERS or name in (*needed, "rv_21")]
     lines = materialize(narrowed(parsed, kept), "feature-lines")

@@ -2,13 +2,18 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from riskgauge.columns import INDICATORS
 from riskgauge.jobs import market
 from riskgauge.plans.bars import AS_OF
+from riskgauge.sources.feature_files import read_feature_files
 from riskgauge.sources.saved import read_saved_table
 from tests.awkward_tables import weekdays
 from tests.support import input_rows, rows_scanned, tuples
 
 BAR_HEADER = "Date,Open,High,Low,Close,Volume"
+FEATURE_HEADER = ",".join([BAR_HEADER, *INDICATORS])
 
 
 def write_files(folder, texts: dict[str, str]) -> str:
@@ -18,6 +23,10 @@ def write_files(folder, texts: dict[str, str]) -> str:
     return str(folder)
 
 
+def feature_line(day: int, value: object) -> str:
+    return f"{date(2024, 1, day)}" + f",{value}" * FEATURE_HEADER.count(",")
+
+
 def test_parsed_bars_are_read_once_for_rejects_symbols_and_features(spark, tmp_path, written):
     days = weekdays(date(2024, 1, 1), 200)
     text = "\n".join([BAR_HEADER, *(f"{day},1,2,1,2,{n}" for n, day in enumerate(days))])
@@ -68,3 +77,25 @@ def test_history_is_loaded_for_just_the_symbols_whose_files_give_no_bar(spark, t
         ("repeats", 2),
         *(("twice", line_no) for line_no in (2, 3, 4)),
     ]
+
+
+def test_small_feature_files_are_parsed_into_few_files(spark, tmp_path, one_file_splits):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    texts = {f"S{n}": f"{FEATURE_HEADER}\n{feature_line(2, n)}" for n in range(8 * tasks)}
+    features = read_feature_files(spark, write_files(tmp_path, texts))
+    assert tuples(features, "close_price", "symbol") == list(enumerate(texts))
+    assert len(features.inputFiles()) == tasks
+
+
+def test_odd_feature_files_that_share_a_task_stay_apart(spark, tmp_path, one_file_splits):
+    assert read_feature_files(spark, str(tmp_path)).isEmpty()
+    # Deliberately corrupted files, made up for this test.
+    lines = [FEATURE_HEADER, feature_line(2, 9), "oops", feature_line(2, 1), feature_line(3, "")]
+    symbols = sorted(f"S{n}" for n in range(3 * spark.sparkContext.defaultParallelism))
+    texts = {"bare": FEATURE_HEADER, **dict.fromkeys(symbols, "\n".join(lines))}
+    features = read_feature_files(spark, write_files(tmp_path, texts))
+    assert tuples(features, "symbol", "close_price", "risk_label") == [
+        (symbol, *day) for symbol in symbols for day in ((None, None), (1, 2))
+    ]
+    with pytest.raises(ValueError, match="empty lacks columns: Open.* raw lacks columns: returns"):
+        read_feature_files(spark, write_files(tmp_path, {"empty": "", "raw": BAR_HEADER}))
